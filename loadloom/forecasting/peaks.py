@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.features import interval_features
-from loadloom.forecasting.peak_model import TARGETS, ForecastSettings, PeakModel
+from loadloom.forecasting.peak_model import STANDARD, TARGETS, ForecastSettings, PeakModel
 from loadloom.forecasting.rules import FORECAST_COLUMNS, with_warnings
 from loadloom.forecasting.statistical import latest_times
 from loadloom.operators.intervals import intervals_with_thresholds
@@ -27,8 +27,8 @@ class PeakForecaster:
     The temperature is optional. Predicting never changes what was learnt.
     """
 
-    def __init__(self, settings: ForecastSettings | None = None):
-        self.settings = settings or ForecastSettings()
+    def __init__(self, settings: ForecastSettings = STANDARD):
+        self.settings = settings
         self._model: PeakModel | None = None
         self._training: tuple[DataFrame, DataFrame] | None = None
 
@@ -108,7 +108,9 @@ class PeakForecaster:
 
 
 def _scoped(history: DataFrame, settings: ForecastSettings) -> DataFrame:
-    return history.withColumn(settings.scope, F.lit(FLEET)) if settings.pooled else history
+    # With a plain literal the optimizer would drop the join key and leave a cross join.
+    pool = F.when(F.col("meter_id").isNotNull(), FLEET)
+    return history.withColumn(settings.scope, pool) if settings.pooled else history
 
 
 def _features(history: DataFrame, intervals: DataFrame, settings: ForecastSettings) -> DataFrame:

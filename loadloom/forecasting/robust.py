@@ -1,11 +1,11 @@
 """Forecasts for gappy, short histories: small models where possible, statistics elsewhere."""
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.peak_model import ForecastSettings
+from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings
 from loadloom.forecasting.peaks import PeakForecaster
 from loadloom.forecasting.statistical import fallback_forecast
 from loadloom.functions.numbers import positive_part
@@ -13,29 +13,37 @@ from loadloom.operators.segments import find_segments, readings_in_segments, usa
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_LOAD
 
-SHORT_HISTORY = ForecastSettings(trees=50, depth=2, min_rows=5)
 
+class UsableHistory(NamedTuple):
+    """The segments that are long enough to learn from, and the readings in them."""
 
-@dataclass(frozen=True)
-class RobustForecast:
-    """The forecasts, all intervals with their thresholds, and the segments they rest on."""
+    segments: DataFrame
+    readings: DataFrame
+
+
+class RobustForecast(NamedTuple):
+    """The forecasts, and all intervals with their thresholds."""
 
     forecasts: DataFrame
     intervals: DataFrame
-    segments: DataFrame
 
 
-def robust_forecast(history: DataFrame, settings: ForecastSettings = SHORT_HISTORY) -> RobustForecast:
-    """Forecast every meter from the readings in its usable segments.
+def usable_history(history: DataFrame) -> UsableHistory:
+    """Reduce hourly readings, with or without temperature, to their usable segments."""
+    segments = materialize(usable_segments(find_segments(history)))
+    temperature = ["air_temperature"] if "air_temperature" in history.columns else []
+    points = HOURLY_LOAD.points(history, *temperature)
+    readings = readings_in_segments(points, segments).select(*points.columns)
+    return UsableHistory(segments, materialize(readings))
+
+
+def robust_forecast(usable: DataFrame, settings: ForecastSettings = SHORT_HISTORY) -> RobustForecast:
+    """Forecast every meter from the readings of its :func:`usable_history`.
 
     ``reliability`` is ``high`` for an interval with a model, and ``low`` where the fallback stands.
     """
     if settings.pooled:
         raise ValueError("a robust forecast needs each meter's own intervals")
-    segments = materialize(usable_segments(find_segments(history)))
-    points = HOURLY_LOAD.points(history, *{"air_temperature"}.intersection(history.columns))
-    usable = materialize(readings_in_segments(points, segments).select(*points.columns))
-
     forecaster = PeakForecaster(settings).fit(usable)
     modelled = forecaster.latest_predictions().select(
         "meter_id",
@@ -53,4 +61,4 @@ def robust_forecast(history: DataFrame, settings: ForecastSettings = SHORT_HISTO
             "reliability": F.when(total.isNotNull(), "high").otherwise(F.col("reliability")),
         }
     )
-    return RobustForecast(forecasts.drop("amount", "hour"), forecaster.model.intervals, segments)
+    return RobustForecast(forecasts.drop("amount", "hour"), forecaster.model.intervals)

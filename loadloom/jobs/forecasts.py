@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting import robust
-from loadloom.forecasting.peak_model import ForecastSettings
+from loadloom.forecasting.peak_model import SHORT_HISTORY, STANDARD, ForecastSettings
 from loadloom.forecasting.peaks import PeakForecaster
 from loadloom.operators.segments import best_covered_meter
 from loadloom.operators.weather import with_latest_temperature
@@ -19,7 +19,7 @@ from loadloom.sources.versioned import UpsertTable
 
 
 def train_peak_models(
-    spark: SparkSession, history: Input, output: str, *, settings: ForecastSettings | None = None
+    spark: SparkSession, history: Input, output: str, *, settings: ForecastSettings = STANDARD
 ) -> DataFrame:
     """Fit on hourly history; write the ``model`` and its ``skipped_intervals``.
 
@@ -39,15 +39,16 @@ def predict_peaks(spark: SparkSession, model: str, history: Input, output: str)
 
 
 def robust_forecast(
-    spark: SparkSession, history: Input, output: str, *, settings: ForecastSettings | None = None
+    spark: SparkSession, history: Input, output: str, *, settings: ForecastSettings = SHORT_HISTORY
 ) -> DataFrame:
     """Forecast from gappy hourly history; write ``forecasts``, and ``intervals`` with thresholds.
 
     ``is_best_covered`` marks the meter with the most usable history. If no meter has any, the
     result is empty and a warning says so.
     """
-    result = robust.robust_forecast(hourly_input(spark, history), settings or robust.SHORT_HISTORY)
-    best = [row.meter_id for row in best_covered_meter(result.segments).take(1)]
+    usable = robust.usable_history(hourly_input(spark, history))
+    best = [row.meter_id for row in best_covered_meter(usable.segments).take(1)]
+    result = robust.robust_forecast(usable.readings, settings)
     is_best = F.col("meter_id").isin(best)
     forecasts = materialize(result.forecasts.withColumn("is_best_covered", is_best))
     write_csv(forecasts, f"{output}/forecasts")
@@ -63,7 +64,7 @@ def collect_to_forecast(
     weather: Input,
     folder: str,
     *,
-    settings: ForecastSettings | None = None,
+    settings: ForecastSettings = STANDARD,
 ) -> DataFrame:
     """Merge fetched hourly records and weather into what is stored, then fit and forecast.
 

@@ -58,7 +58,7 @@ def intervals_with_thresholds(
     readings: DataFrame, series: SeriesColumns = HOURLY_LOAD, day_end: int = DAY_END
 ) -> DataFrame:
     """Materialize the :func:`valley_intervals` together with their meter's ``base_threshold``."""
-    intervals = materialize(valley_intervals(readings, series, day_end).drop("interval_label"))
+    intervals = valley_intervals(readings, series, day_end).drop("interval_label")
     return materialize(intervals.join(base_thresholds(readings, series), series.key, "left"))
 
 

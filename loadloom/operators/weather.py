@@ -10,16 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import without_nans
-from loadloom.functions.times import HOUR, WEEK, floor_time, micros, slot_of, slot_start
+from loadloom.functions.times import HOUR, WEEK, floor_time, slot_of, slot_start
 from loadloom.operators.resampling import resample, slot_means
-from loadloom.plans.ordered import winning_rows, with_lookback
+from loadloom.plans.ordered import with_lookback
 from loadloom.plans.skew import explode_range, lookup_join
-from loadloom.schemas import (
-    HOURLY_LOAD,
-    MINUTE_POWER,
-    STATION_TEMPERATURE,
-    require_columns,
-)
+from loadloom.schemas import HOURLY_LOAD, MINUTE_POWER, STATION_TEMPERATURE, require_columns
 
 
 def hourly_temperatures(weather: DataFrame) -> DataFrame:
@@ -56,21 +51,9 @@ def with_latest_temperature(
     """As-of join: add the latest observation at or before each reading, however old.
 
     Adds ``observed_at`` and ``air_temperature``. Of observations made at the same time the
-    greatest in ``precedence`` counts, even if its temperature is null.
+    greatest in the numeric ``precedence`` columns counts, even if its temperature is null.
     """
     require_columns(readings, ["meter_id", time])
-    observations = winning_rows(
-        STATION_TEMPERATURE.points(weather, *precedence), ["station_id", "observed_at"], precedence
-    ).select(*STATION_TEMPERATURE.names, (-F.unix_micros("observed_at")).alias("_age"))
-    # Ordered by age, the row before an observation is the one that supersedes it.
-    spans = with_lookback(
-        observations,
-        "station_id",
-        ["_age"],
-        period=F.floor(F.col("_age") / micros(WEEK)),
-        rows=1,
-        columns=lambda window: {"_until": F.lag("observed_at").over(window)},
-    )
     first_hour = slot_of("observed_at", HOUR)
     last_hour = slot_of(F.coalesce("_until", "observed_at"), HOUR)
     in_force = (F.col("observed_at") <= F.col(time)) & (
@@ -78,7 +61,7 @@ def with_latest_temperature(
     )
     return lookup_join(
         _with_station_hour(readings, meters, weather, time),
-        explode_range(spans.drop("_age"), "_hour", first_hour, last_hour),
+        explode_range(_spans(weather, precedence), "_hour", first_hour, last_hour),
         ["station_id", "_hour"],
         where=in_force,
     ).select(*readings.columns, "observed_at", "air_temperature")
@@ -106,6 +89,23 @@ def with_temperature_on_the_hour(
     )
 
 
+def _spans(weather: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """Give each observation that ever counts the time ``_until`` which it does, null if last."""
+    recency = [F.unix_micros("observed_at"), *map(F.col, precedence), F.col("air_temperature")]
+    ages = {f"_age{i}": -column for i, column in enumerate(recency)}
+    # Ordered by age, the row before an observation is the one that supersedes it.
+    spans = with_lookback(
+        STATION_TEMPERATURE.points(weather, *precedence).withColumns(ages),
+        "station_id",
+        list(ages),
+        period=-slot_of("observed_at", WEEK),
+        rows=1,
+        columns=lambda window: {"_until": F.lag("observed_at").over(window)},
+    )
+    lasting = spans.where(~F.equal_null("_until", "observed_at"))
+    return lasting.select(*STATION_TEMPERATURE.names, "_until")
+
+
 def _with_station_hour(
     readings: DataFrame, meters: DataFrame, weather: DataFrame, time: str
 ) -> DataFrame:
@@ -113,6 +113,7 @@ def _with_station_hour(
     last_hours = weather.groupBy("station_id").agg(
         slot_of(F.max("observed_at"), HOUR).alias("_last_hour")
     )
-    stations = lookup_join(meters.select("meter_id", "station_id"), last_hours, ["station_id"])
-    hour = F.when(F.col(time).isNotNull(), F.least(slot_of(time, HOUR), "_last_hour"))
+    stations = meters.select("meter_id", "station_id").join(last_hours, "station_id")
+    own, last = slot_of(time, HOUR), F.col("_last_hour")
+    hour = F.when(own <= last, own).when(own > last, last)
     return lookup_join(without_nans(readings), stations, ["meter_id"]).withColumn("_hour", hour)

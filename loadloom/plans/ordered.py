@@ -50,7 +50,8 @@ def with_lookback(
     """
     blocks = _in_blocks(df.withColumn(_PERIOD, period), key, order)
     borrowed = _rows_before_blocks(blocks, key, order, rows).withColumn(_BORROWED, F.lit(True))
-    window = Window.partitionBy(key, _PERIOD, PIECE).orderBy(*map(F.asc_nulls_last, order))
+    borrowed_first_on_ties = [*map(F.asc_nulls_last, order), F.desc(_BORROWED)]
+    window = Window.partitionBy(key, _PERIOD, PIECE).orderBy(*borrowed_first_on_ties)
     return (
         blocks.withColumn(_BORROWED, F.lit(False))
         .unionByName(borrowed)

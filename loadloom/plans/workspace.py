@@ -3,11 +3,14 @@
 import re
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
@@ -30,5 +33,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it without its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if df not in _materialized:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _materialized.add(df)
+    return df

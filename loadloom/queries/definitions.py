@@ -6,6 +6,11 @@ from importlib.resources import files
 _FOLDER = files(__package__) / "sql"
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL can state the result of ``name``; it cannot for models and estimates."""
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def definition(name: str) -> str:
     """Return one DuckDB statement, over the stored tables, that gives the result of ``name``.
 

@@ -8,9 +8,14 @@ from loadloom.schemas import TABLE_SCHEMAS
 Input = DataFrame | str
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a folder of stored tables keeps the table ``name``."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table ``name`` from a folder that holds it as ``<name>.parquet``."""
-    return parquet_input(spark, f"{folder}/{name}.parquet", name)
+    """Read the table ``name`` from a folder of stored tables."""
+    return parquet_input(spark, table_path(folder, name), name)
 
 
 def parquet_input(spark: SparkSession, source: Input, name: str) -> DataFrame:

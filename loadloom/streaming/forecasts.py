@@ -4,22 +4,19 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from loadloom.forecasting.peak_model import ForecastSettings
-from loadloom.forecasting.robust import SHORT_HISTORY, robust_forecast
+from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings
+from loadloom.forecasting.robust import robust_forecast, usable_history
 from loadloom.forecasting.rules import PREDICTED_COLUMNS, due_alerts
 from loadloom.functions.times import HOUR, QUARTER_HOUR, floor_time, shifted, utc_date
 from loadloom.operators.weather import with_latest_temperature
 from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
-from loadloom.schemas import HOURLY_LOAD, TABLE_SCHEMAS, doubles
-from loadloom.sources.tables import Input, parquet_input
+from loadloom.schemas import TABLE_SCHEMAS, doubles
+from loadloom.sources.tables import Input, empty_table, parquet_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
 from loadloom.streaming.job import STATE_PARTS, StreamJob, touched_rows
 
-REFRESH_INTERVAL = QUARTER_HOUR
-
 
 class AlertLog:
     """A table that holds each alert once, however often it is raised."""
@@ -72,6 +69,7 @@ class ForecastRefresh(StreamJob):
     """
 
     feed_table = "hourly_readings"
+    default_interval = QUARTER_HOUR
 
     def __init__(
         self,
@@ -95,28 +93,29 @@ class ForecastRefresh(StreamJob):
             max_parts=STATE_PARTS,
         )
 
-    def start(self, feed: DataFrame, interval: timedelta = REFRESH_INTERVAL) -> StreamingQuery:
-        """Keep refreshing, every 15 minutes unless told otherwise."""
-        return super().start(feed, interval)
-
     def apply(self, batch: DataFrame, version: int) -> None:
         if batch.isEmpty():
             return
         self.history.append(batch, version)
         affected = materialize(batch.select("meter_id").distinct())
         readings = lookup_join(self.history.read(), affected, ["meter_id"], "left_semi")
-        history = with_latest_temperature(
-            HOURLY_LOAD.points(readings),
-            parquet_input(self.spark, self.meters, "meters"),
-            parquet_input(self.spark, self.weather, "weather_readings"),
-        )
         outdated = self.forecasts.read(before=version).join(affected, "meter_id", "left_semi")
-        renewed = robust_forecast(history, self.settings).forecasts
-        self.forecasts.upsert(renewed, version, retired=outdated)
+        self.forecasts.upsert(self._forecast(readings), version, retired=outdated)
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
 
+    def _forecast(self, readings: DataFrame) -> DataFrame:
+        usable = usable_history(readings).readings
+        if usable.isEmpty():
+            return empty_table(self.spark, self.forecasts.schema)
+        history = with_latest_temperature(
+            usable,
+            parquet_input(self.spark, self.meters, "meters"),
+            parquet_input(self.spark, self.weather, "weather_readings"),
+        )
+        return robust_forecast(history, self.settings).forecasts
+
 
 class ForecastService(ForecastRefresh):
     """The continuous service: refresh the forecasts, then log alerts for the peaks just ahead.

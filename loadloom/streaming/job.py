@@ -45,6 +45,7 @@ class StreamJob(ABC):
 
     feed_table: str
     output_mode = "append"
+    default_interval = timedelta(0)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -62,9 +63,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Return the job's output as it stands."""
 
-    def start(self, feed: DataFrame, interval: timedelta = timedelta(0)) -> StreamingQuery:
-        """Keep processing ``feed``, with a batch every ``interval`` or as fast as possible."""
-        return self._start(feed, processingTime=f"{interval.total_seconds()} seconds")
+    def start(self, feed: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        """Keep processing ``feed``, with a batch every ``interval``; 0 is as fast as possible."""
+        pause = self.default_interval if interval is None else interval
+        return self._start(feed, processingTime=f"{pause.total_seconds()} seconds")
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process all that ``feed`` holds by now, then stop."""

@@ -2,10 +2,12 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from datetime import datetime, timedelta, timezone
 from importlib import import_module
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -13,11 +15,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import loadloom.queries
 from loadloom.plans.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from loadloom.queries.definitions import definition
-from loadloom.schemas import TABLE_SCHEMAS
+from loadloom.schemas import TABLE_SCHEMAS, SeriesColumns
+from loadloom.sources.tables import table_path
 
 # Makes small data take the routes meant for large data: no broadcasts, and groups cut into pieces.
 CRAMPED = {
@@ -41,45 +46,62 @@ def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def utc(text: str) -> datetime:
     """Read ``2025-03-03 10:00`` as a UTC instant; a bare ``10:00`` lies on that Monday."""
     full = text if "-" in text else f"2025-03-03 {text}"
     return datetime.fromisoformat(full).replace(tzinfo=timezone.utc)
 
 
-def database(folder: str) -> duckdb.DuckDBPyConnection:
-    """Open an in-process DuckDB with a view on each table in ``folder``."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-    return connection
+def arrow_table(rows: list[dict], schema: str) -> pa.Table:
+    """Build an Arrow table with a Spark schema; a field that a row lacks is null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """Build a DataFrame from a schema, or a stored table's name, and rows that may be partial."""
+    schema = TABLE_SCHEMAS.get(schema, schema)
+    names = StructType.fromDDL(schema).names
+    records = [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]
+    return spark.createDataFrame(arrow_table(records, schema), schema)
+
+
+def series_frame(
+    spark: SparkSession, series: SeriesColumns, points: Iterable[tuple], key: str = "m"
+) -> DataFrame:
+    """Build one series from pairs of a time, as :func:`utc` reads it, and a value."""
+    schema = f"{series.key} string, {series.time} timestamp, {series.value} double"
+    rows = [(key, utc(at) if isinstance(at, str) else at, value) for at, value in points]
+    return frame(spark, schema, rows)
+
+
+def spaced(values: Iterable, step: timedelta, start: str = "00:00") -> list[tuple]:
+    """Pair values with evenly spaced times."""
+    return [(utc(start) + i * step, value) for i, value in enumerate(values)]
+
+
+def csv_lines(folder: Path) -> list[str]:
+    """Read the part files of a CSV output in name order, keeping the first header only."""
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("part-*"))]
+    return [*parts[0][:1], *[line for part in parts for line in part[1:]]]
 
 
 def defined_result(folder: str, name: str, **replaced: pa.Table) -> pa.Table:
     """Run the SQL definition of a query, with some of the tables ``replaced``."""
-    with database(folder) as connection:
-        for table, rows in replaced.items():
-            connection.register(table, rows)
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for table in TABLE_SCHEMAS:
+            stored = connection.read_parquet(table_path(folder, table))
+            connection.register(table, replaced.get(table, stored))
         return connection.sql(definition(name)).to_arrow_table()
 
 
+def physical_plan(df: DataFrame) -> str:
+    """Return what ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def as_arrow(table: Table) -> pa.Table:
     """Fetch a table, with instants as UTC times without zone."""
     rows = table.toArrow() if isinstance(table, DataFrame) else table
