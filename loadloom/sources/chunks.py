@@ -99,13 +99,14 @@ def recorded_source(responses: DataFrame) -> Source:
 def calling_source(fetch: Fetch, parallelism: int) -> Source:
     """A source that calls ``fetch(feed, key, start, end)`` per chunk, on the executors.
 
-    ``fetch`` returns the HTTP status and the body. An exception becomes a response with an
-    ``error`` and stops nothing. ``parallelism`` bounds the concurrent calls to the service.
+    ``fetch`` gets UTC times and returns the HTTP status and the body. An exception becomes a
+    response with an ``error`` and stops nothing. ``parallelism`` bounds the concurrent calls.
     """
 
     def attempt(chunk: dict) -> dict:
+        start, end = (chunk[name].astimezone(timezone.utc) for name in ("range_start", "range_end"))
         try:
-            status, payload = fetch(*chunk.values())
+            status, payload = fetch(chunk["feed"], chunk["source_key"], start, end)
             outcome = {"http_status": status, "payload": payload}
         except Exception as error:
             outcome = {"error": f"{type(error).__name__}: {error}"}

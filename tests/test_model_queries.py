@@ -10,7 +10,7 @@ from loadloom.forecasting.evaluation import holdout_errors
 from loadloom.forecasting.rules import INTERVAL_COLUMNS, PREDICTED_COLUMNS
 from loadloom.forecasting.training import side_by_side
 from loadloom.queries import daily, peaks, streams
-from tests.support import as_pandas, defined_result
+from tests.support import as_pandas, defined_result, tuples
 
 GROUP = ["meter_id", "interval_index"]
 FIXED = [*INTERVAL_COLUMNS, "as_of", "base_threshold"]

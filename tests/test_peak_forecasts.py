@@ -18,7 +18,7 @@ from tests.support import as_pandas, assert_same_rows, frame, series_frame, spac
 
 QUICK = ForecastSettings(trees=8)
 HISTORY = "meter_id string, start_time timestamp, energy_import double, air_temperature double"
-NOW = utc("2025-04-12 03:00")
+NOW = utc("2025-04-12 09:00")
 PEAK_HOURS = {"early": (6, 17), "late": (9, 20)}
 
 
@@ -28,7 +28,7 @@ def planted_rows():
     temperatures = [random.uniform(-10, 10) for _ in range(42)]
     rows = []
     for meter, (morning, evening) in PEAK_HOURS.items():
-        for at, index in spaced(range(40 * 24 + 4), HOUR):
+        for at, index in spaced(range(40 * 24 + 10), HOUR):
             day, distance = index // 24, abs(at.hour - (morning if at.hour < 12 else evening))
             load = 10 if at.hour == 12 else (300 - 10 * temperatures[day - 1]) / (1 + distance / 4)
             rows.append((meter, at, load + random.random(), temperatures[day]))
@@ -58,8 +58,8 @@ def test_predicting_before_fitting_is_refused(history):
 def test_the_planted_peak_hours_are_forecast(forecast):
     rows = as_pandas(forecast).sort_values(["meter_id", "interval_index"])
     assert list(rows.predicted_hour) == [6, 17, 9, 20]
-    assert list(rows.minutes_until_peak) == [180, 840, 360, 1020]
-    assert rows.is_warning.all()
+    assert list(rows.minutes_until_peak) == [1260, 480, 0, 660]
+    assert list(rows.is_warning) == [True, True, False, True]
 
 
 def test_a_meter_with_too_little_history_is_reported(forecaster):
