@@ -1,5 +1,6 @@
 """Collecting the remote services' answers and turning them into stored tables."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,28 @@ def landed_responses(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/responses", LANDED_SCHEMA)
 
 
-def collect_chunks(spark: SparkSession, chunks: DataFrame, source: Source, folder: str) -> DataFrame:
+def collect_chunks(
+    spark: SparkSession,
+    chunks: DataFrame,
+    source: Source,
+    folder: str,
+    *,
+    chunks_per_write: int = 1_000_000,
+) -> DataFrame:
     """Fetch the chunks that are not ``ok`` yet, land the answers, and return every outcome.
 
-    Run it again on the same folder to resume after a stop or to retry what failed.
+    Run it again on the same folder to resume after a stop or to retry what failed. A stop loses
+    the answers to about ``chunks_per_write`` chunks at most.
     """
     chunks = materialize(chunks)
     landed = landed_responses(spark, folder)
     earlier = landed.read()
-    due = chunk_outcomes(chunks, earlier).where(F.col("outcome") != "ok").select(*CHUNK)
-    answers = source(due).join(earlier, "response_id", "left_anti")
-    landed.append(answers, landed.next_version())
+    due = materialize(chunk_outcomes(chunks, earlier).where(F.col("outcome") != "ok"))
+    writes = math.ceil(due.count() / chunks_per_write)
+    for number in range(writes):
+        portion = due.select(*CHUNK).where(F.pmod(F.xxhash64(*CHUNK), F.lit(writes)) == number)
+        answers = source(portion).join(earlier, "response_id", "left_anti")
+        landed.append(answers, landed.next_version())
     return chunk_outcomes(chunks, landed.read())
 
 

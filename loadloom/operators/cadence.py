@@ -8,38 +8,60 @@ from pyspark.sql.types import TimestampNTZType
 
 from loadloom.functions.times import MINUTE, SECOND, floor_div, micros, wall_clock_micros
 from loadloom.plans.ordered import with_lookback
+from loadloom.plans.skew import lookup_join
+from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_LOAD, UNIT_ENERGY, SeriesColumns
 
 _BLOCK = timedelta(days=90)
-
-
-def time_steps(readings: DataFrame, series: SeriesColumns) -> DataFrame:
-    """Give each row's key and ``step_micros`` since the row before it, null for the first."""
-    has_no_zone = isinstance(readings.schema[series.time].dataType, TimestampNTZType)
-    at = wall_clock_micros(series.time) if has_no_zone else F.unix_micros(series.time)
-    return with_lookback(
-        series.points(readings).select(series.key, at.alias("_at")),
-        series.key,
-        ["_at"],
-        period=floor_div("_at", micros(_BLOCK)),
-        rows=1,
-        columns=lambda window: {"step_micros": F.col("_at") - F.lag("_at").over(window)},
-    ).drop("_at")
+_WORD_BITS = 64
 
 
 def infer_cadence(readings: DataFrame, series: SeriesColumns = UNIT_ENERGY) -> DataFrame:
-    """Tell whether each series is regular: three rows or more, at equal and positive steps."""
-    step = F.min("step_micros")
-    is_regular = (F.count("*") >= 3) & (step > 0) & (step == F.max("step_micros"))
-    return (
-        time_steps(readings, series)
-        .groupBy(series.key)
-        .agg(
+    """Tell whether each series is regular: three rows or more, at equal and positive steps.
+
+    Nothing is sorted. A series' size and span allow only one step, and it is regular exactly if
+    its rows fill every place of that grid. The filled places are gathered as bits.
+    """
+    key, times = series.key, _in_micros(readings, series)
+    span, gaps = F.max("at") - F.min("at"), F.count("*") - 1
+    divides_evenly = (gaps >= 2) & (span > 0) & (F.try_mod(span, gaps) == 0)
+    grids = materialize(
+        times.groupBy(key).agg(
             F.count("*").alias("point_count"),
-            is_regular.alias("is_regular"),
-            F.when(is_regular, step / micros(SECOND)).alias("step_seconds"),
+            F.min("at").alias("origin"),
+            F.when(divides_evenly, floor_div(span, F.greatest(gaps, F.lit(1)))).alias("step"),
         )
     )
+    offset = F.col("at") - F.col("origin")
+    place = floor_div(offset, F.col("step"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % _WORD_BITS).cast("int"))
+    filled = (
+        lookup_join(times, grids, [key])
+        .where(offset % F.col("step") == 0)
+        .groupBy(key, floor_div(place, _WORD_BITS))
+        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy(key)
+        .agg(F.sum(F.bit_count("bits")).alias("filled"))
+    )
+    is_regular = F.equal_null("filled", "point_count")
+    return grids.join(filled, key, "left").select(
+        key,
+        "point_count",
+        is_regular.alias("is_regular"),
+        F.when(is_regular, F.col("step") / micros(SECOND)).alias("step_seconds"),
+    )
+
+
+def time_steps(readings: DataFrame, series: SeriesColumns = HOURLY_LOAD) -> DataFrame:
+    """Give each row's key and ``step_micros`` since the row before it, null for the first."""
+    return with_lookback(
+        _in_micros(readings, series),
+        series.key,
+        ["at"],
+        period=floor_div("at", micros(_BLOCK)),
+        rows=1,
+        columns=lambda window: {"step_micros": F.col("at") - F.lag("at").over(window)},
+    ).drop("at")
 
 
 def cadence_histogram(
@@ -67,3 +89,9 @@ def cadence_histogram(
         .groupBy(series.key, "bin_index", *edges)
         .agg(F.sum("count").alias("step_count"))
     )
+
+
+def _in_micros(readings: DataFrame, series: SeriesColumns) -> DataFrame:
+    has_no_zone = isinstance(readings.schema[series.time].dataType, TimestampNTZType)
+    at = wall_clock_micros(series.time) if has_no_zone else F.unix_micros(series.time)
+    return series.points(readings).select(series.key, at.alias("at"))

@@ -6,6 +6,7 @@ hide inside such a slot. The windows below therefore hold at most one row per me
 """
 
 import warnings
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -84,10 +85,17 @@ def usable_segments(segments: DataFrame, min_rows: int = MIN_USABLE_ROWS) -> Dat
     return segments.where(F.col("segment_rows") >= min_rows)
 
 
-def largest_segments(segments: DataFrame, key: str = HOURLY_LOAD.key) -> DataFrame:
-    """Keep each meter's segment with the most rows, the earliest on a tie."""
+def largest_segments(
+    segments: DataFrame, targets: Collection[str] | None = None, key: str = HOURLY_LOAD.key
+) -> DataFrame:
+    """Keep each meter's segment with the most rows, the earliest on a tie.
+
+    With ``targets`` only those meters are reduced, and the others keep all their segments.
+    """
+    is_target = F.lit(True) if targets is None else F.col(key).isin(list(targets))
     order = [F.desc("segment_rows"), "segment_id"]
-    return top_rows(segments, [key], order, 1, "_rank").drop("_rank")
+    largest = top_rows(segments.where(is_target), [key], order, 1, "_rank").drop("_rank")
+    return largest.unionByName(segments.where(~is_target))
 
 
 def readings_in_segments(

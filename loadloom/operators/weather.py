@@ -1,19 +1,20 @@
 """Attaching the air temperature of each meter's weather station to its readings.
 
-The weather is reshaped so that every variant is an equi-join on station and hour. The readings
-are never sorted, and are not shuffled while the meters and the weather fit a broadcast.
+Every variant works out a small lookup table first and then adds it by an equi-join. The readings
+are never sorted, and are not shuffled while the meters and the lookup fit a broadcast.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import without_nans
-from loadloom.functions.times import HOUR, WEEK, floor_time, slot_of, slot_start
+from loadloom.functions.times import HOUR, floor_time, shifted
 from loadloom.operators.resampling import resample, slot_means
-from loadloom.plans.ordered import with_lookback
-from loadloom.plans.skew import explode_range, lookup_join
+from loadloom.plans.ordered import with_max_before
+from loadloom.plans.skew import lookup_join
 from loadloom.schemas import HOURLY_LOAD, MINUTE_POWER, STATION_TEMPERATURE, require_columns
 
 
@@ -33,12 +34,18 @@ def with_hourly_temperature(
     """
     require_columns(readings, ["meter_id", time])
     means = slot_means(weather, HOUR, ["air_temperature"], STATION_TEMPERATURE).select(
-        "station_id", slot_of("slot_start", HOUR).alias("_hour"), "air_temperature"
+        "station_id", F.col("slot_start").alias("weather_hour"), "air_temperature"
     )
-    located = _with_station_hour(readings, meters, weather, time)
-    return lookup_join(located, means, ["station_id", "_hour"]).select(
-        *readings.columns, slot_start("_hour", HOUR).alias("weather_hour"), "air_temperature"
+    spans = means.groupBy("station_id").agg(
+        F.min("weather_hour").alias("_first"), F.max("weather_hour").alias("_last")
     )
+    stations = meters.select("meter_id", "station_id").join(spans, "station_id")
+    # The hourly series has no holes, so the hour to take follows from its two ends alone.
+    hour = F.when(F.col(time) >= F.col("_first"), F.least(floor_time(time, HOUR), "_last"))
+    located = lookup_join(without_nans(readings), stations, ["meter_id"])
+    return lookup_join(
+        located.withColumn("weather_hour", hour), means, ["station_id", "weather_hour"]
+    ).select(*readings.columns, "weather_hour", "air_temperature")
 
 
 def with_latest_temperature(
@@ -46,25 +53,44 @@ def with_latest_temperature(
     meters: DataFrame,
     weather: DataFrame,
     time: str = HOURLY_LOAD.time,
+    *,
     precedence: Sequence[str] = ("observation_id",),
+    tolerance: timedelta | None = None,
 ) -> DataFrame:
-    """As-of join: add the latest observation at or before each reading, however old.
+    """As-of join: add the latest observation at or before each reading.
 
-    Adds ``observed_at`` and ``air_temperature``. Of observations made at the same time the
-    greatest in the numeric ``precedence`` columns counts, even if its temperature is null.
+    Adds ``observed_at`` and ``air_temperature``. An observation may be of any age unless there is
+    a ``tolerance``. Of those made at the same time the greatest in ``precedence`` counts, even if
+    its temperature is null.
+
+    The match is found once per station and distinct reading time, as a running maximum over those
+    times and the observations together.
     """
     require_columns(readings, ["meter_id", time])
-    first_hour = slot_of("observed_at", HOUR)
-    last_hour = slot_of(F.coalesce("_until", "observed_at"), HOUR)
-    in_force = (F.col("observed_at") <= F.col(time)) & (
-        F.col("_until").isNull() | (F.col(time) < F.col("_until"))
+    located = _with_station(readings, meters)
+    moment = ["station_id", time]
+    observations = STATION_TEMPERATURE.points(weather, *precedence).select(
+        "station_id",
+        F.col("observed_at").alias(time),
+        F.struct("observed_at", *precedence, "air_temperature").alias("observation"),
     )
-    return lookup_join(
-        _with_station_hour(readings, meters, weather, time),
-        explode_range(_spans(weather, precedence), "_hour", first_hour, last_hour),
-        ["station_id", "_hour"],
-        where=in_force,
-    ).select(*readings.columns, "observed_at", "air_temperature")
+    moments = (
+        located.select(*moment, F.lit(True).alias("is_asked"))
+        .dropna()
+        .distinct()
+        .unionByName(observations, allowMissingColumns=True)
+        .groupBy(*moment)
+        .agg(F.max("observation").alias("observation"), F.max("is_asked").alias("is_asked"))
+    )
+    matches = (
+        with_max_before(moments, ["station_id"], [time], "observation", "earlier")
+        .where("is_asked")
+        .withColumn("latest", F.coalesce("observation", "earlier"))
+        .select(*moment, "latest.observed_at", "latest.air_temperature")
+    )
+    if tolerance is not None:
+        matches = matches.where(F.col(time) <= shifted("observed_at", tolerance))
+    return lookup_join(located, matches, moment).drop("station_id")
 
 
 def with_temperature_on_the_hour(
@@ -80,40 +106,12 @@ def with_temperature_on_the_hour(
         .where(F.col("observed_at") == floor_time("observed_at", HOUR))
         .withColumnRenamed("observed_at", "hour_start")
     )
-    stations = meters.select("meter_id", "station_id")
-    located = lookup_join(without_nans(readings), stations, ["meter_id"]).withColumn(
-        "hour_start", floor_time(time, HOUR)
-    )
+    located = _with_station(readings, meters).withColumn("hour_start", floor_time(time, HOUR))
     return lookup_join(located, on_the_hour, ["station_id", "hour_start"]).select(
         *readings.columns, "hour_start", "observation_id", "air_temperature"
     )
 
 
-def _spans(weather: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """Give each observation that ever counts the time ``_until`` which it does, null if last."""
-    recency = [F.unix_micros("observed_at"), *map(F.col, precedence), F.col("air_temperature")]
-    ages = {f"_age{i}": -column for i, column in enumerate(recency)}
-    # Ordered by age, the row before an observation is the one that supersedes it.
-    spans = with_lookback(
-        STATION_TEMPERATURE.points(weather, *precedence).withColumns(ages),
-        "station_id",
-        list(ages),
-        period=-slot_of("observed_at", WEEK),
-        rows=1,
-        columns=lambda window: {"_until": F.lag("observed_at").over(window)},
-    )
-    lasting = spans.where(~F.equal_null("_until", "observed_at"))
-    return lasting.select(*STATION_TEMPERATURE.names, "_until")
-
-
-def _with_station_hour(
-    readings: DataFrame, meters: DataFrame, weather: DataFrame, time: str
-) -> DataFrame:
-    """Add ``station_id`` and the ``_hour`` to look up: the reading's, or the station's last."""
-    last_hours = weather.groupBy("station_id").agg(
-        slot_of(F.max("observed_at"), HOUR).alias("_last_hour")
-    )
-    stations = meters.select("meter_id", "station_id").join(last_hours, "station_id")
-    own, last = slot_of(time, HOUR), F.col("_last_hour")
-    hour = F.when(own <= last, own).when(own > last, last)
-    return lookup_join(without_nans(readings), stations, ["meter_id"]).withColumn("_hour", hour)
+def _with_station(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    stations = meters.select("meter_id", "station_id")
+    return lookup_join(without_nans(readings), stations, ["meter_id"])

@@ -6,13 +6,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.functions.columns import ColumnOrName
-from loadloom.plans.skew import PIECE, by_group_size, in_pieces
-from loadloom.plans.workspace import materialize
+from loadloom.plans.skew import PIECE, by_group_size, in_even_pieces, in_pieces
 
 _PERIOD = "_period"
 _BORROWED = "_borrowed"
 
 
+def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
+    """Lead window keys with their hash, which makes the window's sort much cheaper.
+
+    Spark sorts fastest by the first eight bytes of the first key, in which ids and links agree.
+    """
+    return [F.xxhash64(*keys), *keys] if keys else []
+
+
 def top_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:
@@ -48,10 +55,16 @@ def with_lookback(
     ``order`` is ascending with nulls last. Rows that tie in it must agree in the columns that are
     looked at. ``columns`` builds the new columns from the ordered window.
     """
-    blocks = _in_blocks(df.withColumn(_PERIOD, period), key, order)
+    ascending = [F.asc_nulls_last(name) for name in order]
+    blocks = by_group_size(
+        df.withColumn(_PERIOD, period),
+        [key, _PERIOD],
+        ordinary=lambda part: part.withColumn(PIECE, F.lit(0)),
+        crowded=lambda part: in_even_pieces(part, [key, *ascending]),
+    )
     borrowed = _rows_before_blocks(blocks, key, order, rows).withColumn(_BORROWED, F.lit(True))
-    borrowed_first_on_ties = [*map(F.asc_nulls_last, order), F.desc(_BORROWED)]
-    window = Window.partitionBy(key, _PERIOD, PIECE).orderBy(*borrowed_first_on_ties)
+    block = Window.partitionBy(*hash_first([key, _PERIOD, PIECE]))
+    window = block.orderBy(*ascending, F.desc(_BORROWED))
     return (
         blocks.withColumn(_BORROWED, F.lit(False))
         .unionByName(borrowed)
@@ -124,17 +137,6 @@ def _with_earlier_parts(
     return within.join(F.broadcast(carried), piece, "left")
 
 
-def _in_blocks(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    def cut(rows: DataFrame) -> DataFrame:
-        # The ids let identical rows part ways; they are stored so that a retry cannot change them.
-        numbered = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-        return in_pieces(numbered, [key, *map(F.asc_nulls_last, order), "_id"]).drop("_id")
-
-    return by_group_size(
-        df, [key, _PERIOD], ordinary=lambda rows: rows.withColumn(PIECE, F.lit(0)), crowded=cut
-    )
-
-
 def _rows_before_blocks(blocks: DataFrame, key: str, order: Sequence[str], rows: int) -> DataFrame:
     """Address to each block the rows that precede it: ``rows`` of them, or up to twice as many.
 

@@ -24,12 +24,15 @@ DEFAULT_LIMITS = {MAX_GROUP_ROWS: 250_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024
 
 # At most this many crowded groups are singled out, each by one 64-bit hash.
 LISTED_GROUPS = 10_000
+# Group sizes are estimated from as many rows as leave a just crowded group with this number.
+TELLING_ROWS = 1_000
 # Long ranges are expanded in stretches of this many numbers.
 RANGE_STRETCH = 10_000
 # What a field takes in a row besides its text: its slot, its null bit and padding.
 FIELD_BYTES = 16
 
 PIECE = "_piece"
+_ROW_ID = "_row_id"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -52,7 +55,7 @@ def by_group_size(
 
 
 def in_pieces(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Cut the rows into evenly sized pieces that follow ``order``, numbered in :data:`PIECE`.
+    """Cut the rows into similar-sized pieces that follow ``order``, numbered in :data:`PIECE`.
 
     Rows that tie in ``order`` share a piece. The cuts come from a sample, so the result is
     materialized: every reader, and every retried task, then sees the same pieces.
@@ -60,6 +63,19 @@ def in_pieces(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(df.repartitionByRange(*order).withColumn(PIECE, F.spark_partition_id()))
 
 
+def in_even_pieces(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Like :func:`in_pieces`, but rows that tie in ``order``, even copies, may part ways."""
+    return in_pieces(_with_row_ids(df), [*order, _ROW_ID]).drop(_ROW_ID)
+
+
+def sort_evenly(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort as a whole, nulls last, sharing the rows of a crowded value among several tasks."""
+    numbered = by_group_size(
+        df, columns, ordinary=lambda rows: rows.withColumn(_ROW_ID, F.lit(0)), crowded=_with_row_ids
+    )
+    return numbered.orderBy(*map(F.asc_nulls_last, columns), _ROW_ID).drop(_ROW_ID)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize ``df`` and mark it for broadcasting if its measured size allows that."""
     df = materialize(df)
@@ -128,12 +144,23 @@ def _limit(df: DataFrame, setting: str) -> int:
 
 
 def _crowded_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """List the key hashes of the largest crowded groups. A collision only over-reports a group."""
-    sizes = df.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    crowded = sizes.where(F.col("count") > _limit(df, MAX_GROUP_ROWS))
+    """List the key hashes of the largest crowded groups.
+
+    Sizes are estimated, to within a few percent at the limit, and hashes may collide. Either can
+    only change which route a group takes, never its result.
+    """
+    limit = _limit(df, MAX_GROUP_ROWS)
+    share = min(1.0, TELLING_ROWS / limit)
+    sizes = df.sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    crowded = sizes.where(F.col("count") > limit * share)
     return [row.key_hash for row in crowded.orderBy(F.desc("count")).take(LISTED_GROUPS)]
 
 
+def _with_row_ids(df: DataFrame) -> DataFrame:
+    # The ids are stored, so that a retried task cannot send a row to a different partition.
+    return materialize(df.withColumn(_ROW_ID, F.monotonically_increasing_id()))
+
+
 def _is_small(df: DataFrame) -> bool:
     text_bytes = [
         F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))

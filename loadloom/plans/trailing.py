@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import deviation, steady_mean
 from loadloom.functions.times import floor_div
-from loadloom.plans.skew import PIECE, by_group_size, in_pieces, lookup_join
+from loadloom.plans.ordered import hash_first
+from loadloom.plans.skew import PIECE, by_group_size, in_even_pieces, lookup_join
 from loadloom.schemas import SeriesColumns
 
 
@@ -32,28 +33,33 @@ def trailing_moments(
     between series. The result has the key, the time, ``value_count``, ``rolling_mean``, the
     sample deviation ``rolling_std``, and the per-series constants named in ``keep``.
     """
-    block = [series.key, *keep, "_block"]
-    placed = points.withColumns({"_at": position, "_width": width})
-    # Every point serves the heads of its own block (1) and the tails of the next one (0).
-    sides = placed.withColumn("_own", F.explode(F.array(F.lit(0), F.lit(1)))).select(
-        *series.names,
-        *keep,
-        "_own",
-        (floor_div("_at", F.col("_width")) + 1 - F.col("_own")).alias("_block"),
-        (F.pmod("_at", "_width") * 2 + F.col("_own")).alias("_turn"),
+    key, time, value = series.names
+    block = [key, "_block"]
+    own = F.col("_own")
+    # Every point serves the heads of its own block (1) and the tails of the next one (0). In the
+    # order of ``_turn``, a frame is the own points up to its row and the other points after it.
+    sides = (
+        points.withColumns({"_at": position, "_width": width})
+        .withColumn("_own", F.explode(F.lit([0, 1])))
+        .select(
+            key,
+            time,
+            *keep,
+            (floor_div("_at", F.col("_width")) + 1 - own).alias("_block"),
+            (F.pmod("_at", "_width") * 2 + own).alias("_turn"),
+            F.when(own == 1, F.col(value)).alias("_head"),
+            F.when(own == 0, F.col(value)).alias("_tail"),
+        )
     )
-
-    def whole(rows: DataFrame) -> DataFrame:
-        return _sweep(_per_instant(rows.repartition(*block), block, series), block, "_turn")
-
-    def piecewise(rows: DataFrame) -> DataFrame:
-        return _sweep_in_pieces(_per_instant(rows, block, series), block)
-
-    swept = by_group_size(sides, block, ordinary=whole, crowded=piecewise)
-    frames = swept.where(F.col("_own") == 1).withColumn("_frame", _merge("_tail", "_head"))
-    return frames.select(
-        series.key,
-        series.time,
+    swept = by_group_size(
+        sides,
+        block,
+        ordinary=lambda rows: _sweep(rows, block),
+        crowded=lambda rows: _sweep_in_pieces(rows, block),
+    )
+    return swept.withColumn("_frame", _merge("_tail", "_head")).select(
+        key,
+        time,
         F.coalesce("_frame.n", F.lit(0)).alias("value_count"),
         F.col("_frame.mean").alias("rolling_mean"),
         F.sqrt(F.try_divide("_frame.squares", F.col("_frame.n") - 1)).alias("rolling_std"),
@@ -61,6 +67,57 @@ def trailing_moments(
     )
 
 
+def _sweep(sides: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Keep one row per own time, with the moments of its ``_head`` and ``_tail`` in ``group``."""
+    forward = Window.partitionBy(*hash_first(group)).orderBy("_turn")
+    backward = forward.orderBy(F.desc("_turn"))
+
+    def running(name: str, ordered: WindowSpec) -> Column:
+        n, mean, variance, greatest = (
+            aggregate(name).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+            for aggregate in (F.count, F.avg, F.var_pop, F.max)
+        )
+        return _moments(n, F.when(variance == 0, greatest).otherwise(mean), variance * n)
+
+    swept = sides.withColumns(
+        {
+            "_head": running("_head", forward),
+            "_tail": running("_tail", backward),
+            "_next_turn": F.lead("_turn").over(forward),
+        }
+    )
+    return _last_of_each_turn(swept).where(F.col("_turn") % 2 == 1)
+
+
+def _sweep_in_pieces(sides: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Sweep each piece of a crowded block, and merge in the totals of the pieces around it."""
+    piece = [*block, PIECE]
+    pieces = in_even_pieces(sides, [*block, "_turn"])
+
+    def total(name: str) -> Column:
+        n, spread = F.count(name), deviation(name, sample=False)
+        return _moments(n, steady_mean(name), spread * spread * n).alias(name)
+
+    forward = Window.partitionBy(*block).orderBy(PIECE)
+    around = (
+        pieces.groupBy(*piece)
+        .agg(total("_head"), total("_tail"), F.min("_turn").alias("_first_turn"))
+        .select(
+            *piece,
+            _merge_earlier("_head", forward).alias("_before"),
+            _merge_earlier("_tail", forward.orderBy(F.desc(PIECE))).alias("_after"),
+            F.lead("_first_turn").over(forward).alias("_next_turn"),
+        )
+    )
+    completed = {"_head": _merge("_before", "_head"), "_tail": _merge("_tail", "_after")}
+    swept = _last_of_each_turn(lookup_join(_sweep(pieces, piece), around, piece))
+    return swept.withColumns(completed).select(*sides.columns)
+
+
+def _last_of_each_turn(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.equal_null("_turn", "_next_turn")).drop("_next_turn")
+
+
 def _moments(n: Column, mean: Column, squares: Column) -> Column:
     """Count, mean and sum of squared deviations of some values; null if there are none."""
     return F.when(n > 0, F.struct(n.alias("n"), mean.alias("mean"), squares.alias("squares")))
@@ -75,50 +132,14 @@ def _merge(first: str, second: str) -> Column:
     return F.coalesce(_moments(n, left["mean"] + shift * share, squares), left, right)
 
 
-def _per_instant(sides: DataFrame, block: Sequence[str], series: SeriesColumns) -> DataFrame:
-    n, spread = F.count(series.value), deviation(series.value, sample=False)
-    moments = _moments(n, steady_mean(series.value), spread * spread * n)
-    return sides.groupBy(*block, "_turn", "_own", series.time).agg(
-        F.when(F.col("_own") == 1, moments).alias("_head"),
-        F.when(F.col("_own") == 0, moments).alias("_tail"),
-    )
-
-
-def _accumulate(df: DataFrame, name: str, ordered: WindowSpec) -> DataFrame:
-    """Replace a column of moments by its running merge, centred on the first mean met."""
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own = F.col(name)
-    offset = own["mean"] - F.col("_centre")
-    summed = df.withColumn("_centre", F.first(own["mean"], ignorenulls=True).over(so_far)).select(
-        "*",
-        F.sum(own["n"]).over(so_far).alias("_n"),
-        F.sum(own["n"] * offset).over(so_far).alias("_sum"),
-        F.sum(own["squares"] + own["n"] * offset * offset).over(so_far).alias("_squares"),
-    )
-    drift = F.col("_sum") / F.col("_n")
-    squares = F.greatest(F.col("_squares") - F.col("_sum") * drift, F.lit(0.0))
-    running = _moments(F.col("_n"), F.col("_centre") + drift, squares)
-    return summed.withColumn(name, running).select(*df.columns)
-
-
-def _sweep(df: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    window = Window.partitionBy(*group)
-    heads = _accumulate(df, "_head", window.orderBy(order))
-    return _accumulate(heads, "_tail", window.orderBy(F.desc(order)))
-
-
-def _sweep_in_pieces(df: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Sweep each piece, then the pieces' totals, and merge in what lies outside a row's piece."""
-    piece = [*block, PIECE]
-    swept = _sweep(in_pieces(df, [*block, "_turn"]), piece, "_turn")
-    totals = swept.groupBy(*piece).agg(
-        F.max_by("_head", "_turn").alias("_head"), F.min_by("_tail", "_turn").alias("_tail")
-    )
-    in_sequence = Window.partitionBy(*block).orderBy(PIECE)
-    outside = _sweep(totals, block, PIECE).select(
-        *piece,
-        F.lag("_head").over(in_sequence).alias("_before"),
-        F.lead("_tail").over(in_sequence).alias("_after"),
-    )
-    completed = {"_head": _merge("_before", "_head"), "_tail": _merge("_tail", "_after")}
-    return lookup_join(swept, outside, piece).withColumns(completed).select(*df.columns)
+def _merge_earlier(name: str, ordered: WindowSpec) -> Column:
+    """Merge the moments of all earlier rows of a window, centred on the first mean among them."""
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    part = F.col(name)
+    centre = F.first(part["mean"], ignorenulls=True).over(so_far)
+    offset = part["mean"] - centre
+    n = F.sum(part["n"]).over(earlier)
+    drift = F.sum(part["n"] * offset).over(earlier) / n
+    squares = F.sum(part["squares"] + part["n"] * offset * offset).over(earlier) - n * drift * drift
+    return _moments(n, centre + drift, F.greatest(squares, F.lit(0.0)))

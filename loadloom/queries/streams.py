@@ -1,10 +1,13 @@
 """The streaming jobs, replayed over the stored tables in several batches with restarts between."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.plans.workspace import fresh_folder
 from loadloom.queries.parameters import NOW, STORED_UNTIL
 from loadloom.queries.peaks import fallback_forecast
+from loadloom.schemas import MINUTE_POWER
 from loadloom.sources.tables import read_table
 from loadloom.streaming.forecasts import ForecastRefresh, ForecastService, PeakAlerts
 from loadloom.streaming.job import StreamJob
@@ -47,7 +50,8 @@ def stream_minute_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly mean power per meter current as minute readings arrive, late ones included."""
-    return _replay_scattered(HourlyRollup(spark, fresh_folder(spark, "hourly-rollup")), folder)
+    job = HourlyRollup(spark, fresh_folder(spark, "hourly-rollup"))
+    return _replay_scattered(job, folder, MINUTE_POWER.names)
 
 
 def stream_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +61,8 @@ def stream_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Track each meter's continuous stretches, joining them when late rows close a gap."""
-    return _replay_scattered(SegmentTracker(spark, fresh_folder(spark, "segments")), folder)
+    job = SegmentTracker(spark, fresh_folder(spark, "segments"))
+    return _replay_scattered(job, folder, ["meter_id", "timestamp_utc"])
 
 
 def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,5 +85,6 @@ def _replay_in_order(job: StreamJob, folder: str, time: str) -> DataFrame:
     return replay(job, in_time_order(read_table(job.spark, folder, job.feed_table), time, BATCHES))
 
 
-def _replay_scattered(job: StreamJob, folder: str) -> DataFrame:
-    return replay(job, scattered(read_table(job.spark, folder, job.feed_table), BATCHES))
+def _replay_scattered(job: StreamJob, folder: str, needed: Sequence[str] = ("*",)) -> DataFrame:
+    rows = read_table(job.spark, folder, job.feed_table).select(*needed)
+    return replay(job, scattered(rows, BATCHES))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loadloom.functions.text import parse_instant, parse_number, parse_wall_clock
+from loadloom.plans.skew import sort_evenly
 from loadloom.schemas import require_columns
 from loadloom.sources.tables import Input
 
@@ -55,7 +56,7 @@ def write_csv(
     ``folder_per`` names columns whose values each get a subfolder instead of a field.
     """
     if sort_by:
-        df = df.orderBy(*map(F.asc_nulls_last, sort_by))
+        df = sort_evenly(df, sort_by)
     writer = df.write.options(**_DIALECT, **_TIME_FORMATS, sep=sep)
     writer.partitionBy(*folder_per).csv(path)
 

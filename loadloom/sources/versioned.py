@@ -6,7 +6,7 @@ nothing. Files are never changed, moved or removed. A table has one writer at a
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,62 +25,84 @@ class _Part(NamedTuple):
     path: str
 
 
-class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+class VersionedTable:
+    """What both kinds of table share.
+
+    With ``max_parts`` a table compacts itself whenever a read would combine more writes than that.
+    Tables that grow with the readings leave it out and have :meth:`compact` called when it suits.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_parts: int | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self.max_parts = max_parts
 
     def next_version(self) -> int:
         """The version after the last finished one; 0 for a table never written."""
-        parts = self._parts()
-        return parts[-1].version + 1 if parts else 0
+        newest = next(self._finished(), None)
+        return 0 if newest is None else newest.version + 1
 
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        """List the finished writes from the newest snapshot on."""
-        context = self.spark.sparkContext
-        markers = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*-*-*/_SUCCESS")
-        files = markers.getFileSystem(context._jsc.hadoopConfiguration())
-        finished = {}
-        for marker in files.globStatus(markers) or []:
-            folder = marker.getPath().getParent().toString()
-            version, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            if before is None or int(version) < before:
-                finished.setdefault((int(version), kind), folder)
-        parts = [_Part(*write, folder) for write, folder in sorted(finished.items())]
-        start = max((i for i, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0)
-        return parts[start:]
-
-    def _scan(self, parts: Sequence[_Part], schema: str) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
+    def read(self, before: int | None = None) -> DataFrame:
+        """Return the table as it is, or as it was ``before`` a version."""
+        paths = [part.path for part in self._finished(before)]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _live boolean")
+        rows = reader.parquet(*paths)
+        return (self._merge(rows) if len(paths) > 1 else rows).where("_live").select(*self.columns)
+
+    def compact(self) -> None:
+        """Write the whole table as one snapshot, from which later reads start."""
+        parts = list(self._finished())
+        if len(parts) > 1:
+            self._write(self.read().withColumn("_live", F.lit(True)), parts[0].version, _SNAPSHOT)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _commit(self, changes: DataFrame, version: int) -> None:
+        if version >= self.next_version():
+            self._write(changes, version, _CHANGES)
+            if self.max_parts and len(list(self._finished())) > self.max_parts:
+                self.compact()
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        stamped = rows.select(*self.columns, F.lit(version).cast("long").alias("_version"), "_live")
+        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
 
-
-class AppendTable(_VersionedTable):
+    def _finished(self, before: int | None = None) -> Iterator[_Part]:
+        """Go back through the finished writes, one per version, as far as the newest snapshot."""
+        context = self.spark.sparkContext
+        hadoop_path = context._jvm.org.apache.hadoop.fs.Path
+        pattern = hadoop_path(f"{self.path}/[0-9]*-*-*")
+        files = pattern.getFileSystem(context._jsc.hadoopConfiguration())
+        # The listing is sorted by name, which puts a version's snapshot after its changes.
+        for status in reversed(files.globStatus(pattern) or []):
+            folder = status.getPath()
+            number, kind, _ = folder.getName().split("-")
+            is_wanted = before is None or int(number) < before
+            if is_wanted and files.exists(hadoop_path(folder, "_SUCCESS")):
+                yield _Part(int(number), kind, folder.toString())
+                if kind == _SNAPSHOT:
+                    return
+                before = int(number)
+
+
+class AppendTable(VersionedTable):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as ``version``, unless the table has reached that version already."""
-        if version >= self.next_version():
-            self._write(rows.select(*self.columns), version, _CHANGES)
+        self._commit(rows.withColumn("_live", F.lit(True)), version)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return all rows, or those of the versions ``before`` a given one."""
-        return self._scan(self._parts(before), self.schema)
 
-
-class UpsertTable(_VersionedTable):
+class UpsertTable(VersionedTable):
     """A table with one row per key. Writes store only their changes; reading merges them.
 
-    Of the rows written for a key, the greatest in ``precedence`` counts, then the newest. With
-    ``max_parts`` the table compacts itself whenever a read would merge more writes than that.
-    Tables that grow with time leave it out and have :meth:`compact` called when it suits.
+    Of the rows written for a key, the greatest in ``precedence`` counts, then the newest.
     """
 
     def __init__(
@@ -93,41 +115,19 @@ class UpsertTable(_VersionedTable):
         precedence: Sequence[str] = (),
         max_parts: int | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_parts)
         self.keys = list(keys)
         self.precedence = list(precedence)
-        self.max_parts = max_parts
 
     def upsert(self, rows: DataFrame, version: int, retired: DataFrame | None = None) -> None:
         """Store ``rows``, one per key, as ``version``, unless the table has reached it already.
 
         The ``retired`` rows leave the table in the same step, except where ``rows`` renews them.
         """
-        if version < self.next_version():
-            return
-        changes = self._stamped(rows, version, live=True)
+        changes = rows.select(*self.columns, F.lit(True).alias("_live"))
         if retired is not None:
-            changes = changes.unionByName(self._stamped(retired, version, live=False))
-        self._write(changes, version, _CHANGES)
-        if self.max_parts and len(self._parts()) > self.max_parts:
-            self.compact()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return the table as it is, or as it was ``before`` a version."""
-        parts = self._parts(before)
-        rows = self._scan(parts, f"{self.schema}, _version bigint, _live boolean")
-        if len(parts) > 1:
-            rows = winning_rows(rows, self.keys, [*self.precedence, "_version", "_live"])
-        return rows.where("_live").select(*self.columns)
-
-    def compact(self) -> None:
-        """Write the merged table as one snapshot, from which later reads start."""
-        parts = self._parts()
-        if len(parts) > 1:
-            version = parts[-1].version
-            self._write(self._stamped(self.read(), version, live=True), version, _SNAPSHOT)
+            changes = changes.union(retired.select(*self.columns, F.lit(False)))
+        self._commit(changes, version)
 
-    def _stamped(self, rows: DataFrame, version: int, *, live: bool) -> DataFrame:
-        return rows.select(
-            *self.columns, F.lit(version).cast("long").alias("_version"), F.lit(live).alias("_live")
-        )
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return winning_rows(rows, self.keys, [*self.precedence, "_version", "_live"])

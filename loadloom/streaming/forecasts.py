@@ -17,6 +17,9 @@ from loadloom.sources.tables import Input, empty_table, parquet_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
 from loadloom.streaming.job import STATE_PARTS, StreamJob, touched_rows
 
+# A week of checks every 15 minutes.
+ALERT_LOG_PARTS = 672
+
 
 class AlertLog:
     """A table that holds each alert once, however often it is raised."""
@@ -27,6 +30,7 @@ class AlertLog:
             path,
             "meter_id string, interval_index int, check_time timestamp, peak_time timestamp, "
             "minutes_ahead int, predicted_amount double, reading_date date",
+            max_parts=ALERT_LOG_PARTS,
         )
 
     def add(self, alerts: DataFrame, version: int) -> None:

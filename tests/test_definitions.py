@@ -14,10 +14,14 @@ CONCURRENT_QUERIES = 5
 
 @pytest.fixture(scope="module")
 def comparisons(
-    request, spark, cramped, sample_folder, awkward_folder
+    request, spark, cramped, sample_folder, awkward_folder, empty_folder
 ) -> Iterator[dict[tuple[str, str], Future]]:
     """Start all selected comparisons side by side, since each mostly waits on small jobs."""
-    setups = {"sample": (spark, sample_folder), "awkward": (cramped, awkward_folder)}
+    setups = {
+        "sample": (spark, sample_folder),
+        "awkward": (cramped, awkward_folder),
+        "empty": (spark, empty_folder),
+    }
 
     def compare(tables: str, name: str) -> None:
         session, folder = setups[tables]
@@ -34,6 +38,6 @@ def comparisons(
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_query_returns_what_its_sql_returns(comparisons, tables, name):
     comparisons[tables, name].result()

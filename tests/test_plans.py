@@ -1,6 +1,7 @@
 """The skew-proof plans must equal Spark's plain ones, and must really spread a hot group."""
 
 import statistics
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -136,6 +137,13 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(cramped):
     assert "Broadcast" not in plan("long" * 1000)
 
 
+def test_sorting_shares_a_crowd_of_copies_among_tasks(cramped):
+    rows = frame(cramped, SCHEMA, [(None, 0, 0.0), *[("b", 1, 1.0)] * 2000, ("a", 2, 2.0)])
+    ordered_rows = skew.sort_evenly(rows, ["key"]).select("key", F.spark_partition_id()).collect()
+    assert [key for key, _ in ordered_rows] == ["a", *["b"] * 2000, None]
+    assert max(Counter(task for _, task in ordered_rows).values()) < 800
+
+
 def test_a_huge_range_is_expanded_by_several_tasks(spark):
     ranges = frame(spark, "first long, last long", [(1, 200_000), (5, 4), (None, 3)])
     numbers = skew.explode_range(ranges, "n", "first", "last")

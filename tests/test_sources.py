@@ -83,7 +83,8 @@ class TestChunks:
             return 200, "[{}]"
 
         def outcomes(fetch):
-            result = collect_chunks(spark, chunks, calling_source(fetch, 2), str(tmp_path))
+            source = calling_source(fetch, parallelism=2)
+            result = collect_chunks(spark, chunks, source, str(tmp_path), chunks_per_write=2)
             return [row[1:] for row in tuples(result, "range_start", *counted)]
 
         counted = ["attempts", "outcome", "record_count"]

@@ -11,8 +11,8 @@ from loadloom.forecasting.peak_model import ForecastSettings
 from loadloom.functions.times import HOUR, SECOND
 from loadloom.queries.parameters import NOW, STORED_UNTIL
 from loadloom.queries.peaks import fallback_forecast
-from loadloom.sources import versioned
 from loadloom.sources.tables import read_table
+from loadloom.sources.versioned import VersionedTable
 from loadloom.streaming import forecasts
 from loadloom.streaming.job import SEED_VERSION, read_feed
 from loadloom.streaming.polls import LatestReadings, LiveMonitor, MonotonicSeries
@@ -60,14 +60,14 @@ def test_a_crash_right_after_a_write_changes_nothing(
     first, second, third = in_time_order(feed, "polled_at", 3) if is_ordered else scattered(feed, 3)
     replay(running, [first])
 
-    write = versioned._VersionedTable._write
+    write = VersionedTable._write
 
     def write_and_crash(*arguments):
         write(*arguments)
         raise RuntimeError("the process died")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
-        patch.setattr(versioned._VersionedTable, "_write", write_and_crash)
+        patch.setattr(VersionedTable, "_write", write_and_crash)
         replay(running, [second])
     assert_same_rows(replay(job(), [third]), defined_result(sample_folder, name))
 
