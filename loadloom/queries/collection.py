@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.jobs import collection, preparation
 from loadloom.plans.workspace import fresh_folder
 from loadloom.queries.parameters import LAST_FOUR_WEEKS, NOW, STORED_UNTIL
+from loadloom.schemas import MINUTE_COLUMNS
 from loadloom.sources import payloads
 from loadloom.sources.chunks import plan_meter_chunks, recorded_source
 from loadloom.sources.tables import read_table
@@ -39,6 +40,12 @@ def export_minute_history(spark: SparkSession, folder: str) -> DataFrame:
     return collection.export_minute_history(spark, responses, fresh_folder(spark, "minute-export"))
 
 
+def standardize_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the fetched minute records to the standard columns and UTC times, keeping repeats."""
+    records = payloads.minute_records(read_table(spark, folder, "api_responses"))
+    return records.select(*MINUTE_COLUMNS)
+
+
 def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the weather service's answers into a temperature series per station."""
     responses = read_table(spark, folder, "api_responses")
