@@ -65,7 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(_dashed(job.__name__), help=text.split("\n")[0], description=text)
+        summary = text.splitlines()[0]
+        command = commands.add_parser(_dashed(job.__name__), help=summary, description=text)
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=10, help="result rows to print")
         for parameter in _parameters(job):

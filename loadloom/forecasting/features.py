@@ -81,13 +81,9 @@ def time_based_lags(readings: DataFrame, days: Sequence[int] = (1, 2, 3, 7)) ->
     key, time, load = HOURLY_LOAD.names
     points = HOURLY_LOAD.points(readings)
     later = [F.struct(F.lit(d).alias("days"), shifted(time, d * DAY).alias(time)) for d in days]
-    lags = (
-        points.where(F.col(load).isNotNull())
-        .select(key, load, F.inline(F.array(*later)))
-        .groupBy(key, time)
-        .agg(*[F.max(F.when(F.col("days") == d, F.col(load))).alias(f"lag{d}_import") for d in days])
-    )
-    return skew_join(points, lags, [key, time])
+    offers = points.where(F.col(load).isNotNull()).select(key, load, F.inline(F.array(*later)))
+    lags = [F.max(F.when(F.col("days") == d, F.col(load))).alias(f"lag{d}_import") for d in days]
+    return skew_join(points, offers.groupBy(key, time).agg(*lags), [key, time])
 
 
 def group_scales(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

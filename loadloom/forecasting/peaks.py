@@ -52,8 +52,8 @@ class PeakForecaster:
         settings = self.settings
         if "air_temperature" not in history.columns:
             settings = replace(settings, use_temperature=False)
-        by_scope = replace(HOURLY_LOAD, key=settings.scope)
-        intervals = intervals_with_thresholds(_scoped(history, settings), by_scope, settings.day_end)
+        series = replace(HOURLY_LOAD, key=settings.scope)
+        intervals = intervals_with_thresholds(_scoped(history, settings), series, settings.day_end)
         features = materialize(_features(history, intervals, settings))
         self._model = PeakModel.train(features, intervals, settings)
         self._training = history, features

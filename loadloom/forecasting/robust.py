@@ -37,7 +37,9 @@ def usable_history(history: DataFrame) -> UsableHistory:
     return UsableHistory(segments, materialize(readings))
 
 
-def robust_forecast(usable: DataFrame, settings: ForecastSettings = SHORT_HISTORY) -> RobustForecast:
+def robust_forecast(
+    usable: DataFrame, settings: ForecastSettings = SHORT_HISTORY
+) -> RobustForecast:
     """Forecast every meter from the readings of its :func:`usable_history`.
 
     ``reliability`` is ``high`` for an interval with a model, and ``low`` where the fallback stands.

@@ -55,5 +55,5 @@ def side_by_side(
 ) -> dict[Task, Result]:
     """Run ``work`` on each task from its own thread, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        futures = {task: pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks}
-    return {task: future.result() for task, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
+    return {task: future.result() for task, future in zip(tasks, futures)}

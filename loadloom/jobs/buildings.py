@@ -69,7 +69,7 @@ def building_series(
     roots: Roots = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Gather the energy of all units from ``start`` up to ``end``; ``output`` gets it as Parquet."""
+    """Gather all units' energy from ``start`` up to ``end``; ``output`` gets it as Parquet."""
     links = unit_links.energy_links(_crawl(spark, listings, roots), base_url)
     series = unit_links.with_energy_readings(
         links.withColumnRenamed("energy_link", "series_url"),

@@ -96,9 +96,8 @@ def export_named_units(
 ) -> DataFrame:
     """Write the raw readings of the units with the given names, a CSV folder per unit."""
     units = validate_catalogs(spark, catalogs, output, base_url=base_url)
-    export_name = F.format_string(
-        "%s_%s_energy.csv", F.coalesce("unit_id", F.lit("nan")), F.translate("unit_name", " /", "__")
-    )
+    safe_name = F.translate("unit_name", " /", "__")
+    export_name = F.format_string("%s_%s_energy.csv", F.ifnull("unit_id", F.lit("nan")), safe_name)
     chosen = (
         units.where(F.col("unit_name").isin(names))
         .select(export_name.alias("export_name"), "unit_id", "unit_name", "series_url")
@@ -106,7 +105,7 @@ def export_named_units(
     )
     readings = with_energy_readings(chosen, parquet_input(spark, energy, "unit_energy"), start, end)
     write_csv(
-        readings.select("export_name", "start_local", "energy").toDF("export_name", "Time", "Energy"),
+        readings.selectExpr("export_name", "start_local AS `Time`", "energy AS Energy"),
         f"{output}/units",
         sort_by=["export_name", "Time"],
         folder_per=["export_name"],

@@ -20,7 +20,7 @@ _BY_METER_AND_TIME = ["meter_id", "timestamp_utc"]
 def clean_minute_files(
     spark: SparkSession, files: Input, output: str, *, sep: str = ";"
 ) -> DataFrame:
-    """Write raw minute exports as sorted standard ``readings``; overlong lines go to ``quarantine``.
+    """Write raw minute exports as sorted ``readings``; overlong lines go to ``quarantine``.
 
     ``files`` is a folder of exports or a table with one export per row.
     """

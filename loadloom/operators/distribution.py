@@ -10,7 +10,6 @@ from loadloom.functions.times import floor_div
 from loadloom.plans.ordered import with_total_before
 from loadloom.plans.quantiles import exact_quantiles
 from loadloom.plans.skew import explode_range, lookup_join
-from loadloom.plans.workspace import materialize
 from loadloom.schemas import MINUTE_POWER, SeriesColumns
 
 QUARTILES = {"p25_power": 0.25, "p50_power": 0.5, "p75_power": 0.75}
@@ -42,10 +41,9 @@ def load_duration_curve(readings: DataFrame, series: SeriesColumns = MINUTE_POWE
     Only the distinct powers are ranked; they are expanded to one row per reading at the very end.
     """
     key, _, value = series.names
-    levels = materialize(series.points(readings).groupBy(key, value).count())
-    sizes = levels.groupBy(key).agg(F.sum("count").alias("_size"))
+    levels = series.points(readings).groupBy(key, value).count()
     placed = with_total_before(levels, [key], [F.desc_nulls_last(value)], "count", "_first")
-    ranked = lookup_join(placed, sizes, [key])
+    ranked = lookup_join(placed, placed.groupBy(key).agg(F.sum("count").alias("_size")), [key])
     last = F.col("_first") + F.col("count") - 1
 
     def power_at(position: Column) -> Column:

@@ -99,10 +99,13 @@ def with_change_flags(
     ``is_rapid_change`` its size with ``change_threshold``.
     """
     change = "power_change"
-    signed = value_counts(flagged, [key], change)
-    unsigned = signed.withColumn(change, F.abs(change))
-    thresholds = quantiles_of_counts(signed, [key], change, {"increase_threshold": level}).join(
-        quantiles_of_counts(unsigned, [key], change, {"change_threshold": level}), key
+    signed = value_counts(flagged, [key], change).withColumn("kind", F.lit("increase_threshold"))
+    unsigned = signed.withColumns({change: F.abs(change), "kind": F.lit("change_threshold")})
+    thresholds = (
+        quantiles_of_counts(signed.unionByName(unsigned), [key, "kind"], change, {"bound": level})
+        .groupBy(key)
+        .pivot("kind", ["increase_threshold", "change_threshold"])
+        .max("bound")
     )
     return lookup_join(flagged, thresholds, [key]).withColumns(
         {

@@ -37,7 +37,7 @@ TALLY_MERGES = {
 
 
 def daily_tallies(records: DataFrame, series: SeriesColumns = HOURLY_LOAD) -> DataFrame:
-    """Reduce records to a row per meter and date; bit *h* of ``hour_bits`` marks hour *h* filled."""
+    """Reduce records to a row per meter and date; ``hour_bits`` has a bit per filled hour."""
     key, time, value = series.names
     on_the_hour = F.col(time) == floor_time(time, HOUR)
     hour_bit = F.call_function("shiftleft", on_the_hour.cast("int"), utc_hour(time))
@@ -130,9 +130,9 @@ def anomalies(records: DataFrame, series: SeriesColumns = HOURLY_LOAD) -> DataFr
 def anomaly_timeline(records: DataFrame, series: SeriesColumns = HOURLY_LOAD) -> DataFrame:
     """Number the fleet's anomalies of each type in time order, from 0, beside the type's total."""
     found = anomalies(series.points(records), series)
-    distinct = materialize(found.groupBy("anomaly_type", *series.names).count())
+    distinct = found.groupBy("anomaly_type", *series.names).count()
     placed = with_total_before(distinct, ["anomaly_type"], _in_time(series), "count", "_before")
-    totals = distinct.groupBy("anomaly_type").agg(F.sum("count").alias("type_total"))
+    totals = placed.groupBy("anomaly_type").agg(F.sum("count").alias("type_total"))
     last = F.col("_before") + F.col("count") - 1
     return explode_range(_with_type_totals(placed, totals), "_position", "_before", last).select(
         "anomaly_type", F.col("_position").alias("timeline_position"), *series.names, "type_total"

@@ -95,7 +95,7 @@ def with_energy_readings(units: DataFrame, energy: DataFrame, start: date, end:
 
 
 def with_yearly_usage(units: DataFrame, energy: DataFrame, now: datetime) -> DataFrame:
-    """Add ``total_usage``: the energy behind ``energy_link`` since a calendar year before ``now``."""
+    """Add ``total_usage``: the energy of ``energy_link`` since a calendar year before ``now``."""
     totals = (
         energy.where(F.col("start_local") >= wall_clock(now) - F.expr("INTERVAL 1 YEAR"))
         .where(F.col("series_url") != "")

@@ -162,13 +162,16 @@ def _with_row_ids(df: DataFrame) -> DataFrame:
 
 
 def _is_small(df: DataFrame) -> bool:
+    """Add up the rows' bytes, reading no further than it takes to know that they are too many."""
+    limit, least_row_bytes = _limit(df, MAX_BROADCAST_BYTES), FIELD_BYTES * len(df.columns)
     text_bytes = [
         F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
         for name, kind in df.dtypes
         if kind.startswith(("string", "binary", "array", "struct", "map"))
     ]
-    row_bytes = sum(text_bytes, F.lit(FIELD_BYTES * len(df.columns)).cast("long"))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= _limit(df, MAX_BROADCAST_BYTES)
+    row_bytes = sum(text_bytes, F.lit(least_row_bytes).cast("long"))
+    telling = df.coalesce(1).limit(limit // least_row_bytes + 1)
+    return (telling.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _join(

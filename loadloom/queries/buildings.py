@@ -44,7 +44,7 @@ def unit_data_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unit_usage_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank each building's units by a year's energy, and single out the top five and solar units."""
+    """Rank each building's units by a year's energy; single out the top five and solar units."""
     report = buildings.unit_usage_report(
         spark,
         _listings(spark, folder),

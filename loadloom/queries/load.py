@@ -21,7 +21,7 @@ def fleet_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe each meter's power: count, mean, deviation, exact quartiles, extremes, time range."""
+    """Describe each meter's power: count, mean, deviation, quartiles, extremes and time range."""
     return distribution.meter_statistics(_minutes(spark, folder))
 
 

@@ -8,4 +8,5 @@ SELECT meter_id, date_trunc('hour', timestamp_utc) AS timestamp_utc,
 FROM minute_powers SEMI JOIN frequent USING (meter_id)
 GROUP BY 1, 2
 UNION ALL
-SELECT meter_id, timestamp_utc, active_power_w FROM minute_powers ANTI JOIN frequent USING (meter_id)
+SELECT meter_id, timestamp_utc, active_power_w
+FROM minute_powers ANTI JOIN frequent USING (meter_id)

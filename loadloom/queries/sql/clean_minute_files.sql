@@ -5,8 +5,8 @@ WITH files AS (
 ), records AS (
     SELECT file_id, header, split(line, ';') AS fields,
         fields[list_position(header, 'time')] AS time_text,
-        [if(regexp_full_match(f, '[-+.\deE ]+'), try_cast(f AS DOUBLE), NULL) FOR f IN split(line, ';')]
-            AS numbers
+        [if(regexp_full_match(f, '[-+.\deE ]+'), try_cast(f AS DOUBLE), NULL)
+            FOR f IN split(line, ';')] AS numbers
     FROM data_lines
     WHERE line <> '' AND len(fields) <= len(header)
 )

@@ -7,7 +7,8 @@ WITH expected AS (
 )
 SELECT meter_id, timezone('UTC', start_time) AS start_time,
     if(isnan(energy_import), NULL, energy_import) AS energy_import,
-    if(energy_import < 0, 'negative_value', 'null_value') AS anomaly_type, 'high' AS anomaly_severity
+    if(energy_import < 0, 'negative_value', 'null_value') AS anomaly_type,
+    'high' AS anomaly_severity
 FROM hourly_readings
 WHERE energy_import IS NULL OR isnan(energy_import) OR energy_import < 0
 UNION ALL

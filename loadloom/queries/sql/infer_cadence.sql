@@ -1,7 +1,8 @@
 -- uses: energy_points
 WITH steps AS (
     SELECT series_url,
-        epoch(start_local - lag(start_local) OVER (PARTITION BY series_url ORDER BY start_local)) AS step
+        epoch(start_local - lag(start_local) OVER (PARTITION BY series_url ORDER BY start_local))
+            AS step
     FROM energy_points
 )
 SELECT series_url, count(*) AS point_count,

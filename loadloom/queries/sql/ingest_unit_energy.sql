@@ -1,6 +1,7 @@
 -- uses: response_items
 SELECT response_id, item_index, source_key AS series_url,
-    try_cast(regexp_replace(item ->> 'Start', '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) AS start_local,
+    try_cast(regexp_replace(item ->> 'Start', '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+        AS start_local,
     if(json_type(item, '$.Value') <> 'VARCHAR',
         try_cast(item ->> '$.Value' AS DOUBLE), NULL) AS energy
 FROM response_items

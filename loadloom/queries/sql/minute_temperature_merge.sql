@@ -3,7 +3,8 @@ WITH observed AS (
     SELECT *, date_trunc('hour', observed_at) AS weather_hour FROM observations
 ), grid AS (
     SELECT station_id,
-        unnest(generate_series(min(weather_hour), max(weather_hour), INTERVAL 1 HOUR)) AS weather_hour
+        unnest(generate_series(min(weather_hour), max(weather_hour), INTERVAL 1 HOUR))
+            AS weather_hour
     FROM observed GROUP BY station_id
 ), hours AS (
     SELECT station_id, weather_hour, avg(air_temperature) AS air_temperature

@@ -1,6 +1,7 @@
 -- uses: minute_powers
 WITH slots AS (
-    SELECT meter_id, reading_date, (4 * hour_of_day + minute(timestamp_utc) // 15)::INT AS slot_index,
+    SELECT meter_id, reading_date,
+        (4 * hour_of_day + minute(timestamp_utc) // 15)::INT AS slot_index,
         avg(active_power_w) AS slot_power
     FROM minute_powers GROUP BY 1, 2, 3
     QUALIFY count(slot_power) OVER (PARTITION BY meter_id, reading_date) = 96

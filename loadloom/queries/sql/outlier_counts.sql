@@ -1,6 +1,6 @@
 -- uses: flagged_powers
-SELECT meter_id, coalesce(f.hour_of_day, -1) AS hour_of_day, coalesce(f.day_type, 'All') AS day_type,
-    count(*) AS reading_count,
+SELECT meter_id, coalesce(f.hour_of_day, -1) AS hour_of_day,
+    coalesce(f.day_type, 'All') AS day_type, count(*) AS reading_count,
     count(*) FILTER (is_sigma) AS sigma_count,
     count(*) FILTER (is_mild) AS mild_count,
     count(*) FILTER (is_extreme) AS extreme_count,

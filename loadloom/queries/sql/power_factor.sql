@@ -1,5 +1,6 @@
 WITH powers AS (
-    SELECT meter_id, if(isnan(sqrt(active_power_w ** 2 + reactive_power_var ** 2)), NULL, sqrt(active_power_w ** 2 + reactive_power_var ** 2)) AS apparent,
+    SELECT meter_id, if(isnan(active_power_w + reactive_power_var), NULL,
+            sqrt(active_power_w ** 2 + reactive_power_var ** 2)) AS apparent,
         active_power_w / nullif(apparent, 0) AS factor
     FROM minute_readings
 )

@@ -1,6 +1,7 @@
 -- uses: fallback_forecast
 WITH checks AS (
-    SELECT DISTINCT meter_id, time_bucket(INTERVAL 15 MINUTE, timezone('UTC', polled_at)) AS check_time
+    SELECT DISTINCT meter_id,
+        time_bucket(INTERVAL 15 MINUTE, timezone('UTC', polled_at)) AS check_time
     FROM live_polls
 )
 SELECT meter_id, interval_index, check_time,

@@ -1,6 +1,7 @@
 -- uses: flagged_powers
 WITH candidates AS (
-    SELECT 'meter' AS report_scope, meter_id, reading_date, count(*) FILTER (is_mild) AS outlier_count
+    SELECT 'meter' AS report_scope, meter_id, reading_date,
+        count(*) FILTER (is_mild) AS outlier_count
     FROM flagged_powers GROUP BY ALL
     UNION ALL
     SELECT 'fleet', '*', reading_date, count(*) FROM flagged_powers WHERE is_sigma GROUP BY ALL

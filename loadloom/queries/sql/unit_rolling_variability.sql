@@ -1,7 +1,8 @@
 -- uses: catalog_scan, energy_points
 WITH steps AS (
     SELECT *,
-        epoch(start_local - lag(start_local) OVER (PARTITION BY series_url ORDER BY start_local)) AS step
+        epoch(start_local - lag(start_local) OVER (PARTITION BY series_url ORDER BY start_local))
+            AS step
     FROM energy_points WHERE start_local >= '2025-03-09' AND start_local < '2025-04-06'
 ), regular AS (
     SELECT series_url, floor(7 * 86400 / min(step))::BIGINT AS n FROM steps GROUP BY series_url

@@ -4,7 +4,8 @@ WITH candidates AS (
     FROM export_hourly_history e JOIN api_responses r USING (response_id)
     UNION ALL BY NAME
     SELECT meter_id, timezone('UTC', start_time) AS start_time,
-        if(isnan(energy_import), NULL, energy_import) AS energy_import, if(isnan(energy_export), NULL, energy_export) AS energy_export
+        if(isnan(energy_import), NULL, energy_import) AS energy_import,
+        if(isnan(energy_export), NULL, energy_export) AS energy_export
     FROM hourly_readings
 )
 SELECT meter_id, start_time, energy_import, energy_export,

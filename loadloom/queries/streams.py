@@ -55,7 +55,7 @@ def stream_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each meter's null values, negative values and missing hours counted as records arrive."""
+    """Count each meter's null values, negative values and missing hours as records arrive."""
     return _replay_scattered(QualityMonitor(spark, fresh_folder(spark, "quality-monitor")), folder)
 
 

@@ -6,7 +6,9 @@ nothing. Files are never changed, moved or removed. A table has one writer at a
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,79 +18,90 @@ from pyspark.sql.types import StructType
 from loadloom.plans.ordered import winning_rows
 from loadloom.sources.tables import empty_table
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-
 
 class _Part(NamedTuple):
-    version: int
-    kind: str
+    """A subfolder that holds the versions from ``first`` to ``last``."""
+
+    last: int
+    generation: int
+    first: int
     path: str
 
 
 class VersionedTable:
-    """What both kinds of table share.
+    """What both kinds of table share."""
 
-    With ``max_parts`` a table compacts itself whenever a read would combine more writes than that.
-    Tables that grow with the readings leave it out and have :meth:`compact` called when it suits.
-    """
+    # So many parts of one generation are rewritten as one of the next, which keeps a read to a few
+    # dozen folders however long a stream has run.
+    parts_per_generation = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, max_parts: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self.max_parts = max_parts
 
     def next_version(self) -> int:
         """The version after the last finished one; 0 for a table never written."""
-        newest = next(self._finished(), None)
-        return 0 if newest is None else newest.version + 1
+        newest = next(self._parts(), None)
+        return 0 if newest is None else newest.last + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is, or as it was ``before`` a version."""
-        paths = [part.path for part in self._finished(before)]
-        if not paths:
+        parts = list(self._parts(before))
+        if not parts:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _live boolean")
-        rows = reader.parquet(*paths)
-        return (self._merge(rows) if len(paths) > 1 else rows).where("_live").select(*self.columns)
-
-    def compact(self) -> None:
-        """Write the whole table as one snapshot, from which later reads start."""
-        parts = list(self._finished())
-        if len(parts) > 1:
-            self._write(self.read().withColumn("_live", F.lit(True)), parts[0].version, _SNAPSHOT)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _commit(self, changes: DataFrame, version: int) -> None:
-        if version >= self.next_version():
-            self._write(changes, version, _CHANGES)
-            if self.max_parts and len(list(self._finished())) > self.max_parts:
-                self.compact()
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        stamped = rows.select(*self.columns, F.lit(version).cast("long").alias("_version"), "_live")
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
-
-    def _finished(self, before: int | None = None) -> Iterator[_Part]:
-        """Go back through the finished writes, one per version, as far as the newest snapshot."""
+        return self._combine(parts).where("_live").select(*self.columns)
+
+    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _live boolean, _version bigint")
+        return reader.parquet(*[part.path for part in parts])
+
+    def _commit(self, rows: DataFrame, version: int, retired: DataFrame | None = None) -> None:
+        if version < self.next_version():
+            return
+        changes = rows.select(*self.columns, F.lit(True).alias("_live"))
+        if retired is not None:
+            changes = changes.union(retired.select(*self.columns, F.lit(False)))
+        self._write(changes.withColumn("_version", F.lit(version).cast("long")), version, version)
+        self._compact()
+
+    def _compact(self) -> None:
+        parts = list(islice(self._parts(), self.parts_per_generation))
+        newest, oldest = parts[0], parts[-1]
+        if len(parts) == self.parts_per_generation and oldest.generation <= newest.generation:
+            self._write(self._combine(parts), oldest.first, newest.last, newest.generation + 1)
+            self._compact()
+
+    def _write(self, rows: DataFrame, first: int, last: int, generation: int = 0) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{last:010d}-{generation:02d}-{first}-{uuid.uuid4().hex}")
+
+    def _parts(self, before: int | None = None) -> Iterator[_Part]:
+        """Go back through the fewest finished parts that together hold each version once."""
         context = self.spark.sparkContext
         hadoop_path = context._jvm.org.apache.hadoop.fs.Path
-        pattern = hadoop_path(f"{self.path}/[0-9]*-*-*")
+        pattern = hadoop_path(f"{self.path}/[0-9]*-*-*-*")
         files = pattern.getFileSystem(context._jsc.hadoopConfiguration())
-        # The listing is sorted by name, which puts a version's snapshot after its changes.
-        for status in reversed(files.globStatus(pattern) or []):
-            folder = status.getPath()
-            number, kind, _ = folder.getName().split("-")
-            is_wanted = before is None or int(number) < before
-            if is_wanted and files.exists(hadoop_path(folder, "_SUCCESS")):
-                yield _Part(int(number), kind, folder.toString())
-                if kind == _SNAPSHOT:
-                    return
-                before = int(number)
+        # Hadoop sorts the listing by name, and thus by last version and then by generation.
+        listing = files.globStatus(pattern) or []
+        indexes = range(len(listing))
+
+        def part_at(index: int) -> _Part:
+            path = listing[index].getPath().toString()
+            return _Part(*map(int, path.rsplit("/", 1)[1].split("-")[:3]), path)
+
+        def count_before(version: int) -> int:
+            return bisect_left(indexes, version, key=lambda index: part_at(index).last)
+
+        remaining = len(indexes) if before is None else count_before(before)
+        while remaining:
+            part = part_at(remaining - 1)
+            if files.exists(hadoop_path(part.path, "_SUCCESS")):
+                yield part
+                remaining = count_before(part.first)
+            else:
+                remaining -= 1
 
 
 class AppendTable(VersionedTable):
@@ -96,7 +109,7 @@ class AppendTable(VersionedTable):
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as ``version``, unless the table has reached that version already."""
-        self._commit(rows.withColumn("_live", F.lit(True)), version)
+        self._commit(rows, version)
 
 
 class UpsertTable(VersionedTable):
@@ -111,11 +124,9 @@ class UpsertTable(VersionedTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        *,
         precedence: Sequence[str] = (),
-        max_parts: int | None = None,
     ):
-        super().__init__(spark, path, schema, max_parts)
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.precedence = list(precedence)
 
@@ -124,10 +135,9 @@ class UpsertTable(VersionedTable):
 
         The ``retired`` rows leave the table in the same step, except where ``rows`` renews them.
         """
-        changes = rows.select(*self.columns, F.lit(True).alias("_live"))
-        if retired is not None:
-            changes = changes.union(retired.select(*self.columns, F.lit(False)))
-        self._commit(changes, version)
+        self._commit(rows, version, retired)
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return winning_rows(rows, self.keys, [*self.precedence, "_version", "_live"])
+    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = super()._combine(parts)
+        order = [*self.precedence, "_version", "_live"]
+        return rows if len(parts) == 1 else winning_rows(rows, self.keys, order)

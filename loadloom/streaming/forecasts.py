@@ -1,7 +1,5 @@
 """Jobs that keep forecasts current and raise an alert shortly before each expected peak."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +13,7 @@ from loadloom.plans.workspace import materialize
 from loadloom.schemas import TABLE_SCHEMAS, doubles
 from loadloom.sources.tables import Input, empty_table, parquet_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
-from loadloom.streaming.job import STATE_PARTS, StreamJob, touched_rows
-
-# A week of checks every 15 minutes.
-ALERT_LOG_PARTS = 672
+from loadloom.streaming.job import StreamJob, on_dates_of
 
 
 class AlertLog:
@@ -30,13 +25,12 @@ class AlertLog:
             path,
             "meter_id string, interval_index int, check_time timestamp, peak_time timestamp, "
             "minutes_ahead int, predicted_amount double, reading_date date",
-            max_parts=ALERT_LOG_PARTS,
         )
 
     def add(self, alerts: DataFrame, version: int) -> None:
         """Append those of ``alerts`` that are not in the log yet."""
         dated = materialize(alerts.withColumn("reading_date", utc_date("check_time")))
-        logged = touched_rows(self.table.read(before=version), dated, ["reading_date"])
+        logged = on_dates_of(dated, self.table.read(before=version))
         key = ["meter_id", "interval_index", "check_time"]
         self.table.append(dated.join(logged, key, "left_anti"), version)
 
@@ -94,7 +88,6 @@ class ForecastRefresh(StreamJob):
             "meter_id string, interval_index int, start_hour int, end_hour int, as_of timestamp, "
             f"base_threshold double, {doubles(PREDICTED_COLUMNS)}, reliability string",
             ["meter_id", "interval_index"],
-            max_parts=STATE_PARTS,
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:

@@ -7,22 +7,19 @@ repeating it after a stop completes the missing writes and doubles nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadloom.plans.skew import broadcast_if_small
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import TABLE_SCHEMAS
 from loadloom.sources.versioned import UpsertTable
 
 # What a job loads before its first batch is written under this version.
 SEED_VERSION = 0
-# Tables with a few rows per meter compact themselves after this many writes.
-STATE_PARTS = 24
 
 _DATE = "reading_date"
 
@@ -83,19 +80,13 @@ class StreamJob(ABC):
         )
 
 
-def touched_rows(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str] = ("meter_id",)
-) -> DataFrame:
-    """Keep the ``stored`` rows whose ``keys`` occur in ``changes``.
+def on_dates_of(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Narrow ``stored`` to the range of ``reading_date`` that ``changes`` cover.
 
-    If ``reading_date`` is one of the keys, its range reaches the Parquet scan, which then skips
-    the files of all other dates.
+    The range reaches the Parquet scan, which then skips the files of all other dates.
     """
-    wanted = broadcast_if_small(changes.select(*keys).distinct())
-    if _DATE in keys:
-        first, last = wanted.agg(F.min(_DATE), F.max(_DATE)).first()
-        stored = stored.where(F.col(_DATE).between(F.lit(first), F.lit(last)))
-    return stored.join(wanted, list(keys), "left_semi")
+    first, last = changes.agg(F.min(_DATE), F.max(_DATE)).first()
+    return stored.where(F.col(_DATE).between(F.lit(first), F.lit(last)))
 
 
 def accumulate(
@@ -106,6 +97,9 @@ def accumulate(
 ) -> None:
     """Fold partial aggregates into the rows of ``table``, merging each column by its function."""
     partials = materialize(partials.select(*table.columns))
-    earlier = touched_rows(table.read(before=version), partials, table.keys)
+    stored = table.read(before=version)
+    if _DATE in table.keys:
+        stored = on_dates_of(partials, stored)
+    earlier = stored.join(partials, table.keys, "left_semi")
     merged = [merge(name).alias(name) for name, merge in merges.items()]
     table.upsert(earlier.unionByName(partials).groupBy(*table.keys).agg(*merged), version)

@@ -12,7 +12,7 @@ from loadloom.operators.selection import trailing_period
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import doubles
 from loadloom.sources.versioned import AppendTable, UpsertTable
-from loadloom.streaming.job import SEED_VERSION, STATE_PARTS, StreamJob, accumulate
+from loadloom.streaming.job import SEED_VERSION, StreamJob, accumulate
 
 FRESH_FOR = timedelta(minutes=5)
 
@@ -38,7 +38,6 @@ class LatestReadings(StreamJob):
             f"{folder}/latest",
             f"meter_id string, poll_id bigint, reading_time timestamp, {doubles(_POLL_MEASURES)}",
             ["meter_id"],
-            max_parts=STATE_PARTS,
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -76,11 +75,7 @@ class MonotonicSeries(StreamJob):
             f"poll_id bigint, meter_id string, reading_time timestamp, {doubles(_SAMPLE_MEASURES)}",
         )
         self.ends = UpsertTable(
-            spark,
-            f"{folder}/ends",
-            "meter_id string, last_time timestamp",
-            ["meter_id"],
-            max_parts=STATE_PARTS,
+            spark, f"{folder}/ends", "meter_id string, last_time timestamp", ["meter_id"]
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -106,7 +101,6 @@ class LiveMonitor(StreamJob):
             "meter_id string, sample_count bigint, last_time timestamp, power_sum double, "
             f"max_power double, min_power double, last_poll {_LAST_POLL}",
             ["meter_id"],
-            max_parts=STATE_PARTS,
         )
 
     def seed(self, hourly: DataFrame, until: datetime) -> None:

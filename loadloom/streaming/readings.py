@@ -19,7 +19,7 @@ from loadloom.sources.payloads import (
     minute_records,
 )
 from loadloom.sources.versioned import AppendTable, UpsertTable
-from loadloom.streaming.job import STATE_PARTS, StreamJob, accumulate, touched_rows
+from loadloom.streaming.job import StreamJob, accumulate, on_dates_of
 
 
 class MinuteIngest(StreamJob):
@@ -118,12 +118,11 @@ class QualityMonitor(StreamJob):
             "meter_id string, total_records bigint, null_values bigint, negative_values bigint, "
             "filled_hours bigint, first_time timestamp, last_time timestamp",
             ["meter_id"],
-            max_parts=STATE_PARTS,
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(daily_tallies(batch))
-        known = touched_rows(self.days.read(before=version), arrived, self.days.keys)
+        known = on_dates_of(arrived, self.days.read(before=version))
         before = F.coalesce("known_bits", F.lit(0))
         after = before.bitwiseOR(F.col("hour_bits"))
         newly_filled = F.bit_count(after.bitwiseXOR(before)).cast("long")
@@ -152,7 +151,6 @@ class SegmentTracker(StreamJob):
             f"{folder}/segments",
             "meter_id string, first_time timestamp, last_time timestamp, segment_rows bigint",
             ["meter_id", "first_time"],
-            max_parts=STATE_PARTS,
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:

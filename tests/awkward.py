@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 from loadloom.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK
 from loadloom.schemas import TABLE_SCHEMAS
+from loadloom.sources.chunks import CHUNK
 from tests.support import arrow_table, utc
 
 NOW = utc("2025-04-09 10:20")
@@ -103,7 +104,7 @@ def _minute_readings(random: Random) -> list[dict]:
 
 def _hourly_readings(random: Random) -> list[dict]:
     steady = [at for at in _times(STORED_UNTIL - HOUR, HOUR, 500) if at.day != 30 or at.hour > 2]
-    points = [*_odd_points(random, HOUR, 300), *[("steady", at, _load(random, at)) for at in steady]]
+    points = _odd_points(random, HOUR, 300) + [("steady", at, _load(random, at)) for at in steady]
     return [
         {
             "meter_id": meter,
@@ -195,7 +196,7 @@ def _api_responses(random: Random) -> list[dict]:
         answers = [*[(200, text) for text in good + bad + strange], (500, good[0]), (None, None)]
         responses += [(*request, NOW + random.randrange(2) * MINUTE, *answer) for answer in answers]
     responses.append(("minute", "flat", STORED_UNTIL + 2 * HOUR, NOW, NOW, 503, "[]"))
-    names = ["feed", "source_key", "range_start", "range_end", "fetched_at", "http_status", "payload"]
+    names = [*CHUNK, "fetched_at", "http_status", "payload"]
     return [{"response_id": i, **dict(zip(names, row))} for i, row in enumerate(responses)]
 
 

@@ -2,13 +2,23 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from loadloom import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import CRAMPED
+from tests.support import CRAMPED, standard_queries
+
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+BACKGROUND_QUERIES = 4
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Put the tests that wait for :func:`results` last."""
+    items.sort(key=lambda item: item.get_closest_marker("runs") is not None)
 
 
 @pytest.fixture(scope="session")
@@ -19,9 +29,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -68,3 +79,25 @@ def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     folder = tmp_path_factory.mktemp("empty")
     write_awkward_tables(folder, empty=True)
     return str(folder)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results(
+    request: pytest.FixtureRequest, spark: SparkSession, cramped: SparkSession
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the standard queries that the selected tests name in ``runs(tables, query)`` marks.
+
+    On small data a query mostly waits for its many short jobs, so they run in the background,
+    beside each other and beside the other tests.
+    """
+    marks = [mark for item in request.session.items for mark in item.iter_markers("runs")]
+    wanted = dict.fromkeys(mark.args for mark in marks)
+    folders = {tables: request.getfixturevalue(f"{tables}_folder") for tables, _ in wanted}
+    queries = standard_queries()
+
+    def run(tables: str, name: str) -> pa.Table:
+        return queries[name](cramped if tables == "awkward" else spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(BACKGROUND_QUERIES)
+    yield {case: pool.submit(run, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)

@@ -81,7 +81,7 @@ def spaced(values: Iterable, step: timedelta, start: str = "00:00") -> list[tupl
 
 def csv_lines(folder: Path) -> list[str]:
     """Read the part files of a CSV output in name order, keeping the first header only."""
-    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("part-*"))]
+    parts = [part.read_text("utf-8").splitlines() for part in sorted(folder.glob("part-*"))]
     return [*parts[0][:1], *[line for part in parts for line in part[1:]]]
 
 

@@ -1,43 +1,22 @@
-"""Every query with a SQL definition must return exactly what that SQL returns."""
+"""Every query with a SQL definition must return exactly what that SQL returns.
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+It is compared on the sample fleet, on empty tables, and on the awkward tables, where the session's
+limits are so low that it takes the routes meant for large data.
+"""
 
 import pytest
 
 from loadloom.queries.definitions import has_definition
 from tests.support import assert_same_rows, defined_result, standard_queries
 
-QUERIES = {name: query for name, query in standard_queries().items() if has_definition(name)}
-CONCURRENT_QUERIES = 5
+CASES = [
+    pytest.param(tables, name, marks=pytest.mark.runs(tables, name))
+    for tables in ("sample", "awkward", "empty")
+    for name in filter(has_definition, standard_queries())
+]
 
 
-@pytest.fixture(scope="module")
-def comparisons(
-    request, spark, cramped, sample_folder, awkward_folder, empty_folder
-) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start all selected comparisons side by side, since each mostly waits on small jobs."""
-    setups = {
-        "sample": (spark, sample_folder),
-        "awkward": (cramped, awkward_folder),
-        "empty": (spark, empty_folder),
-    }
-
-    def compare(tables: str, name: str) -> None:
-        session, folder = setups[tables]
-        assert_same_rows(QUERIES[name](session, folder), defined_result(folder, name))
-
-    selected = [
-        (item.callspec.params["tables"], item.callspec.params["name"])
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_returns_what_its_sql_returns(comparisons, tables, name):
-    comparisons[tables, name].result()
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_returns_what_its_sql_returns(request, results, tables, name):
+    folder = request.getfixturevalue(f"{tables}_folder")
+    assert_same_rows(results[tables, name].result(), defined_result(folder, name))

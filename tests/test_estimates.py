@@ -35,7 +35,7 @@ def test_load_quantiles(spark, folder):
 
 def test_fleet_duration_curve(spark, folder):
     powers = as_pandas(defined_result(folder, "minute_powers")).active_power_w.dropna()
-    curve = as_pandas(load.approx_fleet_duration_curve(spark, folder)).sort_values("time_percentage")
+    curve = as_pandas(load.approx_fleet_duration_curve(spark, folder).orderBy("time_percentage"))
     assert list(curve.time_percentage) == list(range(101))
     assert set(curve.power_count) == {len(powers)}
     assert curve.power_estimate.is_monotonic_decreasing

@@ -35,8 +35,8 @@ def out(tmp_path):
 def files(spark, tiny_folder, sample_folder, tmp_path_factory):
     """The stored readings as CSV exports, and the catalogs as files."""
     folder = tmp_path_factory.mktemp("files")
-    for name, sep in {"minute_readings": ";", "hourly_readings": ",", "weather_readings": ","}.items():
-        write_csv(read_table(spark, tiny_folder, name), str(folder / name), sep=sep)
+    for name, sep in {"minute": ";", "hourly": ",", "weather": ","}.items():
+        write_csv(read_table(spark, tiny_folder, f"{name}_readings"), str(folder / name), sep=sep)
     (folder / "catalogs").mkdir()
     for row in pq.read_table(table_path(sample_folder, "catalog_files")).to_pylist():
         (folder / "catalogs" / f"{row['catalog_id']}.csv").write_bytes(row["file_bytes"])
@@ -49,8 +49,8 @@ def assert_export(spark):
         """Require a CSV output to hold the expected rows, in all columns but those left out."""
         expected = as_arrow(expected).drop_columns(list(without))
         assert expected.num_rows > 0
-        schema = ", ".join(f"{f.name} {SPARK_TYPES.get(str(f.type), f.type)}" for f in expected.schema)
-        assert_same_rows(csv_input(spark, str(path), schema, sep=sep), expected)
+        fields = [f"{f.name} {SPARK_TYPES.get(str(f.type), f.type)}" for f in expected.schema]
+        assert_same_rows(csv_input(spark, str(path), ", ".join(fields), sep=sep), expected)
 
     return check
 
@@ -72,7 +72,7 @@ def test_the_minute_export_can_be_cleaned(spark, run, sample_folder, out):
     assert_same_rows(minute_input(spark, f"{out}/clean/readings"), expected.select(*MINUTE_COLUMNS))
 
 
-def test_a_folder_of_exports_is_cleaned_and_sorted(run, assert_export, sample_folder, tmp_path, out):
+def test_exports_are_cleaned_and_sorted(run, assert_export, sample_folder, tmp_path, out):
     (tmp_path / "in").mkdir()
     for row in pq.read_table(table_path(sample_folder, "minute_files")).to_pylist():
         (tmp_path / "in" / f"{row['file_id']}.csv").write_bytes(row["file_text"].encode())
@@ -85,9 +85,9 @@ def test_a_folder_of_exports_is_cleaned_and_sorted(run, assert_export, sample_fo
     assert len(csv_lines(out / "quarantine")) > 1
 
 
-def test_minute_readings_with_temperature_feed_the_studies(run, assert_export, files, tiny_folder, out):
+def test_merged_minute_readings_feed_the_studies(run, assert_export, files, tiny_folder, out):
     meters = table_path(tiny_folder, "meters")
-    run("merge-minute-temperature", files / "minute_readings", meters, files / "weather_readings", out)
+    run("merge-minute-temperature", files / "minute", meters, files / "weather", out)
     expected = defined_result(tiny_folder, "minute_temperature_merge")
     assert_export(out / "readings", expected, ";", without=["weather_hour"])
     assert csv_lines(out / "temperatures")[0] == "station_id,weather_hour,air_temperature"
@@ -97,9 +97,9 @@ def test_minute_readings_with_temperature_feed_the_studies(run, assert_export, f
         assert len(csv_lines(out / study / "errors")) == 3
 
 
-def test_hourly_readings_with_temperature_feed_the_forecasts(run, assert_export, files, tiny_folder, out):
+def test_merged_hourly_readings_feed_the_forecasts(run, assert_export, files, tiny_folder, out):
     meters = table_path(tiny_folder, "meters")
-    run("merge-hourly-temperature", files / "hourly_readings", meters, files / "weather_readings", out)
+    run("merge-hourly-temperature", files / "hourly", meters, files / "weather", out)
     assert_export(out / "readings", defined_result(tiny_folder, "hourly_temperature_merge"))
     run("robust-forecast", out / "readings", out / "robust", "--trees", 2)
     assert "base_threshold" in csv_lines(out / "robust/intervals")[0]
@@ -137,7 +137,7 @@ def test_the_quality_report_takes_any_column_names(run, tmp_path, out):
 
 
 def test_one_meters_summary_can_be_read_alone(spark, run, files, tiny_folder, out):
-    run("meter-load-report", files / "minute_readings", out)
+    run("meter-load-report", files / "minute", out)
     expected = defined_result(tiny_folder, "meter_load_report").slice(0, 1)
     summary = reports.read_meter_summary(spark, str(out), expected["meter_id"][0].as_py())
     assert_same_rows(summary, expected)
@@ -169,8 +169,9 @@ def test_variability_of_catalog_files(run, assert_export, files, sample_folder,
     assert_export(out / "week/variability", expected, without=["catalog_id"])
     period = ["--start", "2025-03-09", "--end", "2025-04-06"]
     run("unit-rolling-variability", *inputs, out / "rolling", "--base-url", BASE_URL, *period)
-    for report in ("week/units_without_values", "week/units_without_endpoint", "rolling/irregular_units"):
-        assert len(csv_lines(out / report)) > 1
+    assert len(csv_lines(out / "week/units_without_values")) > 1
+    assert len(csv_lines(out / "week/units_without_endpoint")) > 1
+    assert len(csv_lines(out / "rolling/irregular_units")) > 1
     with pytest.raises(ValueError, match="either"):
         run("unit-variability", *inputs, out / "none", "--base-url", BASE_URL)
 

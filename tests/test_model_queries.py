@@ -8,30 +8,28 @@ from pyspark.sql import functions as F
 from loadloom.forecasting.daily import DAY_AHEAD, STUDIES, fit_and_predict
 from loadloom.forecasting.evaluation import holdout_errors
 from loadloom.forecasting.rules import INTERVAL_COLUMNS, PREDICTED_COLUMNS
-from loadloom.forecasting.training import side_by_side
-from loadloom.queries import daily, peaks, streams
 from tests.support import as_pandas, defined_result, tuples
 
 GROUP = ["meter_id", "interval_index"]
 FIXED = [*INTERVAL_COLUMNS, "as_of", "base_threshold"]
+MODEL_QUERIES = (
+    "stream_refit_and_alert",
+    "pooled_peak_forecast",
+    "collect_to_forecast",
+    "train_interval_models",
+    "peak_forecast",
+    "stream_forecast_refresh",
+    "robust_forecast",
+    "holdout_evaluation",
+    "day_ahead_forecast",
+    "multiscale_forecast",
+)
+pytestmark = [pytest.mark.runs("sample", name) for name in MODEL_QUERIES]
 
 
 @pytest.fixture(scope="module")
-def results(spark, sample_folder):
-    queries = [
-        streams.stream_refit_and_alert,
-        streams.stream_forecast_refresh,
-        peaks.pooled_peak_forecast,
-        peaks.train_interval_models,
-        peaks.peak_forecast,
-        peaks.collect_to_forecast,
-        peaks.robust_forecast,
-        daily.day_ahead_forecast,
-        daily.multiscale_forecast,
-        daily.holdout_evaluation,
-    ]
-    tables = side_by_side(spark, lambda query: as_pandas(query(spark, sample_folder)), queries)
-    return {query.__name__: table for query, table in tables.items()}
+def outputs(results):
+    return {name: as_pandas(results["sample", name].result()) for name in MODEL_QUERIES}
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +43,7 @@ def defined(sample_folder):
 
 
 def assert_equal_in(columns, actual, expected):
-    left, right = (rows[columns].sort_values(columns, ignore_index=True) for rows in (actual, expected))
+    left, right = (t[columns].sort_values(columns, ignore_index=True) for t in (actual, expected))
     assert len(left) > 0
     pd.testing.assert_frame_equal(left, right, check_dtype=False)
 
@@ -57,7 +55,8 @@ def training_rows(features, min_rows):
 def assert_sound_warnings(rows):
     assert np.isfinite(rows[list(PREDICTED_COLUMNS)]).all(axis=None)
     assert rows.predicted_hour.between(rows.start_hour - 1, rows.end_hour).mean() >= 0.8
-    assert np.allclose(rows.total_predicted_peak, rows.base_threshold + rows.predicted_amount.clip(0))
+    excess = rows.predicted_amount.clip(lower=0)
+    assert np.allclose(rows.total_predicted_peak, rows.base_threshold + excess)
     for row in rows.itertuples():
         peak = row.as_of.replace(hour=min(max(int(row.predicted_hour), 0), 23), minute=0)
         minutes = (peak - row.as_of).total_seconds() / 60 + (1440 if peak < row.as_of else 0)
@@ -66,8 +65,8 @@ def assert_sound_warnings(rows):
         assert row.is_warning == (minutes >= 30 and in_interval)
 
 
-def test_interval_models_fit_better_than_each_groups_mean(results, defined):
-    fitted = results["train_interval_models"]
+def test_interval_models_fit_better_than_each_groups_mean(outputs, defined):
+    fitted = outputs["train_interval_models"]
     expected = training_rows(defined("interval_features"), 10)
     assert_equal_in([*GROUP, "start_time", "peak_amount", "peak_hour"], fitted, expected)
     for target, prediction in [("peak_amount", "fitted_amount"), ("peak_hour", "fitted_hour")]:
@@ -78,16 +77,16 @@ def test_interval_models_fit_better_than_each_groups_mean(results, defined):
 @pytest.mark.parametrize(
     ("name", "history"), [("peak_forecast", None), ("collect_to_forecast", "upsert_hourly_history")]
 )
-def test_peak_forecasts_cover_the_modelled_intervals_to_come(results, defined, name, history):
+def test_peak_forecasts_cover_the_modelled_intervals_to_come(outputs, defined, name, history):
     modelled = training_rows(defined("interval_features", history), 10)[GROUP].drop_duplicates()
     bounds = defined("valley_intervals", history).merge(defined("meter_levels", history))
     coming = bounds[bounds.end_hour > bounds.as_of.dt.hour]
-    assert_equal_in(FIXED, results[name], coming.merge(modelled))
-    assert_sound_warnings(results[name])
+    assert_equal_in(FIXED, outputs[name], coming.merge(modelled))
+    assert_sound_warnings(outputs[name])
 
 
-def test_the_pooled_forecast_shares_intervals_and_threshold(results, defined):
-    rows, loads = results["pooled_peak_forecast"], defined("hourly_loads")
+def test_the_pooled_forecast_shares_intervals_and_threshold(outputs, defined):
+    rows, loads = outputs["pooled_peak_forecast"], defined("hourly_loads")
     mean = loads.groupby(loads.start_time.dt.hour).energy_import.mean()
     cuts = [0, *[h for h in range(1, 23) if mean[h] < min(mean[h - 1], mean[h + 1])], 23]
     assert list(rows.start_hour) == [cuts[index] for index in rows.interval_index]
@@ -97,8 +96,8 @@ def test_the_pooled_forecast_shares_intervals_and_threshold(results, defined):
 
 
 @pytest.mark.parametrize("name", ["robust_forecast", "stream_forecast_refresh"])
-def test_robust_forecasts_fall_back_exactly_where_there_is_no_model(results, defined, name):
-    rows, fallback = results[name], defined("fallback_forecast", "continuous_segments")
+def test_robust_forecasts_fall_back_exactly_where_there_is_no_model(outputs, defined, name):
+    rows, fallback = outputs[name], defined("fallback_forecast", "continuous_segments")
     features = training_rows(defined("interval_features", "continuous_segments"), 5)
     has_model = fallback.set_index(GROUP).index.isin(features.set_index(GROUP).index)
     high, low = rows[rows.reliability == "high"], rows[rows.reliability == "low"]
@@ -109,13 +108,13 @@ def test_robust_forecasts_fall_back_exactly_where_there_is_no_model(results, def
     assert high.predicted_hour.between(high.start_hour - 1, high.end_hour).mean() >= 0.8
 
 
-def test_the_robust_forecast_marks_the_best_covered_meter(results, defined):
-    rows, best = results["robust_forecast"], defined("best_covered_meter").meter_id[0]
+def test_the_robust_forecast_marks_the_best_covered_meter(outputs, defined):
+    rows, best = outputs["robust_forecast"], defined("best_covered_meter").meter_id[0]
     assert list(rows.is_best_covered) == list(rows.meter_id == best)
 
 
-def test_the_service_logs_each_alert_once(results):
-    alerts = results["stream_refit_and_alert"]
+def test_the_service_logs_each_alert_once(outputs):
+    alerts = outputs["stream_refit_and_alert"]
     assert len(alerts) > 0
     assert not alerts.duplicated([*GROUP, "check_time"]).any()
     assert alerts.minutes_ahead.between(30, 45).all()
@@ -126,9 +125,9 @@ def test_the_service_logs_each_alert_once(results):
     ("name", "features"),
     [("day_ahead", "day_ahead_features"), ("multiscale", "multiscale_daily_features")],
 )
-def test_daily_studies_learn_and_report_their_held_out_errors(results, defined, name, features):
-    rows = results[f"{name}_forecast"]
-    errors = results["holdout_evaluation"].set_index(["forecaster", "target_kind"])
+def test_daily_studies_learn_and_report_their_held_out_errors(outputs, defined, name, features):
+    rows = outputs[f"{name}_forecast"]
+    errors = outputs["holdout_evaluation"].set_index(["forecaster", "target_kind"])
     known, held_out = rows[~rows.is_test], rows[rows.is_test]
     assert len(held_out) == np.ceil(len(rows) / 5)
     for kind, (actual, predicted) in STUDIES[name].targets.items():

@@ -23,7 +23,7 @@ PEAK_HOURS = {"early": (6, 17), "late": (9, 20)}
 
 
 def planted_rows():
-    """Two daily peaks around a valley at noon. Their height follows the day before's temperature."""
+    """Two daily peaks around a valley at noon, as high as the day before was cold."""
     random = Random(3)
     temperatures = [random.uniform(-10, 10) for _ in range(42)]
     rows = []

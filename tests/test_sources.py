@@ -117,8 +117,9 @@ class TestFiles:
         assert tuples(minute_files.overlong_lines(lines, export), "line") == [("1|2|3|4",)]
 
     def test_catalogs_report_what_they_leave_out(self, spark):
-        good = 'T\nName,Cost,unit_id\nlegend,/x,\n"Sør, øst",/c,\n\nNo link, ,u2\n'.encode("latin-1")
-        files = frame(spark, "catalog_files", [(1, "a", good), (2, "b", b"T\nName,Energy\n")])
+        good = 'T\nName,Cost,unit_id\nlegend,/x,\n"Sør, øst",/c,\n\nNo link, ,u2\n'
+        contents = [(1, "a", good.encode("latin-1")), (2, "b", b"T\nName,Energy\n")]
+        files = frame(spark, "catalog_files", contents)
         catalog = scan_catalogs(files, "https://energy.example", data_type="Cost")
         assert tuples(catalog.units) == [(1, 3, None, "Sør, øst", "/c", "https://energy.example/c")]
         assert tuples(catalog.units_without_endpoint) == [(1, 5, "u2", "No link")]
@@ -160,17 +161,19 @@ class TestVersionedTables:
         table.append(rows, 1)
         assert table.read().count() == 2
 
-    def test_upserts_replace_retire_and_compact(self, spark, tmp_path):
+    def test_upserts_replace_and_retire_across_compactions(self, spark, tmp_path):
         def rows(*content):
             return frame(spark, self.SCHEMA, content)
 
-        table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ["key"], max_parts=2)
+        table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ["key"])
+        table.parts_per_generation = 2
         table.upsert(rows(("a", 1), ("b", 1), ("c", 1)), 0)
-        table.upsert(rows(("a", 2)), 1, retired=rows(("a", 1), ("b", 1)))
-        table.upsert(rows(("d", 3)), 2)
-        assert tuples(table.read()) == [("a", 2), ("c", 1), ("d", 3)]
-        assert all("snapshot" in path for path in table.read().inputFiles())
-        assert tuples(table.read(before=2)) == [("a", 2), ("c", 1)]
+        table.upsert(rows(("d", 2)), 1)
+        table.upsert(rows(("a", 3)), 5, retired=rows(("a", 1), ("b", 1)))
+        table.upsert(rows(("d", 4)), 6)
+        assert tuples(table.read()) == [("a", 3), ("c", 1), ("d", 4)]
+        assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
+        assert tuples(table.read(before=6)) == [("a", 3), ("c", 1), ("d", 2)]
 
     def test_precedence_beats_the_order_of_writes(self, spark, tmp_path):
         table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ["key"], precedence=["value"])

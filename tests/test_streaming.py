@@ -62,9 +62,10 @@ def test_a_crash_right_after_a_write_changes_nothing(
 
     write = VersionedTable._write
 
-    def write_and_crash(*arguments):
-        write(*arguments)
-        raise RuntimeError("the process died")
+    def write_and_crash(table, *arguments):
+        write(table, *arguments)
+        if table.path.startswith(running.folder):
+            raise RuntimeError("the process died")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
         patch.setattr(VersionedTable, "_write", write_and_crash)
@@ -117,7 +118,7 @@ def test_a_refresh_replaces_only_its_meters_and_only_if_it_succeeds(spark, tmp_p
         raise RuntimeError("the fit failed")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="fit failed"):
-        patch.setattr(forecasts, "robust_forecast", failing_fit)
+        patch.setattr(job, "_forecast", failing_fit)
         replay(job, [records(spark, "a", 10, "2025-03-06 02:00")])
     assert tuples(job.result(), "meter_id", "start_hour") == before
 
