@@ -44,9 +44,9 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(_has_form(text, f" *{_DECIMAL_NUMBER} *"), text).try_cast("double")
 
 
-def strip(text: ColumnOrName) -> Column:
-    """Remove surrounding white space of any kind; ``trim`` only removes spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
+def has_content(text: ColumnOrName) -> Column:
+    """Whether a text holds more than white space of any kind; false for null."""
+    return F.coalesce(as_column(text).rlike(r"(?U)\S"), F.lit(False))
 
 
 def split_lines(text: ColumnOrName) -> Column:

@@ -24,10 +24,16 @@ def quality_report(
     power_column: str = MINUTE_POWER.value,
     sep: str = ";",
 ) -> DataFrame:
-    """Bring readings to hourly records; write their quality ``summary`` and anomaly ``samples``."""
-    series = SeriesColumns(meter_column, time_column, power_column)
-    schema = f"`{meter_column}` string, `{time_column}` timestamp, `{power_column}` double"
-    readings = csv_input(spark, readings, schema, sep=sep, required=series.names)
+    """Bring readings to hourly records; write their quality ``summary`` and anomaly ``samples``.
+
+    With an empty ``meter_column`` all readings are one series.
+    """
+    series = SeriesColumns(meter_column or MINUTE_POWER.key, time_column, power_column)
+    schema = f"`{series.key}` string, `{time_column}` timestamp, `{power_column}` double"
+    required = series.names if meter_column else [time_column, power_column]
+    readings = csv_input(spark, readings, schema, sep=sep, required=required)
+    if not meter_column:
+        readings = readings.withColumn(series.key, F.lit("all"))
     records = materialize(to_hourly(readings, series))
     summary = quality_summary(records, series)
     write_csv(summary, f"{output}/summary")

@@ -78,7 +78,8 @@ def cadence_histogram(
     padding = F.when(least == greatest, micros(MINUTE) // 2).otherwise(0)
     ranged = steps.withColumns({"low": least - padding, "span": greatest - least + 2 * padding})
 
-    index = floor_div((F.col("step_micros") - F.col("low")) * bins, F.col("span"))
+    above_low = (F.col("step_micros") - F.col("low")).cast("decimal(20, 0)")
+    index = floor_div(above_low * bins, F.col("span"))
     edges = {
         name: (F.col("low") + (F.col("bin_index") + side) * (F.col("span") / bins)) / micros(MINUTE)
         for side, name in enumerate(["bin_from_minutes", "bin_to_minutes"])

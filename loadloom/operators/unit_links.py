@@ -1,13 +1,13 @@
 """The series that a unit offers, read from its ``datasources``, and the energy behind them."""
 
-from collections.abc import Callable
+import re
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import nan_to_null
-from loadloom.functions.text import absolute_link, parse_instant, strip
+from loadloom.functions.text import absolute_link, parse_instant
 from loadloom.functions.times import DAY, floor_div, micros, wall_clock
 from loadloom.operators.selection import slice_readings
 from loadloom.plans.ordered import with_row_number
@@ -34,15 +34,14 @@ _UNIT = ["root_id", "unit_id", "unit_name"]
 
 def energy_links(units: DataFrame, base_url: str) -> DataFrame:
     """Give each unit the link of its last source labelled ``energy`` in any case, or ``''``."""
-    source = _last_source(lambda label: F.lower(label) == "energy")
-    return units.select(*_UNIT, _link(source, base_url).alias("energy_link"))
+    return units.select(*_UNIT, _link(_last_source("(?i)energy"), base_url).alias("energy_link"))
 
 
 def link_matrix(units: DataFrame, base_url: str) -> DataFrame:
     """Give each unit a link column per data type, whose label must match exactly."""
 
     def link(data_type: str) -> Column:
-        source = _last_source(lambda label: label == data_type)
+        source = _last_source(re.escape(data_type))
         return _link(source, base_url).alias(f"{_column_prefix(data_type)}_link")
 
     return units.select(*_UNIT, *map(link, DATA_TYPES))
@@ -55,10 +54,15 @@ def data_ranges(units: DataFrame, base_url: str) -> DataFrame:
     """
     source = F.col("source")
     span = F.unix_micros(parse_instant("date_to")) - F.unix_micros(parse_instant("date_from"))
-    matching = _last_source(lambda label: F.lower(strip(label)) == F.lower("data_type"))
+    matches = [
+        F.struct(
+            F.lit(data_type).alias("data_type"),
+            _last_source(rf"(?iU)\s*{re.escape(data_type)}\s*").alias("source"),
+        )
+        for data_type in DATA_TYPES
+    ]
     return (
-        units.withColumn("data_type", F.explode(F.lit(list(DATA_TYPES))))
-        .withColumn("source", matching)
+        units.select(*_UNIT, F.inline(F.array(*matches)))
         .select(
             "root_id",
             "unit_id",
@@ -108,7 +112,7 @@ def with_yearly_usage(units: DataFrame, energy: DataFrame, now: datetime) -> Dat
 def with_usage_groups(usage: DataFrame, top: int = 5, keyword: str = SOLAR_KEYWORD) -> DataFrame:
     """Rank each building's units by usage; the ``top`` ones and solar units form the priority."""
     order = [F.round("total_usage", 4).desc(), "unit_id"]
-    is_solar = F.coalesce(F.lower("unit_name").contains(keyword), F.lit(False))
+    is_solar = F.coalesce(F.col("unit_name").rlike(f"(?iu){re.escape(keyword)}"), F.lit(False))
     is_priority = (F.col("usage_rank") <= top) | is_solar
     return with_row_number(usage, ["root_id"], order, "usage_rank").withColumns(
         {
@@ -119,8 +123,8 @@ def with_usage_groups(usage: DataFrame, top: int = 5, keyword: str = SOLAR_KEYWO
     )
 
 
-def _last_source(has_label: Callable[[Column], Column]) -> Column:
-    matches = F.filter("datasources", lambda source: has_label(source["label"]))
+def _last_source(label_pattern: str) -> Column:
+    matches = F.filter("datasources", lambda source: source["label"].rlike(rf"\A{label_pattern}\z"))
     return F.try_element_at(matches, F.lit(-1))
 
 

@@ -67,7 +67,8 @@ def _walk(listings: DataFrame, roots: Collection[str] | None) -> DataFrame:
             level = _descend(level, items)
             levels.append(level)
         depth += LEVELS_PER_JOB
-        saved.append(materialize(reduce(DataFrame.unionByName, levels).hint("rebalance")))
+        visits = reduce(DataFrame.unionByName, levels)
+        saved.append(materialize(visits.repartition("root_id", "positions")))
         level, levels = saved[-1].where(F.size("positions") == depth), []
         if level.isEmpty():
             return reduce(DataFrame.unionByName, saved).drop("below", "trail")

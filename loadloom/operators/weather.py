@@ -1,7 +1,8 @@
 """Attaching the air temperature of each meter's weather station to its readings.
 
 Every variant works out a small lookup table first and then adds it by an equi-join. The readings
-are never sorted, and are not shuffled while the meters and the lookup fit a broadcast.
+are never sorted, and are not shuffled while the meters and the lookup fit a broadcast. A
+temperature that the readings already carry is replaced.
 """
 
 from collections.abc import Sequence
@@ -33,6 +34,7 @@ def with_hourly_temperature(
     Adds ``weather_hour`` and ``air_temperature``; an hour without a value gives null.
     """
     require_columns(readings, ["meter_id", time])
+    readings = readings.drop("weather_hour", "air_temperature")
     means = slot_means(weather, HOUR, ["air_temperature"], STATION_TEMPERATURE).select(
         "station_id", F.col("slot_start").alias("weather_hour"), "air_temperature"
     )
@@ -67,7 +69,7 @@ def with_latest_temperature(
     times and the observations together.
     """
     require_columns(readings, ["meter_id", time])
-    located = _with_station(readings, meters)
+    located = _with_station(readings.drop("observed_at", "air_temperature"), meters)
     moment = ["station_id", time]
     observations = STATION_TEMPERATURE.points(weather, *precedence).select(
         "station_id",
@@ -101,6 +103,7 @@ def with_temperature_on_the_hour(
     Adds ``hour_start``, ``observation_id`` and ``air_temperature``. Repeated observations repeat
     the reading; a reading without any stays, with nulls.
     """
+    readings = readings.drop("hour_start", "observation_id", "air_temperature")
     on_the_hour = (
         STATION_TEMPERATURE.points(weather, "observation_id")
         .where(F.col("observed_at") == floor_time("observed_at", HOUR))

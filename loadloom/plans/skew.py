@@ -77,9 +77,9 @@ def sort_evenly(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and mark it for broadcasting if its measured size allows that."""
+    """Materialize ``df`` and let its measured size, not Spark's estimate, decide how it joins."""
     df = materialize(df)
-    return F.broadcast(df) if _is_small(df) else df
+    return df.hint("broadcast" if _is_small(df) else "merge")
 
 
 def lookup_join(
@@ -97,7 +97,7 @@ def lookup_join(
     lookup = materialize(lookup)
     if _is_small(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, where)
-    return skew_join(rows, lookup, keys, how, where)
+    return skew_join(rows, lookup.hint("merge"), keys, how, where)
 
 
 def skew_join(

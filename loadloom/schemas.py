@@ -89,7 +89,10 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
 
 @dataclass(frozen=True)
 class SeriesColumns:
-    """Names the key, time and value columns of a table that holds many time series."""
+    """Names the key, time and value columns of a table that holds many time series.
+
+    The key must not be null; times and values may be.
+    """
 
     key: str
     time: str

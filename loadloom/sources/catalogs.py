@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.text import split_csv_line, split_lines, strip
+from loadloom.functions.text import has_content, split_csv_line, split_lines
 from loadloom.sources.tables import Input
 
 HEADER_LINE = 1
@@ -64,7 +64,7 @@ def scan_catalogs(files: DataFrame, base_url: str, data_type: str = "Energy") ->
         )
     )
     endpoint = F.col("api_endpoint")
-    has_endpoint = F.coalesce(strip(endpoint) != "", F.lit(False))
+    has_endpoint = has_content(endpoint)
     url = F.when(endpoint.startswith("http"), endpoint).otherwise(
         F.concat(F.lit(base_url), endpoint)
     )

@@ -1,6 +1,6 @@
 """CSV files with a header line, as exchanged with people and other tools."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +26,32 @@ _TIME_FORMATS = {
 
 
 def csv_input(
-    spark: SparkSession, source: Input, schema: str, *, sep: str, required: Iterable[str] = ()
+    spark: SparkSession,
+    source: Input,
+    schema: str,
+    *,
+    sep: str,
+    required: Sequence[str] = (),
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Return a DataFrame as it is, or read CSV files that share a header.
 
-    Columns are matched to ``schema`` by name: declared ones get their type, with null for an
-    unreadable value, and others are dropped. Input that lacks a ``required`` column is refused.
+    Columns are matched to ``schema`` by name in any case, or through ``aliases``. They get the
+    declared type, with null for an unreadable value; undeclared ones are dropped. Input that lacks
+    a ``required`` column is refused. In a required text column an empty field is the empty text,
+    not null, so that readings without a meter id still form a series.
     """
     if isinstance(source, DataFrame):
         require_columns(source, required)
         return source
     text = spark.read.options(**_DIALECT, sep=sep, enforceSchema=False).csv(source)
-    require_columns(text, required)
     header = text.columns
-    return text.select(*[_typed(f) for f in StructType.fromDDL(schema) if f.name in header])
+    found = {name.lower(): alias for alias, name in (aliases or {}).items() if alias in header}
+    found.update({name.lower(): name for name in header})
+    declared = [field for field in StructType.fromDDL(schema) if field.name.lower() in found]
+    typed = text.select(*[_typed(found[field.name.lower()], field) for field in declared])
+    require_columns(typed, required)
+    return typed.fillna("", list(required))
 
 
 def write_csv(
@@ -61,7 +73,7 @@ def write_csv(
     writer.partitionBy(*folder_per).csv(path)
 
 
-def _typed(field: StructField) -> Column:
+def _typed(name: str, field: StructField) -> Column:
     parser = _PARSERS.get(field.dataType.simpleString())
-    text = F.col(f"`{field.name}`")
+    text = F.col(f"`{name}`")
     return (parser(text) if parser else text.try_cast(field.dataType)).alias(field.name)

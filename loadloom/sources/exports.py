@@ -1,17 +1,30 @@
 """Reading back the CSV tables that the jobs hand to each other."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.schemas import HOURLY_LOAD, MINUTE_POWER, STATION_TEMPERATURE, TABLE_SCHEMAS
+from loadloom.schemas import (
+    HOURLY_LOAD,
+    MINUTE_POWER,
+    REGISTER_NAMES,
+    STATION_TEMPERATURE,
+    TABLE_SCHEMAS,
+)
 from loadloom.sources.delimited import csv_input
 from loadloom.sources.tables import Input
 
+_HOURLY_ALIASES = {
+    "time": "start_time",
+    "startTime": "start_time",
+    "endTime": "end_time",
+    **REGISTER_NAMES,
+}
+
 
 def minute_input(
-    spark: SparkSession, source: Input, required: Iterable[str] = MINUTE_POWER.names
+    spark: SparkSession, source: Input, required: Sequence[str] = MINUTE_POWER.names
 ) -> DataFrame:
     """Standard minute readings, with or without temperature; files are semicolon CSV."""
     schema = f"{TABLE_SCHEMAS['minute_readings']}, air_temperature double"
@@ -19,11 +32,14 @@ def minute_input(
 
 
 def hourly_input(
-    spark: SparkSession, source: Input, required: Iterable[str] = HOURLY_LOAD.names
+    spark: SparkSession, source: Input, required: Sequence[str] = HOURLY_LOAD.names
 ) -> DataFrame:
-    """Hourly register records, with or without temperature; files are comma CSV."""
+    """Hourly register records, with or without temperature.
+
+    Files are comma CSV, with the standard column names or those of the service.
+    """
     schema = f"{TABLE_SCHEMAS['hourly_readings']}, air_temperature double"
-    return csv_input(spark, source, schema, sep=",", required=required)
+    return csv_input(spark, source, schema, sep=",", required=required, aliases=_HOURLY_ALIASES)
 
 
 def weather_input(spark: SparkSession, source: Input) -> DataFrame:

@@ -13,7 +13,7 @@ from loadloom.sources.delimited import csv_input, write_csv
 from loadloom.sources.exports import minute_input
 from loadloom.sources.payloads import minute_records
 from loadloom.sources.tables import read_table, table_path
-from tests.support import as_arrow, assert_same_rows, csv_lines, defined_result, frame
+from tests.support import as_arrow, assert_same_rows, csv_lines, defined_result, frame, tuples
 
 SPARK_TYPES = {"int32": "int", "int64": "bigint", "bool": "boolean", "timestamp[us]": "timestamp"}
 
@@ -134,6 +134,15 @@ def test_the_quality_report_takes_any_column_names(run, tmp_path, out):
     run("quality-report", tmp_path / "in.csv", out, *names)
     assert any(line.startswith("meter,m,2,0,1,9,7,") for line in csv_lines(out / "summary"))
     assert "missing_hour,5,m,2025-03-03T05:00:00.000000Z,,2" in csv_lines(out / "samples")
+    run("quality-report", tmp_path / "in.csv", out / "pooled", *names, "--meter-column", "")
+    assert any(line.startswith("meter,all,2,") for line in csv_lines(out / "pooled/summary"))
+
+
+def test_readings_without_a_meter_id_are_rolled_up_like_any_meter(spark, tmp_path, out):
+    lines = [f";2025-03-03T00:0{minute}:00Z;1" for minute in (1, 2, 3)]
+    (tmp_path / "in.csv").write_text("\n".join(["meter_id;timestamp_utc;active_power_w", *lines]))
+    summary = reports.quality_report(spark, f"{tmp_path}/in.csv", str(out))
+    assert tuples(summary, "meter_id", "total_records") == [("", 1), ("*", 1)]
 
 
 def test_one_meters_summary_can_be_read_alone(spark, run, files, tiny_folder, out):

@@ -13,6 +13,7 @@ from loadloom.sources import minute_files, payloads
 from loadloom.sources.catalogs import scan_catalogs
 from loadloom.sources.chunks import calling_source, plan_chunks, recorded_source
 from loadloom.sources.delimited import csv_input, write_csv
+from loadloom.sources.exports import hourly_input
 from loadloom.sources.history import HourlyHistory
 from loadloom.sources.versioned import AppendTable, UpsertTable
 from tests.support import assert_same_rows, csv_lines, frame, tuples, utc
@@ -134,6 +135,13 @@ class TestFiles:
         assert csv_lines(tmp_path / "out")[::2] == ["name;at;local;value", ";;;-0.0"]
         assert_same_rows(csv_input(cramped, str(tmp_path / "out"), schema, sep=";"), table)
 
+    def test_files_may_use_the_services_names_and_any_case(self, spark, tmp_path):
+        header = "startTime,import,Meter_ID,time,air_temperature,note"
+        (tmp_path / "in.csv").write_text(f"{header}\n2025-03-03 00:10:00+00:00,5,m,2025-03-03,x,y")
+        readings = hourly_input(spark, str(tmp_path))
+        assert readings.columns == ["meter_id", "start_time", "energy_import", "air_temperature"]
+        assert tuples(readings) == [("m", utc("00:10"), 5, None)]
+
     def test_an_export_never_replaces_existing_files(self, spark, tmp_path):
         (tmp_path / "keep.txt").write_text("mine")
         with pytest.raises(AnalysisException):
