@@ -28,6 +28,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     collection.ingest_unit_energy,
     collection.upsert_hourly_history,
     preparation.clean_minute_files,
+    preparation.store_readings,
     preparation.merge_minute_temperature,
     preparation.merge_hourly_temperature,
     reports.quality_report,

@@ -4,9 +4,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.functions.times import as_datetime
 from loadloom.operators import unit_links
+from loadloom.operators.selection import slice_readings
 from loadloom.operators.unit_tree import distinct_units
 from loadloom.plans.workspace import materialize
+from loadloom.schemas import UNIT_ENERGY
 from loadloom.sources.delimited import write_csv
 from loadloom.sources.tables import Input, parquet_input
 
@@ -73,14 +76,19 @@ def building_series(
     links = unit_links.energy_links(_crawl(spark, listings, roots), base_url)
     series = unit_links.with_energy_readings(
         links.withColumnRenamed("energy_link", "series_url"),
-        parquet_input(spark, energy, "unit_energy"),
-        start,
-        end,
+        energy_in_period(spark, energy, start, end),
     ).drop("series_url")
     if output is not None:
         series.write.parquet(output)
     return series
 
 
+def energy_in_period(spark: SparkSession, energy: Input, start: date, end: date) -> DataFrame:
+    """Read the units' energy from ``start`` up to ``end``, skipping other dates' partitions."""
+    dates = as_datetime(start).date(), as_datetime(end).date()
+    readings = parquet_input(spark, energy, "unit_energy", dates)
+    return slice_readings(readings, UNIT_ENERGY, start=start, end=end)
+
+
 def _crawl(spark: SparkSession, listings: Input, roots: Roots) -> DataFrame:
     return distinct_units(parquet_input(spark, listings, "unit_listings"), roots)

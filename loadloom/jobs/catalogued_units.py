@@ -8,16 +8,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.jobs.buildings import energy_in_period
 from loadloom.operators import variability
 from loadloom.operators.cadence import infer_cadence
-from loadloom.operators.selection import last_complete_week, slice_readings
+from loadloom.operators.selection import last_complete_week
 from loadloom.operators.unit_links import with_energy_readings
 from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
-from loadloom.schemas import UNIT_ENERGY
 from loadloom.sources.catalogs import catalog_input, scan_catalogs
 from loadloom.sources.delimited import write_csv
-from loadloom.sources.tables import Input, parquet_input
+from loadloom.sources.tables import Input
 
 
 def validate_catalogs(
@@ -51,7 +51,8 @@ def unit_variability(
     elif today is not None or start is None or end is None:
         raise ValueError("give either start and end, or today")
     units = validate_catalogs(spark, catalogs, output, base_url=base_url, data_type=data_type)
-    figures = materialize(variability.unit_variability(units, _period(spark, energy, start, end)))
+    readings = energy_in_period(spark, energy, start, end)
+    figures = materialize(variability.unit_variability(units, readings))
     has_values = F.col("mean_energy").isNotNull()
     write_csv(figures.where(~has_values).select(*units.columns), f"{output}/units_without_values")
     result = figures.where(has_values).drop("series_url")
@@ -73,7 +74,7 @@ def unit_rolling_variability(
 ) -> DataFrame:
     """Write the rolling ``variability`` of evenly spaced units, and the ``irregular_units``."""
     units = validate_catalogs(spark, catalogs, output, base_url=base_url, data_type=data_type)
-    readings = _period(spark, energy, start, end)
+    readings = energy_in_period(spark, energy, start, end)
     cadences = materialize(infer_cadence(readings))
     irregular = cadences.where(~F.col("is_regular")).select("series_url", "point_count")
     write_csv(lookup_join(units, irregular, ["series_url"], "inner"), f"{output}/irregular_units")
@@ -103,7 +104,7 @@ def export_named_units(
         .select(export_name.alias("export_name"), "unit_id", "unit_name", "series_url")
         .distinct()
     )
-    readings = with_energy_readings(chosen, parquet_input(spark, energy, "unit_energy"), start, end)
+    readings = with_energy_readings(chosen, energy_in_period(spark, energy, start, end))
     write_csv(
         readings.selectExpr("export_name", "start_local AS `Time`", "energy AS Energy"),
         f"{output}/units",
@@ -111,8 +112,3 @@ def export_named_units(
         folder_per=["export_name"],
     )
     return readings
-
-
-def _period(spark: SparkSession, energy: Input, start: date, end: date) -> DataFrame:
-    readings = parquet_input(spark, energy, "unit_energy")
-    return slice_readings(readings, UNIT_ENERGY, start=start, end=end)

@@ -1,15 +1,19 @@
 """Collecting the remote services' answers and turning them into stored tables."""
 
 import math
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.functions.times import as_utc
+from loadloom.operators.live import FRESH_FOR
+from loadloom.operators.unit_tree import listing_below
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_COLUMNS, MEASURE_NAMES, STATION_TEMPERATURE, UNIT_ENERGY
 from loadloom.sources import payloads
-from loadloom.sources.chunks import CHUNK, LANDED_SCHEMA, Source, chunk_outcomes
+from loadloom.sources.chunks import CHUNK, LANDED_SCHEMA, Source, chunk_outcomes, plan_requests
 from loadloom.sources.delimited import write_csv
 from loadloom.sources.history import HourlyHistory
 from loadloom.sources.tables import Input, parquet_input
@@ -46,6 +50,32 @@ def collect_chunks(
     return chunk_outcomes(chunks, landed.read())
 
 
+def poll_meters(meters: DataFrame, source: Source, now: datetime, landing: str) -> None:
+    """Ask every meter for its latest reading, and land the polls for the live streaming jobs."""
+    requests = plan_requests(meters.select("meter_id"), "minute", as_utc(now) - FRESH_FOR, now)
+    payloads.poll_records(source(requests)).write.mode("append").parquet(landing)
+
+
+def crawl_listings(
+    spark: SparkSession, roots: DataFrame, source: Source, now: datetime, folder: str
+) -> DataFrame:
+    """Fetch the listings named in ``roots`` and all below them, as a ``unit_listings`` table.
+
+    Each is fetched once, however many links lead to it, and one that fails counts as empty. Run it
+    again with the same ``now`` to retry those; another ``now`` starts a new crawl.
+    """
+    wanted = seen = materialize(roots.toDF("listing").distinct())
+    levels = []
+    while not levels or not wanted.isEmpty():
+        outcomes = collect_chunks(spark, plan_requests(wanted, "listing", now, now), source, folder)
+        answers = landed_responses(spark, folder).read().join(outcomes, "response_id", "left_semi")
+        levels.append(materialize(payloads.listing_records(answers)))
+        below = levels[-1].select(listing_below().alias("listing")).dropna().distinct()
+        wanted = materialize(below.join(seen, "listing", "left_anti"))
+        seen = seen.union(wanted)
+    return reduce(DataFrame.union, levels)
+
+
 def export_hourly_history(spark: SparkSession, responses: Input, output: str) -> DataFrame:
     """Write the hourly feed as comma CSV to ``records``, and what failed to ``failures``."""
     responses = _recording_failures(spark, responses, "hourly", output)

@@ -1,5 +1,7 @@
 """Cleaning raw exports and adding the weather, which gives the tables to model on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.operators.weather import (
@@ -12,9 +14,15 @@ from loadloom.schemas import MINUTE_COLUMNS
 from loadloom.sources import minute_files
 from loadloom.sources.delimited import write_csv
 from loadloom.sources.exports import hourly_input, minute_input, weather_input
-from loadloom.sources.tables import Input, parquet_input
+from loadloom.sources.tables import Input, append_to_table, parquet_input
 
 _BY_METER_AND_TIME = ["meter_id", "timestamp_utc"]
+_EXPORT_READERS = {
+    "minute_readings": minute_input,
+    "hourly_readings": hourly_input,
+    "weather_readings": weather_input,
+    "unit_energy": partial(parquet_input, name="unit_energy"),
+}
 
 
 def clean_minute_files(
@@ -37,6 +45,18 @@ def clean_minute_files(
     return readings
 
 
+def store_readings(spark: SparkSession, table: str, readings: Input, folder: str) -> DataFrame:
+    """Add an export to the stored ``table`` in ``folder``, partitioned by date.
+
+    ``table`` is minute_readings, hourly_readings, weather_readings or unit_energy.
+    """
+    if table not in _EXPORT_READERS:
+        raise ValueError(f"unknown table {table!r}; choose from {list(_EXPORT_READERS)}")
+    rows = materialize(_EXPORT_READERS[table](spark, readings))
+    append_to_table(rows, folder, table)
+    return rows
+
+
 def merge_minute_temperature(
     spark: SparkSession, readings: Input, meters: Input, weather: Input, output: str
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live polls and hourly history in the monitor's common form: time, power and three currents."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from loadloom.plans.ordered import top_rows, with_max_before
 from loadloom.plans.skew import lookup_join
 
 ARRIVAL_ORDER = ["polled_at", "poll_id"]
+# A reading counts as live for this long.
+FRESH_FOR = timedelta(minutes=5)
 PHASES = (1, 2, 3)
 MILLIAMPERES_PER_AMPERE = 1000
 SECONDS_PER_HOUR = 3600

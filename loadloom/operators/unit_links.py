@@ -1,7 +1,7 @@
 """The series that a unit offers, read from its ``datasources``, and the energy behind them."""
 
 import re
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from loadloom.functions.numbers import nan_to_null
 from loadloom.functions.text import absolute_link, parse_instant
 from loadloom.functions.times import DAY, floor_div, micros, wall_clock
-from loadloom.operators.selection import slice_readings
 from loadloom.plans.ordered import with_row_number
 from loadloom.plans.skew import lookup_join
-from loadloom.schemas import UNIT_ENERGY
 
 # The kinds of measurement that the building service labels its series with.
 DATA_TYPES = (
@@ -89,11 +87,10 @@ def widen_data_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def with_energy_readings(units: DataFrame, energy: DataFrame, start: date, end: date) -> DataFrame:
-    """Pair each unit with the readings of its ``series_url`` from ``start`` up to ``end``."""
-    readings = slice_readings(energy, UNIT_ENERGY, start=start, end=end)
+def with_energy_readings(units: DataFrame, energy: DataFrame) -> DataFrame:
+    """Pair each unit with the readings of its ``series_url``."""
     linked = units.where(F.col("series_url") != "")
-    return lookup_join(readings, linked, ["series_url"], "inner").select(
+    return lookup_join(energy, linked, ["series_url"], "inner").select(
         *units.columns, "start_local", "energy"
     )
 

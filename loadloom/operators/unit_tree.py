@@ -7,7 +7,7 @@ below it. Links may form cycles, and one listing may be reached in several ways.
 from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.plans.ordered import top_rows, with_row_number
@@ -45,15 +45,19 @@ def distinct_units(listings: DataFrame, roots: Collection[str] | None = None) ->
     return first.join(details, _ITEM).select("root_id", "unit_id", "unit_name", "datasources")
 
 
+def listing_below() -> Column:
+    """The listing that an item's link leads to; null without a link or for a link to itself."""
+    target = F.substring_index("links.drilldown.href", "/", -1)
+    return F.when((target != "") & (target != F.col("unit_id")), target)
+
+
 def _walk(listings: DataFrame, roots: Collection[str] | None) -> DataFrame:
     """Visit all items below the roots, a level at a time for all roots together, to any depth.
 
     A visit carries the ``positions`` of the items that led to it. Sorting by them gives the
     depth-first order, although the walk itself is breadth first.
     """
-    target = F.substring_index("links.drilldown.href", "/", -1)
-    below = F.when((target != "") & (target != F.col("unit_id")), target).alias("below")
-    items = listings.select(*_ITEM, "unit_id", below)
+    items = listings.select(*_ITEM, "unit_id", listing_below().alias("below"))
     parent = F.col("parent_id")
     is_root = parent.startswith(BUILDING_PREFIX) if roots is None else parent.isin(list(roots))
     level = items.where(is_root).withColumns(

@@ -16,9 +16,17 @@ from loadloom.functions.times import HOUR, floor_time, shifted
 from loadloom.operators.resampling import resample, slot_means
 from loadloom.plans.ordered import with_max_before
 from loadloom.plans.skew import lookup_join
+from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_LOAD, MINUTE_POWER, STATION_TEMPERATURE, require_columns
 
 
+def at_one_station(readings: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the ``meters`` and ``weather`` to use when one temperature series serves all meters."""
+    station = F.lit("the station").alias("station_id")
+    meters = readings.select("meter_id").distinct().select("meter_id", station)
+    return materialize(meters), materialize(weather.drop("station_id").select(station, "*"))
+
+
 def hourly_temperatures(weather: DataFrame) -> DataFrame:
     """Average each station's weather to every ``weather_hour`` from its first to its last."""
     return resample(weather, HOUR, STATION_TEMPERATURE).select(

@@ -1,8 +1,10 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
+import posixpath
 import re
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or posixpath.normpath(urlsplit(configured).path or "/") not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="loadloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="loadloom-"))
     return context.getCheckpointDir()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.jobs import buildings, catalogued_units
 from loadloom.operators import cadence, unit_tree, variability
-from loadloom.operators.selection import last_complete_week, slice_readings
+from loadloom.operators.selection import last_complete_week
 from loadloom.plans.workspace import fresh_folder, materialize
 from loadloom.queries.parameters import (
     BASE_URL,
@@ -15,9 +15,8 @@ from loadloom.queries.parameters import (
     LAST_TWELVE_MONTHS,
     NOW,
 )
-from loadloom.schemas import UNIT_ENERGY
 from loadloom.sources.catalogs import scan_catalogs
-from loadloom.sources.tables import read_table
+from loadloom.sources.tables import read_table, table_path
 
 
 def unit_descendants(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +47,7 @@ def unit_usage_report(spark: SparkSession, folder: str) -> DataFrame:
     report = buildings.unit_usage_report(
         spark,
         _listings(spark, folder),
-        _energy(spark, folder),
+        _energy_path(folder),
         fresh_folder(spark, "unit-usage"),
         base_url=BASE_URL,
         now=NOW,
@@ -60,7 +59,7 @@ def unit_usage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def building_year_series(spark: SparkSession, folder: str) -> DataFrame:
     """Gather the last calendar year's energy of all units of each building in one long table."""
-    listings, energy = _listings(spark, folder), _energy(spark, folder)
+    listings, energy = _listings(spark, folder), _energy_path(folder)
     return buildings.building_series(
         spark, listings, energy, base_url=BASE_URL, **LAST_CALENDAR_YEAR
     )
@@ -77,7 +76,7 @@ def weekly_unit_variability(spark: SparkSession, folder: str) -> DataFrame:
     return catalogued_units.unit_variability(
         spark,
         _catalogs(spark, folder),
-        _energy(spark, folder),
+        _energy_path(folder),
         fresh_folder(spark, "weekly-variability"),
         base_url=BASE_URL,
         today=NOW.date(),
@@ -89,7 +88,7 @@ def unit_rolling_variability(spark: SparkSession, folder: str) -> DataFrame:
     return catalogued_units.unit_rolling_variability(
         spark,
         _catalogs(spark, folder),
-        _energy(spark, folder),
+        _energy_path(folder),
         fresh_folder(spark, "rolling-variability"),
         base_url=BASE_URL,
         **LAST_FOUR_WEEKS,
@@ -99,9 +98,8 @@ def unit_rolling_variability(spark: SparkSession, folder: str) -> DataFrame:
 def top_variable_units(spark: SparkSession, folder: str) -> DataFrame:
     """Rank unit names by their greatest coefficient of variation, weekly and rolling."""
     units = materialize(scan_catalogs(_catalogs(spark, folder), BASE_URL).units)
-    monday, next_monday = last_complete_week(NOW)
-    week = slice_readings(_energy(spark, folder), UNIT_ENERGY, start=monday, end=next_monday)
-    month = slice_readings(_energy(spark, folder), UNIT_ENERGY, **LAST_FOUR_WEEKS)
+    week = buildings.energy_in_period(spark, _energy_path(folder), *last_complete_week(NOW))
+    month = buildings.energy_in_period(spark, _energy_path(folder), **LAST_FOUR_WEEKS)
     static = variability.unit_variability(units, week)
     rolling = variability.unit_rolling_variability(units, month, cadence.infer_cadence(month))
 
@@ -119,7 +117,7 @@ def per_unit_export(spark: SparkSession, folder: str) -> DataFrame:
     return catalogued_units.export_named_units(
         spark,
         _catalogs(spark, folder),
-        _energy(spark, folder),
+        _energy_path(folder),
         fresh_folder(spark, "unit-export"),
         base_url=BASE_URL,
         names=EXPORTED_UNIT_NAMES,
@@ -129,12 +127,12 @@ def per_unit_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_variability_28d(spark: SparkSession, folder: str) -> DataFrame:
     """Track each series' mean, deviation and coefficient of variation over the trailing 28 days."""
-    return variability.rolling_variability(_energy(spark, folder))
+    return variability.rolling_variability(read_table(spark, folder, "unit_energy"))
 
 
 def infer_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each energy series whether it is evenly spaced, and at what step."""
-    return cadence.infer_cadence(_energy(spark, folder))
+    return cadence.infer_cadence(read_table(spark, folder, "unit_energy"))
 
 
 def _listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,5 +143,5 @@ def _catalogs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalog_files")
 
 
-def _energy(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "unit_energy")
+def _energy_path(folder: str) -> str:
+    return table_path(folder, "unit_energy")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import without_nans
-from loadloom.functions.times import HOUR, QUARTER_HOUR
+from loadloom.functions.times import DAY, HOUR, QUARTER_HOUR
 from loadloom.jobs import preparation
 from loadloom.operators import coverage, live, resampling, selection
 from loadloom.operators.weather import with_latest_temperature
@@ -17,13 +17,14 @@ from loadloom.sources.tables import read_table
 def slice_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Select one day's minute readings of the meters at one weather station."""
     meters = read_table(spark, folder, "meters").where(F.col("station_id") == SAMPLE_STATION)
-    readings = read_table(spark, folder, "minute_readings")
+    readings = read_table(spark, folder, "minute_readings", dates=(SAMPLE_DAY, SAMPLE_DAY))
     return selection.slice_readings(readings, meters=meters, day=SAMPLE_DAY)
 
 
 def trailing_day_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Return every meter's hourly records of the last 24 hours."""
-    return selection.trailing_period(read_table(spark, folder, "hourly_readings"), NOW).select(
+    records = read_table(spark, folder, "hourly_readings", dates=(NOW.date() - DAY, NOW.date()))
+    return selection.trailing_period(records, NOW).select(
         "meter_id", "start_time", "end_time", "energy_import", "energy_export"
     )
 

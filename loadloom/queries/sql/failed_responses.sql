@@ -6,4 +6,4 @@ SELECT response_id, feed, source_key, timezone('UTC', range_start) AS range_star
         WHEN payload IS NULL OR trim(payload) = '' THEN 'empty_payload'
         ELSE 'malformed_payload' END AS reason
 FROM opened_responses
-WHERE items IS NULL AND feed IN ('hourly', 'minute', 'weather', 'unit_energy')
+WHERE items IS NULL AND feed IN ('hourly', 'minute', 'weather', 'unit_energy', 'listing')

@@ -23,6 +23,7 @@ MEASURE_NAMES = {
 }
 MEASURES = tuple(MEASURE_NAMES.values())
 MINUTE_COLUMNS = ("meter_id", "timestamp_utc", *MEASURES)
+POLL_MEASURES = ("a", "i1", "i2", "i3")
 
 # The numbers of an hourly register record: the service's field name and the standard column name.
 REGISTER_NAMES = {
@@ -54,7 +55,7 @@ TABLE_SCHEMAS = {
     ),
     "live_polls": (
         "poll_id bigint, polled_at timestamp, meter_id string, reading_time timestamp, "
-        "a double, i1 double, i2 double, i3 double"
+        + doubles(POLL_MEASURES)
     ),
     "weather_readings": (
         "observation_id bigint, station_id string, observed_at timestamp, air_temperature double"

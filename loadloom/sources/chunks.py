@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.columns import ColumnOrName, as_column
 from loadloom.functions.times import HOUR, WEEK, floor_div, instant, micros
 from loadloom.plans.skew import explode_range, lookup_join
+from loadloom.plans.workspace import materialize
 from loadloom.schemas import TABLE_SCHEMAS
 from loadloom.sources.payloads import payload_items
 
@@ -60,6 +61,12 @@ def plan_meter_chunks(meters: DataFrame, minute_from: datetime, until: datetime)
     return hourly.unionByName(minute)
 
 
+def plan_requests(keys: DataFrame, feed: str, start: datetime, end: datetime) -> DataFrame:
+    """Plan a single request for each value in the one column of ``keys``."""
+    request = F.lit(feed), keys[0], instant(start), instant(end)
+    return keys.select(*request).toDF(*CHUNK)
+
+
 def chunk_outcomes(chunks: DataFrame, responses: DataFrame) -> DataFrame:
     """Tell for each chunk whether it is ``ok``, has only ``failed`` or is still ``absent``.
 
@@ -129,6 +136,7 @@ def calling_source(fetch: Fetch, parallelism: int) -> Source:
         schema = LANDED_SCHEMA.removeprefix("response_id bigint, ")
         dealt = chunks.select(*CHUNK).repartition(parallelism, *CHUNK)
         fetched = dealt.mapInArrow(fetch_all, schema)
-        return fetched.withColumn("response_id", F.xxhash64(*CHUNK, "fetched_at"))
+        # Stored at once, so that no later retry calls the service again.
+        return materialize(fetched.withColumn("response_id", F.xxhash64(*CHUNK, "fetched_at")))
 
     return answer

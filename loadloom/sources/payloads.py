@@ -9,10 +9,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadloom.functions.text import parse_instant, parse_wall_clock
 from loadloom.functions.times import wall_clock
-from loadloom.schemas import MEASURE_NAMES, REGISTER_NAMES, doubles
+from loadloom.schemas import MEASURE_NAMES, POLL_MEASURES, REGISTER_NAMES, TABLE_SCHEMAS, doubles
 
 # The fields of one element of each feed's answer.
 ITEM_SCHEMAS = {
@@ -20,6 +21,11 @@ ITEM_SCHEMAS = {
     "minute": f"time string, {doubles(MEASURE_NAMES)}",
     "weather": "referenceTime string, observations array<string>",
     "unit_energy": "Start string, Value double",
+    "listing": (
+        "unit_id string, name string, links struct<drilldown: struct<href: string>>, "
+        "datasources array<struct<label: string, links: struct<data: struct<href: string>>, "
+        "`available-data`: struct<date_from: string, date_to: string>>>"
+    ),
 }
 # Of records for the same key, the greatest in these columns is the most recent.
 RECENCY = ("fetched_at", "response_id", "item_index")
@@ -87,6 +93,19 @@ def minute_records(responses: DataFrame) -> DataFrame:
     return renamed.withColumn("timestamp_utc", parse_instant("time_text"))
 
 
+def poll_records(responses: DataFrame) -> DataFrame:
+    """Read each response of the minute feed as a live poll: its last element, or nulls."""
+    polls = responses.where(F.col("feed") == "minute")
+    last = polls.withColumn("item", F.try_element_at(payload_items(), F.lit(-1)))
+    return last.select("response_id", "fetched_at", "source_key", _fields("minute")).select(
+        F.col("response_id").alias("poll_id"),
+        F.col("fetched_at").alias("polled_at"),
+        F.col("source_key").alias("meter_id"),
+        parse_instant("time").alias("reading_time"),
+        *POLL_MEASURES,
+    )
+
+
 def weather_records(responses: DataFrame) -> DataFrame:
     """One temperature per element of the weather feed: that of its first observation."""
     first_observation = F.from_json(F.get("observations", 0), "value double", _STRICT_JSON)
@@ -110,6 +129,19 @@ def unit_energy_records(responses: DataFrame, start: date, end: date) -> DataFra
     return records.where((time >= wall_clock(start)) & (time < wall_clock(end)))
 
 
+def listing_records(responses: DataFrame) -> DataFrame:
+    """One row of ``unit_listings`` per element of the listing feed."""
+    stored = StructType.fromDDL(TABLE_SCHEMAS["unit_listings"])
+    return _items(responses, "listing").select(
+        F.col("source_key").alias("parent_id"),
+        F.col("item_index").alias("list_position"),
+        F.coalesce("unit_id", F.lit("")).alias("unit_id"),
+        F.col("name").alias("unit_name"),
+        "links",
+        F.col("datasources").cast(stored["datasources"].dataType),
+    )
+
+
 def _body(body_type: str) -> Column:
     """Parse the payload as ``body_type``, or give null.
 
@@ -136,5 +168,8 @@ def _items(responses: DataFrame, feed: str) -> DataFrame:
         "source_key",
         F.posexplode(payload_items()).alias("item_index", "item"),
     )
-    fields = F.inline(F.array(F.from_json("item", ITEM_SCHEMAS[feed], _STRICT_JSON)))
-    return texts.select(*RECENCY, "source_key", fields)
+    return texts.select(*RECENCY, "source_key", _fields(feed))
+
+
+def _fields(feed: str) -> Column:
+    return F.inline(F.array(F.from_json("item", ITEM_SCHEMAS[feed], _STRICT_JSON)))

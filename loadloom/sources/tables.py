@@ -1,28 +1,74 @@
 """The stored Parquet tables, read against their declared schemas."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.schemas import TABLE_SCHEMAS
+from loadloom.functions.times import utc_date
+from loadloom.plans.skew import sort_evenly
+from loadloom.schemas import (
+    HOURLY_LOAD,
+    MINUTE_POWER,
+    STATION_TEMPERATURE,
+    TABLE_SCHEMAS,
+    UNIT_ENERGY,
+    require_columns,
+)
 
 Input = DataFrame | str
 
+# The tables that grow with time, and the column by which :func:`append_to_table` partitions them.
+READING_TABLES = {
+    "minute_readings": MINUTE_POWER,
+    "hourly_readings": HOURLY_LOAD,
+    "weather_readings": STATION_TEMPERATURE,
+    "unit_energy": UNIT_ENERGY,
+}
+PARTITION = "partition_date"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of stored tables keeps the table ``name``."""
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table ``name`` from a folder of stored tables."""
-    return parquet_input(spark, table_path(folder, name), name)
+def read_table(
+    spark: SparkSession, folder: str, name: str, dates: tuple[date, date] | None = None
+) -> DataFrame:
+    """Read the table ``name`` from a folder of stored tables; see :func:`parquet_input`."""
+    return parquet_input(spark, table_path(folder, name), name, dates)
+
 
+def parquet_input(
+    spark: SparkSession, source: Input, name: str, dates: tuple[date, date] | None = None
+) -> DataFrame:
+    """Return a DataFrame as it is, or read a Parquet path with the schema of table ``name``.
 
-def parquet_input(spark: SparkSession, source: Input, name: str) -> DataFrame:
-    """Return a DataFrame as it is, or read a Parquet path with the schema of table ``name``."""
+    ``dates`` names the first and last date that the caller will look at. A partitioned table then
+    skips all other dates; any other table still gives all its rows.
+    """
     if isinstance(source, DataFrame):
         return source
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(source)
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(source)
+    if dates is not None and PARTITION in table.columns:
+        table = table.where(F.col(PARTITION).between(*dates))
+    return table.drop(PARTITION)
+
+
+def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Add rows to one of the :data:`READING_TABLES`; columns that they lack are stored as null.
+
+    They are partitioned by date and sorted by key and time within it. That lets a query skip other
+    dates and keys, and lets aggregations by key do nearly all their work before the shuffle.
+    """
+    series = READING_TABLES[name]
+    require_columns(rows, series.names)
+    template = empty_table(rows.sparkSession, TABLE_SCHEMAS[name])
+    whole = template.unionByName(rows, allowMissingColumns=True).to(template.schema)
+    day = F.to_date(series.time) if series is UNIT_ENERGY else utc_date(series.time)
+    arranged = sort_evenly(whole.withColumn(PARTITION, day), [PARTITION, series.key, series.time])
+    arranged.write.mode("append").partitionBy(PARTITION).parquet(table_path(folder, name))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

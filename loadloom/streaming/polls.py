@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import without_nans
 from loadloom.functions.times import instant, shifted
-from loadloom.operators.live import ARRIVAL_ORDER, accept_newer, live_measures
+from loadloom.operators.live import ARRIVAL_ORDER, FRESH_FOR, accept_newer, live_measures
 from loadloom.operators.selection import trailing_period
 from loadloom.plans.workspace import materialize
-from loadloom.schemas import doubles
+from loadloom.schemas import POLL_MEASURES, doubles
 from loadloom.sources.versioned import AppendTable, UpsertTable
 from loadloom.streaming.job import SEED_VERSION, StreamJob, accumulate
 
-FRESH_FOR = timedelta(minutes=5)
-
-_POLL_MEASURES = ("a", "i1", "i2", "i3")
 _SAMPLE_MEASURES = ("sample_power", "current1", "current2", "current3")
 _LAST_POLL = "struct<polled_at: timestamp, poll_id: bigint, power: double>"
 
@@ -36,7 +33,7 @@ class LatestReadings(StreamJob):
         self.latest = UpsertTable(
             spark,
             f"{folder}/latest",
-            f"meter_id string, poll_id bigint, reading_time timestamp, {doubles(_POLL_MEASURES)}",
+            f"meter_id string, poll_id bigint, reading_time timestamp, {doubles(POLL_MEASURES)}",
             ["meter_id"],
         )
 
@@ -45,7 +42,7 @@ class LatestReadings(StreamJob):
             without_nans(feed)
             .where(F.col("reading_time") <= self._present())
             .groupBy("meter_id")
-            .agg(F.max(F.struct("reading_time", *ARRIVAL_ORDER, *_POLL_MEASURES)).alias("newest"))
+            .agg(F.max(F.struct("reading_time", *ARRIVAL_ORDER, *POLL_MEASURES)).alias("newest"))
             .select("meter_id", "newest.*")
         )
 

@@ -1,10 +1,13 @@
 """The jobs from files to files, started from the command line as an operator would."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from loadloom import cli
 from loadloom.forecasting.peak_model import ForecastSettings
+from loadloom.functions.numbers import without_nans
 from loadloom.jobs import forecasts, reports
 from loadloom.operators.segments import NoUsableSegmentWarning
 from loadloom.queries.parameters import BASE_URL, EXPORTED_UNIT_NAMES
@@ -13,7 +16,15 @@ from loadloom.sources.delimited import csv_input, write_csv
 from loadloom.sources.exports import minute_input
 from loadloom.sources.payloads import minute_records
 from loadloom.sources.tables import read_table, table_path
-from tests.support import as_arrow, assert_same_rows, csv_lines, defined_result, frame, tuples
+from tests.support import (
+    as_arrow,
+    assert_same_rows,
+    csv_lines,
+    defined_result,
+    frame,
+    physical_plan,
+    tuples,
+)
 
 SPARK_TYPES = {"int32": "int", "int64": "bigint", "bool": "boolean", "timestamp[us]": "timestamp"}
 
@@ -85,6 +96,18 @@ def test_exports_are_cleaned_and_sorted(run, assert_export, sample_folder, tmp_p
     assert len(csv_lines(out / "quarantine")) > 1
 
 
+def test_stored_readings_are_whole_and_skip_other_dates(spark, run, files, tiny_folder, out):
+    run("store-readings", "minute_readings", files / "minute", out)
+    run("store-readings", "unit_energy", table_path(tiny_folder, "unit_energy"), out)
+    for name in ("minute_readings", "unit_energy"):
+        stored, given = read_table(spark, str(out), name), read_table(spark, tiny_folder, name)
+        assert_same_rows(without_nans(stored), without_nans(given))
+    day = date(2025, 4, 1)
+    one_day = read_table(spark, str(out), "unit_energy", dates=(day, day))
+    assert {start.date() for (start,) in tuples(one_day, "start_local")} == {day}
+    assert "PartitionFilters: [isnotnull(partition_date" in physical_plan(one_day)
+
+
 def test_merged_minute_readings_feed_the_studies(run, assert_export, files, tiny_folder, out):
     meters = table_path(tiny_folder, "meters")
     run("merge-minute-temperature", files / "minute", meters, files / "weather", out)

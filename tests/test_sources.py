@@ -1,5 +1,6 @@
 """Readers and writers. All payloads and files, damaged ones included, are made up for the tests."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from loadloom.functions.times import instant
-from loadloom.jobs.collection import collect_chunks, landed_responses
+from loadloom.jobs.collection import collect_chunks, crawl_listings, landed_responses, poll_meters
+from loadloom.operators.unit_tree import unit_descendants
 from loadloom.schemas import MissingColumnsError
 from loadloom.sources import minute_files, payloads
 from loadloom.sources.catalogs import scan_catalogs
@@ -15,6 +17,7 @@ from loadloom.sources.chunks import calling_source, plan_chunks, recorded_source
 from loadloom.sources.delimited import csv_input, write_csv
 from loadloom.sources.exports import hourly_input
 from loadloom.sources.history import HourlyHistory
+from loadloom.sources.tables import parquet_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
 from tests.support import assert_same_rows, csv_lines, frame, tuples, utc
 
@@ -102,6 +105,40 @@ class TestChunks:
             assert tuples(result, "attempts", "outcome") == [(1, "failed")]
 
 
+class TestLiveServices:
+    def test_a_poll_takes_the_last_element_or_finds_nothing(self, spark, tmp_path):
+        def fetch(feed, meter, start, end):
+            found = [{"a": 1}, {"a": 2, "time": start.isoformat()}]
+            return 200, json.dumps(found if meter == "awake" else [])
+
+        meters = frame(spark, "meters", [("awake",), ("silent",)])
+        poll_meters(meters, calling_source(fetch, 2), utc("10:00"), str(tmp_path))
+        polls = parquet_input(spark, str(tmp_path), "live_polls")
+        assert tuples(polls, "meter_id", "reading_time", "a") == [
+            ("awake", utc("09:55"), 2),
+            ("silent", None, None),
+        ]
+
+    def test_a_crawl_fetches_each_listing_once_despite_cycles(self, spark, tmp_path):
+        tree = {"top": {"a": "mid", "b": "mid", "c": "c"}, "mid": {"d": "top", "e": "gone"}}
+        source = {"label": "Energy", "available-data": {"date_from": "2024-01-01"}}
+
+        def fetch(feed, listing, start, end):
+            items = [
+                {"unit_id": unit, "links": {"drilldown": {"href": f"/u/{below}"}}}
+                for unit, below in tree[listing].items()
+            ]
+            return 200, json.dumps([{**item, "datasources": [source]} for item in items])
+
+        roots = frame(spark, "id string", [("top",)])
+        found = crawl_listings(spark, roots, calling_source(fetch, 2), utc("10:00"), str(tmp_path))
+        visits = tuples(unit_descendants(found, ["top"]), "visit_order", "unit_id")
+        assert "".join(unit for _, unit in visits) == "adebdec"
+        assert found.first().datasources[0].available_data.date_from == "2024-01-01"
+        asked = landed_responses(spark, str(tmp_path)).read()
+        assert tuples(asked, "source_key") == [("gone",), ("mid",), ("top",)]
+
+
 class TestFiles:
     def test_a_large_export_is_split_and_keeps_its_own_header(self, spark, tmp_path):
         body = "".join(f"m|{i}|2025-03-03\r\n" for i in range(3000))
