@@ -1,6 +1,7 @@
 """The peak forecaster: from hourly history to the size and hour of today's coming peaks."""
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ class NotFittedError(RuntimeError):
     """A forecast was asked for before the forecaster had learnt anything."""
 
 
+class _Training(NamedTuple):
+    history: DataFrame
+    features: DataFrame
+
+
 class PeakForecaster:
     """Learns from ``meter_id``, ``start_time``, ``energy_import`` and ``air_temperature``.
 
@@ -30,7 +36,7 @@ class PeakForecaster:
     def __init__(self, settings: ForecastSettings = STANDARD):
         self.settings = settings
         self._model: PeakModel | None = None
-        self._training: tuple[DataFrame, DataFrame] | None = None
+        self._training: _Training | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PeakForecaster":
@@ -52,23 +58,14 @@ class PeakForecaster:
         settings = self.settings
         if "air_temperature" not in history.columns:
             settings = replace(settings, use_temperature=False)
+        history = materialize(_points(history, settings))
         series = replace(HOURLY_LOAD, key=settings.scope)
         intervals = intervals_with_thresholds(_scoped(history, settings), series, settings.day_end)
         features = materialize(_features(history, intervals, settings))
         self._model = PeakModel.train(features, intervals, settings)
-        self._training = history, features
+        self._training = _Training(history, features)
         return self
 
-    def training_fit(self) -> DataFrame:
-        """Return the training rows with the models' predictions for them."""
-        _, features = self._inputs(None, None)
-        return self.model.score(features.where(F.col("peak_hour").isNotNull()))
-
-    def latest_predictions(self) -> DataFrame:
-        """Score each meter's last training row of every modelled interval, passed or not."""
-        _, features = self._inputs(None, None)
-        return self._score_latest(features).select("meter_id", "interval_index", *TARGETS.values())
-
     def predict(
         self, lookback: DataFrame | None = None, current: DataFrame | None = None
     ) -> DataFrame:
@@ -77,36 +74,43 @@ class PeakForecaster:
         ``lookback`` is the recent history, by default the one that was fitted on, and ``current``
         holds newer rows. ``is_warning`` marks the peaks that leave enough time to react.
         """
-        history, features = self._inputs(lookback, current)
-        scored = lookup_join(
-            self._score_latest(features), self.model.intervals, self.model.settings.group
-        )
+        settings, intervals = self.model.settings, self.model.intervals
+        if lookback is None and current is None:
+            history, features = self._fitted_on()
+        else:
+            history = self._fitted_on().history if lookback is None else _points(lookback, settings)
+            if current is not None:
+                history = materialize(append_readings(history, current))
+            features = _features(history, intervals, settings)
+        scored = lookup_join(self._score_latest(features), intervals, settings.group)
         return with_warnings(scored.join(latest_times(history), "meter_id")).select(
             *FORECAST_COLUMNS, "minutes_until_peak", "is_warning"
         )
 
-    def _inputs(
-        self, lookback: DataFrame | None, current: DataFrame | None
-    ) -> tuple[DataFrame, DataFrame]:
-        """Return the history to forecast from and its features."""
-        model = self.model
-        if lookback is None:
-            if self._training is None:
-                raise ValueError("a loaded model has no history of its own; pass lookback")
-            if current is None:
-                return self._training
-            lookback, _ = self._training
-        temperature = ["air_temperature"] if model.settings.use_temperature else []
-        history = HOURLY_LOAD.points(lookback, *temperature)
-        if current is not None:
-            history = materialize(append_readings(history, current))
-        return history, _features(history, model.intervals, model.settings)
+    def training_fit(self) -> DataFrame:
+        """Return the training rows with the models' predictions for them."""
+        return self.model.score(self._fitted_on().features.where(F.col("peak_hour").isNotNull()))
+
+    def latest_predictions(self) -> DataFrame:
+        """Score each meter's last feature row of every modelled interval, passed or not."""
+        scored = self._score_latest(self._fitted_on().features)
+        return scored.select("meter_id", "interval_index", *TARGETS.values())
+
+    def _fitted_on(self) -> _Training:
+        if self._training is None:
+            raise NotFittedError("only fit() leaves a history; a loaded model needs a lookback")
+        return self._training
 
     def _score_latest(self, features: DataFrame) -> DataFrame:
         latest = winning_rows(features, ["meter_id", "interval_index"], ["place"])
         return self.model.score(materialize(latest))
 
 
+def _points(history: DataFrame, settings: ForecastSettings) -> DataFrame:
+    temperature = ["air_temperature"] if settings.use_temperature else []
+    return HOURLY_LOAD.points(history, *temperature)
+
+
 def _scoped(history: DataFrame, settings: ForecastSettings) -> DataFrame:
     # With a plain literal the optimizer would drop the join key and leave a cross join.
     pool = F.when(F.col("meter_id").isNotNull(), FLEET)

@@ -108,7 +108,7 @@ def export_named_units(
     write_csv(
         readings.selectExpr("export_name", "start_local AS `Time`", "energy AS Energy"),
         f"{output}/units",
-        sort_by=["export_name", "Time"],
+        sort_by=["Time"],
         folder_per=["export_name"],
     )
     return readings

@@ -9,7 +9,7 @@ from loadloom.functions.numbers import deviation, percentage
 from loadloom.functions.times import floor_div
 from loadloom.plans.ordered import with_total_before
 from loadloom.plans.quantiles import exact_quantiles
-from loadloom.plans.skew import explode_range, lookup_join
+from loadloom.plans.skew import explode_range, lookup_join, shuffle_tasks
 from loadloom.schemas import MINUTE_POWER, SeriesColumns
 
 QUARTILES = {"p25_power": 0.25, "p50_power": 0.5, "p75_power": 0.75}
@@ -70,7 +70,7 @@ def estimated_quantiles(
     key, _, value = series.names
     sketch = F.percentile_approx(value, [p / 100 for p in percent_levels], SKETCH_ACCURACY)
     return (
-        series.points(readings)
+        _for_sketching(series.points(readings))
         .groupBy(key)
         .agg(F.count(value).alias("power_count"), sketch.alias("estimates"))
         .select(key, "power_count", F.posexplode("estimates").alias("index", "power_estimate"))
@@ -87,8 +87,13 @@ def estimated_fleet_duration_curve(
     inner = F.percentile_approx(value, [1 - p / 100 for p in range(1, 100)], SKETCH_ACCURACY)
     curve = F.concat(F.array(F.max(value)), inner, F.array(F.min(value)))
     return (
-        series.points(readings)
+        _for_sketching(series.points(readings))
         .agg(F.count(value).alias("power_count"), curve.alias("curve"))
         .select("power_count", F.posexplode("curve").alias("time_percentage", "power_estimate"))
         .select("time_percentage", "power_count", "power_estimate")
     )
+
+
+def _for_sketching(points: DataFrame) -> DataFrame:
+    """One task merges all sketches of a group, so make one per shuffle task, not one per split."""
+    return points.coalesce(shuffle_tasks(points))

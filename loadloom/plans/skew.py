@@ -68,12 +68,19 @@ def in_even_pieces(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return in_pieces(_with_row_ids(df), [*order, _ROW_ID]).drop(_ROW_ID)
 
 
-def sort_evenly(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort as a whole, nulls last, sharing the rows of a crowded value among several tasks."""
+def sort_evenly(df: DataFrame, columns: Sequence[str], folders: Sequence[str] = ()) -> DataFrame:
+    """Sort as a whole, nulls last, sharing the rows of a crowded value among several tasks.
+
+    ``folders`` are the columns by which the rows will be partitioned when written. They lead, in
+    the order that the writer expects, so that it does not sort again.
+    """
     numbered = by_group_size(
-        df, columns, ordinary=lambda rows: rows.withColumn(_ROW_ID, F.lit(0)), crowded=_with_row_ids
+        df,
+        [*folders, *columns],
+        ordinary=lambda rows: rows.withColumn(_ROW_ID, F.lit(0)),
+        crowded=_with_row_ids,
     )
-    return numbered.orderBy(*map(F.asc_nulls_last, columns), _ROW_ID).drop(_ROW_ID)
+    return numbered.orderBy(*folders, *map(F.asc_nulls_last, columns), _ROW_ID).drop(_ROW_ID)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -132,13 +139,17 @@ def explode_range(df: DataFrame, name: str, first: ColumnOrName, last: ColumnOrN
     stretches = df.where(first <= last).withColumn(
         "_from", F.explode(F.sequence(first, last, F.lit(RANGE_STRETCH)))
     )
-    # An explicit count, since adaptive execution would merge partitions that only look small.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbers = F.sequence("_from", F.least(F.col("_from") + (RANGE_STRETCH - 1), last))
-    dealt = stretches.repartition(tasks, *stretches.columns)
+    # An explicit count, since adaptive execution would merge partitions that only look small.
+    dealt = stretches.repartition(shuffle_tasks(df), *stretches.columns)
     return dealt.withColumn(name, F.explode(numbers)).drop("_from")
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    """The number of tasks that the session is set to share a shuffle among."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _limit(df: DataFrame, setting: str) -> int:
     return int(df.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.functions.times import HOUR
 from loadloom.plans.workspace import fresh_folder
 from loadloom.queries.parameters import NOW, STORED_UNTIL
 from loadloom.queries.peaks import fallback_forecast
@@ -13,7 +14,7 @@ from loadloom.streaming.forecasts import ForecastRefresh, ForecastService, PeakA
 from loadloom.streaming.job import StreamJob
 from loadloom.streaming.polls import LatestReadings, LiveMonitor, MonotonicSeries
 from loadloom.streaming.readings import HourlyRollup, MinuteIngest, QualityMonitor, SegmentTracker
-from loadloom.streaming.replay import in_time_order, replay, scattered
+from loadloom.streaming.replay import backlog_then_latest, in_time_order, replay, scattered
 
 BATCHES = 3
 
@@ -21,26 +22,26 @@ BATCHES = 3
 def stream_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each meter's newest live reading, and show it while it is at most five minutes old."""
     job = LatestReadings(spark, fresh_folder(spark, "latest-readings"), NOW)
-    return _replay_in_order(job, folder, "polled_at")
+    return _replay_polls(job, folder)
 
 
 def stream_monotonic_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append a live reading to its series only if it is newer than the last one accepted."""
     job = MonotonicSeries(spark, fresh_folder(spark, "monotonic-series"))
-    return _replay_in_order(job, folder, "polled_at")
+    return _replay_polls(job, folder)
 
 
 def stream_live_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Keep running power statistics over 24 hours of history and the accepted live readings."""
     job = LiveMonitor(spark, fresh_folder(spark, "live-monitor"))
     job.seed(read_table(spark, folder, "hourly_readings"), STORED_UNTIL)
-    return _replay_in_order(job, folder, "polled_at")
+    return _replay_polls(job, folder)
 
 
 def stream_peak_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """In every quarter hour of the live feed, alert on forecast peaks 30 to 45 minutes away."""
     job = PeakAlerts(spark, fresh_folder(spark, "peak-alerts"), fallback_forecast(spark, folder))
-    return _replay_in_order(job, folder, "polled_at")
+    return _replay_polls(job, folder)
 
 
 def stream_minute_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,17 +73,22 @@ def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_refit_and_alert(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit as the history grows, and log alerts for the peaks 30 to 45 minutes ahead."""
+    """Refit as the history grows, and log alerts for the peaks 30 to 45 minutes ahead.
+
+    The service starts on the history as it stood an hour before its end, and then gets that hour.
+    """
     job = ForecastService(spark, fresh_folder(spark, "forecast-service"), *_stations(spark, folder))
-    return _replay_in_order(job, folder, "start_time")
+    records = read_table(spark, folder, job.feed_table)
+    return replay(job, backlog_then_latest(records, "start_time", HOUR))
 
 
 def _stations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "meters"), read_table(spark, folder, "weather_readings")
 
 
-def _replay_in_order(job: StreamJob, folder: str, time: str) -> DataFrame:
-    return replay(job, in_time_order(read_table(job.spark, folder, job.feed_table), time, BATCHES))
+def _replay_polls(job: StreamJob, folder: str) -> DataFrame:
+    polls = read_table(job.spark, folder, job.feed_table)
+    return replay(job, in_time_order(polls, "polled_at", BATCHES))
 
 
 def _replay_scattered(job: StreamJob, folder: str, needed: Sequence[str] = ("*",)) -> DataFrame:

@@ -65,10 +65,10 @@ def write_csv(
     """Write headed CSV part files to a new folder, with times in ISO 8601.
 
     With ``sort_by`` the parts, taken in name order, are sorted as a whole with nulls last.
-    ``folder_per`` names columns whose values each get a subfolder instead of a field.
+    ``folder_per`` names columns whose values each get such a folder instead of a field.
     """
     if sort_by:
-        df = sort_evenly(df, sort_by)
+        df = sort_evenly(df, sort_by, folder_per)
     writer = df.write.options(**_DIALECT, **_TIME_FORMATS, sep=sep)
     writer.partitionBy(*folder_per).csv(path)
 

@@ -67,7 +67,7 @@ def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
     template = empty_table(rows.sparkSession, TABLE_SCHEMAS[name])
     whole = template.unionByName(rows, allowMissingColumns=True).to(template.schema)
     day = F.to_date(series.time) if series is UNIT_ENERGY else utc_date(series.time)
-    arranged = sort_evenly(whole.withColumn(PARTITION, day), [PARTITION, series.key, series.time])
+    arranged = sort_evenly(whole.withColumn(PARTITION, day), [series.key, series.time], [PARTITION])
     arranged.write.mode("append").partitionBy(PARTITION).parquet(table_path(folder, name))
 
 

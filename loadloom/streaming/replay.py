@@ -1,11 +1,13 @@
 """Running a streaming job over stored rows, to backfill its tables or to rehearse it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions.times import micros
 from loadloom.streaming.job import StreamJob, read_feed
 
 
@@ -16,18 +18,18 @@ def scattered(rows: DataFrame, count: int) -> list[DataFrame]:
 
 
 def in_time_order(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
-    """Split rows into about equal deliveries that follow ``time``; rows without one come first."""
+    """Split rows into about equal deliveries that follow ``time``."""
     at = F.unix_micros(time)
     shares = [number / count for number in range(1, count + 1)]
     ends = sorted(set(rows.agg(F.percentile_approx(at, shares)).first()[0] or []))
-    cuts = ends[:-1]
-    if not cuts:
-        return [rows]
-    return [
-        rows.where(at.isNull() | (at <= cuts[0])),
-        *[rows.where((at > start) & (at <= end)) for start, end in pairwise(cuts)],
-        rows.where(at > cuts[-1]),
-    ]
+    return _cut(rows, at, ends[:-1])
+
+
+def backlog_then_latest(rows: DataFrame, time: str, latest: timedelta) -> list[DataFrame]:
+    """Split rows into those of the ``latest`` stretch of time and, first, all before them."""
+    at = F.unix_micros(time)
+    end = rows.agg(F.max(at)).first()[0]
+    return _cut(rows, at, [] if end is None else [end - micros(latest)])
 
 
 def replay(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:
@@ -40,3 +42,14 @@ def replay(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:
         delivery.write.mode("append").parquet(landing)
         job.catch_up(read_feed(job.spark, landing, job.feed_table))
     return job.result()
+
+
+def _cut(rows: DataFrame, at: Column, cuts: Sequence[int]) -> list[DataFrame]:
+    """End a delivery with each of ``cuts``; rows without a time come in the first."""
+    if not cuts:
+        return [rows]
+    return [
+        rows.where(at.isNull() | (at <= cuts[0])),
+        *[rows.where((at > start) & (at <= end)) for start, end in pairwise(cuts)],
+        rows.where(at > cuts[-1]),
+    ]

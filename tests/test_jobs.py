@@ -217,6 +217,7 @@ def test_each_named_unit_gets_its_own_export(run, files, sample_folder, out):
     for name in set(names):
         header, *lines = csv_lines(out / "units" / f"export_name={name}")
         assert (header, len(lines)) == ("Time,Energy", names.count(name))
+        assert lines == sorted(lines, key=lambda line: line.split(",")[0])
 
 
 def test_a_stream_can_run_once_over_what_has_landed(spark, tiny_folder, out, capsys):

@@ -85,7 +85,7 @@ def test_a_saved_model_predicts_the_same(spark, history, forecaster, forecast, t
     loaded = PeakForecaster.load(spark, str(tmp_path / "model"))
     current = history.where(F.col("start_time") >= NOW - 30 * HOUR)
     assert_same_rows(loaded.predict(history.where(F.col("start_time") < NOW), current), forecast)
-    with pytest.raises(ValueError, match="lookback"):
+    with pytest.raises(NotFittedError, match="lookback"):
         loaded.predict()
 
 
