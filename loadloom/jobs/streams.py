@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,16 +61,12 @@ def _peak_alerts(spark: SparkSession, folder: str, tables: str) -> StreamJob:
     return PeakAlerts(spark, folder, fallback_forecast(history, intervals_with_thresholds(history)))
 
 
-def _forecast_refresh(spark: SparkSession, folder: str, tables: str) -> StreamJob:
-    return ForecastRefresh(spark, folder, *_station_paths(tables))
-
-
-def _forecast_service(spark: SparkSession, folder: str, tables: str) -> StreamJob:
-    return RealTimeForecastService(spark, folder, *_station_paths(tables))
-
-
-def _station_paths(tables: str) -> tuple[str, str]:
-    return table_path(tables, "meters"), table_path(tables, "weather_readings")
+def _forecasting(
+    kind: type[ForecastRefresh], spark: SparkSession, folder: str, tables: str
+) -> StreamJob:
+    job = kind(spark, folder, table_path(tables, "meters"), table_path(tables, "weather_readings"))
+    job.seed(read_table(spark, tables, "hourly_readings"))
+    return job
 
 
 _FEED_ONLY: dict[str, Callable[[SparkSession, str], StreamJob]] = {
@@ -83,6 +80,6 @@ _FEED_ONLY: dict[str, Callable[[SparkSession, str], StreamJob]] = {
 _WITH_TABLES: dict[str, Callable[[SparkSession, str, str], StreamJob]] = {
     "live-monitor": _live_monitor,
     "peak-alerts": _peak_alerts,
-    "forecast-refresh": _forecast_refresh,
-    "forecast-service": _forecast_service,
+    "forecast-refresh": partial(_forecasting, ForecastRefresh),
+    "forecast-service": partial(_forecasting, RealTimeForecastService),
 }

@@ -17,7 +17,7 @@ def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
 
     Spark sorts fastest by the first eight bytes of the first key, in which ids and links agree.
     """
-    return [F.xxhash64(*keys), *keys] if keys else []
+    return [F.xxhash64(*keys), *keys]
 
 
 def top_rows(

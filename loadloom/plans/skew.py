@@ -24,8 +24,8 @@ DEFAULT_LIMITS = {MAX_GROUP_ROWS: 250_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024
 
 # At most this many crowded groups are singled out, each by one 64-bit hash.
 LISTED_GROUPS = 10_000
-# Group sizes are estimated from as many rows as leave a just crowded group with this number.
-TELLING_ROWS = 1_000
+# Group sizes are estimated by counting a share of the rows: this many for a group at the limit.
+COUNTED_AT_LIMIT = 1_000
 # Long ranges are expanded in stretches of this many numbers.
 RANGE_STRETCH = 10_000
 # What a field takes in a row besides its text: its slot, its null bit and padding.
@@ -161,7 +161,7 @@ def _crowded_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     only change which route a group takes, never its result.
     """
     limit = _limit(df, MAX_GROUP_ROWS)
-    share = min(1.0, TELLING_ROWS / limit)
+    share = min(1.0, COUNTED_AT_LIMIT / limit)
     sizes = df.sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     crowded = sizes.where(F.col("count") > limit * share)
     return [row.key_hash for row in crowded.orderBy(F.desc("count")).take(LISTED_GROUPS)]
@@ -181,8 +181,8 @@ def _is_small(df: DataFrame) -> bool:
         if kind.startswith(("string", "binary", "array", "struct", "map"))
     ]
     row_bytes = sum(text_bytes, F.lit(least_row_bytes).cast("long"))
-    telling = df.coalesce(1).limit(limit // least_row_bytes + 1)
-    return (telling.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    leading = df.coalesce(1).limit(limit // least_row_bytes + 1)
+    return (leading.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _join(

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings
 from loadloom.forecasting.robust import robust_forecast, usable_history
 from loadloom.forecasting.rules import PREDICTED_COLUMNS, due_alerts
-from loadloom.functions.times import HOUR, QUARTER_HOUR, floor_time, shifted, utc_date
+from loadloom.functions.times import HOUR, MINUTE, QUARTER_HOUR, floor_time, shifted, utc_date
 from loadloom.operators.weather import with_latest_temperature
 from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import TABLE_SCHEMAS, doubles
 from loadloom.sources.tables import Input, empty_table, parquet_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
-from loadloom.streaming.job import StreamJob, on_dates_of
+from loadloom.streaming.job import SEED_VERSION, StreamJob, on_dates_of
 
 
 class AlertLog:
@@ -90,6 +90,13 @@ class ForecastRefresh(StreamJob):
             ["meter_id", "interval_index"],
         )
 
+    def seed(self, hourly: DataFrame) -> None:
+        """Start the history from stored records; does nothing once started.
+
+        A meter gets its first forecast when its next record arrives.
+        """
+        self.history.append(hourly, SEED_VERSION)
+
     def apply(self, batch: DataFrame, version: int) -> None:
         if batch.isEmpty():
             return
@@ -170,4 +177,5 @@ class RealTimeForecastService(ForecastService):
         return batch.where(F.col("tick").isNull())
 
     def check_times(self) -> list[Column]:
-        return [floor_time(F.max("tick"), QUARTER_HOUR)]
+        # The last tick falls just before the trigger, so it is rounded to the nearest minute.
+        return [floor_time(shifted(F.max("tick"), MINUTE / 2), MINUTE)]

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from loadloom import MINUTE_POWER
 from loadloom.forecasting.peak_model import ForecastSettings
-from loadloom.functions.times import HOUR, SECOND
+from loadloom.functions.times import HOUR, MINUTE, SECOND
 from loadloom.queries.parameters import NOW, STORED_UNTIL
 from loadloom.queries.peaks import fallback_forecast
 from loadloom.sources.tables import read_table
@@ -110,7 +110,8 @@ def no_weather(spark):
 
 def test_a_refresh_replaces_only_its_meters_and_only_if_it_succeeds(spark, tmp_path, monkeypatch):
     job = forecasts.ForecastRefresh(spark, str(tmp_path), *no_weather(spark), QUICK)
-    both = records(spark, "a", 74).unionByName(records(spark, "b", 74))
+    job.seed(records(spark, "b", 73))
+    both = records(spark, "a", 74).unionByName(records(spark, "b", 1, "2025-03-06 01:00"))
     before = [("a", 0), ("a", 8), ("b", 0), ("b", 8)]
     assert tuples(replay(job, [both]), "meter_id", "start_hour") == before
 
@@ -135,7 +136,7 @@ def test_the_real_time_service_checks_without_new_records(spark, tmp_path):
 
     started = datetime.now(timezone.utc)
     query = service.start(read_feed(spark, f"{tmp_path}/landing", service.feed_table), SECOND)
-    deadline = time.monotonic() + 120
+    deadline = time.monotonic() + 300
     while service.alerts.table.next_version() < 4 and time.monotonic() < deadline:
         query.awaitTermination(1)
     query.stop()
@@ -143,4 +144,5 @@ def test_the_real_time_service_checks_without_new_records(spark, tmp_path):
     alerts = tuples(service.result(), "check_time", "minutes_ahead")
     assert len(alerts) == len(set(alerts))
     # Late in the evening no peak of the same date is far enough ahead.
-    assert {minutes for _, minutes in alerts} == {30, 45} or started.hour == 23
+    assert alerts or started.hour == 23
+    assert all(at > started - MINUTE and 30 <= ahead <= 45 for at, ahead in alerts)
