@@ -13,7 +13,14 @@ from loadloom.operators.unit_tree import listing_below
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_COLUMNS, MEASURE_NAMES, STATION_TEMPERATURE, UNIT_ENERGY
 from loadloom.sources import payloads
-from loadloom.sources.chunks import CHUNK, LANDED_SCHEMA, Source, chunk_outcomes, plan_requests
+from loadloom.sources.chunks import (
+    CHUNK,
+    LANDED_SCHEMA,
+    Source,
+    chunk_outcomes,
+    plan_requests,
+    with_record_counts,
+)
 from loadloom.sources.delimited import write_csv
 from loadloom.sources.history import HourlyHistory
 from loadloom.sources.tables import Input, parquet_input
@@ -46,7 +53,7 @@ def collect_chunks(
     for number in range(writes):
         portion = due.select(*CHUNK).where(F.pmod(F.xxhash64(*CHUNK), F.lit(writes)) == number)
         answers = source(portion).join(earlier, "response_id", "left_anti")
-        landed.append(answers, landed.next_version())
+        landed.append(with_record_counts(answers), landed.next_version())
     return chunk_outcomes(chunks, landed.read())
 
 

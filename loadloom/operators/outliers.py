@@ -30,13 +30,14 @@ RAPID_LEVEL = 0.99
 class OutlierRules:
     """Frame lengths, in rows, and bounds, in sample deviations above the frame's mean.
 
-    The rolling frame ends with the reading itself. The tier frame ends just before it: among five
-    values none can lie even two deviations above their own mean.
+    The rolling frame ends with the reading itself. The tier frame by default ends just before it:
+    among five values none can lie even two deviations above their own mean.
     """
 
     rolling_rows: int = 30
     rolling_sigmas: float = 3.0
     tier_rows: int = 5
+    tier_includes_reading: bool = False
     mild_sigmas: float = 2.0
     extreme_sigmas: float = 3.0
 
@@ -61,7 +62,8 @@ def with_rolling_flags(
 
     def statistics(window: WindowSpec) -> dict[str, Column]:
         rolling = window.rowsBetween(1 - rules.rolling_rows, 0)
-        tier = window.rowsBetween(-rules.tier_rows, -1)
+        tier_end = 0 if rules.tier_includes_reading else -1
+        tier = window.rowsBetween(tier_end + 1 - rules.tier_rows, tier_end)
 
         def bound(frame: WindowSpec, sigmas: float) -> Column:
             return F.avg(value).over(frame) + sigmas * F.stddev_samp(value).over(frame)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import coefficient_of_variation, deviation, steady_mean
 from loadloom.functions.times import SECOND, WEEK, floor_div, micros, wall_clock_micros
+from loadloom.operators.cadence import infer_cadence
 from loadloom.plans.ordered import top_rows
 from loadloom.plans.skew import lookup_join
 from loadloom.plans.trailing import trailing_moments
@@ -29,11 +30,16 @@ def series_variability(energy: DataFrame) -> DataFrame:
     )
 
 
-def rolling_variability(energy: DataFrame, window: timedelta = 4 * WEEK) -> DataFrame:
+def rolling_variability(
+    energy: DataFrame, window: timedelta = 4 * WEEK, *, strict: bool = False
+) -> DataFrame:
     """Describe the values of the ``window`` that ends at each distinct time of a series.
 
-    Any series counts, evenly spaced or not, and so do the partial windows at its start.
+    The partial windows at the start of a series count. So do unevenly spaced series, unless
+    ``strict`` refuses them.
     """
+    if strict and (irregular := infer_cadence(energy).where(~F.col("is_regular")).first()):
+        raise ValueError(f"the series {irregular.series_url} is not evenly spaced")
     moments = trailing_moments(
         UNIT_ENERGY.points(energy),
         UNIT_ENERGY,

@@ -19,10 +19,15 @@ from loadloom.schemas import TABLE_SCHEMAS
 from loadloom.sources.payloads import payload_items
 
 CHUNK = ["feed", "source_key", "range_start", "range_end"]
-LANDED_SCHEMA = f"{TABLE_SCHEMAS['api_responses']}, error string"
+LANDED_SCHEMA = f"{TABLE_SCHEMAS['api_responses']}, error string, record_count int"
 # The longest range that each feed serves in one answer.
 CHUNK_LENGTHS = {"hourly": WEEK, "minute": HOUR, "weather": WEEK, "unit_energy": WEEK}
 
+_FETCHED_SCHEMA = (
+    "feed string, source_key string, range_start timestamp, range_end timestamp, "
+    "fetched_at timestamp, http_status int, payload string, error string"
+)
+
 Source = Callable[[DataFrame], DataFrame]
 Fetch = Callable[[str, str, datetime, datetime], tuple[int, str | None]]
 
@@ -67,18 +72,21 @@ def plan_requests(keys: DataFrame, feed: str, start: datetime, end: datetime) ->
     return keys.select(*request).toDF(*CHUNK)
 
 
+def with_record_counts(responses: DataFrame) -> DataFrame:
+    """Add ``record_count``, the number of elements of a good response; null for any other."""
+    return responses.withColumn("record_count", F.array_size(payload_items()))
+
+
 def chunk_outcomes(chunks: DataFrame, responses: DataFrame) -> DataFrame:
     """Tell for each chunk whether it is ``ok``, has only ``failed`` or is still ``absent``.
 
-    ``response_id`` and ``record_count`` are those of its most recent good response.
+    ``responses`` come :func:`with_record_counts`, so no payload is read. ``response_id`` and
+    ``record_count`` are those of the chunk's most recent good response.
     """
-    sized = responses.select(
-        *CHUNK, "fetched_at", "response_id", F.array_size(payload_items()).alias("record_count")
-    )
     good = F.when(
         F.col("record_count").isNotNull(), F.struct("fetched_at", "response_id", "record_count")
     )
-    answers = sized.groupBy(*CHUNK).agg(F.count("*").alias("tries"), F.max(good).alias("best"))
+    answers = responses.groupBy(*CHUNK).agg(F.count("*").alias("tries"), F.max(good).alias("best"))
     outcome = (
         F.when(F.col("best").isNotNull(), "ok")
         .when(F.col("tries").isNotNull(), "failed")
@@ -133,9 +141,8 @@ def calling_source(fetch: Fetch, parallelism: int) -> Source:
                 yield pa.RecordBatch.from_pylist([attempt(chunk)], schema)
 
     def answer(chunks: DataFrame) -> DataFrame:
-        schema = LANDED_SCHEMA.removeprefix("response_id bigint, ")
         dealt = chunks.select(*CHUNK).repartition(parallelism, *CHUNK)
-        fetched = dealt.mapInArrow(fetch_all, schema)
+        fetched = dealt.mapInArrow(fetch_all, _FETCHED_SCHEMA)
         # Stored at once, so that no later retry calls the service again.
         return materialize(fetched.withColumn("response_id", F.xxhash64(*CHUNK, "fetched_at")))
 

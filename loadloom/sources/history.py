@@ -48,13 +48,18 @@ class HourlyHistory:
         """Upsert fetched records: they beat loaded ones, and the most recent fetch wins.
 
         ``merge_action`` tells whether a record was ``inserted`` or ``updated`` an existing one.
+        Only the stretch of the history that the fetched records cover is compared with them.
         """
         item = ["response_id", "item_index"]
         timeless = fetched.where(F.col("start_time").isNull())
         unseen = timeless.join(self.quarantine.read(), item, "left_anti")
         self.quarantine.append(unseen, self.quarantine.next_version())
 
-        current = self.records.read().select(*PERIOD, F.struct(*RECENCY).alias("current"))
+        start = F.unix_micros("start_time")
+        ends = fetched.agg(F.min(start), F.max(start)).first()
+        in_reach = F.col("start_time").between(*[F.timestamp_micros(F.lit(end)) for end in ends])
+        stored = self.records.read().where(in_reach)
+        current = stored.select(*PERIOD, F.struct(*RECENCY).alias("current"))
         is_new = F.col("current").isNull()
         changes = (
             winning_rows(fetched.dropna(subset=PERIOD), PERIOD, RECENCY)

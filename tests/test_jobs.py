@@ -226,3 +226,9 @@ def test_a_stream_can_run_once_over_what_has_landed(spark, tiny_folder, out, cap
     printed = capsys.readouterr().out
     for meter in defined_result(tiny_folder, "stream_quality_summary")["meter_id"].to_pylist():
         assert meter in printed
+
+
+@pytest.mark.parametrize(("name", "complaint"), [("nope", "unknown"), ("live-monitor", "tables")])
+def test_a_stream_that_cannot_start_says_why(run, out, name, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        run("run-stream", name, out / "landing", out / "job")
