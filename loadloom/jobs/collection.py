@@ -52,6 +52,7 @@ def collect_chunks(
     writes = math.ceil(due.count() / chunks_per_write)
     for number in range(writes):
         portion = due.select(*CHUNK).where(F.pmod(F.xxhash64(*CHUNK), F.lit(writes)) == number)
+        # A recorded source gives the same failed response again on every retry.
         answers = source(portion).join(earlier, "response_id", "left_anti")
         landed.append(with_record_counts(answers), landed.next_version())
     return chunk_outcomes(chunks, landed.read())

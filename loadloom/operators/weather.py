@@ -8,7 +8,7 @@ temperature that the readings already carry is replaced.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import without_nans
@@ -19,6 +19,9 @@ from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_LOAD, MINUTE_POWER, STATION_TEMPERATURE, require_columns
 
+# The readings may have a ``station_id`` of their own, which is left alone.
+_STATION = "_station"
+
 
 def at_one_station(readings: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give the ``meters`` and ``weather`` to use when one temperature series serves all meters."""
@@ -44,17 +47,17 @@ def with_hourly_temperature(
     require_columns(readings, ["meter_id", time])
     readings = readings.drop("weather_hour", "air_temperature")
     means = slot_means(weather, HOUR, ["air_temperature"], STATION_TEMPERATURE).select(
-        "station_id", F.col("slot_start").alias("weather_hour"), "air_temperature"
+        _station(), F.col("slot_start").alias("weather_hour"), "air_temperature"
     )
-    spans = means.groupBy("station_id").agg(
+    spans = means.groupBy(_STATION).agg(
         F.min("weather_hour").alias("_first"), F.max("weather_hour").alias("_last")
     )
-    stations = meters.select("meter_id", "station_id").join(spans, "station_id")
+    stations = meters.select("meter_id", _station()).join(spans, _STATION)
     # The hourly series has no holes, so the hour to take follows from its two ends alone.
     hour = F.when(F.col(time) >= F.col("_first"), F.least(floor_time(time, HOUR), "_last"))
     located = lookup_join(without_nans(readings), stations, ["meter_id"])
     return lookup_join(
-        located.withColumn("weather_hour", hour), means, ["station_id", "weather_hour"]
+        located.withColumn("weather_hour", hour), means, [_STATION, "weather_hour"]
     ).select(*readings.columns, "weather_hour", "air_temperature")
 
 
@@ -78,9 +81,9 @@ def with_latest_temperature(
     """
     require_columns(readings, ["meter_id", time])
     located = _with_station(readings.drop("observed_at", "air_temperature"), meters)
-    moment = ["station_id", time]
+    moment = [_STATION, time]
     observations = STATION_TEMPERATURE.points(weather, *precedence).select(
-        "station_id",
+        _station(),
         F.col("observed_at").alias(time),
         F.struct("observed_at", *precedence, "air_temperature").alias("observation"),
     )
@@ -93,14 +96,14 @@ def with_latest_temperature(
         .agg(F.max("observation").alias("observation"), F.max("is_asked").alias("is_asked"))
     )
     matches = (
-        with_max_before(moments, ["station_id"], [time], "observation", "earlier")
+        with_max_before(moments, [_STATION], [time], "observation", "earlier")
         .where("is_asked")
         .withColumn("latest", F.coalesce("observation", "earlier"))
         .select(*moment, "latest.observed_at", "latest.air_temperature")
     )
     if tolerance is not None:
         matches = matches.where(F.col(time) <= shifted("observed_at", tolerance))
-    return lookup_join(located, matches, moment).drop("station_id")
+    return lookup_join(located, matches, moment).drop(_STATION)
 
 
 def with_temperature_on_the_hour(
@@ -115,14 +118,18 @@ def with_temperature_on_the_hour(
     on_the_hour = (
         STATION_TEMPERATURE.points(weather, "observation_id")
         .where(F.col("observed_at") == floor_time("observed_at", HOUR))
-        .withColumnRenamed("observed_at", "hour_start")
+        .withColumnsRenamed({"station_id": _STATION, "observed_at": "hour_start"})
     )
     located = _with_station(readings, meters).withColumn("hour_start", floor_time(time, HOUR))
-    return lookup_join(located, on_the_hour, ["station_id", "hour_start"]).select(
+    return lookup_join(located, on_the_hour, [_STATION, "hour_start"]).select(
         *readings.columns, "hour_start", "observation_id", "air_temperature"
     )
 
 
+def _station() -> Column:
+    return F.col("station_id").alias(_STATION)
+
+
 def _with_station(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    stations = meters.select("meter_id", "station_id")
+    stations = meters.select("meter_id", _station())
     return lookup_join(without_nans(readings), stations, ["meter_id"])
