@@ -11,6 +11,7 @@ Two session settings hold the limits: ``spark.loadloom.maxGroupRows`` and
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ _ROW_ID = "_row_id"
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def by_group_size(
     df: DataFrame, keys: Sequence[str], *, ordinary: Transform, crowded: Transform
@@ -173,16 +176,16 @@ def _with_row_ids(df: DataFrame) -> DataFrame:
 
 
 def _is_small(df: DataFrame) -> bool:
-    """Add up the rows' bytes, reading no further than it takes to know that they are too many."""
-    limit, least_row_bytes = _limit(df, MAX_BROADCAST_BYTES), FIELD_BYTES * len(df.columns)
-    text_bytes = [
-        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-        for name, kind in df.dtypes
-        if kind.startswith(("string", "binary", "array", "struct", "map"))
-    ]
-    row_bytes = sum(text_bytes, F.lit(least_row_bytes).cast("long"))
-    leading = df.coalesce(1).limit(limit // least_row_bytes + 1)
-    return (leading.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    """Add up the bytes of a materialized table, in all its partitions at once and only once."""
+    if df not in _measured_bytes:
+        text_bytes = [
+            F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+            for name, kind in df.dtypes
+            if kind.startswith(("string", "binary", "array", "struct", "map"))
+        ]
+        row_bytes = sum(text_bytes, F.lit(FIELD_BYTES * len(df.columns)).cast("long"))
+        _measured_bytes[df] = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return _measured_bytes[df] <= _limit(df, MAX_BROADCAST_BYTES)
 
 
 def _join(
