@@ -79,7 +79,7 @@ def fit_sharded_model(
 
 
 def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes: int) -> DataFrame:
-    """Return ``row`` (the 64-bit ``key``) and ``perplexity``; rows with one key count as one text.
+    """Return ``n_tokens`` and ``perplexity`` for each ``row``, a 64-bit ``key`` of the text.
 
     The documents are dealt into ``lanes``, each of which meets its own copy of every shard. That
     bounds what a task holds, however frequent an n-gram is. A Bloom filter keeps most n-grams that
@@ -101,7 +101,7 @@ def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes:
     return (
         joined.applyInArrow(_inner_products, spark_schema(PARTS))
         .groupBy(ROW)
-        .agg(F.pow(10, -mean_log).alias("perplexity"))
+        .agg(F.max("n_tokens").alias("n_tokens"), F.pow(10, -mean_log).alias("perplexity"))
     )
 
 

@@ -11,6 +11,8 @@ from loadloom.plans.workspace import materialize
 
 # So much text shares one copy of the model's shards.
 LANE_BYTES = 1 << 30
+# A text of this length gets the tolerance twice over, as one rare word moves its perplexity far.
+SHORT_TEXT_TOKENS = 25
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -27,13 +29,13 @@ def classify_quality(
     quantile: float = 0.99,
     tolerance: float = 2.0,
 ) -> DataFrame:
-    """Add ``perplexity``, its language's ``max_perplexity`` and ``is_kept`` to every document.
+    """Add ``perplexity``, the ``max_perplexity`` allowed and ``is_kept`` to every document.
 
     ``trusted`` lists the ``doc_id`` of good documents. An interpolated modified Kneser-Ney model is
     fitted to half of their distinct texts, drawn by hash, but to ``max_training_texts`` at most.
     All the other trusted texts set the thresholds: a document is kept unless its perplexity exceeds
-    ``tolerance`` times their exact ``quantile`` in its language. Repetition is not surprising, so
-    repetitive text is left to deduplication.
+    ``tolerance`` times their exact ``quantile`` in its language. The tolerance widens for very
+    short texts. Repetition is not surprising, so a text that repeats ordinary words passes.
 
     A null text is empty, and scored like any other; texts of any length are scored whole. A null
     language is a language of its own. A language without trusted texts to set a threshold has a
@@ -53,7 +55,7 @@ def classify_quality(
 
     unseen = lookup_join(scored.where("is_trusted"), sample, ["digest"], "left_anti")
     limits = exact_quantiles(unseen, ["language"], "perplexity", {"usual": quantile})
-    limit = F.col("usual") * tolerance
+    limit = F.col("usual") * F.pow(tolerance, 1 + SHORT_TEXT_TOKENS / F.col("n_tokens"))
     decisions = lookup_join(scored, limits, ["language"]).select(
         F.struct("digest", "language").alias(ROW),
         "perplexity",
