@@ -65,6 +65,11 @@ def _lines(min_words: int) -> Column:
     return F.array_compact(F.transform(trimmed, described))
 
 
+def _extent(min_lines: int) -> int:
+    """Any longer match is the union of overlapping runs of this many lines."""
+    return max(min_lines, 2)
+
+
 def _is_run(lines: Column, min_lines: int, min_words: int) -> Column:
     words = F.aggregate(lines["words"], F.lit(0), lambda total, more: total + more)
     return (F.size(lines) >= min_lines) | (words >= min_words)
@@ -75,7 +80,7 @@ def _fingerprints(lined: DataFrame, min_lines: int, min_words: int) -> DataFrame
 
     The window at a line is the shortest run that starts there. Of equal minima the leftmost wins.
     """
-    lines = F.col("lines")
+    lines, extent = F.col("lines"), _extent(min_lines)
 
     def selected(_: Column, start: Column) -> Column:
         stretches = [F.slice(lines, start + 1, length) for length in range(1, min_lines + 1)]
@@ -85,11 +90,11 @@ def _fingerprints(lined: DataFrame, min_lines: int, min_words: int) -> DataFrame
     places = F.array_distinct(F.array_compact(F.transform(lines, selected)))
 
     def anchor(place: Column) -> Column:
-        start = F.greatest(place - (min_lines - 1), F.lit(0)).cast("int")
+        start = F.greatest(place - (extent - 1), F.lit(0)).cast("int")
         offset = place.cast("int") - start
         return F.struct(
             lines[place]["hash"].alias("fingerprint"),
-            F.slice(lines, start + 1, offset + min_lines).alias("around"),
+            F.slice(lines, start + 1, offset + extent).alias("around"),
             offset.alias("offset"),
         )
 
@@ -98,18 +103,15 @@ def _fingerprints(lined: DataFrame, min_lines: int, min_words: int) -> DataFrame
 
 
 def _extensions(matched: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Extend each position to the left and right into every run of up to ``min_lines`` lines.
-
-    Any longer match is the union of such runs.
-    """
-    around, offset = F.col("around"), F.col("offset")
+    """Extend each position to the left and right into every run within the :func:`_extent`."""
+    around, offset, extent = F.col("around"), F.col("offset"), _extent(min_lines)
     stretches = [
         F.when(
             (offset >= left) & (offset + right < F.size(around)),
             F.slice(around, offset - left + 1, left + 1 + right),
         )
-        for left in range(min_lines)
-        for right in range(min_lines - left)
+        for left in range(extent)
+        for right in range(extent - left)
     ]
     run = F.col("lines")
     return (
@@ -127,7 +129,7 @@ def _extensions(matched: DataFrame, min_lines: int, min_words: int) -> DataFrame
 def _merged(spans: Column, min_lines: int) -> Column:
     """Join sorted spans that overlap or touch into maximal runs."""
     # So few spans start inside one span that these many predecessors include the furthest end.
-    lookback = min_lines * min_lines
+    lookback = _extent(min_lines) ** 2
 
     def reach(count: Column) -> Column:
         start = F.greatest(count - lookback, F.lit(0))
