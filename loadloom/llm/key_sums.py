@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loadloom.llm.corpus import materialize_and_release
+from loadloom.llm.grouping import Groups
 from loadloom.llm.packing import pack, pack_rising, spark_schema, unpack, unpack_rising
 
 _ADDRESS = [("sender", pa.int64()), ("hub", pa.int64())]
@@ -83,7 +84,7 @@ def answer_parcels(exchange: KeyExchange, parcels: DataFrame) -> DataFrame:
 
     def forward(received: pa.Table) -> pa.Table:
         hub = _Hub(received)
-        return onward.parcels(received["hub"][0].as_py(), hub.keys, hub.own_sums().values)
+        return onward.parcels(received["hub"][0].as_py(), hub.groups.keys, hub.own_sums().values)
 
     def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
         return _Hub(received).reply(read_replies(answers))
@@ -102,26 +103,25 @@ class _Hub:
         self.received = received.sort_by("sender")
         lists = [unpack_rising(cell) for cell in self.received["keys"].to_pylist()]
         self.bounds = np.cumsum([0, *map(len, lists)])
-        self.keys, self.first, self.merged = np.unique(
-            np.concatenate(lists), return_index=True, return_inverse=True
-        )
+        self.groups = Groups.of(np.concatenate(lists))
 
     def own_sums(self) -> Sums:
         """Add up the received values, as the owner of all keys."""
-        columns = _joined_values(self.received)
-        totals = [np.bincount(self.merged, column).astype(np.int64) for column in columns]
-        return Sums(totals, np.ones(len(self.keys), bool))
+        groups = self.groups
+        totals = [groups.sums(groups.arranged(column)) for column in _joined_values(self.received)]
+        return Sums(totals, np.ones(len(groups.keys), bool))
 
     def reply(self, sums: Sums) -> pa.Table:
         """Answer each parcel, passing an owned key on to the first sender that has it."""
-        owned = np.zeros(len(self.merged), bool)
-        owned[self.first[sums.owned]] = True
-        spans = [slice(*span) for span in pairwise(self.bounds)]
+
+        def cells(column: np.ndarray) -> list[bytes]:
+            return [pack(column[start:stop]) for start, stop in pairwise(self.bounds)]
+
         columns = {
             "sender": self.received["sender"],
             "hub": self.received["hub"],
-            "owned": [pack(owned[span]) for span in spans],
-            "values": [[pack(total[self.merged[span]]) for total in sums.values] for span in spans],
+            "owned": cells(self.groups.at_firsts(sums.owned)),
+            "values": list(zip(*[cells(self.groups.spread(total)) for total in sums.values])),
         }
         return pa.table(columns, REPLIES)
 

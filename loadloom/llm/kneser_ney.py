@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.corpus import text_or_empty
+from loadloom.llm.grouping import Groups
 from loadloom.llm.key_sums import PARCELS, KeyExchange, answer_parcels, read_replies
-from loadloom.llm.ngrams import Grams, TokenBlock
+from loadloom.llm.ngrams import NO_GRAM, TokenBlock, WordGroups
 from loadloom.llm.packing import (
     each_row,
     pack,
@@ -87,15 +88,16 @@ class Tally(NamedTuple):
 
 
 class Level(NamedTuple):
-    """A block's n-grams of one order, with the model's values for them.
+    """The model's values for the n-gram of one order that ends at each token of a block.
 
-    ``probability`` is that of the last word after the others. ``backoff`` is the share that the
-    n-gram, as a context, leaves to the next lower order. ``plain`` counts are given for words only.
+    ``probability`` is that of its last word after the others. ``backoff`` is the share that it, as
+    a context, leaves to the next lower order. ``plain`` counts are given for words only. ``owned``
+    has an entry not per token but per distinct n-gram in ``grams``.
     """
 
-    grams: Grams
-    seen: np.ndarray
+    grams: Groups | WordGroups
     owned: np.ndarray
+    seen: np.ndarray
     probability: np.ndarray
     backoff: np.ndarray
     plain: np.ndarray | None
@@ -151,7 +153,8 @@ def smooth_corpus(
     replies = {order: answer_parcels(exchange, parcels)}
     for lower in range(order - 1, 0, -1):
         report = partial(_report_lower, exchange, lower)
-        parcels = _with_sums(blocks, replies[lower + 1], report, PARCELS)
+        adjusted = replies[lower + 1].withColumn("values", F.slice("values", 1, 1))
+        parcels = _with_sums(blocks, adjusted, report, PARCELS)
         replies[lower] = answer_parcels(exchange, parcels)
     sums = reduce(
         DataFrame.unionByName, [part.withColumn("order", F.lit(n)) for n, part in replies.items()]
@@ -194,7 +197,8 @@ def _report_highest(
     for row in each_row(batches):
         block = _tokens(row)
         grams = block.grams(order)
-        counts = grams.occurrences(np.repeat(row["is_training"], block.lengths()))
+        counts = grams.sums(grams.arranged(np.repeat(row["is_training"], block.lengths())))
+        counts[grams.keys == NO_GRAM] = 0
         yield from exchange.parcels(row["block"], grams.keys, [counts]).to_batches()
 
 
@@ -202,32 +206,25 @@ def _report_lower(exchange: KeyExchange, order: int, rows: pa.Table, replies: pa
     """Derive a block's part of the :class:`Counts` of an order from the longer n-grams it owns."""
     (row,) = rows.to_pylist()
     block = _tokens(row)
-    grams, longer = block.grams(order), block.grams(order + 1)
-    counts = _owned_counts(replies)
-    contexts, suffixes = longer.contexts(grams), longer.suffixes(grams)
+    grams, longer = block.grams(order), read_replies(replies)
+    # Each owned n-gram counts at one token: where its suffix ends, and just after its context does.
+    counts = block.grams(order + 1).at_firsts(longer.values[0] * longer.owned)
+    following = grams.arranged(np.roll(counts, -1))
     in_training = np.repeat(row["is_training"], block.lengths())
-    per_gram = partial(np.bincount, minlength=len(grams.keys))
-    opening = grams.occurrences(in_training & (block.places() == order - 2))
+    preceded, opening = counts > 0, block.at_place(order - 2)
+    preceded[opening] = in_training[opening]
     found = Counts(
-        adjusted=per_gram(suffixes[counts > 0]) + opening,
-        extended=per_gram(contexts, counts).astype(np.int64),
-        once=per_gram(contexts[counts == 1]),
-        twice=per_gram(contexts[counts == 2]),
-        often=per_gram(contexts[counts > 2]),
-        plain=grams.occurrences(in_training) if order == 1 else None,
+        adjusted=grams.sums(grams.arranged(preceded)),
+        extended=grams.sums(following),
+        once=grams.sums(following == 1),
+        twice=grams.sums(following == 2),
+        often=grams.sums(following > 2),
+        plain=grams.sums(in_training) if order == 1 else None,
     )
     columns = [column for column in found if column is not None]
     return exchange.parcels(row["block"], grams.keys, columns)
 
 
-def _owned_counts(replies: pa.Table) -> np.ndarray:
-    """The adjusted count of each n-gram that the sender owns, and 0 for the others."""
-    if not replies.num_rows:
-        return np.zeros(0, np.int64)
-    sums = read_replies(replies)
-    return sums.values[0] * sums.owned
-
-
 def _tallies(sums: DataFrame, order: int) -> list[Tally]:
     schema = pa.schema([(name, pa.int64()) for name in ("order", *Tally._fields)])
 
@@ -253,29 +250,25 @@ def _unknown_probability(words: Tally) -> float:
 
 
 def _levels(block: TokenBlock, replies: pa.Table, tallies: Sequence[Tally]) -> list[Level]:
-    """Interpolate upwards, as far as the block's texts are long enough to hold n-grams."""
-    levels: list[Level] = []
-    context_totals = np.zeros(0)
+    """Interpolate upwards. An n-gram's suffix ends at the same token, its context one earlier."""
+    levels = []
+    context_total, passed_down = max(tallies[0].total, 1), _unknown_probability(tallies[0])
     for order, tally in enumerate(tallies, start=1):
         grams = block.grams(order)
-        if not len(grams.keys):
-            break
         sums = read_replies(replies.filter(pc.equal(replies["order"], order)))
-        adjusted = sums.values[0]
-        kept = adjusted - tally.discounts()[np.minimum(adjusted, 3)]
-        if order == 1:
-            probability = kept / max(tally.total, 1) + _unknown_probability(tally)
-        else:
-            shorter = levels[-1]
-            contexts, suffixes = grams.contexts(shorter.grams), grams.suffixes(shorter.grams)
-            probability = kept / context_totals[contexts]
-            probability += shorter.backoff[contexts] * shorter.probability[suffixes]
-        backoff, plain = np.ones(len(adjusted)), adjusted if order == 1 else None
+        adjusted = grams.spread(sums.values[0])
+        probability = adjusted - tally.discounts().take(np.minimum(adjusted, 3))
+        probability /= context_total
+        probability += passed_down
+        backoff, plain = np.ones(1), sums.values[0]
         if order < len(tallies):
             counts = Counts(*sums.values)
             _, once, twice, often = tallies[order].discounts()
             reserved = once * counts.once + twice * counts.twice + often * counts.often
-            context_totals, plain = np.maximum(counts.extended, 1), counts.plain
-            np.divide(reserved, context_totals, out=backoff, where=counts.extended > 0)
-        levels.append(Level(grams, adjusted > 0, sums.owned, probability, backoff, plain))
+            total, plain = np.maximum(counts.extended, 1), counts.plain
+            backoff = grams.spread(np.where(counts.extended, reserved / total, 1))
+            context_total = np.roll(grams.spread(total), 1)
+            passed_down = np.roll(backoff, 1) * probability
+        plain = grams.spread(plain) if order == 1 else None
+        levels.append(Level(grams, sums.owned, adjusted > 0, probability, backoff, plain))
     return levels

@@ -18,7 +18,7 @@ from loadloom.llm.kneser_ney import BLOCK_BYTES, Level, smooth_corpus
 from loadloom.llm.ngrams import END, TokenBlock
 
 ROOT = 0
-LANE_TOKENS = 128
+LANE_TOKENS = 256
 
 SCORES = pa.schema(
     [
@@ -52,7 +52,7 @@ def score_documents(
     add_one_total = train_tokens + corpus.tallies[0].types + 1
 
     def score(row: dict, block: TokenBlock, levels: list[Level]) -> pa.Table:
-        counts = levels[0].plain[levels[0].grams.at]
+        counts = levels[0].plain
         automaton = BackoffAutomaton.of(block, levels)
         levels.clear()
         columns = {
@@ -87,28 +87,25 @@ class BackoffAutomaton:
 
     @classmethod
     def of(cls, block: TokenBlock, levels: list[Level]) -> "BackoffAutomaton":
-        """Make states of the n-grams below the highest order, and arcs of those seen in training."""
-        labels, next_state = len(block.words), ROOT + 1
+        """Make states of the n-grams below the highest order, and arcs of those seen in training.
+
+        A state is numbered by the token at which its n-gram first ends, which keeps the states that
+        follow each other close in memory.
+        """
+        tokens, labels = block.tokens, len(block.words)
         arcs, failures = [], [(np.zeros(1), np.full(1, ROOT, np.int32))]
-        states = targets = np.full(1, ROOT, np.int32)
-        for shorter, level in zip([None, *levels], levels):
-            grams, label = level.grams, block.tokens[level.grams.position]
-            if shorter is None:
-                source = suffix = lower_target = np.full(labels, ROOT, np.int32)
-                is_arc, goes_on = np.ones(labels, bool), level.seen
-            else:
-                suffixes = grams.suffixes(shorter.grams)
-                source = states[grams.contexts(shorter.grams)]
-                suffix, lower_target = states[suffixes], targets[suffixes]
-                is_arc, goes_on = level.seen, label != END
-            targets = lower_target
-            if level is not levels[-1]:
-                states = np.arange(next_state, next_state + len(label), dtype=np.int32)
-                next_state += len(label)
-                targets = np.where(goes_on, states, lower_target)
-                failures.append((np.log10(level.backoff), suffix))
-            codes = source[is_arc].astype(np.int64) * labels + label[is_arc]
-            arcs.append((codes, np.log10(level.probability[is_arc]), targets[is_arc]))
+        shorter = target = np.full(len(tokens), ROOT, np.int32)
+        for length, level in enumerate(levels):
+            grams, source = level.grams, np.roll(shorter, 1)
+            if length < len(levels) - 1:
+                states = grams.spread(grams.firsts()).astype(np.int32) + (1 + length * len(tokens))
+                failures.append((np.log10(level.backoff), shorter))
+                goes_on = level.seen & (tokens != END) if length else level.seen
+                shorter, target = states, np.where(goes_on, states, target)
+            is_arc = grams.at_firsts(np.ones(len(grams.keys), bool))
+            at = np.flatnonzero(is_arc & level.seen if length else is_arc)
+            codes = source[at].astype(np.int64) * labels + tokens[at]
+            arcs.append((codes, np.log10(level.probability[at]), target[at]))
         codes, *arc_columns = map(np.concatenate, zip(*arcs))
         failure_columns = map(np.concatenate, zip(*failures))
         return cls(labels, len(levels) - 1, pd.Index(codes), *arc_columns, *failure_columns)

@@ -13,33 +13,43 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from loadloom.llm.grouping import Groups
+
 END = 0
 # Upper case, so that no word of a lower-cased text equals it.
 END_WORD = "END"
+NO_GRAM = 0
+# An odd number with evenly spread bits: 2 ** 64 divided by the golden ratio.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Grams(NamedTuple):
-    """The distinct n-grams of one order.
-
-    ``keys`` are their sorted hashes, and ``position`` is a token at which each ends. ``at`` tells
-    for each token which n-gram ends there, or -1 where the text is too young for one.
-    """
+class WordGroups(NamedTuple):
+    """Tokens grouped by word. Acts like :class:`Groups`, but needs no sort of the tokens."""
 
     keys: np.ndarray
-    position: np.ndarray
-    at: np.ndarray
+    by_key: np.ndarray
+    tokens: np.ndarray
+
+    def firsts(self) -> np.ndarray:
+        first = np.full(len(self.keys), len(self.tokens))
+        np.minimum.at(first, self.tokens, np.arange(len(self.tokens)))
+        return first[self.by_key]
+
+    def arranged(self, values: np.ndarray) -> np.ndarray:
+        return values
 
-    def contexts(self, shorter: "Grams") -> np.ndarray:
-        """Each n-gram without its last word, as an index into the next lower order."""
-        return shorter.at[self.position - 1]
+    def sums(self, arranged: np.ndarray) -> np.ndarray:
+        return np.bincount(self.tokens, arranged).astype(np.int64)[self.by_key]
 
-    def suffixes(self, shorter: "Grams") -> np.ndarray:
-        """Each n-gram without its first word, as an index into the next lower order."""
-        return shorter.at[self.position]
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        by_word = np.empty_like(values)
+        by_word[self.by_key] = values
+        return by_word.take(self.tokens)
 
-    def occurrences(self, chosen: np.ndarray) -> np.ndarray:
-        """Count each n-gram at the ``chosen`` tokens."""
-        return np.bincount(self.at[chosen & (self.at >= 0)], minlength=len(self.keys))
+    def at_firsts(self, values: np.ndarray) -> np.ndarray:
+        placed = np.zeros(len(self.tokens), values.dtype)
+        placed[self.firsts()] = values
+        return placed
 
 
 @dataclass(frozen=True)
@@ -58,56 +68,43 @@ class TokenBlock:
         spellings = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         words = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         tokens = encoded.indices.to_numpy()
-        frequency = np.bincount(tokens)
-        frequency[tokens[-1]] = len(tokens)
-        order = np.lexsort((words, -frequency))
-        return cls(words[order], _inverse(order)[tokens])
+        rarity = (64 - np.log2(np.bincount(tokens))).astype(np.uint8)
+        rarity[tokens[-1]] = 0
+        by_key = Groups.of(words).order
+        order = by_key[np.argsort(rarity[by_key], kind="stable")]
+        numbers = np.empty(len(order), np.int32)
+        numbers[order] = np.arange(len(order))
+        return cls(words[order], numbers.take(tokens))
 
     def lengths(self) -> np.ndarray:
         """The number of tokens of each text, its end included."""
         return np.diff(np.flatnonzero(self.tokens == END), prepend=-1)
 
-    def places(self) -> np.ndarray:
-        """The place of each token in its text, from 0."""
+    def at_place(self, place: int) -> np.ndarray:
+        """Find the token at this place, from 0, of each text that has one."""
         lengths = self.lengths()
-        return np.arange(len(self.tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        return (np.cumsum(lengths) - lengths + place)[(place >= 0) & (place < lengths)]
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per token within each text."""
         lengths = self.lengths()
         return np.add.reduceat(values, np.cumsum(lengths) - lengths)
 
-    def hashes(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return the tokens at which an n-gram of this order ends, and its hash at each."""
-        hashes = words = self.words[self.tokens]
+    def hashes(self, order: int) -> np.ndarray:
+        """Hash the n-gram that ends at each token; :data:`NO_GRAM` where the text is too young."""
+        hashes = words = self.words.take(self.tokens)
         for _ in range(order - 1):
-            hashes = _scrambled(np.roll(hashes, 1)) ^ words
-        positions = np.flatnonzero(self.places() >= order - 2)
-        return positions, hashes[positions]
-
-    def grams(self, order: int) -> Grams:
-        """Find the distinct n-grams of this order."""
-        if order == 1:
-            by_hash = np.argsort(self.words)
-            positions = np.arange(len(self.tokens))
-            keys, numbers = self.words[by_hash], _inverse(by_hash)[self.tokens]
-        else:
-            positions, hashes = self.hashes(order)
-            keys, numbers = np.unique(hashes, return_inverse=True)
-        position, at = np.empty(len(keys), np.int32), np.full(len(self.tokens), -1, np.int32)
-        position[numbers], at[positions] = positions, numbers
-        return Grams(keys, position, at)
-
-
-def _inverse(permutation: np.ndarray) -> np.ndarray:
-    inverse = np.empty(len(permutation), np.int32)
-    inverse[permutation] = np.arange(len(permutation))
-    return inverse
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    """Mix the bits in place, with the shifts and factors of the SplitMix64 generator."""
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(factor)
-    return values ^ values >> np.uint64(31)
+            hashes = np.roll(hashes, 1)
+            hashes *= _MIXER
+            hashes.byteswap(inplace=True)
+            hashes ^= words
+        for place in range(order - 2):
+            hashes[self.at_place(place)] = NO_GRAM
+        return hashes
+
+    def grams(self, order: int) -> Groups | WordGroups:
+        """Group the tokens by the n-gram of this order that ends at them."""
+        if order > 1:
+            return Groups.of(self.hashes(order))
+        by_key = Groups.of(self.words).order
+        return WordGroups(self.words[by_key], by_key, self.tokens)

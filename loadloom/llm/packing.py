@@ -22,23 +22,25 @@ def spark_schema(schema: pa.Schema) -> StructType:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers. Bytes of equal significance are coded together, as they are alike."""
-    wide = np.ascontiguousarray(values).astype("<u8", copy=False)
+    """Compress counts or 64-bit numbers, coding the bytes of equal significance together."""
+    wide = np.ascontiguousarray(values).view(f"<u{values.itemsize}")
     width = max(1, (int(wide.max(initial=0)).bit_length() + 7) // 8)
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(wide))
     parts = [bytes([width])]
-    for plane in wide.view(np.uint8).reshape(-1, 8).T[:width]:
-        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    for significance in reversed(range(width)):
+        plane = (wide >> 8 * significance).astype(np.uint8)
+        parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(cell: bytes) -> np.ndarray:
     """Undo :func:`pack`, giving signed 64-bit numbers."""
     planes = np.frombuffer(zstandard.decompress(cell[1:]), np.uint8).reshape(cell[0], -1)
-    wide = np.zeros((planes.shape[1], 8), np.uint8)
-    for significance, plane in enumerate(planes):
-        wide[:, significance] = plane
-    return wide.view("<i8").ravel()
+    wide = planes[0].astype(np.int64)
+    for plane in planes[1:]:
+        wide <<= 8
+        wide |= plane
+    return wide
 
 
 def pack_rising(values: np.ndarray) -> bytes:

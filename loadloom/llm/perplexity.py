@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.corpus import ROW, materialize_and_release, replicate, text_or_empty
+from loadloom.llm.grouping import Groups
 from loadloom.llm.kneser_ney import BLOCK_BYTES, Level, smooth_corpus
 from loadloom.llm.ngrams import TokenBlock
 from loadloom.llm.packing import pack, pack_rising, spark_schema, text_slices, unpack, unpack_rising
@@ -107,15 +108,13 @@ def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes:
 
 def _terms(levels: list[Level], unknown: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per order: what an n-gram gains over backing off, and what backing off from it will cost."""
-    for shorter, level in zip([None, *levels], levels):
-        terms = np.log10(level.probability * level.backoff)
-        if shorter is None:
-            terms -= unknown
-        else:
-            terms -= np.log10(shorter.backoff[level.grams.contexts(shorter.grams)])
-            terms -= np.log10(shorter.probability[level.grams.suffixes(shorter.grams)])
-        mine = level.owned & level.seen
-        yield level.grams.keys[mine], np.rint(terms[mine] / TERM_UNIT).astype("<i4")
+    backed_off = 10**unknown
+    for level in levels:
+        keys, at = level.grams.keys[level.owned], level.grams.firsts()[level.owned]
+        keys, at = keys[level.seen[at]], at[level.seen[at]]
+        terms = np.log10((level.probability * level.backoff / backed_off)[at])
+        yield keys, np.rint(terms / TERM_UNIT).astype("<i4")
+        backed_off = np.roll(level.backoff, 1) * level.probability
 
 
 def _shard_spans(sorted_keys: np.ndarray, shard_bits: int) -> list[slice]:
@@ -157,16 +156,17 @@ def _postings(texts: pa.RecordBatch, known: np.ndarray, order: int, bits: int) -
         for shard in range(1 << bits)
     ]
     for n in range(1, order + 1):
-        positions, hashes = block.hashes(n)
+        hashes = block.hashes(n)
         word, probe = _filter_probes(hashes)
-        likely = np.flatnonzero(known[word] & probe == probe)
-        likely = likely[np.argsort(hashes[likely], kind="stable")]
-        hashes, owners = hashes[likely], text_of_token[positions[likely]]
-        for shard, span in zip(shards, _shard_spans(hashes, bits)):
-            keys, counts = np.unique(hashes[span], return_counts=True)
-            shard["keys"].append(pack_rising(keys))
-            shard["counts"].append(pack(counts))
-            shard["texts"].append(pack(np.diff(owners[span], prepend=0) % len(lengths)))
+        likely = np.flatnonzero(known.take(word) & probe == probe)
+        grams = Groups.of(hashes.take(likely))
+        counts, bounds = grams.sizes(), np.append(grams.starts, len(likely))
+        owners = grams.arranged(text_of_token.take(likely)).astype(np.int32)
+        for shard, span in zip(shards, _shard_spans(grams.keys, bits)):
+            steps = np.diff(owners[bounds[span.start] : bounds[span.stop]], prepend=0)
+            shard["keys"].append(pack_rising(grams.keys[span]))
+            shard["counts"].append(pack(counts[span]))
+            shard["texts"].append(pack(steps % len(lengths)))
     return pa.RecordBatch.from_pylist(shards, POSTINGS)
 
 
