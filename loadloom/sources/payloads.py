@@ -5,6 +5,7 @@ shape. Other responses give no records at all and are listed by :func:`failed_re
 good response each element is read on its own, so a bad field costs only that field.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from loadloom.schemas import MEASURE_NAMES, POLL_MEASURES, REGISTER_NAMES, TABLE
 ITEM_SCHEMAS = {
     "hourly": f"startTime string, endTime string, {doubles(REGISTER_NAMES)}",
     "minute": f"time string, {doubles(MEASURE_NAMES)}",
-    "weather": "referenceTime string, observations array<string>",
+    "weather": "referenceTime string",
     "unit_energy": "Start string, Value double",
     "listing": (
         "unit_id string, name string, links struct<drilldown: struct<href: string>>, "
@@ -35,21 +36,19 @@ FAILURE_SCHEMA = (
     "range_end timestamp, fetched_at timestamp, http_status int, reason string"
 )
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_items() -> Column:
     """The elements of a good response as JSON texts; null for any other response."""
-    return F.when(
-        F.col("http_status") == 200,
-        F.when(F.col("feed") == "weather", _body("struct<data: array<string>>")["data"]).otherwise(
-            _body("array<string>")
-        ),
-    )
+
+    def elements(payload: Column) -> Column:
+        return F.when(
+            F.col("feed") == "weather",
+            _whole_value(payload, "struct<data: array<string>>", '{"data":["%s"]}')["data"],
+        ).otherwise(_whole_value(payload, "array<string>", '["%s"]'))
+
+    return F.when(F.col("http_status") == 200, _without_strings(elements, F.col("payload")))
 
 
 def failed_responses(responses: DataFrame, *feeds: str) -> DataFrame:
@@ -108,7 +107,12 @@ def poll_records(responses: DataFrame) -> DataFrame:
 
 def weather_records(responses: DataFrame) -> DataFrame:
     """One temperature per element of the weather feed: that of its first observation."""
-    first_observation = F.from_json(F.get("observations", 0), "value double", _STRICT_JSON)
+
+    def observations(item: Column) -> Column:
+        return F.from_json(item, "observations array<string>", _STRICT_JSON)["observations"]
+
+    first = F.get(_without_strings(observations, F.col("item")), 0)
+    first_observation = F.from_json(first, "value double", _STRICT_JSON)
     return _items(responses, "weather").select(
         *RECENCY,
         F.col("source_key").alias("station_id"),
@@ -142,23 +146,33 @@ def listing_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def _body(body_type: str) -> Column:
-    """Parse the payload as ``body_type``, or give null.
+def _whole_value(text: Column, value_type: str, seal_format: str) -> Column:
+    """Parse ``text`` if it is exactly one JSON value of ``value_type``, or give null.
 
-    Spark stops reading after the first JSON value. The payload is therefore put in an envelope
-    whose last field is only reached if nothing is missing from the body or trails it.
+    Spark stops reading after the first JSON value. The text is therefore put in an array, before a
+    seal of the same type that holds its own hash. It is whole only if the seal comes second.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), "payload", F.lit(',"complete":true}')),
-        f"body {body_type}, complete boolean, damaged string",
-        _STRICT_JSON,
-    )
+    seal = F.format_string(seal_format, F.xxhash64(text))
+    pair = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+
+    def if_sealed(parsed: Column) -> Column:
+        return F.when(F.to_json(F.get(parsed, 1)) == seal, F.get(parsed, 0))
+
+    # Passing the pair through a lambda parses it once, however the optimizer moves filters.
+    parsed = F.from_json(pair, f"array<{value_type}>", _STRICT_JSON)
+    return F.transform(F.array(parsed), if_sealed)[0]
 
-    def if_intact(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & parsed["damaged"].isNull(), parsed["body"])
 
-    # Passing the envelope through a lambda parses it once, however the optimizer moves filters.
-    return F.transform(F.array(envelope), if_intact)[0]
+def _without_strings(elements: Callable[[Column], Column], text: Column) -> Column:
+    """Take the ``elements`` of a JSON text, with null for a string that spells out an object.
+
+    Such a string needs escaped quotes. Once all escapes are struck out, it has no quote left.
+    """
+    unescaped = elements(F.regexp_replace(text, r"\\.", "x"))
+    checked = F.zip_with(
+        elements(text), unescaped, lambda element, plain: F.when(plain.contains('"'), element)
+    )
+    return F.when(text.contains("\\"), checked).otherwise(elements(text))
 
 
 def _items(responses: DataFrame, feed: str) -> DataFrame:
@@ -168,7 +182,7 @@ def _items(responses: DataFrame, feed: str) -> DataFrame:
         "source_key",
         F.posexplode(payload_items()).alias("item_index", "item"),
     )
-    return texts.select(*RECENCY, "source_key", _fields(feed))
+    return texts.select(*RECENCY, "source_key", "item", _fields(feed))
 
 
 def _fields(feed: str) -> Column:
