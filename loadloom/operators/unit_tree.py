@@ -4,14 +4,14 @@ A *listing* is the rows that share a ``parent_id``. An item's drill-down link na
 below it. Links may form cycles, and one listing may be reached in several ways.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.plans.ordered import top_rows, with_row_number
-from loadloom.plans.skew import broadcast_if_small
+from loadloom.plans.skew import PIECE, broadcast_if_small, piece_count
 from loadloom.plans.workspace import materialize
 
 BUILDING_PREFIX = "bld-"
@@ -19,6 +19,7 @@ BUILDING_PREFIX = "bld-"
 LEVELS_PER_JOB = 4
 
 _ITEM = ["parent_id", "list_position"]
+_LISTING = ["root_id", "parent_id"]
 
 
 def unit_descendants(listings: DataFrame, roots: Collection[str] | None = None) -> DataFrame:
@@ -39,8 +40,14 @@ def unit_descendants(listings: DataFrame, roots: Collection[str] | None = None)
 
 
 def distinct_units(listings: DataFrame, roots: Collection[str] | None = None) -> DataFrame:
-    """List each root's units once, with the name and ``datasources`` of their first visit."""
-    first = top_rows(_walk(listings, roots), ["root_id", "unit_id"], ["positions"], 1, "_rank")
+    """List each root's units once, with the name and ``datasources`` of their first visit.
+
+    Only the first way to each listing is followed, so the work does not grow with the number of
+    ways, which can double with every level.
+    """
+    items = _items(listings)
+    visits = _opener(items)(_first_arrivals(items, roots))
+    first = top_rows(visits, ["root_id", "unit_id"], ["positions"], 1, "_rank")
     details = listings.select(*_ITEM, "unit_name", "datasources")
     return first.join(details, _ITEM).select("root_id", "unit_id", "unit_name", "datasources")
 
@@ -51,41 +58,78 @@ def listing_below() -> Column:
     return F.when((target != "") & (target != F.col("unit_id")), target)
 
 
-def _walk(listings: DataFrame, roots: Collection[str] | None) -> DataFrame:
-    """Visit all items below the roots, a level at a time for all roots together, to any depth.
+def _items(listings: DataFrame) -> DataFrame:
+    return listings.select(*_ITEM, "unit_id", listing_below().alias("below"))
 
-    A visit carries the ``positions`` of the items that led to it. Sorting by them gives the
-    depth-first order, although the walk itself is breadth first.
+
+def _at_roots(items: DataFrame, roots: Collection[str] | None) -> DataFrame:
+    """Arrive at each root.
+
+    An *arrival* at a listing carries the ``trail`` of listings and the ``positions`` of the items
+    that led there. Sorting by these gives the depth-first order, although walks are breadth first.
     """
-    items = listings.select(*_ITEM, "unit_id", listing_below().alias("below"))
     parent = F.col("parent_id")
     is_root = parent.startswith(BUILDING_PREFIX) if roots is None else parent.isin(list(roots))
-    level = items.where(is_root).withColumns(
-        {"root_id": parent, "trail": F.array(parent), "positions": F.array("list_position")}
+    start = {"root_id": parent, "trail": F.array(parent), "positions": F.array().cast("array<int>")}
+    return items.where(is_root).select(parent).distinct().withColumns(start)
+
+
+def _opener(items: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Return the step from arrivals to the visits of their items. Long listings are split."""
+    pieces = piece_count(items, ["parent_id"])
+    items = broadcast_if_small(items.withColumn(PIECE, F.pmod("list_position", pieces)))
+
+    def visits(arrivals: DataFrame) -> DataFrame:
+        spread = arrivals.withColumn(PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        opened = spread.join(items, ["parent_id", PIECE]).drop(PIECE)
+        return opened.withColumn("positions", F.concat("positions", F.array("list_position")))
+
+    return visits
+
+
+def _arrivals_below(visits: DataFrame) -> DataFrame:
+    """Follow the links of ``visits``, except to listings on the ``trail`` that led there."""
+    return visits.where(~F.array_contains("trail", F.col("below"))).select(
+        "root_id",
+        F.col("below").alias("parent_id"),
+        F.concat("trail", F.array("below")).alias("trail"),
+        "positions",
     )
-    items = broadcast_if_small(items)
 
-    saved, levels, depth = [], [level], 1
-    while True:
+
+def _walk(listings: DataFrame, roots: Collection[str] | None) -> DataFrame:
+    """Visit all items below the roots in every way, a level at a time for all roots together."""
+    items = _items(listings)
+    open_listings, arrivals, saved = _opener(items), _at_roots(items, roots), []
+    while not saved or not arrivals.isEmpty():
+        levels = []
         for _ in range(LEVELS_PER_JOB):
-            level = _descend(level, items)
-            levels.append(level)
-        depth += LEVELS_PER_JOB
+            levels.append(open_listings(arrivals))
+            arrivals = _arrivals_below(levels[-1])
         visits = reduce(DataFrame.unionByName, levels)
         saved.append(materialize(visits.repartition("root_id", "positions")))
-        level, levels = saved[-1].where(F.size("positions") == depth), []
-        if level.isEmpty():
-            return reduce(DataFrame.unionByName, saved).drop("below", "trail")
+        deepest = F.size("positions") == len(saved) * LEVELS_PER_JOB
+        arrivals = _arrivals_below(saved[-1].where(deepest))
+    return reduce(DataFrame.unionByName, saved).drop("below", "trail")
 
 
-def _descend(visits: DataFrame, items: DataFrame) -> DataFrame:
-    """Visit the listings below ``visits``, except those already on the ``trail`` that led there."""
-    open_links = visits.where(~F.array_contains("trail", F.col("below"))).select(
-        "root_id", F.col("below").alias("parent_id"), "trail", "positions"
-    )
-    return open_links.join(items, "parent_id").withColumns(
-        {
-            "trail": F.concat("trail", F.array("parent_id")),
-            "positions": F.concat("positions", F.array("list_position")),
-        }
-    )
+def _first_arrivals(items: DataFrame, roots: Collection[str] | None) -> DataFrame:
+    """Find each root's earliest arrival at every listing below it, to any depth.
+
+    The earliest arrival at a listing continues the earliest one at the listing before. So it is
+    enough to keep the best arrival so far, and to go on from it whenever it has improved.
+    """
+
+    def earliest(arrivals: DataFrame) -> DataFrame:
+        return top_rows(arrivals, _LISTING, ["positions"], 1, "_rank").drop("_rank")
+
+    open_links = _opener(items.where(F.col("below").isNotNull()))
+    best = improved = _at_roots(items, roots)
+    depth = 0
+    while not depth or not improved.isEmpty():
+        for _ in range(LEVELS_PER_JOB):
+            improved = earliest(_arrivals_below(open_links(improved)))
+            best = best.unionByName(improved)
+        best, depth = materialize(earliest(best)), depth + LEVELS_PER_JOB
+        improved = best.where(F.size("positions") == depth)
+    return best

@@ -57,6 +57,11 @@ def by_group_size(
     return ordinary(df.where(~is_crowded)).unionByName(crowded(df.where(is_crowded)))
 
 
+def piece_count(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces to cut a key's rows in ``df``; can be used on any table with the keys."""
+    return F.when(F.xxhash64(*keys).isin(_crowded_hashes(df, keys)), shuffle_tasks(df)).otherwise(1)
+
+
 def in_pieces(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut the rows into similar-sized pieces that follow ``order``, numbered in :data:`PIECE`.
 
