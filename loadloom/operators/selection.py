@@ -9,7 +9,8 @@ from pyspark.sql.types import TimestampNTZType
 
 from loadloom.functions.numbers import without_nans
 from loadloom.functions.times import DAY, WEEK, as_datetime, as_utc, instant, wall_clock
-from loadloom.plans.ordered import top_rows
+from loadloom.plans.ordered import top_rows, winning_rows
+from loadloom.plans.skew import lookup_join
 from loadloom.plans.skew import lookup_join
 from loadloom.schemas import HOURLY_LOAD, MINUTE_POWER, SeriesColumns
 
@@ -67,7 +68,15 @@ def latest_readings(
     return latest.select(series.key, "recency_rank", series.time, series.value)
 
 
-def append_readings(lookback: DataFrame, current: DataFrame) -> DataFrame:
-    """Extend a history by current rows; a current row that it holds already counts once."""
+def append_readings(
+    lookback: DataFrame, current: DataFrame, series: SeriesColumns = HOURLY_LOAD
+) -> DataFrame:
+    """Extend a history by current rows, each of which replaces all rows of its meter and time.
+
+    Of several current rows for one meter and time, that with the greatest values counts.
+    """
+    moment = [series.key, series.time]
     lookback, current = without_nans(lookback), without_nans(current.select(*lookback.columns))
-    return lookback.unionByName(current.exceptAll(lookback))
+    others = current.drop(*series.names).columns
+    current = winning_rows(current, moment, [series.value, *others])
+    return lookup_join(lookback, current.select(*moment), moment, "left_anti").unionByName(current)
