@@ -35,7 +35,9 @@ def power_factors(readings: DataFrame, series: SeriesColumns = MINUTE_POWER) ->
 
 def meter_load_report(readings: DataFrame, series: SeriesColumns = MINUTE_POWER) -> DataFrame:
     """Report each meter's coverage, load levels, usual peak hours and outlier totals."""
-    flagged = with_change_flags(with_rolling_flags(readings, series=series), key=series.key)
+    needed = [*series.names, "is_mild", "is_extreme", "power_change"]
+    rolling = with_rolling_flags(readings, series=series).select(*needed)
+    flagged = with_change_flags(rolling, key=series.key)
     outliers = {
         "mild_count": F.count_if("is_mild"),
         "extreme_count": F.count_if("is_extreme"),

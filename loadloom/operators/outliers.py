@@ -98,9 +98,10 @@ def with_change_flags(
     """Add flags for changes above the meter's exact quantile to :func:`with_rolling_flags`.
 
     ``is_rapid_increase`` compares the signed change with ``increase_threshold``, and
-    ``is_rapid_change`` its size with ``change_threshold``.
+    ``is_rapid_change`` its size with ``change_threshold``. The rows are stored, so that their
+    window runs once; pass only the columns that are needed.
     """
-    change = "power_change"
+    change, flagged = "power_change", materialize(flagged)
     signed = value_counts(flagged, [key], change).withColumn("kind", F.lit("increase_threshold"))
     unsigned = signed.withColumns({change: F.abs(change), "kind": F.lit("change_threshold")})
     thresholds = (
@@ -121,7 +122,7 @@ def estimated_change_thresholds(
     flagged: DataFrame, level: float = RAPID_LEVEL, key: str = MINUTE_POWER.key
 ) -> DataFrame:
     """Estimate each meter's rapid-change threshold by a sketch; count exactly what lies above."""
-    changes = flagged.select(key, F.abs("power_change").alias("size")).dropna()
+    changes = materialize(flagged.select(key, F.abs("power_change").alias("size")).dropna())
     estimates = changes.groupBy(key).agg(
         F.percentile_approx("size", level, SKETCH_ACCURACY).alias("estimate")
     )

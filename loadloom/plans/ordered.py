@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.functions.columns import ColumnOrName
-from loadloom.plans.skew import PIECE, by_group_size, in_even_pieces, in_pieces
+from loadloom.plans.skew import PIECE, by_group_size, in_even_pieces, in_pieces, shuffle_tasks
 
 _PERIOD = "_period"
 _BORROWED = "_borrowed"
@@ -59,15 +59,20 @@ def with_lookback(
     blocks = by_group_size(
         df.withColumn(_PERIOD, period),
         [key, _PERIOD],
-        ordinary=lambda part: part.withColumn(PIECE, F.lit(0)),
+        # Zero, but not as a literal, which the optimizer would fold into the partitioning.
+        ordinary=lambda part: part.withColumn(PIECE, F.col(_PERIOD).isNull().cast("int")),
         crowded=lambda part: in_even_pieces(part, [key, *ascending]),
     )
-    borrowed = _rows_before_blocks(blocks, key, order, rows).withColumn(_BORROWED, F.lit(True))
+    # The tails are read from the blocks' own exchange, and are then dealt out in the same way, so
+    # that the window over both needs no further one.
+    dealing = shuffle_tasks(df), key, _PERIOD, PIECE
+    blocks = blocks.repartition(*dealing)
+    borrowed = _rows_before_blocks(blocks, key, order, rows).repartition(*dealing)
     block = Window.partitionBy(*hash_first([key, _PERIOD, PIECE]))
     window = block.orderBy(*ascending, F.desc(_BORROWED))
     return (
         blocks.withColumn(_BORROWED, F.lit(False))
-        .unionByName(borrowed)
+        .unionByName(borrowed.withColumn(_BORROWED, F.lit(True)))
         .withColumns(dict(columns(window)))
         .where(~F.col(_BORROWED))
         .drop(_PERIOD, PIECE, _BORROWED)

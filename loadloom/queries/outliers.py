@@ -21,7 +21,7 @@ def tiered_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def rapid_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Flag steps above the meter's 99th percentile, as signed increases and as absolute changes."""
-    flagged = outliers.with_change_flags(_flagged(spark, folder))
+    flagged = _with_change_flags(spark, folder)
     return flagged.where("is_rapid_increase OR is_rapid_change").select(
         *MINUTE_POWER.names,
         "power_change",
@@ -44,7 +44,8 @@ def daily_top_percentile(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count and share all outlier flags per meter: overall, by hour, by day type and by both."""
-    return outliers.outlier_counts(outliers.with_change_flags(_flagged(spark, folder)))
+    flagged = _with_change_flags(spark, folder, "is_sigma_outlier", "is_mild", "is_extreme")
+    return outliers.outlier_counts(flagged)
 
 
 def top_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +55,8 @@ def top_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def _flagged(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.with_rolling_flags(read_table(spark, folder, "minute_readings"))
+
+
+def _with_change_flags(spark: SparkSession, folder: str, *flags: str) -> DataFrame:
+    needed = _flagged(spark, folder).select(*MINUTE_POWER.names, "power_change", *flags)
+    return outliers.with_change_flags(needed)

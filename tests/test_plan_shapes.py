@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from loadloom.operators.outliers import with_rolling_flags
 from loadloom.queries import buildings, collection, daily, load, outliers, peaks, readings
+from loadloom.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -45,3 +47,19 @@ def test_only_the_needed_columns_are_read(spark, tiny_folder):
 def test_top_rows_are_limited_before_the_shuffle(spark, tiny_folder):
     plan = physical_plan(readings.latest_readings(spark, tiny_folder))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_the_minute_window_scans_and_shuffles_the_readings_once(spark, tiny_folder):
+    flagged = with_rolling_flags(read_table(spark, tiny_folder, "minute_readings"))
+    flagged.toArrow()
+    final_plan = physical_plan(flagged).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan parquet") == 1
+    # The other two exchanges carry only the last rows of each block.
+    assert len(re.findall(r"- Exchange\b", final_plan)) == 3
+
+
+@pytest.mark.parametrize(
+    "query", [outliers.rapid_changes, outliers.approx_change_thresholds, outliers.outlier_counts]
+)
+def test_thresholds_and_flags_share_one_stored_window(spark, tiny_folder, query):
+    assert "FileScan parquet" not in physical_plan(query(spark, tiny_folder))
