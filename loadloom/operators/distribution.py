@@ -9,12 +9,15 @@ from loadloom.functions.numbers import deviation, percentage
 from loadloom.functions.times import floor_div
 from loadloom.plans.ordered import with_total_before
 from loadloom.plans.quantiles import exact_quantiles
-from loadloom.plans.skew import explode_range, lookup_join, shuffle_tasks
+from loadloom.plans.skew import explode_range, lookup_join
 from loadloom.schemas import MINUTE_POWER, SeriesColumns
 
 QUARTILES = {"p25_power": 0.25, "p50_power": 0.5, "p75_power": 0.75}
 # Estimated quantiles are off by at most one in this many ranks.
 SKETCH_ACCURACY = 4000
+# A KLL sketch of this size is within 0.02% of rank 99 times in 100, however often it is merged.
+KLL_SIZE = 16_384
+SKETCHES_PER_MERGE = 1_000
 
 
 def meter_statistics(readings: DataFrame, series: SeriesColumns = MINUTE_POWER) -> DataFrame:
@@ -68,11 +71,10 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Estimate each meter's power percentiles in one pass, from a sketch of all its readings."""
     key, _, value = series.names
-    sketch = F.percentile_approx(value, [p / 100 for p in percent_levels], SKETCH_ACCURACY)
+    estimates = _quantiles([percent / 100 for percent in percent_levels])
     return (
-        _for_sketching(series.points(readings))
-        .groupBy(key)
-        .agg(F.count(value).alias("power_count"), sketch.alias("estimates"))
+        _sketches(series.points(readings), [key], value)
+        .withColumn("estimates", estimates)
         .select(key, "power_count", F.posexplode("estimates").alias("index", "power_estimate"))
         .withColumn("percent_level", F.get(F.lit(list(percent_levels)), "index"))
         .select(key, "percent_level", "power_count", "power_estimate")
@@ -83,17 +85,38 @@ def estimated_fleet_duration_curve(
     readings: DataFrame, series: SeriesColumns = MINUTE_POWER
 ) -> DataFrame:
     """Estimate the power exceeded by 0%, 1% … 100% of all readings; the two ends are exact."""
-    value = series.value
-    inner = F.percentile_approx(value, [1 - p / 100 for p in range(1, 100)], SKETCH_ACCURACY)
-    curve = F.concat(F.array(F.max(value)), inner, F.array(F.min(value)))
+    inner = _quantiles([1 - percent / 100 for percent in range(1, 100)])
     return (
-        _for_sketching(series.points(readings))
-        .agg(F.count(value).alias("power_count"), curve.alias("curve"))
+        _sketches(series.points(readings), [], series.value)
+        .withColumn("curve", F.concat(F.array("highest"), inner, F.array("lowest")))
         .select("power_count", F.posexplode("curve").alias("time_percentage", "power_estimate"))
         .select("time_percentage", "power_count", "power_estimate")
     )
 
 
-def _for_sketching(points: DataFrame) -> DataFrame:
-    """One task merges all sketches of a group, so make one per shuffle task, not one per split."""
-    return points.coalesce(shuffle_tasks(points))
+def _sketches(points: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Sketch each split in its own task, then merge in two levels so that no task merges many."""
+    bundle = floor_div(F.spark_partition_id(), SKETCHES_PER_MERGE)
+    merged = (
+        points.where(F.col(value).isNotNull())
+        .withColumn("_bundle", bundle)
+        .groupBy(*keys, "_bundle")
+        .agg(
+            F.count("*").alias("power_count"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+            F.kll_sketch_agg_double(value, KLL_SIZE).alias("sketch"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.sum("power_count").alias("power_count"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"),
+        )
+    )
+    return merged.where(F.col("power_count") > 0)
+
+
+def _quantiles(levels: list[float]) -> Column:
+    return F.kll_sketch_get_quantile_double("sketch", F.lit(levels))
