@@ -78,10 +78,7 @@ def assign_intervals(
     readings: DataFrame, intervals: DataFrame, series: SeriesColumns = HOURLY_LOAD
 ) -> DataFrame:
     """Add the columns of the interval that holds each reading's UTC hour; drop other readings."""
-    hours = F.explode(F.sequence("start_hour", F.col("end_hour") - 1))
-    return lookup_join(
-        readings.withColumn("_hour", utc_hour(series.time)),
-        intervals.withColumn("_hour", hours),
-        [series.key, "_hour"],
-        "inner",
-    ).drop("_hour")
+    hour = F.col("_hour")
+    holds = (F.col("start_hour") <= hour) & (hour < F.col("end_hour"))
+    timed = readings.withColumn("_hour", utc_hour(series.time))
+    return lookup_join(timed, intervals, [series.key], "inner", holds).drop("_hour")
