@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import without_nans
+from loadloom.functions.times import utc_date
 from loadloom.plans.ordered import winning_rows
 from loadloom.schemas import TABLE_SCHEMAS
+from loadloom.sources.dated import DatedTable
 from loadloom.sources.payloads import RECENCY, RECENCY_SCHEMA
 from loadloom.sources.tables import empty_table
-from loadloom.sources.versioned import AppendTable, UpsertTable
+from loadloom.sources.versioned import AppendTable
 
 PERIOD = ["meter_id", "start_time"]
 _RECORD_SCHEMA = f"{TABLE_SCHEMAS['hourly_readings']}, {RECENCY_SCHEMA}"
 
 
+def newest_records(fetched: DataFrame) -> DataFrame:
+    """Keep the most recently fetched record of each meter and period start."""
+    return winning_rows(fetched.dropna(subset=PERIOD), PERIOD, RECENCY)
+
+
 class HourlyHistory:
     """Keeps the history in ``folder``, and beside it the records that have no start time.
 
@@ -23,8 +30,12 @@ class HourlyHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.records = UpsertTable(
-            spark, f"{folder}/records", f"{_RECORD_SCHEMA}, merge_action string", PERIOD
+        self.records = DatedTable(
+            spark,
+            f"{folder}/records",
+            f"{_RECORD_SCHEMA}, merge_action string",
+            PERIOD,
+            utc_date("start_time"),
         )
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", _RECORD_SCHEMA)
 
@@ -48,21 +59,18 @@ class HourlyHistory:
         """Upsert fetched records: they beat loaded ones, and the most recent fetch wins.
 
         ``merge_action`` tells whether a record was ``inserted`` or ``updated`` an existing one.
-        Only the stretch of the history that the fetched records cover is compared with them.
+        Only the dates on which fetched records start are read and rewritten.
         """
         item = ["response_id", "item_index"]
         timeless = fetched.where(F.col("start_time").isNull())
         unseen = timeless.join(self.quarantine.read(), item, "left_anti")
         self.quarantine.append(unseen, self.quarantine.next_version())
 
-        start = F.unix_micros("start_time")
-        ends = fetched.agg(F.min(start), F.max(start)).first()
-        in_reach = F.col("start_time").between(*[F.timestamp_micros(F.lit(end)) for end in ends])
-        stored = self.records.read().where(in_reach)
+        stored = self.records.read(dates_of=fetched)
         current = stored.select(*PERIOD, F.struct(*RECENCY).alias("current"))
         is_new = F.col("current").isNull()
         changes = (
-            winning_rows(fetched.dropna(subset=PERIOD), PERIOD, RECENCY)
+            newest_records(fetched)
             .join(current, PERIOD, "left")
             .where(is_new | (F.struct(*RECENCY) > F.col("current")))
             .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))

@@ -5,7 +5,7 @@ Both readers give one row per non-empty data ``line`` with its ``file_id``, ``fi
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.columns import ColumnOrName
 from loadloom.functions.text import parse_instant, parse_number, split_lines
-from loadloom.plans.skew import lookup_join
+from loadloom.plans.skew import explode_range, lookup_join
 from loadloom.schemas import MEASURE_NAMES
 
 
@@ -26,6 +26,19 @@ class ExportFormat:
     time: str = "time"
     measures: Mapping[str, str] = field(default_factory=MEASURE_NAMES.copy)
 
+    @classmethod
+    def keeping(
+        cls, keep: Sequence[str] | None, rename: Mapping[str, str] | None, sep: str = ";"
+    ) -> "ExportFormat":
+        """Keep these raw measures, by default the standard ten, besides time and meter.
+
+        A measure gets its name in ``rename``, else its standard name, else it keeps its own.
+        """
+        names = {**MEASURE_NAMES, **(rename or {})}
+        chosen = MEASURE_NAMES if keep is None else keep
+        measures = [raw for raw in chosen if raw not in (cls.meter, cls.time)]
+        return cls(sep, measures={raw: names.get(raw, raw) for raw in measures})
+
     @property
     def wanted(self) -> list[str]:
         """The raw columns to keep."""
@@ -58,7 +71,8 @@ def lines_of_folder(
 ) -> DataFrame:
     """Read the exports in a folder line by line, so that a large file is shared among tasks.
 
-    ``file_id`` is a hash of the file's path. A header that is repeated further down is skipped.
+    ``file_id`` is a hash of the file's path. Only its first line is the header; the same text
+    further down is a data line.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -72,11 +86,13 @@ def lines_of_folder(
         .agg(F.min_by("line", "read_order").alias("header"))
         .withColumn("layout", export.layout("header"))
     )
-    return (
-        lookup_join(lines, headers, ["file_name"])
-        .where((F.col("line") != F.col("header")) & (F.col("line") != ""))
-        .select(F.xxhash64("file_name").alias("file_id"), "file_name", "layout", "line")
-    )
+    described = lookup_join(lines.where(F.col("line") != ""), headers, ["file_name"])
+    columns = ["file_name", "layout", "line"]
+    # Lines carry no number, so all that equal the header are counted, and all but one put back.
+    lookalikes = described.where(F.col("line") == F.col("header")).groupBy(*columns).count()
+    repeats = explode_range(lookalikes, "copy", F.lit(2), "count").select(*columns)
+    data = described.where(F.col("line") != F.col("header")).select(*columns).union(repeats)
+    return data.select(F.xxhash64("file_name").alias("file_id"), *columns)
 
 
 def standard_readings(lines: DataFrame, export: ExportFormat = DEVICE_EXPORT) -> DataFrame:

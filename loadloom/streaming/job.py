@@ -16,13 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import TABLE_SCHEMAS
+from loadloom.sources.dated import DatedTable
 from loadloom.sources.versioned import UpsertTable
 
 # What a job loads before its first batch is written under this version.
 SEED_VERSION = 0
 
-_DATE = "reading_date"
-
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, max_files: int | None = None
@@ -80,26 +79,15 @@ class StreamJob(ABC):
         )
 
 
-def on_dates_of(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Narrow ``stored`` to the range of ``reading_date`` that ``changes`` cover.
-
-    The range reaches the Parquet scan, which then skips the files of all other dates.
-    """
-    first, last = changes.agg(F.min(_DATE), F.max(_DATE)).first()
-    return stored.where(F.col(_DATE).between(F.lit(first), F.lit(last)))
-
-
 def accumulate(
-    table: UpsertTable,
+    table: UpsertTable | DatedTable,
     partials: DataFrame,
     merges: Mapping[str, Callable[[str], Column]],
     version: int,
 ) -> None:
     """Fold partial aggregates into the rows of ``table``, merging each column by its function."""
     partials = materialize(partials.select(*table.columns))
-    stored = table.read(before=version)
-    if _DATE in table.keys:
-        stored = on_dates_of(partials, stored)
+    stored = table.read(version, partials) if isinstance(table, DatedTable) else table.read(version)
     earlier = stored.join(partials, table.keys, "left_semi")
     merged = [merge(name).alias(name) for name, merge in merges.items()]
     table.upsert(earlier.unionByName(partials).groupBy(*table.keys).agg(*merged), version)

@@ -11,6 +11,7 @@ from loadloom.operators.segments import MAX_STEP, merge_spans, slot_spans
 from loadloom.plans.ordered import winning_rows
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import MEASURES, MINUTE_COLUMNS, MINUTE_POWER, TABLE_SCHEMAS, doubles
+from loadloom.sources.dated import DatedTable
 from loadloom.sources.payloads import (
     FAILURE_SCHEMA,
     RECENCY,
@@ -19,24 +20,25 @@ from loadloom.sources.payloads import (
     minute_records,
 )
 from loadloom.sources.versioned import AppendTable, UpsertTable
-from loadloom.streaming.job import StreamJob, accumulate, on_dates_of
+from loadloom.streaming.job import StreamJob, accumulate
 
 
 class MinuteIngest(StreamJob):
     """Turns minute payloads into the standard table, the most recent fetch of a reading winning.
 
-    A batch never reads the table: the table itself ranks the rows written for a key.
+    A batch is merged with the dates that it touches, and with no others.
     """
 
     feed_table = "api_responses"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.readings = UpsertTable(
+        self.readings = DatedTable(
             spark,
             f"{folder}/readings",
             f"{TABLE_SCHEMAS['minute_readings']}, {RECENCY_SCHEMA}",
             ["meter_id", "timestamp_utc"],
+            utc_date("timestamp_utc"),
             precedence=RECENCY,
         )
         self.failures = AppendTable(spark, f"{folder}/failed_responses", FAILURE_SCHEMA)
@@ -62,18 +64,19 @@ class MinuteIngest(StreamJob):
 
 
 class HourlyRollup(StreamJob):
-    """Keeps each meter's hourly mean power; a batch rewrites only the hours that it touches."""
+    """Keeps each meter's hourly mean power; a batch rewrites only the dates that it touches."""
 
     feed_table = "minute_readings"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = UpsertTable(
+        self.hours = DatedTable(
             spark,
             f"{folder}/hours",
             "meter_id string, reading_date date, hour_start timestamp, reading_count bigint, "
             "power_count bigint, power_sum double",
             ["meter_id", "reading_date", "hour_start"],
+            F.col("reading_date"),
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -106,11 +109,12 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.days = UpsertTable(
+        self.days = DatedTable(
             spark,
             f"{folder}/days",
             "meter_id string, reading_date date, hour_bits int",
             ["meter_id", "reading_date"],
+            F.col("reading_date"),
         )
         self.tallies = UpsertTable(
             spark,
@@ -122,7 +126,7 @@ class QualityMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(daily_tallies(batch))
-        known = on_dates_of(arrived, self.days.read(before=version))
+        known = self.days.read(before=version, dates_of=arrived)
         before = F.coalesce("known_bits", F.lit(0))
         after = before.bitwiseOR(F.col("hour_bits"))
         newly_filled = F.bit_count(after.bitwiseXOR(before)).cast("long")

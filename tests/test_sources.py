@@ -14,12 +14,13 @@ from loadloom.schemas import MissingColumnsError
 from loadloom.sources import minute_files, payloads
 from loadloom.sources.catalogs import scan_catalogs
 from loadloom.sources.chunks import calling_source, plan_chunks, recorded_source
+from loadloom.sources.dated import DatedTable
 from loadloom.sources.delimited import csv_input, write_csv
 from loadloom.sources.exports import hourly_input
 from loadloom.sources.history import HourlyHistory
 from loadloom.sources.tables import parquet_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
-from tests.support import assert_same_rows, csv_lines, frame, tuples, utc
+from tests.support import assert_same_rows, csv_lines, frame, physical_plan, tuples, utc
 
 
 def responses(spark, feed, *answers, first_id=0):
@@ -50,6 +51,19 @@ class TestPayloads:
         failures = payloads.failed_responses(landed)
         assert tuples(failures, "response_id", "reason") == list(enumerate(reasons))
 
+    def test_nothing_may_follow_the_value(self, spark):
+        trailing = [',"x":1', ",[]", "]", '],"body":[[]', ',"complete":true}']
+        answers = [(200, f'[{{"time":"x","a":1}}]{rest}') for rest in trailing]
+        assert payloads.raw_minute_records(responses(spark, "minute", *answers)).isEmpty()
+
+    def test_a_string_that_spells_an_object_has_no_fields(self, spark):
+        payload = r'["{\"a\":7}", " {\u0022a\u0022:7}", {"a":8,"time":"\"q\\"}]'
+        records = payloads.raw_minute_records(responses(spark, "minute", (200, payload)))
+        assert tuples(records, "a", "time_text") == [(None, None), (None, None), (8, '"q\\')]
+        payload = r'{"data": [{"observations": ["{\"value\":7}"]}]}'
+        records = payloads.weather_records(responses(spark, "weather", (200, payload)))
+        assert tuples(records, "air_temperature") == [(None,)]
+
     def test_only_the_first_observation_gives_the_temperature(self, spark):
         payload = """{"data": [
             {"observations": [{"value": "n/a"}, {"value": 3}]},
@@ -227,6 +241,36 @@ class TestVersionedTables:
         assert tuples(table.read()) == [("a", 9)]
 
 
+def test_a_dated_table_touches_only_the_dates_of_a_batch(spark, tmp_path):
+    def rows(*pairs):
+        return frame(spark, table.schema, [(date(2025, 3, day), value) for day, value in pairs])
+
+    def folders(df):
+        return {path.rsplit("/", 1)[0].removeprefix("file://") for path in df.inputFiles()}
+
+    table = DatedTable(spark, str(tmp_path), "day date, value int", ["day"], F.col("day"))
+    table.upsert(rows((1, 0), (2, 0), (3, 0), (4, 0)), 0)
+    before, old_and_new = folders(table.read()), rows((1, 5), (4, 6))
+    touched = folders(table.read(dates_of=old_and_new))
+    table.upsert(old_and_new, 1)
+    table.upsert(rows((1, 99)), 1)
+    assert len(touched) == 2 and before - folders(table.read()) == touched
+    assert [value for _, value in tuples(table.read())] == [5, 0, 0, 6]
+    assert "Exchange" not in physical_plan(table.read())
+    assert table.superseded_folders() == []
+    table.upsert(rows((9, 0)), 2)
+    assert set(table.superseded_folders()) == touched
+
+
+def test_a_repeated_header_is_a_data_line_in_a_folder_as_in_a_table(spark, tmp_path):
+    text = "a;meter_id\n1;m\na;meter_id\r\na;meter_id\n2;m\n"
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    as_table = minute_files.lines_of_texts(frame(spark, "minute_files", [(1, "export.csv", text)]))
+    for lines in (as_table, minute_files.lines_of_folder(spark, str(tmp_path))):
+        found = tuples(minute_files.standard_readings(lines), "meter_id", "active_power_w")
+        assert found == [("m", 1), ("m", 2), ("meter_id", None), ("meter_id", None)]
+
+
 def test_merging_into_the_history_again_or_out_of_order_changes_nothing(spark, tmp_path):
     def fetched(response_id, load):
         payload = f'[{{"startTime": "2025-03-03T01:00:00Z", "import": {load}}}, {{"import": 0}}]'
