@@ -29,12 +29,23 @@ from loadloom.plans.workspace import materialize
 
 LAG_DAYS = (1, 2, 7)
 HELD_OUT_ONE_IN = 5
-FOREST = {"numTrees": 100, "maxDepth": 6, "minInstancesPerNode": 2, "featureSubsetStrategy": "all"}
 
 _DAY = ["meter_id", "reading_date"]
 _BRANCHES = ("pos1", "pos2", "pos3", "neg1", "neg2", "neg3")
 
 
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of a random forest. MLlib allows a ``depth`` of 30, and holds all nodes in memory."""
+
+    trees: int = 100
+    depth: int = 16
+    min_leaf_rows: int = 1
+
+
+DEEP_FOREST = ForestSettings()
+
+
 class Target(NamedTuple):
     """The column to learn and the column that holds its prediction."""
 
@@ -121,7 +132,12 @@ MULTISCALE = DailyStudy(
 STUDIES = {study.name: study for study in (DAY_AHEAD, MULTISCALE)}
 
 
-def fit_and_predict(study: DailyStudy, days: DataFrame, chronological: bool = False) -> DataFrame:
+def fit_and_predict(
+    study: DailyStudy,
+    days: DataFrame,
+    chronological: bool = False,
+    forest: ForestSettings = DEEP_FOREST,
+) -> DataFrame:
     """Train a random forest per target on four fifths of the days without nulls; predict them all.
 
     ``is_test`` marks the held-out fifth: the first in the order of a seeded hash of meter and
@@ -138,11 +154,13 @@ def fit_and_predict(study: DailyStudy, days: DataFrame, chronological: bool = Fa
     if total == 0:
         scored = rows.withColumns({name: F.lit(None).cast("double") for name in predicted})
     else:
-        scored = _with_predictions(study, rows, total - held_out)
+        scored = _with_predictions(study, rows, total - held_out, forest)
     return scored.select(*_DAY, *actual, "is_test", *predicted)
 
 
-def _with_predictions(study: DailyStudy, rows: DataFrame, training_rows: int) -> DataFrame:
+def _with_predictions(
+    study: DailyStudy, rows: DataFrame, training_rows: int, settings: ForestSettings
+) -> DataFrame:
     targets = list(study.targets.values())
     labels = [target.actual for target in targets]
     known = rows.where(~F.col("is_test")).select(*_DAY, *study.features, *labels)
@@ -150,7 +168,13 @@ def _with_predictions(study: DailyStudy, rows: DataFrame, training_rows: int) ->
 
     def fit(target: Target) -> RandomForestRegressionModel:
         return RandomForestRegressor(
-            labelCol=target.actual, predictionCol=target.predicted, seed=study.seed, **FOREST
+            labelCol=target.actual,
+            predictionCol=target.predicted,
+            numTrees=settings.trees,
+            maxDepth=settings.depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy="all",
+            seed=study.seed,
         ).fit(training)
 
     # A forest averages its labels, so only their rounding could take it out of their range.

@@ -3,12 +3,13 @@
 from dataclasses import replace
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.features import interval_features
 from loadloom.forecasting.peak_model import STANDARD, TARGETS, ForecastSettings, PeakModel
-from loadloom.forecasting.rules import FORECAST_COLUMNS, with_warnings
+from loadloom.forecasting.rules import INTERVAL_COLUMNS, WARNING_COLUMNS, with_warnings
 from loadloom.forecasting.statistical import latest_times
 from loadloom.operators.intervals import intervals_with_thresholds
 from loadloom.operators.selection import append_readings
@@ -41,7 +42,10 @@ class PeakForecaster:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PeakForecaster":
         """Return a forecaster for a model written by :meth:`PeakModel.save`."""
-        model = PeakModel.load(spark, folder)
+        try:
+            model = PeakModel.load(spark, folder)
+        except AnalysisException as error:
+            raise NotFittedError(f"{folder} holds no fitted model") from error
         forecaster = cls(model.settings)
         forecaster._model = model
         return forecaster
@@ -67,26 +71,47 @@ class PeakForecaster:
         return self
 
     def predict(
-        self, lookback: DataFrame | None = None, current: DataFrame | None = None
+        self,
+        lookback: DataFrame | None = None,
+        current: DataFrame | None = None,
+        *,
+        show_lags: bool = False,
     ) -> DataFrame:
         """Forecast each meter's modelled intervals that have not ended by its latest reading.
 
-        ``lookback`` is the recent history, by default the one that was fitted on, and ``current``
-        holds newer rows. ``is_warning`` marks the peaks that leave enough time to react.
+        ``lookback`` is the recent history, by default the one that was fitted on. With ``current``
+        rows, only their meters are forecast, as of the latest of them; each replaces the lookback
+        rows of its meter and time. ``is_warning`` marks the peaks that leave enough time to react.
+        ``show_lags`` adds the ``feature_time`` and the lags that a prediction rests on.
         """
         settings, intervals = self.model.settings, self.model.intervals
         if lookback is None and current is None:
-            history, features = self._fitted_on()
+            newest, features = self._fitted_on()
         else:
             history = self._fitted_on().history if lookback is None else _points(lookback, settings)
+            newest = history
             if current is not None:
-                history = materialize(append_readings(history, current))
-            features = _features(history, intervals, settings)
+                newest = materialize(_points(current, settings))
+                meters = newest.select("meter_id").distinct()
+                history = lookup_join(history, meters, ["meter_id"], "left_semi")
+                history = append_readings(history, newest)
+            features = self.features(history)
         scored = lookup_join(self._score_latest(features), intervals, settings.group)
-        return with_warnings(scored.join(latest_times(history), "meter_id")).select(
-            *FORECAST_COLUMNS, "minutes_until_peak", "is_warning"
+        lags = [F.col("start_time").alias("feature_time"), *settings.lags] if show_lags else []
+        return with_warnings(scored.join(latest_times(newest), "meter_id")).select(
+            *INTERVAL_COLUMNS, "as_of", "base_threshold", *lags, *WARNING_COLUMNS
         )
 
+    def features(self, history: DataFrame) -> DataFrame:
+        """Build the feature rows of any history, with the intervals that were learnt."""
+        settings = self.model.settings
+        return _features(_points(history, settings), self.model.intervals, settings)
+
+    def with_modelled_intervals(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every modelled interval of its meter."""
+        settings, intervals = self.model.settings, self.model.modelled_intervals()
+        return lookup_join(_scoped(rows, settings), intervals, [settings.scope], "inner")
+
     def training_fit(self) -> DataFrame:
         """Return the training rows with the models' predictions for them."""
         return self.model.score(self._fitted_on().features.where(F.col("peak_hour").isNotNull()))

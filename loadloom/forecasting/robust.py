@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings
+from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings, PeakModel
 from loadloom.forecasting.peaks import PeakForecaster
-from loadloom.forecasting.statistical import fallback_forecast
+from loadloom.forecasting.statistical import still_to_come, whole_day_fallback
 from loadloom.functions.numbers import positive_part
 from loadloom.operators.segments import find_segments, readings_in_segments, usable_segments
 from loadloom.plans.workspace import materialize
@@ -22,10 +22,15 @@ class UsableHistory(NamedTuple):
 
 
 class RobustForecast(NamedTuple):
-    """The forecasts, and all intervals with their thresholds."""
+    """A forecast for every interval of the day, passed or not, and the model behind them."""
 
-    forecasts: DataFrame
-    intervals: DataFrame
+    whole_day: DataFrame
+    model: PeakModel
+
+    @property
+    def forecasts(self) -> DataFrame:
+        """The forecasts for the rest of each meter's day."""
+        return still_to_come(self.whole_day)
 
 
 def usable_history(history: DataFrame) -> UsableHistory:
@@ -53,7 +58,7 @@ def robust_forecast(
         positive_part("predicted_amount").alias("amount"),
         F.col("predicted_hour").alias("hour"),
     )
-    fallback = fallback_forecast(usable, forecaster.model.intervals)
+    fallback = whole_day_fallback(usable, forecaster.model.intervals)
     total = F.col("base_threshold") + F.col("amount")
     forecasts = fallback.join(modelled, ["meter_id", "interval_index"], "left").withColumns(
         {
@@ -63,4 +68,4 @@ def robust_forecast(
             "reliability": F.when(total.isNotNull(), "high").otherwise(F.col("reliability")),
         }
     )
-    return RobustForecast(forecasts.drop("amount", "hour"), forecaster.model.intervals)
+    return RobustForecast(materialize(forecasts.drop("amount", "hour")), forecaster.model)

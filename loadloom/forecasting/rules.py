@@ -10,6 +10,7 @@ from loadloom.plans.skew import lookup_join
 INTERVAL_COLUMNS = ("meter_id", "interval_index", "start_hour", "end_hour")
 PREDICTED_COLUMNS = ("predicted_amount", "predicted_hour", "total_predicted_peak")
 FORECAST_COLUMNS = (*INTERVAL_COLUMNS, "as_of", "base_threshold", *PREDICTED_COLUMNS)
+WARNING_COLUMNS = (*PREDICTED_COLUMNS, "minutes_until_peak", "is_warning")
 
 NOTICE_MINUTES = 30
 ALERT_MINUTES = (30, 45)
@@ -45,7 +46,12 @@ def peak_warnings(forecasts: DataFrame, notice_minutes: int = NOTICE_MINUTES) ->
 def due_alerts(
     checks: DataFrame, forecasts: DataFrame, minutes_ahead: tuple[int, int] = ALERT_MINUTES
 ) -> DataFrame:
-    """Pair each ``meter_id`` and ``check_time`` with the peaks that are ``minutes_ahead`` of it.
+    """Pair each ``meter_id`` and ``check_time`` with the peaks ``minutes_ahead`` of it."""
+    return keep_due(lookup_join(checks, forecasts, ["meter_id"], "inner"), minutes_ahead)
+
+
+def keep_due(checked: DataFrame, minutes_ahead: tuple[int, int] = ALERT_MINUTES) -> DataFrame:
+    """Keep the forecasts whose peak is ``minutes_ahead`` of their ``check_time``.
 
     A peak lies on the check's own UTC date, at the whole minute that ``predicted_hour`` names.
     """
@@ -54,7 +60,7 @@ def due_alerts(
     peak = F.unix_micros(floor_time("check_time", DAY)) + peak_minute * micros(MINUTE)
     ahead = (peak - F.unix_micros("check_time")) / micros(MINUTE)
     return (
-        lookup_join(checks, forecasts.where((hour >= 0) & (hour < 24)), ["meter_id"], "inner")
+        checked.where((hour >= 0) & (hour < 24))
         .where(ahead.between(*minutes_ahead))
         .withColumns({"peak_time": F.timestamp_micros(peak), "minutes_ahead": ahead.cast("int")})
     )

@@ -21,10 +21,17 @@ def latest_times(history: DataFrame) -> DataFrame:
 
 
 def fallback_forecast(history: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Expect each interval's mean load, at the hour of its greatest load ever.
+    """Give the :func:`whole_day_fallback` for the intervals that are :func:`still_to_come`."""
+    return still_to_come(whole_day_fallback(history, intervals))
 
-    Covers the intervals that end in the hour of ``as_of`` or later, with ``reliability`` low.
-    """
+
+def still_to_come(forecasts: DataFrame) -> DataFrame:
+    """Keep the intervals that end in the hour of ``as_of`` or later."""
+    return forecasts.where(F.col("end_hour") >= utc_hour("as_of"))
+
+
+def whole_day_fallback(history: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Expect each interval's mean load at the hour of its greatest load ever, with low reliability."""
     mean = F.col("total_predicted_peak")
     return (
         _loads_by_interval(history, intervals)
@@ -34,7 +41,6 @@ def fallback_forecast(history: DataFrame, intervals: DataFrame) -> DataFrame:
             time_of_peak("energy_import", "start_time").alias("record_time"),
         )
         .join(latest_times(history), "meter_id")
-        .where(F.col("end_hour") >= utc_hour("as_of"))
         .withColumn("predicted_amount", positive_part(mean - F.col("base_threshold")))
         .withColumn("predicted_hour", utc_hour("record_time").cast("double"))
         .select(*FORECAST_COLUMNS, F.lit("low").alias("reliability"))

@@ -14,9 +14,8 @@ from loadloom.functions.columns import ColumnOrName, as_column
 from loadloom.plans.workspace import materialize
 
 CONCURRENT_FITS = 8
-# A tree fit is hundreds of short passes, so small sets get few partitions and large ones many.
+# A tree fit is hundreds of short passes, so a core is only used if it gets this many rows.
 SMALL_PARTITION_ROWS = 25_000
-SMALL_PARTITIONS = 8
 LARGE_PARTITION_ROWS = 2_000_000
 
 Task = TypeVar("Task")
@@ -41,8 +40,9 @@ def training_set(
     MLlib samples by partition and position, so a seed only makes a fit repeatable on such a set.
     All columns of ``rows`` take part in spreading it over the partitions.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
-        min(SMALL_PARTITIONS, math.ceil(row_count / SMALL_PARTITION_ROWS)),
+        min(cores, math.ceil(row_count / SMALL_PARTITION_ROWS)),
         math.ceil(row_count / LARGE_PARTITION_ROWS),
     )
     rounded = rows.withColumns({name: steady(name) for name in [*features, *labels]})

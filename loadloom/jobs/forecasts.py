@@ -1,9 +1,12 @@
 """Training, forecasting, and the whole chain from the services' answers to peak warnings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting import robust
+from loadloom.forecasting.backtest import backtest_errors, warning_backtest
 from loadloom.forecasting.peak_model import SHORT_HISTORY, STANDARD, ForecastSettings
 from loadloom.forecasting.peaks import PeakForecaster
 from loadloom.operators.segments import best_covered_meter
@@ -31,13 +34,42 @@ def train_peak_models(
     return forecaster.training_fit()
 
 
-def predict_peaks(spark: SparkSession, model: str, history: Input, output: str) -> DataFrame:
-    """Apply a saved model to recent hourly history, and write the ``forecasts``."""
-    forecasts = materialize(PeakForecaster.load(spark, model).predict(hourly_input(spark, history)))
+def predict_peaks(
+    spark: SparkSession,
+    model: str,
+    history: Input,
+    output: str,
+    *,
+    current: Input | None = None,
+    show_lags: bool = False,
+) -> DataFrame:
+    """Apply a saved model to recent hourly history, and write the ``forecasts``.
+
+    With ``current`` records, which may overlap the history, only their meters are forecast.
+    """
+    forecaster = PeakForecaster.load(spark, model)
+    newest = None if current is None else hourly_input(spark, current)
+    forecasts = forecaster.predict(hourly_input(spark, history), newest, show_lags=show_lags)
+    forecasts = materialize(forecasts)
     write_csv(forecasts, f"{output}/forecasts")
     return forecasts
 
 
+def backtest_warnings(
+    spark: SparkSession,
+    history: Input,
+    output: str,
+    *,
+    held_out_from: date,
+    settings: ForecastSettings = STANDARD,
+) -> DataFrame:
+    """Replay the forecaster over hourly history from a date on; write ``forecasts`` and ``errors``."""
+    replayed = materialize(warning_backtest(hourly_input(spark, history), held_out_from, settings))
+    write_csv(replayed, f"{output}/forecasts")
+    write_csv(backtest_errors(replayed), f"{output}/errors")
+    return replayed
+
+
 def robust_forecast(
     spark: SparkSession, history: Input, output: str, *, settings: ForecastSettings = SHORT_HISTORY
 ) -> DataFrame:
@@ -50,9 +82,9 @@ def robust_forecast(
     best = [row.meter_id for row in best_covered_meter(usable.segments).take(1)]
     result = robust.robust_forecast(usable.readings, settings)
     is_best = F.col("meter_id").isin(best)
-    forecasts = materialize(result.forecasts.withColumn("is_best_covered", is_best))
+    forecasts = result.forecasts.withColumn("is_best_covered", is_best)
     write_csv(forecasts, f"{output}/forecasts")
-    write_csv(result.intervals, f"{output}/intervals")
+    write_csv(result.model.intervals, f"{output}/intervals")
     return forecasts
 
 

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.daily import DAY_AHEAD, MULTISCALE, DailyStudy, fit_and_predict
+from loadloom.forecasting.daily import (
+    DAY_AHEAD,
+    DEEP_FOREST,
+    MULTISCALE,
+    DailyStudy,
+    ForestSettings,
+    fit_and_predict,
+)
 from loadloom.forecasting.evaluation import holdout_errors
 from loadloom.functions.times import utc_date
 from loadloom.operators.coverage import day_coverage
@@ -14,23 +21,38 @@ from loadloom.sources.tables import Input
 
 
 def day_ahead_study(
-    spark: SparkSession, readings: Input, output: str, *, chronological: bool = False
+    spark: SparkSession,
+    readings: Input,
+    output: str,
+    *,
+    chronological: bool = False,
+    forest: ForestSettings = DEEP_FOREST,
 ) -> DataFrame:
     """Learn each day's peak load and peak hour from minute readings with temperature."""
     slots = DAY_AHEAD.slots(minute_input(spark, readings))
-    return run_study(DAY_AHEAD, slots, output, chronological=chronological)
+    return run_study(DAY_AHEAD, slots, output, chronological=chronological, forest=forest)
 
 
 def multiscale_study(
-    spark: SparkSession, readings: Input, output: str, *, chronological: bool = False
+    spark: SparkSession,
+    readings: Input,
+    output: str,
+    *,
+    chronological: bool = False,
+    forest: ForestSettings = DEEP_FOREST,
 ) -> DataFrame:
     """Learn each day's fastest-mode peak and peak time from minute readings with temperature."""
     slots = MULTISCALE.slots(minute_input(spark, readings))
-    return run_study(MULTISCALE, slots, output, chronological=chronological)
+    return run_study(MULTISCALE, slots, output, chronological=chronological, forest=forest)
 
 
 def run_study(
-    study: DailyStudy, slots: DataFrame, output: str, *, chronological: bool = False
+    study: DailyStudy,
+    slots: DataFrame,
+    output: str,
+    *,
+    chronological: bool = False,
+    forest: ForestSettings = DEEP_FOREST,
 ) -> DataFrame:
     """Run a study on its slots; write ``day_coverage``, ``predictions`` and held-out ``errors``."""
     slots = materialize(slots)
@@ -38,7 +60,7 @@ def run_study(
         F.sum("reading_count").alias("reading_count")
     )
     write_csv(day_coverage(days), f"{output}/day_coverage")
-    predictions = materialize(fit_and_predict(study, study.describe(slots), chronological))
+    predictions = materialize(fit_and_predict(study, study.describe(slots), chronological, forest))
     write_csv(predictions, f"{output}/predictions")
     write_csv(holdout_errors(study, predictions), f"{output}/errors")
     return predictions

@@ -8,6 +8,8 @@ STORED_UNTIL = datetime(2025, 4, 9, 8, 0, tzinfo=timezone.utc)
 
 SAMPLE_STATION = "WX4100"
 SAMPLE_DAY = date(2025, 3, 28)
+HELD_OUT_FROM = date(2025, 4, 2)
+CHECKED_MEASURES = {"a": "load_w", "rssi": "signal_dbm"}
 
 BASE_URL = "https://energy.example"
 EXPORTED_UNIT_NAMES = ["Kjølerom øst/vest", "Varmepumpe tak"]

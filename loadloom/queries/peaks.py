@@ -8,9 +8,13 @@ from loadloom.forecasting.peak_model import TARGETS, ForecastSettings
 from loadloom.forecasting.peaks import PeakForecaster
 from loadloom.jobs import forecasts
 from loadloom.operators import intervals, profiles
-from loadloom.plans.workspace import fresh_folder
+from loadloom.operators.weather import with_latest_temperature
+from loadloom.plans.workspace import fresh_folder, materialize
+from loadloom.queries.parameters import HELD_OUT_FROM
 from loadloom.queries.readings import asof_temperature
 from loadloom.schemas import HOURLY_LOAD
+from loadloom.sources.history import newest_records
+from loadloom.sources.payloads import hourly_records
 from loadloom.sources.tables import read_table
 
 _ROW = ("meter_id", "start_time", "interval_index")
@@ -68,6 +72,26 @@ def peak_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return PeakForecaster().fit(asof_temperature(spark, folder)).predict()
 
 
+def saved_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Save a model, load it, and predict from freshly fetched records and the stored history."""
+    output = fresh_folder(spark, "saved-model")
+    history = asof_temperature(spark, folder)
+    forecasts.train_peak_models(spark, history, output)
+    current = with_latest_temperature(
+        materialize(newest_records(hourly_records(read_table(spark, folder, "api_responses")))),
+        read_table(spark, folder, "meters"),
+        read_table(spark, folder, "weather_readings"),
+    )
+    model = f"{output}/model"
+    return forecasts.predict_peaks(spark, model, history, output, current=current, show_lags=True)
+
+
+def peak_warning_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the forecaster over the last week, setting each forecast beside the peak that came."""
+    history, output = asof_temperature(spark, folder), fresh_folder(spark, "warning-backtest")
+    return forecasts.backtest_warnings(spark, history, output, held_out_from=HELD_OUT_FROM)
+
+
 def pooled_peak_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast every meter with intervals, a threshold and models fitted on all meters together."""
     forecaster = PeakForecaster(ForecastSettings(pooled=True))

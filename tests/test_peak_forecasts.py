@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadloom import HOURLY_LOAD
 from loadloom.forecasting import features, rules
-from loadloom.forecasting.peak_model import ForecastSettings
+from loadloom.forecasting.peak_model import ForecastSettings, PeakModel
 from loadloom.forecasting.peaks import NotFittedError, PeakForecaster
 from loadloom.functions.times import HOUR
 from loadloom.operators.intervals import intervals_with_thresholds
@@ -75,6 +75,34 @@ def test_the_model_beats_the_mean_on_days_it_has_not_seen(history):
     assert error < 0.8 * np.abs(unseen.peak_amount_mean - unseen.peak_amount).mean()
 
 
+def test_a_peak_hour_that_follows_the_weather_is_learnt(spark):
+    random = Random(9)
+    is_cold = [random.random() < 0.5 for _ in range(70)]
+    rows = []
+    for at, index in spaced(range(70 * 24), HOUR):
+        day = index // 24
+        peak = 8 if is_cold[day - 1] else 16
+        load = 100 - abs(at.hour - 12) * 5 + (21 if at.hour == peak else 0)
+        rows.append(("m", at, load, -5.0 if is_cold[day] else 5.0))
+    history = frame(spark, HISTORY, rows)
+    intervals = frame(
+        spark,
+        "meter_id string, interval_index int, start_hour int, end_hour int, base_threshold double",
+        [("m", 0, 0, 23, 70.0)],
+    )
+    table = materialize(features.interval_features(history, intervals, QUICK.lags))
+    cut = F.col("start_time") < utc("2025-04-28")
+    model = PeakModel.train(table.where(cut), intervals, QUICK)
+    unseen = as_pandas(model.score(table.where(~cut)).join(model.scales, QUICK.group))
+    error = np.abs(unseen.predicted_hour - unseen.peak_hour).mean()
+    assert error < 0.5 * np.abs(unseen.peak_hour_mean - unseen.peak_hour).mean()
+
+
+def test_a_folder_without_a_model_is_refused(spark, tmp_path):
+    with pytest.raises(NotFittedError, match="no fitted model"):
+        PeakForecaster.load(spark, str(tmp_path))
+
+
 def test_fitting_is_repeatable_however_the_rows_are_spread(cramped, forecast):
     shuffled = frame(cramped, HISTORY, planted_rows()[::-1]).repartition(7)
     assert_same_rows(PeakForecaster(QUICK).fit(shuffled).predict(), forecast)
