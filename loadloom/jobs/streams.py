@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loadloom.forecasting.statistical import fallback_forecast
 from loadloom.operators.intervals import intervals_with_thresholds
 from loadloom.sources.tables import read_table, table_path
-from loadloom.streaming.forecasts import ForecastRefresh, PeakAlerts, RealTimeForecastService
+from loadloom.streaming.forecasts import ForecastRefresh, PeakAlerts
 from loadloom.streaming.job import StreamJob, read_feed
 from loadloom.streaming.polls import LatestReadings, LiveMonitor, MonotonicSeries
 from loadloom.streaming.readings import HourlyRollup, MinuteIngest, QualityMonitor, SegmentTracker
+from loadloom.streaming.service import RealTimeForecastService
 
 
 def run_stream(

@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.functions.times import HOUR
+from loadloom.operators.segments import MIN_USABLE_ROWS
 from loadloom.plans.workspace import fresh_folder
 from loadloom.queries.parameters import NOW, STORED_UNTIL
 from loadloom.queries.peaks import fallback_forecast
 from loadloom.schemas import MINUTE_POWER
 from loadloom.sources.tables import read_table
-from loadloom.streaming.forecasts import ForecastRefresh, ForecastService, PeakAlerts
+from loadloom.streaming.forecasts import ForecastRefresh, PeakAlerts
 from loadloom.streaming.job import StreamJob
 from loadloom.streaming.polls import LatestReadings, LiveMonitor, MonotonicSeries
 from loadloom.streaming.readings import HourlyRollup, MinuteIngest, QualityMonitor, SegmentTracker
-from loadloom.streaming.replay import backlog_then_latest, in_time_order, replay, scattered
+from loadloom.streaming.replay import in_doubling_spans, in_time_order, replay, scattered
+from loadloom.streaming.service import ForecastService
 
 BATCHES = 3
 
@@ -75,11 +77,12 @@ def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_refit_and_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Refit as the history grows, and log alerts for the peaks 30 to 45 minutes ahead.
 
-    The service starts on the history as it stood an hour before its end, and then gets that hour.
+    The first batch is just long enough for a forecast. From then on every quarter hour of the feed
+    is checked, forecasts are renewed with every record, and each batch ends with a refit.
     """
     job = ForecastService(spark, fresh_folder(spark, "forecast-service"), *_stations(spark, folder))
     records = read_table(spark, folder, job.feed_table)
-    return replay(job, backlog_then_latest(records, "start_time", HOUR))
+    return replay(job, in_doubling_spans(records, "start_time", MIN_USABLE_ROWS * HOUR))
 
 
 def _stations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -1,19 +1,18 @@
 """Jobs that keep forecasts current and raise an alert shortly before each expected peak."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings
-from loadloom.forecasting.robust import robust_forecast, usable_history
+from loadloom.forecasting.robust import RobustForecast, robust_forecast, usable_history
 from loadloom.forecasting.rules import PREDICTED_COLUMNS, due_alerts
-from loadloom.functions.times import HOUR, MINUTE, QUARTER_HOUR, floor_time, shifted, utc_date
+from loadloom.functions.times import QUARTER_HOUR, floor_time, utc_date
 from loadloom.operators.weather import with_latest_temperature
-from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import TABLE_SCHEMAS, doubles
-from loadloom.sources.tables import Input, empty_table, parquet_input
+from loadloom.sources.tables import Input, parquet_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
-from loadloom.streaming.job import SEED_VERSION, StreamJob, on_dates_of
+from loadloom.streaming.job import SEED_VERSION, StreamJob
 
 
 class AlertLog:
@@ -30,7 +29,8 @@ class AlertLog:
     def add(self, alerts: DataFrame, version: int) -> None:
         """Append those of ``alerts`` that are not in the log yet."""
         dated = materialize(alerts.withColumn("reading_date", utc_date("check_time")))
-        logged = on_dates_of(dated, self.table.read(before=version))
+        dates = [row.reading_date for row in dated.select("reading_date").distinct().collect()]
+        logged = self.table.read(before=version).where(F.col("reading_date").isin(dates))
         key = ["meter_id", "interval_index", "check_time"]
         self.table.append(dated.join(logged, key, "left_anti"), version)
 
@@ -62,6 +62,7 @@ class PeakAlerts(StreamJob):
 class ForecastRefresh(StreamJob):
     """Adds arriving hourly records to the history, and refits and replaces their meters' forecasts.
 
+    The model learns from the whole fleet, whichever meters happen to be in the batch.
     A refresh is a single write, so a failed one leaves the previous forecasts in place.
     ``meters`` and ``weather`` given as paths are read anew for every refresh.
     """
@@ -102,80 +103,19 @@ class ForecastRefresh(StreamJob):
             return
         self.history.append(batch, version)
         affected = materialize(batch.select("meter_id").distinct())
-        readings = lookup_join(self.history.read(), affected, ["meter_id"], "left_semi")
         outdated = self.forecasts.read(before=version).join(affected, "meter_id", "left_semi")
-        self.forecasts.upsert(self._forecast(readings), version, retired=outdated)
+        renewed = self._forecast(usable_history(self.history.read()).readings).forecasts
+        self.forecasts.upsert(renewed.join(affected, "meter_id", "left_semi"), version, outdated)
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
 
-    def _forecast(self, readings: DataFrame) -> DataFrame:
-        usable = usable_history(readings).readings
-        if usable.isEmpty():
-            return empty_table(self.spark, self.forecasts.schema)
-        history = with_latest_temperature(
-            usable,
+    def _forecast(self, usable: DataFrame) -> RobustForecast:
+        return robust_forecast(self._with_temperature(usable), self.settings)
+
+    def _with_temperature(self, readings: DataFrame) -> DataFrame:
+        return with_latest_temperature(
+            readings,
             parquet_input(self.spark, self.meters, "meters"),
             parquet_input(self.spark, self.weather, "weather_readings"),
         )
-        return robust_forecast(history, self.settings).forecasts
-
-
-class ForecastService(ForecastRefresh):
-    """The continuous service: refresh the forecasts, then log alerts for the peaks just ahead.
-
-    The records are its clock, which suits a replay: after each refresh it checks the quarter hours
-    between the end of the newest period and the time when the next record is due.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        meters: Input,
-        weather: Input,
-        settings: ForecastSettings = SHORT_HISTORY,
-    ):
-        super().__init__(spark, folder, meters, weather, settings)
-        self.alerts = AlertLog(spark, f"{folder}/alerts")
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        super().apply(self.records(batch), version)
-        moments = batch.agg(*map(F.unix_micros, self.check_times())).first()
-        if None in moments:
-            return
-        forecasts = self.forecasts.read()
-        check_time = F.explode(F.array(*[F.timestamp_micros(F.lit(at)) for at in moments]))
-        checks = forecasts.select("meter_id").distinct().withColumn("check_time", check_time)
-        self.alerts.add(due_alerts(checks, forecasts), version)
-
-    def records(self, batch: DataFrame) -> DataFrame:
-        """The hourly records of a batch."""
-        return batch
-
-    def check_times(self) -> list[Column]:
-        """Aggregates of a batch that give the times at which to look for coming peaks."""
-        newest = floor_time(F.max("start_time"), QUARTER_HOUR)
-        return [shifted(newest, HOUR + n * QUARTER_HOUR) for n in range(HOUR // QUARTER_HOUR)]
-
-    def result(self) -> DataFrame:
-        """Return the alert log; the current forecasts are in :attr:`forecasts`."""
-        return self.alerts.read()
-
-
-class RealTimeForecastService(ForecastService):
-    """The service by the real clock: it checks in every interval, with or without new records."""
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        # Spark runs no batch without new rows. The ticks provide some, and a replayable clock.
-        ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
-        return feed.unionByName(
-            ticks.select(F.col("timestamp").alias("tick")), allowMissingColumns=True
-        )
-
-    def records(self, batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("tick").isNull())
-
-    def check_times(self) -> list[Column]:
-        # The last tick falls just before the trigger, so it is rounded to the nearest minute.
-        return [floor_time(shifted(F.max("tick"), MINUTE / 2), MINUTE)]

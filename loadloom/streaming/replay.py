@@ -25,11 +25,15 @@ def in_time_order(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     return _cut(rows, at, ends[:-1])
 
 
-def backlog_then_latest(rows: DataFrame, time: str, latest: timedelta) -> list[DataFrame]:
-    """Split rows into those of the ``latest`` stretch of time and, first, all before them."""
+def in_doubling_spans(rows: DataFrame, time: str, first: timedelta) -> list[DataFrame]:
+    """Split rows into the ``first`` stretch of time, and deliveries that each double the history.
+
+    A job that works through its whole history in every batch then does about twice that in all.
+    """
     at = F.unix_micros(time)
-    end = rows.agg(F.max(at)).first()[0]
-    return _cut(rows, at, [] if end is None else [end - micros(latest)])
+    start, end = rows.agg(F.min(at), F.max(at)).first()
+    doublings = 0 if start is None else ((end - start) // micros(first)).bit_length()
+    return _cut(rows, at, [start + (micros(first) << n) - 1 for n in range(doublings)])
 
 
 def replay(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:

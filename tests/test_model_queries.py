@@ -2,12 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.daily import DAY_AHEAD, STUDIES, fit_and_predict
 from loadloom.forecasting.evaluation import holdout_errors
+from loadloom.forecasting.features import row_lags
 from loadloom.forecasting.rules import INTERVAL_COLUMNS, PREDICTED_COLUMNS
+from loadloom.queries.parameters import HELD_OUT_FROM
 from tests.support import as_pandas, defined_result, tuples
 
 GROUP = ["meter_id", "interval_index"]
@@ -18,6 +21,8 @@ MODEL_QUERIES = (
     "collect_to_forecast",
     "train_interval_models",
     "peak_forecast",
+    "saved_model_forecast",
+    "peak_warning_backtest",
     "stream_forecast_refresh",
     "robust_forecast",
     "holdout_evaluation",
@@ -42,6 +47,15 @@ def defined(sample_folder):
     return run
 
 
+def with_history(folder, name, loads):
+    """Run a definition on other hourly loads."""
+    history = loads[["meter_id", "energy_import"]].assign(
+        start_time=loads.start_time.dt.tz_localize("UTC")
+    )
+    table = pa.Table.from_pandas(history, preserve_index=False)
+    return as_pandas(defined_result(folder, name, hourly_readings=table))
+
+
 def assert_equal_in(columns, actual, expected):
     left, right = (t[columns].sort_values(columns, ignore_index=True) for t in (actual, expected))
     assert len(left) > 0
@@ -94,6 +108,66 @@ def test_the_pooled_forecast_shares_intervals_and_threshold(outputs, defined):
     assert set(rows.base_threshold) == {loads.energy_import.median()}
     assert_sound_warnings(rows)
 
+    features = defined("interval_features").merge(defined("meter_levels"))
+    features["interval_index"] = np.searchsorted(cuts, features.start_time.dt.hour, "right") - 1
+    coming = features[np.take(cuts, features.interval_index + 1) > features.as_of.dt.hour]
+    assert_equal_in(GROUP, rows, coming.drop_duplicates(GROUP))
+
+
+def test_the_saved_model_predicts_from_current_rows_that_replace_stored_ones(
+    outputs, defined, sample_folder
+):
+    moment = ["meter_id", "start_time"]
+    current = defined("upsert_hourly_history").query("merge_action != 'kept'")
+    stored = defined("hourly_loads")
+    stored = stored[~stored.set_index(moment).index.isin(current.set_index(moment).index)]
+    combined = with_history(sample_folder, "interval_features", pd.concat([stored, current]))
+
+    modelled = training_rows(defined("interval_features"), 10)[GROUP].drop_duplicates()
+    frozen = defined("valley_intervals").merge(defined("meter_levels")).merge(modelled)
+    frozen["as_of"] = frozen.meter_id.map(current.groupby("meter_id").start_time.max())
+    rows = combined.drop(columns="interval_index").merge(frozen, on="meter_id")
+    rows = rows[rows.start_time.dt.hour.between(rows.start_hour, rows.end_hour - 1)]
+    last = rows.sort_values(["start_time", "energy_import"]).drop_duplicates(GROUP, keep="last")
+    expected = last[last.end_hour > last.as_of.dt.hour].assign(feature_time=last.start_time)
+    assert_equal_in([*FIXED, "feature_time", *row_lags()], outputs["saved_model_forecast"], expected)
+    assert_sound_warnings(outputs["saved_model_forecast"])
+
+
+def test_the_backtest_forecasts_every_held_out_moment_from_its_past(outputs, defined, sample_folder):
+    rows, loads = outputs["peak_warning_backtest"], defined("hourly_loads")
+    is_early = loads.start_time < pd.Timestamp(HELD_OUT_FROM)
+    bounds, levels, features = (
+        with_history(sample_folder, name, loads[is_early])
+        for name in ("valley_intervals", "meter_levels", "interval_features")
+    )
+    modelled = training_rows(features, 10)[GROUP].drop_duplicates()
+    frozen = bounds.merge(levels.drop(columns="as_of")).merge(modelled)
+
+    def in_intervals(table):
+        paired = table.merge(frozen, on="meter_id")
+        return paired[paired.start_time.dt.hour.between(paired.start_hour, paired.end_hour - 1)]
+
+    later = loads[~is_early][["meter_id", "start_time", "energy_import"]]
+    moments = later.iloc[:, :2].drop_duplicates().rename(columns={"start_time": "as_of"})
+    asked = moments.merge(frozen).query("end_hour > as_of.dt.hour").sort_values("as_of")
+    times = in_intervals(defined("interval_features")[["meter_id", "start_time"]])
+    times = times[GROUP].assign(feature_time=times.start_time).sort_values("feature_time")
+    expected = pd.merge_asof(asked, times, left_on="as_of", right_on="feature_time", by=GROUP)
+    came = in_intervals(later.dropna()).sort_values(["energy_import", "start_time"], ascending=[0, 1])
+    came = came[GROUP].assign(
+        day=came.start_time.dt.date,
+        actual_peak=came.energy_import,
+        actual_hour=came.start_time.dt.hour,
+    )
+    expected = expected.assign(day=expected.as_of.dt.date).merge(
+        came.drop_duplicates([*GROUP, "day"]), how="left"
+    )
+    assert_equal_in([*FIXED, "feature_time", "actual_peak", "actual_hour"], rows, expected)
+    assert_sound_warnings(rows)
+    misses = rows[["total_predicted_peak", "base_threshold"]].sub(rows.actual_peak, axis=0).abs()
+    assert misses.total_predicted_peak.mean() < misses.base_threshold.mean()
+
 
 @pytest.mark.parametrize("name", ["robust_forecast", "stream_forecast_refresh"])
 def test_robust_forecasts_fall_back_exactly_where_there_is_no_model(outputs, defined, name):
@@ -121,6 +195,12 @@ def test_the_service_logs_each_alert_once(outputs):
     assert ((alerts.peak_time - alerts.check_time).dt.seconds == 60 * alerts.minutes_ahead).all()
 
 
+def test_the_service_alerts_on_every_date_from_its_first_forecast_on(outputs, defined):
+    times = defined("hourly_loads").start_time
+    dates = pd.date_range(times.min().ceil("D") + pd.Timedelta(days=3), times.max())
+    assert set(outputs["stream_refit_and_alert"].check_time.dt.floor("D")) >= set(dates)
+
+
 @pytest.mark.parametrize(
     ("name", "features"),
     [("day_ahead", "day_ahead_features"), ("multiscale", "multiscale_daily_features")],
@@ -159,6 +239,14 @@ def test_held_out_days_are_predicted_but_never_trained_on(spark):
     assert np.allclose(held_out.predicted_peak_load, held_out.peak_load_hour, atol=0.1)
 
 
+def test_from_two_hundred_days_on_held_out_errors_are_below_those_of_the_mean(spark):
+    noisy = F.col("total_peak_load") + F.pmod(F.xxhash64("reading_date"), F.lit(30)) / 10
+    days = days_that_repeat(spark, 200).withColumn("total_peak_load", noisy)
+    errors = as_pandas(holdout_errors(DAY_AHEAD, fit_and_predict(DAY_AHEAD, days)))
+    assert list(errors.test_rows) == [40, 40]
+    assert (errors.mae < 0.5 * errors.baseline_mae).all()
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_too_few_days_leave_nothing_to_hold_out(spark, count):
     errors = holdout_errors(DAY_AHEAD, fit_and_predict(DAY_AHEAD, days_that_repeat(spark, count)))

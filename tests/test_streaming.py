@@ -18,6 +18,7 @@ from loadloom.streaming.job import SEED_VERSION, read_feed
 from loadloom.streaming.polls import LatestReadings, LiveMonitor, MonotonicSeries
 from loadloom.streaming.readings import HourlyRollup, MinuteIngest, QualityMonitor, SegmentTracker
 from loadloom.streaming.replay import in_time_order, replay, scattered
+from loadloom.streaming.service import ForecastService, RealTimeForecastService
 from tests.support import assert_same_rows, defined_result, frame, series_frame, spaced, tuples, utc
 
 QUICK = ForecastSettings(trees=2, depth=2, min_rows=5)
@@ -128,8 +129,42 @@ def test_a_refresh_replaces_only_its_meters_and_only_if_it_succeeds(spark, tmp_p
     assert job.history.read().count() == 74 + 74 + 10
 
 
+def test_the_service_raises_exactly_the_alerts_that_were_due(spark, tmp_path, monkeypatch):
+    peaks, last_hour = {"steady": 12, "quiet": 6}, {"steady": 999, "quiet": 95}
+
+    def hours(*numbers):
+        rows = [
+            {"meter_id": meter, "start_time": at, "energy_import": 50 - abs(at.hour - peak)}
+            for meter, peak in peaks.items()
+            for at in [utc("00:00") + n * HOUR for n in numbers if n <= last_hour[meter]]
+        ]
+        return frame(spark, "hourly_readings", rows)
+
+    def restarted():
+        return ForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
+
+    def due(meter, days):
+        peak_times = [utc(f"2025-03-{day:02d}") + peaks[meter] * HOUR for day in days]
+        return [(meter, peak - ahead * MINUTE, peak) for peak in peak_times for ahead in (45, 30)]
+
+    def failing_fit(*arguments):
+        raise RuntimeError("the fit failed")
+
+    columns = "meter_id", "check_time", "peak_time"
+    late_and_future = hours(11, 24 * 22 + 10)
+    alerts = replay(restarted(), [hours(*range(72)), hours(*range(72, 216)), late_and_future])
+    assert tuples(alerts, *columns) == due("quiet", [6, 7]) + due("steady", range(6, 12))
+
+    service = restarted()
+    monkeypatch.setattr(service, "_forecast", failing_fit)
+    alerts = replay(service, [hours(*range(216, 251))])
+    assert tuples(alerts, *columns) == due("quiet", [6, 7]) + due("steady", range(6, 14))
+    errors = [error for _, error in tuples(service.progress.read(), "version", "error")]
+    assert errors == [None, None, None, "RuntimeError('the fit failed')"]
+
+
 def test_the_real_time_service_checks_without_new_records(spark, tmp_path):
-    service = forecasts.RealTimeForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
+    service = RealTimeForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
     all_day = [{"meter_id": "m", "interval_index": i, "predicted_hour": i / 4} for i in range(96)]
     service.forecasts.upsert(frame(spark, service.forecasts.schema, all_day), SEED_VERSION)
     (tmp_path / "landing").mkdir()
