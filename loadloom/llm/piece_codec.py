@@ -5,7 +5,7 @@ direction shuffles. The model is read where the job is submitted and travels wit
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -22,8 +22,10 @@ BATCH_BYTES = 4 << 20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """Return ``doc_id`` and ``ids``, with the begin and end id, for each input row.
+def encode_documents(
+    documents: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Return the columns in ``keep`` and ``ids``, with the begin and end id, for each input row.
 
     A null text is empty and has those two ids only. Texts and words of any length are encoded
     whole. Of pairs that rank equally the leftmost merges first. Ids may be null, repeated rows stay
@@ -32,11 +34,11 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, BATCH_BYTES):
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": encode_texts(rows[1], model)})
+            yield rows.drop_columns("text").append_column("ids", encode_texts(rows["text"], model))
 
     text = F.make_valid_utf8(text_or_empty()).alias("text")
-    rows = documents.select(F.col("doc_id").cast("long"), text)
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
+    schema = documents.select(*keep, F.lit(None).cast("array<int>").alias("ids")).schema
+    return documents.select(*keep, text).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
