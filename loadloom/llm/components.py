@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.plans.skew import lookup_join
@@ -33,7 +33,7 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, attempt: int) -> DataFrame:
-    def draw(name: str):
+    def draw(name: str) -> Column:
         return F.xxhash64(F.lit(attempt), name)
 
     winner = F.when(draw("left") < draw("right"), F.col("left")).otherwise(F.col("right"))

@@ -6,6 +6,8 @@ extended both ways, and equal extensions are compared with their earliest positi
 third of all documents thus costs one row per occurrence, and never a row per pair.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,10 +141,10 @@ def _merged(spans: Column, min_lines: int) -> Column:
         return F.coalesce(F.get(spans, place)["first"] > reach(place) + 1, F.lit(True))
 
     def between(cuts: Column) -> Column:
-        return F.transform(
-            F.slice(cuts, 2, F.size(cuts)),
-            lambda end, n: F.struct(spans[cuts[n]]["first"].alias("first"), reach(end).alias("last")),
-        )
+        def run(end: Column, number: Column) -> Column:
+            return F.struct(spans[cuts[number]]["first"].alias("first"), reach(end).alias("last"))
+
+        return F.transform(F.slice(cuts, 2, F.size(cuts)), run)
 
     return _let(F.filter(F.sequence(F.lit(0), F.size(spans)), opens_run), between)
 
@@ -153,7 +155,7 @@ def _without_runs(documents: DataFrame) -> DataFrame:
     def remaining(lines: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.transform(runs["last"], lambda last: last + 1))
         stops = F.concat(runs["first"], F.array(F.size(lines)))
-        gaps = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+        gaps = F.zip_with(starts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
         return F.array_join(F.flatten(gaps), "\n")
 
     shortened = F.when(runs.isNotNull(), _let(F.split("text", "\n"), remaining))
@@ -164,6 +166,6 @@ def _without_runs(documents: DataFrame) -> DataFrame:
     )
 
 
-def _let(value: Column, function) -> Column:
+def _let(value: Column, function: Callable[[Column], Column]) -> Column:
     """Apply ``function`` to ``value``, which is computed once however often it is mentioned."""
-    return F.transform(F.array(value), lambda bound: function(bound))[0]
+    return F.transform(F.array(value), function)[0]

@@ -21,8 +21,8 @@ class Recipe:
 
     ``domains`` maps sources to domains; all others belong to ``default_domain``. Weights count
     relative to those of the siblings present. A name without one has ``default_weight``, and a
-    weight of 0 leaves a whole subtree out. The budget is ``tokens``, or else ``corpus_share`` of all
-    tokens. No document is used more than ``max_epochs`` times.
+    weight of 0 leaves a whole subtree out. The budget is ``tokens``, or else ``corpus_share`` of
+    all tokens. No document is used more than ``max_epochs`` times.
     """
 
     domains: Mapping[str, str] = field(default_factory=dict)

@@ -1,9 +1,9 @@
 """Sharding by vector bin packing: bytes, tokens and rows are balanced together.
 
 Groups of equal texts are placed from the largest down, each in the shard whose remaining capacity
-has the highest dot product with the group's demand (Panigrahy and others, 2011). The few groups that
-are large against a shard go first. All others are dealt by hash into lanes, and every lane packs its
-own part of the room that is left, in a task of its own.
+has the highest dot product with the group's demand (Panigrahy and others, 2011). The few groups
+that are large against a shard go first. All others are dealt by hash into lanes, and every lane
+packs its own part of the room that is left, in a task of its own.
 """
 
 import numpy as np
@@ -36,8 +36,8 @@ def assign_shards(documents: DataFrame, shards: int, lane_groups: int = LANE_GRO
     if shards < 1:
         raise ValueError("at least one shard is needed")
     key, size = F.xxhash64("text"), F.octet_length(text_or_empty()).cast("long") + 1
-    demands = documents.select(key, size, word_count(text_or_empty()), F.lit(1)).toDF(ROW, *MEASURES)
-    groups = materialize(demands.groupBy(ROW).agg(*_sums()))
+    demands = documents.select(key, size, word_count(text_or_empty()), F.lit(1))
+    groups = materialize(demands.toDF(ROW, *MEASURES).groupBy(ROW).agg(*_sums()))
     count, *sums = groups.agg(F.count("*"), *_sums()).first()
     totals = np.array([max(total or 0, 1) for total in sums], float)
 
@@ -82,7 +82,9 @@ def _demands(groups: pa.Table) -> np.ndarray:
     return np.column_stack([groups[name].to_numpy() for name in MEASURES])
 
 
-def _pack(groups: pa.Table, totals: np.ndarray, capacity: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+def _pack(
+    groups: pa.Table, totals: np.ndarray, capacity: np.ndarray
+) -> tuple[pa.Table, np.ndarray]:
     """Place the groups; return their shards, and the shards' loads as parts of ``totals``."""
     keys, demands = groups[ROW].to_numpy(), _demands(groups) / totals
     residual, shard = capacity.copy(), np.zeros(len(keys), np.int32)

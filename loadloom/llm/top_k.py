@@ -42,7 +42,8 @@ OWN_ROW = np.iinfo(np.int64).min
 ENTRIES = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "slice", "partial")])
 _PAIR = ["query_id", "vec_id"]
 
-Chooser = Callable[[dict, slice, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From a tile, query ids, candidate ids and their partial scores to the rows and columns to report.
+Chooser = Callable[[dict, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -104,7 +105,9 @@ class _ScoreLists:
     slices: int
 
     @classmethod
-    def of(cls, queries: DataFrame, candidates: DataFrame, slices: int, limit: int) -> "_ScoreLists":
+    def of(
+        cls, queries: DataFrame, candidates: DataFrame, slices: int, limit: int
+    ) -> "_ScoreLists":
         """Cut both sides into parts of about ``limit`` components, and those into slices."""
         sides = {"shard": materialize(candidates), "block": materialize(queries)}
         sizes = {name: size_and_dimension(rows) for name, rows in sides.items()}
@@ -205,7 +208,8 @@ def _reaching_share(slices: int) -> Chooser:
 
 
 def _arrays(tile: dict) -> list[np.ndarray]:
-    return [from_cell(tile[name]) for name in ("block_ids", "block_values", "shard_ids", "shard_values")]
+    names = "block_ids", "block_values", "shard_ids", "shard_values"
+    return [from_cell(tile[name]) for name in names]
 
 
 def _scan_tile(tile: dict, choose: Chooser) -> Iterator[pa.RecordBatch]:
@@ -222,7 +226,8 @@ def _scan_tile(tile: dict, choose: Chooser) -> Iterator[pa.RecordBatch]:
         rows, columns = choose(tile, asking, ids, scores)
         others = asking[rows] != ids[columns]
         rows, columns = rows[others], columns[others]
-        found = [asking[rows], ids[columns], np.full(len(rows), tile["slice"]), scores[rows, columns]]
+        source = np.full(len(rows), tile["slice"])
+        found = [asking[rows], ids[columns], source, scores[rows, columns]]
         yield pa.record_batch(found, schema=ENTRIES)
 
 

@@ -25,7 +25,8 @@ from loadloom.plans.workspace import materialize
 ACTIONS = ("block", "allow", "remove")
 BEGINNING = -(2**63 - 1)
 
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_SCHEME_AND_USER = r"(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_URL = rf"^\s*{_SCHEME_AND_USER}(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _NUMERIC_HOST = r"^([0-9.]+|\[.*\])$"
 
 
@@ -68,13 +69,13 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     The most specific pattern decides: the longest host, then the longest path. ``verdict`` is its
     action, or ``unlisted``; ``pattern``, ``category``, ``valid_from`` and ``valid_to`` describe it.
-    ``is_kept`` is true for ``allow`` and ``unlisted``. Hosts compare in any case, and paths exactly,
-    after decoding percent escapes.
+    ``is_kept`` is true for ``allow`` and ``unlisted``. Hosts compare in any case, and paths
+    exactly, after decoding percent escapes.
 
     A URL that is null or has no host is ``unreadable``, and a capture without a time ``undated``;
-    neither is kept. URLs may have any length. Repeated rows get equal verdicts, an empty list leaves
-    all unlisted, and no captures give no rows. Other columns pass through, except those named like
-    the results.
+    neither is kept. URLs may have any length. Repeated rows get equal verdicts, an empty list
+    leaves all unlisted, and no captures give no rows. Other columns pass through, except those
+    named like the results.
     """
     key = F.struct("url", F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("at"))
     intervals = materialize(validity_intervals(entries))
@@ -109,20 +110,21 @@ def _pattern(labels: Column, segments: Column) -> Column:
 
 
 def _probes(visits: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Pair each visit with the listed patterns that cover it, trying no deeper than the list goes."""
+    """Pair each visit with the listed patterns that cover it, as deep as the list goes."""
     patterns = materialize(intervals.select("pattern").distinct())
     parts = F.split("pattern", "/")
     depths = patterns.agg(F.max(F.size(F.split(parts[0], r"\."))), F.max(F.size(parts) - 1)).first()
     most_labels, most_segments = (F.lit(depth or 0) for depth in depths)
 
+    def each_length(name: str, most: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.least(F.size(name), most)))
+
     labels, segments = _url_parts(F.col("row.url"))
     tried = (
         visits.select(ROW, labels.alias("labels"), segments.alias("segments"))
-        .withColumn("hosts", F.explode(F.sequence(F.lit(0), F.least(F.size("labels"), most_labels))))
+        .withColumn("hosts", each_length("labels", most_labels))
         .where(F.col("hosts") > 0)
-        .withColumn(
-            "steps", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), most_segments)))
-        )
+        .withColumn("steps", each_length("segments", most_segments))
     )
     hosts, steps = F.col("hosts"), F.col("steps")
     probes = tried.select(

@@ -7,7 +7,9 @@ from loadloom.llm.url_filter import filter_captures, validity_intervals
 from tests.llm.support import with_clashes
 from tests.support import frame, tuples, utc
 
-ENTRIES = "pattern string, action string, category string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "pattern string, action string, category string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "page_id long, url string, fetched_at timestamp"
 
 

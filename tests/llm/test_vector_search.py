@@ -76,7 +76,8 @@ def test_top_scores_equal_those_of_all_pairs(spark, slices, spread):
     matrix[100:200], matrix[10], matrix[20] = matrix[0], 0, -np.abs(matrix[20])
     table = embeddings(spark, enumerate(matrix.tolist()))
     table = table.withColumn("embedding", F.col("embedding").cast("array<long>"))
-    found = top_inner_products(table.where("vec_id % 10 = 0"), table, 5, slices, part_components=150)
+    queries = table.where("vec_id % 10 = 0")
+    found = top_inner_products(queries, table, 5, slices, part_components=150)
     assert tuples(found) == best_by(matrix @ matrix.T, range(0, 300, 10), 5)
 
 
