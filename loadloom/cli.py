@@ -28,6 +28,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     collection.ingest_unit_energy,
     collection.upsert_hourly_history,
     preparation.clean_minute_files,
+    preparation.check_raw_files,
     preparation.store_readings,
     preparation.merge_minute_temperature,
     preparation.merge_hourly_temperature,
@@ -35,8 +36,10 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     reports.dataset_overview,
     reports.meter_load_report,
     reports.fleet_load_report,
+    reports.fleet_load_patterns,
     forecasts.train_peak_models,
     forecasts.predict_peaks,
+    forecasts.backtest_warnings,
     forecasts.robust_forecast,
     forecasts.collect_to_forecast,
     studies.day_ahead_study,
@@ -99,6 +102,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(given["show"], truncate=40)
 
 
+class _Pairs(argparse.Action):
+    """Reads arguments of the form ``OLD=NEW`` into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes pairs of the form {self.metavar}")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [p for name, p in inspect.signature(job).parameters.items() if name != "spark"]
 
@@ -110,6 +122,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
         style = {"action": argparse.BooleanOptionalAction}
     elif kind == list[str]:
         style = {"nargs": "+"}
+    elif kind == dict[str, str]:
+        style = {"nargs": "+", "metavar": "OLD=NEW", "action": _Pairs}
     else:
         style = {"type": _READERS.get(kind, str)}
     if default is inspect.Parameter.empty:

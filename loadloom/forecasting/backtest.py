@@ -47,7 +47,7 @@ def warning_backtest(
 
 
 def backtest_errors(backtest: DataFrame) -> DataFrame:
-    """Give the mean absolute errors of size and hour over ``all`` forecasts and the ``warnings``."""
+    """Give the mean absolute errors of size and hour, over all forecasts and over the warnings."""
 
     def errors(scope: str, rows: DataFrame) -> DataFrame:
         return rows.agg(
@@ -62,7 +62,8 @@ def backtest_errors(backtest: DataFrame) -> DataFrame:
 
 def _predictions(forecaster: PeakForecaster, history: DataFrame, is_held_out: Column) -> DataFrame:
     """Score each interval's last feature row at every held-out time, and its last one before."""
-    features = forecaster.features(history).withColumn("at", F.when(is_held_out, F.col("start_time")))
+    held_out_time = F.when(is_held_out, F.col("start_time"))
+    features = forecaster.features(history).withColumn("at", held_out_time)
     scored = forecaster.model.score(winning_rows(features, [*_INTERVAL, "at"], ["place"]))
     prediction = F.struct(F.col("start_time").alias("feature_time"), *TARGETS.values())
     as_of = F.col("start_time").alias("as_of")

@@ -36,7 +36,7 @@ _BRANCHES = ("pos1", "pos2", "pos3", "neg1", "neg2", "neg3")
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a random forest. MLlib allows a ``depth`` of 30, and holds all nodes in memory."""
+    """The size of a forest. MLlib allows a ``depth`` of 30, and holds all nodes in memory."""
 
     trees: int = 100
     depth: int = 16

@@ -31,7 +31,7 @@ def still_to_come(forecasts: DataFrame) -> DataFrame:
 
 
 def whole_day_fallback(history: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Expect each interval's mean load at the hour of its greatest load ever, with low reliability."""
+    """Expect each interval's mean load at the hour of its record load, with low reliability."""
     mean = F.col("total_predicted_peak")
     return (
         _loads_by_interval(history, intervals)

@@ -63,7 +63,7 @@ def backtest_warnings(
     held_out_from: date,
     settings: ForecastSettings = STANDARD,
 ) -> DataFrame:
-    """Replay the forecaster over hourly history from a date on; write ``forecasts`` and ``errors``."""
+    """Replay the forecaster from a date on; write ``forecasts`` and ``errors``."""
     replayed = materialize(warning_backtest(hourly_input(spark, history), held_out_from, settings))
     write_csv(replayed, f"{output}/forecasts")
     write_csv(backtest_errors(replayed), f"{output}/errors")

@@ -4,13 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.operators.quality import checked_hours, quality_summary
 from loadloom.operators.weather import (
     hourly_temperatures,
     with_hourly_temperature,
+    with_latest_temperature,
     with_temperature_on_the_hour,
 )
 from loadloom.plans.workspace import materialize
-from loadloom.schemas import MINUTE_COLUMNS
+from loadloom.schemas import SeriesColumns
 from loadloom.sources import minute_files
 from loadloom.sources.delimited import write_csv
 from loadloom.sources.exports import hourly_input, minute_input, weather_input
@@ -26,13 +28,21 @@ _EXPORT_READERS = {
 
 
 def clean_minute_files(
-    spark: SparkSession, files: Input, output: str, *, sep: str = ";"
+    spark: SparkSession,
+    files: Input,
+    output: str,
+    *,
+    sep: str = ";",
+    keep: list[str] | None = None,
+    rename: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write raw minute exports as sorted ``readings``; overlong lines go to ``quarantine``.
 
-    ``files`` is a folder of exports or a table with one export per row.
+    ``files`` is a folder of exports or a table with one export per row. Besides time and meter,
+    the raw columns in ``keep`` stay, by default the ten standard measures; ``rename`` maps raw
+    names to new ones.
     """
-    export = minute_files.ExportFormat(sep=sep)
+    export = minute_files.ExportFormat.keeping(keep, rename, sep)
     if isinstance(files, DataFrame):
         lines = minute_files.lines_of_texts(files, export)
     else:
@@ -40,11 +50,46 @@ def clean_minute_files(
     write_csv(minute_files.overlong_lines(lines, export), f"{output}/quarantine")
     # Sorting reads its input twice, and parsing costs more than reading back.
     readings = materialize(minute_files.standard_readings(lines, export))
-    standard = readings.select(*MINUTE_COLUMNS)
+    standard = readings.drop("file_id")
     write_csv(standard, f"{output}/readings", sep=sep, sort_by=_BY_METER_AND_TIME)
     return readings
 
 
+def check_raw_files(
+    spark: SparkSession,
+    files: Input,
+    meters: Input,
+    weather: Input,
+    output: str,
+    *,
+    sep: str = ";",
+    keep: list[str] | None = None,
+    rename: dict[str, str] | None = None,
+) -> DataFrame:
+    """Clean raw exports, add the temperature, average to hours and tag the hours' anomalies.
+
+    The first measure kept is the load that is checked. Writes the output of the cleaning job, the
+    readings ``with_temperature``, the ``hours``, and a ``summary`` per meter and overall.
+    """
+    cleaned = clean_minute_files(spark, files, output, sep=sep, keep=keep, rename=rename)
+    measures = cleaned.drop("file_id", *_BY_METER_AND_TIME).columns
+    if not measures:
+        raise ValueError("keep at least one measure to check")
+    readings = with_latest_temperature(
+        cleaned.drop("file_id").dropna(subset=_BY_METER_AND_TIME),
+        parquet_input(spark, meters, "meters"),
+        weather_input(spark, weather),
+        "timestamp_utc",
+    )
+    readings = materialize(readings.drop("observed_at"))
+    write_csv(readings, f"{output}/with_temperature", sep=sep)
+    hours = materialize(checked_hours(readings, [*measures, "air_temperature"]))
+    write_csv(hours, f"{output}/hours")
+    load = SeriesColumns("meter_id", "hour_start", measures[0])
+    write_csv(quality_summary(hours.where("reading_count > 0"), load), f"{output}/summary")
+    return hours
+
+
 def store_readings(spark: SparkSession, table: str, readings: Input, folder: str) -> DataFrame:
     """Add an export to the stored ``table`` in ``folder``, partitioned by date.
 
@@ -63,7 +108,8 @@ def merge_minute_temperature(
     """Write the hourly ``temperatures``, and the minute ``readings`` with theirs, sorted."""
     readings = minute_input(spark, readings, _BY_METER_AND_TIME)
     weather = weather_input(spark, weather)
-    merged = with_hourly_temperature(readings, parquet_input(spark, meters, "meters"), weather)
+    meters = parquet_input(spark, meters, "meters")
+    merged = materialize(with_hourly_temperature(readings, meters, weather))
     write_csv(hourly_temperatures(weather), f"{output}/temperatures")
     export = merged.drop("weather_hour")
     write_csv(export, f"{output}/readings", sep=";", sort_by=_BY_METER_AND_TIME)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators import load_reports
 from loadloom.operators.coverage import meter_inventory, store_overview
+from loadloom.operators.profiles import fleet_patterns
 from loadloom.operators.quality import anomaly_samples, quality_summary
 from loadloom.operators.resampling import to_hourly
 from loadloom.plans.workspace import materialize
@@ -79,3 +80,14 @@ def fleet_load_report(spark: SparkSession, readings: Input) -> DataFrame:
     optional = {"meter_id": F.lit(""), load_reports.REACTIVE_POWER: F.lit(None).cast("double")}
     absent = {name: default for name, default in optional.items() if name not in readings.columns}
     return load_reports.fleet_load_report(readings.withColumns(absent))
+
+
+def fleet_load_patterns(spark: SparkSession, readings: Input, output: str) -> DataFrame:
+    """Describe the pooled load by date and hour.
+
+    Writes ``hours``, ``daily_peaks``, ``peak_hour_distribution`` and ``daytype_profile``.
+    """
+    patterns = fleet_patterns(minute_input(spark, readings))
+    for name, table in patterns._asdict().items():
+        write_csv(table, f"{output}/{name}")
+    return patterns.by_date_and_hour()

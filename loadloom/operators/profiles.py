@@ -1,11 +1,14 @@
 """The shape of a meter's typical day, and when its daily peaks fall."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import time_of_peak
 from loadloom.functions.times import MINUTE, day_type, slot_of_day, utc_date, utc_hour
 from loadloom.plans.ordered import top_rows
+from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_LOAD, MINUTE_POWER, SeriesColumns
 
 ALL_WEEKDAYS = -1
@@ -88,3 +91,59 @@ def top_peak_hours(peaks: DataFrame, count: int = 3, key: str = MINUTE_POWER.key
     hours = peaks.groupBy(key, "peak_hour").agg(F.count("*").alias("day_count"))
     ranked = top_rows(hours, [key], [F.desc("day_count"), "peak_hour"], count, "hour_rank")
     return ranked.select(key, "hour_rank", "peak_hour", "day_count")
+
+
+class FleetPatterns(NamedTuple):
+    """The load of all meters' readings pooled, not summed."""
+
+    hours: DataFrame
+    daily_peaks: DataFrame
+    peak_hour_distribution: DataFrame
+    daytype_profile: DataFrame
+
+    def by_date_and_hour(self) -> DataFrame:
+        """Set the figures of its date, and of its hour on such days, beside each of ``hours``."""
+        slot = ["hour_of_day", "day_type"]
+        return (
+            self.hours.join(self.daily_peaks, ["reading_date", "day_type"])
+            .join(self.daytype_profile, slot)
+            .join(self.peak_hour_distribution, slot, "left")
+            .select(
+                *self.hours.columns,
+                *["peak_power", "peak_time", "base_load", "daytype_mean"],
+                F.zeroifnull("peak_days").alias("peak_days"),
+            )
+        )
+
+
+def fleet_patterns(readings: DataFrame, series: SeriesColumns = MINUTE_POWER) -> FleetPatterns:
+    """Reduce the readings to a row per date and hour in one pass, and derive the rest from that."""
+    _, time, value = series.names
+    cells = (
+        series.points(readings)
+        .where(F.col(value).isNotNull())
+        .groupBy(utc_date(time).alias("reading_date"), utc_hour(time).alias("hour_of_day"))
+        .agg(
+            F.count("*").alias("power_count"),
+            F.sum(value).alias("power_sum"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+            time_of_peak(value, time).alias("highest_at"),
+        )
+    )
+    cells = materialize(cells.withColumn("day_type", day_type("reading_date")))
+    mean = (F.col("power_sum") / F.col("power_count")).alias("mean_power")
+    days = cells.groupBy("reading_date", "day_type").agg(
+        F.max("highest").alias("peak_power"),
+        time_of_peak("highest", "highest_at").alias("peak_time"),
+        F.min("lowest").alias("base_load"),
+    )
+    peak_hours = days.groupBy(utc_hour("peak_time").alias("hour_of_day"), "day_type")
+    return FleetPatterns(
+        hours=cells.select("reading_date", "hour_of_day", "day_type", "power_count", mean),
+        daily_peaks=days,
+        peak_hour_distribution=peak_hours.agg(F.count("*").alias("peak_days")),
+        daytype_profile=cells.groupBy("hour_of_day", "day_type").agg(
+            (F.sum("power_sum") / F.sum("power_count")).alias("daytype_mean")
+        ),
+    )

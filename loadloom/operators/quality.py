@@ -4,6 +4,8 @@ A meter is expected to report on every whole UTC hour from its first record roun
 last rounded up. A record fills an hour only by lying exactly on it, whatever its value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from loadloom.functions.times import (
 from loadloom.plans.ordered import top_rows, with_total_before
 from loadloom.plans.skew import explode_range
 from loadloom.plans.workspace import materialize
-from loadloom.schemas import FLEET, HOURLY_LOAD, SeriesColumns
+from loadloom.schemas import FLEET, HOURLY_LOAD, MINUTE_POWER, SeriesColumns
 
 SEVERITIES = {"null_value": "high", "negative_value": "high", "missing_hour": "medium"}
 COUNTS = ("total_records", "null_values", "negative_values", "expected_hours", "missing_hours")
@@ -118,6 +120,37 @@ def missing_hours(records: DataFrame, series: SeriesColumns = HOURLY_LOAD) -> Da
     return _tagged(hours, "missing_hour")
 
 
+def checked_hours(
+    readings: DataFrame, measures: Sequence[str], series: SeriesColumns = MINUTE_POWER
+) -> DataFrame:
+    """Average ``measures`` over every hour from each meter's first reading to its last.
+
+    ``anomaly_type`` judges the mean of the first measure, and is ``none`` for a sound hour.
+    """
+    key, time, _ = series.names
+    means = readings.groupBy(key, slot_of(time, HOUR).alias("_hour")).agg(
+        F.count("*").alias("reading_count"),
+        *[F.avg(nan_to_null(name)).alias(name) for name in measures],
+    )
+    spans = means.groupBy(key).agg(F.min("_hour").alias("_first"), F.max("_hour").alias("_last"))
+    grid = explode_range(spans, "_hour", "_first", "_last")
+    # Rounded, since values that cancel out leave a mean just off zero.
+    load = F.round(measures[0], 9)
+    kind = (
+        F.when(F.col("reading_count").isNull(), "missing_hour")
+        .when(load.isNull(), "null_value")
+        .when(load < 0, "negative_value")
+        .otherwise("none")
+    )
+    return grid.join(means, [key, "_hour"], "left").select(
+        key,
+        slot_start("_hour", HOUR).alias("hour_start"),
+        F.zeroifnull("reading_count").alias("reading_count"),
+        *measures,
+        kind.alias("anomaly_type"),
+    )
+
+
 def anomalies(records: DataFrame, series: SeriesColumns = HOURLY_LOAD) -> DataFrame:
     """List all three kinds, with the records' columns, ``anomaly_type`` and its severity."""
     return (

@@ -58,7 +58,7 @@ def by_group_size(
 
 
 def piece_count(df: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many pieces to cut a key's rows in ``df``; can be used on any table with the keys."""
+    """Into how many pieces to cut a key's rows in ``df``; valid on any table with the keys."""
     return F.when(F.xxhash64(*keys).isin(_crowded_hashes(df, keys)), shuffle_tasks(df)).otherwise(1)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.jobs import collection, preparation
 from loadloom.plans.workspace import fresh_folder
-from loadloom.queries.parameters import LAST_FOUR_WEEKS, NOW, STORED_UNTIL
+from loadloom.queries.parameters import CHECKED_MEASURES, LAST_FOUR_WEEKS, NOW, STORED_UNTIL
 from loadloom.schemas import MINUTE_COLUMNS
 from loadloom.sources import payloads
 from loadloom.sources.chunks import plan_meter_chunks, recorded_source
@@ -76,3 +76,16 @@ def clean_minute_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bring raw minute exports to the standard columns and UTC times, and save them sorted."""
     files = read_table(spark, folder, "minute_files")
     return preparation.clean_minute_files(spark, files, fresh_folder(spark, "clean-minutes"))
+
+
+def raw_files_to_checked_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Take load and signal strength from raw exports to hourly means with their anomalies."""
+    return preparation.check_raw_files(
+        spark,
+        read_table(spark, folder, "minute_files"),
+        read_table(spark, folder, "meters"),
+        read_table(spark, folder, "weather_readings"),
+        fresh_folder(spark, "checked-hours"),
+        keep=list(CHECKED_MEASURES),
+        rename=CHECKED_MEASURES,
+    )

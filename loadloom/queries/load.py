@@ -20,6 +20,12 @@ def fleet_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fleet_load_report(spark, _minutes(spark, folder))
 
 
+def fleet_load_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the pooled load by date and hour, with daily peaks and the profile of each day type."""
+    output = fresh_folder(spark, "fleet-patterns")
+    return reports.fleet_load_patterns(spark, _minutes(spark, folder), output)
+
+
 def meter_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each meter's power: count, mean, deviation, quartiles, extremes and time range."""
     return distribution.meter_statistics(_minutes(spark, folder))

@@ -1,19 +1,5 @@
-WITH files AS (
-    SELECT file_id, regexp_split_to_array(file_text, '\r?\n') AS lines FROM minute_files
-), data_lines AS (
-    SELECT file_id, split(lines[1], ';') AS header, unnest(lines[2:]) AS line FROM files
-), records AS (
-    SELECT file_id, header, split(line, ';') AS fields,
-        fields[list_position(header, 'time')] AS time_text,
-        [if(regexp_full_match(f, '[-+.\deE ]+'), try_cast(f AS DOUBLE), NULL)
-            FOR f IN split(line, ';')] AS numbers
-    FROM data_lines
-    WHERE line <> '' AND len(fields) <= len(header)
-)
-SELECT file_id, nullif(fields[list_position(header, 'meter_id')], '') AS meter_id,
-    CASE WHEN regexp_full_match(time_text,
-        '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
-        THEN timezone('UTC', try_cast(time_text AS TIMESTAMPTZ)) END AS timestamp_utc,
+-- uses: minute_file_lines
+SELECT file_id, meter_id, timestamp_utc,
     numbers[list_position(header, 'a')] AS active_power_w,
     numbers[list_position(header, 'an')] AS active_power_neg_w,
     numbers[list_position(header, 'rp')] AS reactive_power_var,
@@ -24,4 +10,4 @@ SELECT file_id, nullif(fields[list_position(header, 'meter_id')], '') AS meter_i
     numbers[list_position(header, 'u1')] AS phase1_voltage_v,
     numbers[list_position(header, 'u2')] AS phase2_voltage_v,
     numbers[list_position(header, 'u3')] AS phase3_voltage_v
-FROM records
+FROM minute_file_lines

@@ -68,10 +68,11 @@ class DatedTable:
         self._log.append(rows.select(self._day).distinct().withColumns(entry), version)
 
     def superseded_folders(self) -> list[str]:
-        """List the folders that may be deleted: neither reads nor a repeated last write use them."""
+        """List the folders that neither a read nor a repeat of the last write needs any more."""
         before = self.next_version() - 1
         written = {row.folder for row in self._log.read(before).collect()}
-        return [f"{self.path}/{name}" for name in sorted(written - set(self._folders(before, None)))]
+        superseded = written - set(self._folders(before, None))
+        return [f"{self.path}/{name}" for name in sorted(superseded)]
 
     def _folders(self, before: int | None, dates_of: DataFrame | None) -> list[str]:
         """Name the newest folder of each date."""

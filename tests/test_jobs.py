@@ -96,6 +96,21 @@ def test_exports_are_cleaned_and_sorted(run, assert_export, sample_folder, tmp_p
     assert len(csv_lines(out / "quarantine")) > 1
 
 
+def test_chosen_columns_go_from_raw_files_to_checked_hours(run, files, tiny_folder, tmp_path, out):
+    # A made-up export.
+    lines = ["2025-03-03T00:10:00Z;-4;-70;9;m", "2025-03-03T02:10:00Z;;-80;9;m", "n/a;1;1;9;m"]
+    (tmp_path / "in.csv").write_text("\n".join(["time;a;rssi;rp;meter_id", *lines]))
+    inputs = tmp_path / "in.csv", table_path(tiny_folder, "meters"), files / "weather"
+    run("check-raw-files", *inputs, out, "--keep", "a", "rssi", "--rename", "a=watts")
+    assert csv_lines(out / "readings")[0] == "meter_id;timestamp_utc;watts;rssi"
+    assert [line.split(",", 2)[2] for line in sorted(csv_lines(out / "hours")[1:])] == [
+        "1,-4.0,-70.0,,negative_value",
+        "0,,,,missing_hour",
+        "1,,-80.0,,null_value",
+    ]
+    assert any(line.startswith("meter,m,2,1,1,3,1,") for line in csv_lines(out / "summary"))
+
+
 def test_stored_readings_are_whole_and_skip_other_dates(spark, run, files, tiny_folder, out):
     run("store-readings", "minute_readings", files / "minute", out)
     run("store-readings", "unit_energy", table_path(tiny_folder, "unit_energy"), out)

@@ -130,11 +130,12 @@ def test_the_saved_model_predicts_from_current_rows_that_replace_stored_ones(
     rows = rows[rows.start_time.dt.hour.between(rows.start_hour, rows.end_hour - 1)]
     last = rows.sort_values(["start_time", "energy_import"]).drop_duplicates(GROUP, keep="last")
     expected = last[last.end_hour > last.as_of.dt.hour].assign(feature_time=last.start_time)
-    assert_equal_in([*FIXED, "feature_time", *row_lags()], outputs["saved_model_forecast"], expected)
-    assert_sound_warnings(outputs["saved_model_forecast"])
+    forecasts = outputs["saved_model_forecast"]
+    assert_equal_in([*FIXED, "feature_time", *row_lags()], forecasts, expected)
+    assert_sound_warnings(forecasts)
 
 
-def test_the_backtest_forecasts_every_held_out_moment_from_its_past(outputs, defined, sample_folder):
+def test_the_backtest_forecasts_every_later_moment_from_its_past(outputs, defined, sample_folder):
     rows, loads = outputs["peak_warning_backtest"], defined("hourly_loads")
     is_early = loads.start_time < pd.Timestamp(HELD_OUT_FROM)
     bounds, levels, features = (
@@ -154,7 +155,8 @@ def test_the_backtest_forecasts_every_held_out_moment_from_its_past(outputs, def
     times = in_intervals(defined("interval_features")[["meter_id", "start_time"]])
     times = times[GROUP].assign(feature_time=times.start_time).sort_values("feature_time")
     expected = pd.merge_asof(asked, times, left_on="as_of", right_on="feature_time", by=GROUP)
-    came = in_intervals(later.dropna()).sort_values(["energy_import", "start_time"], ascending=[0, 1])
+    came = in_intervals(later.dropna())
+    came = came.sort_values(["energy_import", "start_time"], ascending=[0, 1])
     came = came[GROUP].assign(
         day=came.start_time.dt.date,
         actual_peak=came.energy_import,
