@@ -1,8 +1,8 @@
 """Perplexity of documents by joining their n-gram counts to the shards of a stored model.
 
 The log probability that a backoff model gives a text can be written as a sum with one term for each
-occurrence of an n-gram that the model knows (Heafield, Koehn and Lavie, 2012). A document's score is
-then the inner product of its n-gram counts with those terms, and each shard adds its own part.
+occurrence of an n-gram that the model knows (Heafield, Koehn and Lavie, 2012). A document's score
+is then the inner product of its n-gram counts with those terms, and each shard adds its own part.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,9 @@ SHARD_NGRAMS = 1 << 20
 TERM_UNIT = 2.0**-20
 # The Bloom filter of a model's n-grams has 2 ** 21 words of 8 bytes: 16 MiB, whatever the model.
 FILTER_BITS = 21
+# Hashes are cut to the bits that number the model's n-grams and this many more, 40 at least. One
+# n-gram in sixteen million is then taken for another.
+SPARE_KEY_BITS = 24
 
 _TERMS = [("shard", pa.int32()), ("keys", pa.binary()), ("terms", pa.binary())]
 TERMS = pa.schema(_TERMS)
@@ -39,10 +42,14 @@ PARTS = pa.schema([(ROW, pa.int64()), ("n_tokens", pa.int64()), ("terms", pa.int
 
 @dataclass(frozen=True)
 class ShardedModel:
-    """A row for each range of n-gram hashes; ``unknown`` is the log10 probability of a new word."""
+    """A row for each range of n-gram hashes, of which the bits in ``key_mask`` count.
+
+    ``unknown`` is the log10 probability of a new word.
+    """
 
     shards: DataFrame
     shard_bits: int
+    key_mask: np.uint64
     order: int
     unknown: float
 
@@ -54,6 +61,8 @@ def fit_sharded_model(
     corpus = smooth_corpus(documents, F.lit(True), order)
     ngrams = sum(tally.types for tally in corpus.tallies)
     shard_bits = min(max(1, (ngrams // shard_ngrams).bit_length()), FILTER_BITS)
+    key_bits = min(max(ngrams.bit_length() + SPARE_KEY_BITS, 40), 64)
+    key_mask = np.uint64(2**64 - 2 ** (64 - key_bits))
     unknown = float(np.log10(corpus.unknown_probability))
 
     def owned_terms(_row: dict, _block: TokenBlock, levels: list[Level]) -> pa.Table:
@@ -66,6 +75,7 @@ def fit_sharded_model(
 
     def merged(parts: pa.Table) -> pa.Table:
         keys = np.concatenate([unpack_rising(cell) for cell in parts["keys"].to_pylist()])
+        keys &= key_mask
         terms = np.frombuffer(b"".join(parts["terms"].to_pylist()), "<i4")
         words = np.zeros(1 << FILTER_BITS - shard_bits, np.uint64)
         word, bits = _filter_probes(keys)
@@ -76,7 +86,7 @@ def fit_sharded_model(
 
     parts = corpus.map_blocks(owned_terms, TERMS)
     shards = parts.groupBy("shard").applyInArrow(merged, spark_schema(SHARDS))
-    return ShardedModel(materialize_and_release(shards), shard_bits, order, unknown)
+    return ShardedModel(materialize_and_release(shards), shard_bits, key_mask, order, unknown)
 
 
 def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes: int) -> DataFrame:
@@ -86,12 +96,12 @@ def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes:
     bounds what a task holds, however frequent an n-gram is. A Bloom filter keeps most n-grams that
     the model lacks out of the shuffle; it never changes a result.
     """
-    order, shard_bits = model.order, model.shard_bits
+    order, shard_bits, key_mask = model.order, model.shard_bits, model.key_mask
     known = documents.sparkSession.sparkContext.broadcast(_whole_filter(model))
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches, BLOCK_BYTES):
-            yield _postings(texts, known.value, order, shard_bits)
+            yield _postings(texts, known.value, order, shard_bits, key_mask)
 
     rows = documents.select(key.alias(ROW), text_or_empty().alias("text"))
     lane = F.pmod(F.hash("rows"), F.lit(lanes))
@@ -124,9 +134,9 @@ def _shard_spans(sorted_keys: np.ndarray, shard_bits: int) -> list[slice]:
 
 
 def _filter_probes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key's leading bits choose a word of the filter, and its last ones three bits in it."""
+    """A key's leading bits choose a word of the filter, and the next ones three bits in it."""
     bits = np.zeros(len(keys), np.uint64)
-    for shift in (0, 6, 12):
+    for shift in (24, 30, 36):
         bits |= np.uint64(1) << (keys >> np.uint64(shift) & np.uint64(63))
     return (keys >> np.uint64(64 - FILTER_BITS)).view(np.int64), bits
 
@@ -138,7 +148,9 @@ def _whole_filter(model: ShardedModel) -> np.ndarray:
     return words.ravel().view(np.uint64)
 
 
-def _postings(texts: pa.RecordBatch, known: np.ndarray, order: int, bits: int) -> pa.RecordBatch:
+def _postings(
+    texts: pa.RecordBatch, known: np.ndarray, order: int, bits: int, key_mask: np.uint64
+) -> pa.RecordBatch:
     """For each shard and order: a block's n-grams, their counts, and the texts they occur in."""
     block = TokenBlock.of(texts["text"])
     lengths = block.lengths()
@@ -156,7 +168,7 @@ def _postings(texts: pa.RecordBatch, known: np.ndarray, order: int, bits: int) -
         for shard in range(1 << bits)
     ]
     for n in range(1, order + 1):
-        hashes = block.hashes(n)
+        hashes = block.hashes(n) & key_mask
         word, probe = _filter_probes(hashes)
         likely = np.flatnonzero(known.take(word) & probe == probe)
         grams = Groups.of(hashes.take(likely))
