@@ -84,10 +84,13 @@ def _fingerprints(lined: DataFrame, min_lines: int, min_words: int) -> DataFrame
     """
     lines, extent = F.col("lines"), _extent(min_lines)
 
+    def window(ahead: Column) -> Column:
+        stretches = [F.slice(ahead, 1, length) for length in range(1, min_lines + 1)]
+        return F.coalesce(*[F.when(_is_run(s, min_lines, min_words), s) for s in stretches])
+
     def selected(_: Column, start: Column) -> Column:
-        stretches = [F.slice(lines, start + 1, length) for length in range(1, min_lines + 1)]
-        window = F.coalesce(*[F.when(_is_run(s, min_lines, min_words), s) for s in stretches])
-        return start + _let(window["hash"], lambda h: F.array_position(h, F.array_min(h))) - 1
+        hashes = _let(_part(lines, start, start + min_lines), window)["hash"]
+        return start + _let(hashes, lambda h: F.array_position(h, F.array_min(h))) - 1
 
     places = F.array_distinct(F.array_compact(F.transform(lines, selected)))
 
@@ -96,7 +99,7 @@ def _fingerprints(lined: DataFrame, min_lines: int, min_words: int) -> DataFrame
         offset = place.cast("int") - start
         return F.struct(
             lines[place]["hash"].alias("fingerprint"),
-            F.slice(lines, start + 1, offset + extent).alias("around"),
+            _part(lines, start, start + offset + extent).alias("around"),
             offset.alias("offset"),
         )
 
@@ -135,7 +138,7 @@ def _merged(spans: Column, min_lines: int) -> Column:
 
     def reach(count: Column) -> Column:
         start = F.greatest(count - lookback, F.lit(0))
-        return F.array_max(F.slice(spans, start + 1, count - start)["last"])
+        return F.array_max(_part(spans, start, count)["last"])
 
     def opens_run(place: Column) -> Column:
         return F.coalesce(F.get(spans, place)["first"] > reach(place) + 1, F.lit(True))
@@ -155,7 +158,7 @@ def _without_runs(documents: DataFrame) -> DataFrame:
     def remaining(lines: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.transform(runs["last"], lambda last: last + 1))
         stops = F.concat(runs["first"], F.array(F.size(lines)))
-        gaps = F.zip_with(starts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
+        gaps = F.zip_with(starts, stops, lambda start, stop: _part(lines, start, stop))
         return F.array_join(F.flatten(gaps), "\n")
 
     shortened = F.when(runs.isNotNull(), _let(F.split("text", "\n"), remaining))
@@ -166,6 +169,12 @@ def _without_runs(documents: DataFrame) -> DataFrame:
     )
 
 
+def _part(array: Column, start: Column, stop: Column) -> Column:
+    """The elements from ``start`` up to ``stop``. In a lambda, ``slice`` would copy all of them."""
+    blanks = F.array_repeat(F.lit(0), F.least(stop, F.size(array)) - start)
+    return F.transform(blanks, lambda _, step: array[start + step])
+
+
 def _let(value: Column, function: Callable[[Column], Column]) -> Column:
     """Apply ``function`` to ``value``, which is computed once however often it is mentioned."""
     return F.transform(F.array(value), function)[0]

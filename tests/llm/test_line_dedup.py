@@ -39,7 +39,7 @@ def test_the_result_equals_a_search_through_all_runs(cramped, min_lines, min_wor
 
 def test_passages_go_while_stock_phrases_and_odd_rows_stay(spark):
     passage = " ".join(f"word{n}" for n in range(51))
-    long_text = "\n".join(f"line {n}" for n in range(5000))
+    long_text = "\n".join(f"line {n}" for n in range(50_000))
     kept = [(1, f"Home\n{passage}\nend"), (3, long_text), *ODD_ROWS]
     repeats = [(2, f"start\n{passage}\nmiddle\nHome"), (4, long_text), (4, long_text)]
 
@@ -48,7 +48,7 @@ def test_passages_go_while_stock_phrases_and_odd_rows_stay(spark):
     wanted = [
         *[(number, text, [], "extra") for number, text in kept],
         (2, "start\nmiddle\nHome", [{"first": 1, "last": 1}], "extra"),
-        *[(4, "", [{"first": 0, "last": 4999}], "extra")] * 2,
+        *[(4, "", [{"first": 0, "last": 49_999}], "extra")] * 2,
     ]
     assert tuples(cleaned, "doc_id", "text", "removed_runs", "lines") == sorted(wanted, key=by_id)
 
