@@ -50,10 +50,11 @@ def drop_near_duplicates(
     It is the one with the smallest id. Rows that tie in id and text are reduced to one as well.
     """
     members = _members(documents, shingle_words, max_bits)
-    firsts = materialize(members.where(F.col(ROW) == F.col("first.row")).groupBy(ROW).count())
+    rows = members.groupBy(ROW, (F.col(ROW) == F.col("first.row")).alias("is_first")).count()
+    surplus = materialize(rows.where("count > 1 OR NOT is_first"))
     key = row_key("text")
-    single = with_decisions(documents, key, firsts.where("count = 1").select(ROW), "left_semi")
-    tied = firsts.where("count > 1").select(ROW)
+    single = with_decisions(documents, key, surplus.select(ROW), "left_anti")
+    tied = surplus.where("is_first").select(ROW)
     if not tied.count():
         return single
     copies = with_decisions(documents, key, tied, "left_semi")
@@ -116,15 +117,18 @@ def _members(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFra
     signature = fingerprints(text_or_empty().cast("binary")).alias("fingerprint")
     rows = materialize(documents.select(row_key("text").alias(ROW), signature))
     precedence = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), ROW)
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+    tally = F.min(precedence).alias("first"), F.count("*").alias("copies")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*tally))
 
     labels = connected_components(close_pairs(distinct.select("fingerprint"), max_bits))
     linked = lookup_join(distinct, labels.toDF("fingerprint", "label"), ["fingerprint"])
     leaders = linked.where("label IS NOT NULL").groupBy("label").agg(F.min("first").alias("leader"))
-    firsts = lookup_join(linked, leaders, ["label"]).select(
+    shared = linked.where("label IS NOT NULL OR copies > 1")
+    firsts = lookup_join(shared, leaders, ["label"]).select(
         "fingerprint", F.coalesce("leader", "first").alias("first")
     )
-    return lookup_join(rows, firsts, ["fingerprint"])
+    members = lookup_join(rows, firsts, ["fingerprint"])
+    return members.withColumn("first", F.coalesce("first", precedence))
 
 
 def _block_masks(varying: Column, max_bits: int) -> Column:
