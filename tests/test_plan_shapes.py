@@ -1,12 +1,17 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
+import json
 import re
+import subprocess
+import sys
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadloom.operators.outliers import with_rolling_flags
 from loadloom.queries import buildings, collection, daily, load, outliers, peaks, readings
-from loadloom.sources.tables import read_table
+from loadloom.sources.tables import read_table, table_path
 from tests.support import physical_plan
 
 
@@ -58,8 +63,20 @@ def test_the_minute_window_scans_and_shuffles_the_readings_once(spark, tiny_fold
     assert len(re.findall(r"- Exchange\b", final_plan)) == 3
 
 
-@pytest.mark.parametrize(
-    "query", [outliers.rapid_changes, outliers.approx_change_thresholds, outliers.outlier_counts]
-)
-def test_thresholds_and_flags_share_one_stored_window(spark, tiny_folder, query):
-    assert "FileScan parquet" not in physical_plan(query(spark, tiny_folder))
+def test_all_jobs_of_a_query_together_scan_the_minutes_twice_at_most(sample_folder, tmp_path):
+    # Shuffled rows per reading: one full shuffle, and the counts of distinct changes if needed.
+    allowed = {
+        "rolling_sigma_outliers": 1.1,
+        "approx_change_thresholds": 1.1,
+        "minute_temperature_merge": 1.3,
+        "rapid_changes": 1.5,
+        "outlier_counts": 1.5,
+        "meter_load_report": 1.5,
+    }
+    command = [sys.executable, "-m", "tests.measure", str(tmp_path), sample_folder, *allowed]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=900)
+    readings = pq.read_metadata(table_path(sample_folder, "minute_readings")).num_rows
+    work = json.loads(printed.splitlines()[-1])
+    for name, shuffled in allowed.items():
+        assert readings <= work[name]["scanned"] <= 2 * readings, name
+        assert readings / 2 <= work[name]["shuffled"] <= shuffled * readings, name
