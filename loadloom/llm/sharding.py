@@ -29,14 +29,15 @@ def assign_shards(documents: DataFrame, shards: int, lane_groups: int = LANE_GRO
     are free, so bytes stay even when the three measures cannot. Ties go to the lowest shard. The
     result depends on the texts alone, not on their order or partitioning.
 
-    A null text has size 1, like the empty one, and each forms one group. No text or group is split,
+    A null text is empty, so it has size 1 and joins the empty ones. No text or group is split,
     however large. Ids are not used, repeated rows count each time, and an empty table gives no
     rows. Other columns pass through, except those named like the results.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
-    key, size = F.xxhash64("text"), F.octet_length(text_or_empty()).cast("long") + 1
-    demands = documents.select(key, size, word_count(text_or_empty()), F.lit(1))
+    text = text_or_empty()
+    key, size = F.xxhash64(text), F.octet_length(text).cast("long") + 1
+    demands = documents.select(key, size, word_count(text), F.lit(1))
     groups = materialize(demands.toDF(ROW, *MEASURES).groupBy(ROW).agg(*_sums()))
     count, *sums = groups.agg(F.count("*"), *_sums()).first()
     totals = np.array([max(total or 0, 1) for total in sums], float)
