@@ -26,6 +26,7 @@ from loadloom.llm.packing import (
     each_row,
     pack,
     pack_rising,
+    release_memory,
     spark_schema,
     text_slices,
     unpack,
@@ -187,8 +188,13 @@ def _with_sums(
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema,
 ) -> DataFrame:
+    def apply(row: pa.Table, replies: pa.Table) -> pa.Table:
+        result = function(row, replies)
+        release_memory()
+        return result
+
     together = blocks.groupBy("block").cogroup(sums.groupBy("sender"))
-    return together.applyInArrow(lambda row, replies: function(row, replies), spark_schema(schema))
+    return together.applyInArrow(apply, spark_schema(schema))
 
 
 def _report_highest(

@@ -4,8 +4,10 @@ A Spark row costs some twenty bytes in a shuffle, whatever it holds. Operators t
 for every token therefore move it in arrays, thousands of values to a row.
 """
 
+import ctypes
 import io
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -71,6 +73,7 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for number in range(batch.num_rows):
             yield batch.slice(number, 1).to_pylist()[0]
+    release_memory()
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
@@ -80,3 +83,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Re
         marks = np.linspace(0, ends[-1], -(-int(ends[-1]) // limit) + 1)
         for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, as a Python worker outlives its task by far."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call, and only it needs it.
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)

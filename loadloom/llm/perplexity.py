@@ -18,9 +18,18 @@ from loadloom.llm.corpus import ROW, materialize_and_release, replicate, text_or
 from loadloom.llm.grouping import Groups
 from loadloom.llm.kneser_ney import BLOCK_BYTES, Level, smooth_corpus
 from loadloom.llm.ngrams import TokenBlock
-from loadloom.llm.packing import pack, pack_rising, spark_schema, text_slices, unpack, unpack_rising
+from loadloom.llm.packing import (
+    pack,
+    pack_rising,
+    release_memory,
+    spark_schema,
+    text_slices,
+    unpack,
+    unpack_rising,
+)
 
 SHARD_NGRAMS = 1 << 20
+TRAINING_BLOCK_BYTES = 2 << 20
 # Terms are whole multiples of this, so that sums do not depend on the order of adding.
 TERM_UNIT = 2.0**-20
 # The Bloom filter of a model's n-grams has 2 ** 21 words of 8 bytes: 16 MiB, whatever the model.
@@ -58,7 +67,7 @@ def fit_sharded_model(
     documents: DataFrame, order: int = 3, shard_ngrams: int = SHARD_NGRAMS
 ) -> ShardedModel:
     """Fit an interpolated modified Kneser-Ney model to all the documents."""
-    corpus = smooth_corpus(documents, F.lit(True), order)
+    corpus = smooth_corpus(documents, F.lit(True), order, TRAINING_BLOCK_BYTES)
     ngrams = sum(tally.types for tally in corpus.tallies)
     shard_bits = min(max(1, (ngrams // shard_ngrams).bit_length()), FILTER_BITS)
     key_bits = min(max(ngrams.bit_length() + SPARE_KEY_BITS, 40), 64)
@@ -153,8 +162,9 @@ def _postings(
 ) -> pa.RecordBatch:
     """For each shard and order: a block's n-grams, their counts, and the texts they occur in."""
     block = TokenBlock.of(texts["text"])
+    release_memory()
     lengths = block.lengths()
-    text_of_token = np.repeat(np.arange(len(lengths)), lengths)
+    text_of_token = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     rows = texts[ROW].to_numpy().tobytes()
     shards = [
         {

@@ -23,10 +23,13 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def encode_documents(
-    documents: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
+    documents: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), verify: bool = False
 ) -> DataFrame:
     """Return the columns in ``keep`` and ``ids``, with the begin and end id, for each input row.
 
+    With ``verify`` the same task decodes them again, and ``is_lossless`` tells whether that gives
+    the text; it does not where the text holds the mark that pieces use for a space.
+
     A null text is empty and has those two ids only. Texts and words of any length are encoded
     whole. Of pairs that rank equally the leftmost merges first. Ids may be null, repeated rows stay
     repeated, other columns are ignored, and an empty table gives no rows.
@@ -34,10 +37,14 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, BATCH_BYTES):
-            yield rows.drop_columns("text").append_column("ids", encode_texts(rows["text"], model))
+            ids = encode_texts(rows["text"], model)
+            checks = [pc.equal(decode_ids(ids, model), rows["text"])] if verify else []
+            yield pa.record_batch([*rows.columns[:-1], ids, *checks], schema.names)
 
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     schema = documents.select(*keep, F.lit(None).cast("array<int>").alias("ids")).schema
+    if verify:
+        schema.add("is_lossless", "boolean")
     return documents.select(*keep, text).mapInArrow(encode, schema)
 
 

@@ -67,6 +67,12 @@ def test_documents_make_the_round_trip(spark, model, library):
     assert tuples(decode_documents(encoded, model)) == sorted(wanted, key=by_id)
 
 
+def test_verifying_finds_the_texts_that_do_not_come_back(spark, model):
+    table = documents(spark, [(1, "a b", "en"), (2, "a▁b", "de"), (3, None, None)])
+    encoded = encode_documents(table, model, ["lang"], verify=True)
+    assert tuples(encoded, "lang", "is_lossless") == [(None, True), ("de", False), ("en", True)]
+
+
 def test_missing_and_foreign_ids_read_as_unknown(spark, model):
     lists = frame(spark, "doc_id long, ids array<int>", [(1, None), (2, [None, -1, 10**6])])
     assert tuples(decode_documents(lists, model), "doc_id", "text") == [(1, ""), (2, " ⁇ " * 3)]

@@ -68,5 +68,5 @@ def test_stages_hand_on_documents_and_the_last_encodes_them(spark, kept):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, []))
-    assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "is_lossless"]
+    assert result.columns == ["doc_id", "lang", "source", "ids", "is_lossless", "n_tokens"]
     assert result.isEmpty()
