@@ -9,10 +9,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.llm.corpus import WORD, read_corpus_table, text_or_empty
+from loadloom.llm.corpus import WORD, read_corpus_table
 from loadloom.llm.line_dedup import remove_repeated_runs
 from loadloom.llm.mixing import mix_sources
-from loadloom.llm.piece_codec import decode_documents, encode_documents
+from loadloom.llm.piece_codec import encode_documents
 from loadloom.llm.piece_model import PieceModel
 from loadloom.llm.quality import classify_quality, trusted_ids
 from loadloom.llm.queries import MAX_DIFFERING_BITS, MIXTURE, SHINGLE_WORDS
@@ -58,15 +58,8 @@ def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text is empty; other odd rows fare as in :func:`encode_documents`.
     """
-    model, labels = PieceModel.load(), ["doc_id", "lang", "source"]
-    digest = F.xxhash64(text_or_empty())
-    encoded = encode_documents(docs.withColumn("digest", digest), model, [*labels, "digest"])
-    return decode_documents(encoded, model).select(
-        *labels,
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (digest == F.col("digest")).alias("is_lossless"),
-    )
+    encoded = encode_documents(docs, PieceModel.load(), ["doc_id", "lang", "source"], verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
