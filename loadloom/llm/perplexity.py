@@ -113,7 +113,8 @@ def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes:
             yield _postings(texts, known.value, order, shard_bits, key_mask)
 
     rows = documents.select(key.alias(ROW), text_or_empty().alias("text"))
-    lane = F.pmod(F.hash("rows"), F.lit(lanes))
+    # By partition, so that a retried task feeds the same lane even if it cuts other blocks.
+    lane = F.spark_partition_id() % lanes
     counts = rows.mapInArrow(postings, spark_schema(POSTINGS)).withColumn("lane", lane)
     shards = replicate(model.shards.drop("filter"), lanes, "lane")
     joined = counts.groupBy("lane", "shard").cogroup(shards.groupBy("lane", "shard"))
