@@ -47,25 +47,26 @@ class DatedTable:
 
     def read(self, before: int | None = None, dates_of: DataFrame | None = None) -> DataFrame:
         """Return the table as it is or was ``before`` a version, or just the ``dates_of`` rows."""
-        return self._scan(self._folders(before, dates_of))
+        return self._scan(self._folders(before, None if dates_of is None else self._days(dates_of)))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, one per key, as ``version``, unless the table has reached it already."""
         if version < self.next_version():
             return
         merged = rows = materialize(rows.select(*self.columns))
-        if folders := self._folders(None, rows):
+        days = self._days(rows)
+        if folders := self._folders(None, days):
             both = self._scan(folders).withColumn("_is_new", F.lit(False))
             both = both.union(rows.withColumn("_is_new", F.lit(True)))
             merged = winning_rows(both, self.keys, [*self.precedence, "_is_new"])
         part = f"{version:010d}-{uuid.uuid4().hex}"
         by_day = merged.select(*self.columns, self._day).hint("rebalance", _DAY)
         by_day.write.partitionBy(_DAY).parquet(f"{self.path}/{part}")
-        entry = {
-            "version": F.lit(version).cast("long"),
-            "folder": F.concat(F.lit(f"{part}/{_DAY}="), F.col(_DAY).cast("string")),
-        }
-        self._log.append(rows.select(self._day).distinct().withColumns(entry), version)
+        entries = self.spark.range(version, version + 1, numPartitions=1).select(
+            F.col("id").alias("version"), F.explode(F.lit(days).cast("array<int>")).alias(_DAY)
+        )
+        folder = F.concat(F.lit(f"{part}/{_DAY}="), F.col(_DAY).cast("string"))
+        self._log.append(entries.withColumn("folder", folder), version)
 
     def superseded_folders(self) -> list[str]:
         """List the folders that neither a read nor a repeat of the last write needs any more."""
@@ -74,12 +75,14 @@ class DatedTable:
         superseded = written - set(self._folders(before, None))
         return [f"{self.path}/{name}" for name in sorted(superseded)]
 
-    def _folders(self, before: int | None, dates_of: DataFrame | None) -> list[str]:
+    def _days(self, rows: DataFrame) -> list[int]:
+        return [day for (day,) in rows.select(self._day).dropna().distinct().collect()]
+
+    def _folders(self, before: int | None, days: list[int] | None) -> list[str]:
         """Name the newest folder of each date."""
         log = self._log.read(before)
-        if dates_of is not None:
-            log = log.join(dates_of.select(self._day).distinct(), _DAY, "left_semi")
-        return [row[1] for row in log.groupBy(_DAY).agg(F.max_by("folder", "version")).collect()]
+        newest = dict(log.groupBy(_DAY).agg(F.max_by("folder", "version")).collect())
+        return [newest[day] for day in (newest if days is None else days) if day in newest]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
