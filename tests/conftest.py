@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loadloom import build_session
+from tests import parallel
 from tests.awkward import write_awkward_tables
 from tests.support import CRAMPED, standard_queries
 
@@ -16,6 +17,11 @@ QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+U
 BACKGROUND_QUERIES = 4
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    """Share the test modules among processes."""
+    config.pluginmanager.register(parallel)
+
+
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
     """Put the tests that wait for :func:`results` last."""
     items.sort(key=lambda item: item.get_closest_marker("runs") is not None)
@@ -28,7 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "loadloom tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
