@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from loadloom.operators.distribution import estimated_fleet_duration_curve
 from loadloom.queries import load, outliers
-from tests.support import as_pandas, defined_result
+from tests.support import as_pandas, defined_result, physical_plan
 
 RANK_ERROR = 0.001
 
@@ -44,6 +45,19 @@ def test_fleet_duration_curve(spark, folder):
         assert_near_rank(row.power_estimate, powers, 1 - row.time_percentage / 100)
 
 
+def test_sketches_of_many_splits_keep_their_bound(spark):
+    count = 1_000_003
+    readings = spark.range(count, numPartitions=40).selectExpr(
+        "'m' AS meter_id",
+        "timestamp_seconds(id) AS timestamp_utc",
+        f"double(id * 7919 % {count}) AS active_power_w",
+    )
+    curve = estimated_fleet_duration_curve(readings)
+    assert "Coalesce" not in physical_plan(curve)
+    for row in curve.collect():
+        assert abs(row.power_estimate / count - (1 - row.time_percentage / 100)) < RANK_ERROR
+
+
 def test_change_thresholds(spark, folder):
     steps = as_pandas(defined_result(folder, "flagged_powers")).dropna(subset="power_change")
     estimates = as_pandas(outliers.approx_change_thresholds(spark, folder)).set_index("meter_id")

@@ -129,6 +129,12 @@ def test_time_based_lags(spark, tables):
     assert last[2:] == (70, 61, 50, None, 10)
 
 
+def test_historical_peak_hour(spark, tables):
+    loads = [("07:00", 9), ("07:30", 1), ("12:00", 6), ("2025-03-04 12:00", None), ("19:00", 6)]
+    rows = [{"meter_id": "m", "start_time": utc(at), "energy_import": w} for at, w in loads]
+    assert tuples(peaks.historical_peak_hour(spark, tables(hourly_readings=rows))) == [("m", 12, 6)]
+
+
 def test_monitor_samples(spark, tables):
     registers = {"start_measure_import": 100, "end_measure_import": 7300, "energy_import": 7000}
     hourly = [{"meter_id": "m", "start_time": utc("09:00"), **registers}]

@@ -109,6 +109,10 @@ def no_weather(spark):
     return frame(spark, "meters", []), frame(spark, "weather_readings", [])
 
 
+def failing_fit(*arguments):
+    raise RuntimeError("the fit failed")
+
+
 def test_a_refresh_replaces_only_its_meters_and_only_if_it_succeeds(spark, tmp_path, monkeypatch):
     job = forecasts.ForecastRefresh(spark, str(tmp_path), *no_weather(spark), QUICK)
     job.seed(records(spark, "b", 73))
@@ -116,9 +120,6 @@ def test_a_refresh_replaces_only_its_meters_and_only_if_it_succeeds(spark, tmp_p
     before = [("a", 0), ("a", 8), ("b", 0), ("b", 8)]
     assert tuples(replay(job, [both]), "meter_id", "start_hour") == before
 
-    def failing_fit(*arguments):
-        raise RuntimeError("the fit failed")
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="fit failed"):
         patch.setattr(job, "_forecast", failing_fit)
         replay(job, [records(spark, "a", 10, "2025-03-06 02:00")])
@@ -147,9 +148,6 @@ def test_the_service_raises_exactly_the_alerts_that_were_due(spark, tmp_path, mo
         peak_times = [utc(f"2025-03-{day:02d}") + peaks[meter] * HOUR for day in days]
         return [(meter, peak - ahead * MINUTE, peak) for peak in peak_times for ahead in (45, 30)]
 
-    def failing_fit(*arguments):
-        raise RuntimeError("the fit failed")
-
     columns = "meter_id", "check_time", "peak_time"
     late_and_future = hours(11, 24 * 22 + 10)
     alerts = replay(restarted(), [hours(*range(72)), hours(*range(72, 216)), late_and_future])
@@ -181,3 +179,20 @@ def test_the_real_time_service_checks_without_new_records(spark, tmp_path):
     # Late in the evening no peak of the same date is far enough ahead.
     assert alerts or started.hour == 23
     assert all(at > started - MINUTE and 30 <= ahead <= 45 for at, ahead in alerts)
+
+
+def test_the_real_time_service_tries_a_failed_refit_again(spark, tmp_path, monkeypatch):
+    def tick(at, rows):
+        ticks = frame(spark, "tick timestamp", [(utc(at),)])
+        return rows.unionByName(ticks, allowMissingColumns=True)
+
+    service = RealTimeForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
+    nothing_new = records(spark, "m", 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(service, "_forecast", failing_fit)
+        service.apply(tick("2025-03-06 07:15", records(spark, "m", 79)), 1)
+    service.apply(tick("2025-03-06 08:15", nothing_new), 2)
+    service.apply(tick("2025-03-07 08:15", nothing_new), 3)
+    assert tuples(service.result(), "check_time", "peak_time") == [
+        (utc("2025-03-06 08:15"), utc("2025-03-06 09:00"))
+    ]
