@@ -1,107 +1,69 @@
 """Approximate nearest neighbours by stable projections (Sun and others, "SRS", 2014).
 
 Under a Gaussian projection to ``m`` dimensions, a squared distance is multiplied by a chi-square
-variable with ``m`` degrees of freedom. A kd-tree yields a shard's points by rising projected
-distance, and each is verified on its full vector. The search stops once a point nearer than the
-``k``-th best so far would have come up already, with the chosen confidence.
+variable with ``m`` degrees of freedom. A kd-tree yields points by rising projected distance, and
+each is verified on its full vector. The search stops once a point nearer than the ``k``-th best so
+far would have come up already, with the chosen confidence.
+
+The top of the tree deals the points to shards. A query searches the cell that it lies in first, and
+then only those other cells that the stopping test cannot rule out.
 """
 
-import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.packing import each_row, from_cell, spark_schema, to_cell
+from loadloom.llm.kd_tree import Cells, KdTree
+from loadloom.llm.packing import each_row, from_bytes, spark_schema, to_bytes
 from loadloom.llm.vectors import (
     PART_COMPONENTS,
     as_matrix,
     best_matches,
     part_count,
-    part_of,
     size_and_dimension,
-    tile_join,
     usable_vectors,
 )
+from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 
 LEAF_POINTS = 256
-# The stopping test is applied after every so many neighbours.
-VERIFIED_AT_ONCE = 256
+# The top of the tree is fitted to this many sampled projections per cell, about 2 ** 20 at most.
+SAMPLE_PER_CELL = 64
+MAX_CELL_LEVELS = 14
 # Allowance for rounding, so that exact copies of the k-th best are all seen.
 SLACK = 1e-12
 
 MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
-class KdTree(NamedTuple):
-    """A complete tree: node ``n`` has the children ``2n`` and ``2n + 1``, and the root is 1.
+class _Parts(NamedTuple):
+    """A ``packed`` row for each bounded ``part`` of a ``cell``, and the ``counts`` of ``parts``."""
 
-    A node covers the ``points`` in its ``span``, which lie in the box from ``lower`` to ``upper``.
-    """
+    packed: DataFrame
+    counts: DataFrame
 
-    points: np.ndarray
-    span: np.ndarray
-    lower: np.ndarray
-    upper: np.ndarray
-
-    @classmethod
-    def build(cls, points: np.ndarray, leaf_points: int) -> tuple["KdTree", np.ndarray]:
-        """Halve along the widest side until leaves are small. Also return the points' new order."""
-        leaves = 1 << ((len(points) - 1) // max(leaf_points, 2)).bit_length()
-        order = np.arange(len(points))
-        span = np.zeros((2 * leaves, 2), np.int64)
-        lower, upper = np.zeros((2, 2 * leaves, points.shape[1]))
-        span[1] = 0, len(points)
-        for node in range(1, 2 * leaves):
-            start, stop = span[node]
-            members = points[order[start:stop]]
-            lower[node], upper[node] = members.min(axis=0), members.max(axis=0)
-            if node < leaves:
-                half, widest = (stop - start) // 2, (upper[node] - lower[node]).argmax()
-                order[start:stop] = order[start:stop][np.argpartition(members[:, widest], half)]
-                span[2 * node : 2 * node + 2] = (start, start + half), (start + half, stop)
-        return cls(points[order], span, lower, upper), order
-
-    def neighbours(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield all points, a few at a time, with their squared distances in rising order."""
-        gaps = np.maximum(np.maximum(self.lower - query, query - self.upper), 0)
-        bound = np.einsum("ij,ij->i", gaps, gaps).tolist()
-        queue, nearest = [(bound[1], 1)], math.inf
-        waiting = np.full(len(self.points), math.inf)
-        while queue:
-            _, node = heapq.heappop(queue)
-            if 2 * node < len(bound):
-                heapq.heappush(queue, (bound[2 * node], 2 * node))
-                heapq.heappush(queue, (bound[2 * node + 1], 2 * node + 1))
-                continue
-            leaf = slice(*self.span[node])
-            offsets = self.points[leaf] - query
-            waiting[leaf] = np.einsum("ij,ij->i", offsets, offsets)
-            nearest = min(nearest, waiting[leaf].min())
-            horizon = queue[0][0] if queue else math.inf
-            if nearest < horizon:
-                ready = np.flatnonzero(waiting < horizon)
-                ready = ready[np.argsort(waiting[ready])]
-                for start in range(0, len(ready), VERIFIED_AT_ONCE):
-                    some = ready[start : start + VERIFIED_AT_ONCE]
-                    yield some, waiting[some]
-                waiting[ready] = math.inf
-                nearest = waiting.min()
+    def for_each_part_of(self, other: "_Parts", own_name: str, other_name: str) -> DataFrame:
+        """Repeat each packed row for every part that the other side has in its cell."""
+        paired = lookup_join(self.packed, other.counts, ["cell"], "inner")
+        numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+        repeated = paired.withColumn(other_name, numbers).drop("parts")
+        return repeated.withColumnRenamed("part", own_name)
 
 
 @dataclass(frozen=True)
 class ProjectionIndex:
-    """A stored row per shard, with its ids, its unit vectors and the tree of their projections."""
+    """Each shard holds its ids, its unit vectors and the subtree of their projections."""
 
-    shards: DataFrame
-    shard_count: int
     projection: np.ndarray
+    cells: Cells
+    shards: _Parts
+    part_rows: int
 
 
 def build_index(
@@ -110,31 +72,31 @@ def build_index(
     seed: int = 0,
     part_components: int = PART_COMPONENTS,
 ) -> ProjectionIndex:
-    """Index every usable vector; nothing is fitted. See :func:`nearest_neighbours` for odd rows."""
+    """Index every usable vector; see :func:`nearest_neighbours` for odd rows.
+
+    Only the borders of the cells come from a sample. A cell that turns out large, as with many
+    copies of one vector, gets several shards.
+    """
     points = materialize(_directions(embeddings))
     rows, dimension = size_and_dimension(points)
-    count = part_count(rows, dimension, part_components)
     projection = np.random.default_rng(seed).standard_normal((dimension, projections))
-    names = ("ids", "units", *KdTree._fields)
-    schema = pa.schema([("shard", pa.int32()), *[(name, pa.binary()) for name in names]])
+    levels = min((part_count(rows, dimension, part_components) - 1).bit_length(), MAX_CELL_LEVELS)
+    is_drawn = F.pmod(F.xxhash64("vec_id"), F.lit(rows + 1)) < SAMPLE_PER_CELL << levels
+    cells = Cells.fit(_projections(points.where(is_drawn), projection), levels)
 
-    def plant(shard: pa.Table) -> pa.Table:
-        ids, units = _unit_vectors(shard, dimension)
+    def plant(shard: pa.Table) -> list[np.ndarray]:
+        units = _unit_vectors(shard["embedding"], dimension)
         tree, order = KdTree.build(units @ projection, LEAF_POINTS)
-        cells = [[to_cell(array)] for array in (ids[order], units[order], *tree)]
-        return pa.table([shard["shard"][:1], *cells], schema=schema)
+        return [shard["vec_id"].to_numpy()[order], units[order], *tree]
 
-    dealt = points.withColumn("shard", part_of("vec_id", count))
-    shards = dealt.groupBy("shard").applyInArrow(plant, spark_schema(schema))
-    return ProjectionIndex(materialize(shards), count, projection)
+    part_rows = max(1, 2 * part_components // dimension)
+    located = points.withColumn("cell", _home_cell(projection, cells))
+    packed, counts = _in_parts(located, part_rows, plant, ["ids", "units", *KdTree._fields])
+    return ProjectionIndex(projection, cells, _Parts(materialize(packed), counts), part_rows)
 
 
 def nearest_neighbours(
-    index: ProjectionIndex,
-    queries: DataFrame,
-    k: int = 5,
-    confidence: float = 0.95,
-    part_components: int = PART_COMPONENTS,
+    index: ProjectionIndex, queries: DataFrame, k: int = 5, confidence: float = 0.95
 ) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` largest cosines found.
 
@@ -147,26 +109,27 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k must be positive, and the confidence between 0 and 1")
-    projection = index.projection
+    projection, cells = index.projection, index.cells
     stretch = chi_square_quantile(confidence, projection.shape[1])
-    asked = materialize(_directions(queries))
-    rows, longest = size_and_dimension(asked)
-    dimension = max(longest, len(projection))
-    count = part_count(rows, dimension, part_components)
-
-    def bundle(block: pa.Table) -> pa.Table:
-        ids, units = _unit_vectors(block, dimension)
-        cells = {"query_ids": [to_cell(ids)], "queries": [to_cell(units[:, : len(projection)])]}
-        return pa.table({"block": block["block"][:1], **cells})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in each_row(batches):
-            yield _search_tile(tile, projection, k, stretch)
-
-    dealt = asked.withColumn("block", part_of("vec_id", count)).groupBy("block")
-    blocks = dealt.applyInArrow(bundle, "block int, query_ids binary, queries binary")
-    tiles = tile_join(index.shards, index.shard_count, blocks, count)
-    return best_matches(tiles.mapInArrow(search, spark_schema(MATCHES)), k)
+    asked = materialize(_directions(queries).withColumn("cell", _home_cell(projection, cells)))
+    unbounded = F.lit(-math.inf)
+    at_home = materialize(_search(index, asked.withColumn("least", unbounded), k, stretch))
+
+    def to_other_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _unit_vectors(batch["embedding"], len(projection)) @ projection
+            radii = _radius(batch["least"].to_numpy(), stretch)
+            for number, home in enumerate(batch["cell"].to_numpy()):
+                others = np.setdiff1d(cells.within(points[number], radii[number]), home)
+                copies = batch.take(np.full(len(others), number))
+                yield copies.set_column(0, "cell", pa.array(others))
+
+    kth = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    bounded = lookup_join(asked, kth, ["vec_id"]).select(
+        "cell", "vec_id", "embedding", F.coalesce("score", unbounded).alias("least")
+    )
+    elsewhere = _search(index, bounded.mapInArrow(to_other_cells, bounded.schema), k, stretch)
+    return best_matches(at_home.union(elsewhere), k)
 
 
 def chi_square_quantile(probability: float, freedom: int) -> float:
@@ -187,21 +150,83 @@ def _directions(embeddings: DataFrame) -> DataFrame:
     return usable_vectors(embeddings.where(F.exists("embedding", lambda x: x != 0)))
 
 
-def _unit_vectors(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    ids, matrix = as_matrix(rows, dimension, np.float64)
+def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    matrix = as_matrix(vectors, dimension, np.float64)
     # Scaled first, so that squaring can neither overflow nor vanish.
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return ids, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :dimension]
+
+
+def _projections(sample: DataFrame, projection: np.ndarray) -> np.ndarray:
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _unit_vectors(batch["embedding"], len(projection)) @ projection
+            yield pa.record_batch({"points": [to_bytes(points)]})
+
+    rows = sample.mapInArrow(project, "points binary").collect()
+    found = [from_bytes(row.points) for row in rows]
+    return np.concatenate([np.zeros((0, projection.shape[1])), *found])
+
+
+def _home_cell(projection: np.ndarray, cells: Cells) -> Column:
+    @F.arrow_udf("long")
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(cells.homes(_unit_vectors(vectors, len(projection)) @ projection))
+
+    return home("embedding")
+
+
+def _radius(least: float | np.ndarray, stretch: float) -> float | np.ndarray:
+    """The squared projected distance beyond which a cosine of ``least`` is no longer expected."""
+    return stretch * (2 - 2 * least + SLACK)
+
+
+def _in_parts(
+    rows: DataFrame, limit: int, pack: Callable[[pa.Table], list[np.ndarray]], names: list[str]
+) -> _Parts:
+    """Deal each cell into parts of up to about ``limit`` rows, and ``pack`` each into arrays."""
+    schema = pa.schema({"cell": pa.int64(), "part": pa.int64()} | dict.fromkeys(names, pa.binary()))
+
+    def packed(part: pa.Table) -> pa.Table:
+        arrays = [[to_bytes(array)] for array in pack(part.sort_by("vec_id"))]
+        return pa.table([part["cell"][:1], part["part"][:1], *arrays], schema=schema)
+
+    rows = materialize(rows)
+    counts = materialize(rows.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias("parts")))
+    part = F.pmod(F.xxhash64("vec_id"), "parts")
+    dealt = lookup_join(rows, counts, ["cell"]).withColumn("part", part).groupBy("cell", "part")
+    return _Parts(dealt.applyInArrow(packed, spark_schema(schema)), counts)
+
+
+def _search(index: ProjectionIndex, requests: DataFrame, k: int, stretch: float) -> DataFrame:
+    """Look in each request's ``cell`` for cosines of ``least`` or more."""
+    projection = index.projection
+
+    def bundle(block: pa.Table) -> list[np.ndarray]:
+        units = _unit_vectors(block["embedding"], len(projection))
+        return [block["vec_id"].to_numpy(), units, block["least"].to_numpy()]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in each_row(batches):
+            yield _search_tile(tile, projection, k, stretch)
+
+    blocks = _in_parts(requests, index.part_rows, bundle, ["query_ids", "queries", "least"])
+    tiles = index.shards.for_each_part_of(blocks, "shard", "block").join(
+        blocks.for_each_part_of(index.shards, "block", "shard").hint("merge"),
+        ["cell", "shard", "block"],
+    )
+    return best_matches(tiles.mapInArrow(search, spark_schema(MATCHES)), k)
 
 
 def _search_tile(tile: dict, projection: np.ndarray, k: int, stretch: float) -> pa.RecordBatch:
-    tree = KdTree(*[from_cell(tile[name]) for name in KdTree._fields])
-    ids, units = from_cell(tile["ids"]), from_cell(tile["units"])
+    tree = KdTree(*[from_bytes(tile[name]) for name in KdTree._fields])
+    ids, units = from_bytes(tile["ids"]), from_bytes(tile["units"])
+    requests = zip(*[from_bytes(tile[name]) for name in ("query_ids", "queries", "least")])
     found = []
-    for query_id, query in zip(from_cell(tile["query_ids"]), from_cell(tile["queries"])):
-        best, scores, least, radius = ids[:0], np.zeros(0), -math.inf, math.inf
+    for query_id, query, least in requests:
+        best, scores = ids[:0], np.zeros(0)
         for points, distances in tree.neighbours(query @ projection):
-            if distances[0] > radius:
+            if distances[0] > _radius(least, stretch):
                 break
             cosines = np.einsum("ij,j->i", units[points], query)
             better = (cosines >= least) & (ids[points] != query_id)
@@ -210,7 +235,6 @@ def _search_tile(tile: dict, projection: np.ndarray, k: int, stretch: float) ->
                 scores = np.concatenate([scores, cosines[better]])
                 top = np.lexsort((best, -scores))[:k]
                 best, scores = best[top], scores[top]
-                if len(best) == k:
-                    least, radius = scores[-1], stretch * (2 - 2 * scores[-1] + SLACK)
+                least = scores[-1] if len(best) == k else least
         found.append((np.full(len(best), query_id), best, scores))
     return pa.record_batch(list(map(np.concatenate, zip(*found))), schema=MATCHES)

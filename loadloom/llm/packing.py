@@ -56,15 +56,15 @@ def unpack_rising(cell: bytes) -> np.ndarray:
     return np.cumsum(unpack(cell).view(np.uint64))
 
 
-def to_cell(array: np.ndarray) -> bytes:
+def to_bytes(array: np.ndarray) -> bytes:
     """Store an array of any shape and type as it is."""
     buffer = io.BytesIO()
     np.save(buffer, array)
     return buffer.getvalue()
 
 
-def from_cell(cell: bytes) -> np.ndarray:
-    """Undo :func:`to_cell`."""
+def from_bytes(cell: bytes) -> np.ndarray:
+    """Undo :func:`to_bytes`."""
     return np.load(io.BytesIO(cell))
 
 

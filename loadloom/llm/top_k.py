@@ -15,18 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.packing import each_row, from_cell, spark_schema, to_cell
+from loadloom.llm.corpus import replicate
+from loadloom.llm.packing import each_row, from_bytes, spark_schema, to_bytes
 from loadloom.llm.vectors import (
     PART_COMPONENTS,
     as_matrix,
     best_matches,
     part_count,
-    part_of,
     size_and_dimension,
-    tile_join,
     usable_vectors,
 )
 from loadloom.plans.ordered import top_rows
@@ -120,7 +119,7 @@ class _ScoreLists:
 
     def with_cutoffs(self, cutoffs: DataFrame) -> "_ScoreLists":
         """Send each block the cutoffs of its queries, which then reach all its tiles."""
-        block = part_of("query_id", self.block_count).alias("block")
+        block = _part_of("query_id", self.block_count).alias("block")
         listed = cutoffs.groupBy(block).agg(F.collect_list(F.struct("*")).alias("cutoffs"))
         blocks = lookup_join(self.blocks, listed, ["block"], "inner")
         return _ScoreLists(self.shards, self.shard_count, blocks, self.block_count, self.slices)
@@ -142,8 +141,8 @@ class _ScoreLists:
             .select(
                 *_PAIR,
                 "slice",
-                part_of("vec_id", self.shard_count).alias("shard"),
-                part_of("query_id", self.block_count).alias("block"),
+                _part_of("vec_id", self.shard_count).alias("shard"),
+                _part_of("query_id", self.block_count).alias("block"),
             )
         )
         tile = ["shard", "block", "slice"]
@@ -153,8 +152,14 @@ class _ScoreLists:
         return parts.groupBy(*_PAIR).agg(F.sum("score").alias("score"))
 
     def _tiles(self) -> DataFrame:
-        sides = self.shards, self.shard_count, self.blocks, self.block_count
-        return tile_join(*sides, on=["slice"])
+        """Bring each slice of each shard together with that slice of each block."""
+        candidates = replicate(self.shards, self.block_count, "block")
+        queries = replicate(self.blocks, self.shard_count, "shard")
+        return candidates.join(queries.hint("merge"), ["shard", "block", "slice"])
+
+
+def _part_of(id_column: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(parts)).cast("int")
 
 
 def _representable(embeddings: DataFrame) -> DataFrame:
@@ -164,17 +169,18 @@ def _representable(embeddings: DataFrame) -> DataFrame:
 
 def _sliced(rows: DataFrame, name: str, count: int, dimension: int, slices: int) -> DataFrame:
     def cut(part: pa.Table) -> pa.Table:
-        ids, matrix = as_matrix(part, dimension, np.int64)
+        part = part.sort_by("vec_id")
+        ids, matrix = part["vec_id"].to_numpy(), as_matrix(part["embedding"], dimension, np.int64)
         columns = {
             name: part[name].take([0] * slices),
             "slice": np.arange(slices, dtype=np.int32),
-            f"{name}_ids": [to_cell(ids)] * slices,
-            f"{name}_values": [to_cell(piece) for piece in np.array_split(matrix, slices, axis=1)],
+            f"{name}_ids": [to_bytes(ids)] * slices,
+            f"{name}_values": [to_bytes(piece) for piece in np.array_split(matrix, slices, axis=1)],
         }
         return pa.table(columns)
 
     schema = f"{name} int, slice int, {name}_ids binary, {name}_values binary"
-    dealt = rows.withColumn(name, part_of("vec_id", count))
+    dealt = rows.withColumn(name, _part_of("vec_id", count))
     return materialize(dealt.groupBy(name).applyInArrow(cut, schema))
 
 
@@ -209,7 +215,7 @@ def _reaching_share(slices: int) -> Chooser:
 
 def _arrays(tile: dict) -> list[np.ndarray]:
     names = "block_ids", "block_values", "shard_ids", "shard_values"
-    return [from_cell(tile[name]) for name in names]
+    return [from_bytes(tile[name]) for name in names]
 
 
 def _scan_tile(tile: dict, choose: Chooser) -> Iterator[pa.RecordBatch]:

@@ -1,20 +1,14 @@
-"""What the vector searches share: clean vectors, and tiles of queries against candidates.
-
-Candidates are dealt by id into shards and queries into blocks, both of a bounded size and each held
-in one row. A tile is one block with one shard.
-"""
-
-from collections.abc import Sequence
+"""What the vector searches share: clean vectors, parts of a bounded size, and ranking."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.corpus import replicate
 from loadloom.plans.ordered import top_rows
 
-# Components in one shard or block: 4 MiB of them.
+# Components in one shard of candidates or block of queries: 4 MiB of them.
 PART_COMPONENTS = 1 << 19
 
 
@@ -40,28 +34,13 @@ def part_count(rows: int, dimension: int, part_components: int) -> int:
     return max(1, -(-rows * dimension // part_components))
 
 
-def part_of(id_column: str, parts: int) -> Column:
-    """The shard or block of an id."""
-    return F.pmod(F.xxhash64(id_column), F.lit(parts)).cast("int")
-
-
-def as_matrix(rows: pa.Table, dimension: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """Return the sorted ids and their vectors, shorter ones padded with zeros."""
-    rows = rows.sort_by("vec_id")
-    vectors = rows["embedding"].combine_chunks()
-    matrix = np.zeros((len(vectors), dimension), dtype)
-    present = np.arange(dimension) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[present] = vectors.flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), matrix
-
-
-def tile_join(
-    shards: DataFrame, shard_count: int, blocks: DataFrame, block_count: int, on: Sequence[str] = ()
-) -> DataFrame:
-    """Bring each ``shard`` together with each ``block`` that equals it in the columns ``on``."""
-    candidates = replicate(shards, block_count, "block")
-    queries = replicate(blocks, shard_count, "shard")
-    return candidates.join(queries.hint("merge"), ["shard", "block", *on])
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int, dtype: type) -> np.ndarray:
+    """Stack vectors, padded with zeros to ``dimension`` or to the longest of them."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    present = np.arange(lengths.max(initial=dimension)) < lengths[:, None]
+    matrix = np.zeros(present.shape, dtype)
+    matrix[present] = pc.list_flatten(vectors).to_numpy()
+    return matrix
 
 
 def best_matches(scored: DataFrame, k: int) -> DataFrame:

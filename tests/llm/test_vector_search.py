@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.llm.nearest import KdTree, build_index, chi_square_quantile, nearest_neighbours
+from loadloom.llm.kd_tree import Cells, KdTree
+from loadloom.llm.nearest import build_index, chi_square_quantile, nearest_neighbours
 from loadloom.llm.top_k import quantize, top_inner_products
 from tests.llm.support import with_clashes
 from tests.support import frame, tuples
@@ -36,6 +37,16 @@ def test_the_tree_yields_every_point_in_rising_distance():
     assert (np.diff(distances) >= 0).all()
 
 
+def test_cells_are_even_and_a_radius_reaches_few_but_all_that_matter():
+    points = np.random.default_rng(2).standard_normal((4096, 4))
+    cells = Cells.fit(points[:1024], levels=6)
+    homes = cells.homes(points)
+    assert np.bincount(homes).max() < 2.5 * len(points) / 64
+    for point in points[:20]:
+        near = ((points - point) ** 2).sum(axis=1) <= 0.3
+        assert set(homes[near]) <= set(reached := cells.within(point, 0.3)) and len(reached) < 24
+
+
 def test_chi_square_quantiles_match_the_published_tables():
     assert chi_square_quantile(0.95, 10) == pytest.approx(18.307, abs=1e-3)
     assert chi_square_quantile(0.99, 1) == pytest.approx(6.635, abs=1e-3)
@@ -48,10 +59,10 @@ def test_recall_follows_the_confidence_and_scores_are_exact(spark):
     queries = range(60)
     cosines = units[:60] @ units.T
     truth = {(query, n) for query in queries for n in np.argsort(-cosines[query])[1:6]}
-    index = build_index(table, part_components=100_000)
+    index = build_index(table, part_components=50_000)
 
     def recall(confidence):
-        found = tuples(nearest_neighbours(index, table.where("vec_id < 60"), 5, confidence, 700))
+        found = tuples(nearest_neighbours(index, table.where("vec_id < 60"), 5, confidence))
         assert [row[:2] for row in found] == [(q, rank) for q in queries for rank in range(1, 6)]
         assert [row[3] for row in found] == pytest.approx([cosines[q, n] for q, _, n, _ in found])
         return len(truth & {(query, n) for query, _, n, _ in found}) / len(truth)
@@ -63,7 +74,8 @@ def test_nearest_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
     copies = [(n, [2.0, 0.0]) for n in range(400, 0, -1)]
     rows = [*copies, *copies[:3], (500, [1e200]), (600, [0.0, 0.0]), (601, []), *UNUSABLE]
     table = embeddings(spark, rows)
-    found = nearest_neighbours(build_index(table), table.where("vec_id = 2 OR vec_id > 400"), 3)
+    index = build_index(table, part_components=100)
+    found = nearest_neighbours(index, table.where("vec_id = 2 OR vec_id > 400"), 3)
     assert tuples(found, "query_id", "vec_id", "score") == [
         *[(2, n, 1.0) for n in (1, 3, 4)],
         *[(500, n, 1.0) for n in (1, 2, 3)],
