@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.plans.ordered import winning_rows
+from loadloom.plans.skew import shuffle_tasks
 from loadloom.plans.workspace import materialize
 from loadloom.sources.tables import empty_table
 from loadloom.sources.versioned import AppendTable
@@ -53,15 +54,17 @@ class DatedTable:
         """Store ``rows``, one per key, as ``version``, unless the table has reached it already."""
         if version < self.next_version():
             return
-        merged = rows = materialize(rows.select(*self.columns))
+        rows = materialize(rows.select(*self.columns))
         days = self._days(rows)
-        if folders := self._folders(None, days):
-            both = self._scan(folders).withColumn("_is_new", F.lit(False))
-            both = both.union(rows.withColumn("_is_new", F.lit(True)))
-            merged = winning_rows(both, self.keys, [*self.precedence, "_is_new"])
+        stored = self._scan(self._folders(None, days)).withColumn("_is_new", F.lit(False))
+        both = stored.union(rows.withColumn("_is_new", F.lit(True)))
+        # One shuffle serves the merge and the write: each date is dealt out to its files.
+        tasks = shuffle_tasks(rows)
+        file = F.pmod(F.xxhash64(*self.keys), F.lit(tasks // (len(days) + 1) + 1)).alias("_file")
+        dealt = both.select("*", self._day, file).repartition(tasks, _DAY, "_file")
+        merged = winning_rows(dealt, [_DAY, "_file", *self.keys], [*self.precedence, "_is_new"])
         part = f"{version:010d}-{uuid.uuid4().hex}"
-        by_day = merged.select(*self.columns, self._day).hint("rebalance", _DAY)
-        by_day.write.partitionBy(_DAY).parquet(f"{self.path}/{part}")
+        merged.select(*self.columns, _DAY).write.partitionBy(_DAY).parquet(f"{self.path}/{part}")
         entries = self.spark.range(version, version + 1, numPartitions=1).select(
             F.col("id").alias("version"), F.explode(F.lit(days).cast("array<int>")).alias(_DAY)
         )
