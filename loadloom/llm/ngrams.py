@@ -102,6 +102,19 @@ class TokenBlock:
             hashes[self.at_place(place)] = NO_GRAM
         return hashes
 
+    def repeats(self, order: int, reach: int) -> np.ndarray:
+        """Count each text's n-grams that also occur in it at most ``reach`` tokens earlier."""
+        hashes, lengths = self.hashes(order), self.lengths()
+        places = Groups.of(hashes).order
+        steps = np.diff(places)
+        near = np.flatnonzero((steps > 0) & (steps <= reach))
+        earlier, later = places.take(near), places.take(near + 1)
+        ends = np.cumsum(lengths)
+        text = np.searchsorted(ends, later, side="right")
+        is_same = (hashes[earlier] == hashes[later]) & (hashes[later] != NO_GRAM)
+        in_one_text = earlier >= (ends - lengths)[text]
+        return np.bincount(text[is_same & in_one_text], minlength=len(lengths))
+
     def grams(self, order: int) -> Groups | WordGroups:
         """Group the tokens by the n-gram of this order that ends at them."""
         if order > 1:

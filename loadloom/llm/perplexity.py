@@ -37,16 +37,18 @@ FILTER_BITS = 21
 # Hashes are cut to the bits that number the model's n-grams and this many more, 40 at least. One
 # n-gram in sixteen million is then taken for another.
 SPARE_KEY_BITS = 24
+# An n-gram counts as repeated within so many tokens only; in a long text most recur somewhere.
+REPEAT_REACH = 50
 
 _TERMS = [("shard", pa.int32()), ("keys", pa.binary()), ("terms", pa.binary())]
 TERMS = pa.schema(_TERMS)
 SHARDS = pa.schema([*_TERMS, ("filter", pa.binary())])
 POSTINGS = pa.schema(
     [("shard", pa.int32())]
-    + [(name, pa.binary()) for name in ("rows", "lengths")]
+    + [(name, pa.binary()) for name in ("rows", "lengths", "repeats")]
     + [(name, pa.list_(pa.binary())) for name in ("keys", "counts", "texts")]
 )
-PARTS = pa.schema([(ROW, pa.int64()), ("n_tokens", pa.int64()), ("terms", pa.int64())])
+PARTS = pa.schema([(name, pa.int64()) for name in (ROW, "n_tokens", "n_repeats", "terms")])
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,10 @@ def fit_sharded_model(
 
 
 def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes: int) -> DataFrame:
-    """Return ``n_tokens`` and ``perplexity`` for each ``row``, a 64-bit ``key`` of the text.
+    """Return ``n_tokens``, ``n_repeats`` and ``perplexity`` for each ``row``.
+
+    That is a 64-bit ``key`` of the text. A repeat is an n-gram of the model's order that the text
+    has had within the last :data:`REPEAT_REACH` tokens.
 
     The documents are dealt into ``lanes``, each of which meets its own copy of every shard. That
     bounds what a task holds, however frequent an n-gram is. A Bloom filter keeps most n-grams that
@@ -119,10 +124,11 @@ def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes:
     shards = replicate(model.shards.drop("filter"), lanes, "lane")
     joined = counts.groupBy("lane", "shard").cogroup(shards.groupBy("lane", "shard"))
     mean_log = F.sum("terms") * TERM_UNIT / F.sum("n_tokens") + model.unknown
+    sizes = [F.max(name).alias(name) for name in ("n_tokens", "n_repeats")]
     return (
         joined.applyInArrow(_inner_products, spark_schema(PARTS))
         .groupBy(ROW)
-        .agg(F.max("n_tokens").alias("n_tokens"), F.pow(10, -mean_log).alias("perplexity"))
+        .agg(*sizes, F.pow(10, -mean_log).alias("perplexity"))
     )
 
 
@@ -164,7 +170,7 @@ def _postings(
     """For each shard and order: a block's n-grams, their counts, and the texts they occur in."""
     block = TokenBlock.of(texts["text"])
     release_memory()
-    lengths = block.lengths()
+    lengths, repeats = block.lengths(), block.repeats(order, REPEAT_REACH)
     text_of_token = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     rows = texts[ROW].to_numpy().tobytes()
     shards = [
@@ -172,6 +178,7 @@ def _postings(
             "shard": shard,
             "rows": rows,
             "lengths": pack(lengths * (shard == 0)),
+            "repeats": pack(repeats * (shard == 0)),
             "keys": [],
             "counts": [],
             "texts": [],
@@ -206,7 +213,8 @@ def _inner_products(postings: pa.Table, shard: pa.Table) -> pa.Table:
             terms = _looked_up(unpack_rising(keys), model_keys, model_terms)
             owners = np.cumsum(unpack(steps)) % len(rows)
             np.add.at(sums, owners, np.repeat(terms, unpack(counts)))
-        parts.append(pa.record_batch([rows, unpack(block["lengths"]), sums], schema=PARTS))
+        sizes = unpack(block["lengths"]), unpack(block["repeats"])
+        parts.append(pa.record_batch([rows, *sizes, sums], schema=PARTS))
     return pa.Table.from_batches(parts, PARTS)
 
 

@@ -28,6 +28,7 @@ def classify_quality(
     max_training_texts: int = 8_000,
     quantile: float = 0.99,
     tolerance: float = 2.0,
+    free_repeats: float = 0.5,
 ) -> DataFrame:
     """Add ``perplexity``, the ``max_perplexity`` allowed and ``is_kept`` to every document.
 
@@ -35,7 +36,12 @@ def classify_quality(
     fitted to half of their distinct texts, drawn by hash, but to ``max_training_texts`` at most.
     All the other trusted texts set the thresholds: a document is kept unless its perplexity exceeds
     ``tolerance`` times their exact ``quantile`` in its language. The tolerance widens for very
-    short texts. Repetition is not surprising, so a text that repeats ordinary words passes.
+    short texts.
+
+    A threshold allows each token so much surprise, and ordinary words said over and over are not
+    surprising. A token that repeats a recent n-gram therefore earns that allowance only while such
+    tokens make up at most the share ``free_repeats`` of those that do. Beyond that the threshold
+    falls towards 1; a share of 1 leaves it alone.
 
     A null text is empty, and scored like any other; texts of any length are scored whole. A null
     language is a language of its own. A language without trusted texts to set a threshold has a
@@ -43,6 +49,8 @@ def classify_quality(
     results, a null id is never trusted, and an empty table gives no rows. Other columns pass
     through, except those named like the results.
     """
+    if not 0 <= free_repeats <= 1:
+        raise ValueError("free_repeats must lie between 0 and 1")
     digest = F.xxhash64(text_or_empty())
     key = F.struct(digest.alias("digest"), F.struct("lang").alias("language"))
     texts = _distinct_texts(documents, key, trusted)
@@ -55,7 +63,7 @@ def classify_quality(
 
     unseen = lookup_join(scored.where("is_trusted"), sample, ["digest"], "left_anti")
     limits = exact_quantiles(unseen, ["language"], "perplexity", {"usual": quantile})
-    limit = F.col("usual") * F.pow(tolerance, 1 + SHORT_TEXT_TOKENS / F.col("n_tokens"))
+    limit = _threshold(tolerance, free_repeats)
     decisions = lookup_join(scored, limits, ["language"]).select(
         F.struct("digest", "language").alias(ROW),
         "perplexity",
@@ -65,6 +73,14 @@ def classify_quality(
     return with_decisions(documents, key, decisions)
 
 
+def _threshold(tolerance: float, free_repeats: float) -> Column:
+    """The ``usual`` perplexity of the language, widened by the tolerance and cut for repeats."""
+    widened = F.col("usual") * F.pow(tolerance, 1 + SHORT_TEXT_TOKENS / F.col("n_tokens"))
+    fresh = 1 - F.col("n_repeats") / F.col("n_tokens")
+    earning = F.least(F.try_divide(fresh, F.lit(1.0 - free_repeats)), F.lit(1.0))
+    return F.pow(widened, earning)
+
+
 def _distinct_texts(documents: DataFrame, key: Column, trusted: DataFrame) -> DataFrame:
     """A row per text and language: the bytes of all its copies, and whether one is trusted."""
     rows = documents.select("doc_id", key.alias("key"), F.octet_length("text").alias("bytes"))

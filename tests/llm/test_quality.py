@@ -5,16 +5,32 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.llm.perplexity import fit_sharded_model, perplexities
+from loadloom.llm.perplexity import REPEAT_REACH, fit_sharded_model, perplexities
 from loadloom.llm.quality import classify_quality, trusted_ids
-from tests.llm.support import ODD_ROWS, PlainKneserNey, documents, prose, with_clashes, words
+from tests.llm.support import (
+    BEGIN,
+    END,
+    ODD_ROWS,
+    PlainKneserNey,
+    documents,
+    prose,
+    with_clashes,
+    words,
+)
 from tests.support import frame, tuples
 
 
+def recent_repeats(text):
+    tokens = [BEGIN, *words(text), END]
+    grams = list(zip(tokens, tokens[1:], tokens[2:]))
+    return sum(gram in grams[max(0, n - REPEAT_REACH) : n] for n, gram in enumerate(grams))
+
+
 def test_joined_counts_give_the_perplexity_of_the_formula(spark):
     rng = random.Random(5)
     training = [prose(rng, rng.randrange(80)) for _ in range(60)]
-    texts = [*training[:5], prose(rng, 2500, 600), *[text for _, text in ODD_ROWS]]
+    cycles = [" ".join(f"w{n % period}" for n in range(200)) for period in (1, 50, 51)]
+    texts = [*training[:5], prose(rng, 2500, 600), *cycles, *[text for _, text in ODD_ROWS]]
     model = fit_sharded_model(documents(spark, enumerate(training)), shard_ngrams=700)
     assert model.shard_bits > 1
 
@@ -22,7 +38,8 @@ def test_joined_counts_give_the_perplexity_of_the_formula(spark):
 
     plain = PlainKneserNey(training, 3)
     lengths = [len(words(text)) + 1 for text in texts]
-    assert tuples(found) == [
+    assert tuples(found, "row", "n_repeats") == list(enumerate(map(recent_repeats, texts)))
+    assert tuples(found, "row", "n_tokens", "perplexity") == [
         (number, length, pytest.approx(10 ** (-plain.score(text) / length), rel=1e-5))
         for number, (text, length) in enumerate(zip(texts, lengths))
     ]
@@ -47,6 +64,21 @@ def test_each_language_has_its_own_threshold_and_odd_rows_get_verdicts(spark):
     assert {extra for *_, extra in found} == {"extra"}
 
 
+@pytest.mark.parametrize(("free_repeats", "rejected"), [(0.5, [200, 201]), (1.0, [])])
+def test_ordinary_words_said_over_and_over_are_junk(spark, free_repeats, rejected):
+    rng = random.Random(3)
+    good = [(n, prose(rng, 150)) for n in range(60)]
+    # Made up for the test: two stutters, a text given five times, and a very long one.
+    stutters = [(200, "w1 " * 100 + "w2 " * 100), (201, "w1 w3 w2 w1 w5 " * 40)]
+    harmless = [(300, "\n".join([prose(rng, 80)] * 5)), (301, prose(rng, 200_000, 60))]
+    trusted = frame(spark, "doc_id long", [(n,) for n, _ in good])
+
+    rows = documents(spark, good + stutters + harmless)
+    judged = classify_quality(rows, trusted, free_repeats=free_repeats)
+
+    assert tuples(judged.where("NOT is_kept"), "doc_id") == [(n,) for n in rejected]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]])
 def test_without_trusted_text_everything_is_kept(spark, rows):
     judged = classify_quality(documents(spark, rows), frame(spark, "doc_id long", []))

@@ -1,6 +1,7 @@
 """The standard corpus queries on the sample tables."""
 
 import os
+import re
 import struct
 import zlib
 from hashlib import sha256
@@ -73,5 +74,8 @@ def test_unlabelled_junk_is_rejected_and_unlabelled_prose_kept(spark, sample_fol
     labelled = pd.read_parquet(table_path(sample_folder, "labels")).doc_id
     verdicts = as_pandas(queries.quality_verdicts(spark, sample_folder)).set_index("doc_id")
     is_kept = verdicts.is_kept.drop(labelled)
-    is_junk = texts.str.contains(r"###|!! | \| ")[is_kept.index]
+    junk = re.compile(r"###|!! | \| |( \S+)\1{5}")
+    is_junk = texts[is_kept.index].map(junk.search).notna()
     assert is_kept[~is_junk].mean() > 0.98 and is_kept[is_junk].mean() < 0.35
+    stutters = texts[is_kept.index].map(re.compile(r"( \S+)\1{9}").search).notna()
+    assert stutters.any() and is_kept[stutters].mean() < 0.05
