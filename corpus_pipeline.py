@@ -4,6 +4,7 @@ Each stage takes the session, what the stage before it kept, and the folder of s
 but the last return the columns of ``documents``.
 """
 
+import argparse
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from loadloom.llm.piece_model import PieceModel
 from loadloom.llm.quality import classify_quality, trusted_ids
 from loadloom.llm.queries import MAX_DIFFERING_BITS, MIXTURE, SHINGLE_WORDS
 from loadloom.llm.simhash import drop_near_duplicates
+from loadloom.llm.stages import finished_stages, run_stages
 from loadloom.plans.workspace import fresh_folder
+from loadloom.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -73,9 +76,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    folder = fresh_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return run_stages(spark, STAGES, sf_dir, fresh_folder(spark, "corpus"))
+
+
+def main() -> None:
+    """Run the stages that are still due in a chosen folder, and list all that have finished."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the results; give it again to resume a run")
+    given = parser.parse_args()
+    spark = build_session("loadloom corpus pipeline")
+    run_stages(spark, STAGES, given.tables, given.output)
+    finished_stages(spark, given.output).select("stage", "rows", "result").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
