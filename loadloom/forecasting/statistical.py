@@ -1,9 +1,9 @@
 """Forecasts from plain history, for when no model can be used.
 
-Both take hourly readings and their intervals with thresholds.
+All take hourly readings and their intervals with thresholds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.rules import FORECAST_COLUMNS, INTERVAL_COLUMNS
@@ -47,6 +47,38 @@ def whole_day_fallback(history: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
+def running_fallback(history: DataFrame, intervals: DataFrame, step: str) -> DataFrame:
+    """Give an interval's :func:`whole_day_fallback` anew at each ``step`` that adds loads to it.
+
+    ``step`` is the column that tells from when a reading counts. The window holds a row per step,
+    however densely the meter reports.
+    """
+    load = F.col("energy_import")
+    steps = (
+        _loads_by_interval(history, intervals, step)
+        .groupBy(*_INTERVAL, step)
+        .agg(
+            F.sum(load).alias("total"),
+            F.count(load).alias("loads"),
+            F.min(load).alias("lowest"),
+            F.max(load).alias("record"),
+            time_of_peak(load, "start_time").alias("record_time"),
+        )
+    )
+    so_far = Window.partitionBy("meter_id", "interval_index").orderBy(step)
+    lowest, record = F.min("lowest").over(so_far), F.max("record").over(so_far)
+    average = F.sum("total").over(so_far) / F.sum("loads").over(so_far)
+    mean = F.when(lowest == record, record).otherwise(average)
+    # The earliest time of the greatest load sorts first.
+    peak = F.min(F.struct((-F.col("record")).alias("depth"), "record_time")).over(so_far)
+    return steps.select(
+        *_INTERVAL,
+        step,
+        positive_part(mean - F.col("base_threshold")).alias("predicted_amount"),
+        utc_hour(peak["record_time"]).cast("double").alias("predicted_hour"),
+    )
+
+
 def typical_peak_forecast(history: DataFrame, intervals: DataFrame) -> DataFrame:
     """Expect in each interval the mean size and the mean hour of its past daily peaks."""
     return (
@@ -65,6 +97,6 @@ def typical_peak_forecast(history: DataFrame, intervals: DataFrame) -> DataFrame
     )
 
 
-def _loads_by_interval(history: DataFrame, intervals: DataFrame) -> DataFrame:
-    loads = HOURLY_LOAD.points(history).where(F.col("energy_import").isNotNull())
+def _loads_by_interval(history: DataFrame, intervals: DataFrame, *extra: str) -> DataFrame:
+    loads = HOURLY_LOAD.points(history, *extra).where(F.col("energy_import").isNotNull())
     return assign_intervals(loads, intervals)

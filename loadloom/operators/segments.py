@@ -113,6 +113,22 @@ def readings_in_segments(
     ).select(*readings.columns, "segment_id", "segment_rows")
 
 
+def with_usable_time(
+    readings: DataFrame, usable: DataFrame, series: SeriesColumns = HOURLY_LOAD
+) -> DataFrame:
+    """Keep the readings in :func:`usable_segments`, and add the ``usable_time`` of each.
+
+    That is the reading's own time or, if later, that of the one that made its segment long enough.
+    """
+    segment = [series.key, "segment_id"]
+    rows = readings_in_segments(readings, usable, series)
+    opening = top_rows(rows, segment, [series.time], MIN_USABLE_ROWS, "_rank")
+    reached = opening.groupBy(*segment).agg(F.max(series.time).alias("_reached"))
+    return lookup_join(rows, reached, segment, "inner").select(
+        *readings.columns, F.greatest(series.time, "_reached").alias("usable_time")
+    )
+
+
 def best_covered_meter(usable: DataFrame, key: str = HOURLY_LOAD.key) -> DataFrame:
     """Pick the meter with the most rows in :func:`usable_segments`, the smallest id on a tie.
 

@@ -161,6 +161,45 @@ def test_the_service_raises_exactly_the_alerts_that_were_due(spark, tmp_path, mo
     assert errors == [None, None, None, "RuntimeError('the fit failed')"]
 
 
+def peaked(spark, meter, hours, peak, spikes=()):
+    """Records of the numbered hours, with a daily peak and the loads of some hours replaced."""
+    loads = {n: 50 - abs(n % 24 - peak) for n in hours} | dict(spikes)
+    rows = [
+        {"meter_id": meter, "start_time": utc("00:00") + n * HOUR, "energy_import": load}
+        for n, load in loads.items()
+    ]
+    return frame(spark, "hourly_readings", rows)
+
+
+def alerts_for(meter, days, peak):
+    peak_times = [utc(f"2025-03-{day:02d}") + peak * HOUR for day in days]
+    return [(meter, at - ahead * MINUTE, at) for at in peak_times for ahead in (45, 30)]
+
+
+def test_the_fallback_starts_and_is_renewed_within_a_batch(spark, tmp_path):
+    first = peaked(spark, "old", range(72), 12).union(peaked(spark, "gappy", range(72), 12))
+    second = (
+        peaked(spark, "old", range(72, 168), 12, {4 * 24 + 15: 900})
+        # Usable from 7 March 05:00, just in time for that day's peak.
+        .union(peaked(spark, "new", range(29, 168), 6, {5 * 24 + 9: 900}))
+        # Its record load counts from 9 March 02:00, when the stretch after the gap is long enough.
+        .union(peaked(spark, "gappy", range(74, 168), 12, {3 * 24 + 18: 900}))
+    )
+    service = ForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
+    alerts = replay(service, [first, second])
+    assert tuples(alerts, "meter_id", "check_time", "peak_time") == [
+        *alerts_for("gappy", [6, 7, 8], 12),
+        *alerts_for("gappy", [9], 18),
+        *alerts_for("new", [7, 8], 6),
+        *alerts_for("new", [9], 9),
+        *alerts_for("old", [6, 7], 12),
+        *alerts_for("old", [8, 9], 15),
+    ]
+    known = [900 if n == 111 else 50 - abs(n % 24 - 12) for n in range(158) if n % 24 != 23]
+    _, amount = tuples(alerts.where("meter_id = 'old'"), "check_time", "predicted_amount")[-1]
+    assert amount == pytest.approx(sum(known) / len(known) - 44)
+
+
 def test_the_real_time_service_checks_without_new_records(spark, tmp_path):
     service = RealTimeForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
     all_day = [{"meter_id": "m", "interval_index": i, "predicted_hour": i / 4} for i in range(96)]
