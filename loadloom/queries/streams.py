@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadloom.forecasting.robust import usable_history
 from loadloom.functions.times import HOUR
-from loadloom.operators.segments import MIN_USABLE_ROWS
+from loadloom.operators.segments import MIN_USABLE_ROWS, with_usable_time
 from loadloom.plans.workspace import fresh_folder
 from loadloom.queries.parameters import NOW, STORED_UNTIL
 from loadloom.queries.peaks import fallback_forecast
@@ -77,12 +79,15 @@ def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_refit_and_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Refit as the history grows, and log alerts for the peaks 30 to 45 minutes ahead.
 
-    The first batch is just long enough for a forecast. From then on every quarter hour of the feed
+    The first batch ends when the first meter is usable. From then on every quarter hour of the feed
     is checked, forecasts are renewed with every record, and each batch ends with a refit.
     """
     job = ForecastService(spark, fresh_folder(spark, "forecast-service"), *_stations(spark, folder))
     records = read_table(spark, folder, job.feed_table)
-    return replay(job, in_doubling_spans(records, "start_time", MIN_USABLE_ROWS * HOUR))
+    usable = usable_history(records)
+    timed = with_usable_time(usable.readings, usable.segments)
+    onset = timed.agg(F.unix_micros(F.min("usable_time"))).first()[0]
+    return replay(job, in_doubling_spans(records, "start_time", MIN_USABLE_ROWS * HOUR, onset))
 
 
 def _stations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

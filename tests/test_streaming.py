@@ -8,16 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from loadloom import MINUTE_POWER
 from loadloom.forecasting.peak_model import ForecastSettings
-from loadloom.functions.times import HOUR, MINUTE, SECOND
+from loadloom.functions.times import HOUR, MINUTE, SECOND, micros
 from loadloom.queries.parameters import NOW, STORED_UNTIL
 from loadloom.queries.peaks import fallback_forecast
+from loadloom.queries.streams import stream_refit_and_alert
 from loadloom.sources.tables import read_table
 from loadloom.sources.versioned import VersionedTable
 from loadloom.streaming import forecasts
 from loadloom.streaming.job import SEED_VERSION, read_feed
 from loadloom.streaming.polls import LatestReadings, LiveMonitor, MonotonicSeries
 from loadloom.streaming.readings import HourlyRollup, MinuteIngest, QualityMonitor, SegmentTracker
-from loadloom.streaming.replay import in_time_order, replay, scattered
+from loadloom.streaming.replay import in_doubling_spans, in_time_order, replay, scattered
 from loadloom.streaming.service import ForecastService, RealTimeForecastService
 from tests.support import assert_same_rows, defined_result, frame, series_frame, spaced, tuples, utc
 
@@ -200,6 +201,37 @@ def test_the_fallback_starts_and_is_renewed_within_a_batch(spark, tmp_path):
     assert amount == pytest.approx(sum(known) / len(known) - 44)
 
 
+@pytest.mark.parametrize("fit_fails", [False, True])
+def test_a_long_first_batch_is_checked_from_its_first_usable_hour(
+    spark, tmp_path, monkeypatch, fit_fails
+):
+    service = ForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
+    if fit_fails:
+        monkeypatch.setattr(service, "_forecast", failing_fit)
+    alerts = replay(service, [peaked(spark, "m", range(144), 12)])
+    assert tuples(alerts, "meter_id", "check_time", "peak_time") == alerts_for("m", [6, 7, 8], 12)
+
+
+def test_one_very_early_row_leaves_the_alerts_unchanged(spark, tmp_path):
+    def alerts(name, hourly):
+        tables = "hourly_readings", "meters", "weather_readings"
+        for table, rows in zip(tables, [hourly, *no_weather(spark)]):
+            rows.write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        return stream_refit_and_alert(spark, f"{tmp_path}/{name}")
+
+    feed = peaked(spark, "m", range(144), 12)
+    found = alerts("stray", feed.union(records(spark, "m", 1, "2024-01-01 00:00")))
+    assert tuples(found, "meter_id", "check_time", "peak_time") == alerts_for("m", [6, 7, 8], 12)
+    assert_same_rows(found, alerts("plain", feed))
+
+
+def test_rows_before_the_first_span_move_no_cut(spark):
+    rows = records(spark, "m", 300).union(records(spark, "m", 1, "2024-01-01 00:00"))
+    first_end = micros(utc("2025-03-05 23:00") - utc("1970-01-01"))
+    deliveries = in_doubling_spans(rows, "start_time", 72 * HOUR, first_end)
+    assert [delivery.count() for delivery in deliveries] == [1 + 72, 72, 144, 12]
+
+
 def test_the_real_time_service_checks_without_new_records(spark, tmp_path):
     service = RealTimeForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
     all_day = [{"meter_id": "m", "interval_index": i, "predicted_hour": i / 4} for i in range(96)]
