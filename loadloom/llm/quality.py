@@ -11,7 +11,7 @@ from loadloom.plans.workspace import materialize
 
 # So much text shares one copy of the model's shards.
 LANE_BYTES = 1 << 30
-# A text of this length gets the tolerance twice over, as one rare word moves its perplexity far.
+# Texts up to this length are judged among themselves, as one rare word moves their perplexity far.
 SHORT_TEXT_TOKENS = 25
 
 
@@ -35,8 +35,9 @@ def classify_quality(
     ``trusted`` lists the ``doc_id`` of good documents. An interpolated modified Kneser-Ney model is
     fitted to half of their distinct texts, drawn by hash, but to ``max_training_texts`` at most.
     All the other trusted texts set the thresholds: a document is kept unless its perplexity exceeds
-    ``tolerance`` times their exact ``quantile`` in its language. The tolerance widens for very
-    short texts.
+    ``tolerance`` times their exact ``quantile`` in its language and length band, short or long.
+    Short texts are never held to less than long ones. Only in a language without short texts to
+    set a threshold does the tolerance widen for them instead; without long ones, the short serve.
 
     A threshold allows each token so much surprise, and ordinary words said over and over are not
     surprising. A token that repeats a recent n-gram therefore earns that allowance only while such
@@ -62,7 +63,7 @@ def classify_quality(
     scored = materialize(lookup_join(texts, scores.withColumnRenamed(ROW, "digest"), ["digest"]))
 
     unseen = lookup_join(scored.where("is_trusted"), sample, ["digest"], "left_anti")
-    limits = exact_quantiles(unseen, ["language"], "perplexity", {"usual": quantile})
+    limits = _usual_perplexities(unseen, quantile)
     limit = _threshold(tolerance, free_repeats)
     decisions = lookup_join(scored, limits, ["language"]).select(
         F.struct("digest", "language").alias(ROW),
@@ -73,9 +74,25 @@ def classify_quality(
     return with_decisions(documents, key, decisions)
 
 
+def _is_short() -> Column:
+    return F.col("n_tokens") <= SHORT_TEXT_TOKENS
+
+
+def _usual_perplexities(unseen: DataFrame, quantile: float) -> DataFrame:
+    """Each language's ``usual_long`` and ``usual_short``, the latter null without short texts."""
+    banded = unseen.withColumn("is_short", _is_short())
+    bands = exact_quantiles(banded, ["language", "is_short"], "perplexity", {"usual": quantile})
+    return bands.groupBy("language").agg(
+        F.min_by("usual", "is_short").alias("usual_long"),
+        F.when(F.max("is_short"), F.max("usual")).alias("usual_short"),
+    )
+
+
 def _threshold(tolerance: float, free_repeats: float) -> Column:
-    """The ``usual`` perplexity of the language, widened by the tolerance and cut for repeats."""
-    widened = F.col("usual") * F.pow(tolerance, 1 + SHORT_TEXT_TOKENS / F.col("n_tokens"))
+    """The usual perplexity of language and length, widened by the tolerance and cut for repeats."""
+    assumed = F.col("usual_long") * F.pow(tolerance, SHORT_TEXT_TOKENS / F.col("n_tokens"))
+    usual = F.when(_is_short(), F.coalesce("usual_short", assumed)).otherwise(F.col("usual_long"))
+    widened = usual * tolerance
     fresh = 1 - F.col("n_repeats") / F.col("n_tokens")
     earning = F.least(F.try_divide(fresh, F.lit(1.0 - free_repeats)), F.lit(1.0))
     return F.pow(widened, earning)

@@ -79,6 +79,19 @@ def test_ordinary_words_said_over_and_over_are_junk(spark, free_repeats, rejecte
     assert tuples(judged.where("NOT is_kept"), "doc_id") == [(n,) for n in rejected]
 
 
+def test_short_texts_are_judged_by_the_short_trusted_ones(spark):
+    rng = random.Random(4)
+    long = [(n, prose(rng, 150, 15)) for n in range(60)]
+    short = [(n, prose(rng, rng.randrange(2, 9), 15)) for n in range(100, 200)]
+    # Made-up junk: a few words with symbols stuck to them.
+    junk = [(300, "w1*** w2###"), (301, "w3$$$ w1&&& w2%%%")]
+    trusted = frame(spark, "doc_id long", [(n,) for n, _ in long + short[:80]])
+
+    judged = classify_quality(documents(spark, long + short + junk), trusted)
+
+    assert tuples(judged.where("NOT is_kept"), "doc_id") == [(300,), (301,)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]])
 def test_without_trusted_text_everything_is_kept(spark, rows):
     judged = classify_quality(documents(spark, rows), frame(spark, "doc_id long", []))
