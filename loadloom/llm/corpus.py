@@ -12,6 +12,7 @@ from loadloom.plans.workspace import materialize
 from loadloom.sources.tables import table_path
 
 ROW = "row"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,7 +20,7 @@ COPIES_PER_TASK = 64
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``embeddings`` from a folder of tables."""
+    """Read a table such as ``documents`` or ``embeddings`` from a folder of tables."""
     return spark.read.parquet(table_path(folder, name))
 
 

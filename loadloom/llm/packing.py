@@ -6,7 +6,7 @@ for every token therefore move it in arrays, thousands of values to a row.
 
 import ctypes
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from itertools import pairwise
 
@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
 
@@ -23,6 +25,16 @@ def spark_schema(schema: pa.Schema) -> StructType:
     return from_arrow_schema(schema)
 
 
+def batch_udf(function: Callable, kind: pa.DataType) -> Callable[..., Column]:
+    """Apply a function of Python values to columns whose every cell stands for many rows."""
+
+    @F.arrow_udf(from_arrow_type(kind))
+    def applied(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(function, *[column.to_pylist() for column in columns]), kind)
+
+    return applied
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress counts or 64-bit numbers, coding the bytes of equal significance together."""
     wide = np.ascontiguousarray(values).view(f"<u{values.itemsize}")

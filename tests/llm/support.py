@@ -1,10 +1,13 @@
-"""Made-up texts for the corpus tests, and a plain Kneser-Ney model to compare with."""
+"""Made-up texts for the corpus tests, and plain versions of some operators to compare with."""
 
 import math
 import random
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from hashlib import sha256
+from heapq import heappop, heappush
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +60,52 @@ def by_id(row: tuple) -> tuple:
     return row[0] is not None, row[0] or 0, *row[1:]
 
 
+def plain_secrets(text: str) -> list[tuple[str, int, int]]:
+    """The secrets of known form, by start and then by kind."""
+    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [("assign", *m.span(2), 6) for m in re.finditer(assignment, text, re.I | re.A)]
+    found += [("access", *m.span(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)]
+    found += [("hex", *m.span(), 24) for m in re.finditer("[0-9a-f]+", text)]
+    spans = [(kind, start, end) for kind, start, end, least in found if end - start >= least]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def plain_repair(turns: Iterable[tuple]) -> tuple[tuple, tuple]:
+    """Report on rows of turn, role and text, and repair them, by a best-first search of edits."""
+    rows = sorted([(turn, role or "", text or "") for turn, role, text in turns], key=by_id)
+    said, faults = [row[1:] for row in rows], []
+    for place, (role, text) in enumerate(said):
+        content = text.rstrip(" \t\n\x0b\x0c\r")
+        tests = not content, (role, text) in said[:place], not content.endswith(tuple(".!?")), True
+        faults.append(tests.index(True))
+    follows = {"": "su", "s": "u", "u": "a", "a": "u"}
+    queue, settled = [(0, "", 0, "", ())], {}
+    while True:
+        cost, audit, place, last, chat = heappop(queue)
+        if place == len(rows) and last in ("", "a"):
+            break
+        # An audit that begins another may still lose to it, so only the others are given up.
+        best_cost, best_audit = settled.setdefault((place, last), (cost, audit))
+        if cost > best_cost or not audit.startswith(best_audit):
+            continue
+        options = [(2, "I", 0, (role, "")) for role in ("user", "assistant")]
+        if place < len(rows):
+            heappush(queue, (cost + 3, f"{audit}D", place + 1, last, chat))
+            if faults[place] >= 2:
+                extra, text = faults[place] == 2, said[place][1]
+                options += [(2 + extra, "R", 1, (role, text)) for role in ("user", "assistant")]
+                options += [(extra, "K", 1, said[place])]
+        for price, edit, step, (role, text) in options:
+            if role and role[0] in follows[last]:
+                longer = (*chat, (role, text))
+                heappush(queue, (cost + price, audit + edit, place + step, role[0], longer))
+    numbers = {turn for turn, _, _ in rows if turn is not None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(said))
+    digest = sha256("\n".join(map(":".join, chat)).encode()).hexdigest()
+    return (gaps, *map(faults.count, range(3)), illegal, cost, audit, digest), chat
+
+
 class PlainKneserNey:
     """Interpolated modified Kneser-Ney, straight from its definition."""
 
