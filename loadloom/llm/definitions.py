@@ -53,3 +53,30 @@ HIGHEST_INNER_PRODUCTS = _FIVE_BEST.format(
     condition="true",
     score="list_inner_product(q.v, c.v)::BIGINT",
 )
+
+_TERMS = r"""unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+HIGHEST_BM25_SCORES = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents)
+    GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, 50 + 50 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM counts GROUP BY doc_id
+), weights AS (
+    SELECT term,
+           floor(1000 * ln((SELECT 2 * count(*) + 2 FROM lengths) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts GROUP BY term
+), asked AS (
+    SELECT DISTINCT * FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+), scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 50
+"""

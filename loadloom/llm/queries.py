@@ -3,10 +3,11 @@
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.llm.corpus import read_corpus_table, text_or_empty
+from loadloom.llm.lexical_search import rank_documents
 from loadloom.llm.line_dedup import remove_repeated_runs
 from loadloom.llm.lm_scoring import score_documents
 from loadloom.llm.mixing import Recipe, mix_sources
@@ -14,6 +15,7 @@ from loadloom.llm.nearest import build_index, nearest_neighbours
 from loadloom.llm.piece_codec import decode_documents, encode_documents
 from loadloom.llm.piece_model import PieceModel
 from loadloom.llm.quality import classify_quality, trusted_ids
+from loadloom.llm.secret_scan import RANDOM, RULES, SecretScanner, find_secrets
 from loadloom.llm.sharding import assign_shards, with_slots
 from loadloom.llm.simhash import simhash_groups
 from loadloom.llm.top_k import quantize, top_inner_products
@@ -22,6 +24,7 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 QUERY_EVERY, NEIGHBOURS = 50, 5
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 2
 SHARD_COUNT = 8
+RANKED_DOCUMENTS = 50
 
 MIXTURE = Recipe(
     domains={
@@ -114,5 +117,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", "lang", "perplexity", "max_perplexity", "is_kept")
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets of known form, counted and digested, and all its spans as text."""
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    def counted(kind: str) -> Column:
+        of_kind = F.filter("secrets", lambda secret: secret["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    scanned = find_secrets(read_corpus_table(spark, folder, "documents"), SecretScanner.load())
+    of_known_form = F.filter("secrets", lambda secret: secret["kind"] != RANDOM)
+    return scanned.select(
+        "doc_id",
+        *[counted(rule.kind) for rule in RULES],
+        F.sha2(listed(of_known_form), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents with the highest BM25 score for every benchmark item."""
+    items = read_corpus_table(spark, folder, "benchmark")
+    return rank_documents(items, read_corpus_table(spark, folder, "documents"), RANKED_DOCUMENTS)
+
+
 def _query_set(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)

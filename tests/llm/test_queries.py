@@ -14,13 +14,14 @@ from sentencepiece import SentencePieceProcessor
 from loadloom.llm import definitions, queries
 from loadloom.llm.piece_model import DEFAULT_MODEL
 from loadloom.sources.tables import table_path
+from tests.llm.support import plain_secrets
 from tests.support import as_pandas, assert_same_rows, tuples
 
 
 @pytest.fixture(scope="module")
 def defined(sample_folder):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.register(name, connection.read_parquet(table_path(sample_folder, name)))
         yield lambda sql: connection.sql(sql).to_arrow_table()
 
@@ -79,3 +80,20 @@ def test_unlabelled_junk_is_rejected_and_unlabelled_prose_kept(spark, sample_fol
     assert is_kept[~is_junk].mean() > 0.98 and is_kept[is_junk].mean() < 0.35
     stutters = texts[is_kept.index].map(re.compile(r"( \S+)\1{9}").search).notna()
     assert stutters.any() and is_kept[stutters].mean() < 0.05
+
+
+def test_benchmark_matches_equal_their_definition(spark, sample_folder, defined):
+    found = queries.benchmark_matches(spark, sample_folder)
+    assert_same_rows(found, defined(definitions.HIGHEST_BM25_SCORES))
+
+
+def test_secret_spans_are_those_of_the_plain_patterns(spark, sample_folder, texts):
+    def described(text):
+        spans = plain_secrets(text)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
+        return *counts, sha256(listed.encode()).hexdigest(), listed
+
+    wanted = [(number, *described(text)) for number, text in texts.sort_index().items()]
+    assert tuples(queries.secret_spans(spark, sample_folder)) == wanted
+    assert any(row[1] for row in wanted)
