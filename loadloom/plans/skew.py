@@ -31,6 +31,8 @@ COUNTED_AT_LIMIT = 1_000
 RANGE_STRETCH = 10_000
 # What a field takes in a row besides its text: its slot, its null bit and padding.
 FIELD_BYTES = 16
+# With more keys to each of its 64-bit words, a Bloom filter lets most rows pass.
+KEYS_PER_FILTER_WORD = 32
 
 PIECE = "_piece"
 _ROW_ID = "_row_id"
@@ -115,6 +117,32 @@ def lookup_join(
     return skew_join(rows, lookup.hint("merge"), keys, how, where)
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup_join` for a lookup that matches few rows; the others are not shuffled.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys goes in its place, and only
+    the rows that pass it are joined. It is left out where so many keys would fill it.
+    """
+    lookup = materialize(lookup)
+    words = _limit(rows, MAX_BROADCAST_BYTES) // (2 * FIELD_BYTES)
+    if _is_small(lookup) or lookup.count() > KEYS_PER_FILTER_WORD * words:
+        return lookup_join(rows, lookup, keys, how)
+    digest = F.xxhash64(*_typed_like(rows, keys))
+    word = F.pmod(F.shiftright(digest, 18), F.lit(words))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    single_bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
+    bloom = materialize(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    joined = lookup_join(rows.join(F.broadcast(bloom), passes, "left_semi"), lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    unmatched = rows.join(F.broadcast(bloom), passes, "left_anti")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -131,8 +159,7 @@ def skew_join(
     if not hashes:
         return _join(rows, lookup, keys, how, where)
     is_crowded = F.xxhash64(*keys).isin(hashes)
-    same_typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    partners = broadcast_if_small(lookup.where(F.xxhash64(*same_typed_keys).isin(hashes)))
+    partners = broadcast_if_small(lookup.where(F.xxhash64(*_typed_like(rows, keys)).isin(hashes)))
     return _join(rows.where(~is_crowded), lookup, keys, how, where).unionByName(
         _join(rows.where(is_crowded), partners, keys, how, where)
     )
@@ -162,6 +189,11 @@ def _limit(df: DataFrame, setting: str) -> int:
     return int(df.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
+def _typed_like(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in the types that ``df`` gives them, so that equal keys hash alike."""
+    return [F.col(key).cast(df.schema[key].dataType.simpleString()) for key in keys]
+
+
 def _crowded_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """List the key hashes of the largest crowded groups.
 

@@ -126,6 +126,15 @@ def test_lookup_join_equals_a_plain_join(rows, how):
     assert_same_rows(joined, rows.join(lookup, "at", how).select(*joined.columns))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_sparse_join_equals_a_plain_join(rows, how):
+    rows = rows.withColumn("at", F.nullif("at", F.lit(7)))
+    notes = [(at, f"note {copy}") for at in range(0, 300, 5) for copy in range(2)]
+    lookup = frame(rows.sparkSession, "at int, note string", notes)
+    joined = skew.sparse_join(rows, lookup, ["at"], how)
+    assert_same_rows(joined, rows.join(lookup, "at", how).select(*joined.columns))
+
+
 def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(cramped):
     rows = frame(cramped, SCHEMA, [("a", 1, 1.0)])
 
