@@ -7,7 +7,7 @@ meet the decisions in one last join.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.plans.skew import lookup_join, shuffle_tasks
+from loadloom.plans.skew import lookup_join, shuffle_tasks, sparse_join
 from loadloom.plans.workspace import materialize
 from loadloom.sources.tables import table_path
 
@@ -41,16 +41,18 @@ def row_key(*content: str) -> Column:
 
 
 def with_decisions(
-    rows: DataFrame, key: Column, decisions: DataFrame, how: str = "left"
+    rows: DataFrame, key: Column, decisions: DataFrame, how: str = "left", *, sparse: bool = False
 ) -> DataFrame:
     """Add the columns of ``decisions`` to the rows whose ``key`` equals its :data:`ROW`.
 
     They replace columns of the same names. All others pass through, whatever they are called.
+    With ``sparse``, meant for decisions about few rows, the other rows stay out of any shuffle.
     """
     added = [name for name in decisions.columns if name != ROW]
     kept = [F.col("_all")[name].alias(name) for name in rows.columns if name.lower() not in added]
     wrapped = rows.select(key.alias(ROW), F.struct("*").alias("_all"))
-    return lookup_join(wrapped, decisions, [ROW], how).select(*kept, *added)
+    join = sparse_join if sparse else lookup_join
+    return join(wrapped, decisions, [ROW], how).select(*kept, *added)
 
 
 def materialize_and_release(df: DataFrame) -> DataFrame:

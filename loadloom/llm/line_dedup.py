@@ -52,7 +52,7 @@ def remove_repeated_runs(
     spans = F.array_sort(F.collect_set(F.struct("first", "last")))
     cuts = later.groupBy(ROW).agg(spans.alias("spans"))
     cuts = cuts.select(ROW, _merged(F.col("spans"), min_lines).alias("removed_runs"))
-    return _without_runs(with_decisions(documents, key, cuts))
+    return _without_runs(with_decisions(documents, key, cuts, sparse=True))
 
 
 def _lines(min_words: int) -> Column:

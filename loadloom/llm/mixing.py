@@ -61,23 +61,17 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     together. An empty table gives no rows. Other columns pass through, except those named like the
     results.
     """
-    key = row_key("text", "lang", "source")
-    items = _items(documents, key, recipe)
-    leaves = _budgets(items, recipe).where(F.col("budget") > 0)
-    plans = leaves.select(
-        "path",
-        F.expr("budget div supply").cast("int").alias("whole_epochs"),
-        (F.col("budget") % F.col("supply")).alias("rest"),
-    )
-    draw = F.xxhash64(F.lit(recipe.seed), "whole_epochs", ROW)
-    planned = lookup_join(items, plans, ["path"], "inner").withColumn("draw", draw)
-    ordered = with_total_before(planned, ["path"], ["draw", ROW], "tokens", "tokens_before")
-    uses = F.col("whole_epochs") + (F.col("tokens_before") < F.col("rest")).cast("int")
-    chosen = ordered.where(uses > 0).select(
-        ROW, F.col("path")[0].alias("domain"), "n_tokens", (uses - 1).alias("epoch")
-    )
+    uses = _uses(documents, recipe).where(F.col("uses") > 0)
+    last_epoch = (F.col("uses") - 1).alias("epoch")
+    chosen = uses.select(ROW, F.col("path")[0].alias("domain"), "n_tokens", last_epoch)
     epochs = F.explode(F.sequence(F.lit(0), "epoch"))
-    return with_decisions(documents, key, chosen, "inner").withColumn("epoch", epochs)
+    return with_decisions(documents, _key(), chosen, "inner").withColumn("epoch", epochs)
+
+
+def drop_unused(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """Return, unchanged and once each, the rows that :func:`mix_sources` uses at all."""
+    unused = _uses(documents, recipe).where(F.col("uses") == 0).select(ROW)
+    return with_decisions(documents, _key(), unused, "left_anti", sparse=True)
 
 
 def leaf_budgets(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -87,15 +81,34 @@ def leaf_budgets(documents: DataFrame, recipe: Recipe) -> DataFrame:
     siblings; only what they all cannot supply goes to the parent's siblings, and so on upwards. The
     budgets add up to the recipe's, or to all that there is.
     """
-    budgets = _budgets(_items(documents, row_key("text", "lang", "source"), recipe), recipe)
+    budgets = _budgets(_items(documents, recipe), recipe)
     names = [F.col("path")[depth].alias(name) for depth, name in enumerate(LEVELS)]
     return budgets.select(*names, "supply", "budget")
 
 
-def _items(documents: DataFrame, key: Column, recipe: Recipe) -> DataFrame:
+def _key() -> Column:
+    return row_key("text", "lang", "source")
+
+
+def _uses(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """Tell for every distinct row in how many epochs it is read."""
+    items = _items(documents, recipe)
+    plans = _budgets(items, recipe).select(
+        "path",
+        F.expr("budget div greatest(supply, 1)").cast("int").alias("whole_epochs"),
+        F.expr("budget % greatest(supply, 1)").alias("rest"),
+    )
+    draw = F.xxhash64(F.lit(recipe.seed), "whole_epochs", ROW)
+    planned = lookup_join(items, plans, ["path"], "inner").withColumn("draw", draw)
+    ordered = with_total_before(planned, ["path"], ["draw", ROW], "tokens", "tokens_before")
+    in_last_epoch = F.col("tokens_before") < F.col("rest")
+    return ordered.withColumn("uses", F.col("whole_epochs") + in_last_epoch.cast("int"))
+
+
+def _items(documents: DataFrame, recipe: Recipe) -> DataFrame:
     domain = _looked_up(recipe.domains, F.col("source"), recipe.default_domain)
     rows = documents.select(
-        key.alias(ROW),
+        _key().alias(ROW),
         F.array(domain, F.col("lang"), F.col("source")).alias("path"),
         word_count(text_or_empty()).alias("n_tokens"),
     )

@@ -53,11 +53,11 @@ def drop_near_duplicates(
     rows = members.groupBy(ROW, (F.col(ROW) == F.col("first.row")).alias("is_first")).count()
     surplus = materialize(rows.where("count > 1 OR NOT is_first"))
     key = row_key("text")
-    single = with_decisions(documents, key, surplus.select(ROW), "left_anti")
+    single = with_decisions(documents, key, surplus.select(ROW), "left_anti", sparse=True)
     tied = surplus.where("is_first").select(ROW)
     if not tied.count():
         return single
-    copies = with_decisions(documents, key, tied, "left_semi")
+    copies = with_decisions(documents, key, tied, "left_semi", sparse=True)
     content = F.struct("*")
     chosen = copies.groupBy(key).agg(F.min_by(content, F.to_json(content)).alias("one"))
     return single.union(chosen.select("one.*"))

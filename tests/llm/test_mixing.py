@@ -1,11 +1,15 @@
 """Budgets follow the weights down the tree, and leaves fill them from seeded epochs."""
 
+import random
 from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from loadloom.llm.mixing import Recipe, leaf_budgets, mix_sources
+from loadloom.llm.corpus import row_key
+from loadloom.llm.mixing import Recipe, drop_unused, leaf_budgets, mix_sources
 from tests.llm.support import ODD_ROWS, documents, with_clashes
 from tests.support import physical_plan, tuples
 
@@ -74,6 +78,60 @@ def test_leaves_take_whole_epochs_and_then_a_seeded_prefix(corpus):
     assert tuples(mix_sources(corpus, replace(RECIPE, seed=1)), *columns) != uses
 
 
+def plain_budgets(supplies, recipe, budget, path=()):
+    """Hand a budget down the tree, closing exhausted children until the others can pay."""
+    if len(path) == 3:
+        return {path: budget}
+    weights = [{name: Fraction(w) for name, w in level.items()} for level in recipe.weights]
+    room = Counter()
+    for leaf, supply in supplies.items():
+        if leaf[: len(path)] == path and all(w.get(name, 1) for w, name in zip(weights, leaf)):
+            room[leaf[len(path)]] += supply * recipe.max_epochs
+    open_children, shares = {name: weights[len(path)].get(name, Fraction(1)) for name in room}, {}
+    while open_children:
+        level = (budget - sum(shares.values())) / sum(open_children.values())
+        short = {name: room[name] for name, w in open_children.items() if level * w >= room[name]}
+        shares |= short or {name: level * w for name, w in open_children.items()}
+        open_children = {name: w for name, w in open_children.items() if name not in shares}
+    by_remainder = sorted(shares, key=lambda name: (-(shares[name] % 1), name))
+    lucky = by_remainder[: int(sum(share % 1 for share in shares.values()))]
+    below = [
+        plain_budgets(supplies, recipe, int(share) + (name in lucky), (*path, name))
+        for name, share in shares.items()
+    ]
+    return {leaf: tokens for budgets in below for leaf, tokens in budgets.items()}
+
+
+@pytest.mark.parametrize(("seed", "tokens"), [(1, 1500), (2, 7000)])
+def test_the_mixture_equals_a_plain_walk_through_a_random_tree(cramped, seed, tokens):
+    rng = random.Random(seed)
+    domains = {f"s{n}": rng.choice("ABC") for n in range(7)}
+    names = "ABC", ["de", "en", "fr"], list(domains)
+    weights = [{name: rng.uniform(0.1, 5) for name in level} for level in names]
+    weights[2]["s3"] = 0
+    recipe = Recipe(domains, *weights, tokens=tokens, max_epochs=3, seed=seed)
+    rows = [
+        (n, "w " * rng.randrange(1, 25), rng.choice(names[1]), f"s{int(rng.triangular(0, 7, 0))}")
+        for n in range(300)
+    ]
+    table, supplies, wanted = documents(cramped, rows), Counter(), []
+    for _, text, lang, source in rows:
+        supplies[domains[source], lang, source] += len(text.split())
+    key = row_key("text", "lang", "source")
+    seeded = [F.xxhash64(F.lit(seed), F.lit(epoch), key).alias(f"e{epoch}") for epoch in range(3)]
+    draws = tuples(table.select("doc_id", *seeded))
+
+    for leaf, left in plain_budgets(supplies, recipe, tokens).items():
+        for epoch in range(3):
+            for n, text, *place in sorted(rows, key=lambda row: draws[row[0]][1 + epoch]):
+                if tuple(place) == leaf[1:] and left > 0:
+                    wanted.append((n, epoch))
+                    left -= len(text.split())
+
+    assert tuples(mix_sources(table, recipe), "doc_id", "epoch") == sorted(wanted)
+    assert tuples(drop_unused(table, recipe), "doc_id") == sorted({(n,) for n, _ in wanted})
+
+
 def test_the_whole_budget_returns_every_odd_row(cramped):
     rows = [*ODD_ROWS, (1, "long " * 50_000, "en", None), (2, None, "xx", "wordless")]
     mixed = mix_sources(with_clashes(documents(cramped, rows), "epoch", "domain"), Recipe())
