@@ -1,8 +1,8 @@
 """A SentencePiece BPE model as lookup arrays, and the merging of symbols by them."""
 
-import heapq
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,8 +12,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # How the pieces spell a space.
 SPACE_MARK = "▁"
 NO_PAIR = np.iinfo(np.int32).max
-# A round makes one merge per word, so a longer word would keep the rounds going on its own.
-LONG_WORD = 128
 
 
 @dataclass(frozen=True)
@@ -22,6 +20,8 @@ class PieceModel:
 
     ``pairs`` holds ``left << 32 | right`` for any two pieces that spell a third. ``pair_rank`` and
     ``pair_result`` follow it, with one more entry at the end that stands for any other pair.
+    ``neighbours`` holds, in the same way, the characters that stand side by side in some piece. A
+    long run of spaces falls into pieces of ``space_run`` each.
     """
 
     surfaces: list[bytes]
@@ -35,6 +35,8 @@ class PieceModel:
     pairs: pd.Index
     pair_rank: np.ndarray
     pair_result: np.ndarray
+    neighbours: pd.Index
+    space_run: int
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -66,6 +68,8 @@ class PieceModel:
         ]
         pairs, results = np.array(splits).T
         ranks = np.unique(-np.array(source.get_score(ids)), return_inverse=True)[1]
+        adjacent = {pair for piece in pieces for pair in pairwise(piece)}
+        neighbours = [pieces[a] << 32 | pieces[b] for a, b in adjacent if {a, b} <= pieces.keys()]
         return cls(
             surfaces=surfaces,
             is_control=is_control,
@@ -78,6 +82,8 @@ class PieceModel:
             pairs=pd.Index(pairs),
             pair_rank=np.append(ranks[results], NO_PAIR),
             pair_result=np.append(results, -1).astype(np.int32),
+            neighbours=pd.Index(sorted(neighbours)),
+            space_run=_space_run(source),
         )
 
     def symbols(self, text: str) -> np.ndarray:
@@ -89,21 +95,27 @@ class PieceModel:
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within consecutive words of these lengths; return the symbols and their words."""
         word = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        short = (lengths <= LONG_WORD)[word]
-        parts = self._merge_in_rounds(symbols[short], word[short])
-        ends = np.cumsum(lengths)
-        for number in np.flatnonzero(lengths > LONG_WORD):
-            merged = self._merge_by_queue(symbols[ends[number] - lengths[number] : ends[number]])
-            parts.append((merged, np.full(len(merged), number, np.int32)))
-        symbols, word = map(np.concatenate, zip(*parts))
-        in_order = np.argsort(word, kind="stable")
-        return symbols[in_order], word[in_order]
+        opens = self._cuts(symbols, word, lengths)
+        stretch = np.cumsum(opens, dtype=np.int32) - 1
+        symbols, stretch = map(np.concatenate, zip(*self._merge_in_rounds(symbols, stretch)))
+        in_order = np.argsort(stretch, kind="stable")
+        return symbols[in_order], word[opens][stretch[in_order]]
+
+    def _cuts(self, symbols: np.ndarray, word: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Mark the symbols that are certain to begin a piece; that leaves only short words."""
+        run = self.space_run
+        place = np.arange(len(symbols)) - (np.cumsum(lengths) - lengths)[word]
+        opens = place == 0
+        opens[1:] |= self.neighbours.get_indexer(_joined(symbols[:-1], symbols[1:])) < 0
+        in_long_run = (symbols[run:] == self.characters[ord(" ")]) & (place[run:] >= run)
+        opens[:-run] |= in_long_run & (place[:-run] % run == 0)
+        return opens
 
     def _pairs_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.int32)
+        return self.pairs.get_indexer(_joined(left, right)).astype(np.int32)
 
     def _merge_in_rounds(self, symbols: np.ndarray, word: np.ndarray) -> list[tuple]:
-        """In each round, all words merge their best pair at once, the leftmost of equals."""
+        """In each round, all words merge their best pair at once, from the left."""
         finished = [(symbols[:0], word[:0])]
         pair = np.full(len(symbols), -1, np.int32)
         stale = np.arange(len(symbols))
@@ -113,11 +125,10 @@ class PieceModel:
             stale = stale[word[stale] == word[stale + 1]]
             pair[stale] = self._pairs_of(symbols[stale], symbols[stale + 1])
 
-            starts = np.flatnonzero(np.diff(word, prepend=np.int32(-1)))
-            best = np.minimum.reduceat(self.pair_rank[pair] << 32 | np.arange(len(pair)), starts)
-            merging = best >> 32 != NO_PAIR
-            at = best[merging] & 0xFFFFFFFF
-            stays = np.repeat(merging, np.diff(starts, append=len(word)))
+            rank, starts = self.pair_rank[pair], np.flatnonzero(np.diff(word, prepend=np.int32(-1)))
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(word)))
+            stays = best != NO_PAIR
+            at = self._undisturbed(np.flatnonzero(stays & (rank == best)), symbols, word, pair)
             finished.append((symbols[~stays], word[~stays]))
 
             symbols[at] = self.pair_result[pair[at]]
@@ -129,41 +140,50 @@ class PieceModel:
             stale = np.flatnonzero(touched[kept])
         return finished
 
-    def _merge_by_queue(self, word: np.ndarray) -> np.ndarray:
-        """Make the same merges in one long word, without going over all of it for each."""
-        symbols: list[int | None] = [*word.tolist(), None]
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(word)))
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def offer(at: int) -> None:
-            left, right = symbols[at], symbols[after[at]] if at >= 0 else None
-            if right is not None and left << 32 | right in self.pairs:
-                pair = self.pairs.get_loc(left << 32 | right)
-                rank, result = int(self.pair_rank[pair]), int(self.pair_result[pair])
-                heapq.heappush(queue, (rank, at, left, right, result))
-
-        for start in range(len(word)):
-            offer(start)
-        while queue:
-            _, at, left, right, result = heapq.heappop(queue)
-            if symbols[at] == left and symbols[after[at]] == right:
-                symbols[at], symbols[after[at]] = result, None
-                after[at] = after[after[at]]
-                before[after[at]] = at
-                offer(before[at])
-                offer(at)
-        return np.array([symbol for symbol in symbols if symbol is not None], np.int32)
+    def _undisturbed(
+        self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray, pair: np.ndarray
+    ) -> np.ndarray:
+        """Of the places of each word's best rank, keep those that would merge next, one by one.
+
+        Overlapping places alternate, and a merge that makes a pair at least as good is the last.
+        """
+        at = at[(at - _carried(at, np.diff(at, prepend=-2) > 1)) % 2 == 0]
+        is_first = np.diff(word[at], prepend=-1) != 0
+        followed = np.flatnonzero(~is_first[1:])
+        here, before = at[followed], at[followed - 1]
+        merged = self.pair_result[pair[here]]
+        left = np.where(before == here - 2, self.pair_result[pair[before]], symbols[here - 1])
+        made = [self._pairs_of(left, merged), self._pairs_of(merged, symbols[here + 2])]
+        is_overtaken = np.zeros(len(at), bool)
+        is_overtaken[followed + 1] = self.pair_rank[made].min(axis=0) <= self.pair_rank[pair[here]]
+        stops = np.cumsum(is_overtaken)
+        return at[stops == _carried(stops, is_first)]
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
+
+def _carried(rising: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """Give each element the value of the first in its group."""
+    return np.maximum.accumulate(np.where(is_first, rising, 0))
+
+
+def _space_run(source: SentencePieceProcessor) -> int:
+    return len(source.encode(" " * 1000, out_type=str)[0])
 
 
 def _require_supported(
     source: SentencePieceProcessor, pieces: dict[str, int], is_byte: np.ndarray
 ) -> None:
-    probe = " ﬁ  Ａ\t"
+    probe, run = " ﬁ  Ａ\t", _space_run(source)
+    spaced = source.encode([f"{' ' * length}a" for length in range(run, 3 * run)])
     if (
         is_byte.sum() != 256
         or min(source.bos_id(), source.eos_id()) < 0
         or source.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK)
         or any(" " in piece.lstrip(" ") for piece in pieces)
         or any(source.get_score(number) % 1 for number in pieces.values())
+        or any(longer[1:] != shorter for shorter, longer in zip(spaced, spaced[run:]))
     ):
         raise ValueError("expected a BPE model with byte fallback that leaves text unnormalized")

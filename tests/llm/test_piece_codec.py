@@ -14,7 +14,7 @@ from loadloom.llm.piece_model import DEFAULT_MODEL, PieceModel
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashes
 from tests.support import frame, tuples
 
-# Made up for the tests: ties between pairs, words too long for the rounds, and marker look-alikes.
+# Made up for the tests: ties between pairs, long words, and marker look-alikes.
 AWKWARD = [
     *[" " * length for length in (1, 2, 15, 16, 17, 31, 33, 400)],
     *["a" * length for length in (2, 7, 127, 128, 129, 5000)],
@@ -42,6 +42,24 @@ def test_awkward_texts_get_the_ids_of_the_library(model, library):
     assert encode_texts(pa.array(AWKWARD), model).to_pylist() == wanted
 
 
+@pytest.mark.parametrize("unit", [" ", "a", "thethether", "漢字", "word\n", "=-", "ACGT"])
+def test_a_long_text_without_word_breaks_takes_few_rounds(model, library, monkeypatch, unit):
+    rounds, choose = [], PieceModel._undisturbed
+    monkeypatch.setattr(PieceModel, "_undisturbed", lambda *a: rounds.append(1) or choose(*a))
+    texts = [f"x{unit * 100_001}y", "".join(random.Random(0).choices(unit, k=100_000))]
+    wanted = library.encode(texts, add_bos=True, add_eos=True)
+    assert encode_texts(pa.array(texts), model).to_pylist() == wanted
+    assert len(rounds) < 150
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(st.text("ate =-*.l", min_size=1, max_size=3), st.integers(1, 70))))
+def test_runs_of_repeats_encode_as_in_the_library(model, library, runs):
+    text = "".join(unit * times for unit, times in runs)
+    wanted = library.encode(text, add_bos=True, add_eos=True)
+    assert encode_texts(pa.array([text]), model).to_pylist() == [wanted]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text() | st.text("ab et▁\n.é", max_size=200), min_size=1, max_size=5))
 def test_any_texts_encode_and_decode_as_in_the_library(model, library, texts):
