@@ -29,6 +29,7 @@ from loadloom.llm.vectors import (
     size_and_dimension,
     usable_vectors,
 )
+from loadloom.plans.ordered import top_rows
 from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 
@@ -58,12 +59,16 @@ class _Parts(NamedTuple):
 
 @dataclass(frozen=True)
 class ProjectionIndex:
-    """Each shard holds its ids, its unit vectors and the subtree of their projections."""
+    """Each shard holds its ids, its unit vectors and the subtree of their projections.
+
+    Equal vectors are one point, under their smallest id. ``copies`` gives it every ``copy_id``.
+    """
 
     projection: np.ndarray
     cells: Cells
     shards: _Parts
     part_rows: int
+    copies: DataFrame
 
 
 def build_index(
@@ -74,10 +79,14 @@ def build_index(
 ) -> ProjectionIndex:
     """Index every usable vector; see :func:`nearest_neighbours` for odd rows.
 
-    Only the borders of the cells come from a sample. A cell that turns out large, as with many
-    copies of one vector, gets several shards.
+    Only the borders of the cells come from a sample. A cell that turns out large gets several
+    shards.
     """
-    points = materialize(_directions(embeddings))
+    vectors = materialize(_directions(embeddings))
+    alike = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+    points = materialize(vectors.groupBy("embedding").agg(*alike))
+    members = vectors.withColumnRenamed("vec_id", "copy_id")
+    copies = lookup_join(members, points.where("copies > 1"), ["embedding"], "inner")
     rows, dimension = size_and_dimension(points)
     projection = np.random.default_rng(seed).standard_normal((dimension, projections))
     levels = min((part_count(rows, dimension, part_components) - 1).bit_length(), MAX_CELL_LEVELS)
@@ -92,7 +101,8 @@ def build_index(
     part_rows = max(1, 2 * part_components // dimension)
     located = points.withColumn("cell", _home_cell(projection, cells))
     packed, counts = _in_parts(located, part_rows, plant, ["ids", "units", *KdTree._fields])
-    return ProjectionIndex(projection, cells, _Parts(materialize(packed), counts), part_rows)
+    shards, copies = _Parts(materialize(packed), counts), copies.select("vec_id", "copy_id")
+    return ProjectionIndex(projection, cells, shards, part_rows, materialize(copies))
 
 
 def nearest_neighbours(
@@ -101,16 +111,26 @@ def nearest_neighbours(
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` largest cosines found.
 
     Scores are exact, in double precision. Each true neighbour is found with a probability of at
-    least ``confidence``. A query never finds its own id, and ties go to the smaller id.
+    least ``confidence``, so 1 gives the exact result. A query never finds its own id, and ties go
+    to the smaller id.
 
     Rows with a null id, or a vector that is null, empty, zero or not finite throughout, take no
     part. A repeated id counts once, with its greatest vector. Shorter vectors are padded with
     zeros, other columns are ignored, and an empty side gives no rows.
     """
-    if k < 1 or not 0 < confidence < 1:
-        raise ValueError("k must be positive, and the confidence between 0 and 1")
+    if k < 1 or not 0 < confidence <= 1:
+        raise ValueError("k and the confidence must be positive, and the latter 1 at most")
+    stretch = chi_square_quantile(confidence, index.projection.shape[1])
+    # One point and one copy more than asked for, as one of them may be the query itself.
+    points = _nearest_points(index, queries, k + 1, stretch)
+    copies = top_rows(index.copies, ["vec_id"], ["copy_id"], k + 1, "copy")
+    found = lookup_join(points, copies, ["vec_id"])
+    found = found.withColumn("vec_id", F.coalesce("copy_id", "vec_id"))
+    return best_matches(found.where(F.col("vec_id") != F.col("query_id")), k)
+
+
+def _nearest_points(index: ProjectionIndex, queries: DataFrame, k: int, stretch: float) -> DataFrame:
     projection, cells = index.projection, index.cells
-    stretch = chi_square_quantile(confidence, projection.shape[1])
     asked = materialize(_directions(queries).withColumn("cell", _home_cell(projection, cells)))
     unbounded = F.lit(-math.inf)
     at_home = materialize(_search(index, asked.withColumn("least", unbounded), k, stretch))
@@ -139,6 +159,8 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
         shapes = (freedom / 2 + n for n in range(int(x) + 100))
         return sum(math.exp(s * math.log(x / 2) - x / 2 - math.lgamma(s + 1)) for s in shapes)
 
+    if probability == 1:
+        return math.inf
     low, high = 0.0, 4.0 * freedom + 100
     for _ in range(60):
         middle = (low + high) / 2
@@ -229,7 +251,7 @@ def _search_tile(tile: dict, projection: np.ndarray, k: int, stretch: float) ->
             if distances[0] > _radius(least, stretch):
                 break
             cosines = np.einsum("ij,j->i", units[points], query)
-            better = (cosines >= least) & (ids[points] != query_id)
+            better = cosines >= least
             if better.any():
                 best = np.concatenate([best, ids[points[better]]])
                 scores = np.concatenate([scores, cosines[better]])

@@ -1,17 +1,20 @@
 """Exact top-k inner products by the three-phase uniform threshold (Cao and Wang, "TPUT", 2004).
 
-The dimensions are cut into slices, and a score is the sum of one partial score per slice. No task
-sees more than one slice of a candidate, and only the partial scores that can matter are shuffled:
+The dimensions are cut into slices, and a score is the sum of one partial score per slice. A *tile*
+pairs a block of queries with a shard of candidates, and holds a list per query and slice.
 
 1. Every list offers its best entries. Their full scores give each query a cutoff that its ``k``-th
    best score is sure to reach.
 2. The cutoffs go to all lists, which report every entry with an even share of the cutoff or more.
    A candidate that no list reports cannot reach it.
 3. Candidates whose upper bound still suffices have their missing partial scores looked up.
+
+The lists of a tile share a task, so only cutoffs and resolved survivors are ever shuffled.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.corpus import replicate
-from loadloom.llm.packing import each_row, from_bytes, spark_schema, to_bytes
+from loadloom.llm.packing import each_row, from_bytes, to_bytes
 from loadloom.llm.vectors import (
     PART_COMPONENTS,
     as_matrix,
@@ -33,22 +36,35 @@ from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 
 SCORES_AT_ONCE = 1 << 21
-# Below this squared length, scores and their bounds fit 64 bits.
-MAX_SQUARED_LENGTH = 2.0**61
-# The partial score that hides a query's own row.
-OWN_ROW = np.iinfo(np.int64).min
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
+# Vectors with a larger component get tiles of their own, so that the others can stay with doubles.
+WIDE_COMPONENT = 2**20
+
+
+class _Lists(NamedTuple):
+    """``partials`` by slice, query and candidate; ``bars`` has each query's cutoff and last id."""
+
+    partials: np.ndarray
+    ids: np.ndarray
+    is_other: np.ndarray
+    bars: np.ndarray
 
-ENTRIES = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "slice", "partial")])
-_PAIR = ["query_id", "vec_id"]
 
-# From a tile, query ids, candidate ids and their partial scores to the rows and columns to report.
-Chooser = Callable[[dict, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From the lists and ``k`` to a mark for each pair whose score is to be resolved.
+Chooser = Callable[[_Lists, int], np.ndarray]
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """Turn each component ``x`` of the usable vectors into the integer ``floor(scale * x)``."""
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return usable_vectors(embeddings).withColumn("embedding", steps)
+    """Turn each component ``x`` of the usable vectors into ``floor(scale * x)``.
+
+    The results stay doubles, which hold them exactly however large they are.
+    """
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return usable_vectors(embeddings).withColumn("embedding", F.transform("embedding", whole))
 
 
 def top_inner_products(
@@ -60,42 +76,27 @@ def top_inner_products(
 ) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score``: exactly the ``k`` highest scores.
 
-    Both sides hold ``vec_id`` and an integer ``embedding``; see :func:`quantize`. A query never
-    finds its own id, and ties go to the smaller id. More ``slices`` give weaker bounds.
+    Both sides hold ``vec_id`` and an ``embedding`` of whole numbers; see :func:`quantize`. A query
+    never finds its own id, and ties go to the smaller id. More ``slices`` give weaker bounds.
 
-    Rows with a null id, vector or component take no part, nor do vectors longer than 2 ** 30.5,
-    whose scores 64 bits may not hold. Zero and empty vectors score 0. A repeated id counts once,
-    with its greatest vector. Shorter vectors are padded with zeros, other columns are ignored, and
-    an empty side gives no rows.
+    Rows with a null id, vector or component take no part. Components may have any size, and a score
+    that itself exceeds 64 bits counts as the nearest one that fits. Zero and empty vectors score 0.
+    A repeated id counts once, with its greatest vector. Shorter vectors are padded with zeros,
+    other columns are ignored, and an empty side gives no rows.
     """
-    if k < 1 or not 1 <= slices < 63:
-        raise ValueError("k must be positive, and slices between 1 and 62")
+    if k < 1 or slices < 1:
+        raise ValueError("k and slices must be positive")
     # Of equal vectors only the k smallest ids can be found, or one more if the query is among them.
-    contenders = top_rows(_representable(candidates), ["embedding"], ["vec_id"], k + 1, "copy")
-    lists = _ScoreLists.of(_representable(queries), contenders, slices, part_components)
-
-    offered = _known(lists.entries(_local_best(k)))
-    leaders = best_matches(lists.completed(offered), k)
-    cutoffs = materialize(
-        leaders.groupBy("query_id").agg(
-            F.min("score").alias("cutoff"), F.max_by("vec_id", "rank").alias("last_id")
-        )
-    )
-
-    reported = _known(lists.with_cutoffs(cutoffs).entries(_reaching_share(slices)))
-    missing = slices - F.bit_count("heard")
-    kth = best_matches(reported.where(missing == 0), k).where(F.col("rank") == k)
-    bars = lookup_join(cutoffs, kth.select("query_id", F.col("score").alias("kth")), ["query_id"])
-    unreported_at_most = F.expr(f"(cutoff - pmod(cutoff, {slices})) div {slices}")
-    in_reach = F.col("score") + missing * unreported_at_most >= F.greatest("cutoff", "kth")
-    survivors = lookup_join(reported, bars, ["query_id"], "left_semi", in_reach)
-
-    return best_matches(lists.completed(survivors), k)
+    contenders = top_rows(usable_vectors(candidates), ["embedding"], ["vec_id"], k + 1, "copy")
+    tiles = _Tiles.of(usable_vectors(queries), contenders, slices, part_components)
+    leaders = tiles.best(_offered, k).groupBy("query_id")
+    bar = F.min("score").alias("cutoff"), F.max_by("vec_id", "rank").alias("last_id")
+    return tiles.with_cutoffs(leaders.agg(*bar)).best(_within_reach, k)
 
 
 @dataclass(frozen=True)
-class _ScoreLists:
-    """The partial scores of all queries, held as a row per slice of each shard and each block."""
+class _Tiles:
+    """Candidates and queries, packed into a row per shard and per block."""
 
     shards: DataFrame
     shard_count: int
@@ -104,146 +105,105 @@ class _ScoreLists:
     slices: int
 
     @classmethod
-    def of(
-        cls, queries: DataFrame, candidates: DataFrame, slices: int, limit: int
-    ) -> "_ScoreLists":
-        """Cut both sides into parts of about ``limit`` components, and those into slices."""
+    def of(cls, queries: DataFrame, candidates: DataFrame, slices: int, limit: int) -> "_Tiles":
+        """Cut both sides into parts of about ``limit`` components."""
         sides = {"shard": materialize(candidates), "block": materialize(queries)}
         sizes = {name: size_and_dimension(rows) for name, rows in sides.items()}
         dimension = max(longest for _, longest in sizes.values())
         fields = []
         for name, rows in sides.items():
             count = part_count(sizes[name][0], dimension, limit)
-            fields += [_sliced(rows, name, count, dimension, slices), count]
+            fields += [_packed(rows, name, count, dimension), count]
         return cls(*fields, slices)
 
-    def with_cutoffs(self, cutoffs: DataFrame) -> "_ScoreLists":
+    def with_cutoffs(self, cutoffs: DataFrame) -> "_Tiles":
         """Send each block the cutoffs of its queries, which then reach all its tiles."""
         block = _part_of("query_id", self.block_count).alias("block")
         listed = cutoffs.groupBy(block).agg(F.collect_list(F.struct("*")).alias("cutoffs"))
-        blocks = lookup_join(self.blocks, listed, ["block"], "inner")
-        return _ScoreLists(self.shards, self.shard_count, blocks, self.block_count, self.slices)
+        return replace(self, blocks=lookup_join(self.blocks, listed, ["block"], "inner"))
 
-    def entries(self, choose: Chooser) -> DataFrame:
-        """Go through all lists and return the entries that ``choose`` picks."""
+    def best(self, choose: Chooser, k: int) -> DataFrame:
+        """Resolve in every tile the pairs that ``choose`` marks, and rank them over all tiles."""
+        slices = self.slices
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tile in each_row(batches):
-                yield from _scan_tile(tile, choose)
-
-        return self._tiles().mapInArrow(scan, spark_schema(ENTRIES))
-
-    def completed(self, pairs: DataFrame) -> DataFrame:
-        """Add to each pair's ``score`` the partial scores of the slices not yet ``heard``."""
-        requests = (
-            pairs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(self.slices - 1))))
-            .where(F.getbit("heard", "slice") == 0)
-            .select(
-                *_PAIR,
-                "slice",
-                _part_of("vec_id", self.shard_count).alias("shard"),
-                _part_of("query_id", self.block_count).alias("block"),
-            )
-        )
-        tile = ["shard", "block", "slice"]
-        asked = self._tiles().groupBy(*tile).cogroup(requests.groupBy(*tile))
-        answers = asked.applyInArrow(_look_up, "query_id long, vec_id long, score long")
-        parts = pairs.select(*_PAIR, "score").unionByName(answers)
-        return parts.groupBy(*_PAIR).agg(F.sum("score").alias("score"))
-
-    def _tiles(self) -> DataFrame:
-        """Bring each slice of each shard together with that slice of each block."""
+                yield from _scan_tile(tile, slices, choose, k)
+
         candidates = replicate(self.shards, self.block_count, "block")
         queries = replicate(self.blocks, self.shard_count, "shard")
-        return candidates.join(queries.hint("merge"), ["shard", "block", "slice"])
+        tiles = candidates.join(queries.hint("merge"), ["shard", "block"])
+        return best_matches(tiles.mapInArrow(scan, "query_id long, vec_id long, score long"), k)
 
 
 def _part_of(id_column: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(id_column), F.lit(parts)).cast("int")
 
 
-def _representable(embeddings: DataFrame) -> DataFrame:
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return usable_vectors(embeddings).where(squares < MAX_SQUARED_LENGTH)
-
-
-def _sliced(rows: DataFrame, name: str, count: int, dimension: int, slices: int) -> DataFrame:
-    def cut(part: pa.Table) -> pa.Table:
-        part = part.sort_by("vec_id")
-        ids, matrix = part["vec_id"].to_numpy(), as_matrix(part["embedding"], dimension, np.int64)
-        columns = {
-            name: part[name].take([0] * slices),
-            "slice": np.arange(slices, dtype=np.int32),
-            f"{name}_ids": [to_bytes(ids)] * slices,
-            f"{name}_values": [to_bytes(piece) for piece in np.array_split(matrix, slices, axis=1)],
-        }
-        return pa.table(columns)
-
-    schema = f"{name} int, slice int, {name}_ids binary, {name}_values binary"
-    dealt = rows.withColumn(name, _part_of("vec_id", count))
-    return materialize(dealt.groupBy(name).applyInArrow(cut, schema))
-
-
-def _known(entries: DataFrame) -> DataFrame:
-    """Per pair, the ``score`` so far and a bit for each slice ``heard``."""
-    heard = F.bit_or(F.expr("shiftleft(1L, cast(slice AS int))")).alias("heard")
-    return materialize(entries.groupBy(*_PAIR).agg(F.sum("partial").alias("score"), heard))
-
-
-def _local_best(k: int) -> Chooser:
-    def choose(_tile: dict, _query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple:
-        depth = min(k, len(ids))
-        columns = np.argpartition(scores, -depth, axis=1)[:, -depth:]
-        return np.repeat(np.arange(len(scores)), depth), columns.ravel()
-
-    return choose
-
-
-def _reaching_share(slices: int) -> Chooser:
-    """Pick what exceeds an even share of the cutoff, or equals it with an id that wins the tie."""
-
-    def choose(tile: dict, query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple:
-        bars = {bar["query_id"]: (bar["cutoff"], bar["last_id"]) for bar in tile["cutoffs"]}
-        # A query has no cutoff only if it has no candidate.
-        cutoff, last_id = np.array([bars.get(query, (0, 0)) for query in query_ids.tolist()]).T
-        share, rest = np.divmod(cutoff[:, None], slices)
-        ties = (scores == share) & (rest == 0) & (ids <= last_id[:, None])
-        return np.nonzero((scores > share) | ties)
-
-    return choose
-
-
-def _arrays(tile: dict) -> list[np.ndarray]:
-    names = "block_ids", "block_values", "shard_ids", "shard_values"
-    return [from_bytes(tile[name]) for name in names]
-
-
-def _scan_tile(tile: dict, choose: Chooser) -> Iterator[pa.RecordBatch]:
-    query_ids, queries, ids, candidates = _arrays(tile)
-    # Doubles multiply many times faster, and are exact while sums stay below 2 ** 53.
-    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(candidates).max(initial=0))
-    kind = np.float64 if largest * queries.shape[1] < 2**53 else np.int64
-    queries, candidates = queries.astype(kind), candidates.astype(kind)
-    step = max(1, SCORES_AT_ONCE // len(ids))
-    for start in range(0, len(query_ids), step):
-        asking = query_ids[start : start + step]
-        scores = (queries[start : start + step] @ candidates.T).astype(np.int64)
-        scores[asking[:, None] == ids] = OWN_ROW
-        rows, columns = choose(tile, asking, ids, scores)
-        others = asking[rows] != ids[columns]
-        rows, columns = rows[others], columns[others]
-        source = np.full(len(rows), tile["slice"])
-        found = [asking[rows], ids[columns], source, scores[rows, columns]]
-        yield pa.record_batch(found, schema=ENTRIES)
-
-
-def _look_up(tile: pa.Table, requests: pa.Table) -> pa.Table:
-    scores = np.zeros(requests.num_rows, np.int64)
-    if requests.num_rows:
-        query_ids, queries, ids, candidates = _arrays(tile.to_pylist()[0])
-        rows = np.searchsorted(query_ids, requests["query_id"].to_numpy())
-        columns = np.searchsorted(ids, requests["vec_id"].to_numpy())
-        step = SCORES_AT_ONCE // (queries.shape[1] + 1) + 1
-        for some in (slice(start, start + step) for start in range(0, len(rows), step)):
-            scores[some] = np.einsum("ij,ij->i", queries[rows[some]], candidates[columns[some]])
-    return requests.select(_PAIR).append_column("score", pa.array(scores))
+def _packed(rows: DataFrame, name: str, count: int, dimension: int) -> DataFrame:
+    def pack(part: pa.Table) -> pa.Table:
+        vectors = part["embedding"]
+        matrix = as_matrix(vectors, dimension, vectors.type.value_type.to_pandas_dtype())
+        if not part["is_wide"][0].as_py():
+            matrix = matrix.astype(np.min_scalar_type(-1 - _largest(matrix)))
+        cells = {f"{name}_ids": part["vec_id"].to_numpy(), f"{name}_values": matrix}
+        return pa.table({name: part[name][:1]} | {key: [to_bytes(cells[key])] for key in cells})
+
+    is_wide = F.exists("embedding", lambda x: ~x.between(-WIDE_COMPONENT, WIDE_COMPONENT))
+    dealt = rows.withColumns({name: _part_of("vec_id", count), "is_wide": is_wide})
+    schema = f"{name} int, {name}_ids binary, {name}_values binary"
+    return materialize(dealt.groupBy(name, "is_wide").applyInArrow(pack, schema))
+
+
+def _largest(matrix: np.ndarray) -> int:
+    return max(int(matrix.max(initial=0)), -int(matrix.min(initial=0)))
+
+
+def _exactly_multipliable(*matrices: np.ndarray) -> list[np.ndarray]:
+    """Give two matrices the fastest type that holds all sums of their products."""
+    bound = (_largest(matrices[0]) + 1) * (_largest(matrices[1]) + 1) * matrices[0].shape[1]
+    if bound >= 2**62:
+        return [np.frompyfunc(int, 1, 1)(matrix) for matrix in matrices]
+    return [matrix.astype(np.float64 if bound < 2**53 else np.int64) for matrix in matrices]
+
+
+def _scan_tile(tile: dict, slices: int, choose: Chooser, k: int) -> Iterator[pa.RecordBatch]:
+    query_ids, ids = from_bytes(tile["block_ids"]), from_bytes(tile["shard_ids"])
+    sides = _exactly_multipliable(from_bytes(tile["block_values"]), from_bytes(tile["shard_values"]))
+    kind = object if sides[0].dtype == object else np.int64
+    sliced = list(zip(*[np.array_split(side, slices, axis=1) for side in sides]))
+    known = {bar["query_id"]: (bar["cutoff"], bar["last_id"]) for bar in tile.get("cutoffs", [])}
+    bars = np.array([known.get(query, (LOWEST, HIGHEST)) for query in query_ids.tolist()], kind)
+    step = max(1, SCORES_AT_ONCE // (len(ids) * slices))
+    for some in (slice(start, start + step) for start in range(0, len(query_ids), step)):
+        partials = np.stack([queries[some] @ shard.T for queries, shard in sliced]).astype(kind)
+        is_other = query_ids[some, None] != ids
+        rows, columns = np.nonzero(choose(_Lists(partials, ids, is_other, bars[some]), k) & is_other)
+        scores = partials[:, rows, columns].sum(axis=0).clip(LOWEST, HIGHEST).astype(np.int64)
+        found = {"query_id": query_ids[some][rows], "vec_id": ids[columns], "score": scores}
+        yield pa.record_batch(found).filter(scores >= bars[some, 0][rows])
+
+
+def _offered(lists: _Lists, k: int) -> np.ndarray:
+    """The best entries of each list; one more than ``k``, as one may be the query's own."""
+    depth = min(k + 1, len(lists.ids))
+    marks = np.zeros(lists.is_other.shape, bool)
+    for partials in lists.partials:
+        np.put_along_axis(marks, np.argpartition(partials, -depth)[:, -depth:], True, axis=1)
+    return marks
+
+
+def _within_reach(lists: _Lists, k: int) -> np.ndarray:
+    """The reported candidates whose upper bound reaches the cutoff, as raised by the reports.
+
+    A list reports what exceeds an even share of the cutoff, or equals it with an id that wins the
+    tie. Scores below the lowest one that fits tie with it, so that cutoff rules nothing out.
+    """
+    cutoff, last_id = lists.bars[:, :1], lists.bars[:, 1:]
+    share, rest = cutoff // len(lists.partials), cutoff % len(lists.partials)
+    wins_tie = (rest == 0) & (lists.ids <= last_id)
+    reported = (lists.partials > share) | ((lists.partials == share) & wins_tie)
+    at_most = np.where(reported, lists.partials, share).sum(axis=0)
+    complete = np.where(reported.all(axis=0) & lists.is_other, at_most, cutoff)
+    raised = np.partition(np.hstack([complete, *[cutoff] * k]), -k)[:, [-k]].clip(None, HIGHEST)
+    return (reported.any(axis=0) & (at_most >= raised)) | (cutoff == LOWEST)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loadloom.llm.kd_tree import Cells, KdTree
 from loadloom.llm.nearest import build_index, chi_square_quantile, nearest_neighbours
-from loadloom.llm.top_k import quantize, top_inner_products
+from loadloom.llm.top_k import HIGHEST, LOWEST, quantize, top_inner_products
 from tests.llm.support import with_clashes
 from tests.support import frame, tuples
 
@@ -67,7 +67,7 @@ def test_recall_follows_the_confidence_and_scores_are_exact(spark):
         assert [row[3] for row in found] == pytest.approx([cosines[q, n] for q, _, n, _ in found])
         return len(truth & {(query, n) for query, _, n, _ in found}) / len(truth)
 
-    assert recall(0.3) < 0.9 <= recall(0.95)
+    assert recall(0.3) < 0.9 <= recall(0.95) <= recall(1) == 1
 
 
 def test_nearest_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
@@ -75,6 +75,7 @@ def test_nearest_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
     rows = [*copies, *copies[:3], (500, [1e200]), (600, [0.0, 0.0]), (601, []), *UNUSABLE]
     table = embeddings(spark, rows)
     index = build_index(table, part_components=100)
+    assert index.shards.packed.count() == 1
     found = nearest_neighbours(index, table.where("vec_id = 2 OR vec_id > 400"), 3)
     assert tuples(found, "query_id", "vec_id", "score") == [
         *[(2, n, 1.0) for n in (1, 3, 4)],
@@ -97,7 +98,22 @@ def test_few_quantized_candidates_are_all_returned(spark):
     rows = [(0, [0.5, -0.001]), (1, [-1.0, 1.0]), (1, [-1.0, 1.0]), (2, []), (3, [1e30]), *UNUSABLE]
     table = quantize(embeddings(spark, rows))
     found = top_inner_products(table.where("vec_id NOT IN (1, 2)"), table)
-    assert tuples(found) == [(0, 1, 2, 0), (0, 2, 1, -128 * 256 - 256)]
+    assert tuples(found) == [
+        *[(0, 1, 3, HIGHEST), (0, 2, 2, 0), (0, 3, 1, -128 * 256 - 256)],
+        *[(3, 1, 0, HIGHEST), (3, 2, 2, 0), (3, 3, 1, LOWEST)],
+    ]
+
+
+@pytest.mark.parametrize("k", [1, 3, 70])
+def test_long_vectors_take_part_with_exact_scores(spark, k):
+    sizes = [0, 1, -1, 6e6, -6e6, 2.0**100, -(2.0**100), 2.0**101]
+    vectors = [[6e6, 0, 0], [1, 0, 0], *np.random.default_rng(4).choice(sizes, (78, 3)).tolist()]
+    table = quantize(embeddings(spark, enumerate(vectors)))
+    whole = np.array([[int(256 * x) for x in vector] for vector in vectors], object)
+    scores = (whole @ whole.T).clip(LOWEST, HIGHEST)
+    assert scores[0, 1] == 393_216_000_000
+    found = top_inner_products(table, table, k, part_components=90)
+    assert tuples(found) == best_by(scores, range(80), k)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
