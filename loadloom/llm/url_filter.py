@@ -8,7 +8,8 @@ A list is a history of entries with these columns:
 ``action``
     ``block``, ``allow``, or ``remove`` to take the pattern off the list.
 ``category``
-    Why it is listed.
+    Why it is listed. Each category of a pattern has a history of its own, and a removal without a
+    category ends them all.
 ``listed_at``, ``expires_at``
     When the entry comes into force (null: always has been) and lapses (null: never).
 """
@@ -28,14 +29,15 @@ BEGINNING = -(2**63 - 1)
 _SCHEME_AND_USER = r"(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
 _URL = rf"^\s*{_SCHEME_AND_USER}(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _NUMERIC_HOST = r"^([0-9.]+|\[.*\])$"
+_LISTING = ["pattern", "reason"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated entries into ``pattern``, ``action``, ``category``, ``valid_from``, ``valid_to``.
 
-    An entry holds from its time until it expires or the pattern's next entry replaces it, that
-    moment excluded; a null bound is open. Of simultaneous entries a block wins over an allowance,
-    that over a removal, then the later expiry and the first category. Entries without a host or a
+    An entry holds from its time until it expires or the next one of its pattern and category
+    replaces it, that moment excluded; a null bound is open. Of simultaneous entries a block wins
+    over an allowance, that over a removal, and then the later expiry. Entries without a host or a
     known action are ignored.
     """
     labels, segments = _url_parts(F.col("pattern"))
@@ -46,15 +48,16 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.col("listed_at").cast("timestamp").alias("valid_from"),
         F.col("expires_at").cast("timestamp").alias("expires_at"),
     )
-    dated = dated.withColumn("at", F.coalesce(F.unix_micros("valid_from"), F.lit(BEGINNING)))
-    precedence = [
-        F.array_position(F.lit(list(ACTIONS)), F.col("action")),
-        F.desc_nulls_first("expires_at"),
-        F.asc_nulls_last("category"),
-    ]
-    winners = materialize(top_rows(dated, ["pattern", "at"], precedence, 1, "rank"))
+    at = F.coalesce(F.unix_micros("valid_from"), F.lit(BEGINNING))
+    dated = materialize(dated.withColumns({"at": at, "reason": F.struct("category")}))
+    ends_all = (F.col("action") == "remove") & F.col("category").isNull()
+    listings = dated.select(*_LISTING).distinct()
+    removals = lookup_join(dated.where(ends_all).drop("reason"), listings, ["pattern"], "inner")
+    events = dated.where(~ends_all).unionByName(removals)
+    precedence = [_precedence("action"), F.desc_nulls_first("expires_at")]
+    winners = materialize(top_rows(events, [*_LISTING, "at"], precedence, 1, "rank"))
     # Going back in time, the greatest negated time so far is that of the next entry.
-    linked = with_max_before(winners, ["pattern"], [F.desc("at")], -F.col("at"), "negated_next")
+    linked = with_max_before(winners, _LISTING, [F.desc("at")], -F.col("at"), "negated_next")
     valid_to = F.least("expires_at", F.timestamp_micros(-F.col("negated_next")))
     return (
         linked.withColumn("valid_to", valid_to)
@@ -67,10 +70,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each capture's ``url`` by the entries in force at its ``fetched_at``.
 
-    The most specific pattern decides: the longest host, then the longest path. ``verdict`` is its
-    action, or ``unlisted``; ``pattern``, ``category``, ``valid_from`` and ``valid_to`` describe it.
-    ``is_kept`` is true for ``allow`` and ``unlisted``. Hosts compare in any case, and paths
-    exactly, after decoding percent escapes.
+    The most specific pattern decides: the longest host, then the longest path. Of its entries in
+    force the newest counts, then a block, then the first category. ``verdict`` is its action, or
+    ``unlisted``; ``pattern``, ``category``, ``valid_from`` and ``valid_to`` describe it.
+    ``is_kept`` is true for ``allow`` and ``unlisted``. Addresses are compared as a browser would
+    resolve them: with percent escapes decoded, backslashes as slashes, dot segments followed, and
+    the host in any case. A malformed escape stands for itself.
 
     A URL that is null or has no host is ``unreadable``, and a capture without a time ``undated``;
     neither is kept. URLs may have any length. Repeated rows get equal verdicts, an empty list
@@ -78,10 +83,11 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     named like the results.
     """
     key = F.struct("url", F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("at"))
-    intervals = materialize(validity_intervals(entries))
+    intervals = materialize(validity_intervals(entries).withColumn("reason", F.struct("category")))
     visits = captures.select(key.alias(ROW)).where(F.col("row.at").isNotNull()).distinct()
     active = _in_force(_probes(visits, intervals), intervals)
-    deciding = top_rows(active, [ROW], [F.desc("specificity")], 1, "rank").select(
+    newest = [F.desc("entry.at"), _precedence("entry.action"), F.asc_nulls_last("entry.category")]
+    deciding = top_rows(active, [ROW], [F.desc("specificity"), *newest], 1, "rank").select(
         ROW,
         F.col("entry.action").alias("verdict"),
         "pattern",
@@ -96,13 +102,33 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return judged.withColumn("is_kept", F.col("verdict").isin("allow", "unlisted"))
 
 
+def _precedence(action: str) -> Column:
+    return F.array_position(F.lit(list(ACTIONS)), F.col(action))
+
+
 def _url_parts(url: Column) -> tuple[Column, Column]:
     """The labels of the host, of which a numeric address has one, and the segments of the path."""
-    text = F.coalesce(url, F.lit(""))
-    host, path = F.lower(F.regexp_extract(text, _URL, 1)), F.rtrim(F.regexp_extract(text, _URL, 2))
+    text = F.translate(F.coalesce(url, F.lit("")), "\\\t\r\n", "/")
+    host = F.lower(_decoded(F.regexp_extract(text, _URL, 1)))
+    path = _decoded(F.rtrim(F.regexp_extract(text, _URL, 2)))
     labels = F.when(host.rlike(_NUMERIC_HOST), F.array(host)).otherwise(F.split(host, r"\."))
-    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.array_remove(labels, ""), F.array_remove(F.split(decoded, "/"), "")
+    segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    resolved = F.when(path.contains(".."), _without_parent_steps(segments)).otherwise(segments)
+    return F.array_remove(labels, ""), resolved
+
+
+def _decoded(text: Column) -> Column:
+    """Decode the escapes that are well-formed, and leave other percent signs and pluses alone."""
+    guarded = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+
+
+def _without_parent_steps(segments: Column) -> Column:
+    def follow(walked: Column, segment: Column) -> Column:
+        above = F.slice(walked, 1, F.greatest(F.size(walked) - 1, F.lit(0)))
+        return F.when(segment == "..", above).otherwise(F.array_append(walked, segment))
+
+    return F.aggregate(segments, F.array().cast("array<string>"), follow)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -110,8 +136,8 @@ def _pattern(labels: Column, segments: Column) -> Column:
 
 
 def _probes(visits: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Pair each visit with the listed patterns that cover it, as deep as the list goes."""
-    patterns = materialize(intervals.select("pattern").distinct())
+    """Pair each visit with the patterns and categories that cover it, as deep as the list goes."""
+    patterns = materialize(intervals.select(*_LISTING).distinct())
     parts = F.split("pattern", "/")
     depths = patterns.agg(F.max(F.size(F.split(parts[0], r"\."))), F.max(F.size(parts) - 1)).first()
     most_labels, most_segments = (F.lit(depth or 0) for depth in depths)
@@ -132,20 +158,20 @@ def _probes(visits: DataFrame, intervals: DataFrame) -> DataFrame:
         _pattern(F.slice("labels", -hosts, hosts), F.slice("segments", 1, steps)).alias("pattern"),
         F.struct(hosts, steps).alias("specificity"),
     )
-    return materialize(lookup_join(probes, patterns, ["pattern"], "left_semi"))
+    return materialize(lookup_join(probes, patterns, ["pattern"], "inner"))
 
 
 def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """As-of join: give each probe its pattern's latest ``entry``, and keep it if that still holds.
+    """As-of join: give each probe its listing's latest ``entry``, and keep it if that still holds.
 
     Both sides are merged into one timeline that is cut into even pieces, so neither a much-visited
     host nor a long history meets in one task, and no probe is paired with more than one entry.
     """
     begins = F.coalesce(F.unix_micros("valid_from"), F.lit(BEGINNING)).alias("at")
     entry = F.struct(begins, "action", "category", "valid_from", "valid_to").alias("entry")
-    timeline = intervals.select("pattern", begins, entry).unionByName(
+    timeline = intervals.select(*_LISTING, begins, entry).unionByName(
         probes.withColumn("at", F.col("row.at")), allowMissingColumns=True
     )
-    carried = with_max_before(timeline, ["pattern"], ["at", ROW], "entry", "latest")
+    carried = with_max_before(timeline, _LISTING, ["at", ROW], "entry", "latest")
     holds = F.coalesce(F.col("at") < F.unix_micros("latest.valid_to"), F.col("latest").isNotNull())
     return carried.where(F.col(ROW).isNotNull() & holds).withColumn("entry", F.col("latest"))

@@ -3,7 +3,7 @@
 import random
 from datetime import timedelta
 
-from loadloom.llm.url_filter import filter_captures, validity_intervals
+from loadloom.llm.url_filter import ACTIONS, filter_captures, validity_intervals
 from tests.llm.support import with_clashes
 from tests.support import frame, tuples, utc
 
@@ -43,22 +43,22 @@ def test_verdicts_equal_a_scan_of_the_list_for_each_capture(cramped):
     hosts, paths = ["hot.example", "www.hot.example", "shot.example"], ["", "/a", "/a/b", "/ab"]
     dates = {(rng.choice(hosts), rng.choice(paths), rng.randrange(40)) for _ in range(90)}
     history = [
-        (host, path, rng.choice(["block", "allow", "remove"]), at, rng.choice([None, at + 3]))
+        (host, path, rng.choice(ACTIONS), rng.choice("xy"), at, rng.choice([None, at + 3]))
         for host, path, at in sorted(dates)
     ]
     visits = [(rng.choice(hosts), rng.choice(paths), rng.randrange(45)) for _ in range(600)]
 
-    def verdict(host, path, at):
-        latest = {(h, p): (action, end) for h, p, action, start, end in history if start <= at}
+    def verdict(host, path, fetched):
+        latest = {(h, p, c): (act, at, end) for h, p, act, c, at, end in history if at <= fetched}
         active = [
-            (len(h), len(p), action)
-            for (h, p), (action, end) in latest.items()
+            (len(h), len(p), start, action)
+            for (h, p, _), (action, start, end) in latest.items()
             if f".{host}".endswith(f".{h}") and f"{path}/".startswith(f"{p}/")
-            if action != "remove" and (end is None or at < end)
+            if action != "remove" and (end is None or fetched < end)
         ]
-        return max(active)[2] if active else "unlisted"
+        return max(active)[-1] if active else "unlisted"
 
-    listed = entries(cramped, [(h + p, action, "c", *span) for h, p, action, *span in history])
+    listed = entries(cramped, [(host + path, *rest) for host, path, *rest in history])
     captures = [(n, f"http://{h}{p}", day(at)) for n, (h, p, at) in enumerate(visits)]
     judged = filter_captures(frame(cramped, CAPTURES, captures), listed)
     assert tuples(judged, "page_id", "verdict") == [(n, verdict(*v)) for n, v in enumerate(visits)]
@@ -86,6 +86,40 @@ def test_odd_addresses_and_missing_values_have_verdicts(spark):
     assert found == sorted(wanted * 2)
 
 
+def test_no_spelling_of_an_address_gets_past_a_block(spark):
+    blocked = [
+        "good.example/x/../private",
+        "good.example/./private",
+        "good.example/../../private",
+        "good.example/x/%2e%2E/private",
+        "good.example/%70rivate/%zz",
+        "good.example/%70rivate/%ff%",
+        "good.example\\pri\tvate",
+        "bad.example/de/../x",
+        "bad.example\\@good.example",
+        "b%61d.example",
+    ]
+    cases = dict.fromkeys(blocked, "block")
+    cases |= {"bad.example/x/../de/y": "allow", "good.example/private/../..x": "unlisted"}
+    actions = {"good.example/private": "block", "bad.example": "block", "bad.example/de": "allow"}
+    listed = entries(spark, [(*entry, "c", None, None) for entry in actions.items()])
+    captures = frame(spark, CAPTURES, [(0, f"http://{url}", day(1)) for url in cases])
+    found = tuples(filter_captures(captures, listed), "url", "verdict")
+    assert {url.removeprefix("http://"): verdict for url, verdict in found} == cases
+
+
+def test_a_lasting_block_outlives_a_short_one_of_another_category(spark):
+    history = [
+        ("a.example", "block", "malware", 0, None),
+        ("a.example", "block", "phishing", 10, 17),
+        ("a.example", "remove", "phishing", 25, None),
+        ("a.example", "remove", None, 40, None),
+    ]
+    captures = frame(spark, CAPTURES, [(n, "a.example", day(n)) for n in (5, 10, 17, 30, 40)])
+    found = tuples(filter_captures(captures, entries(spark, history)), "page_id", "category")
+    assert found == [(5, "malware"), (10, "phishing"), (17, "malware"), (30, "malware"), (40, None)]
+
+
 def test_empty_lists_and_tables(spark):
     captures = frame(spark, CAPTURES, [(1, "http://a.example", day(1))])
     assert tuples(filter_captures(captures, entries(spark, [])), "verdict") == [("unlisted",)]
