@@ -1,11 +1,13 @@
 """Sharding by vector bin packing: bytes, tokens and rows are balanced together.
 
-Groups of equal texts are placed from the largest down, each in the shard whose remaining capacity
-has the highest dot product with the group's demand (Panigrahy and others, 2011). The few groups
-that are large against a shard go first. All others are dealt by hash into lanes, and every lane
-packs its own part of the room that is left, in a task of its own.
+Groups of equal texts are placed from the largest down, by their greatest part of any measure. Each
+goes to the shard whose remaining capacity has the highest dot product with its demand (Panigrahy
+and others, 2011). Groups of similar size form a tier. A tier is dealt by hash into lanes, each of
+which packs its own part of the room in a task of its own, and the next tier gets what is left.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,10 +17,11 @@ from loadloom.llm.corpus import ROW, text_or_empty, with_decisions, word_count
 from loadloom.plans.ordered import with_row_number
 from loadloom.plans.skew import sort_evenly
 from loadloom.plans.workspace import materialize
+from loadloom.sources.tables import empty_table
 
 MEASURES = ("bytes", "tokens", "rows")
-# A group is large from this part of a shard in any measure: at most 3 * 64 groups per shard are.
-LARGE_PART = 1 / 64
+# The groups of a tier differ in size by this factor at most, so each is small against a full lane.
+TIER_RATIO = 64.0
 LANE_GROUPS = 20_000
 
 
@@ -39,23 +42,20 @@ def assign_shards(documents: DataFrame, shards: int, lane_groups: int = LANE_GRO
     key, size = F.xxhash64(text), F.octet_length(text).cast("long") + 1
     demands = documents.select(key, size, word_count(text), F.lit(1))
     groups = materialize(demands.toDF(ROW, *MEASURES).groupBy(ROW).agg(*_sums()))
-    count, *sums = groups.agg(F.count("*"), *_sums()).first()
-    totals = np.array([max(total or 0, 1) for total in sums], float)
-
-    share = F.greatest(*[F.col(name) / float(total) for name, total in zip(MEASURES, totals)])
-    is_large = share > LARGE_PART / shards
-    large = groups.where(is_large).toArrow()
-    placed, loads = _pack(large, totals, np.full((shards, len(MEASURES)), 1 / shards))
-    room = np.column_stack([_room_shares(load) for load in loads.T])
-
-    def pack_lane(lane: pa.Table) -> pa.Table:
-        return _pack(lane, totals, room * _demands(lane).sum(axis=0) / totals)[0]
-
-    lanes = count // max(lane_groups, 16 * shards) + 1
-    dealt = groups.where(~is_large).withColumn("lane", F.pmod(ROW, F.lit(lanes)))
-    packed = dealt.groupBy("lane").applyInArrow(pack_lane, f"{ROW} long, shard int")
-    decisions = packed.unionByName(documents.sparkSession.createDataFrame(placed))
-    return with_decisions(documents, key, decisions).withColumn("size", size)
+    totals = np.array([max(total or 0, 1) for total in groups.agg(*_sums()).first()], float)
+    part = F.greatest(*[F.col(name) / float(total) for name, total in zip(MEASURES, totals)])
+    groups = groups.withColumn("tier", F.floor(F.log(TIER_RATIO, 1 / (part * shards))))
+
+    room = np.tile(_capacity(groups.where("tier <= 0"), totals, shards), (shards, 1))
+    placed = [empty_table(documents.sparkSession, f"{ROW} long, shard int")]
+    for tier, count, *demand in sorted(groups.groupBy("tier").agg(F.count("*"), *_sums()).collect()):
+        lanes = count // max(lane_groups, 16 * shards) + 1
+        dealt = groups.where(F.col("tier") == tier).withColumn("lane", F.pmod(ROW, F.lit(lanes)))
+        packed = _pack_lanes(dealt, np.array(demand), room, totals)
+        for shard, *load in packed.groupBy("shard").agg(*_sums()).collect():
+            room[shard] -= load
+        placed.append(packed.select(ROW, "shard"))
+    return with_decisions(documents.withColumn("size", size), key, reduce(DataFrame.union, placed))
 
 
 def with_slots(rows: DataFrame) -> DataFrame:
@@ -79,27 +79,35 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in MEASURES]
 
 
+def _capacity(largest: DataFrame, totals: np.ndarray, shards: int) -> np.ndarray:
+    """What a shard holds of each measure, once groups that exceed it have shards to themselves.
+
+    The top tiers are fetched for this, which have under 200 groups per shard.
+    """
+    sizes = -np.sort(-_demands(largest.toArrow()), axis=0)[: shards - 1]
+    left = totals - np.cumsum(np.vstack([np.zeros(len(totals)), sizes]), axis=0)
+    return np.ceil((left / (shards - np.arange(len(left)))[:, None]).min(axis=0))
+
+
 def _demands(groups: pa.Table) -> np.ndarray:
     return np.column_stack([groups[name].to_numpy() for name in MEASURES])
 
 
-def _pack(
-    groups: pa.Table, totals: np.ndarray, capacity: np.ndarray
-) -> tuple[pa.Table, np.ndarray]:
-    """Place the groups; return their shards, and the shards' loads as parts of ``totals``."""
-    keys, demands = groups[ROW].to_numpy(), _demands(groups) / totals
-    residual, shard = capacity.copy(), np.zeros(len(keys), np.int32)
-    for group in np.lexsort((keys, -demands[:, 0])):
-        demand = demands[group]
-        fits = residual[:, 0] >= min(demand[0], residual[:, 0].max())
-        shard[group] = np.where(fits, residual @ demand, -np.inf).argmax()
-        residual[shard[group]] -= demand
-    return pa.table({ROW: keys, "shard": shard}), capacity - residual
-
-
-def _room_shares(loads: np.ndarray) -> np.ndarray:
-    """How to split the rest of one measure so that the emptier shards end up level."""
-    rising = np.sort(loads)
-    level = ((1 - loads.sum() + np.cumsum(rising)) / np.arange(1, len(loads) + 1)).min()
-    room = np.maximum(level - loads, 0)
-    return room / room.sum() if room.any() else np.full(len(loads), 1 / len(loads))
+def _pack_lanes(
+    dealt: DataFrame, demand: np.ndarray, room: np.ndarray, totals: np.ndarray
+) -> DataFrame:
+    """Add the ``shard`` of each group. A lane's part of the room is its part of the ``demand``."""
+
+    def pack(lane: pa.Table) -> pa.Table:
+        keys, demands = lane[ROW].to_numpy(), _demands(lane)
+        residual = room * (demands.sum(axis=0) / np.maximum(demand, 1))
+        shard = np.zeros(len(keys), np.int32)
+        for group in np.lexsort((keys, -(demands / totals).max(axis=1))):
+            fits = residual[:, 0] >= min(demands[group, 0], residual[:, 0].max())
+            products = (residual * (demands[group] / totals**2)).sum(axis=1)
+            shard[group] = np.where(fits, products, -np.inf).argmax()
+            residual[shard[group]] -= demands[group]
+        return lane.append_column("shard", pa.array(shard))
+
+    schema = dealt.withColumn("shard", F.lit(0)).schema
+    return materialize(dealt.groupBy("lane").applyInArrow(pack, schema))

@@ -1,8 +1,12 @@
 """Shards come out even in bytes, tokens and rows, with equal texts together."""
 
 import random
+from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from loadloom.llm.sharding import assign_shards, with_slots, write_shards
 from tests.llm.support import ODD_ROWS, documents, with_clashes
@@ -27,6 +31,53 @@ def test_three_measures_are_even_whatever_the_partitioning(spark):
     assert tuples(again, "doc_id", "shard") == tuples(sharded, "doc_id", "shard")
 
 
+def plain_packing(texts, shards):
+    """Place the distinct texts one by one."""
+    copies = Counter(texts)
+    demands = {t: n * np.array([len(t) + 1, len(t.split()), 1]) for t, n in copies.items()}
+    totals = sum(demands.values()).astype(float)
+
+    def capacity(measure):
+        sizes, left = sorted(demand[measure] for demand in demands.values()), shards
+        while sizes and sizes[-1] * left > sum(sizes):
+            sizes, left = sizes[:-1], left - 1
+        return np.ceil(sum(sizes) / left)
+
+    def turn(text):
+        digest = int.from_bytes(xxh64_digest(text.encode(), 42), signed=True)
+        return -max(demands[text] / totals), digest
+
+    free, placed = [np.array([capacity(m) for m in range(3)]) for _ in range(shards)], {}
+    for text in sorted(demands, key=turn):
+        needed = min(demands[text][0], max(room[0] for room in free))
+        fitting = [n for n in range(shards) if free[n][0] >= needed]
+        placed[text] = max(fitting, key=lambda n: (free[n] * (demands[text] / totals**2)).sum())
+        free[placed[text]] -= demands[text]
+    return placed
+
+
+@pytest.mark.parametrize(("count", "shards"), [(900, 5), (40, 8)])
+def test_placements_equal_one_pass_over_all_groups(spark, count, shards):
+    texts = [text for _, text in varied_rows(count)]
+    texts += random.Random(1).choices(texts[:10], range(1, 11), k=count // 2) + ["long " * 9000]
+    sharded = assign_shards(documents(spark, enumerate(texts)), shards)
+    assert dict(tuples(sharded, "text", "shard")) == plain_packing(texts, shards)
+
+
+def test_ties_go_to_the_lowest_shard(spark):
+    sharded = assign_shards(documents(spark, [(1, "a"), (2, "b")]), 5)
+    assert tuples(sharded, "shard") == [(0,), (1,)]
+
+
+def test_groups_of_many_short_rows_do_not_upset_the_row_counts(spark):
+    short = [(10_000 + n, f"ok {n % 40}") for n in range(640)]
+    rows = as_pandas(assign_shards(documents(spark, varied_rows(1500) + short), 8, lane_groups=400))
+    rows = rows.assign(tokens=rows.text.str.split().str.len(), rows=1)
+    loads = rows.groupby("shard")[["size", "tokens", "rows"]].sum()
+    off = (loads / loads.mean() - 1).abs().max()
+    assert off["size"] < 0.005 and off["tokens"] < 0.03 and off["rows"] < 0.03
+
+
 def test_large_groups_stay_whole_and_the_other_shards_stay_level(cramped):
     copies = [(5000 + n, None) for n in range(500)]
     giant = [(9000, "giant " * 40_000)]
