@@ -3,11 +3,13 @@
 The log probability that a backoff model gives a text can be written as a sum with one term for each
 occurrence of an n-gram that the model knows (Heafield, Koehn and Lavie, 2012). A document's score
 is then the inner product of its n-gram counts with those terms, and each shard adds its own part.
+The commonest n-grams are the hot keys of that join, so their terms go to the texts instead.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,37 +36,39 @@ TRAINING_BLOCK_BYTES = 2 << 20
 TERM_UNIT = 2.0**-20
 # The Bloom filter of a model's n-grams has 2 ** 21 words of 8 bytes: 16 MiB, whatever the model.
 FILTER_BITS = 21
-# Hashes are cut to the bits that number the model's n-grams and this many more, 40 at least. One
-# n-gram in sixteen million is then taken for another.
-SPARE_KEY_BITS = 24
-# An n-gram counts as repeated within so many tokens only; in a long text most recur somewhere.
-REPEAT_REACH = 50
+# The commonest eighth of the n-grams is hot, but no more than these: 3 MiB.
+HOT_NGRAMS = 1 << 18
 
 _TERMS = [("shard", pa.int32()), ("keys", pa.binary()), ("terms", pa.binary())]
-TERMS = pa.schema(_TERMS)
-SHARDS = pa.schema([*_TERMS, ("filter", pa.binary())])
+TERMS = pa.schema([*_TERMS, ("rarities", pa.binary())])
+SHARDS = pa.schema(_TERMS + [(name, pa.binary()) for name in ("filter", "hot_keys", "hot_terms")])
+_PER_TEXT = ("n_tokens", "n_repeats", "terms")
 POSTINGS = pa.schema(
     [("shard", pa.int32())]
-    + [(name, pa.binary()) for name in ("rows", "lengths", "repeats")]
+    + [(name, pa.binary()) for name in ("rows", *_PER_TEXT)]
     + [(name, pa.list_(pa.binary())) for name in ("keys", "counts", "texts")]
 )
-PARTS = pa.schema([(name, pa.int64()) for name in (ROW, "n_tokens", "n_repeats", "terms")])
+PARTS = pa.schema([(name, pa.int64()) for name in (ROW, *_PER_TEXT)])
 
 
 @dataclass(frozen=True)
 class ShardedModel:
-    """A row for each range of n-gram hashes, of which the bits in ``key_mask`` count.
-
-    ``unknown`` is the log10 probability of a new word.
-    """
+    """A row for each range of n-gram hashes; ``unknown`` is the log10 probability of a new word."""
 
     shards: DataFrame
     shard_bits: int
-    key_mask: np.uint64
     order: int
     unknown: float
 
 
+class _Summary(NamedTuple):
+    """The part of a model that is broadcast: its Bloom filter, and its hot n-grams by key."""
+
+    bloom: np.ndarray
+    hot_keys: np.ndarray
+    hot_terms: np.ndarray
+
+
 def fit_sharded_model(
     documents: DataFrame, order: int = 3, shard_ngrams: int = SHARD_NGRAMS
 ) -> ShardedModel:
@@ -72,56 +76,60 @@ def fit_sharded_model(
     corpus = smooth_corpus(documents, F.lit(True), order, TRAINING_BLOCK_BYTES)
     ngrams = sum(tally.types for tally in corpus.tallies)
     shard_bits = min(max(1, (ngrams // shard_ngrams).bit_length()), FILTER_BITS)
-    key_bits = min(max(ngrams.bit_length() + SPARE_KEY_BITS, 40), 64)
-    key_mask = np.uint64(2**64 - 2 ** (64 - key_bits))
     unknown = float(np.log10(corpus.unknown_probability))
 
     def owned_terms(_row: dict, _block: TokenBlock, levels: list[Level]) -> pa.Table:
         rows = [
-            {"shard": shard, "keys": pack_rising(keys[span]), "terms": terms[span].tobytes()}
-            for keys, terms in _terms(levels, unknown)
+            (shard, pack_rising(keys[span]), terms[span].tobytes(), rarities[span].tobytes())
+            for keys, terms, rarities in _terms(levels, unknown)
             for shard, span in enumerate(_shard_spans(keys, shard_bits))
         ]
-        return pa.Table.from_pylist(rows, TERMS)
+        return pa.table(list(zip(*rows)), schema=TERMS)
 
     def merged(parts: pa.Table) -> pa.Table:
         keys = np.concatenate([unpack_rising(cell) for cell in parts["keys"].to_pylist()])
-        keys &= key_mask
         terms = np.frombuffer(b"".join(parts["terms"].to_pylist()), "<i4")
+        rarities = np.frombuffer(b"".join(parts["rarities"].to_pylist()), np.uint8)
         words = np.zeros(1 << FILTER_BITS - shard_bits, np.uint64)
         word, bits = _filter_probes(keys)
         np.bitwise_or.at(words, word % len(words), bits)
         by_key = np.argsort(keys)
-        cells = pack_rising(keys[by_key]), terms[by_key].tobytes(), pack(words)
+        hot_count = min(len(keys) // 8, HOT_NGRAMS >> shard_bits)
+        hot = by_key[np.sort(np.argsort(rarities[by_key], kind="stable")[:hot_count])]
+        cells = [pack_rising(keys[by_key]), terms[by_key].tobytes(), pack(words)]
+        cells += [keys[hot].tobytes(), terms[hot].tobytes()]
         return pa.table([parts["shard"][:1], *[[cell] for cell in cells]], schema=SHARDS)
 
     parts = corpus.map_blocks(owned_terms, TERMS)
     shards = parts.groupBy("shard").applyInArrow(merged, spark_schema(SHARDS))
-    return ShardedModel(materialize_and_release(shards), shard_bits, key_mask, order, unknown)
+    return ShardedModel(materialize_and_release(shards), shard_bits, order, unknown)
 
 
-def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes: int) -> DataFrame:
+def perplexities(
+    documents: DataFrame, key: Column, model: ShardedModel, lanes: int, repeat_reach: int = 0
+) -> DataFrame:
     """Return ``n_tokens``, ``n_repeats`` and ``perplexity`` for each ``row``.
 
     That is a 64-bit ``key`` of the text. A repeat is an n-gram of the model's order that the text
-    has had within the last :data:`REPEAT_REACH` tokens.
+    has had within the last ``repeat_reach`` tokens.
 
     The documents are dealt into ``lanes``, each of which meets its own copy of every shard. That
     bounds what a task holds, however frequent an n-gram is. A Bloom filter keeps most n-grams that
     the model lacks out of the shuffle; it never changes a result.
     """
-    order, shard_bits, key_mask = model.order, model.shard_bits, model.key_mask
-    known = documents.sparkSession.sparkContext.broadcast(_whole_filter(model))
+    order, shard_bits = model.order, model.shard_bits
+    # A plain tuple, which executors can unpickle without this package.
+    summary = documents.sparkSession.sparkContext.broadcast(tuple(_summary(model)))
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches, BLOCK_BYTES):
-            yield _postings(texts, known.value, order, shard_bits, key_mask)
+            yield _postings(texts, _Summary(*summary.value), order, shard_bits, repeat_reach)
 
     rows = documents.select(key.alias(ROW), text_or_empty().alias("text"))
     # By partition, so that a retried task feeds the same lane even if it cuts other blocks.
     lane = F.spark_partition_id() % lanes
     counts = rows.mapInArrow(postings, spark_schema(POSTINGS)).withColumn("lane", lane)
-    shards = replicate(model.shards.drop("filter"), lanes, "lane")
+    shards = replicate(model.shards.select("shard", "keys", "terms"), lanes, "lane")
     joined = counts.groupBy("lane", "shard").cogroup(shards.groupBy("lane", "shard"))
     mean_log = F.sum("terms") * TERM_UNIT / F.sum("n_tokens") + model.unknown
     sizes = [F.max(name).alias(name) for name in ("n_tokens", "n_repeats")]
@@ -132,14 +140,19 @@ def perplexities(documents: DataFrame, key: Column, model: ShardedModel, lanes:
     )
 
 
-def _terms(levels: list[Level], unknown: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per order: what an n-gram gains over backing off, and what backing off from it will cost."""
-    backed_off = 10**unknown
+def _terms(levels: list[Level], unknown: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per order, the keys of the n-grams, their terms, and their rarity in quarters of a bit.
+
+    A term is what an n-gram gains over backing off, and what backing off from it will cost.
+    """
+    backed_off, chance = 10**unknown, np.ones(1)
     for level in levels:
         keys, at = level.grams.keys[level.owned], level.grams.firsts()[level.owned]
         keys, at = keys[level.seen[at]], at[level.seen[at]]
         terms = np.log10((level.probability * level.backoff / backed_off)[at])
-        yield keys, np.rint(terms / TERM_UNIT).astype("<i4")
+        chance = np.roll(chance, 1) * level.probability
+        rarities = np.clip(-4 * np.log2(chance[at]), 0, 255).astype(np.uint8)
+        yield keys, np.rint(terms / TERM_UNIT).astype("<i4"), rarities
         backed_off = np.roll(level.backoff, 1) * level.probability
 
 
@@ -157,46 +170,53 @@ def _filter_probes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(64 - FILTER_BITS)).view(np.int64), bits
 
 
-def _whole_filter(model: ShardedModel) -> np.ndarray:
+def _summary(model: ShardedModel) -> _Summary:
+    shards = sorted(model.shards.select("shard", "filter", "hot_keys", "hot_terms").collect())
     words = np.zeros(1 << FILTER_BITS, np.int64).reshape(1 << model.shard_bits, -1)
-    for shard, cell in model.shards.select("shard", "filter").collect():
-        words[shard] = unpack(cell)
-    return words.ravel().view(np.uint64)
+    for shard in shards:
+        words[shard.shard] = unpack(shard.filter)
+    return _Summary(
+        words.ravel().view(np.uint64),
+        np.frombuffer(b"".join(shard.hot_keys for shard in shards), np.uint64),
+        np.frombuffer(b"".join(shard.hot_terms for shard in shards), "<i4"),
+    )
 
 
 def _postings(
-    texts: pa.RecordBatch, known: np.ndarray, order: int, bits: int, key_mask: np.uint64
+    texts: pa.RecordBatch, summary: _Summary, order: int, bits: int, repeat_reach: int
 ) -> pa.RecordBatch:
-    """For each shard and order: a block's n-grams, their counts, and the texts they occur in."""
+    """For each shard and order: a block's n-grams, their counts, and the texts they occur in.
+
+    What is known of each text already, the sum of its hot terms included, goes to the first shard.
+    """
     block = TokenBlock.of(texts["text"])
     release_memory()
-    lengths, repeats = block.lengths(), block.repeats(order, REPEAT_REACH)
+    lengths = block.lengths()
     text_of_token = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    rows = texts[ROW].to_numpy().tobytes()
-    shards = [
-        {
-            "shard": shard,
-            "rows": rows,
-            "lengths": pack(lengths * (shard == 0)),
-            "repeats": pack(repeats * (shard == 0)),
-            "keys": [],
-            "counts": [],
-            "texts": [],
-        }
-        for shard in range(1 << bits)
-    ]
+    hot_sums = np.zeros(len(lengths), np.int64)
+    blank = {"rows": texts[ROW].to_numpy().tobytes()} | dict.fromkeys(_PER_TEXT, pack(hot_sums))
+    shards = [blank | {"shard": n, "keys": [], "counts": [], "texts": []} for n in range(1 << bits)]
     for n in range(1, order + 1):
-        hashes = block.hashes(n) & key_mask
+        hashes = block.hashes(n)
         word, probe = _filter_probes(hashes)
-        likely = np.flatnonzero(known.take(word) & probe == probe)
+        likely = np.flatnonzero(summary.bloom.take(word) & probe == probe)
         grams = Groups.of(hashes.take(likely))
-        counts, bounds = grams.sizes(), np.append(grams.starts, len(likely))
-        owners = grams.arranged(text_of_token.take(likely)).astype(np.int32)
-        for shard, span in zip(shards, _shard_spans(grams.keys, bits)):
+        counts, owners = grams.sizes(), grams.arranged(text_of_token.take(likely))
+        terms = _looked_up(grams.keys, summary.hot_keys, summary.hot_terms)
+        np.add.at(hot_sums, owners, np.repeat(terms, counts))
+
+        is_due = terms == 0
+        owners = owners[np.repeat(is_due, counts)].astype(np.int32)
+        keys, counts = grams.keys[is_due], counts[is_due]
+        bounds = np.append(0, np.cumsum(counts))
+        for shard, span in zip(shards, _shard_spans(keys, bits)):
             steps = np.diff(owners[bounds[span.start] : bounds[span.stop]], prepend=0)
-            shard["keys"].append(pack_rising(grams.keys[span]))
+            shard["keys"].append(pack_rising(keys[span]))
             shard["counts"].append(pack(counts[span]))
             shard["texts"].append(pack(steps % len(lengths)))
+    shards[0] |= {"n_tokens": pack(lengths), "terms": pack(hot_sums)}
+    if repeat_reach:
+        shards[0]["n_repeats"] = pack(block.repeats(order, repeat_reach))
     return pa.RecordBatch.from_pylist(shards, POSTINGS)
 
 
@@ -208,12 +228,11 @@ def _inner_products(postings: pa.Table, shard: pa.Table) -> pa.Table:
     for number in range(postings.num_rows):
         (block,) = postings.slice(number, 1).to_pylist()
         rows = np.frombuffer(block["rows"], np.int64)
-        sums = np.zeros(len(rows), np.int64)
+        *sizes, sums = [unpack(block[name]) for name in _PER_TEXT]
         for keys, counts, steps in zip(block["keys"], block["counts"], block["texts"]):
             terms = _looked_up(unpack_rising(keys), model_keys, model_terms)
             owners = np.cumsum(unpack(steps)) % len(rows)
             np.add.at(sums, owners, np.repeat(terms, unpack(counts)))
-        sizes = unpack(block["lengths"]), unpack(block["repeats"])
         parts.append(pa.record_batch([rows, *sizes, sums], schema=PARTS))
     return pa.Table.from_batches(parts, PARTS)
 

@@ -1,5 +1,7 @@
 """A quality classifier: text is good if a model of trusted text is not too surprised by it."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,29 @@ from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 
 # So much text shares one copy of the model's shards.
-LANE_BYTES = 1 << 30
-# Texts up to this length are judged among themselves, as one rare word moves their perplexity far.
-SHORT_TEXT_TOKENS = 25
+LANE_BYTES = 1 << 29
+
+
+@dataclass(frozen=True)
+class QualitySettings:
+    """The model's ``order`` and size, and a threshold of ``tolerance`` times a ``quantile``.
+
+    Two options add a column each for rules of the caller's own, and never change a verdict.
+    ``length_bands`` lists the token counts at which bands end, and adds ``band_max_perplexity``:
+    the threshold among trusted texts of the same language and band, null without any.
+    ``repeat_reach`` adds ``repeat_share``: the part of the tokens that end an n-gram seen at most
+    so many tokens before. It exposes ordinary words said over and over, which surprise no model.
+    """
+
+    order: int = 3
+    max_training_texts: int = 8_000
+    quantile: float = 0.99
+    tolerance: float = 2.0
+    length_bands: tuple[int, ...] = ()
+    repeat_reach: int = 0
+
+
+STANDARD = QualitySettings()
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -21,86 +43,79 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def classify_quality(
-    documents: DataFrame,
-    trusted: DataFrame,
-    *,
-    order: int = 3,
-    max_training_texts: int = 8_000,
-    quantile: float = 0.99,
-    tolerance: float = 2.0,
-    free_repeats: float = 0.5,
+    documents: DataFrame, trusted: DataFrame, settings: QualitySettings = STANDARD
 ) -> DataFrame:
-    """Add ``perplexity``, the ``max_perplexity`` allowed and ``is_kept`` to every document.
+    """Add ``perplexity``, ``max_perplexity``, ``threshold_from`` and ``is_kept`` to each document.
 
     ``trusted`` lists the ``doc_id`` of good documents. An interpolated modified Kneser-Ney model is
     fitted to half of their distinct texts, drawn by hash, but to ``max_training_texts`` at most.
-    All the other trusted texts set the thresholds: a document is kept unless its perplexity exceeds
-    ``tolerance`` times their exact ``quantile`` in its language and length band, short or long.
-    Short texts are never held to less than long ones. Only in a language without short texts to
-    set a threshold does the tolerance widen for them instead; without long ones, the short serve.
-
-    A threshold allows each token so much surprise, and ordinary words said over and over are not
-    surprising. A token that repeats a recent n-gram therefore earns that allowance only while such
-    tokens make up at most the share ``free_repeats`` of those that do. Beyond that the threshold
-    falls towards 1; a share of 1 leaves it alone.
+    All the other trusted texts set the thresholds, by the exact quantile of their perplexities in
+    each ``language``. A language without any takes the ``pooled`` quantile of them all.
 
     A null text is empty, and scored like any other; texts of any length are scored whole. A null
-    language is a language of its own. A language without trusted texts to set a threshold has a
-    null one and is kept, as is a document exactly at the threshold. Repeated rows get equal
-    results, a null id is never trusted, and an empty table gives no rows. Other columns pass
-    through, except those named like the results.
+    language is a language of its own. A document exactly at the threshold is kept, and so are all
+    if no text is left to set one. Repeated rows get equal results, a null id is never trusted, and
+    an empty table gives no rows. Other columns pass through, except those named like the results.
     """
-    if not 0 <= free_repeats <= 1:
-        raise ValueError("free_repeats must lie between 0 and 1")
-    digest = F.xxhash64(text_or_empty())
-    key = F.struct(digest.alias("digest"), F.struct("lang").alias("language"))
-    texts = _distinct_texts(documents, key, trusted)
-    sample = _training_sample(texts, max_training_texts)
-    model = fit_sharded_model(_sampled_texts(documents, digest, sample), order)
+    return with_decisions(documents, _key(), _verdicts(documents, trusted, settings))
 
-    lanes = (texts.agg(F.sum("bytes")).first()[0] or 0) // LANE_BYTES + 1
-    scores = materialize_and_release(perplexities(documents, digest, model, lanes))
-    scored = materialize(lookup_join(texts, scores.withColumnRenamed(ROW, "digest"), ["digest"]))
 
-    unseen = lookup_join(scored.where("is_trusted"), sample, ["digest"], "left_anti")
-    limits = _usual_perplexities(unseen, quantile)
-    limit = _threshold(tolerance, free_repeats)
-    decisions = lookup_join(scored, limits, ["language"]).select(
-        F.struct("digest", "language").alias(ROW),
-        "perplexity",
-        limit.alias("max_perplexity"),
-        F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("is_kept"),
-    )
-    return with_decisions(documents, key, decisions)
+def drop_rejected(
+    documents: DataFrame, trusted: DataFrame, settings: QualitySettings = STANDARD
+) -> DataFrame:
+    """Return, unchanged, the documents that :func:`classify_quality` keeps."""
+    rejected = _verdicts(documents, trusted, settings).where(~F.col("is_kept")).select(ROW)
+    return with_decisions(documents, _key(), rejected, "left_anti", sparse=True)
 
 
-def _is_short() -> Column:
-    return F.col("n_tokens") <= SHORT_TEXT_TOKENS
+def _digest() -> Column:
+    return F.xxhash64(text_or_empty())
 
 
-def _usual_perplexities(unseen: DataFrame, quantile: float) -> DataFrame:
-    """Each language's ``usual_long`` and ``usual_short``, the latter null without short texts."""
-    banded = unseen.withColumn("is_short", _is_short())
-    bands = exact_quantiles(banded, ["language", "is_short"], "perplexity", {"usual": quantile})
-    return bands.groupBy("language").agg(
-        F.min_by("usual", "is_short").alias("usual_long"),
-        F.when(F.max("is_short"), F.max("usual")).alias("usual_short"),
-    )
+def _key() -> Column:
+    return F.struct(_digest().alias("digest"), F.struct("lang").alias("language"))
 
 
-def _threshold(tolerance: float, free_repeats: float) -> Column:
-    """The usual perplexity of language and length, widened by the tolerance and cut for repeats."""
-    assumed = F.col("usual_long") * F.pow(tolerance, SHORT_TEXT_TOKENS / F.col("n_tokens"))
-    usual = F.when(_is_short(), F.coalesce("usual_short", assumed)).otherwise(F.col("usual_long"))
-    widened = usual * tolerance
-    fresh = 1 - F.col("n_repeats") / F.col("n_tokens")
-    earning = F.least(F.try_divide(fresh, F.lit(1.0 - free_repeats)), F.lit(1.0))
-    return F.pow(widened, earning)
+def _verdicts(documents: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
+    texts = _distinct_texts(documents, trusted)
+    sample = _training_sample(texts, settings.max_training_texts)
+    model = fit_sharded_model(_sampled_texts(documents, sample), settings.order)
+
+    lanes = (texts.agg(F.sum("bytes")).first()[0] or 0) // LANE_BYTES + 1
+    scores = perplexities(documents, _digest(), model, lanes, settings.repeat_reach)
+    scores = materialize_and_release(scores.withColumnRenamed(ROW, "digest"))
+    band = sum(((F.col("n_tokens") > end).cast("int") for end in settings.length_bands), F.lit(0))
+    scored = materialize(lookup_join(texts, scores, ["digest"]).withColumn("band", band))
+    unseen = lookup_join(scored.where("is_trusted"), sample, ["digest"], "left_anti")
+
+    def thresholds(name: str, *keys: str) -> DataFrame:
+        usual = exact_quantiles(unseen, keys, "perplexity", {name: settings.quantile})
+        return usual.withColumn(name, F.col(name) * settings.tolerance)
+
+    # All of these texts are trusted, so that column makes one group of them.
+    pooled = thresholds("pooled", "is_trusted").agg(F.max("pooled")).first()[0]
+    limit = F.coalesce("own", F.lit(pooled))
+    origin = F.when(F.col("own").isNotNull(), "language").when(limit.isNotNull(), "pooled")
+    judged, optional = lookup_join(scored, thresholds("own", "language"), ["language"]), []
+    if settings.length_bands:
+        in_bands = thresholds("band_max_perplexity", "language", "band")
+        judged = lookup_join(judged, in_bands, ["language", "band"])
+        optional.append(F.col("band_max_perplexity"))
+    if settings.repeat_reach:
+        optional.append((F.col("n_repeats") / F.col("n_tokens")).alias("repeat_share"))
+    return judged.select(
+        F.struct("digest", "language").alias(ROW),
+        "perplexity",
+        limit.alias("max_perplexity"),
+        origin.alias("threshold_from"),
+        F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("is_kept"),
+        *optional,
+    )
 
 
-def _distinct_texts(documents: DataFrame, key: Column, trusted: DataFrame) -> DataFrame:
+def _distinct_texts(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """A row per text and language: the bytes of all its copies, and whether one is trusted."""
-    rows = documents.select("doc_id", key.alias("key"), F.octet_length("text").alias("bytes"))
+    rows = documents.select("doc_id", _key().alias("key"), F.octet_length("text").alias("bytes"))
     marks = trusted.select("doc_id").distinct().withColumn("mark", F.lit(True))
     return materialize(
         lookup_join(rows, marks, ["doc_id"])
@@ -115,8 +130,8 @@ def _training_sample(texts: DataFrame, max_training_texts: int) -> DataFrame:
     return materialize(candidates.orderBy("digest").limit(size))
 
 
-def _sampled_texts(documents: DataFrame, digest: Column, sample: DataFrame) -> DataFrame:
+def _sampled_texts(documents: DataFrame, sample: DataFrame) -> DataFrame:
     """One copy of each text in the sample, with its digest for an id."""
-    texts = documents.select(digest.alias("digest"), text_or_empty().alias("text"))
+    texts = documents.select(_digest().alias("digest"), text_or_empty().alias("text"))
     chosen = lookup_join(texts, sample, ["digest"], "left_semi").distinct()
     return chosen.withColumnRenamed("digest", "doc_id")

@@ -14,7 +14,7 @@ from loadloom.llm.mixing import Recipe, mix_sources
 from loadloom.llm.nearest import build_index, nearest_neighbours
 from loadloom.llm.piece_codec import decode_documents, encode_documents
 from loadloom.llm.piece_model import PieceModel
-from loadloom.llm.quality import classify_quality, trusted_ids
+from loadloom.llm.quality import QualitySettings, classify_quality, trusted_ids
 from loadloom.llm.secret_scan import RANDOM, RULES, SecretScanner, find_secrets
 from loadloom.llm.sharding import assign_shards, with_slots
 from loadloom.llm.simhash import simhash_groups
@@ -25,6 +25,7 @@ QUERY_EVERY, NEIGHBOURS = 50, 5
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 2
 SHARD_COUNT = 8
 RANKED_DOCUMENTS = 50
+REPEAT_REACH = 50
 
 MIXTURE = Recipe(
     domains={
@@ -98,9 +99,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, in eight shards of nearly equal bytes."""
-    sharded = assign_shards(read_corpus_table(spark, folder, "documents"), SHARD_COUNT)
-    checksum = F.crc32(text_or_empty()).alias("text_crc32")
-    listed = sharded.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard")
+    documents = read_corpus_table(spark, folder, "documents")
+    summed = documents.withColumn("text_crc32", F.crc32(text_or_empty()))
+    sharded = assign_shards(summed, SHARD_COUNT)
+    listed = sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard")
     return with_slots(listed).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
@@ -113,8 +115,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and whether it stays."""
     trusted = trusted_ids(read_corpus_table(spark, folder, "labels"))
-    judged = classify_quality(read_corpus_table(spark, folder, "documents"), trusted)
-    return judged.select("doc_id", "lang", "perplexity", "max_perplexity", "is_kept")
+    settings = QualitySettings(repeat_reach=REPEAT_REACH)
+    judged = classify_quality(read_corpus_table(spark, folder, "documents"), trusted, settings)
+    verdict = "perplexity", "max_perplexity", "threshold_from", "is_kept"
+    return judged.select("doc_id", "lang", *verdict, "repeat_share")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,17 +8,19 @@ import pytest
 import corpus_pipeline
 from loadloom.llm.piece_codec import decode_documents
 from loadloom.llm.piece_model import PieceModel
+from loadloom.llm.stages import finished_stages
 from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, prose, with_clashes
 from tests.support import arrow_table, tuples
 
 RNG = random.Random(11)
 CLEAN = {n: "\n".join(prose(RNG, 55, 60) for _ in range(3)) for n in range(60)}
+REMARK = prose(RNG, 20, 60)
 JUNK, COPY, QUOTING, SHOUTED = 100, 101, 102, 103
 # Made up for the test: junk, a copy, a quoted passage, and a copy in capitals.
 PLANTED = {
     JUNK: prose(RNG, 200, prefix="$$"),
     COPY: CLEAN[1],
-    QUOTING: "w1 w2 w3 w4\n" + CLEAN[2].split("\n")[1],
+    QUOTING: f"{REMARK}\n" + CLEAN[2].split("\n")[1],
     SHOUTED: CLEAN[3].upper(),
 }
 
@@ -27,6 +29,7 @@ def write_tables(folder, rows):
     labels = [{"doc_id": n, "quality": 1, "toxic": 0} for n in range(40)]
     labels = arrow_table(labels, "doc_id long, quality int, toxic int")
     pq.write_table(labels, folder / "labels.parquet")
+    rows = [{"doc_id": number, "text": text} for number, text in rows]
     pq.write_table(arrow_table(rows, DOCUMENTS), folder / "documents.parquet")
     return str(folder)
 
@@ -55,7 +58,7 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents(kept):
     assert set(PLANTED) & unique == {QUOTING} and set(CLEAN) <= unique
     assert mixed < unique
     texts = {row[0]: row[1:] for row in tuples(kept[2], "doc_id", "text", "n_chars")}
-    assert texts[QUOTING] == ("w1 w2 w3 w4", 11)
+    assert texts[QUOTING] == (REMARK, len(REMARK))
     assert all(texts[n] == (text, len(text)) for n, text in CLEAN.items())
 
 
@@ -66,6 +69,29 @@ def test_stages_hand_on_documents_and_the_last_encodes_them(spark, kept):
     assert set(tuples(kept[-1], "is_lossless")) == {(True,)}
 
 
+def test_a_whole_run_drops_edited_copies_and_carries_long_and_odd_rows(spark, tmp_path):
+    rng = random.Random(12)
+    originals = [[prose(rng, 14, 60) for _ in range(24)] for _ in range(60)]
+    # Made up for the test: copies with one line edited, and a very long text.
+    edited = [[*lines[:9], f"w1 {lines[9]}", *lines[10:]] for lines in originals[:20]]
+    long = [prose(rng, 15, 60) for _ in range(20_000)]
+    rows = list(enumerate(map("\n".join, [*originals, long, *edited])))
+    again = (900, prose(rng, 40, 60))
+    odd = [again, again, (None, prose(rng, 40, 60)), (901, None), (902, "")]
+
+    encoded = corpus_pipeline.run(spark, write_tables(tmp_path, [*rows, *odd]))
+
+    log = finished_stages(spark, encoded.inputFiles()[0].rsplit("/", 2)[0]).collect()
+    good, cut, unique, mixed, _ = (
+        [number for (number,) in tuples(spark.read.parquet(stage.result), "doc_id")] for stage in log
+    )
+    # A text that ends at once surprises the model, so the classifier rejects the two empty ones.
+    assert good == [None, *range(81), 900, 900]
+    assert cut == [None, *range(61), 900, 900]
+    assert set(unique) >= {None, 60, 900} and len(unique) == len(set(unique))
+    assert mixed and tuples(encoded, "doc_id", "is_lossless") == [(n, True) for n in mixed]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, []))
     assert result.columns == ["doc_id", "lang", "source", "ids", "is_lossless", "n_tokens"]

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
-from loadloom.llm.perplexity import REPEAT_REACH, fit_sharded_model, perplexities
-from loadloom.llm.quality import classify_quality, trusted_ids
+from loadloom.llm.perplexity import fit_sharded_model, perplexities
+from loadloom.llm.quality import QualitySettings, classify_quality, drop_rejected, trusted_ids
 from tests.llm.support import (
     BEGIN,
     END,
@@ -19,6 +21,8 @@ from tests.llm.support import (
 )
 from tests.support import frame, tuples
 
+REPEAT_REACH = 50
+
 
 def recent_repeats(text):
     tokens = [BEGIN, *words(text), END]
@@ -34,7 +38,8 @@ def test_joined_counts_give_the_perplexity_of_the_formula(spark):
     model = fit_sharded_model(documents(spark, enumerate(training)), shard_ngrams=700)
     assert model.shard_bits > 1
 
-    found = perplexities(documents(spark, enumerate(texts)), F.col("doc_id"), model, lanes=3)
+    table = documents(spark, enumerate(texts))
+    found = perplexities(table, F.col("doc_id"), model, lanes=3, repeat_reach=REPEAT_REACH)
 
     plain = PlainKneserNey(training, 3)
     lengths = [len(words(text)) + 1 for text in texts]
@@ -57,15 +62,45 @@ def test_each_language_has_its_own_threshold_and_odd_rows_get_verdicts(spark):
 
     judged = classify_quality(with_clashes(documents(spark, rows), "is_kept"), trusted)
 
-    found = tuples(judged, "doc_id", "is_kept", "max_perplexity", "row")
+    found = tuples(judged, "doc_id", "is_kept", "threshold_from", "row")
     assert len(found) == len(rows)
-    assert [number for number, is_kept, *_ in found if not is_kept] == [200, 201]
-    assert [number for number, _, limit, _ in found if limit is None] == [300]
+    # The odd rows that have words have only unknown ones.
+    strange = {number for number, text in ODD_ROWS if words(text)}
+    assert {number for number, is_kept, *_ in found if not is_kept} == {200, 201, 300, *strange}
+    assert [number for number, _, origin, _ in found if origin == "pooled"] == [300]
     assert {extra for *_, extra in found} == {"extra"}
 
 
-@pytest.mark.parametrize(("free_repeats", "rejected"), [(0.5, [200, 201]), (1.0, [])])
-def test_ordinary_words_said_over_and_over_are_junk(spark, free_repeats, rejected):
+def test_thresholds_and_verdicts_equal_those_of_a_plain_model(cramped):
+    rng = random.Random(9)
+    sizes = {"few": 12, "many": 200, None: 60, "untrusted": 90}
+    languages = rng.choices(list(sizes), k=160)
+    rows = [(n, prose(rng, rng.randrange(3, 60), sizes[at]), at) for n, at in enumerate(languages)]
+    trusted = [row for row in rows[:110] if row[2] != "untrusted"]
+    settings = QualitySettings(max_training_texts=30, quantile=0.8, tolerance=1.1)
+
+    def draw(text):
+        return int.from_bytes(xxh64_digest(text.encode(), 42), signed=True)
+
+    training = sorted({text for _, text, _ in trusted}, key=draw)[:30]
+    plain = PlainKneserNey(training, 3)
+    surprise = {text: 10 ** (-plain.score(text) / (len(words(text)) + 1)) for _, text, _ in rows}
+    unseen = {(text, lang) for _, text, lang in trusted if text not in training}
+
+    def verdict(text, lang):
+        own = [surprise[other] for other, its_lang in unseen if its_lang == lang]
+        limit = 1.1 * np.quantile(own or [surprise[other] for other, _ in unseen], 0.8)
+        return pytest.approx(limit, rel=1e-5), "language" if own else "pooled", surprise[text] <= limit
+
+    arguments = documents(cramped, rows), frame(cramped, "doc_id long", trusted), settings
+    wanted = [(n, *verdict(text, lang)) for n, text, lang in rows]
+    judged = classify_quality(*arguments)
+    assert tuples(judged, "doc_id", "max_perplexity", "threshold_from", "is_kept") == wanted
+    kept = [(n,) for n, *_, is_kept in wanted if is_kept]
+    assert tuples(drop_rejected(*arguments), "doc_id") == kept and 100 < len(kept) < 155
+
+
+def test_ordinary_words_said_over_and_over_show_in_the_repeat_share(spark):
     rng = random.Random(3)
     good = [(n, prose(rng, 150)) for n in range(60)]
     # Made up for the test: two stutters, a text given five times, and a very long one.
@@ -74,12 +109,13 @@ def test_ordinary_words_said_over_and_over_are_junk(spark, free_repeats, rejecte
     trusted = frame(spark, "doc_id long", [(n,) for n, _ in good])
 
     rows = documents(spark, good + stutters + harmless)
-    judged = classify_quality(rows, trusted, free_repeats=free_repeats)
+    judged = classify_quality(rows, trusted, QualitySettings(repeat_reach=REPEAT_REACH))
 
-    assert tuples(judged.where("NOT is_kept"), "doc_id") == [(n,) for n in rejected]
+    assert tuples(judged.where("repeat_share > 0.5"), "doc_id") == [(200,), (201,)]
+    assert judged.where("NOT is_kept").isEmpty()
 
 
-def test_short_texts_are_judged_by_the_short_trusted_ones(spark):
+def test_length_bands_give_short_texts_a_threshold_of_their_own(spark):
     rng = random.Random(4)
     long = [(n, prose(rng, 150, 15)) for n in range(60)]
     short = [(n, prose(rng, rng.randrange(2, 9), 15)) for n in range(100, 200)]
@@ -87,9 +123,12 @@ def test_short_texts_are_judged_by_the_short_trusted_ones(spark):
     junk = [(300, "w1*** w2###"), (301, "w3$$$ w1&&& w2%%%")]
     trusted = frame(spark, "doc_id long", [(n,) for n, _ in long + short[:80]])
 
-    judged = classify_quality(documents(spark, long + short + junk), trusted)
+    in_bands = QualitySettings(length_bands=(25,))
+    judged = classify_quality(documents(spark, long + short + junk), trusted, in_bands)
 
-    assert tuples(judged.where("NOT is_kept"), "doc_id") == [(300,), (301,)]
+    assert tuples(judged.where("perplexity > band_max_perplexity"), "doc_id") == [(300,), (301,)]
+    limits = set(tuples(judged, "max_perplexity", "band_max_perplexity"))
+    assert len(limits) == 2 and len({whole for whole, _ in limits}) == 1
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]])
