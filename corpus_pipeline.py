@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from loadloom.llm.corpus import WORD, read_corpus_table
 from loadloom.llm.line_dedup import remove_repeated_runs
-from loadloom.llm.mixing import mix_sources
+from loadloom.llm.mixing import drop_unused
 from loadloom.llm.piece_codec import encode_documents
 from loadloom.llm.piece_model import PieceModel
-from loadloom.llm.quality import classify_quality, trusted_ids
+from loadloom.llm.quality import drop_rejected, trusted_ids
 from loadloom.llm.queries import MAX_DIFFERING_BITS, MIXTURE, SHINGLE_WORDS
 from loadloom.llm.simhash import drop_near_duplicates
 from loadloom.llm.stages import finished_stages, run_stages
@@ -23,28 +23,37 @@ from loadloom.plans.workspace import fresh_folder
 from loadloom.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# A document that keeps less of its characters than this was a near copy of earlier text.
+MIN_OWN_SHARE = 0.2
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects; odd rows fare as in :func:`classify_quality`."""
     trusted = trusted_ids(read_corpus_table(spark, sf_dir, "labels"))
-    return classify_quality(docs, trusted).where("is_kept").select(DOCUMENT_COLUMNS)
+    return drop_rejected(docs.select(DOCUMENT_COLUMNS), trusted)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines, recount ``n_chars`` and drop the documents that lost every word.
+    """Cut repeated runs of lines, recount ``n_chars``, and drop what is left as a mere fragment.
 
-    Texts that were null or empty before stay; other odd rows fare as in
-    :func:`remove_repeated_runs`.
+    Of an edited copy only the edited lines remain. They no longer resemble the original, so the
+    next stage could not tell them for a near duplicate. Texts that lose nothing always stay, even
+    null or empty ones; other odd rows fare as in :func:`remove_repeated_runs`.
     """
-    was_cut = F.col("removed_lines") > 0
-    left = remove_repeated_runs(docs).where(~was_cut | F.col("text").rlike(WORD))
-    n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+    was_cut, length = F.col("removed_lines") > 0, F.length("text")
+    is_fragment = (length < MIN_OWN_SHARE * F.col("uncut")) | ~F.col("text").rlike(WORD)
+    cut = remove_repeated_runs(docs.select(*DOCUMENT_COLUMNS, length.alias("uncut")))
+    recounted = cut.withColumn("n_chars", F.when(was_cut, length).otherwise(F.col("n_chars")))
+    return recounted.where(~was_cut | ~is_fragment).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates; all texts without words are one."""
+    """Keep the smallest id of each group of near duplicates.
+
+    All texts without words, null ones included, are one group, and long texts count whole. A null
+    id stays only if its group has no other. Of repeated rows one stays, other columns are dropped,
+    and an empty table gives no rows.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), SHINGLE_WORDS, MAX_DIFFERING_BITS)
 
 
@@ -53,7 +62,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Odd rows fare as in :func:`mix_sources`.
     """
-    return mix_sources(docs, replace(MIXTURE, max_epochs=1)).select(DOCUMENT_COLUMNS)
+    return drop_unused(docs.select(DOCUMENT_COLUMNS), replace(MIXTURE, max_epochs=1))
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
