@@ -212,9 +212,9 @@ def _initial(role: Column) -> Column:
 
 def _shape() -> Column:
     def symbol(row: Column) -> Column:
-        initial = _initial(row["role"])
+        initial, fault = _initial(row["role"]), row["fault"]
         kind = F.when(initial.isin(*"sua"), initial).otherwise("o")
-        usable = F.when(row["fault"].isNull(), kind).when(row["fault"] == "truncated", F.upper(kind))
+        usable = F.when(fault.isNull(), kind).when(fault == "truncated", F.upper(kind))
         return usable.otherwise(edit_paths.UNUSABLE)
 
     return F.concat_ws("", F.transform("rows", symbol), F.when(F.col("is_last"), edit_paths.END))

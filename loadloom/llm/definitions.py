@@ -67,7 +67,8 @@ WITH counts AS (
     FROM counts GROUP BY doc_id
 ), weights AS (
     SELECT term,
-           floor(1000 * ln((SELECT 2 * count(*) + 2 FROM lengths) / (2 * count(*) + 1)))::BIGINT AS w
+           floor(1000 * ln((SELECT 2 * count(*) + 2 FROM lengths) / (2 * count(*) + 1)))::BIGINT
+               AS w
     FROM counts GROUP BY term
 ), asked AS (
     SELECT DISTINCT * FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)

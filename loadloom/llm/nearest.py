@@ -129,7 +129,9 @@ def nearest_neighbours(
     return best_matches(found.where(F.col("vec_id") != F.col("query_id")), k)
 
 
-def _nearest_points(index: ProjectionIndex, queries: DataFrame, k: int, stretch: float) -> DataFrame:
+def _nearest_points(
+    index: ProjectionIndex, queries: DataFrame, k: int, stretch: float
+) -> DataFrame:
     projection, cells = index.projection, index.cells
     asked = materialize(_directions(queries).withColumn("cell", _home_cell(projection, cells)))
     unbounded = F.lit(-math.inf)

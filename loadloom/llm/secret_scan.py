@@ -88,7 +88,7 @@ class SecretScanner:
 
     @classmethod
     def load(cls, path: str | None = None, **settings: float) -> "SecretScanner":
-        """Read a tiktoken rank file, by default :data:`DEFAULT_VOCABULARY` in ``$TOKENIZER_DIR``."""
+        """Read tiktoken ranks, by default :data:`DEFAULT_VOCABULARY` in ``$TOKENIZER_DIR``."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         return cls(Path(path).read_bytes(), **settings)
 
@@ -111,7 +111,7 @@ class SecretScanner:
         return len(string) / sum(len(self._encoding.encode_ordinary(part)) for part in stretches)
 
     def _random_strings(self, text: str, offset: int = 0, slash: str = "/") -> Iterator[Secret]:
-        """Test each candidate. Words in a path may hide a key, so its segments get a second test."""
+        """Test each candidate. Words in a path may hide a key, so its segments are tested too."""
         for match in re.finditer(self._candidate(slash), text):
             string, start = match[0].rstrip("="), offset + match.start()
             if _IDENTIFIER.fullmatch(string):

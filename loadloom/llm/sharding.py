@@ -48,7 +48,8 @@ def assign_shards(documents: DataFrame, shards: int, lane_groups: int = LANE_GRO
 
     room = np.tile(_capacity(groups.where("tier <= 0"), totals, shards), (shards, 1))
     placed = [empty_table(documents.sparkSession, f"{ROW} long, shard int")]
-    for tier, count, *demand in sorted(groups.groupBy("tier").agg(F.count("*"), *_sums()).collect()):
+    tiers = groups.groupBy("tier").agg(F.count("*"), *_sums())
+    for tier, count, *demand in sorted(tiers.collect()):
         lanes = count // max(lane_groups, 16 * shards) + 1
         dealt = groups.where(F.col("tier") == tier).withColumn("lane", F.pmod(ROW, F.lit(lanes)))
         packed = _pack_lanes(dealt, np.array(demand), room, totals)

@@ -169,7 +169,7 @@ def _exactly_multipliable(*matrices: np.ndarray) -> list[np.ndarray]:
 
 def _scan_tile(tile: dict, slices: int, choose: Chooser, k: int) -> Iterator[pa.RecordBatch]:
     query_ids, ids = from_bytes(tile["block_ids"]), from_bytes(tile["shard_ids"])
-    sides = _exactly_multipliable(from_bytes(tile["block_values"]), from_bytes(tile["shard_values"]))
+    sides = _exactly_multipliable(*map(from_bytes, [tile["block_values"], tile["shard_values"]]))
     kind = object if sides[0].dtype == object else np.int64
     sliced = list(zip(*[np.array_split(side, slices, axis=1) for side in sides]))
     known = {bar["query_id"]: (bar["cutoff"], bar["last_id"]) for bar in tile.get("cutoffs", [])}
@@ -178,7 +178,8 @@ def _scan_tile(tile: dict, slices: int, choose: Chooser, k: int) -> Iterator[pa.
     for some in (slice(start, start + step) for start in range(0, len(query_ids), step)):
         partials = np.stack([queries[some] @ shard.T for queries, shard in sliced]).astype(kind)
         is_other = query_ids[some, None] != ids
-        rows, columns = np.nonzero(choose(_Lists(partials, ids, is_other, bars[some]), k) & is_other)
+        marks = choose(_Lists(partials, ids, is_other, bars[some]), k)
+        rows, columns = np.nonzero(marks & is_other)
         scores = partials[:, rows, columns].sum(axis=0).clip(LOWEST, HIGHEST).astype(np.int64)
         found = {"query_id": query_ids[some][rows], "vec_id": ids[columns], "score": scores}
         yield pa.record_batch(found).filter(scores >= bars[some, 0][rows])

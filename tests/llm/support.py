@@ -62,8 +62,8 @@ def by_id(row: tuple) -> tuple:
 
 def plain_secrets(text: str) -> list[tuple[str, int, int]]:
     """The secrets of known form, by start and then by kind."""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2), 6) for m in re.finditer(assignment, text, re.I | re.A)]
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [("assign", *m.span(2), 6) for m in re.finditer(assign, text, re.I | re.A)]
     found += [("access", *m.span(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [("hex", *m.span(), 24) for m in re.finditer("[0-9a-f]+", text)]
     spans = [(kind, start, end) for kind, start, end, least in found if end - start >= least]

@@ -83,7 +83,7 @@ def test_a_whole_run_drops_edited_copies_and_carries_long_and_odd_rows(spark, tm
 
     log = finished_stages(spark, encoded.inputFiles()[0].rsplit("/", 2)[0]).collect()
     good, cut, unique, mixed, _ = (
-        [number for (number,) in tuples(spark.read.parquet(stage.result), "doc_id")] for stage in log
+        [n for (n,) in tuples(spark.read.parquet(stage.result), "doc_id")] for stage in log
     )
     # A text that ends at once surprises the model, so the classifier rejects the two empty ones.
     assert good == [None, *range(81), 900, 900]

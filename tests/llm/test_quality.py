@@ -90,7 +90,8 @@ def test_thresholds_and_verdicts_equal_those_of_a_plain_model(cramped):
     def verdict(text, lang):
         own = [surprise[other] for other, its_lang in unseen if its_lang == lang]
         limit = 1.1 * np.quantile(own or [surprise[other] for other, _ in unseen], 0.8)
-        return pytest.approx(limit, rel=1e-5), "language" if own else "pooled", surprise[text] <= limit
+        origin = "language" if own else "pooled"
+        return pytest.approx(limit, rel=1e-5), origin, surprise[text] <= limit
 
     arguments = documents(cramped, rows), frame(cramped, "doc_id long", trusted), settings
     wanted = [(n, *verdict(text, lang)) for n, text, lang in rows]
