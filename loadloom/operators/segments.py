@@ -20,6 +20,7 @@ from loadloom.schemas import HOURLY_LOAD, SeriesColumns
 
 MAX_STEP = timedelta(minutes=90)
 MIN_USABLE_ROWS = 72
+SEGMENT_SCHEMA = "meter_id string, first_time timestamp, last_time timestamp, segment_rows bigint"
 
 
 class NoUsableSegmentWarning(UserWarning):
@@ -61,6 +62,21 @@ def merge_spans(
     )
 
 
+def segments_in_reach(
+    segments: DataFrame,
+    spans: DataFrame,
+    key: str = HOURLY_LOAD.key,
+    max_step: timedelta = MAX_STEP,
+) -> DataFrame:
+    """Keep the segments that lie among or next to their meter's new spans, which may join them."""
+    reach = spans.groupBy(key).agg(
+        shifted(F.min("first_time"), -max_step).alias("_from"),
+        shifted(F.max("last_time"), max_step).alias("_to"),
+    )
+    near = segments.join(reach, key).where("last_time >= _from AND first_time <= _to")
+    return near.select(*segments.columns)
+
+
 def find_segments(
     readings: DataFrame, series: SeriesColumns = HOURLY_LOAD, max_step: timedelta = MAX_STEP
 ) -> DataFrame:
@@ -113,22 +129,6 @@ def readings_in_segments(
     ).select(*readings.columns, "segment_id", "segment_rows")
 
 
-def with_usable_time(
-    readings: DataFrame, usable: DataFrame, series: SeriesColumns = HOURLY_LOAD
-) -> DataFrame:
-    """Keep the readings in :func:`usable_segments`, and add the ``usable_time`` of each.
-
-    That is the reading's own time or, if later, that of the one that made its segment long enough.
-    """
-    segment = [series.key, "segment_id"]
-    rows = readings_in_segments(readings, usable, series)
-    opening = top_rows(rows, segment, [series.time], MIN_USABLE_ROWS, "_rank")
-    reached = opening.groupBy(*segment).agg(F.max(series.time).alias("_reached"))
-    return lookup_join(rows, reached, segment, "inner").select(
-        *readings.columns, F.greatest(series.time, "_reached").alias("usable_time")
-    )
-
-
 def best_covered_meter(usable: DataFrame, key: str = HOURLY_LOAD.key) -> DataFrame:
     """Pick the meter with the most rows in :func:`usable_segments`, the smallest id on a tie.
 

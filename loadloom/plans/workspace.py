@@ -7,6 +7,7 @@ import uuid
 from urllib.parse import urlsplit
 from weakref import WeakSet
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,6 +37,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaClass]:
+    """Return the Hadoop file system that holds ``path``, and the class of its paths."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path(path).getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it without its lineage."""
     if df not in _materialized:

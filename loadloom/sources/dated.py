@@ -1,46 +1,56 @@
-"""A keyed table that grows with time, kept as one folder of merged rows per date."""
+"""A keyed table that grows with time, kept as a few folders of rows per date."""
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from loadloom.plans.ordered import winning_rows
-from loadloom.plans.skew import shuffle_tasks
+from loadloom.functions.times import DAY, floor_div, micros
+from loadloom.plans.skew import lookup_join, sparse_join
 from loadloom.plans.workspace import materialize
 from loadloom.sources.tables import empty_table
-from loadloom.sources.versioned import AppendTable
+from loadloom.sources.versioned import UpsertTable
 
-_DAY = "epoch_day"
+_FOLDER = "_folder"
 
 
 class DatedTable:
-    """A table with one row per key, where ``date`` follows from the key.
+    """A table in which a write replaces the stored rows of its keys, one of which is ``time``.
 
-    A write merges the dates that it touches into new folders, and counts once a small log names
-    them. Reading is therefore a plain scan. Of the rows written for a key, the greatest in
-    ``precedence`` counts, then the newest. A table has one writer at a time.
+    New rows go to new folders, and count once a small log names them. A stored folder is rewritten
+    only if it loses a row, or to merge it with others of its date and size, and its rows are never
+    shuffled. No key lies in two folders, so reading is a plain scan. With ``precedence`` a key has
+    one row, which only a greater one in those columns replaces. A table has one writer at a time.
     """
 
+    # So many folders of a date, with row counts within this factor, are merged into one.
+    folders_per_size = 8
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
         keys: Sequence[str],
-        date: Column,
+        time: str,
         precedence: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        fields = StructType.fromDDL(schema)
+        self.columns = fields.names
         self.keys = list(keys)
         self.precedence = list(precedence)
-        self._day = F.unix_date(date).alias(_DAY)
-        self._log = AppendTable(spark, f"{path}/log", f"{_DAY} int, version bigint, folder string")
+        is_date = fields[time].dataType == DateType()
+        at = F.unix_date(time).cast("long") * micros(DAY) if is_date else F.unix_micros(time)
+        self._day = floor_div(at, micros(DAY)).alias("day")
+        self._span = F.min(at).alias("first"), F.max(at).alias("last")
+        log_schema = f"{_FOLDER} string, day bigint, first bigint, last bigint, rows bigint"
+        self._log = UpsertTable(spark, f"{path}/log", log_schema, [_FOLDER])
 
     def next_version(self) -> int:
         """The version after the last finished one; 0 for a table never written."""
@@ -48,47 +58,91 @@ class DatedTable:
 
     def read(self, before: int | None = None, dates_of: DataFrame | None = None) -> DataFrame:
         """Return the table as it is or was ``before`` a version, or just the ``dates_of`` rows."""
-        return self._scan(self._folders(before, None if dates_of is None else self._days(dates_of)))
+        log = self._log.read(before)
+        if dates_of is not None:
+            log = log.join(dates_of.select(self._day).distinct(), "day", "left_semi")
+        return self._scan([entry[_FOLDER] for entry in log.collect()]).select(*self.columns)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows``, one per key, as ``version``, unless the table has reached it already."""
+    def upsert(
+        self, rows: DataFrame, version: int, on_replace: Mapping[str, Column] | None = None
+    ) -> None:
+        """Store ``rows`` as ``version``, unless the table has reached it already.
+
+        Those that take the place of a stored row get the values in ``on_replace``.
+        """
         if version < self.next_version():
             return
         rows = materialize(rows.select(*self.columns))
-        days = self._days(rows)
-        stored = self._scan(self._folders(None, days)).withColumn("_is_new", F.lit(False))
-        both = stored.union(rows.withColumn("_is_new", F.lit(True)))
-        # One shuffle serves the merge and the write: each date is dealt out to its files.
-        tasks = shuffle_tasks(rows)
-        file = F.pmod(F.xxhash64(*self.keys), F.lit(tasks // (len(days) + 1) + 1)).alias("_file")
-        dealt = both.select("*", self._day, file).repartition(tasks, _DAY, "_file")
-        merged = winning_rows(dealt, [_DAY, "_file", *self.keys], [*self.precedence, "_is_new"])
-        part = f"{version:010d}-{uuid.uuid4().hex}"
-        merged.select(*self.columns, _DAY).write.partitionBy(_DAY).parquet(f"{self.path}/{part}")
-        entries = self.spark.range(version, version + 1, numPartitions=1).select(
-            F.col("id").alias("version"), F.explode(F.lit(days).cast("array<int>")).alias(_DAY)
-        )
-        folder = F.concat(F.lit(f"{part}/{_DAY}="), F.col(_DAY).cast("string"))
-        self._log.append(entries.withColumn("folder", folder), version)
-
-    def superseded_folders(self) -> list[str]:
-        """List the folders that neither a read nor a repeat of the last write needs any more."""
-        before = self.next_version() - 1
-        written = {row.folder for row in self._log.read(before).collect()}
-        superseded = written - set(self._folders(before, None))
-        return [f"{self.path}/{name}" for name in sorted(superseded)]
-
-    def _days(self, rows: DataFrame) -> list[int]:
-        return [day for (day,) in rows.select(self._day).dropna().distinct().collect()]
-
-    def _folders(self, before: int | None, days: list[int] | None) -> list[str]:
-        """Name the newest folder of each date."""
-        log = self._log.read(before)
-        newest = dict(log.groupBy(_DAY).agg(F.max_by("folder", "version")).collect())
-        return [newest[day] for day in (newest if days is None else days) if day in newest]
+        spans = {span.day: span for span in rows.groupBy(self._day).agg(*self._span).collect()}
+        log = self._log.read()
+        stored = log.where(F.col("day").isin(list(spans))).collect()
+        near = [entry[_FOLDER] for entry in stored if _overlap(entry, spans[entry.day])]
+
+        replaced, outdated = None, set()
+        if near:
+            rows, replaced = self._settle(rows, near, on_replace or {})
+            outdated = {name for (name,) in replaced.select(_FOLDER).distinct().collect()}
+        moves = self._moves(stored, outdated)
+        written = rows.withColumn("piece", self._piece(F.lit(0))).hint("rebalance", "piece")
+        if moves:
+            target = F.map_from_arrays(F.lit(list(moves)), F.lit(list(moves.values())))
+            kept = self._scan(moves).withColumn("piece", self._piece(target[F.col(_FOLDER)]))
+            if outdated:
+                kept = sparse_join(kept, replaced.select(*self.keys), self.keys, "left_anti")
+            written = written.unionByName(kept.drop(_FOLDER))
+        retired = log.where(F.col(_FOLDER).isin(list(moves)))
+        self._log.upsert(self._write(written, version), version, retired)
+
+    def superseded_folders(self) -> DataFrame:
+        """List each ``folder`` that neither a read nor a repeat of the last write still needs."""
+        retired = self._log.retired(before=self.next_version() - 1)
+        return retired.select(F.concat(F.lit(f"{self.path}/"), _FOLDER).alias("folder"))
+
+    def _settle(
+        self, rows: DataFrame, folders: Sequence[str], on_replace: Mapping[str, Column]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Return the rows that are to be stored, and the keys and folders of those they replace."""
+        rank = F.struct(*self.precedence) if self.precedence else F.lit(0)
+        wins = (F.col("_offered") > F.col("_held")) | F.lit(not self.precedence)
+        held = self._scan(folders).select(*self.keys, _FOLDER, rank.alias("_held"))
+        offered = rows.groupBy(*self.keys).agg(F.max(rank).alias("_offered"))
+        clashes = sparse_join(held, offered, self.keys, "inner")
+        clashes = materialize(clashes.select(*self.keys, _FOLDER, wins.alias("_wins")).distinct())
+        winners = lookup_join(rows, clashes, self.keys).where("_wins IS NOT FALSE")
+        for name, value in on_replace.items():
+            winners = winners.withColumn(name, F.when(F.col("_wins"), value).otherwise(F.col(name)))
+        return winners.select(*self.columns), clashes.where("_wins")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _moves(self, stored: Sequence[Row], outdated: Collection[str]) -> dict[str, int]:
+        """Give each folder that is to be rewritten the number, from 1, of the one it goes to."""
+        peers = defaultdict(list)
+        for entry in stored:
+            size = (entry.rows.bit_length() - 1) // (self.folders_per_size.bit_length() - 1)
+            peers[entry.day, size].append(entry[_FOLDER])
+        crowds = [names for names in peers.values() if len(names) >= self.folders_per_size]
+        targets = [[name] for name in outdated] + crowds
+        return {name: number for number, names in enumerate(targets, 1) for name in names}
+
+    def _piece(self, number: Column) -> Column:
+        return F.concat_ws("_", self._day, number)
+
+    def _write(self, rows: DataFrame, version: int) -> DataFrame:
+        """Write a folder for each ``piece``, and return the entries that describe them."""
+        path = f"{self.path}/{version:010d}-{uuid.uuid4().hex}"
+        rows.sortWithinPartitions("piece", *self.keys).write.partitionBy("piece").parquet(path)
+        folders = self._files([path]).groupBy(_FOLDER, self._day)
+        return folders.agg(*self._span, F.count("*").alias("rows"))
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return empty_table(self.spark, self.schema)
-        paths = [f"{self.path}/{name}" for name in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return empty_table(self.spark, f"{self.schema}, {_FOLDER} string")
+        return self._files([f"{self.path}/{name}" for name in folders])
+
+    def _files(self, paths: Sequence[str]) -> DataFrame:
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+        files = self.spark.read.schema(self.schema).parquet(*paths)
+        return files.select(*self.columns, folder.alias(_FOLDER))
+
+
+def _overlap(one: Row, other: Row) -> bool:
+    return one.first <= other.last and other.first <= one.last

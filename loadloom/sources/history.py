@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import without_nans
-from loadloom.functions.times import utc_date
 from loadloom.plans.ordered import winning_rows
 from loadloom.schemas import TABLE_SCHEMAS
 from loadloom.sources.dated import DatedTable
@@ -35,7 +34,8 @@ class HourlyHistory:
             f"{folder}/records",
             f"{_RECORD_SCHEMA}, merge_action string",
             PERIOD,
-            utc_date("start_time"),
+            "start_time",
+            precedence=RECENCY,
         )
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", _RECORD_SCHEMA)
 
@@ -59,23 +59,16 @@ class HourlyHistory:
         """Upsert fetched records: they beat loaded ones, and the most recent fetch wins.
 
         ``merge_action`` tells whether a record was ``inserted`` or ``updated`` an existing one.
-        Only the dates on which fetched records start are read and rewritten.
+        Only the folders that hold an updated record are rewritten, and none is shuffled.
         """
         item = ["response_id", "item_index"]
         timeless = fetched.where(F.col("start_time").isNull())
         unseen = timeless.join(self.quarantine.read(), item, "left_anti")
         self.quarantine.append(unseen, self.quarantine.next_version())
 
-        stored = self.records.read(dates_of=fetched)
-        current = stored.select(*PERIOD, F.struct(*RECENCY).alias("current"))
-        is_new = F.col("current").isNull()
-        changes = (
-            newest_records(fetched)
-            .join(current, PERIOD, "left")
-            .where(is_new | (F.struct(*RECENCY) > F.col("current")))
-            .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
-        )
-        self.records.upsert(changes, self.records.next_version())
+        offered = newest_records(fetched).withColumn("merge_action", F.lit("inserted"))
+        on_replace = {"merge_action": F.lit("updated")}
+        self.records.upsert(offered, self.records.next_version(), on_replace)
 
     def read(self) -> DataFrame:
         """Return the history with each record's ``merge_action``."""

@@ -7,15 +7,16 @@ nothing. Files are never changed, moved or removed. A table has one writer at a
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.plans.ordered import winning_rows
+from loadloom.plans.workspace import file_system
 from loadloom.sources.tables import empty_table
 
 
@@ -48,10 +49,13 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is, or as it was ``before`` a version."""
+        return self._rows(before, F.col("_live"))
+
+    def _rows(self, before: int | None, condition: Column) -> DataFrame:
         parts = list(self._parts(before))
         if not parts:
             return empty_table(self.spark, self.schema)
-        return self._combine(parts).where("_live").select(*self.columns)
+        return self._combine(parts).where(condition).select(*self.columns)
 
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _live boolean, _version bigint")
@@ -79,12 +83,9 @@ class VersionedTable:
 
     def _parts(self, before: int | None = None) -> Iterator[_Part]:
         """Go back through the fewest finished parts that together hold each version once."""
-        context = self.spark.sparkContext
-        hadoop_path = context._jvm.org.apache.hadoop.fs.Path
-        pattern = hadoop_path(f"{self.path}/[0-9]*-*-*-*")
-        files = pattern.getFileSystem(context._jsc.hadoopConfiguration())
+        files, hadoop_path = file_system(self.spark, self.path)
         # Hadoop sorts the listing by name, and thus by last version and then by generation.
-        listing = files.globStatus(pattern) or []
+        listing = files.globStatus(hadoop_path(f"{self.path}/[0-9]*-*-*-*")) or []
         indexes = range(len(listing))
 
         def part_at(index: int) -> _Part:
@@ -115,7 +116,9 @@ class AppendTable(VersionedTable):
 class UpsertTable(VersionedTable):
     """A table with one row per key. Writes store only their changes; reading merges them.
 
-    Of the rows written for a key, the greatest in ``precedence`` counts, then the newest.
+    Of the rows written for a key, the greatest in ``precedence`` counts, then the newest. With
+    ``merges``, which names an aggregate for every other column, they are combined instead. A write
+    then stores just its increments and reads nothing, and no row can be retired.
     """
 
     def __init__(
@@ -125,10 +128,12 @@ class UpsertTable(VersionedTable):
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        merges: Mapping[str, Callable[[str], Column]] | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.precedence = list(precedence)
+        self.merges = merges
 
     def upsert(self, rows: DataFrame, version: int, retired: DataFrame | None = None) -> None:
         """Store ``rows``, one per key, as ``version``, unless the table has reached it already.
@@ -137,7 +142,19 @@ class UpsertTable(VersionedTable):
         """
         self._commit(rows, version, retired)
 
+    def merged(self, increments: DataFrame, *further: Column) -> DataFrame:
+        """Combine increments into one per key, as the table itself does."""
+        merges = [merge(name).alias(name) for name, merge in self.merges.items()]
+        return increments.groupBy(*self.keys).agg(*merges, *further)
+
+    def retired(self, before: int | None = None) -> DataFrame:
+        """Return the rows that have left the table, or had ``before`` a version."""
+        return self._rows(before, ~F.col("_live"))
+
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
         rows = super()._combine(parts)
-        order = [*self.precedence, "_version", "_live"]
-        return rows if len(parts) == 1 else winning_rows(rows, self.keys, order)
+        if len(parts) == 1:
+            return rows
+        if self.merges is None:
+            return winning_rows(rows, self.keys, [*self.precedence, "_version", "_live"])
+        return self.merged(rows, *[F.max(name).alias(name) for name in ("_live", "_version")])

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: running, resuming, and folding a batch into a table.
+"""What all streaming jobs share: their feeds, running and resuming.
 
 Readings count however late they arrive, so no watermark could ever bound a state store. Most
 jobs therefore keep their state in their own tables and read back only what a batch touches.
@@ -7,26 +7,30 @@ repeating it after a stop completes the missing writes and doubles nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadloom.plans.workspace import materialize
 from loadloom.schemas import TABLE_SCHEMAS
-from loadloom.sources.dated import DatedTable
-from loadloom.sources.versioned import UpsertTable
 
 # What a job loads before its first batch is written under this version.
 SEED_VERSION = 0
+FEED_SCHEMAS = {**TABLE_SCHEMAS, "ticks": "tick timestamp"}
+
+
+def real_clock(spark: SparkSession) -> DataFrame:
+    """Stream a ``tick`` for every second, since Spark runs no batch without new rows."""
+    seconds = spark.readStream.format("rate").option("numPartitions", 1).load()
+    return seconds.select(F.col("timestamp").alias("tick"))
 
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, max_files: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in ``folder``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = spark.readStream.schema(FEED_SCHEMAS[table])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -76,17 +80,3 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .start()
         )
-
-
-def accumulate(
-    table: UpsertTable | DatedTable,
-    partials: DataFrame,
-    merges: Mapping[str, Callable[[str], Column]],
-    version: int,
-) -> None:
-    """Fold partial aggregates into the rows of ``table``, merging each column by its function."""
-    partials = materialize(partials.select(*table.columns))
-    stored = table.read(version, partials) if isinstance(table, DatedTable) else table.read(version)
-    earlier = stored.join(partials, table.keys, "left_semi")
-    merged = [merge(name).alias(name) for name, merge in merges.items()]
-    table.upsert(earlier.unionByName(partials).groupBy(*table.keys).agg(*merged), version)

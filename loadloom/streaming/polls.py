@@ -12,10 +12,18 @@ from loadloom.operators.selection import trailing_period
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import POLL_MEASURES, doubles
 from loadloom.sources.versioned import AppendTable, UpsertTable
-from loadloom.streaming.job import SEED_VERSION, StreamJob, accumulate
+from loadloom.streaming.job import SEED_VERSION, StreamJob
 
 _SAMPLE_MEASURES = ("sample_power", "current1", "current2", "current3")
 _LAST_POLL = "struct<polled_at: timestamp, poll_id: bigint, power: double>"
+_TOTAL_MERGES = {
+    "sample_count": F.sum,
+    "last_time": F.max,
+    "power_sum": F.sum,
+    "max_power": F.max,
+    "min_power": F.min,
+    "last_poll": F.max,
+}
 
 
 class LatestReadings(StreamJob):
@@ -98,6 +106,7 @@ class LiveMonitor(StreamJob):
             "meter_id string, sample_count bigint, last_time timestamp, power_sum double, "
             f"max_power double, min_power double, last_poll {_LAST_POLL}",
             ["meter_id"],
+            merges=_TOTAL_MERGES,
         )
 
     def seed(self, hourly: DataFrame, until: datetime) -> None:
@@ -118,15 +127,7 @@ class LiveMonitor(StreamJob):
         partials = _power_totals(accepted, "reading_time", "sample_power").unionByName(
             last_polls, allowMissingColumns=True
         )
-        merges = {
-            "sample_count": F.sum,
-            "last_time": F.max,
-            "power_sum": F.sum,
-            "max_power": F.max,
-            "min_power": F.min,
-            "last_poll": F.max,
-        }
-        accumulate(self.totals, partials, merges, version)
+        self.totals.upsert(self.totals.merged(partials), version)
 
     def result(self) -> DataFrame:
         """Return the statistics; ``current_power`` is the last poll's, accepted or not."""

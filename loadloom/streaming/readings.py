@@ -5,9 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.times import HOUR, floor_time, shifted, utc_date
+from loadloom.functions.times import HOUR, floor_time
 from loadloom.operators.quality import TALLY_MERGES, counts_of_tallies, daily_tallies
-from loadloom.operators.segments import MAX_STEP, merge_spans, slot_spans
+from loadloom.operators.segments import (
+    MAX_STEP,
+    SEGMENT_SCHEMA,
+    merge_spans,
+    segments_in_reach,
+    slot_spans,
+)
 from loadloom.plans.ordered import winning_rows
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import MEASURES, MINUTE_COLUMNS, MINUTE_POWER, TABLE_SCHEMAS, doubles
@@ -20,13 +26,13 @@ from loadloom.sources.payloads import (
     minute_records,
 )
 from loadloom.sources.versioned import AppendTable, UpsertTable
-from loadloom.streaming.job import StreamJob, accumulate
+from loadloom.streaming.job import StreamJob
 
 
 class MinuteIngest(StreamJob):
     """Turns minute payloads into the standard table, the most recent fetch of a reading winning.
 
-    A batch is merged with the dates that it touches, and with no others.
+    New readings are appended; stored ones are rewritten only where a batch replaces one of them.
     """
 
     feed_table = "api_responses"
@@ -38,7 +44,7 @@ class MinuteIngest(StreamJob):
             f"{folder}/readings",
             f"{TABLE_SCHEMAS['minute_readings']}, {RECENCY_SCHEMA}",
             ["meter_id", "timestamp_utc"],
-            utc_date("timestamp_utc"),
+            "timestamp_utc",
             precedence=RECENCY,
         )
         self.failures = AppendTable(spark, f"{folder}/failed_responses", FAILURE_SCHEMA)
@@ -64,19 +70,19 @@ class MinuteIngest(StreamJob):
 
 
 class HourlyRollup(StreamJob):
-    """Keeps each meter's hourly mean power; a batch rewrites only the dates that it touches."""
+    """Keeps each meter's hourly mean power; a batch writes only what it adds to its own hours."""
 
     feed_table = "minute_readings"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = DatedTable(
+        self.hours = UpsertTable(
             spark,
             f"{folder}/hours",
-            "meter_id string, reading_date date, hour_start timestamp, reading_count bigint, "
-            "power_count bigint, power_sum double",
-            ["meter_id", "reading_date", "hour_start"],
-            F.col("reading_date"),
+            "meter_id string, hour_start timestamp, reading_count bigint, power_count bigint, "
+            "power_sum double",
+            ["meter_id", "hour_start"],
+            merges=dict.fromkeys(["reading_count", "power_count", "power_sum"], F.sum),
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -89,9 +95,7 @@ class HourlyRollup(StreamJob):
             F.count(power).alias("power_count"),
             F.sum(power).alias("power_sum"),
         )
-        merges = dict.fromkeys(["reading_count", "power_count", "power_sum"], F.sum)
-        dated = partials.withColumn("reading_date", utc_date("hour_start"))
-        accumulate(self.hours, dated, merges, version)
+        self.hours.upsert(partials, version)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("power_sum", "power_count").alias("mean_power")
@@ -114,7 +118,7 @@ class QualityMonitor(StreamJob):
             f"{folder}/days",
             "meter_id string, reading_date date, hour_bits int",
             ["meter_id", "reading_date"],
-            F.col("reading_date"),
+            "reading_date",
         )
         self.tallies = UpsertTable(
             spark,
@@ -122,6 +126,7 @@ class QualityMonitor(StreamJob):
             "meter_id string, total_records bigint, null_values bigint, negative_values bigint, "
             "filled_hours bigint, first_time timestamp, last_time timestamp",
             ["meter_id"],
+            merges=TALLY_MERGES,
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -136,7 +141,7 @@ class QualityMonitor(StreamJob):
             .drop("known_bits")
         )
         self.days.upsert(days.where(F.col("filled_hours") > 0), version)
-        accumulate(self.tallies, days, TALLY_MERGES, version)
+        self.tallies.upsert(self.tallies.merged(days), version)
 
     def result(self) -> DataFrame:
         return counts_of_tallies(self.tallies.read())
@@ -151,10 +156,7 @@ class SegmentTracker(StreamJob):
         super().__init__(spark, folder)
         self.max_step = max_step
         self.segments = UpsertTable(
-            spark,
-            f"{folder}/segments",
-            "meter_id string, first_time timestamp, last_time timestamp, segment_rows bigint",
-            ["meter_id", "first_time"],
+            spark, f"{folder}/segments", SEGMENT_SCHEMA, ["meter_id", "first_time"]
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -162,16 +164,8 @@ class SegmentTracker(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         spans = materialize(slot_spans(batch, MINUTE_POWER, self.max_step))
-        reach = spans.groupBy("meter_id").agg(
-            shifted(F.min("first_time"), -self.max_step).alias("reach_from"),
-            shifted(F.max("last_time"), self.max_step).alias("reach_to"),
-        )
-        in_reach = materialize(
-            self.segments.read(before=version)
-            .join(reach, "meter_id")
-            .where("last_time >= reach_from AND first_time <= reach_to")
-            .select(*self.segments.columns)
-        )
+        stored = self.segments.read(before=version)
+        in_reach = materialize(segments_in_reach(stored, spans, "meter_id", self.max_step))
         merged = merge_spans(in_reach.unionByName(spans), "meter_id", self.max_step)
         self.segments.upsert(merged, version, retired=in_reach)
 
