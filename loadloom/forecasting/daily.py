@@ -11,11 +11,11 @@ from datetime import timedelta
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.training import feature_vector, side_by_side, training_set
+from loadloom.forecasting.forest import DEEP_FOREST, ForestSettings, with_forest_predictions
+from loadloom.forecasting.training import feature_vector, training_set
 from loadloom.functions.numbers import clamp, time_of_peak
 from loadloom.functions.times import HOUR, QUARTER_HOUR
 from loadloom.operators.coverage import COMPLETE_DAY_ROWS
@@ -34,18 +34,6 @@ _DAY = ["meter_id", "reading_date"]
 _BRANCHES = ("pos1", "pos2", "pos3", "neg1", "neg2", "neg3")
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The size of a forest. MLlib allows a ``depth`` of 30, and holds all nodes in memory."""
-
-    trees: int = 100
-    depth: int = 16
-    min_leaf_rows: int = 1
-
-
-DEEP_FOREST = ForestSettings()
-
-
 class Target(NamedTuple):
     """The column to learn and the column that holds its prediction."""
 
@@ -137,11 +125,13 @@ def fit_and_predict(
     days: DataFrame,
     chronological: bool = False,
     forest: ForestSettings = DEEP_FOREST,
+    fits: str | None = None,
 ) -> DataFrame:
     """Train a random forest per target on four fifths of the days without nulls; predict them all.
 
     ``is_test`` marks the held-out fifth: the first in the order of a seeded hash of meter and
-    date, or with ``chronological`` the latest dates.
+    date, or with ``chronological`` the latest dates. A folder ``fits`` keeps the trees, so that a
+    stopped run can be resumed.
     """
     shuffled = F.xxhash64(*_DAY, F.lit(study.seed))
     order = [F.desc("reading_date") if chronological else shuffled, *_DAY]
@@ -154,36 +144,22 @@ def fit_and_predict(
     if total == 0:
         scored = rows.withColumns({name: F.lit(None).cast("double") for name in predicted})
     else:
-        scored = _with_predictions(study, rows, total - held_out, forest)
+        scored = _with_predictions(study, rows, total - held_out, forest, fits)
     return scored.select(*_DAY, *actual, "is_test", *predicted)
 
 
 def _with_predictions(
-    study: DailyStudy, rows: DataFrame, training_rows: int, settings: ForestSettings
+    study: DailyStudy, rows: DataFrame, training_rows: int, forest: ForestSettings, fits: str | None
 ) -> DataFrame:
-    targets = list(study.targets.values())
-    labels = [target.actual for target in targets]
-    known = rows.where(~F.col("is_test")).select(*_DAY, *study.features, *labels)
-    training = training_set(known, study.features, labels, training_rows)
-
-    def fit(target: Target) -> RandomForestRegressionModel:
-        return RandomForestRegressor(
-            labelCol=target.actual,
-            predictionCol=target.predicted,
-            numTrees=settings.trees,
-            maxDepth=settings.depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="all",
-            seed=study.seed,
-        ).fit(training)
-
-    # A forest averages its labels, so only their rounding could take it out of their range.
-    ranges = known.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in labels]).first()
-    scored = rows.withColumn("features", feature_vector(study.features))
-    for target, forest in side_by_side(rows.sparkSession, fit, targets).items():
-        in_range = clamp(target.predicted, *ranges[target.actual])
-        scored = forest.transform(scored).withColumn(target.predicted, in_range)
-    return scored
+    targets = dict(study.targets.values())
+    known = rows.where(~F.col("is_test")).select(*_DAY, *study.features, *targets)
+    training = training_set(known, study.features, list(targets), training_rows)
+    described = rows.withColumn("features", feature_vector(study.features))
+    scored = with_forest_predictions(described, training, targets, forest, study.seed, fits)
+    # A forest averages its labels, so only rounding could take it out of their range.
+    ranges = known.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in targets]).first()
+    in_range = {name: clamp(name, *ranges[label]) for label, name in targets.items()}
+    return scored.withColumns(in_range)
 
 
 def _with_lags(days: DataFrame, column: str, suffix: str) -> DataFrame:

@@ -1,25 +1,31 @@
-"""Feeding MLlib: repeatable training sets, and independent fits run side by side."""
+"""Feeding MLlib: repeatable training sets, and fits that run side by side and can be resumed."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import Predictor
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.columns import ColumnOrName, as_column
-from loadloom.plans.workspace import materialize
+from loadloom.plans.workspace import file_system, materialize
 
 CONCURRENT_FITS = 8
+# So many pairs of models are fitted at a time.
+WAVE = CONCURRENT_FITS // 2
 # A tree fit is hundreds of short passes, so a core is only used if it gets this many rows.
 SMALL_PARTITION_ROWS = 25_000
 LARGE_PARTITION_ROWS = 2_000_000
 
 Task = TypeVar("Task")
 Result = TypeVar("Result")
+Model = TypeVar("Model")
 
 
 def steady(value: ColumnOrName) -> Column:
@@ -57,3 +63,42 @@ def side_by_side(
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
     return {task: future.result() for task, future in zip(tasks, futures)}
+
+
+def in_waves(
+    rows: DataFrame, number: Column, numbers: Sequence[int]
+) -> Iterator[dict[int, DataFrame]]:
+    """Give the rows of each of the rising ``numbers``, a :data:`WAVE` of numbers at a time.
+
+    Many numbers are sorted out in stages, so that the rows are not all read again for each.
+    """
+    if len(numbers) <= WAVE:
+        yield {chosen: rows.where(number == chosen) for chosen in numbers}
+        return
+    rows, size = materialize(rows), WAVE * math.ceil(len(numbers) / WAVE**2)
+    for some in (numbers[first : first + size] for first in range(0, len(numbers), size)):
+        yield from in_waves(rows.where(number.between(some[0], some[-1])), number, some)
+
+
+def fit_once(
+    estimator: Predictor, training: DataFrame, kind: type[Model], folder: str | None
+) -> Model:
+    """Fit a model and save it in ``folder``, or load it if the same fit has been finished there.
+
+    Two fits are the same if they agree in all parameters and all training rows. Without a folder
+    the model is simply fitted.
+    """
+    if folder is None:
+        return estimator.fit(training)
+    row_hash = F.xxhash64("features", estimator.getLabelCol()).cast("decimal(20, 0)")
+    content = tuple(training.agg(F.count("*"), F.sum(row_hash)).first())
+    parameters = sorted((key.name, value) for key, value in estimator.extractParamMap().items())
+    prefix = f"{folder}/{sha256(repr((parameters, content)).encode()).hexdigest()[:32]}"
+
+    files, hadoop_path = file_system(training.sparkSession, folder)
+    if finished := files.globStatus(hadoop_path(f"{prefix}-*/_FINISHED")):
+        return kind.load(finished[0].getPath().getParent().toString())
+    model, path = estimator.fit(training), f"{prefix}-{uuid.uuid4().hex}"
+    model.save(path)
+    files.createNewFile(hadoop_path(path, "_FINISHED"))
+    return model

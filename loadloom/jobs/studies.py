@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.daily import (
-    DAY_AHEAD,
-    DEEP_FOREST,
-    MULTISCALE,
-    DailyStudy,
-    ForestSettings,
-    fit_and_predict,
-)
+from loadloom.forecasting.daily import DAY_AHEAD, MULTISCALE, DailyStudy, fit_and_predict
 from loadloom.forecasting.evaluation import holdout_errors
+from loadloom.forecasting.forest import DEEP_FOREST, ForestSettings
 from loadloom.functions.times import utc_date
 from loadloom.operators.coverage import day_coverage
 from loadloom.plans.workspace import materialize
@@ -27,10 +21,11 @@ def day_ahead_study(
     *,
     chronological: bool = False,
     forest: ForestSettings = DEEP_FOREST,
+    fits: str | None = None,
 ) -> DataFrame:
     """Learn each day's peak load and peak hour from minute readings with temperature."""
     slots = DAY_AHEAD.slots(minute_input(spark, readings))
-    return run_study(DAY_AHEAD, slots, output, chronological=chronological, forest=forest)
+    return run_study(DAY_AHEAD, slots, output, chronological, forest, fits)
 
 
 def multiscale_study(
@@ -40,27 +35,32 @@ def multiscale_study(
     *,
     chronological: bool = False,
     forest: ForestSettings = DEEP_FOREST,
+    fits: str | None = None,
 ) -> DataFrame:
     """Learn each day's fastest-mode peak and peak time from minute readings with temperature."""
     slots = MULTISCALE.slots(minute_input(spark, readings))
-    return run_study(MULTISCALE, slots, output, chronological=chronological, forest=forest)
+    return run_study(MULTISCALE, slots, output, chronological, forest, fits)
 
 
 def run_study(
     study: DailyStudy,
     slots: DataFrame,
     output: str,
-    *,
     chronological: bool = False,
     forest: ForestSettings = DEEP_FOREST,
+    fits: str | None = None,
 ) -> DataFrame:
-    """Run a study on its slots; write ``day_coverage``, ``predictions`` and held-out ``errors``."""
+    """Run a study on its slots; write ``day_coverage``, ``predictions`` and held-out ``errors``.
+
+    A folder ``fits`` keeps the trees, batch by batch. Name it again to resume a stopped run.
+    """
     slots = materialize(slots)
     days = slots.groupBy("meter_id", utc_date("slot_start")).agg(
         F.sum("reading_count").alias("reading_count")
     )
     write_csv(day_coverage(days), f"{output}/day_coverage")
-    predictions = materialize(fit_and_predict(study, study.describe(slots), chronological, forest))
+    described = study.describe(slots)
+    predictions = materialize(fit_and_predict(study, described, chronological, forest, fits))
     write_csv(predictions, f"{output}/predictions")
     write_csv(holdout_errors(study, predictions), f"{output}/errors")
     return predictions
