@@ -1,15 +1,16 @@
 """The peak forecaster's features: lagged load and temperature, and the peak to learn."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import deviation, steady_mean, time_of_peak
-from loadloom.functions.times import DAY, shifted, slot_of, utc_date, utc_hour
+from loadloom.functions.times import DAY, HOUR, shifted, slot_of, utc_date, utc_hour
 from loadloom.operators.intervals import assign_intervals, peak_amount
-from loadloom.plans.ordered import place_in_series, with_lookback
+from loadloom.plans.ordered import place_in_series, winning_rows, with_lookback
 from loadloom.plans.skew import lookup_join, skew_join
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_LOAD, SeriesColumns
@@ -17,6 +18,8 @@ from loadloom.schemas import HOURLY_LOAD, SeriesColumns
 ROWS_PER_DAY = 24
 # Blocks this long borrow under 5% of their rows for the weekly lag.
 _BLOCK = 180 * DAY
+# The first tail exceeds the longest lag by this much, and each further one is so many times longer.
+_TAIL_MARGIN, _WIDENING = 3 * DAY, 4
 
 
 class Lag(NamedTuple):
@@ -47,33 +50,67 @@ def interval_features(
     threshold, and ``peak_hour``, the hour of the greatest load in its meter's date and interval.
     ``place`` orders a meter's rows. ``scope`` is the column by which ``intervals`` is keyed.
     """
-    _, time, load = HOURLY_LOAD.names
-    extra = sorted({scope, *[lag.column for lag in lags.values()]} - set(HOURLY_LOAD.names))
-    points = HOURLY_LOAD.points(history, *extra)
-    rows = materialize(
-        assign_intervals(points, intervals, SeriesColumns(scope, time, load)).select(
-            *points.columns,
-            "interval_index",
-            utc_date(time).alias("_date"),
-            peak_amount().alias("peak_amount"),
-        )
-    )
+    rows = _in_intervals(_points(history, lags, scope), intervals, scope)
+    return _labelled(with_lags(rows, lags), rows, lags)
+
+
+def features_of_lagged(
+    lagged: DataFrame, intervals: DataFrame, lags: Mapping[str, Lag]
+) -> DataFrame:
+    """Give the :func:`interval_features` of rows that come :func:`with_lags` already."""
+    rows = _in_intervals(lagged, intervals, "meter_id")
+    return _labelled(rows, rows, lags)
+
+
+def latest_features(
+    history: DataFrame,
+    intervals: DataFrame,
+    wanted: DataFrame,
+    lags: Mapping[str, Lag],
+    scope: str = "meter_id",
+) -> DataFrame:
+    """Find the last of the :func:`interval_features` of each ``wanted`` meter and interval.
+
+    Only the end of each meter's history is taken, a little more than the longest lag needs. A row
+    there has either its true lags or lacks one, so the last complete row is the one sought. The
+    stretch is widened, again and again, just for the meters that still lack such a row.
+    """
+    group, time = ["meter_id", "interval_index"], F.col(HOURLY_LOAD.time)
+    points = _points(history, lags, scope)
+    ends = points.groupBy("meter_id").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    lacking = materialize(wanted.select(*group).join(ends, "meter_id"))
+    span, found = max(lag.rows for lag in lags.values()) * HOUR + _TAIL_MARGIN, []
+    while not found or not lacking.isEmpty():
+        start = shifted("_last", -span)
+        starts = materialize(lacking.select("meter_id", start.alias("_from")).distinct())
+        # A plain bound as well, by which a scan can skip files.
+        earliest = starts.agg(F.unix_micros(F.min("_from"))).first()[0]
+        recent = points.where(time >= F.timestamp_micros(F.lit(earliest).cast("long")))
+        tail = lookup_join(recent, starts, ["meter_id"], "left_semi", time >= F.col("_from"))
+        complete = with_lags(_in_intervals(tail, intervals, scope), lags).dropna(subset=list(lags))
+        latest = winning_rows(complete, group, ["place"]).drop("_date", "peak_amount")
+        found.append(materialize(latest.join(lacking, group, "left_semi")))
+        has_more = lacking.where(F.col("_first") < start)
+        lacking, span = materialize(has_more.join(found[-1], group, "left_anti")), span * _WIDENING
+    return reduce(DataFrame.union, found)
+
+
+def with_lags(rows: DataFrame, lags: Mapping[str, Lag]) -> DataFrame:
+    """Add the lags and the ``place`` of each row, in the order of time and then load."""
 
     def looked_back(window: WindowSpec) -> dict[str, Column]:
         values = {name: F.lag(lag.column, lag.rows).over(window) for name, lag in lags.items()}
         return {**values, "place": place_in_series(window)}
 
-    lagged = with_lookback(
+    key, time, load = HOURLY_LOAD.names
+    return with_lookback(
         rows,
-        "meter_id",
+        key,
         [time, load],
         period=slot_of(time, _BLOCK),
         rows=max(lag.rows for lag in lags.values()),
         columns=looked_back,
     )
-    occasion = ["meter_id", "_date", "interval_index"]
-    peaks = rows.groupBy(*occasion).agg(utc_hour(time_of_peak(load, time)).alias("peak_hour"))
-    return skew_join(lagged, peaks, occasion).dropna(subset=list(lags)).drop("_date")
 
 
 def time_based_lags(readings: DataFrame, days: Sequence[int] = (1, 2, 3, 7)) -> DataFrame:
@@ -106,3 +143,23 @@ def with_scaled(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return lookup_join(rows, group_scales(rows, keys, columns), keys).select(
         *rows.columns, *[standardized(name).alias(f"{name}_scaled") for name in columns]
     )
+
+
+def _points(history: DataFrame, lags: Mapping[str, Lag], scope: str) -> DataFrame:
+    extra = sorted({scope, *[lag.column for lag in lags.values()]} - set(HOURLY_LOAD.names))
+    return HOURLY_LOAD.points(history, *extra)
+
+
+def _in_intervals(rows: DataFrame, intervals: DataFrame, scope: str) -> DataFrame:
+    _, time, load = HOURLY_LOAD.names
+    assigned = assign_intervals(rows, intervals, SeriesColumns(scope, time, load))
+    added = "interval_index", utc_date(time).alias("_date"), peak_amount().alias("peak_amount")
+    return materialize(assigned.select(*rows.columns, *added))
+
+
+def _labelled(lagged: DataFrame, rows: DataFrame, lags: Mapping[str, Lag]) -> DataFrame:
+    """Keep the complete rows of ``lagged``, with the peak hour that all ``rows`` give."""
+    _, time, load = HOURLY_LOAD.names
+    occasion = ["meter_id", "_date", "interval_index"]
+    peaks = rows.groupBy(*occasion).agg(utc_hour(time_of_peak(load, time)).alias("peak_hour"))
+    return skew_join(lagged, peaks, occasion).dropna(subset=list(lags)).drop("_date")

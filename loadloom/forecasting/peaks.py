@@ -7,10 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.features import interval_features
+from loadloom.forecasting.features import interval_features, latest_features
 from loadloom.forecasting.peak_model import STANDARD, TARGETS, ForecastSettings, PeakModel
 from loadloom.forecasting.rules import INTERVAL_COLUMNS, WARNING_COLUMNS, with_warnings
 from loadloom.forecasting.statistical import latest_times
+from loadloom.functions.times import utc_hour
 from loadloom.operators.intervals import intervals_with_thresholds
 from loadloom.operators.selection import append_readings
 from loadloom.plans.ordered import winning_rows
@@ -57,8 +58,11 @@ class PeakForecaster:
             raise NotFittedError("call fit() or load() before predicting")
         return self._model
 
-    def fit(self, history: DataFrame) -> "PeakForecaster":
-        """Find the intervals and thresholds of ``history``, and train the models on it."""
+    def fit(self, history: DataFrame, fits: str | None = None) -> "PeakForecaster":
+        """Find the intervals and thresholds of ``history``, and train the models on it.
+
+        A folder ``fits`` makes the training resumable; see :meth:`PeakModel.train`.
+        """
         settings = self.settings
         if "air_temperature" not in history.columns:
             settings = replace(settings, use_temperature=False)
@@ -66,7 +70,7 @@ class PeakForecaster:
         series = replace(HOURLY_LOAD, key=settings.scope)
         intervals = intervals_with_thresholds(_scoped(history, settings), series, settings.day_end)
         features = materialize(_features(history, intervals, settings))
-        self._model = PeakModel.train(features, intervals, settings)
+        self._model = PeakModel.train(features, intervals, settings, fits)
         self._training = _Training(history, features)
         return self
 
@@ -82,11 +86,13 @@ class PeakForecaster:
         ``lookback`` is the recent history, by default the one that was fitted on. With ``current``
         rows, only their meters are forecast, as of the latest of them; each replaces the lookback
         rows of its meter and time. ``is_warning`` marks the peaks that leave enough time to react.
-        ``show_lags`` adds the ``feature_time`` and the lags that a prediction rests on.
+        ``show_lags`` adds the ``feature_time`` and the lags that a prediction rests on. Of a long
+        lookback only the end is worked through; see :func:`latest_features`.
         """
         settings, intervals = self.model.settings, self.model.intervals
         if lookback is None and current is None:
-            newest, features = self._fitted_on()
+            history, features = self._fitted_on()
+            moments, latest = latest_times(history), _last_rows(features)
         else:
             history = self._fitted_on().history if lookback is None else _points(lookback, settings)
             newest = history
@@ -95,10 +101,14 @@ class PeakForecaster:
                 meters = newest.select("meter_id").distinct()
                 history = lookup_join(history, meters, ["meter_id"], "left_semi")
                 history = append_readings(history, newest)
-            features = self.features(history)
-        scored = lookup_join(self._score_latest(features), intervals, settings.group)
+            moments = materialize(latest_times(newest))
+            is_coming = F.col("end_hour") > utc_hour("as_of")
+            coming = self.with_modelled_intervals(moments).where(is_coming)
+            scoped = _scoped(history, settings)
+            latest = latest_features(scoped, intervals, coming, settings.lags, settings.scope)
+        scored = lookup_join(self.model.score(latest), intervals, settings.group)
         lags = [F.col("start_time").alias("feature_time"), *settings.lags] if show_lags else []
-        return with_warnings(scored.join(latest_times(newest), "meter_id")).select(
+        return with_warnings(scored.join(moments, "meter_id")).select(
             *INTERVAL_COLUMNS, "as_of", "base_threshold", *lags, *WARNING_COLUMNS
         )
 
@@ -118,7 +128,7 @@ class PeakForecaster:
 
     def latest_predictions(self) -> DataFrame:
         """Score each meter's last feature row of every modelled interval, passed or not."""
-        scored = self._score_latest(self._fitted_on().features)
+        scored = self.model.score(_last_rows(self._fitted_on().features))
         return scored.select("meter_id", "interval_index", *TARGETS.values())
 
     def _fitted_on(self) -> _Training:
@@ -126,9 +136,9 @@ class PeakForecaster:
             raise NotFittedError("only fit() leaves a history; a loaded model needs a lookback")
         return self._training
 
-    def _score_latest(self, features: DataFrame) -> DataFrame:
-        latest = winning_rows(features, ["meter_id", "interval_index"], ["place"])
-        return self.model.score(materialize(latest))
+
+def _last_rows(features: DataFrame) -> DataFrame:
+    return materialize(winning_rows(features, ["meter_id", "interval_index"], ["place"]))
 
 
 def _points(history: DataFrame, settings: ForecastSettings) -> DataFrame:

@@ -1,11 +1,15 @@
 """The moment, the periods and the selections that the standard queries report on."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 NOW = datetime(2025, 4, 9, 10, 20, tzinfo=timezone.utc)
 # The stored readings end here, and the minute collection and the live polls take over.
 STORED_UNTIL = datetime(2025, 4, 9, 8, 0, tzinfo=timezone.utc)
 
+# How often the replayed forecast service refits its trees, in the time of its records.
+REFIT_PERIOD = timedelta(days=1)
+COHORTS = 4
+
 SAMPLE_STATION = "WX4100"
 SAMPLE_DAY = date(2025, 3, 28)
 HELD_OUT_FROM = date(2025, 4, 2)

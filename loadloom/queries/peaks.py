@@ -10,7 +10,7 @@ from loadloom.jobs import forecasts
 from loadloom.operators import intervals, profiles
 from loadloom.operators.weather import with_latest_temperature
 from loadloom.plans.workspace import fresh_folder, materialize
-from loadloom.queries.parameters import HELD_OUT_FROM
+from loadloom.queries.parameters import COHORTS, HELD_OUT_FROM
 from loadloom.queries.readings import asof_temperature
 from loadloom.schemas import HOURLY_LOAD
 from loadloom.sources.history import newest_records
@@ -72,6 +72,12 @@ def peak_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return PeakForecaster().fit(asof_temperature(spark, folder)).predict()
 
 
+def cohort_peak_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the peak forecast from cohorts of meters, whose models are saved as each is finished."""
+    forecaster = PeakForecaster(ForecastSettings(cohorts=COHORTS))
+    return forecaster.fit(asof_temperature(spark, folder), fresh_folder(spark, "fits")).predict()
+
+
 def saved_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Save a model, load it, and predict from freshly fetched records and the stored history."""
     output = fresh_folder(spark, "saved-model")

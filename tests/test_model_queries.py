@@ -21,6 +21,7 @@ MODEL_QUERIES = (
     "collect_to_forecast",
     "train_interval_models",
     "peak_forecast",
+    "cohort_peak_forecast",
     "saved_model_forecast",
     "peak_warning_backtest",
     "stream_forecast_refresh",
@@ -89,7 +90,12 @@ def test_interval_models_fit_better_than_each_groups_mean(outputs, defined):
 
 
 @pytest.mark.parametrize(
-    ("name", "history"), [("peak_forecast", None), ("collect_to_forecast", "upsert_hourly_history")]
+    ("name", "history"),
+    [
+        ("peak_forecast", None),
+        ("cohort_peak_forecast", None),
+        ("collect_to_forecast", "upsert_hourly_history"),
+    ],
 )
 def test_peak_forecasts_cover_the_modelled_intervals_to_come(outputs, defined, name, history):
     modelled = training_rows(defined("interval_features", history), 10)[GROUP].drop_duplicates()

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from loadloom import HOURLY_LOAD
@@ -13,6 +14,7 @@ from loadloom.forecasting.peak_model import ForecastSettings, PeakModel
 from loadloom.forecasting.peaks import NotFittedError, PeakForecaster
 from loadloom.functions.times import HOUR
 from loadloom.operators.intervals import intervals_with_thresholds
+from loadloom.plans.ordered import winning_rows
 from loadloom.plans.workspace import materialize
 from tests.support import as_pandas, assert_same_rows, frame, series_frame, spaced, tuples, utc
 
@@ -133,6 +135,62 @@ def test_a_pooled_fit_without_temperature_has_a_pair_of_models_per_interval(hist
     assert rows.predicted_hour.between(rows.start_hour - 1, rows.end_hour).all()
 
 
+def test_cohorts_keep_all_rows_and_a_stopped_run_fits_only_the_rest(history, tmp_path, monkeypatch):
+    copies = history.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    meter, load = F.concat("meter_id", "copy"), F.col("energy_import") + F.hash("*") % 5
+    fleet = materialize(copies.withColumns({"meter_id": meter, "energy_import": load}))
+    settings, fitted, fit = replace(QUICK, trees=3, cohorts=6), [], GBTRegressor.fit
+
+    def run(allowed):
+        def counting(estimator, rows):
+            if len(fitted) >= allowed:
+                raise RuntimeError("the process died")
+            fitted.append(rows.count())
+            return fit(estimator, rows)
+
+        monkeypatch.setattr(GBTRegressor, "fit", counting)
+        return PeakForecaster(settings).fit(fleet, str(tmp_path))
+
+    with pytest.raises(RuntimeError, match="died"):
+        run(allowed=8)
+    forecaster = run(allowed=12)
+
+    rows = as_pandas(forecaster.training_fit())
+    assert len(fitted) == len(forecaster.model.regressors) == 12 and sum(fitted) == 2 * len(rows)
+    assert len(rows) == forecaster.features(fleet).count()
+    assert {model.getNumTrees for model in forecaster.model.regressors.values()} == {3}
+    mean = rows.groupby(settings.group).peak_amount.transform("mean")
+    error = sum((rows.peak_amount - rows.predicted_amount) ** 2)
+    assert error < sum((rows.peak_amount - mean) ** 2)
+
+
+def test_the_tail_widens_only_for_meters_that_lack_a_feature_row(spark, monkeypatch):
+    hours, lags = 200 * 24, features.row_lags()
+    silent_from = {"whole": hours, "cold sensor": hours - 20 * 24, "no sensor": 0}
+    rows = [
+        (meter, at, index * 7 % 23 + at.hour % 9, index % 5 if index < silent_from[meter] else None)
+        for meter in silent_from
+        for at, index in spaced(range(hours if meter != "no sensor" else 400), HOUR)
+    ]
+    history = frame(spark, HISTORY, rows)
+    intervals, group = intervals_with_thresholds(history), ["meter_id", "interval_index"]
+    wanted = winning_rows(features.interval_features(history, intervals, lags), group, ["place"])
+    tails, with_lags = [], features.with_lags
+
+    def noting(tail, lags):
+        tails.append(dict(tail.groupBy("meter_id").count().collect()))
+        return with_lags(tail, lags)
+
+    monkeypatch.setattr(features, "with_lags", noting)
+    found = features.latest_features(history, intervals, intervals, lags).drop("place")
+
+    assert_same_rows(found, wanted.select(*found.columns))
+    assert tails == [
+        {"whole": 10 * 23, "cold sensor": 10 * 23, "no sensor": 10 * 23 + 1},
+        {"cold sensor": 40 * 23, "no sensor": 400 - 16},
+    ]
+
+
 def test_row_lags_skip_the_hour_that_lies_in_no_interval(spark):
     rising = series_frame(spark, HOURLY_LOAD, spaced(range(72), HOUR))
     lags = features.row_lags(days=1, week=False, temperature=False)
