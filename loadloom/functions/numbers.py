@@ -58,8 +58,12 @@ def coefficient_of_variation(std: ColumnOrName, mean: ColumnOrName) -> Column:
     return F.when(F.abs(mean) > std * CANCELLATION_NOISE, F.try_divide(std, mean))
 
 
+def peak_entry(value: ColumnOrName, time: ColumnOrName) -> Column:
+    """A pair that is least for the greatest value at its earliest ``time``; null without value."""
+    value, time = as_column(value), as_column(time)
+    return F.when(value.isNotNull(), F.struct((-value).alias("depth"), time.alias("time")))
+
+
 def time_of_peak(value: ColumnOrName, time: ColumnOrName) -> Column:
     """Aggregate: the earliest time at which the greatest value occurs; null without values."""
-    value = as_column(value)
-    candidate = F.struct((-value).alias("depth"), as_column(time).alias("time"))
-    return F.min(F.when(value.isNotNull(), candidate))["time"]
+    return F.min(peak_entry(value, time))["time"]

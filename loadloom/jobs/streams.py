@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings
 from loadloom.forecasting.statistical import fallback_forecast
 from loadloom.operators.intervals import intervals_with_thresholds
 from loadloom.sources.tables import read_table, table_path
@@ -13,7 +13,7 @@ from loadloom.streaming.forecasts import ForecastRefresh, PeakAlerts
 from loadloom.streaming.job import StreamJob, read_feed
 from loadloom.streaming.polls import LatestReadings, LiveMonitor, MonotonicSeries
 from loadloom.streaming.readings import HourlyRollup, MinuteIngest, QualityMonitor, SegmentTracker
-from loadloom.streaming.service import RealTimeForecastService
+from loadloom.streaming.service import ForecastService, RealTimeForecastService
 
 
 def run_stream(
@@ -25,22 +25,32 @@ def run_stream(
     tables: str | None = None,
     interval_minutes: float | None = None,
     once: bool = False,
+    refit_minutes: int = 15,
+    settings: ForecastSettings = SHORT_HISTORY,
 ) -> DataFrame:
     """Run a streaming job until it is stopped, or ``once`` over what has landed so far.
 
     ``folder`` holds its checkpoint and its tables. These jobs need only their feed:
     latest-readings, monotonic-series, minute-ingest, hourly-rollup, quality-monitor, segments.
     These also need the folder of stored ``tables``: live-monitor, peak-alerts, forecast-refresh,
-    forecast-service.
+    forecast-service, and forecast-replay, which is that service by the clock of its records. The
+    last three take the model settings, and the last two refit their trees every ``refit_minutes``.
     """
+    names = [*_FEED_ONLY, *_WITH_TABLES, *_FORECASTING]
+    if name not in names:
+        raise ValueError(f"unknown job {name!r}; choose from {names}")
     if name in _FEED_ONLY:
         job = _FEED_ONLY[name](spark, folder)
-    elif name not in _WITH_TABLES:
-        raise ValueError(f"unknown job {name!r}; choose from {[*_FEED_ONLY, *_WITH_TABLES]}")
     elif tables is None:
         raise ValueError(f"{name} needs the folder of stored tables")
-    else:
+    elif name in _WITH_TABLES:
         job = _WITH_TABLES[name](spark, folder, tables)
+    else:
+        kind, period = _FORECASTING[name], timedelta(minutes=refit_minutes)
+        schedule = {"refit_period": period} if issubclass(kind, ForecastService) else {}
+        stations = table_path(tables, "meters"), table_path(tables, "weather_readings")
+        job = kind(spark, folder, *stations, settings, **schedule)
+        job.seed(read_table(spark, tables, "hourly_readings"))
 
     feed = read_feed(spark, landing, job.feed_table)
     if once:
@@ -62,14 +72,6 @@ def _peak_alerts(spark: SparkSession, folder: str, tables: str) -> StreamJob:
     return PeakAlerts(spark, folder, fallback_forecast(history, intervals_with_thresholds(history)))
 
 
-def _forecasting(
-    kind: type[ForecastRefresh], spark: SparkSession, folder: str, tables: str
-) -> StreamJob:
-    job = kind(spark, folder, table_path(tables, "meters"), table_path(tables, "weather_readings"))
-    job.seed(read_table(spark, tables, "hourly_readings"))
-    return job
-
-
 _FEED_ONLY: dict[str, Callable[[SparkSession, str], StreamJob]] = {
     "latest-readings": LatestReadings,
     "monotonic-series": MonotonicSeries,
@@ -81,6 +83,9 @@ _FEED_ONLY: dict[str, Callable[[SparkSession, str], StreamJob]] = {
 _WITH_TABLES: dict[str, Callable[[SparkSession, str, str], StreamJob]] = {
     "live-monitor": _live_monitor,
     "peak-alerts": _peak_alerts,
-    "forecast-refresh": partial(_forecasting, ForecastRefresh),
-    "forecast-service": partial(_forecasting, RealTimeForecastService),
+}
+_FORECASTING: dict[str, type[ForecastRefresh | ForecastService]] = {
+    "forecast-refresh": ForecastRefresh,
+    "forecast-service": RealTimeForecastService,
+    "forecast-replay": ForecastService,
 }

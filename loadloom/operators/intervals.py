@@ -1,5 +1,7 @@
 """The parts of a meter's day, and the line between its base load and its peaks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,23 +31,26 @@ def valley_intervals(
         .groupBy(series.key)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("mean_at"))
     )
-    mean_at, index = F.col("mean_at"), F.col("interval_index")
+    bounds = interval_bounds(lambda hour: F.col("mean_at")[hour], day_end)
+    return curves.select(series.key, F.posexplode(bounds).alias("interval_index", "bounds")).select(
+        series.key,
+        "interval_index",
+        F.format_string("Interval %d", F.col("interval_index") + 1).alias("interval_label"),
+        "bounds.*",
+    )
+
+
+def interval_bounds(mean_at: Callable[[Column], Column], day_end: int = DAY_END) -> Column:
+    """List each interval's ``start_hour`` and ``end_hour``, given the mean load at any hour."""
 
     def is_valley(hour: Column) -> Column:
-        return (mean_at[hour] < mean_at[hour - 1]) & (mean_at[hour] < mean_at[hour + 1])
-
-    starts = F.posexplode(F.array_prepend("valleys", 0)).alias("interval_index", "start_hour")
-    return (
-        curves.withColumn("valleys", F.filter(F.sequence(F.lit(1), F.lit(22)), is_valley))
-        .select(series.key, "valleys", starts)
-        .select(
-            series.key,
-            index,
-            F.format_string("Interval %d", index + 1).alias("interval_label"),
-            "start_hour",
-            F.coalesce(F.get("valleys", index), F.lit(day_end)).alias("end_hour"),
-        )
-    )
+        return (mean_at(hour) < mean_at(hour - 1)) & (mean_at(hour) < mean_at(hour + 1))
+
+    def interval(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start_hour"), end.alias("end_hour"))
+
+    valleys = F.filter(F.sequence(F.lit(1), F.lit(22)), is_valley)
+    return F.zip_with(F.array_prepend(valleys, 0), F.array_append(valleys, day_end), interval)
 
 
 def base_thresholds(readings: DataFrame, series: SeriesColumns = HOURLY_LOAD) -> DataFrame:

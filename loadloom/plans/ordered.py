@@ -10,6 +10,8 @@ from loadloom.plans.skew import PIECE, by_group_size, in_even_pieces, in_pieces,
 
 _PERIOD = "_period"
 _BORROWED = "_borrowed"
+# The type of :func:`place_in_series`, for periods that are 64-bit numbers.
+PLACE_TYPE = f"struct<{_PERIOD}: bigint, {PIECE}: int, row: int>"
 
 
 def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:

@@ -10,6 +10,8 @@ from loadloom.plans.skew import by_group_size, lookup_join
 from loadloom.plans.workspace import materialize
 
 COPIES = "copies"
+# A running median descends a tree in which a node has 2 ** this many children.
+_CHILD_BITS = 5
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -62,6 +64,50 @@ def with_quantile(
     return by_group_size(df, keys, ordinary=in_window, crowded=joined)
 
 
+def running_median(
+    counts: DataFrame, keys: Sequence[str], step: str, value: str, name: str
+) -> DataFrame:
+    """Give, at each ``step`` of a group, the exact median of all its values up to that step.
+
+    ``counts`` is as from :func:`value_counts` by ``keys`` and ``step``. The values of a group,
+    sorted, are the leaves of a tree. Every step walks down to its two middle values, guided at each
+    node by how many had arrived below each child by then. A window holds a few rows per step, so a
+    group may have any number of values, and the work grows only with their logarithm per value.
+    """
+    leaves = materialize(with_total_before(counts, keys, [value, step], F.lit(1), "_node"))
+    last_leaf = leaves.agg(F.max("_node")).first()[0] or 0
+    sizes = leaves.groupBy(*keys, step).agg(F.sum(COPIES).alias("_added"))
+    size = F.sum("_added").over(Window.partitionBy(*keys).orderBy(step)).alias("_size")
+    middle = F.explode(F.expr("array((_size - 1) div 2, _size div 2)")).alias("_rank")
+    walks = sizes.select(*keys, step, size).select(*keys, step, F.lit(0).alias("_node"), middle)
+    for shift in reversed(range(0, last_leaf.bit_length(), _CHILD_BITS)):
+        children = leaves.withColumn("_node", F.shiftright("_node", shift))
+        walks = _one_level_down(walks, children, keys, step)
+    found = walks.join(leaves.select(*keys, "_node", value), [*keys, "_node"])
+    return found.groupBy(*keys, step).agg(F.sum(F.col(value) / 2).alias(name))
+
+
+def _one_level_down(
+    walks: DataFrame, children: DataFrame, keys: Sequence[str], step: str
+) -> DataFrame:
+    """Move each walk to the child that holds its ``_rank``, and make that relative to the child."""
+    fan, node = 1 << _CHILD_BITS, F.col("_node")
+    names = {child: f"_before{child}" for child in range(1, fan)}
+    added = children.groupBy(*keys, step, F.shiftright(node, _CHILD_BITS).alias("_parent")).agg(
+        *[F.expr(f"sum(if(_node % {fan} < {n}, {COPIES}, 0)) AS {names[n]}") for n in names]
+    )
+    both = added.withColumnRenamed("_parent", "_node").unionByName(walks, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, node).orderBy(step)
+    passed = F.filter("_before", lambda arrived: arrived <= F.col("_rank"))
+    rank = (F.col("_rank") - F.zeroifnull(F.array_max("_passed"))).alias("_rank")
+    return (
+        both.withColumn("_before", F.array(*[F.sum(name).over(so_far) for name in names.values()]))
+        .where(F.col("_rank").isNotNull())
+        .withColumn("_passed", passed)
+        .select(*keys, step, (node * fan + F.size("_passed")).alias("_node"), rank)
+    )
+
+
 def _interpolated(value: str, level: float) -> Column:
     position = (F.col("_size") - 1) * level
     lower = F.max(F.when(F.col("_below") <= F.floor(position), F.col(value)))

@@ -3,28 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings
-from loadloom.forecasting.robust import RobustForecast, robust_forecast, usable_history
-from loadloom.forecasting.rules import PREDICTED_COLUMNS, due_alerts
+from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings, PeakModel
+from loadloom.forecasting.rules import INTERVAL_COLUMNS, PREDICTED_COLUMNS, due_alerts
+from loadloom.forecasting.running import with_model
+from loadloom.forecasting.statistical import still_to_come
 from loadloom.functions.times import QUARTER_HOUR, floor_time, utc_date
-from loadloom.operators.weather import with_latest_temperature
+from loadloom.plans.ordered import winning_rows
 from loadloom.plans.workspace import materialize
-from loadloom.schemas import TABLE_SCHEMAS, doubles
-from loadloom.sources.tables import Input, parquet_input
+from loadloom.schemas import HOURLY_LOAD, TABLE_SCHEMAS, doubles
+from loadloom.sources.tables import Input
 from loadloom.sources.versioned import AppendTable, UpsertTable
+from loadloom.streaming.forecast_state import ForecastState
 from loadloom.streaming.job import SEED_VERSION, StreamJob
 
+ALERT_SCHEMA = (
+    "meter_id string, interval_index int, check_time timestamp, peak_time timestamp, "
+    "minutes_ahead int, predicted_amount double"
+)
+
+_INTERVAL = ["meter_id", "interval_index"]
+
+
+def forecast_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table of each meter's current robust forecasts."""
+    schema = (
+        "meter_id string, interval_index int, start_hour int, end_hour int, as_of timestamp, "
+        f"base_threshold double, {doubles(PREDICTED_COLUMNS)}, reliability string"
+    )
+    return UpsertTable(spark, path, schema, _INTERVAL)
+
 
 class AlertLog:
     """A table that holds each alert once, however often it is raised."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(
-            spark,
-            path,
-            "meter_id string, interval_index int, check_time timestamp, peak_time timestamp, "
-            "minutes_ahead int, predicted_amount double, reading_date date",
-        )
+    def __init__(self, spark: SparkSession, path: str, schema: str = ALERT_SCHEMA):
+        self.table = AppendTable(spark, path, f"{schema}, reading_date date")
 
     def add(self, alerts: DataFrame, version: int) -> None:
         """Append those of ``alerts`` that are not in the log yet."""
@@ -62,9 +75,10 @@ class PeakAlerts(StreamJob):
 class ForecastRefresh(StreamJob):
     """Adds arriving hourly records to the history, and refits and replaces their meters' forecasts.
 
-    The model learns from the whole fleet, whichever meters happen to be in the batch.
-    A refresh is a single write, so a failed one leaves the previous forecasts in place.
-    ``meters`` and ``weather`` given as paths are read anew for every refresh.
+    The forecasts are those of the robust forecast on the whole history, but all except the trees is
+    brought up to date from the batch alone; see :class:`ForecastState`. The trees learn from all
+    meters of their cohort, and are refitted only if its training rows have changed. A refresh is a
+    single write, so a failed one leaves the previous forecasts in place.
     """
 
     feed_table = "hourly_readings"
@@ -79,17 +93,9 @@ class ForecastRefresh(StreamJob):
         settings: ForecastSettings = SHORT_HISTORY,
     ):
         super().__init__(spark, folder)
-        self.meters = meters
-        self.weather = weather
-        self.settings = settings
         self.history = AppendTable(spark, f"{folder}/history", TABLE_SCHEMAS[self.feed_table])
-        self.forecasts = UpsertTable(
-            spark,
-            f"{folder}/forecasts",
-            "meter_id string, interval_index int, start_hour int, end_hour int, as_of timestamp, "
-            f"base_threshold double, {doubles(PREDICTED_COLUMNS)}, reliability string",
-            ["meter_id", "interval_index"],
-        )
+        self.state = ForecastState(spark, f"{folder}/state", meters, weather, settings)
+        self.forecasts = forecast_table(spark, f"{folder}/forecasts")
 
     def seed(self, hourly: DataFrame) -> None:
         """Start the history from stored records; does nothing once started.
@@ -97,6 +103,8 @@ class ForecastRefresh(StreamJob):
         A meter gets its first forecast when its next record arrives.
         """
         self.history.append(hourly, SEED_VERSION)
+        if self.state.next_version() == SEED_VERSION:
+            self._take_in(self.history.read(before=SEED_VERSION + 1), SEED_VERSION)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if batch.isEmpty():
@@ -104,18 +112,25 @@ class ForecastRefresh(StreamJob):
         self.history.append(batch, version)
         affected = materialize(batch.select("meter_id").distinct())
         outdated = self.forecasts.read(before=version).join(affected, "meter_id", "left_semi")
-        renewed = self._forecast(usable_history(self.history.read()).readings).forecasts
+        renewed = self._forecast(materialize(self._take_in(batch, version)), version)
         self.forecasts.upsert(renewed.join(affected, "meter_id", "left_semi"), version, outdated)
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
 
-    def _forecast(self, usable: DataFrame) -> RobustForecast:
-        return robust_forecast(self._with_temperature(usable), self.settings)
-
-    def _with_temperature(self, readings: DataFrame) -> DataFrame:
-        return with_latest_temperature(
-            readings,
-            parquet_input(self.spark, self.meters, "meters"),
-            parquet_input(self.spark, self.weather, "weather_readings"),
+    def _take_in(self, records: DataFrame, version: int) -> DataFrame:
+        """Each batch is one step of the state."""
+        stepped = HOURLY_LOAD.points(records).withColumn("since", F.lit(version).cast("long"))
+        return self.state.add(stepped, range(version, version + 1), version)
+
+    def _forecast(self, outlooks: DataFrame, version: int) -> DataFrame:
+        settings = self.state.settings
+        intervals = materialize(outlooks.select(*INTERVAL_COLUMNS, "base_threshold"))
+        features = materialize(self.state.features(intervals, version))
+        model = PeakModel.train(features, intervals, settings, f"{self.folder}/fits")
+        # Late rows can take a lag away from the row that an outlook remembers as its latest.
+        latest = winning_rows(features, _INTERVAL, ["start_time", "place"]).select(
+            *_INTERVAL, F.struct("start_time", *settings.lags).alias("latest")
         )
+        current = outlooks.drop("latest").join(latest, _INTERVAL, "left")
+        return with_model(materialize(still_to_come(current)), model)

@@ -1,13 +1,11 @@
 """Running a streaming job over stored rows, to backfill its tables or to rehearse it."""
 
 from collections.abc import Iterable, Sequence
-from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.times import micros
 from loadloom.streaming.job import StreamJob, read_feed
 
 
@@ -25,23 +23,6 @@ def in_time_order(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     return _cut(rows, at, ends[:-1])
 
 
-def in_doubling_spans(
-    rows: DataFrame, time: str, first: timedelta, first_end: int | None = None
-) -> list[DataFrame]:
-    """Split rows into the ``first`` stretch of time, and deliveries that each double the history.
-
-    A job that works through its whole history in every batch then does about twice that in all.
-    The first stretch begins with the earliest row, unless ``first_end`` gives its last moment in
-    epoch microseconds. Rows from before that stretch then come with it, and move no cut.
-    """
-    at = F.unix_micros(time)
-    start, end = rows.agg(F.min(at), F.max(at)).first()
-    if start is not None and first_end is not None:
-        start = first_end + 1 - micros(first)
-    doublings = 0 if start is None else ((end - start) // micros(first)).bit_length()
-    return _cut(rows, at, [start + (micros(first) << n) - 1 for n in range(doublings)])
-
-
 def replay(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:
     """Land each delivery in the job's folder and let the job catch up; return its result.
 

@@ -117,6 +117,18 @@ def test_a_spike_leaves_no_trace_once_it_is_out_of_the_frame(spark):
     assert set(tuples(moments.where("at >= 9"), "rolling_mean", "rolling_std")) == {(0.1, 0.0)}
 
 
+def test_the_running_median_is_exact_at_every_step(cramped):
+    random = Random(2)
+    wide = [("wide", random.randrange(40), random.uniform(0, 9)) for _ in range(1500)]
+    rows = [row for row in [*skewed_rows(), *wide] if row[2] is not None and row[1] is not None]
+    counts = quantiles.value_counts(frame(cramped, SCHEMA, rows), ["key", "at"], "value")
+    wanted = [
+        (key, step, statistics.median(v for k, at, v in rows if k == key and at <= step))
+        for key, step in sorted({row[:2] for row in rows})
+    ]
+    assert tuples(quantiles.running_median(counts, ["key"], "at", "value", "median")) == wanted
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(rows, how):
     rows = rows.withColumn("at", F.nullif("at", F.lit(7)))
