@@ -3,26 +3,38 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadloom.forecasting.robust import usable_history
-from loadloom.functions.times import HOUR
-from loadloom.operators.segments import MIN_USABLE_ROWS, with_usable_time
-from loadloom.plans.workspace import fresh_folder
-from loadloom.queries.parameters import NOW, STORED_UNTIL
+from loadloom.plans.ordered import winning_rows
+from loadloom.plans.workspace import fresh_folder, materialize
+from loadloom.queries.parameters import NOW, REFIT_PERIOD, STORED_UNTIL
 from loadloom.queries.peaks import fallback_forecast
 from loadloom.schemas import MINUTE_POWER
+from loadloom.sources.payloads import RECENCY, minute_records
+from loadloom.sources.polls import stored_polls
 from loadloom.sources.tables import read_table
 from loadloom.streaming.forecasts import ForecastRefresh, PeakAlerts
 from loadloom.streaming.job import StreamJob
+from loadloom.streaming.poller import MeterPoller, past_clock
 from loadloom.streaming.polls import LatestReadings, LiveMonitor, MonotonicSeries
 from loadloom.streaming.readings import HourlyRollup, MinuteIngest, QualityMonitor, SegmentTracker
-from loadloom.streaming.replay import in_doubling_spans, in_time_order, replay, scattered
+from loadloom.streaming.replay import in_time_order, replay, scattered
 from loadloom.streaming.service import ForecastService
 
 BATCHES = 3
 
 
+def stream_poll_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Poll every meter each second, and log each new reading and each stretch of silence.
+
+    The fetched minute readings answer the polls, from the end of the stored ones until now.
+    """
+    fetched = minute_records(read_table(spark, folder, "api_responses"))
+    held = materialize(winning_rows(fetched, ["meter_id", "timestamp_utc"], RECENCY))
+    meters = read_table(spark, folder, "meters")
+    job = MeterPoller(spark, fresh_folder(spark, "poller"), meters, stored_polls(held))
+    return replay(job, in_time_order(past_clock(spark, STORED_UNTIL, NOW), "tick", BATCHES))
+
+
 def stream_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each meter's newest live reading, and show it while it is at most five minutes old."""
     job = LatestReadings(spark, fresh_folder(spark, "latest-readings"), NOW)
@@ -79,15 +91,13 @@ def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_refit_and_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Refit as the history grows, and log alerts for the peaks 30 to 45 minutes ahead.
 
-    The first batch ends when the first meter is usable. From then on every quarter hour of the feed
-    is checked, forecasts are renewed with every record, and each batch ends with a refit.
+    Every quarter hour of the feed is checked against the valleys, thresholds and lags of the
+    records known by then. The trees are refitted every ``REFIT_PERIOD`` of the feed's own time.
     """
-    job = ForecastService(spark, fresh_folder(spark, "forecast-service"), *_stations(spark, folder))
+    output = fresh_folder(spark, "forecast-service")
+    job = ForecastService(spark, output, *_stations(spark, folder), refit_period=REFIT_PERIOD)
     records = read_table(spark, folder, job.feed_table)
-    usable = usable_history(records)
-    timed = with_usable_time(usable.readings, usable.segments)
-    onset = timed.agg(F.unix_micros(F.min("usable_time"))).first()[0]
-    return replay(job, in_doubling_spans(records, "start_time", MIN_USABLE_ROWS * HOUR, onset))
+    return replay(job, in_time_order(records, "start_time", BATCHES))
 
 
 def _stations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

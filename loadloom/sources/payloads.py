@@ -51,18 +51,27 @@ def payload_items() -> Column:
     return F.when(F.col("http_status") == 200, _without_strings(elements, F.col("payload")))
 
 
-def failed_responses(responses: DataFrame, *feeds: str) -> DataFrame:
-    """List the responses of ``feeds`` (all by default) that are not good, with the ``reason``."""
-    reason = (
+def failure_reason() -> Column:
+    """What is wrong with a response that is not good."""
+    return (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") != 200, "http_error")
         .when(F.coalesce(F.trim("payload"), F.lit("")) == "", "empty_payload")
         .otherwise("malformed_payload")
     )
+
+
+def failed_responses(responses: DataFrame, *feeds: str) -> DataFrame:
+    """List the responses of ``feeds`` (all by default) that are not good, with the ``reason``."""
     request = ["feed", "source_key", "range_start", "range_end"]
     return responses.where(
         F.col("feed").isin(*(feeds or ITEM_SCHEMAS)) & payload_items().isNull()
-    ).select("response_id", *request, "fetched_at", "http_status", reason.alias("reason"))
+    ).select("response_id", *request, "fetched_at", "http_status", failure_reason().alias("reason"))
+
+
+def item_fields(item: Column, feed: str) -> Column:
+    """Read the JSON text of one element of a feed."""
+    return F.from_json(item, ITEM_SCHEMAS[feed], _STRICT_JSON)
 
 
 def hourly_records(responses: DataFrame) -> DataFrame:
@@ -186,4 +195,4 @@ def _items(responses: DataFrame, feed: str) -> DataFrame:
 
 
 def _fields(feed: str) -> Column:
-    return F.inline(F.array(F.from_json("item", ITEM_SCHEMAS[feed], _STRICT_JSON)))
+    return F.inline(F.array(item_fields(F.col("item"), feed)))

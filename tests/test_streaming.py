@@ -1,29 +1,24 @@
 """Streaming jobs must resume after a crash without losing or doubling anything."""
 
-import time
-from datetime import datetime, timezone
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadloom import MINUTE_POWER
-from loadloom.forecasting.peak_model import ForecastSettings
-from loadloom.functions.times import HOUR, MINUTE, SECOND, micros
+from loadloom.functions.times import MINUTE, SECOND
 from loadloom.queries.parameters import NOW, STORED_UNTIL
 from loadloom.queries.peaks import fallback_forecast
-from loadloom.queries.streams import stream_refit_and_alert
+from loadloom.sources.chunks import calling_source
+from loadloom.sources.polls import service_polls, stored_polls
 from loadloom.sources.tables import read_table
 from loadloom.sources.versioned import VersionedTable
 from loadloom.streaming import forecasts
-from loadloom.streaming.job import SEED_VERSION, read_feed
+from loadloom.streaming.job import read_feed
+from loadloom.streaming.poller import MeterPoller, past_clock
 from loadloom.streaming.polls import LatestReadings, LiveMonitor, MonotonicSeries
 from loadloom.streaming.readings import HourlyRollup, MinuteIngest, QualityMonitor, SegmentTracker
-from loadloom.streaming.replay import in_doubling_spans, in_time_order, replay, scattered
-from loadloom.streaming.service import ForecastService, RealTimeForecastService
+from loadloom.streaming.replay import in_time_order, replay, scattered
 from tests.support import assert_same_rows, defined_result, frame, series_frame, spaced, tuples, utc
 
-QUICK = ForecastSettings(trees=2, depth=2, min_rows=5)
-
 
 def start_job(name, spark, tables, folder):
     """Build a job as a freshly started process would."""
@@ -97,173 +92,64 @@ def test_minute_ingest_quarantines_what_it_cannot_use(spark, tmp_path):
     assert tuples(job.failures.read(), "response_id", "reason") == [(1, "http_error")]
 
 
-def records(spark, meter, hours, start="00:00"):
-    """Hourly records with a valley at eight o'clock."""
-    rows = [
-        {"meter_id": meter, "start_time": at, "energy_import": 1 if at.hour == 8 else 5}
-        for at, _ in spaced(range(hours), HOUR, start)
-    ]
-    return frame(spark, "hourly_readings", rows)
-
-
-def no_weather(spark):
-    return frame(spark, "meters", []), frame(spark, "weather_readings", [])
+def test_the_rollup_writes_only_the_hours_of_a_batch(spark, tmp_path):
+    job = HourlyRollup(spark, str(tmp_path))
+    replay(job, [series_frame(spark, MINUTE_POWER, spaced([10] * 600, MINUTE))])
+    before = set(job.hours.read().inputFiles())
+    hours = replay(job, [series_frame(spark, MINUTE_POWER, [("03:30", 71)])])
+    assert spark.read.parquet(*set(hours.inputFiles()) - before).count() == 1
+    assert tuples(hours.where("mean_power != 10")) == [("m", utc("03:00"), 61, 11)]
 
 
-def failing_fit(*arguments):
-    raise RuntimeError("the fit failed")
+class TestPoller:
+    START = utc("10:00")
 
+    def ticks(self, spark, first, last):
+        return past_clock(spark, self.START + first * SECOND, self.START + last * SECOND)
 
-def test_a_refresh_replaces_only_its_meters_and_only_if_it_succeeds(spark, tmp_path, monkeypatch):
-    job = forecasts.ForecastRefresh(spark, str(tmp_path), *no_weather(spark), QUICK)
-    job.seed(records(spark, "b", 73))
-    both = records(spark, "a", 74).unionByName(records(spark, "b", 1, "2025-03-06 01:00"))
-    before = [("a", 0), ("a", 8), ("b", 0), ("b", 8)]
-    assert tuples(replay(job, [both]), "meter_id", "start_hour") == before
+    def runs(self, log):
+        found = tuples(log, "meter_id", "first_poll", "last_poll", "poll_count", "a")
+        return [(m, *[(at - self.START).seconds for at in ends], n, a) for m, *ends, n, a in found]
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="fit failed"):
-        patch.setattr(job, "_forecast", failing_fit)
-        replay(job, [records(spark, "a", 10, "2025-03-06 02:00")])
-    assert tuples(job.result(), "meter_id", "start_hour") == before
-
-    job.catch_up(read_feed(spark, f"{tmp_path}/landing", job.feed_table))
-    assert tuples(job.result(), "meter_id", "start_hour") == before[1:]
-    assert job.history.read().count() == 74 + 74 + 10
-
-
-def test_the_service_raises_exactly_the_alerts_that_were_due(spark, tmp_path, monkeypatch):
-    peaks, last_hour = {"steady": 12, "quiet": 6}, {"steady": 999, "quiet": 95}
-
-    def hours(*numbers):
-        rows = [
-            {"meter_id": meter, "start_time": at, "energy_import": 50 - abs(at.hour - peak)}
-            for meter, peak in peaks.items()
-            for at in [utc("00:00") + n * HOUR for n in numbers if n <= last_hour[meter]]
+    def test_runs_go_on_across_batches_until_a_reading_is_replaced_or_stale(self, spark, tmp_path):
+        readings = [("m", -300, 1), ("m", 10.2, 2), ("m", 10.7, 3), ("m", 20, None), ("M", 0, 9)]
+        stored = [(meter, self.START + second * SECOND, power) for meter, second, power in readings]
+        source = stored_polls(frame(spark, "minute_readings", stored))
+        job = MeterPoller(spark, str(tmp_path), frame(spark, "meters", [("m",), ("off",)]), source)
+        log = replay(job, [self.ticks(spark, 0, 15), self.ticks(spark, 16, 400)])
+        assert self.runs(log) == [
+            *[("m", 0, 0, 1, 1), ("m", 1, 10, 10, None), ("m", 11, 19, 9, 3)],
+            *[("m", 20, 320, 301, None), ("m", 321, 400, 80, None), ("off", 0, 400, 401, None)],
         ]
-        return frame(spark, "hourly_readings", rows)
-
-    def restarted():
-        return ForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
-
-    def due(meter, days):
-        peak_times = [utc(f"2025-03-{day:02d}") + peaks[meter] * HOUR for day in days]
-        return [(meter, peak - ahead * MINUTE, peak) for peak in peak_times for ahead in (45, 30)]
-
-    columns = "meter_id", "check_time", "peak_time"
-    late_and_future = hours(11, 24 * 22 + 10)
-    alerts = replay(restarted(), [hours(*range(72)), hours(*range(72, 216)), late_and_future])
-    assert tuples(alerts, *columns) == due("quiet", [6, 7]) + due("steady", range(6, 12))
-
-    service = restarted()
-    monkeypatch.setattr(service, "_forecast", failing_fit)
-    alerts = replay(service, [hours(*range(216, 251))])
-    assert tuples(alerts, *columns) == due("quiet", [6, 7]) + due("steady", range(6, 14))
-    errors = [error for _, error in tuples(service.progress.read(), "version", "error")]
-    assert errors == [None, None, None, "RuntimeError('the fit failed')"]
-
-
-def peaked(spark, meter, hours, peak, spikes=()):
-    """Records of the numbered hours, with a daily peak and the loads of some hours replaced."""
-    loads = {n: 50 - abs(n % 24 - peak) for n in hours} | dict(spikes)
-    rows = [
-        {"meter_id": meter, "start_time": utc("00:00") + n * HOUR, "energy_import": load}
-        for n, load in loads.items()
-    ]
-    return frame(spark, "hourly_readings", rows)
-
-
-def alerts_for(meter, days, peak):
-    peak_times = [utc(f"2025-03-{day:02d}") + peak * HOUR for day in days]
-    return [(meter, at - ahead * MINUTE, at) for at in peak_times for ahead in (45, 30)]
-
-
-def test_the_fallback_starts_and_is_renewed_within_a_batch(spark, tmp_path):
-    first = peaked(spark, "old", range(72), 12).union(peaked(spark, "gappy", range(72), 12))
-    second = (
-        peaked(spark, "old", range(72, 168), 12, {4 * 24 + 15: 900})
-        # Usable from 7 March 05:00, just in time for that day's peak.
-        .union(peaked(spark, "new", range(29, 168), 6, {5 * 24 + 9: 900}))
-        # Its record load counts from 9 March 02:00, when the stretch after the gap is long enough.
-        .union(peaked(spark, "gappy", range(74, 168), 12, {3 * 24 + 18: 900}))
-    )
-    service = ForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
-    alerts = replay(service, [first, second])
-    assert tuples(alerts, "meter_id", "check_time", "peak_time") == [
-        *alerts_for("gappy", [6, 7, 8], 12),
-        *alerts_for("gappy", [9], 18),
-        *alerts_for("new", [7, 8], 6),
-        *alerts_for("new", [9], 9),
-        *alerts_for("old", [6, 7], 12),
-        *alerts_for("old", [8, 9], 15),
-    ]
-    known = [900 if n == 111 else 50 - abs(n % 24 - 12) for n in range(158) if n % 24 != 23]
-    _, amount = tuples(alerts.where("meter_id = 'old'"), "check_time", "predicted_amount")[-1]
-    assert amount == pytest.approx(sum(known) / len(known) - 44)
-
-
-@pytest.mark.parametrize("fit_fails", [False, True])
-def test_a_long_first_batch_is_checked_from_its_first_usable_hour(
-    spark, tmp_path, monkeypatch, fit_fails
-):
-    service = ForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
-    if fit_fails:
-        monkeypatch.setattr(service, "_forecast", failing_fit)
-    alerts = replay(service, [peaked(spark, "m", range(144), 12)])
-    assert tuples(alerts, "meter_id", "check_time", "peak_time") == alerts_for("m", [6, 7, 8], 12)
-
-
-def test_one_very_early_row_leaves_the_alerts_unchanged(spark, tmp_path):
-    def alerts(name, hourly):
-        tables = "hourly_readings", "meters", "weather_readings"
-        for table, rows in zip(tables, [hourly, *no_weather(spark)]):
-            rows.write.parquet(f"{tmp_path}/{name}/{table}.parquet")
-        return stream_refit_and_alert(spark, f"{tmp_path}/{name}")
-
-    feed = peaked(spark, "m", range(144), 12)
-    found = alerts("stray", feed.union(records(spark, "m", 1, "2024-01-01 00:00")))
-    assert tuples(found, "meter_id", "check_time", "peak_time") == alerts_for("m", [6, 7, 8], 12)
-    assert_same_rows(found, alerts("plain", feed))
-
-
-def test_rows_before_the_first_span_move_no_cut(spark):
-    rows = records(spark, "m", 300).union(records(spark, "m", 1, "2024-01-01 00:00"))
-    first_end = micros(utc("2025-03-05 23:00") - utc("1970-01-01"))
-    deliveries = in_doubling_spans(rows, "start_time", 72 * HOUR, first_end)
-    assert [delivery.count() for delivery in deliveries] == [1 + 72, 72, 144, 12]
-
-
-def test_the_real_time_service_checks_without_new_records(spark, tmp_path):
-    service = RealTimeForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
-    all_day = [{"meter_id": "m", "interval_index": i, "predicted_hour": i / 4} for i in range(96)]
-    service.forecasts.upsert(frame(spark, service.forecasts.schema, all_day), SEED_VERSION)
-    (tmp_path / "landing").mkdir()
-
-    started = datetime.now(timezone.utc)
-    query = service.start(read_feed(spark, f"{tmp_path}/landing", service.feed_table), SECOND)
-    deadline = time.monotonic() + 300
-    while service.alerts.table.next_version() < 4 and time.monotonic() < deadline:
-        query.awaitTermination(1)
-    query.stop()
-
-    alerts = tuples(service.result(), "check_time", "minutes_ahead")
-    assert len(alerts) == len(set(alerts))
-    # Late in the evening no peak of the same date is far enough ahead.
-    assert alerts or started.hour == 23
-    assert all(at > started - MINUTE and 30 <= ahead <= 45 for at, ahead in alerts)
-
+        assert job.live_polls().dtypes == frame(spark, "live_polls", []).dtypes
+
+    def test_failed_polls_are_recorded_and_a_repeated_batch_asks_no_more(
+        self, spark, tmp_path, monkeypatch
+    ):
+        def fetch(feed, meter, start, end):
+            # A made-up service with two hiccups, which also sends a reading from the future.
+            if (meter, end.second) == ("a", 10):
+                raise TimeoutError("no reply")
+            body = '[{"time": "2025-03-03T09:59:00Z", "a": 5}, {"time": "2025-03-04", "a": 6}]'
+            return (503, "busy") if (meter, end.second) == ("b", 30) else (200, body)
+
+        def poller(source):
+            meters = frame(spark, "meters", [("a",), ("b",)])
+            return MeterPoller(spark, str(tmp_path), meters, source, period=10 * SECOND)
+
+        def die(*arguments, **options):
+            raise RuntimeError("the process died")
 
-def test_the_real_time_service_tries_a_failed_refit_again(spark, tmp_path, monkeypatch):
-    def tick(at, rows):
-        ticks = frame(spark, "tick timestamp", [(utc(at),)])
-        return rows.unionByName(ticks, allowMissingColumns=True)
+        job = poller(service_polls(calling_source(fetch, 2)))
+        monkeypatch.setattr(job.open_runs, "upsert", die)
+        with pytest.raises(StreamingQueryException, match="died"):
+            replay(job, [self.ticks(spark, -4, 35)])
+        job = poller(die)
+        job.catch_up(read_feed(spark, f"{tmp_path}/landing", job.feed_table))
 
-    service = RealTimeForecastService(spark, str(tmp_path), *no_weather(spark), QUICK)
-    nothing_new = records(spark, "m", 0)
-    with monkeypatch.context() as patch:
-        patch.setattr(service, "_forecast", failing_fit)
-        service.apply(tick("2025-03-06 07:15", records(spark, "m", 79)), 1)
-    service.apply(tick("2025-03-06 08:15", nothing_new), 2)
-    service.apply(tick("2025-03-07 08:15", nothing_new), 3)
-    assert tuples(service.result(), "check_time", "peak_time") == [
-        (utc("2025-03-06 08:15"), utc("2025-03-06 09:00"))
-    ]
+        assert self.runs(job.result()) == [
+            *[("a", 0, 0, 1, 5), ("a", 10, 10, 1, None), ("a", 20, 30, 2, 5)],
+            *[("b", 0, 20, 3, 5), ("b", 30, 30, 1, None)],
+        ]
+        errors = tuples(job.failures(), "meter_id", "error")
+        assert errors == [("a", "TimeoutError: no reply"), ("b", "http_error")]
