@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.times import as_utc
+from loadloom.functions.times import as_utc, instant
 from loadloom.operators.live import FRESH_FOR
-from loadloom.operators.unit_tree import listing_below
+from loadloom.operators.unit_links import energy_links
+from loadloom.operators.unit_tree import distinct_units, listing_below
+from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_COLUMNS, MEASURE_NAMES, STATION_TEMPERATURE, UNIT_ENERGY
 from loadloom.sources import payloads
@@ -18,13 +20,14 @@ from loadloom.sources.chunks import (
     LANDED_SCHEMA,
     Source,
     chunk_outcomes,
+    plan_chunks,
     plan_requests,
     with_record_counts,
 )
 from loadloom.sources.delimited import write_csv
 from loadloom.sources.history import HourlyHistory
 from loadloom.sources.tables import Input, parquet_input
-from loadloom.sources.versioned import AppendTable
+from loadloom.sources.versioned import AppendTable, UpsertTable
 
 
 def landed_responses(spark: SparkSession, folder: str) -> AppendTable:
@@ -32,6 +35,15 @@ def landed_responses(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/responses", LANDED_SCHEMA)
 
 
+def open_requests(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table of listings and chunks that the last building collection did not get."""
+    schema = (
+        "feed string, source_key string, range_start timestamp, range_end timestamp, "
+        "attempts bigint, outcome string"
+    )
+    return UpsertTable(spark, f"{folder}/open_requests", schema, CHUNK)
+
+
 def collect_chunks(
     spark: SparkSession,
     chunks: DataFrame,
@@ -84,6 +96,42 @@ def crawl_listings(
     return reduce(DataFrame.union, levels)
 
 
+def collect_building_energy(
+    spark: SparkSession,
+    roots: DataFrame,
+    source: Source,
+    folder: str,
+    *,
+    base_url: str,
+    start: date,
+    end: date,
+    now: datetime,
+) -> DataFrame:
+    """Discover the units below ``roots``, and fetch their energy from ``start`` up to ``end``.
+
+    Returns a row per unit and reading, or one with nulls for a unit that has none, with the number
+    of the unit's weekly chunks that are ok, have failed or are absent. A series is fetched once,
+    however many units share it. What did not arrive is listed in :func:`open_requests`; run
+    again on the same folder with the same ``now`` to ask for just that.
+    """
+    roots = materialize(roots.toDF("listing").distinct())
+    listings = materialize(crawl_listings(spark, roots, source, now, folder))
+    units = materialize(energy_links(distinct_units(listings, roots), base_url))
+    links = units.select("energy_link").where(F.col("energy_link") != "").distinct()
+    span = {"start": instant(start), "end": instant(end)}
+    chunks = plan_chunks(links, "unit_energy", key="energy_link", **span)
+    outcomes = materialize(collect_chunks(spark, chunks, source, folder))
+
+    landed, pending = landed_responses(spark, folder).read(), open_requests(spark, folder)
+    discovered = roots.union(listings.select(listing_below())).dropna().distinct()
+    of_listings = chunk_outcomes(plan_requests(discovered, "listing", now, now), landed)
+    missed = of_listings.union(outcomes).where(F.col("outcome") != "ok")
+    pending.upsert(missed, pending.next_version(), retired=pending.read())
+
+    chosen = lookup_join(landed, outcomes.select("response_id"), ["response_id"], "left_semi")
+    return _with_collected(units, outcomes, payloads.unit_energy_records(chosen, start, end))
+
+
 def export_hourly_history(spark: SparkSession, responses: Input, output: str) -> DataFrame:
     """Write the hourly feed as comma CSV to ``records``, and what failed to ``failures``."""
     responses = _recording_failures(spark, responses, "hourly", output)
@@ -130,6 +178,20 @@ def upsert_hourly_history(
     return history.read()
 
 
+def _with_collected(units: DataFrame, outcomes: DataFrame, records: DataFrame) -> DataFrame:
+    """Give each unit the tally of its link's chunks, and the records that came in them."""
+    link = ["energy_link"]
+    counts = {f"{kind}_chunks": F.col("outcome") == kind for kind in ("ok", "failed", "absent")}
+    tallies = outcomes.groupBy(F.col("source_key").alias(*link)).agg(
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()]
+    )
+    tallied = materialize(lookup_join(units, tallies, link).fillna(0, list(counts)))
+    readings = materialize(records.drop("fetched_at").withColumnRenamed("series_url", *link))
+    silent = lookup_join(tallied, readings.select(*link).distinct(), link, "left_anti")
+    paired = lookup_join(readings, tallied, link, "inner")
+    return silent.unionByName(paired, allowMissingColumns=True)
+
+
 def _recording_failures(spark: SparkSession, source: Input, feed: str, output: str) -> DataFrame:
     responses = parquet_input(spark, source, "api_responses")
     write_csv(payloads.failed_responses(responses, feed), f"{output}/failures")

@@ -21,8 +21,11 @@ LEVELS_PER_JOB = 4
 _ITEM = ["parent_id", "list_position"]
 _LISTING = ["root_id", "parent_id"]
 
+# Listing ids, as a collection or as the one column of a table; none stands for every building.
+Roots = Collection[str] | DataFrame | None
 
-def unit_descendants(listings: DataFrame, roots: Collection[str] | None = None) -> DataFrame:
+
+def unit_descendants(listings: DataFrame, roots: Roots = None) -> DataFrame:
     """List every visit of a depth-first walk from each root, by default from every building.
 
     ``visit_order`` counts from 1 within ``root_id``. A unit reached in two ways appears twice.
@@ -39,7 +42,7 @@ def unit_descendants(listings: DataFrame, roots: Collection[str] | None = None)
     )
 
 
-def distinct_units(listings: DataFrame, roots: Collection[str] | None = None) -> DataFrame:
+def distinct_units(listings: DataFrame, roots: Roots = None) -> DataFrame:
     """List each root's units once, with the name and ``datasources`` of their first visit.
 
     Only the first way to each listing is followed, so the work does not grow with the number of
@@ -62,16 +65,18 @@ def _items(listings: DataFrame) -> DataFrame:
     return listings.select(*_ITEM, "unit_id", listing_below().alias("below"))
 
 
-def _at_roots(items: DataFrame, roots: Collection[str] | None) -> DataFrame:
+def _at_roots(items: DataFrame, roots: Roots) -> DataFrame:
     """Arrive at each root.
 
     An *arrival* at a listing carries the ``trail`` of listings and the ``positions`` of the items
     that led there. Sorting by these gives the depth-first order, although walks are breadth first.
     """
     parent = F.col("parent_id")
-    is_root = parent.startswith(BUILDING_PREFIX) if roots is None else parent.isin(list(roots))
+    if not isinstance(roots, DataFrame):
+        is_root = parent.startswith(BUILDING_PREFIX) if roots is None else parent.isin(list(roots))
+        roots = items.where(is_root).select(parent)
     start = {"root_id": parent, "trail": F.array(parent), "positions": F.array().cast("array<int>")}
-    return items.where(is_root).select(parent).distinct().withColumns(start)
+    return roots.toDF("parent_id").distinct().withColumns(start)
 
 
 def _opener(items: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -97,7 +102,7 @@ def _arrivals_below(visits: DataFrame) -> DataFrame:
     )
 
 
-def _walk(listings: DataFrame, roots: Collection[str] | None) -> DataFrame:
+def _walk(listings: DataFrame, roots: Roots) -> DataFrame:
     """Visit all items below the roots in every way, a level at a time for all roots together."""
     items = _items(listings)
     open_listings, arrivals, saved = _opener(items), _at_roots(items, roots), []
@@ -113,7 +118,7 @@ def _walk(listings: DataFrame, roots: Collection[str] | None) -> DataFrame:
     return reduce(DataFrame.unionByName, saved).drop("below", "trail")
 
 
-def _first_arrivals(items: DataFrame, roots: Collection[str] | None) -> DataFrame:
+def _first_arrivals(items: DataFrame, roots: Roots) -> DataFrame:
     """Find each root's earliest arrival at every listing below it, to any depth.
 
     The earliest arrival at a listing continues the earliest one at the listing before. So it is

@@ -1,14 +1,23 @@
 """Readers and writers. All payloads and files, damaged ones included, are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from loadloom.functions.times import instant
-from loadloom.jobs.collection import collect_chunks, crawl_listings, landed_responses, poll_meters
+from loadloom.jobs.collection import (
+    collect_building_energy,
+    collect_chunks,
+    crawl_listings,
+    landed_responses,
+    open_requests,
+    poll_meters,
+)
 from loadloom.operators.unit_tree import unit_descendants
 from loadloom.schemas import MissingColumnsError
 from loadloom.sources import minute_files, payloads
@@ -152,6 +161,39 @@ class TestLiveServices:
         asked = landed_responses(spark, str(tmp_path)).read()
         assert tuples(asked, "source_key") == [("gone",), ("mid",), ("top",)]
 
+    def test_a_building_is_collected_and_a_second_run_asks_only_for_the_rest(self, spark, tmp_path):
+        def unit(name, link=None, below=None):
+            source = {"label": "Energy", "links": {"data": {"href": link}}}
+            links = {"drilldown": {"href": below}}
+            return {"unit_id": name, "datasources": [source], "links": links}
+
+        def collect(is_mended):
+            def fetch(feed, key, start, end):
+                if feed == "listing":
+                    top = [unit("a", "/shared"), unit("b", "/shared", "cellar"), unit("bare")]
+                    return 200, json.dumps(top) if key == "top" else '[{"unit_id": "cut off'
+                if start.day == 10 and not is_mended:
+                    return 200, '{"error": "try later"}'
+                return 200, json.dumps([{"Start": f"{at.date()}"} for at in (start, end)])
+
+            span = {"start": date(2025, 3, 3), "end": date(2025, 3, 12), "now": utc("10:00")}
+            roots, source = frame(spark, "id string", [("top",)]), calling_source(fetch, 2)
+            rows = collect_building_energy(spark, roots, source, folder, base_url="x:", **span)
+            days = rows.withColumn("day", F.day("start_local"))
+            due = tuples(open_requests(spark, folder).read(), "source_key", "attempts")
+            return tuples(days, "unit_id", "ok_chunks", "failed_chunks", "day"), due
+
+        folder, bare = str(tmp_path), ("bare", 0, 0, None)
+        assert collect(is_mended=False) == (
+            [*[(name, 1, 1, day) for name in "ab" for day in (3, 10)], bare],
+            [("cellar", 1), ("x:/shared", 1)],
+        )
+        assert collect(is_mended=True) == (
+            [*[(name, 2, 0, day) for name in "ab" for day in (3, 10, 10)], bare],
+            [("cellar", 2)],
+        )
+        assert landed_responses(spark, str(tmp_path)).read().count() == 4 + 2
+
 
 class TestFiles:
     def test_a_large_export_is_split_and_keeps_its_own_header(self, spark, tmp_path):
@@ -234,6 +276,15 @@ class TestVersionedTables:
         assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
         assert tuples(table.read(before=6)) == [("a", 3), ("c", 1), ("d", 2)]
 
+    def test_increments_are_summed_on_reading_and_in_compactions(self, spark, tmp_path):
+        schema = "key string, n long"
+        table = UpsertTable(spark, str(tmp_path), schema, ["key"], merges={"n": F.sum})
+        table.parts_per_generation = 2
+        for version, key in [(0, "a"), (1, "a"), (1, "a"), (2, "b"), (3, "a"), (4, "a")]:
+            table.upsert(frame(spark, table.schema, [(key, 10**version)]), version)
+        assert tuples(table.read()) == [("a", 11011), ("b", 100)]
+        assert tuples(table.read(before=3)) == [("a", 11), ("b", 100)]
+
     def test_precedence_beats_the_order_of_writes(self, spark, tmp_path):
         table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ["key"], precedence=["value"])
         table.upsert(frame(spark, self.SCHEMA, [("a", 9)]), 0)
@@ -241,25 +292,51 @@ class TestVersionedTables:
         assert tuples(table.read()) == [("a", 9)]
 
 
-def test_a_dated_table_touches_only_the_dates_of_a_batch(spark, tmp_path):
-    def rows(*pairs):
-        return frame(spark, table.schema, [(date(2025, 3, day), value) for day, value in pairs])
+class TestDatedTable:
+    SCHEMA = "meter string, at timestamp, rank int"
+
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        return DatedTable(spark, str(tmp_path), self.SCHEMA, ["meter", "at"], "at", ["rank"])
+
+    def rows(self, table, *content):
+        return frame(table.spark, self.SCHEMA, [(m, utc(at), rank) for m, at, rank in content])
 
-    def folders(df):
+    def folders(self, df):
         return {path.rsplit("/", 1)[0].removeprefix("file://") for path in df.inputFiles()}
 
-    table = DatedTable(spark, str(tmp_path), "day date, value int", ["day"], F.col("day"))
-    table.upsert(rows((1, 0), (2, 0), (3, 0), (4, 0)), 0)
-    before, old_and_new = folders(table.read()), rows((1, 5), (4, 6))
-    touched = folders(table.read(dates_of=old_and_new))
-    table.upsert(old_and_new, 1)
-    table.upsert(rows((1, 99)), 1)
-    assert len(touched) == 2 and before - folders(table.read()) == touched
-    assert [value for _, value in tuples(table.read())] == [5, 0, 0, 6]
-    assert "Exchange" not in physical_plan(table.read())
-    assert table.superseded_folders() == []
-    table.upsert(rows((9, 0)), 2)
-    assert set(table.superseded_folders()) == touched
+    def test_only_folders_that_lose_a_row_are_rewritten(self, table):
+        days = [f"2025-03-0{day}" for day in (1, 2, 3)]
+        table.upsert(self.rows(table, *[(meter, day, 5) for meter in "ab" for day in days]), 0)
+        before = self.folders(table.read())
+        beaten = self.folders(table.read(dates_of=self.rows(table, ("a", days[0], 0))))
+
+        better_worse_and_new = ("a", days[0], 6), ("a", days[1], 4), ("c", days[2], 1)
+        table.upsert(self.rows(table, *better_worse_and_new), 1)
+        table.upsert(self.rows(table, ("a", days[0], 99)), 1)
+
+        assert len(beaten) == 1 and before - self.folders(table.read()) == beaten
+        assert [rank for *_, rank in tuples(table.read())] == [6, 5, 5, 5, 5, 5, 1]
+        assert set(tuples(table.read(before=1), "rank")) == {(5,)}
+        assert "Exchange" not in physical_plan(table.read())
+        assert table.superseded_folders().isEmpty()
+        table.upsert(self.rows(table), 2)
+        assert {folder for (folder,) in tuples(table.superseded_folders())} == beaten
+
+    def test_over_a_day_of_ordered_batches_a_row_is_written_a_few_times(self, table, tmp_path):
+        for batch in range(96):
+            # Once an hour, a batch also fetches the last minute before it again.
+            first = max(15 * batch - (batch % 4 == 0), 0)
+            minutes = table.spark.range(first, 15 * batch + 15, 1, 1)
+            rows = minutes.select(F.lit("m"), F.timestamp_seconds(60 * F.col("id")), F.lit(batch))
+            table.upsert(rows.toDF(*table.columns), batch)
+
+        stored = [rank for _, rank in tuples(table.read(), "at", "rank")]
+        assert stored == [min((minute + (minute % 60 == 59)) // 15, 95) for minute in range(1440)]
+        files = [pq.ParquetFile(path).read() for path in tmp_path.glob("0*/*/*.parquet")]
+        writes = Counter(row for file in files for row in zip(*file.to_pydict().values()))
+        assert max(writes.values()) <= 4 and writes.total() < 3.2 * 1440
+        assert len(self.folders(table.read())) < 20
 
 
 def test_a_repeated_header_is_a_data_line_in_a_folder_as_in_a_table(spark, tmp_path):
