@@ -28,6 +28,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     collection.ingest_unit_energy,
     collection.upsert_hourly_history,
     preparation.clean_minute_files,
+    preparation.clean_hourly_files,
     preparation.check_raw_files,
     preparation.store_readings,
     preparation.merge_minute_temperature,
@@ -41,6 +42,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     forecasts.predict_peaks,
     forecasts.backtest_warnings,
     forecasts.robust_forecast,
+    forecasts.forecast_from_files,
     forecasts.collect_to_forecast,
     studies.day_ahead_study,
     studies.multiscale_study,

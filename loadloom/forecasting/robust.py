@@ -5,14 +5,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.peak_model import SHORT_HISTORY, ForecastSettings, PeakModel
+from loadloom.forecasting.peak_model import SHORT_HISTORY, STANDARD, ForecastSettings, PeakModel
 from loadloom.forecasting.peaks import PeakForecaster
-from loadloom.forecasting.statistical import still_to_come, whole_day_fallback
+from loadloom.forecasting.statistical import latest_times, still_to_come, whole_day_fallback
 from loadloom.functions.numbers import positive_part
+from loadloom.operators.intervals import base_thresholds
+from loadloom.operators.profiles import historical_peak_hour
 from loadloom.operators.segments import find_segments, readings_in_segments, usable_segments
+from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_LOAD
 
+# The ``interval_index`` of a forecast that is for the day as a whole.
+WHOLE_DAY = -1
+
 
 class UsableHistory(NamedTuple):
     """The segments that are long enough to learn from, and the readings in them."""
@@ -69,3 +75,26 @@ def robust_forecast(
         }
     )
     return RobustForecast(materialize(forecasts.drop("amount", "hour")), forecaster.model)
+
+
+def forecast_or_history(history: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """Fit and predict the coming peaks; a meter without any model gets its usual peak instead.
+
+    ``forecast_source`` is ``model`` or ``history``. The latter row gives the hour of day with the
+    highest mean load and that mean, for the :data:`WHOLE_DAY`, and is never a warning.
+    """
+    forecaster = PeakForecaster(settings).fit(history)
+    moments = materialize(latest_times(history))
+    modelled = forecaster.with_modelled_intervals(moments).select("meter_id").distinct()
+    rest = lookup_join(history, modelled, ["meter_id"], "left_anti")
+    usual = historical_peak_hour(rest).join(base_thresholds(rest), "meter_id")
+    from_history = usual.join(moments, "meter_id").select(
+        *["meter_id", "as_of", "base_threshold"],
+        F.lit(WHOLE_DAY).alias("interval_index"),
+        F.col("peak_hour").cast("double").alias("predicted_hour"),
+        F.col("avg_import").alias("total_predicted_peak"),
+        F.lit(False).alias("is_warning"),
+        F.lit("history").alias("forecast_source"),
+    )
+    from_models = forecaster.predict().withColumn("forecast_source", F.lit("model"))
+    return from_models.unionByName(from_history, allowMissingColumns=True)

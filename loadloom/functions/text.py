@@ -4,6 +4,8 @@ Spark's own casts are too forgiving for meter exports: they take ``2025`` for a
 for a number. Each reader therefore checks the form before it casts.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,10 +56,11 @@ def split_lines(text: ColumnOrName) -> Column:
     return F.split(text, r"\r?\n|\r\z")
 
 
-def split_csv_line(line: ColumnOrName) -> Column:
-    """Split a comma CSV line of any width into its fields, undoing double quotes."""
+def split_csv_line(line: ColumnOrName, sep: str = ",") -> Column:
+    """Split a CSV line of any width at a single character, undoing double quotes."""
+    mark = re.escape(sep)
     raw_fields = F.regexp_extract_all(
-        F.concat(F.lit(","), line), F.lit(rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*)")
+        F.concat(F.lit(sep), line), F.lit(rf"{mark}({_QUOTED_FIELD}(?={mark}|\z)|[^{mark}]*)")
     )
 
     def unquote(field: Column) -> Column:

@@ -9,7 +9,8 @@ from loadloom.forecasting import robust
 from loadloom.forecasting.backtest import backtest_errors, warning_backtest
 from loadloom.forecasting.peak_model import SHORT_HISTORY, STANDARD, ForecastSettings
 from loadloom.forecasting.peaks import PeakForecaster
-from loadloom.operators.segments import best_covered_meter
+from loadloom.jobs.preparation import clean_hourly_files
+from loadloom.operators import segments
 from loadloom.operators.weather import with_latest_temperature
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_LOAD
@@ -17,18 +18,25 @@ from loadloom.sources import payloads
 from loadloom.sources.delimited import write_csv
 from loadloom.sources.exports import hourly_input
 from loadloom.sources.history import HourlyHistory
+from loadloom.sources.hourly_files import SERVICE_NAMES, HourlyExport
 from loadloom.sources.tables import Input, parquet_input
 from loadloom.sources.versioned import UpsertTable
 
 
 def train_peak_models(
-    spark: SparkSession, history: Input, output: str, *, settings: ForecastSettings = STANDARD
+    spark: SparkSession,
+    history: Input,
+    output: str,
+    *,
+    settings: ForecastSettings = STANDARD,
+    fits: str | None = None,
 ) -> DataFrame:
     """Fit on hourly history; write the ``model`` and its ``skipped_intervals``.
 
-    Returns the training rows with the models' predictions for them.
+    Returns the training rows with the models' predictions for them. A folder ``fits`` keeps each
+    cohort's models as they are finished; name it again, and only the others are fitted.
     """
-    forecaster = PeakForecaster(settings).fit(hourly_input(spark, history))
+    forecaster = PeakForecaster(settings).fit(hourly_input(spark, history), fits)
     forecaster.model.save(f"{output}/model")
     write_csv(forecaster.model.skipped_intervals(), f"{output}/skipped_intervals")
     return forecaster.training_fit()
@@ -79,7 +87,7 @@ def robust_forecast(
     result is empty and a warning says so.
     """
     usable = robust.usable_history(hourly_input(spark, history))
-    best = [row.meter_id for row in best_covered_meter(usable.segments).take(1)]
+    best = [row.meter_id for row in segments.best_covered_meter(usable.segments).take(1)]
     result = robust.robust_forecast(usable.readings, settings)
     is_best = F.col("meter_id").isin(best)
     forecasts = result.forecasts.withColumn("is_best_covered", is_best)
@@ -88,6 +96,36 @@ def robust_forecast(
     return forecasts
 
 
+def forecast_from_files(
+    spark: SparkSession,
+    files: str,
+    output: str,
+    *,
+    export: HourlyExport = SERVICE_NAMES,
+    settings: ForecastSettings = STANDARD,
+) -> DataFrame:
+    """Clean hourly exports, and forecast each meter from its longest unbroken stretch alone.
+
+    A meter too short for any model gets its historical peak hour. Temperature is learnt from only
+    if the files have it. Writes the output of the cleaning job, all ``segments`` with their meter's
+    gaps and whether they were used, and the ``forecasts``.
+    """
+    readings = clean_hourly_files(spark, files, output, export=export)
+    found = materialize(segments.with_gap_totals(segments.find_segments(readings)))
+    longest = materialize(segments.largest_segments(found))
+    marks = longest.select("meter_id", "segment_id", F.lit(True).alias("is_used"))
+    report = found.join(marks, ["meter_id", "segment_id"], "left").fillna(False, ["is_used"])
+    write_csv(report, f"{output}/segments", sort_by=["meter_id", "segment_id"])
+
+    used = segments.readings_in_segments(readings, longest).select(*readings.columns)
+    predicted = robust.forecast_or_history(materialize(used), settings)
+    lead = ["meter_id", "interval_index", "forecast_source", "gap_count", "segment_rows"]
+    described = predicted.join(longest.select("meter_id", *lead[-2:]), "meter_id")
+    forecasts = materialize(described.select(*lead, *described.drop(*lead).columns))
+    write_csv(forecasts, f"{output}/forecasts")
+    return forecasts
+
+
 def collect_to_forecast(
     spark: SparkSession,
     responses: Input,

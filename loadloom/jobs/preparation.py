@@ -16,6 +16,7 @@ from loadloom.schemas import SeriesColumns
 from loadloom.sources import minute_files
 from loadloom.sources.delimited import write_csv
 from loadloom.sources.exports import hourly_input, minute_input, weather_input
+from loadloom.sources.hourly_files import SERVICE_NAMES, HourlyExport, read_hourly_files
 from loadloom.sources.tables import Input, append_to_table, parquet_input
 
 _BY_METER_AND_TIME = ["meter_id", "timestamp_utc"]
@@ -40,7 +41,7 @@ def clean_minute_files(
 
     ``files`` is a folder of exports or a table with one export per row. Besides time and meter,
     the raw columns in ``keep`` stay, by default the ten standard measures; ``rename`` maps raw
-    names to new ones.
+    names to new ones, also to ``meter_id`` and ``timestamp_utc``.
     """
     export = minute_files.ExportFormat.keeping(keep, rename, sep)
     if isinstance(files, DataFrame):
@@ -55,6 +56,17 @@ def clean_minute_files(
     return readings
 
 
+def clean_hourly_files(
+    spark: SparkSession, files: str, output: str, *, export: HourlyExport = SERVICE_NAMES
+) -> DataFrame:
+    """Write hourly exports as sorted standard ``readings``; overlong lines go to ``quarantine``."""
+    found = read_hourly_files(spark, files, export)
+    write_csv(found.overlong, f"{output}/quarantine")
+    readings = materialize(found.readings)
+    write_csv(readings, f"{output}/readings", sort_by=["meter_id", "start_time"])
+    return readings
+
+
 def check_raw_files(
     spark: SparkSession,
     files: Input,

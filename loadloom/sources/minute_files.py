@@ -1,4 +1,4 @@
-"""Raw minute exports: unquoted CSV files, each with its own choice and order of columns.
+"""Raw minute exports: CSV files, by default unquoted, each with its own columns in any order.
 
 Both readers give one row per non-empty data ``line`` with its ``file_id``, ``file_name`` and the
 ``layout`` of that file, which is what :func:`standard_readings` and :func:`overlong_lines` take.
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.columns import ColumnOrName
-from loadloom.functions.text import parse_instant, parse_number, split_lines
+from loadloom.functions.text import parse_instant, parse_number, split_csv_line, split_lines
 from loadloom.plans.skew import explode_range, lookup_join
 from loadloom.schemas import MEASURE_NAMES
 
@@ -25,6 +25,7 @@ class ExportFormat:
     meter: str = "meter_id"
     time: str = "time"
     measures: Mapping[str, str] = field(default_factory=MEASURE_NAMES.copy)
+    quoted: bool = False
 
     @classmethod
     def keeping(
@@ -32,12 +33,15 @@ class ExportFormat:
     ) -> "ExportFormat":
         """Keep these raw measures, by default the standard ten, besides time and meter.
 
-        A measure gets its name in ``rename``, else its standard name, else it keeps its own.
+        A measure gets its name in ``rename``, else its standard name, else it keeps its own. The
+        columns that ``rename`` maps to ``meter_id`` and ``timestamp_utc`` hold meter and time.
         """
         names = {**MEASURE_NAMES, **(rename or {})}
+        raw_names = {name: raw for raw, name in names.items()}
+        meter, time = raw_names.get("meter_id", cls.meter), raw_names.get("timestamp_utc", cls.time)
         chosen = MEASURE_NAMES if keep is None else keep
-        measures = [raw for raw in chosen if raw not in (cls.meter, cls.time)]
-        return cls(sep, measures={raw: names.get(raw, raw) for raw in measures})
+        measures = [raw for raw in chosen if raw not in (meter, time)]
+        return cls(sep, meter, time, {raw: names.get(raw, raw) for raw in measures})
 
     @property
     def wanted(self) -> list[str]:
@@ -46,7 +50,7 @@ class ExportFormat:
 
     def fields(self, line: ColumnOrName) -> Column:
         """Split a line into its fields."""
-        return F.split(line, re.escape(self.sep))
+        return split_csv_line(line, self.sep) if self.quoted else F.split(line, re.escape(self.sep))
 
     def layout(self, header: ColumnOrName) -> Column:
         """A header's ``width`` and the 0-based ``places`` of the wanted columns, -1 if absent."""
