@@ -1,19 +1,40 @@
 """Run standard queries in a session of their own, and print what their jobs read and shuffled.
 
-Arguments: a scratch folder, a folder of stored tables, and query names. The figures come from
-Spark's event log, so they include the jobs behind checkpoints, which a plan no longer shows.
+Arguments: a scratch folder, a folder of stored tables, and names. A name is that of a query or, as
+``module:function``, of a scenario that labels its own parts with :func:`run_as`. The figures come
+from Spark's event log, so they include the jobs behind checkpoints, which a plan no longer shows.
 """
 
 import json
+import subprocess
 import sys
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
+from pkgutil import resolve_name
+
+from pyspark.sql import DataFrame, SparkSession
 
 from loadloom import build_session
 from tests.conftest import QUICK_START_JVM
 from tests.support import standard_queries
 
 
+def measured(scratch: Path, folder: str, *names: str) -> dict[str, dict[str, int]]:
+    """Run this module in a new process, and return its figures."""
+    command = [sys.executable, "-m", "tests.measure", str(scratch), folder, *names]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=900)
+    return json.loads(printed.splitlines()[-1])
+
+
+def run_as(spark: SparkSession, label: str, work: Callable[[], DataFrame | None]) -> None:
+    """Book the jobs of ``work``, and those of computing its result, under a label."""
+    spark.sparkContext.setJobGroup(label, label)
+    if (result := work()) is not None:
+        result.write.format("noop").mode("append").save()
+
+
 def run_logged(scratch: Path, folder: str, names: list[str]) -> None:
     """Run each query as a job group of its name."""
     settings = {
@@ -28,8 +49,8 @@ def run_logged(scratch: Path, folder: str, names: list[str]) -> None:
     }
     with build_session("loadloom measurements", settings) as spark:
         for name in names:
-            spark.sparkContext.setJobGroup(name, name)
-            standard_queries()[name](spark, folder).write.format("noop").mode("append").save()
+            query = resolve_name(name) if ":" in name else standard_queries()[name]
+            run_as(spark, name, partial(query, spark, folder))
 
 
 def work_by_query(log: Path) -> dict[str, Counter]:
@@ -46,6 +67,7 @@ def work_by_query(log: Path) -> dict[str, Counter]:
             work[query_of_stage[stage]].update(
                 scanned=metrics["Input Metrics"]["Records Read"] * (stage in scanning),
                 shuffled=metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+                bytes=metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
             )
     return work
 

@@ -9,10 +9,10 @@ from pytest import approx
 
 from loadloom.forecasting.evaluation import persistence_backtest
 from loadloom.forecasting.features import with_scaled
-from loadloom.functions.times import DAY, MINUTE
+from loadloom.functions.times import DAY, HOUR, MINUTE, QUARTER_HOUR, SECOND
 from loadloom.operators.variability import most_variable_names
-from loadloom.queries import buildings, load, outliers, peaks, readings
-from loadloom.queries.parameters import BASE_URL
+from loadloom.queries import buildings, daily, load, outliers, peaks, quality, readings, streams
+from loadloom.queries.parameters import BASE_URL, NOW
 from loadloom.schemas import TABLE_SCHEMAS
 from loadloom.sources.tables import table_path
 from tests.support import arrow_table, frame, spaced, tuples, utc
@@ -207,3 +207,167 @@ class TestBuildings:
             (6, 1, "other"),
             (7, 0, "priority"),
         ]
+
+
+def loads(*rows):
+    return [{"meter_id": m, "start_time": at, "energy_import": load} for m, at, load in rows]
+
+
+def test_resample_quarter_hours(spark, tables):
+    points = [("10:14:59.999", 4), ("10:15", 6), ("10:29", math.nan), ("10:45", None)]
+    folder = tables(minute_readings=powers(*[(utc(at), power) for at, power in points]))
+    assert [row[1:] for row in tuples(readings.resample_quarter_hours(spark, folder))] == [
+        (utc("10:00"), 1, 4),
+        (utc("10:15"), 2, 6),
+        (utc("10:30"), 0, None),
+        (utc("10:45"), 1, None),
+    ]
+
+
+def test_calendar_features(spark, tables):
+    moments = None, utc("2025-03-30 23:59:59.999"), utc("2025-03-31 00:00")
+    folder = tables(minute_readings=powers(*[(at, 1) for at in moments]))
+    assert [row[2:] for row in tuples(readings.calendar_features(spark, folder))] == [
+        (None,) * 10,
+        (date(2025, 3, 30), 3, 30, 23, 59, 6, "Sunday", "23:59", 1439, True),
+        (date(2025, 3, 31), 3, 31, 0, 0, 0, "Monday", "00:00", 0, False),
+    ]
+
+
+def test_complete_day_readings(spark, tables):
+    enough, one_short = spaced([None] * 1152, MINUTE), spaced([1] * 1151, MINUTE, "2025-03-04")
+    folder = tables(minute_readings=powers(*enough, *one_short))
+    kept = readings.complete_day_readings(spark, folder)
+    assert tuples(kept, "timestamp_utc", "active_power_w") == enough
+
+
+def test_meter_statistics(spark, tables):
+    folder = tables(minute_readings=powers(*spaced([9, 1, math.nan, 1, 5], MINUTE), (None, 99)))
+    # The quartiles of 1, 1, 5, 9 lie at the positions 0.75, 1.5 and 2.25.
+    assert tuples(load.meter_statistics(spark, folder)) == [
+        ("m", 5, 4, utc("00:00"), utc("00:04"), 4, approx(math.sqrt(44 / 3)), 1, 1, 3, 6, 9)
+    ]
+
+
+class TestUntidyHours:
+    @pytest.fixture
+    def folder(self, tables):
+        """Meter "a" steps by exactly 90 minutes and then by 2.5 hours; "B" sorts before it."""
+        of_a = [("00:00", -1), ("01:30", 0), ("04:00", None), ("04:00", -3), (None, -9)]
+        of_b = [("00:00", -1)] * 2 + [("00:00", -4), ("01:00", -5), ("02:00", -6)]
+        rows = [("a", *row) for row in of_a] + [("B", *row) for row in of_b]
+        return tables(hourly_readings=loads(*[(m, at and utc(at), v) for m, at, v in rows]))
+
+    def test_anomaly_timeline(self, spark, folder):
+        timeline = tuples(quality.anomaly_timeline(spark, folder))
+        negatives = [("B", 0, -4), ("B", 0, -1), ("B", 0, -1), ("a", 0, -1), ("B", 1, -5)]
+        negatives += [("B", 2, -6), ("a", 4, -3)]
+        assert [(*row[:3], row[3].hour, *row[4:]) for row in timeline] == [
+            *[("missing_hour", n, "a", n + 1, None, 3) for n in range(3)],
+            *[("negative_value", n, *row, 7) for n, row in enumerate(negatives)],
+            ("null_value", 0, "a", 4, None, 1),
+        ]
+
+    def test_anomaly_samples(self, spark, folder):
+        shown = "anomaly_type", "sample_rank", "energy_import", "more_count"
+        assert tuples(quality.anomaly_samples(spark, folder), *shown) == [
+            *[("missing_hour", rank, None, 0) for rank in (1, 2, 3)],
+            *[("negative_value", n, v, 2) for n, v in enumerate([-4, -1, -1, -1, -5], 1)],
+            ("null_value", 1, None, 0),
+        ]
+
+    def test_gap_summary(self, spark, folder):
+        assert tuples(quality.gap_summary(spark, folder)) == [
+            ("B", 1, utc("00:00"), utc("02:00"), 5, 0, None),
+            ("a", 1, utc("00:00"), utc("01:30"), 2, 1, 2.5),
+            ("a", 2, utc("04:00"), utc("04:00"), 2, 1, 2.5),
+        ]
+
+    def test_hour_of_day_profile(self, spark, folder):
+        assert tuples(load.hour_of_day_profile(spark, folder)) == [
+            *[("B", 0, 3, -2, -1), ("B", 1, 1, -5, -5), ("B", 2, 1, -6, -6)],
+            *[("a", 0, 1, -1, -1), ("a", 1, 1, 0, 0), ("a", 4, 1, -3, -3)],
+        ]
+
+    def test_dataset_overview(self, spark, folder):
+        assert tuples(quality.dataset_overview(spark, folder)) == [
+            ("hourly_readings", 10, utc("00:00"), utc("04:00"), 2),
+            ("minute_readings", 0, None, None, 0),
+        ]
+
+
+def test_trailing_day_readings(spark, tables):
+    times = NOW - DAY - SECOND, NOW - DAY, NOW, NOW + SECOND, None
+    folder = tables(hourly_readings=loads(*[("m", at, math.nan) for at in times]))
+    found = tuples(readings.trailing_day_readings(spark, folder), "start_time", "energy_import")
+    assert found == [(NOW - DAY, None), (NOW, None)]
+
+
+def test_latest_readings(spark, tables):
+    points = [*spaced(range(25), DAY), (utc("2025-03-27"), None), (utc("2025-03-27"), 3)]
+    folder = tables(hourly_readings=loads(*[("m", *point) for point in points]))
+    found = tuples(readings.latest_readings(spark, folder), "recency_rank", "energy_import")
+    assert found == list(enumerate([None, 24, 3, *range(23, 2, -1)], 1))
+
+
+def observations(*points):
+    return {
+        "meters": [{"meter_id": "m", "station_id": "s"}],
+        "weather_readings": [
+            {"observation_id": n, "station_id": "s", "observed_at": at, "air_temperature": degrees}
+            for n, (at, degrees) in enumerate(points)
+        ],
+    }
+
+
+def test_hourly_temperature_merge(spark, tables):
+    weather = observations((utc("10:00"), 1), (utc("10:00"), math.nan), (utc("11:00:01"), 3))
+    rows = loads(("m", utc("10:59"), 1), ("m", utc("11:10"), 2), ("unlisted", utc("10:00"), 3))
+    merged = readings.hourly_temperature_merge(spark, tables(hourly_readings=rows, **weather))
+    found = tuples(merged, "energy_import", "observation_id", "air_temperature")
+    assert found == [(1, 0, 1), (1, 1, None), (2, None, None), (3, None, None)]
+
+
+def test_multiscale_daily_features(spark, tables):
+    # Each round halves a lone spike of 8. The third mode is -1 in 14 slots around it.
+    spiked = [18 if slot == 41 else 10 for slot in range(96)]
+    minutes = powers(*spaced([*spiked, *[10] * 96, *[10] * 95], QUARTER_HOUR))
+    weather = observations(*spaced([2] * 6 + [6] * 18, HOUR))
+    days = daily.multiscale_daily_features(spark, tables(minute_readings=minutes, **weather))
+    assert [row[1:] for row in tuples(days)] == [
+        (MONDAY, 4, 2, 1, 4, 2, 1, 14, 10.25, 5, None, None, None),
+        (TUESDAY, 0, 0, 0, 0, 0, 0, 0, 0, 6, 4, None, None),
+    ]
+
+
+def test_unit_data_ranges(spark, tables):
+    spans = {
+        "Energy": ("2020-01-01", "2021-01-01"),
+        "\tENERGY ": ("2024-01-01T00:00:00-01:00", "2024-01-03"),
+        "Cost": ("2024-01-01 01:00:00", "2024-01-01"),
+        "Co2": ("2024-02-30", "2024-03-01"),
+    }
+    sources = [
+        {"label": label, "available_data": {"date_from": first, "date_to": last}}
+        for label, (first, last) in spans.items()
+    ]
+    unit = {"parent_id": "bld-1", "list_position": 0, "unit_id": "u", "datasources": sources}
+    ranges = buildings.unit_data_ranges(spark, tables(unit_listings=[unit]))
+    assert ranges.count() == 8
+    assert tuples(ranges.where("date_to != ''"), "data_type", "data_link", "duration_days") == [
+        ("Co2", "", None),
+        ("Cost", "", -1),
+        ("Energy", "", 1),
+    ]
+
+
+def test_stream_monotonic_append(spark, tables):
+    # Nothing, a reading, its correction, a clock that runs ahead, one that it blocks, one past it.
+    seen = [None, "10:00", "10:00", "10:30", "10:05", "10:31"]
+    polls = [
+        {"poll_id": n, "meter_id": "m", "polled_at": at, "reading_time": t and utc(t), "i1": n}
+        for n, (at, t) in enumerate(spaced(seen, MINUTE, "10:00"))
+    ]
+    accepted = streams.stream_monotonic_append(spark, tables(live_polls=polls))
+    found = tuples(accepted, "poll_id", "sample_power", "current1")
+    assert found == [(1, 0, 0.001), (3, 0, 0.003), (5, 0, 0.005)]

@@ -1,29 +1,27 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
-import json
 import re
-import subprocess
-import sys
-from pathlib import Path
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from loadloom.forecasting.peak_model import ForecastSettings
+from loadloom.forecasting.peaks import PeakForecaster
 from loadloom.operators.outliers import with_rolling_flags
-from loadloom.queries import buildings, collection, daily, load, outliers, peaks, readings
+from loadloom.plans.workspace import fresh_folder
+from loadloom.queries import buildings, daily, load, outliers, readings
+from loadloom.sources.history import HourlyHistory
+from loadloom.sources.payloads import hourly_records
 from loadloom.sources.tables import read_table, table_path
-from tests.support import physical_plan
+from tests.measure import measured, run_as
+from tests.support import physical_plan, standard_queries
 
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
-        (readings.calendar_features, 0),
-        (readings.slice_readings, 0),
-        (readings.asof_temperature, 0),
-        (readings.minute_temperature_merge, 0),
-        (collection.export_minute_history, 0),
-        (peaks.base_peak_split, 0),
         (readings.hourly_rollup, 1),
         (load.daily_peaks, 1),
         (outliers.daily_top_percentile, 1),
@@ -73,10 +71,57 @@ def test_all_jobs_of_a_query_together_scan_the_minutes_twice_at_most(sample_fold
         "outlier_counts": 1.5,
         "meter_load_report": 1.5,
     }
-    command = [sys.executable, "-m", "tests.measure", str(tmp_path), sample_folder, *allowed]
-    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=900)
     readings = pq.read_metadata(table_path(sample_folder, "minute_readings")).num_rows
-    work = json.loads(printed.splitlines()[-1])
+    work = measured(tmp_path, sample_folder, *allowed)
     for name, shuffled in allowed.items():
         assert readings <= work[name]["scanned"] <= 2 * readings, name
         assert readings / 2 <= work[name]["shuffled"] <= shuffled * readings, name
+
+
+def test_lookups_and_filters_leave_the_readings_unshuffled(spark, sample_folder, tmp_path):
+    def rows(table):
+        return read_table(spark, sample_folder, table)
+
+    hourly = rows("hourly_readings")
+    moments = hourly.join(rows("meters"), "meter_id").select("station_id", "start_time").distinct()
+    # Only the lookups are shuffled: each station's moments, and the counts of distinct loads.
+    allowed = {
+        "calendar_features": 0,
+        "export_minute_history": 0,
+        "slice_readings": 10,
+        "asof_temperature": 4 * (moments.count() + rows("weather_readings").count()),
+        "base_peak_split": hourly.select("meter_id", "energy_import").distinct().count() + 100,
+    }
+    work = measured(tmp_path, sample_folder, *allowed)
+    for name, shuffled in allowed.items():
+        assert work[name]["shuffled"] <= shuffled, name
+        plan = physical_plan(standard_queries()[name](spark, sample_folder))
+        assert not re.search(r"\bExchange\b|Cartesian|NestedLoop|Python", plan), name
+
+
+def growing_histories(spark, folder):
+    """Merge a few records into a stored fleet, and predict from a short and a long history."""
+    history = HourlyHistory(spark, fresh_folder(spark, "history"))
+    copy = F.explode(F.array(F.lit(""), *map(F.lit, "abcdefghi")))
+    fleet = read_table(spark, folder, "hourly_readings").withColumn("copy", copy)
+    history.load(fleet.withColumn("meter_id", F.concat("meter_id", "copy")).drop("copy"))
+    fetched = hourly_records(read_table(spark, folder, "api_responses"))
+    run_as(spark, "merge", partial(history.merge, fetched.where("item_index < 2")))
+    assert not history.read().where("merge_action = 'updated'").isEmpty()
+
+    def last_days(days):
+        return spark.range(-24 * days, 10).select(
+            F.explode(F.array(*map(F.lit, "abcde"))).alias("meter_id"),
+            F.timestamp_seconds(3600 * F.col("id")).alias("start_time"),
+            F.pmod(F.col("id") + 12, F.lit(24.0)).alias("energy_import"),
+        )
+
+    forecaster = PeakForecaster(ForecastSettings(trees=1)).fit(last_days(12))
+    for days in (30, 900):
+        run_as(spark, f"{days} days", partial(forecaster.predict, last_days(days)))
+
+
+def test_merging_and_predicting_shuffle_no_stored_history(sample_folder, tmp_path):
+    work = measured(tmp_path, sample_folder, f"{__name__}:growing_histories")
+    assert work["merge"]["shuffled"] < 0.02 * work["merge"]["scanned"], work
+    assert work["900 days"]["shuffled"] < 1.01 * work["30 days"]["shuffled"], work
