@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from loadloom.llm.corpus import text_or_empty
 from loadloom.llm.packing import text_slices
 from loadloom.plans.ordered import top_rows, with_total_before
+from loadloom.plans.skew import by_group_size
 from loadloom.plans.workspace import materialize
 
 # A block holds this much item text, plus one item. Its terms are broadcast.
 BLOCK_BYTES = 16 << 20
 SLICE_BYTES = 4 << 20
 PRODUCTS_AT_ONCE = 1 << 19
+SALTS = 1024
 WEIGHT_UNIT, SATURATION_UNIT = 1000, 1_000_000
 
 # Lower-cases A-Z, and turns every ASCII character that is no letter or digit into a space.
@@ -205,12 +207,19 @@ def _holders(bags: DataFrame, vocabulary_size: int) -> np.ndarray:
 def _classes(bags: DataFrame, k: int) -> DataFrame:
     """Group by a hash, verified on the bags themselves, and list ``members`` by rising id.
 
-    Only the first ``k`` of a class can ever be ranked, and no task sends on more than those.
+    Only the first ``k`` of a class can ever be ranked, and no task sends on more than those. For a
+    class that is in very many tasks, they are gathered in two steps.
     """
-    listed = bags.where(F.col("doc_id").isNotNull() & (F.length("bag") > 0))
     same = ["digest", "factor", "bag"]
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+        return top_rows(salted, [*same, "salt"], ["doc_id"], k, "copy").drop("salt", "copy")
+
+    listed = bags.where(F.col("doc_id").isNotNull() & (F.length("bag") > 0))
     hashed = listed.select(F.xxhash64("factor", "bag").alias("digest"), "factor", "bag", "doc_id")
-    first = top_rows(hashed, same, ["doc_id"], k, "copy")
+    few = by_group_size(hashed, ["digest"], ordinary=lambda rows: rows, crowded=thinned)
+    first = top_rows(few, same, ["doc_id"], k, "copy")
     return first.groupBy(*same).agg(F.sort_array(F.collect_list("doc_id")).alias("members"))
 
 

@@ -41,7 +41,7 @@ def plain_ranking(items, rows, k, k1=20, b=50):
 @pytest.mark.parametrize(
     ("k", "k1", "b", "block_bytes"), [(50, 20, 50, BLOCK_BYTES), (4, 12, 100, 300)]
 )
-def test_ranks_equal_those_of_all_pairs(spark, k, k1, b, block_bytes):
+def test_ranks_equal_those_of_all_pairs(cramped, k, k1, b, block_bytes):
     rng = random.Random(k)
     varied = [(n, prose(rng, rng.randrange(40), 80)) for n in range(0, 900, 3)]
     # Different texts with one bag, another bag of the same score, and a very long text.
@@ -51,8 +51,8 @@ def test_ranks_equal_those_of_all_pairs(spark, k, k1, b, block_bytes):
     items = [(n, prose(rng, 8, 90)) for n in range(12)]
     items += [(20, "w70-w71 w70"), (21, "ÄPFEL Twice; id"), (22, None), (23, "?!"), (None, "one")]
 
-    table = with_clashes(documents(spark, rows).repartition(5), "bag", "score", "item_id")
-    asked = with_clashes(frame(spark, ITEMS, [*items, items[0], (20, "a")]), "doc_id", "block")
+    table = with_clashes(documents(cramped, rows).repartition(5), "bag", "score", "item_id")
+    asked = with_clashes(frame(cramped, ITEMS, [*items, items[0], (20, "a")]), "doc_id", "block")
     found = rank_documents(asked, table, k, Bm25(k1, b), block_bytes)
 
     assert tuples(found) == plain_ranking(items, rows, k, k1, b)
