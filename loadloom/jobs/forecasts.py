@@ -140,7 +140,7 @@ def collect_to_forecast(
 
     ``folder`` keeps the tables ``failures``, ``hourly_records``, ``weather_records``, ``history``
     and ``forecasts``. All are keyed, so the job can be rerun on it after a stop, or with further
-    responses.
+    responses. Models are kept in ``fits``, and fitted again only where their rows have changed.
     """
 
     def table(name: str, like: DataFrame, *keys: str) -> UpsertTable:
@@ -170,7 +170,7 @@ def collect_to_forecast(
         stored_weather.unionByName(fetched_weather, allowMissingColumns=True),
         precedence=[*item, "observation_id"],
     )
-    renewed = PeakForecaster(settings).fit(readings).predict()
+    renewed = PeakForecaster(settings).fit(readings, f"{folder}/fits").predict()
     forecasts = table("forecasts", renewed, "meter_id", "interval_index")
     forecasts.upsert(renewed, forecasts.next_version(), retired=forecasts.read())
     return forecasts.read()

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.schemas import MissingColumnsError
 from loadloom.sources.minute_files import (
     ExportFormat,
     lines_of_folder,
@@ -41,13 +42,18 @@ def read_hourly_files(
     """Read ``meter_id``, ``start_time``, ``energy_import`` and, if a file has it, temperature.
 
     Fields may be quoted, but hold no line breaks. An unreadable time or number is null and its row
-    stays. Readings without a meter id form a series under the empty one.
+    stays. Readings without a meter id form a series under the empty one. If no file has the time or
+    none the load, the names must be wrong, and the files are refused.
     """
     measures = {export.load: "energy_import", export.temperature: "air_temperature"}
     layout = ExportFormat(export.sep, export.meter, export.time, measures, quoted=True)
     lines = lines_of_folder(spark, path, layout)
+    places = lines.agg(*[F.max(F.col("layout.places")[n]) for n in range(len(layout.wanted))])
+    absent = {name for name, place in zip(layout.wanted, places.first()) if place == -1}
+    if missing := sorted(absent & {export.time, export.load}):
+        raise MissingColumnsError(f"no file in {path} has {missing}")
     readings = standard_readings(lines, layout).drop("file_id").fillna("", ["meter_id"])
-    if lines.where(F.element_at("layout.places", -1) >= 0).isEmpty():
+    if export.temperature in absent:
         readings = readings.drop("air_temperature")
     renamed = readings.withColumnRenamed("timestamp_utc", "start_time")
     return HourlyFiles(renamed, overlong_lines(lines, layout))

@@ -6,6 +6,7 @@ from loadloom import cli
 from loadloom.forecasting.peak_model import ForecastSettings
 from loadloom.functions.times import HOUR
 from loadloom.jobs.forecasts import forecast_from_files
+from loadloom.schemas import MissingColumnsError
 from loadloom.sources.hourly_files import HourlyExport
 from tests.support import csv_lines, tuples, utc
 
@@ -62,6 +63,12 @@ def test_temperature_lags_are_needed_once_a_file_has_the_column(spark, files, tm
     assert sources == {"a|b": "history", "long": "history", "warm": "model"}
 
 
+def test_files_are_refused_if_none_has_a_named_column(spark, files, tmp_path):
+    names = ["--sep", "|", "--meter", "device", "--time", "from"]
+    with pytest.raises(MissingColumnsError, match="'import'"):
+        cli.main(["forecast-from-files", str(files), f"{tmp_path}/out", *names], spark)
+
+
 def test_the_minute_cleaning_takes_other_names_for_time_and_meter(spark, files, tmp_path):
     names = ["--rename", "device=meter_id", "from=timestamp_utc", "Wh=load", "--keep", "Wh", "from"]
     cli.main(["clean-minute-files", str(files), f"{tmp_path}/out", "--sep", "|", *names], spark)
