@@ -90,7 +90,7 @@ class DatedTable:
             if outdated:
                 kept = sparse_join(kept, replaced.select(*self.keys), self.keys, "left_anti")
             written = written.unionByName(kept.drop(_FOLDER))
-        retired = log.where(F.col(_FOLDER).isin(list(moves)))
+        retired = log.where(F.col(_FOLDER).isin(list(moves))) if moves else None
         self._log.upsert(self._write(written, version), version, retired)
 
     def superseded_folders(self) -> DataFrame:
