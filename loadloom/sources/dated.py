@@ -1,8 +1,9 @@
-"""A keyed table that grows with time, kept as a few folders of rows per date."""
+"""A keyed table that grows with time, kept as a few folders of rows per day or other period."""
 
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,12 @@ class DatedTable:
     """A table in which a write replaces the stored rows of its keys, one of which is ``time``.
 
     New rows go to new folders, and count once a small log names them. A stored folder is rewritten
-    only if it loses a row, or to merge it with others of its date and size, and its rows are never
-    shuffled. No key lies in two folders, so reading is a plain scan. With ``precedence`` a key has
-    one row, which only a greater one in those columns replaces. A table has one writer at a time.
+    only if it loses a row, or to merge it with others of its period and size, and its rows are
+    never shuffled. No key lies in two folders, so reading is a plain scan. With ``precedence`` a
+    key has one row, which only a greater one in those columns replaces. There is one writer.
     """
 
-    # So many folders of a date, with row counts within this factor, are merged into one.
+    # So many folders of a period, with row counts within this factor, are merged into one.
     folders_per_size = 8
 
     def __init__(
@@ -37,6 +38,7 @@ class DatedTable:
         keys: Sequence[str],
         time: str,
         precedence: Sequence[str] = (),
+        period: timedelta = DAY,
     ):
         self.spark = spark
         self.path = path
@@ -47,9 +49,9 @@ class DatedTable:
         self.precedence = list(precedence)
         is_date = fields[time].dataType == DateType()
         at = F.unix_date(time).cast("long") * micros(DAY) if is_date else F.unix_micros(time)
-        self._day = floor_div(at, micros(DAY)).alias("day")
+        self._period = floor_div(at, micros(period)).alias("period")
         self._span = F.min(at).alias("first"), F.max(at).alias("last")
-        log_schema = f"{_FOLDER} string, day bigint, first bigint, last bigint, rows bigint"
+        log_schema = f"{_FOLDER} string, period bigint, first bigint, last bigint, rows bigint"
         self._log = UpsertTable(spark, f"{path}/log", log_schema, [_FOLDER])
 
     def next_version(self) -> int:
@@ -57,10 +59,10 @@ class DatedTable:
         return self._log.next_version()
 
     def read(self, before: int | None = None, dates_of: DataFrame | None = None) -> DataFrame:
-        """Return the table as it is or was ``before`` a version, or just the ``dates_of`` rows."""
+        """Return the table, as it was ``before`` a version, in the periods of the ``dates_of``."""
         log = self._log.read(before)
         if dates_of is not None:
-            log = log.join(dates_of.select(self._day).distinct(), "day", "left_semi")
+            log = log.join(dates_of.select(self._period).distinct(), "period", "left_semi")
         return self._scan([entry[_FOLDER] for entry in log.collect()]).select(*self.columns)
 
     def upsert(
@@ -70,27 +72,29 @@ class DatedTable:
 
         Those that take the place of a stored row get the values in ``on_replace``.
         """
-        if version < self.next_version():
+        due = self.next_version()
+        if version < due:
             return
-        rows = materialize(rows.select(*self.columns))
-        spans = {span.day: span for span in rows.groupBy(self._day).agg(*self._span).collect()}
-        log = self._log.read()
-        stored = log.where(F.col("day").isin(list(spans))).collect()
-        near = [entry[_FOLDER] for entry in stored if _overlap(entry, spans[entry.day])]
-
-        replaced, outdated = None, set()
+        rows, stored, near = rows.select(*self.columns), [], []
+        if due:
+            rows = materialize(rows)
+            stored, near = self._folders_around(rows)
+        clashes, outdated = None, []
         if near:
-            rows, replaced = self._settle(rows, near, on_replace or {})
-            outdated = {name for (name,) in replaced.select(_FOLDER).distinct().collect()}
-        moves = self._moves(stored, outdated)
+            clashes = self._clashes(rows, near)
+            rows = self._winners(rows, clashes, on_replace or {})
+            outdated = clashes.where("_wins").agg(F.collect_set(_FOLDER)).first()[0]
+
         written = rows.withColumn("piece", self._piece(F.lit(0))).hint("rebalance", "piece")
+        moves, retired = self._moves(stored, outdated), None
         if moves:
             target = F.map_from_arrays(F.lit(list(moves)), F.lit(list(moves.values())))
-            kept = self._scan(moves).withColumn("piece", self._piece(target[F.col(_FOLDER)]))
+            piece = self._piece(target[F.col(_FOLDER)]).alias("piece")
+            kept = self._scan(moves).select(*self.columns, piece)
             if outdated:
-                kept = sparse_join(kept, replaced.select(*self.keys), self.keys, "left_anti")
-            written = written.unionByName(kept.drop(_FOLDER))
-        retired = log.where(F.col(_FOLDER).isin(list(moves))) if moves else None
+                kept = sparse_join(kept, clashes, self.keys).where("_wins IS NOT TRUE")
+            written = written.union(kept.select(*self.columns, "piece"))
+            retired = self._log.read().where(F.col(_FOLDER).isin(list(moves)))
         self._log.upsert(self._write(written, version), version, retired)
 
     def superseded_folders(self) -> DataFrame:
@@ -98,39 +102,51 @@ class DatedTable:
         retired = self._log.retired(before=self.next_version() - 1)
         return retired.select(F.concat(F.lit(f"{self.path}/"), _FOLDER).alias("folder"))
 
-    def _settle(
-        self, rows: DataFrame, folders: Sequence[str], on_replace: Mapping[str, Column]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Return the rows that are to be stored, and the keys and folders of those they replace."""
-        rank = F.struct(*self.precedence) if self.precedence else F.lit(0)
-        wins = (F.col("_offered") > F.col("_held")) | F.lit(not self.precedence)
-        held = self._scan(folders).select(*self.keys, _FOLDER, rank.alias("_held"))
-        offered = rows.groupBy(*self.keys).agg(F.max(rank).alias("_offered"))
-        clashes = sparse_join(held, offered, self.keys, "inner")
-        clashes = materialize(clashes.select(*self.keys, _FOLDER, wins.alias("_wins")).distinct())
+    def _folders_around(self, rows: DataFrame) -> tuple[list[Row], list[str]]:
+        """The entries of the rows' periods, and the folders whose times overlap the rows' own."""
+        arriving = rows.groupBy(self._period).agg(*self._span)
+        spans = {span.period: span for span in arriving.collect()}
+        stored = self._log.read().where(F.col("period").isin(list(spans))).collect()
+        return stored, [entry[_FOLDER] for entry in stored if _overlap(entry, spans[entry.period])]
+
+    def _clashes(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The keys of ``rows`` that are stored, with their folder and whether the new row wins."""
+        held = self._scan(folders)
+        if not self.precedence:
+            offered = rows.select(*self.keys).distinct()
+            found = sparse_join(held.select(*self.keys, _FOLDER), offered, self.keys, "left_semi")
+            return materialize(found.distinct().withColumn("_wins", F.lit(True)))
+        rank = F.struct(*self.precedence)
+        held = held.select(*self.keys, _FOLDER, rank.alias("_held"))
+        found = sparse_join(held, rows.select(*self.keys, rank.alias("_new")), self.keys, "inner")
+        return materialize(found.select(*self.keys, _FOLDER, F.expr("_new > _held AS _wins")))
+
+    def _winners(
+        self, rows: DataFrame, clashes: DataFrame, on_replace: Mapping[str, Column]
+    ) -> DataFrame:
         winners = lookup_join(rows, clashes, self.keys).where("_wins IS NOT FALSE")
         for name, value in on_replace.items():
             winners = winners.withColumn(name, F.when(F.col("_wins"), value).otherwise(F.col(name)))
-        return winners.select(*self.columns), clashes.where("_wins")
+        return winners.select(*self.columns)
 
     def _moves(self, stored: Sequence[Row], outdated: Collection[str]) -> dict[str, int]:
         """Give each folder that is to be rewritten the number, from 1, of the one it goes to."""
         peers = defaultdict(list)
         for entry in stored:
             size = (entry.rows.bit_length() - 1) // (self.folders_per_size.bit_length() - 1)
-            peers[entry.day, size].append(entry[_FOLDER])
+            peers[entry.period, size].append(entry[_FOLDER])
         crowds = [names for names in peers.values() if len(names) >= self.folders_per_size]
         targets = [[name] for name in outdated] + crowds
         return {name: number for number, names in enumerate(targets, 1) for name in names}
 
     def _piece(self, number: Column) -> Column:
-        return F.concat_ws("_", self._day, number)
+        return F.concat_ws("_", self._period, number)
 
     def _write(self, rows: DataFrame, version: int) -> DataFrame:
         """Write a folder for each ``piece``, and return the entries that describe them."""
         path = f"{self.path}/{version:010d}-{uuid.uuid4().hex}"
         rows.sortWithinPartitions("piece", *self.keys).write.partitionBy("piece").parquet(path)
-        folders = self._files([path]).groupBy(_FOLDER, self._day)
+        folders = self._files([path]).groupBy(_FOLDER, self._period)
         return folders.agg(*self._span, F.count("*").alias("rows"))
 
     def _scan(self, folders: Collection[str]) -> DataFrame:

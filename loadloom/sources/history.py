@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import without_nans
+from loadloom.functions.times import WEEK
 from loadloom.plans.ordered import winning_rows
 from loadloom.schemas import TABLE_SCHEMAS
 from loadloom.sources.dated import DatedTable
@@ -36,6 +37,7 @@ class HourlyHistory:
             PERIOD,
             "start_time",
             precedence=RECENCY,
+            period=WEEK,
         )
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", _RECORD_SCHEMA)
 

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from loadloom.forecasting import running
 from loadloom.forecasting.features import features_of_lagged, with_lags
 from loadloom.forecasting.peak_model import ForecastSettings
-from loadloom.functions.times import DAY, HOUR, floor_div, micros, slot_of, slot_start, utc_hour
+from loadloom.functions.times import (
+    DAY,
+    HOUR,
+    WEEK,
+    floor_div,
+    micros,
+    slot_of,
+    slot_start,
+    utc_hour,
+)
 from loadloom.operators.segments import (
     MAX_STEP,
     MIN_USABLE_ROWS,
@@ -108,6 +117,7 @@ class ForecastState:
             f"meter_id string, {_RECORD_FIELDS}, {doubles(settings.lags)}, place {PLACE_TYPE}",
             ["meter_id", "start_time"],
             "start_time",
+            period=WEEK,
         )
         self.hours = UpsertTable(
             spark,
