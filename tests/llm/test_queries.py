@@ -79,7 +79,8 @@ def test_unlabelled_junk_is_rejected_and_unlabelled_prose_kept(spark, sample_fol
     is_junk = texts[is_kept.index].map(junk.search).notna()
     assert is_kept[~is_junk].mean() > 0.98 and is_kept[is_junk].mean() < 0.35
     stutters = texts[is_kept.index].map(re.compile(r"( \S+)\1{9}").search).notna()
-    assert stutters.any() and is_kept[stutters].mean() < 0.05
+    passes = is_kept & (verdicts.repeat_share.drop(labelled) <= 0.5)
+    assert stutters.any() and passes[stutters].mean() < 0.05 and passes[~is_junk].mean() > 0.98
 
 
 def test_benchmark_matches_equal_their_definition(spark, sample_folder, defined):
