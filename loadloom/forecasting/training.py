@@ -57,10 +57,13 @@ def training_set(
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Task], Result], tasks: Sequence[Task]
+    spark: SparkSession,
+    work: Callable[[Task], Result],
+    tasks: Sequence[Task],
+    threads: int = CONCURRENT_FITS,
 ) -> dict[Task, Result]:
     """Run ``work`` on each task from its own thread, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
     return {task: future.result() for task, future in zip(tasks, futures)}
 
