@@ -1,9 +1,9 @@
 """Exact BM25 ranking of all documents for a set of items, scoring equal bags of terms only once.
 
 A document matters to the items only through its counts of their terms, its *bag*, and through its
-length factor. Documents that agree in both form a class. Classes are scored, the best of them
-are kept for each item, and only those are expanded to their members. The texts are read once for a
-block of items and never shuffled, and no row is made per term and document.
+length factor. Documents that agree in both form a class. Classes are scored, and only those that
+can still reach an item's best are expanded to their members. The texts are read once for a block
+of items and never shuffled, and no row is made per term and document.
 """
 
 from collections.abc import Iterator
@@ -25,8 +25,9 @@ from loadloom.plans.ordered import top_rows, with_total_before
 from loadloom.plans.skew import by_group_size
 from loadloom.plans.workspace import materialize
 
-# A block holds this much item text, plus one item. Its terms are broadcast.
+# A block holds items whose texts and ranked ids take this much, plus one. Its terms are broadcast.
 BLOCK_BYTES = 16 << 20
+ID_BYTES = 8
 SLICE_BYTES = 4 << 20
 PRODUCTS_AT_ONCE = 1 << 19
 SALTS = 1024
@@ -85,6 +86,44 @@ class _Items(NamedTuple):
         return cls(block["item_id"].combine_chunks(), numbered.dictionary, askers, bounds)
 
 
+class _Leaders:
+    """The ``k`` best documents of each item among the classes that one task has scored.
+
+    An item's *bar* is the score and id of its ``k``-th document. A class must beat it with its
+    first member, so the memory and the output stay bounded however many classes tie.
+    """
+
+    def __init__(self, item_count: int, k: int):
+        self.k = k
+        self.bar_scores = np.zeros(item_count, np.int64)
+        self.bar_ids = np.full(item_count, np.iinfo(np.int64).min)
+        self.entries = [np.empty((3, 0), np.int64)]
+        self.unsettled = 0
+
+    def offer(self, scores: np.ndarray, members: pa.ListArray) -> None:
+        """Take in classes, given by their scores for every item and by their rising members."""
+        wins_tie = pc.list_element(members, 0).to_numpy()[:, None] < self.bar_ids
+        classes, items = np.nonzero(scores + wins_tie > self.bar_scores)
+        passed, at_once = scores[classes, items], PRODUCTS_AT_ONCE // self.k + 1
+        for start in range(0, len(items), at_once):
+            expanded = members.take(classes[start : start + at_once])
+            owners = start + pc.list_parent_indices(expanded).to_numpy()
+            self.entries.append(np.stack([items[owners], passed[owners], expanded.flatten()]))
+            self.unsettled += len(owners)
+            if self.unsettled >= self.k * len(self.bar_ids):
+                self.settle()
+
+    def settle(self) -> np.ndarray:
+        """Let go of all but the leaders, and return their item numbers, scores and ids as rows."""
+        items, scores, ids = entries = np.hstack(self.entries)
+        entries = entries[:, np.lexsort((ids, -scores, items))]
+        ranks = np.arange(1, len(items) + 1) - np.searchsorted(entries[0], entries[0])
+        full, last_scores, last_ids = entries[:, ranks == self.k]
+        self.bar_scores[full], self.bar_ids[full] = last_scores, last_ids
+        self.entries, self.unsettled = [entries[:, ranks <= self.k]], 0
+        return self.entries[0]
+
+
 def rank_documents(
     items: DataFrame,
     documents: DataFrame,
@@ -106,7 +145,7 @@ def rank_documents(
     if k < 1:
         raise ValueError("k must be positive")
     texts = documents.select(F.col("doc_id").cast("long"), _text_bytes())
-    blocks = _blocks(items, block_bytes)
+    blocks = _blocks(items, k, block_bytes)
     return reduce(DataFrame.union, [_search(_Items.of(block), texts, k, bm25) for block in blocks])
 
 
@@ -114,11 +153,11 @@ def _text_bytes() -> Column:
     return text_or_empty().cast("binary").alias("text")
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(items: DataFrame, k: int, block_bytes: int) -> Iterator[pa.Table]:
     """Fetch the items in blocks, cut by the running total of their bytes; at least one block."""
     rows = items.select(F.col("item_id").cast("long"), _text_bytes())
     distinct = materialize(top_rows(rows, ["item_id"], [F.desc("text")], 1, "copy").drop("copy"))
-    size = F.length("text").cast("long") + 8
+    size = F.length("text").cast("long") + ID_BYTES * k
     if (distinct.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
         yield distinct.toArrow()
         return
@@ -144,10 +183,7 @@ def _search(items: _Items, texts: DataFrame, k: int, bm25: Bm25) -> DataFrame:
     factor = bm25.length_factor(F.col("terms"), documents, all_terms or 1)
 
     scored = _scored(_classes(bags.withColumn("factor", factor), k), shared, weights, k, bm25)
-    # A class after the first k has k documents before all of its own.
-    leading = top_rows(scored, ["item_id"], [F.desc("score"), F.col("members")[0]], k, "place")
-    members = leading.select("item_id", F.explode("members").alias("doc_id"), "score")
-    ranked = top_rows(members, ["item_id"], [F.desc("score"), "doc_id"], k, "rank")
+    ranked = top_rows(scored, ["item_id"], [F.desc("score"), "doc_id"], k, "rank")
     result = materialize(ranked.select("item_id", "rank", "doc_id", "score"))
     shared.destroy()
     weights.destroy()
@@ -226,21 +262,18 @@ def _classes(bags: DataFrame, k: int) -> DataFrame:
 def _scored(
     classes: DataFrame, shared: Broadcast, weights: Broadcast, k: int, bm25: Bm25
 ) -> DataFrame:
-    """Score each class for all items; a task reports those that reach its ``k`` best so far."""
+    """Score each class for all items; a task reports only its ``k`` best documents for each."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = _Items(*shared.value)
-        best = np.ones((k, len(items.ids)), np.int64)
+        leaders = _Leaders(len(items.ids), k)
         for batch in filter(len, batches):
             for first, scores in _score_matrices(batch, items, weights.value, bm25):
-                moved = np.flatnonzero(scores.max(axis=0) > best[0])
-                merged = np.concatenate([best[:, moved], scores[:, moved]])
-                best[:, moved] = np.partition(merged, -k, axis=0)[-k:]
-                rows, columns = np.nonzero(scores >= best[0])
-                found = {"item_id": items.ids.take(columns), "score": scores[rows, columns]}
-                yield pa.record_batch(found | {"members": batch["members"].take(first + rows)})
-
-    return classes.mapInArrow(score, "item_id long, score long, members array<long>")
+                leaders.offer(scores, batch["members"].slice(first, len(scores)))
+        numbers, scores, ids = leaders.settle()
+        yield pa.record_batch({"item_id": items.ids.take(numbers), "score": scores, "doc_id": ids})
+
+    return classes.mapInArrow(score, "item_id long, score long, doc_id long")
 
 
 def _score_matrices(

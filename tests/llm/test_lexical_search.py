@@ -6,7 +6,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadloom.llm import lexical_search
 from loadloom.llm.lexical_search import BLOCK_BYTES, Bm25, rank_documents
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashes
 from tests.support import frame, tuples
@@ -58,6 +60,38 @@ def test_ranks_equal_those_of_all_pairs(cramped, k, k1, b, block_bytes):
     assert tuples(found) == plain_ranking(items, rows, k, k1, b)
 
 
+def test_a_task_reports_k_documents_per_item_however_many_classes_tie(spark, monkeypatch):
+    # 300 classes of two documents, all with one score for the first item and one for the second.
+    rows = [(n - 50, f"shared w{n % 300}" if n < 600 else "some filler") for n in range(900)]
+    items = [(1, "shared"), (2, " ".join(f"w{n}" for n in range(300)))]
+    scored, reported = lexical_search._scored, []
+
+    def counting(*arguments):
+        found = scored(*arguments)
+        reported.extend(tuples(found.groupBy(F.spark_partition_id(), "item_id").count(), "count"))
+        return found
+
+    monkeypatch.setattr(lexical_search, "_scored", counting)
+    monkeypatch.setattr(lexical_search, "PRODUCTS_AT_ONCE", 64)
+    found = rank_documents(frame(spark, ITEMS, items), documents(spark, rows), k=7)
+    assert tuples(found) == plain_ranking(items, rows, 7)
+    assert max(reported) == (7,)
+
+
+def test_a_block_of_short_items_leaves_room_for_their_rankings(spark, monkeypatch):
+    search, sizes = lexical_search._search, []
+
+    def noting(block, *arguments):
+        sizes.append(len(block.ids))
+        return search(block, *arguments)
+
+    monkeypatch.setattr(lexical_search, "_search", noting)
+    items, rows = [(n, "a") for n in range(20)], [(1, "a"), (2, "b")]
+    found = rank_documents(frame(spark, ITEMS, items), documents(spark, rows), block_bytes=4000)
+    assert tuples(found) == plain_ranking(items, rows, 50)
+    assert sizes == [10, 10]
+
+
 def test_a_term_in_every_one_of_many_documents_scores_nothing(spark):
     rows = [(n, "common rare" if n == 7 else "common") for n in range(600)]
     found = rank_documents(frame(spark, ITEMS, [(1, "common rare")]), documents(spark, rows))
