@@ -55,12 +55,16 @@ def hour_tallies(
         F.min(peak_entry("energy_import", "start_time")).alias("peak"),
         F.max("start_time").alias("as_of"),
     )
-    row = F.max_by(F.struct("start_time", *lags), "place").alias("row")
-    latest = F.struct(F.lit(built).cast("long").alias("built"), row).alias("latest")
-    of_lags = lagged.dropna(subset=list(lags)).groupBy(*step).agg(latest)
+    of_lags = lagged.dropna(subset=list(lags)).groupBy(*step).agg(latest_row(lags, built))
     return of_loads.join(of_lags, [*HOUR_KEY, "since"], "full")
 
 
+def latest_row(lags: Collection[str], built: int) -> Column:
+    """Aggregate lagged rows to a tally's ``latest``; its ``row`` is null if none has a place."""
+    row = F.max_by(F.struct("start_time", *lags), "place").alias("row")
+    return F.struct(F.lit(built).cast("long").alias("built"), row).alias("latest")
+
+
 def running_outlooks(tallies: DataFrame, thresholds: DataFrame, day_end: int) -> DataFrame:
     """Give, at each step of a meter, its intervals and their fallback forecast for the whole day.
 

@@ -1,9 +1,9 @@
 """What the robust forecast needs of a growing history, kept current batch by batch.
 
 A batch works on its own records, on the segments next to them, on a bounded stretch of rows before
-them, and on its meters' tallies. Only fitting the trees goes through all stored rows. That works
-because a segment can only grow, so a row that has become usable stays so, and because lags depend
-on neither the intervals nor the threshold.
+them, and on its meters' tallies. That works because a segment can only grow, so a row that has
+become usable stays so, and because lags depend on neither the intervals nor the threshold. Older
+rows are read only to fit the trees, or when late records cost an hour its latest feature row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -154,6 +154,7 @@ class ForecastState:
 
         lagged = rebuilt.withColumn("since", in_steps)
         tallies = materialize(running.hour_tallies(usable, lagged, self.settings.lags, version))
+        tallies = self._with_withdrawals(tallies, rebuilt, steps.start, version)
         self.hours.upsert(self.hours.merged(tallies), version)
         thresholds = materialize(self._medians(usable, steps, version))
         self.thresholds.upsert(winning_rows(thresholds, ["meter_id"], ["since"]), version)
@@ -196,6 +197,37 @@ class ForecastState:
         lagged = with_lags(with_weather.drop("observed_at"), self.settings.lags)
         return from_on(lagged, starts).select(*self.rows.columns)
 
+    def _with_withdrawals(
+        self, tallies: DataFrame, rebuilt: DataFrame, step: int, version: int
+    ) -> DataFrame:
+        """Add a tally for each hour whose ``latest`` row was rebuilt and now lacks a lag.
+
+        A late record shifts the lags of all rows after it, and may move a null into them. Such an
+        hour goes back to its last complete row before the rebuilt ones, or is left without any.
+        """
+        key, lags = running.HOUR_KEY, self.settings.lags
+        starts = rebuilt.groupBy("meter_id").agg(F.min("start_time").alias("from_time"))
+        renewed = tallies.where((F.col("since") == step) & F.col("latest").isNotNull())
+        outdated = materialize(
+            self.hours.read(version)
+            .join(starts, "meter_id")
+            .where(F.col("latest.row.start_time") >= F.col("from_time"))
+            .join(renewed, key, "left_anti")
+            .select(*key, "from_time")
+        )
+        if outdated.isEmpty():
+            return tallies
+        complete = self.rows.read(version).dropna(subset=list(lags))
+        by_hour = complete.withColumn("hour_of_day", utc_hour("start_time"))
+        is_untouched = F.col("start_time") < F.col("from_time")
+        earlier = lookup_join(by_hour, outdated, key, "left_semi", is_untouched)
+        withdrawals = (
+            earlier.unionByName(outdated, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(running.latest_row(lags, version), _step(step))
+        )
+        return tallies.unionByName(materialize(withdrawals), allowMissingColumns=True)
+
     def _spans_to_read(self, starts: DataFrame, version: int) -> DataFrame:
         """The usable stretches from ``from_time`` on, and enough before it for the longest lag.
 
