@@ -12,7 +12,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.forecasting.training import fit_once, side_by_side
+from loadloom.forecasting.training import fit_once
+from loadloom.plans.threads import side_by_side
 from loadloom.plans.workspace import materialize
 
 # MLlib counts a seed up by partition, so those of two batches must lie far apart.

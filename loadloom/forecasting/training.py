@@ -1,30 +1,26 @@
-"""Feeding MLlib: repeatable training sets, and fits that run side by side and can be resumed."""
+"""Feeding MLlib: repeatable training sets, and fits that come in waves and can be resumed."""
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Predictor
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.columns import ColumnOrName, as_column
+from loadloom.plans.threads import CONCURRENT_JOBS
 from loadloom.plans.workspace import file_system, materialize
 
-CONCURRENT_FITS = 8
 # So many pairs of models are fitted at a time.
-WAVE = CONCURRENT_FITS // 2
+WAVE = CONCURRENT_JOBS // 2
 # A tree fit is hundreds of short passes, so a core is only used if it gets this many rows.
 SMALL_PARTITION_ROWS = 25_000
 LARGE_PARTITION_ROWS = 2_000_000
 
-Task = TypeVar("Task")
-Result = TypeVar("Result")
 Model = TypeVar("Model")
 
 
@@ -56,18 +52,6 @@ def training_set(
     return materialize(arranged.select(feature_vector(features).alias("features"), *labels))
 
 
-def side_by_side(
-    spark: SparkSession,
-    work: Callable[[Task], Result],
-    tasks: Sequence[Task],
-    threads: int = CONCURRENT_FITS,
-) -> dict[Task, Result]:
-    """Run ``work`` on each task from its own thread, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
-    return {task: future.result() for task, future in zip(tasks, futures)}
-
-
 def in_waves(
     rows: DataFrame, number: Column, numbers: Sequence[int]
 ) -> Iterator[dict[int, DataFrame]]:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.forecasting.daily import DAY_AHEAD, MULTISCALE, STUDIES, DailyStudy, fit_and_predict
 from loadloom.forecasting.evaluation import holdout_errors, persistence_backtest
-from loadloom.forecasting.training import side_by_side
 from loadloom.functions.times import QUARTER_HOUR
 from loadloom.jobs.studies import run_study
 from loadloom.operators import daily_shapes, modes
 from loadloom.operators.resampling import slot_means
+from loadloom.plans.threads import side_by_side
 from loadloom.plans.workspace import fresh_folder
 from loadloom.sources.tables import read_table
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.numbers import without_nans
 from loadloom.functions.times import WEEK
 from loadloom.plans.ordered import winning_rows
+from loadloom.plans.threads import together
 from loadloom.schemas import TABLE_SCHEMAS
 from loadloom.sources.dated import DatedTable
 from loadloom.sources.payloads import RECENCY, RECENCY_SCHEMA
@@ -66,11 +67,13 @@ class HourlyHistory:
         item = ["response_id", "item_index"]
         timeless = fetched.where(F.col("start_time").isNull())
         unseen = timeless.join(self.quarantine.read(), item, "left_anti")
-        self.quarantine.append(unseen, self.quarantine.next_version())
-
         offered = newest_records(fetched).withColumn("merge_action", F.lit("inserted"))
         on_replace = {"merge_action": F.lit("updated")}
-        self.records.upsert(offered, self.records.next_version(), on_replace)
+        together(
+            self.spark,
+            lambda: self.quarantine.append(unseen, self.quarantine.next_version()),
+            lambda: self.records.upsert(offered, self.records.next_version(), on_replace),
+        )
 
     def read(self) -> DataFrame:
         """Return the history with each record's ``merge_action``."""
