@@ -2,7 +2,6 @@
 
 import math
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from loadloom.operators.live import FRESH_FOR
 from loadloom.operators.unit_links import energy_links
 from loadloom.operators.unit_tree import distinct_units, listing_below
 from loadloom.plans.skew import lookup_join
+from loadloom.plans.threads import together
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_COLUMNS, MEASURE_NAMES, STATION_TEMPERATURE, UNIT_ENERGY
 from loadloom.sources import payloads
@@ -19,6 +19,7 @@ from loadloom.sources.chunks import (
     CHUNK,
     LANDED_SCHEMA,
     Source,
+    chosen_responses,
     chunk_outcomes,
     plan_chunks,
     plan_requests,
@@ -29,6 +30,8 @@ from loadloom.sources.history import HourlyHistory
 from loadloom.sources.tables import Input, parquet_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
 
+CHUNKS_PER_WRITE = 1_000_000
+
 
 def landed_responses(spark: SparkSession, folder: str) -> AppendTable:
     """The table in which :func:`collect_chunks` lands payloads and errors."""
@@ -50,7 +53,7 @@ def collect_chunks(
     source: Source,
     folder: str,
     *,
-    chunks_per_write: int = 1_000_000,
+    chunks_per_write: int = CHUNKS_PER_WRITE,
 ) -> DataFrame:
     """Fetch the chunks that are not ``ok`` yet, land the answers, and return every outcome.
 
@@ -61,12 +64,7 @@ def collect_chunks(
     landed = landed_responses(spark, folder)
     earlier = landed.read()
     due = materialize(chunk_outcomes(chunks, earlier).where(F.col("outcome") != "ok"))
-    writes = math.ceil(due.count() / chunks_per_write)
-    for number in range(writes):
-        portion = due.select(*CHUNK).where(F.pmod(F.xxhash64(*CHUNK), F.lit(writes)) == number)
-        # A recorded source gives the same failed response again on every retry.
-        answers = source(portion).join(earlier, "response_id", "left_anti")
-        landed.append(with_record_counts(answers), landed.next_version())
+    _land_answers(due, source, landed, earlier, math.ceil(due.count() / chunks_per_write))
     return chunk_outcomes(chunks, landed.read())
 
 
@@ -82,18 +80,26 @@ def crawl_listings(
     """Fetch the listings named in ``roots`` and all below them, as a ``unit_listings`` table.
 
     Each is fetched once, however many links lead to it, and one that fails counts as empty. Run it
-    again with the same ``now`` to retry those; another ``now`` starts a new crawl.
+    again with the same ``now`` to retry those; another ``now`` starts a new crawl. A level of the
+    trees reads only the answers to its own requests, so the work does not multiply with the depth.
     """
-    wanted = seen = materialize(roots.toDF("listing").distinct())
-    levels = []
-    while not levels or not wanted.isEmpty():
-        outcomes = collect_chunks(spark, plan_requests(wanted, "listing", now, now), source, folder)
-        answers = landed_responses(spark, folder).read().join(outcomes, "response_id", "left_semi")
-        levels.append(materialize(payloads.listing_records(answers)))
-        below = levels[-1].select(listing_below().alias("listing")).dropna().distinct()
-        wanted = materialize(below.join(seen, "listing", "left_anti"))
+    landed = landed_responses(spark, folder)
+    of_this_crawl = (F.col("feed") == "listing") & (F.col("range_start") == instant(now))
+    earlier = landed.read().where(of_this_crawl)
+    answered = earlier.where(F.col("record_count").isNotNull()).select("source_key")
+    known_links = materialize(_links_in(earlier)) if landed.next_version() else _links_in(earlier)
+
+    wanted = seen = materialize(roots.toDF("source_key").distinct())
+    while count := wanted.count():
+        due = plan_requests(wanted.join(answered, "source_key", "left_anti"), "listing", now, now)
+        version = landed.next_version()
+        _land_answers(due, source, landed, earlier, math.ceil(count / CHUNKS_PER_WRITE))
+        new_links = _links_in(landed.added_since(version))
+        links = new_links.union(known_links.join(wanted, "source_key", "left_semi"))
+        wanted = materialize(links.select(F.col("below").alias("source_key")).subtract(seen))
         seen = seen.union(wanted)
-    return reduce(DataFrame.union, levels)
+    reached = landed.read().where(of_this_crawl).join(seen, "source_key", "left_semi")
+    return payloads.listing_records(chosen_responses(reached))
 
 
 def collect_building_energy(
@@ -172,12 +178,33 @@ def upsert_hourly_history(
 ) -> DataFrame:
     """Merge the hourly feed into the history in ``folder``, starting it from ``stored`` if new."""
     history = HourlyHistory(spark, folder)
-    history.load(parquet_input(spark, stored, "hourly_readings"))
-    fetched = payloads.hourly_records(parquet_input(spark, responses, "api_responses"))
-    history.merge(materialize(fetched))
+    answers = parquet_input(spark, responses, "api_responses")
+    _, fetched = together(
+        spark,
+        lambda: history.load(parquet_input(spark, stored, "hourly_readings")),
+        lambda: materialize(payloads.hourly_records(answers)),
+    )
+    history.merge(fetched)
     return history.read()
 
 
+def _land_answers(
+    chunks: DataFrame, source: Source, landed: AppendTable, earlier: DataFrame, writes: int
+) -> None:
+    """Ask for the chunks in so many portions, and store each portion's answers at once."""
+    for number in range(writes):
+        portion = chunks.select(*CHUNK).where(F.pmod(F.xxhash64(*CHUNK), F.lit(writes)) == number)
+        # A recorded source gives the same failed response again on every retry.
+        answers = source(portion).join(earlier, "response_id", "left_anti")
+        landed.append(with_record_counts(answers), landed.next_version())
+
+
+def _links_in(responses: DataFrame) -> DataFrame:
+    """Pair each listing that these responses answer with the listings ``below`` it."""
+    items = payloads.listing_records(chosen_responses(responses))
+    return items.select("parent_id", listing_below()).toDF("source_key", "below").dropna()
+
+
 def _with_collected(units: DataFrame, outcomes: DataFrame, records: DataFrame) -> DataFrame:
     """Give each unit the tally of its link's chunks, and the records that came in them."""
     link = ["energy_link"]

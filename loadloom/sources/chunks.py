@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.columns import ColumnOrName, as_column
 from loadloom.functions.times import HOUR, WEEK, floor_div, instant, micros
+from loadloom.plans.ordered import winning_rows
 from loadloom.plans.skew import explode_range, lookup_join
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import TABLE_SCHEMAS
@@ -101,6 +102,12 @@ def chunk_outcomes(chunks: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def chosen_responses(responses: DataFrame) -> DataFrame:
+    """Keep the most recent good response of each chunk, the one that its outcome names."""
+    good = responses.where(F.col("record_count").isNotNull())
+    return winning_rows(good, CHUNK, ["fetched_at", "response_id"])
+
+
 def recorded_source(responses: DataFrame) -> Source:
     """A source that answers each chunk with the responses recorded for exactly that request."""
 

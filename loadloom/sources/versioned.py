@@ -7,8 +7,8 @@ nothing. Files are never changed, moved or removed. A table has one writer at a
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,10 +49,10 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is, or as it was ``before`` a version."""
-        return self._rows(before, F.col("_live"))
+        return self._rows(self._parts(before), F.col("_live"))
 
-    def _rows(self, before: int | None, condition: Column) -> DataFrame:
-        parts = list(self._parts(before))
+    def _rows(self, parts: Iterable[_Part], condition: Column) -> DataFrame:
+        parts = list(parts)
         if not parts:
             return empty_table(self.spark, self.schema)
         return self._combine(parts).where(condition).select(*self.columns)
@@ -112,6 +112,11 @@ class AppendTable(VersionedTable):
         """Add ``rows`` as ``version``, unless the table has reached that version already."""
         self._commit(rows, version)
 
+    def added_since(self, version: int) -> DataFrame:
+        """Return the rows of ``version`` and later ones, without opening older folders."""
+        recent = takewhile(lambda part: part.last >= version, self._parts())
+        return self._rows(recent, F.col("_version") >= version)
+
 
 class UpsertTable(VersionedTable):
     """A table with one row per key. Writes store only their changes; reading merges them.
@@ -149,7 +154,7 @@ class UpsertTable(VersionedTable):
 
     def retired(self, before: int | None = None) -> DataFrame:
         """Return the rows that have left the table, or had ``before`` a version."""
-        return self._rows(before, ~F.col("_live"))
+        return self._rows(self._parts(before), ~F.col("_live"))
 
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
         rows = super()._combine(parts)

@@ -161,6 +161,40 @@ class TestLiveServices:
         asked = landed_responses(spark, str(tmp_path)).read()
         assert tuples(asked, "source_key") == [("gone",), ("mid",), ("top",)]
 
+    def test_a_resumed_crawl_passes_known_listings_to_retry_a_failed_one(self, spark, tmp_path):
+        below = {"top": ["mid", "bare"], "mid": ["flaky"], "flaky": ["deep", "top"]}
+
+        def crawl(now, failing=None):
+            def fetch(feed, listing, start, end):
+                links = [{"drilldown": {"href": name}} for name in below.get(listing, [])]
+                items = [{"unit_id": "unit", "links": link} for link in links]
+                return 503 if listing == failing else 200, json.dumps(items)
+
+            version, roots = landed.next_version(), frame(spark, "id string", [("top",)] * 2)
+            found = crawl_listings(spark, roots, calling_source(fetch, 2), utc(now), str(tmp_path))
+            asked = [name for (name,) in tuples(landed.added_since(version), "source_key")]
+            return asked, [name for (name,) in tuples(found, "parent_id")]
+
+        landed = landed_responses(spark, str(tmp_path))
+        whole = ["flaky", "flaky", "mid", "top", "top"]
+        assert crawl("10:00", failing="flaky") == (["bare", "flaky", "mid", "top"], whole[2:])
+        assert crawl("10:00") == (["deep", "flaky"], whole)
+        assert crawl("11:00", failing="top") == (["top"], [])
+
+    def test_a_crawl_without_roots_asks_for_nothing(self, spark, tmp_path):
+        roots, source = frame(spark, "id string", []), recorded_source(responses(spark, "listing"))
+        assert crawl_listings(spark, roots, source, utc("10:00"), str(tmp_path)).isEmpty()
+        assert landed_responses(spark, str(tmp_path)).next_version() == 0
+
+    def test_recent_rows_are_told_apart_after_compaction_too(self, spark, tmp_path):
+        table = AppendTable(spark, str(tmp_path), "number int")
+        table.parts_per_generation = 3
+        for version in range(4):
+            table.append(frame(spark, "number int", [(version,)]), version)
+        assert tuples(table.added_since(2), "number") == [(2,), (3,)]
+        assert all("/0000000003-" in path for path in table.added_since(3).inputFiles())
+        assert table.added_since(4).isEmpty()
+
     def test_a_building_is_collected_and_a_second_run_asks_only_for_the_rest(self, spark, tmp_path):
         def unit(name, link=None, below=None):
             source = {"label": "Energy", "links": {"data": {"href": link}}}
