@@ -94,10 +94,11 @@ def results(
     """Run the standard queries that the selected tests name in ``runs(tables, query)`` marks.
 
     On small data a query mostly waits for its many short jobs, so they run in the background,
-    beside each other and beside the other tests.
+    beside each other and beside the other tests. The tests that need most are served first.
     """
-    marks = [mark for item in request.session.items for mark in item.iter_markers("runs")]
-    wanted = dict.fromkeys(mark.args for mark in marks)
+    needs = [list(item.iter_markers("runs")) for item in request.session.items]
+    needs.sort(key=len, reverse=True)
+    wanted = dict.fromkeys(mark.args for marks in needs for mark in marks)
     folders = {tables: request.getfixturevalue(f"{tables}_folder") for tables, _ in wanted}
     queries = standard_queries()
 

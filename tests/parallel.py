@@ -1,4 +1,4 @@
-"""A pytest plugin that runs the test modules in a few processes, each with its own session.
+"""A pytest plugin that runs the tests in a few processes, each with its own session.
 
 On small data Spark mostly waits between short jobs, so one session leaves most cores idle.
 ``TEST_PROCESSES=1`` turns this off.
@@ -6,25 +6,35 @@ On small data Spark mostly waits between short jobs, so one session leaves most
 
 import multiprocessing
 import os
+from collections.abc import Iterator
 from contextlib import suppress
-from itertools import zip_longest
+from itertools import chain, groupby, pairwise
 from multiprocessing.connection import Connection, wait
 
 import pytest
 
 CORES_PER_PROCESS = 2
-MOST_PROCESSES = 4
+MOST_PROCESSES = 5
 
 
 def pytest_runtestloop(session: pytest.Session) -> bool | None:
-    """Fork a process for each share of the tests, and report their results as they arrive."""
-    config, shares = session.config, _shares(session.items)
-    if len(shares) < 2 or session.testsfailed or config.option.collectonly or config.option.usepdb:
+    """Fork the processes, and report their results as they arrive.
+
+    The first one begins with the tests that wait for background queries, as they share those.
+    """
+    config = session.config
+    waiting = [item for item in session.items if item.get_closest_marker("runs")]
+    others = [item for item in session.items if not item.get_closest_marker("runs")]
+    groups = [list(group) for _, group in groupby(others, lambda item: item.parent)]
+    usual = min(MOST_PROCESSES, (os.cpu_count() or 1) // CORES_PER_PROCESS + 1)
+    count = min(int(os.environ.get("TEST_PROCESSES", usual)), len(groups) + bool(waiting))
+    is_plain_run = not (session.testsfailed or config.option.collectonly or config.option.usepdb)
+    if count < 2 or not is_plain_run or not hasattr(os, "fork"):
         return None
-    context, workers = multiprocessing.get_context("fork"), {}
-    for share in shares:
+    context, queue, workers = multiprocessing.get_context("fork"), _Queue(groups), {}
+    for own in [waiting, *[[]] * (count - 1)]:
         receiver, sender = context.Pipe(duplex=False)
-        workers[receiver] = context.Process(target=_Worker(session, sender).run, args=[share])
+        workers[receiver] = context.Process(target=_Worker(session, sender).run, args=[own, queue])
         workers[receiver].start()
         sender.close()
     try:
@@ -45,18 +55,21 @@ def pytest_runtestloop(session: pytest.Session) -> bool | None:
     return True
 
 
-def _shares(items: list[pytest.Item]) -> list[list[pytest.Item]]:
-    """Deal whole modules out. Those that wait for background queries share the last process."""
-    usual = min(MOST_PROCESSES, (os.cpu_count() or 1) // CORES_PER_PROCESS)
-    count = int(os.environ.get("TEST_PROCESSES", usual))
-    if count < 2 or not hasattr(os, "fork"):
-        return [items]
-    modules = list(dict.fromkeys(item.path for item in items))
-    shares: list[list[pytest.Item]] = [[] for _ in range(count)]
-    for item in items:
-        waits = item.get_closest_marker("runs") is not None
-        shares[-1 if waits else modules.index(item.path) % (count - 1)].append(item)
-    return [share for share in shares if share]
+class _Queue:
+    """Hands each class or module of tests to the process that is free first."""
+
+    def __init__(self, groups: list[list[pytest.Item]]) -> None:
+        self.groups = groups
+        self.taken = multiprocessing.get_context("fork").Value("i", 0)
+
+    def __iter__(self) -> Iterator[pytest.Item]:
+        while True:
+            with self.taken.get_lock():
+                number = self.taken.value
+                self.taken.value += 1
+            if number >= len(self.groups):
+                return
+            yield from self.groups[number]
 
 
 class _Worker:
@@ -66,11 +79,11 @@ class _Worker:
         self.session = session
         self.parent = parent
 
-    def run(self, items: list[pytest.Item]) -> None:
-        config, self.session.items = self.session.config, items
+    def run(self, own: list[pytest.Item], queue: _Queue) -> None:
+        config, self.session.items = self.session.config, own
         config.pluginmanager.register(self)
         config.get_terminal_writer().write = lambda *text, **markup: None
-        for item, following in zip_longest(items, items[1:]):
+        for item, following in pairwise(chain(own, queue, [None])):
             config.hook.pytest_runtest_protocol(item=item, nextitem=following)
 
     def pytest_runtest_logreport(self, report: pytest.TestReport) -> None:
