@@ -11,7 +11,6 @@ from loadloom.operators.live import FRESH_FOR
 from loadloom.operators.unit_links import energy_links
 from loadloom.operators.unit_tree import distinct_units, listing_below
 from loadloom.plans.skew import lookup_join
-from loadloom.plans.threads import together
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import HOURLY_COLUMNS, MEASURE_NAMES, STATION_TEMPERATURE, UNIT_ENERGY
 from loadloom.sources import payloads
@@ -178,13 +177,8 @@ def upsert_hourly_history(
 ) -> DataFrame:
     """Merge the hourly feed into the history in ``folder``, starting it from ``stored`` if new."""
     history = HourlyHistory(spark, folder)
-    answers = parquet_input(spark, responses, "api_responses")
-    _, fetched = together(
-        spark,
-        lambda: history.load(parquet_input(spark, stored, "hourly_readings")),
-        lambda: materialize(payloads.hourly_records(answers)),
-    )
-    history.merge(fetched)
+    fetched = payloads.hourly_records(parquet_input(spark, responses, "api_responses"))
+    history.merge(fetched, parquet_input(spark, stored, "hourly_readings"))
     return history.read()
 
 

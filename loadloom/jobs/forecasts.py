@@ -160,8 +160,7 @@ def collect_to_forecast(
     fetched_weather = store("weather_records", payloads.weather_records(responses), *item)
 
     history = HourlyHistory(spark, f"{folder}/history")
-    history.load(parquet_input(spark, stored, "hourly_readings"))
-    history.merge(fetched)
+    history.merge(fetched, parquet_input(spark, stored, "hourly_readings"))
 
     stored_weather = parquet_input(spark, weather, "weather_readings")
     readings = with_latest_temperature(

@@ -4,6 +4,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import DateType, StructType
 
 from loadloom.functions.times import DAY, floor_div, micros
 from loadloom.plans.skew import lookup_join, sparse_join
+from loadloom.plans.threads import together
 from loadloom.plans.workspace import materialize
 from loadloom.sources.tables import empty_table
 from loadloom.sources.versioned import UpsertTable
@@ -70,20 +72,26 @@ class DatedTable:
     ) -> None:
         """Store ``rows`` as ``version``, unless the table has reached it already.
 
-        Those that take the place of a stored row get the values in ``on_replace``.
+        Those that take the place of a stored row get the values in ``on_replace``. Rows that the
+        caller has materialized are not copied again.
         """
         due = self.next_version()
         if version < due:
             return
-        rows, stored, near = rows.select(*self.columns), [], []
+        if rows.columns != self.columns:
+            rows = rows.select(*self.columns)
+        stored, near = [], []
         if due:
             rows = materialize(rows)
             stored, near = self._folders_around(rows)
         clashes, outdated = None, []
         if near:
             clashes = self._clashes(rows, near)
-            rows = self._winners(rows, clashes, on_replace or {})
-            outdated = clashes.where("_wins").agg(F.collect_set(_FOLDER)).first()[0]
+            rows, outdated = together(
+                self.spark,
+                partial(self._winners, rows, clashes, on_replace or {}),
+                lambda: clashes.where("_wins").agg(F.collect_set(_FOLDER)).first()[0],
+            )
 
         written = rows.withColumn("piece", self._piece(F.lit(0))).hint("rebalance", "piece")
         moves, retired = self._moves(stored, outdated), None
@@ -104,10 +112,9 @@ class DatedTable:
 
     def _folders_around(self, rows: DataFrame) -> tuple[list[Row], list[str]]:
         """The entries of the rows' periods, and the folders whose times overlap the rows' own."""
-        arriving = rows.groupBy(self._period).agg(*self._span)
-        spans = {span.period: span for span in arriving.collect()}
-        stored = self._log.read().where(F.col("period").isin(list(spans))).collect()
-        return stored, [entry[_FOLDER] for entry in stored if _overlap(entry, spans[entry.period])]
+        arriving = rows.groupBy(self._period).agg(F.struct(*self._span).alias("new"))
+        stored = self._log.read().join(arriving, "period").collect()
+        return stored, [entry[_FOLDER] for entry in stored if _overlap(entry, entry.new)]
 
     def _clashes(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         """The keys of ``rows`` that are stored, with their folder and whether the new row wins."""

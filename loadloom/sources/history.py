@@ -7,6 +7,7 @@ from loadloom.functions.numbers import without_nans
 from loadloom.functions.times import WEEK
 from loadloom.plans.ordered import winning_rows
 from loadloom.plans.threads import together
+from loadloom.plans.workspace import materialize
 from loadloom.schemas import TABLE_SCHEMAS
 from loadloom.sources.dated import DatedTable
 from loadloom.sources.payloads import RECENCY, RECENCY_SCHEMA
@@ -47,34 +48,45 @@ class HourlyHistory:
 
         Of records for the same period, the one with the greatest import and then export is kept.
         """
-        if self.records.next_version() > 0:
-            return
         rows = empty_table(self.spark, _RECORD_SCHEMA).unionByName(
             without_nans(stored), allowMissingColumns=True
         )
-        self.quarantine.append(rows.where(F.col("start_time").isNull()), 0)
         leading = ["energy_import", "energy_export"]
         tie_breaks = stored.drop(*PERIOD, *leading).columns
         kept = winning_rows(rows.dropna(subset=PERIOD), PERIOD, [*leading, *tie_breaks])
-        self.records.upsert(kept.withColumn("merge_action", F.lit("kept")), 0)
+        together(
+            self.spark,
+            lambda: self.records.upsert(kept.withColumn("merge_action", F.lit("kept")), 0),
+            lambda: self.quarantine.append(rows.where(F.col("start_time").isNull()), 0),
+        )
 
-    def merge(self, fetched: DataFrame) -> None:
+    def merge(self, fetched: DataFrame, stored: DataFrame | None = None) -> None:
         """Upsert fetched records: they beat loaded ones, and the most recent fetch wins.
 
         ``merge_action`` tells whether a record was ``inserted`` or ``updated`` an existing one.
-        Only the folders that hold an updated record are rewritten, and none is shuffled.
+        Only the folders that hold an updated record are rewritten, and none is shuffled. Any
+        ``stored`` records go to :meth:`load` first, while the fetched ones are being prepared.
         """
-        item = ["response_id", "item_index"]
-        timeless = fetched.where(F.col("start_time").isNull())
-        unseen = timeless.join(self.quarantine.read(), item, "left_anti")
-        offered = newest_records(fetched).withColumn("merge_action", F.lit("inserted"))
+        (timeless, offered), _ = together(
+            self.spark,
+            lambda: self._prepared(fetched),
+            lambda: None if stored is None else self.load(stored),
+        )
+        unseen = timeless.join(self.quarantine.read(), ["response_id", "item_index"], "left_anti")
         on_replace = {"merge_action": F.lit("updated")}
         together(
             self.spark,
-            lambda: self.quarantine.append(unseen, self.quarantine.next_version()),
             lambda: self.records.upsert(offered, self.records.next_version(), on_replace),
+            lambda: self.quarantine.append(unseen, self.quarantine.next_version()),
         )
 
     def read(self) -> DataFrame:
         """Return the history with each record's ``merge_action``."""
         return self.records.read().drop(*RECENCY)
+
+    def _prepared(self, fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The fetched records without a start time, and the newest of the others."""
+        fetched = materialize(fetched)
+        newest = newest_records(fetched).withColumn("merge_action", F.lit("inserted"))
+        timeless = fetched.where(F.col("start_time").isNull())
+        return timeless, materialize(newest.select(*self.records.columns))

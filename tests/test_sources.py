@@ -399,3 +399,22 @@ def test_merging_into_the_history_again_or_out_of_order_changes_nothing(spark, t
             ("updated", None),
         ]
     assert tuples(history.quarantine.read(), "response_id") == [(None,), (6,), (7,)]
+
+
+@pytest.mark.parametrize(("table", "write"), [("records", "upsert"), ("quarantine", "append")])
+def test_a_load_that_wrote_one_of_its_two_tables_is_completed(spark, tmp_path, table, write):
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    rows = [{"meter_id": "m", "start_time": at, "energy_import": 1} for at in (utc("00:00"), None)]
+    stored = frame(spark, "hourly_readings", rows)
+    answer = responses(spark, "hourly", (200, '[{"startTime": "2025-03-03T01:00:00Z"}]'))
+    stopped = HourlyHistory(spark, str(tmp_path))
+    setattr(getattr(stopped, table), write, stop)
+    with pytest.raises(OSError, match="stopped"):
+        stopped.merge(payloads.hourly_records(answer), stored)
+
+    history = HourlyHistory(spark, str(tmp_path))
+    history.merge(payloads.hourly_records(answer), stored)
+    assert tuples(history.read(), "merge_action") == [("inserted",), ("kept",)]
+    assert tuples(history.quarantine.read(), "energy_import") == [(1,)]
