@@ -3,8 +3,12 @@
 Every write goes to a new subfolder named after its version and counts once Spark has marked it
 with ``_SUCCESS``. A write that died is thus invisible, and repeating a finished version does
 nothing. Files are never changed, moved or removed. A table has one writer at a time.
+
+The subfolders stand on *shelves*, each named after its first version, and only the shelves that
+hold a needed one are listed. A batch therefore does not slow down with every batch before it.
 """
 
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -35,6 +39,7 @@ class VersionedTable:
     # So many parts of one generation are rewritten as one of the next, which keeps a read to a few
     # dozen folders however long a stream has run.
     parts_per_generation = 16
+    versions_per_shelf = 1024
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -79,30 +84,32 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, first: int, last: int, generation: int = 0) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{last:010d}-{generation:02d}-{first}-{uuid.uuid4().hex}")
+        shelf = f"{self.path}/{last - last % self.versions_per_shelf:010d}"
+        writer.parquet(f"{shelf}/{last:010d}-{generation:02d}-{first}-{uuid.uuid4().hex}")
 
     def _parts(self, before: int | None = None) -> Iterator[_Part]:
         """Go back through the fewest finished parts that together hold each version once."""
         files, hadoop_path = file_system(self.spark, self.path)
-        # Hadoop sorts the listing by name, and thus by last version and then by generation.
-        listing = files.globStatus(hadoop_path(f"{self.path}/[0-9]*-*-*-*")) or []
-        indexes = range(len(listing))
-
-        def part_at(index: int) -> _Part:
-            path = listing[index].getPath().toString()
-            return _Part(*map(int, path.rsplit("/", 1)[1].split("-")[:3]), path)
-
-        def count_before(version: int) -> int:
-            return bisect_left(indexes, version, key=lambda index: part_at(index).last)
-
-        remaining = len(indexes) if before is None else count_before(before)
-        while remaining:
-            part = part_at(remaining - 1)
-            if files.exists(hadoop_path(part.path, "_SUCCESS")):
-                yield part
-                remaining = count_before(part.first)
-            else:
+        limit = math.inf if before is None else before
+
+        def below_limit(folder: str) -> Iterator[str]:
+            # Hadoop sorts the listing by name, and thus by version and then by generation.
+            listing = files.globStatus(hadoop_path(f"{folder}/[0-9]*")) or []
+
+            def version_at(index: int) -> int:
+                return int(listing[index].getPath().getName().partition("-")[0])
+
+            remaining = len(listing)
+            while remaining := bisect_left(range(remaining), limit, key=version_at):
                 remaining -= 1
+                yield listing[remaining].getPath().toString()
+
+        for shelf in below_limit(self.path):
+            for path in below_limit(shelf):
+                if files.exists(hadoop_path(path, "_SUCCESS")):
+                    part = _Part(*map(int, path.rsplit("/", 1)[1].split("-")[:3]), path)
+                    limit = part.first
+                    yield part
 
 
 class AppendTable(VersionedTable):

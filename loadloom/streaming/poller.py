@@ -80,9 +80,7 @@ class MeterPoller(StreamJob):
             timed = requests.withColumn("polled_at", slot_start("slot", self.period))
             self.polls.append(self.source(timed.select(*POLL)), version)
 
-        polls = self.polls.read(version + 1)
-        polls = polls.where(F.col("polled_at") >= slot_start(first, self.period))
-        runs = materialize(_extended(was_open, polls, self.period))
+        runs = materialize(_extended(was_open, self.polls.added_since(version), self.period))
         is_open = F.col("last_poll") == slot_start(last, self.period)
         self.ended_runs.append(runs.where(~is_open), version)
         self.open_runs.upsert(runs.where(is_open), version, retired=was_open)

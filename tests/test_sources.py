@@ -3,6 +3,8 @@
 import json
 from collections import Counter
 from datetime import date, datetime
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,8 +21,9 @@ from loadloom.jobs.collection import (
     poll_meters,
 )
 from loadloom.operators.unit_tree import unit_descendants
+from loadloom.plans.workspace import file_system
 from loadloom.schemas import MissingColumnsError
-from loadloom.sources import minute_files, payloads
+from loadloom.sources import minute_files, payloads, versioned
 from loadloom.sources.catalogs import scan_catalogs
 from loadloom.sources.chunks import calling_source, plan_chunks, recorded_source
 from loadloom.sources.dated import DatedTable
@@ -319,6 +322,25 @@ class TestVersionedTables:
         assert tuples(table.read()) == [("a", 11011), ("b", 100)]
         assert tuples(table.read(before=3)) == [("a", 11), ("b", 100)]
 
+    def test_only_the_shelves_of_needed_parts_are_listed(self, spark, tmp_path, monkeypatch):
+        table = AppendTable(spark, str(tmp_path), "id long")
+        table.parts_per_generation = table.versions_per_shelf = 2
+        versions = [0, 1, 2, 3, 6, 7, 8, 11, 12]
+        for version in versions:
+            table.append(spark.range(version, version + 1, 1, 1), version)
+        (tmp_path / f"{14:010d}" / f"{14:010d}-00-14-unfinished").mkdir(parents=True)
+        for before in (0, 3, 5, 9):
+            assert tuples(table.read(before)) == [(n,) for n in versions if n < before]
+        assert tuples(table.added_since(8)) == [(8,), (11,), (12,)]
+        assert table.next_version() == 13
+
+        files, hadoop_path = file_system(spark, table.path)
+        watched = SimpleNamespace(exists=files.exists, globStatus=Mock(wraps=files.globStatus))
+        monkeypatch.setattr(versioned, "file_system", lambda *_: (watched, hadoop_path))
+        assert tuples(table.read()) == [(n,) for n in versions]
+        listed = [call.args[0].getParent().toString() for call in watched.globStatus.mock_calls]
+        assert [int(path[-10:]) for path in listed if f"{tmp_path}/" in path] == [14, 12, 10]
+
     def test_precedence_beats_the_order_of_writes(self, spark, tmp_path):
         table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ["key"], precedence=["value"])
         table.upsert(frame(spark, self.SCHEMA, [("a", 9)]), 0)
