@@ -61,15 +61,19 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
 _READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[Callable[..., DataFrame]] = JOBS,
+    program: str = "loadloom",
+    purpose: str = "Meter and building energy analytics.",
+) -> argparse.ArgumentParser:
     """Describe every job by its signature and docstring."""
     parser = argparse.ArgumentParser(
-        prog="loadloom",
-        description="Meter and building energy analytics. @FILE reads arguments, one per line.",
+        prog=program,
+        description=f"{purpose} @FILE reads arguments, one per line.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0]
         command = commands.add_parser(_dashed(job.__name__), help=summary, description=text)
@@ -88,8 +92,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one of the :data:`JOBS`."""
+    run_job(build_parser(), argv, spark)
+
+
+def run_job(
+    parser: argparse.ArgumentParser, argv: Sequence[str] | None, spark: SparkSession | None
+) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
-    given = vars(build_parser().parse_args(argv))
+    given = vars(parser.parse_args(argv))
     job = given["job"]
 
     def value(parameter: inspect.Parameter) -> Any:
