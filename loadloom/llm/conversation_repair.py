@@ -1,6 +1,6 @@
 """Finding the faults of conversations, and repairing them into alternating turns at least cost.
 
-A conversation is handled in *parts* of a bounded number of rows, and nearly always is just one.
+A conversation is handled in *parts* of bounded rows and bytes, and nearly always is just one.
 The parts of a longer one are each reduced to their best paths between any two states. A tree over
 those settles the states at the borders, after which every part is repaired on its own, exactly as
 if the whole had been. Python sees only a character per row; see :mod:`.edit_paths`.
@@ -21,11 +21,13 @@ from loadloom.llm import edit_paths
 from loadloom.llm.corpus import WHITE_SPACE, text_or_empty
 from loadloom.llm.edit_paths import Move, Step, cheapest_repair, contracted, states_passed, steps_of
 from loadloom.llm.packing import batch_udf, each_row
-from loadloom.plans.ordered import with_row_number
+from loadloom.plans.ordered import with_row_number, with_total_before
 from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 
 PART_ROWS = 1024
+# In a part, a message takes the room of one more row for every so many bytes.
+ROW_BYTES = 16 << 10
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 SENTENCE_ENDS = ".!?"
@@ -67,7 +69,7 @@ def repair_conversations(turns: DataFrame, part_rows: int = PART_ROWS) -> DataFr
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
-    sizes = rows.groupBy(_CHAT).agg(F.count("*").alias("size"))
+    sizes = rows.groupBy(_CHAT).agg(F.sum(_room(part_rows)).alias("size"))
     long = materialize(sizes.where(F.col("size") > part_rows))
     parts = _in_one_part(lookup_join(rows, long, [_CHAT], "left_anti"))
     if longest := long.agg(F.max("size")).first()[0]:
@@ -108,6 +110,12 @@ def repair_report(parts: DataFrame) -> DataFrame:
     return whole.unionByName(in_order.mapInArrow(join_up, whole.schema))
 
 
+def _room(part_rows: int) -> Column:
+    """How many rows a message counts for. None takes more than a part, so no part stays empty."""
+    length = F.octet_length("role").cast("long") + F.octet_length("text")
+    return F.least(F.floor(length / ROW_BYTES) + 1, F.lit(part_rows))
+
+
 def _is_whole() -> Column:
     return (F.col("part") == 0) & F.col("is_last")
 
@@ -157,7 +165,8 @@ def _in_parts(rows: DataFrame, longest: int, part_rows: int) -> DataFrame:
     """Cut long conversations up; a part knows the row ``before`` it and its border states."""
     tagged = materialize(rows.withColumn("tag", F.monotonically_increasing_id()))
     said = F.sha2(F.concat(F.sha2("role", 256), "text"), 256)
-    numbered = with_row_number(tagged, [_CHAT], ["turn", "role", "text", "tag"], "place")
+    room = _room(part_rows)
+    numbered = with_total_before(tagged, [_CHAT], ["turn", "role", "text", "tag"], room, "place")
     numbered = materialize(numbered.withColumn("said", said))
     repeated = (
         numbered.groupBy(_CHAT, "said")
@@ -167,10 +176,10 @@ def _in_parts(rows: DataFrame, longest: int, part_rows: int) -> DataFrame:
     row = _judged(F.col("turn"), F.col("role"), F.col("text"), F.col("place") > F.col("origin"))
     parts = materialize(
         lookup_join(numbered, repeated, [_CHAT, "said"])
-        .groupBy(_CHAT, F.expr(f"(place - 1) div {part_rows}").alias("part"))
+        .groupBy(_CHAT, F.expr(f"place div {part_rows}").alias("part"))
         .agg(
             F.sort_array(F.collect_list(F.struct("place", row.alias("row"))))["row"].alias("rows"),
-            F.max(F.col("place") == F.col("size")).alias("is_last"),
+            F.max(F.col("place") + room == F.col("size")).alias("is_last"),
         )
     )
     step = batch_udf(lambda shape: contracted(steps_of(shape)), _STEP)(_shape()).alias("step")

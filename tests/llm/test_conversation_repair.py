@@ -6,7 +6,12 @@ from itertools import product
 
 import pytest
 
-from loadloom.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
+from loadloom.llm.conversation_repair import (
+    ROW_BYTES,
+    repair_conversations,
+    repair_report,
+    repaired_turns,
+)
 from loadloom.llm.edit_paths import cheapest_repair
 from tests.llm.support import by_id, plain_repair, with_clashes
 from tests.support import frame, tuples
@@ -80,6 +85,22 @@ def test_any_cut_into_parts_gives_the_plain_repair(cramped, part_rows):
     assert tuples(repaired_turns(parts)) == sorted(turns, key=by_id)
 
 
+def test_few_but_long_messages_are_spread_over_parts(spark):
+    rng, part_rows = random.Random(5), 32
+    lengths = [rng.choice([0, 3, 9, 9, 40]) * ROW_BYTES for _ in range(part_rows - 1)]
+    chats = {
+        1: [(n, rng.choice(["user", "assistant"]), f"{n:<{k}}.") for n, k in enumerate(lengths)],
+        2: [(0, "user", "Go on."), (1, "assistant", "and on " * 8 * ROW_BYTES)],
+    }
+    table = frame(spark, TURNS, [(n, *said) for n, rows in chats.items() for said in rows])
+
+    parts = repair_conversations(table, part_rows)
+
+    assert tuples(repair_report(parts)) == [(n, *plain_repair(chats[n])[0]) for n in chats]
+    held = [[len(said.text) for said in part.messages] for part in parts.collect()]
+    assert len(held) > 5 and max(sum(sizes[:-1]) for sizes in held) < part_rows * ROW_BYTES
+
+
 def test_gaps_beyond_64_bits_are_null(spark):
     far = [(-(2**63), "user", "A?"), (2**63 - 1, "assistant", "B.")]
     rows = [(1, *far[0]), (1, *far[1]), (2, *far[0]), (2, -9, "user", "C?"), (2, *far[1])]
