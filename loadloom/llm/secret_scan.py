@@ -156,11 +156,12 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(
-    documents: DataFrame, scanner: SecretScanner, mark: str = "[SECRET]"
+    documents: DataFrame, scanner: SecretScanner, mark: str = "[SECRET]", spans: str | None = None
 ) -> DataFrame:
     """Put one ``mark`` in ``text`` for each stretch that :func:`find_secrets` covers.
 
-    All other texts, null ones included, and all other columns stay as they are.
+    All other texts, null ones included, and all other columns stay as they are. ``spans`` names a
+    column to add, in which the same scan reports the secrets by their places in the original text.
     """
 
     def marked(text: str, secrets: list[Secret]) -> str:
@@ -168,13 +169,17 @@ def redact_secrets(
         starts, ends = zip(*[stretch.span() for stretch in stretches])
         return mark.join(text[end:start] for end, start in zip([0, *ends], [*starts, None]))
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(from_arrow_type(pa.struct({"text": pa.string(), "secrets": _SECRETS})))
     def redacted(texts: pa.Array) -> pa.Array:
-        pairs = zip(texts, scanner.scan(texts))
+        secrets = scanner.scan(texts)
+        pairs = zip(texts, secrets)
         changed = [marked(text.as_py(), found) if found else None for text, found in pairs]
-        return pa.array(changed, pa.string())
+        fields = [pa.array(changed, pa.string()), pa.array(secrets, _SECRETS)]
+        return pa.StructArray.from_arrays(fields, ["text", "secrets"])
 
-    return documents.withColumn("text", F.coalesce(redacted(_valid_text()), "text"))
+    outcome = redacted(_valid_text())
+    reported = {spans: outcome["secrets"]} if spans else {}
+    return documents.withColumns({"text": F.coalesce(outcome["text"], "text"), **reported})
 
 
 def _valid_text() -> Column:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from loadloom.llm.secret_scan import RANDOM, SecretScanner, find_secrets, redact_secrets
 from tests.llm.support import ODD_ROWS, documents, plain_secrets, prose, with_clashes
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 KEY = "q7ZxV0bKp2RwY9mLd4HsN8cJf3Tg"
 
@@ -102,5 +102,12 @@ def test_whole_documents_are_scanned_and_redacted(spark):
     assert redacted == tuples(documents(spark, marked), "doc_id", "text")
 
 
+def test_one_scan_both_redacts_and_reports(spark):
+    table, scanner = documents(spark, [(1, f"é {KEY}"), *ODD_ROWS]), SecretScanner.load()
+    redacted = redact_secrets(table, scanner, spans="secrets")
+    assert redacted.drop("text").collect() == find_secrets(table, scanner).drop("text").collect()
+    assert physical_plan(redacted).count("redacted(") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_secrets(documents(spark, []), SecretScanner.load()).isEmpty()
