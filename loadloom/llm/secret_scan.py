@@ -79,12 +79,14 @@ class SecretScanner:
     """A string of ``min_length`` key characters is random below ``max_chars_per_token``.
 
     The defaults suit the default vocabulary, under which words lie above 2 and random letters and
-    digits around 1.25.
+    digits around 1.25. The span of an assignment is its value, which is all that needs redacting;
+    with ``whole_matches`` it starts at the keyword.
     """
 
     vocabulary: bytes
     min_length: int = 20
     max_chars_per_token: float = 1.8
+    whole_matches: bool = False
 
     @classmethod
     def load(cls, path: str | None = None, **settings: float) -> "SecretScanner":
@@ -95,10 +97,11 @@ class SecretScanner:
     def scan(self, texts: pa.Array) -> list[list[Secret]]:
         """Find the secrets of texts that are not null, by start and then in the order of kinds."""
         found: list[list[Secret]] = [[] for _ in range(len(texts))]
+        group = 0 if self.whole_matches else 1
         for kind, pattern, min_length in RULES:
             for number, text in _matching(texts, pattern):
-                spans = (match.span(1) for match in re.finditer(pattern, text, re.A))
-                found[number] += [Secret(kind, a, b) for a, b in spans if b - a >= min_length]
+                matches = (m for m in re.finditer(pattern, text, re.A) if len(m[1]) >= min_length)
+                found[number] += [Secret(kind, *match.span(group)) for match in matches]
         for number, text in _matching(texts, self._candidate("/")):
             covered = _covered(len(text), found[number])
             random = self._random_strings(_KNOWN.sub(lambda known: " " * len(known[0]), text))

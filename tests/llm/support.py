@@ -60,10 +60,11 @@ def by_id(row: tuple) -> tuple:
     return row[0] is not None, row[0] or 0, *row[1:]
 
 
-def plain_secrets(text: str) -> list[tuple[str, int, int]]:
-    """The secrets of known form, by start and then by kind."""
+def plain_secrets(text: str, group: int = 2) -> list[tuple[str, int, int]]:
+    """The secrets of known form, by start and then by kind; an assignment spans its ``group``."""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2), 6) for m in re.finditer(assign, text, re.I | re.A)]
+    assignments = re.finditer(assign, text, re.I | re.A)
+    found = [("assign", *m.span(group), 6) for m in assignments if len(m[2]) >= 6]
     found += [("access", *m.span(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [("hex", *m.span(), 24) for m in re.finditer("[0-9a-f]+", text)]
     spans = [(kind, start, end) for kind, start, end, least in found if end - start >= least]

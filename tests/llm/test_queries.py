@@ -90,7 +90,7 @@ def test_benchmark_matches_equal_their_definition(spark, sample_folder, defined)
 
 def test_secret_spans_are_those_of_the_plain_patterns(spark, sample_folder, texts):
     def described(text):
-        spans = plain_secrets(text)
+        spans = plain_secrets(text, group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         return *counts, sha256(listed.encode()).hexdigest(), listed
@@ -98,3 +98,15 @@ def test_secret_spans_are_those_of_the_plain_patterns(spark, sample_folder, text
     wanted = [(number, *described(text)) for number, text in texts.sort_index().items()]
     assert tuples(queries.secret_spans(spark, sample_folder)) == wanted
     assert any(row[1] for row in wanted)
+
+
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, f"😀 API_key = '{'0f' * 12}'"), (2, "password: abcde"), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    spans, nothing = "assign:2:37,hex:13:37", sha256(b"").hexdigest()
+    assert tuples(queries.secret_spans(spark, str(tmp_path))) == [
+        (1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans),
+        *[(number, 0, 0, 0, nothing, "") for number in (2, 3)],
+    ]
