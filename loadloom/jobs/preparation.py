@@ -115,16 +115,28 @@ def store_readings(spark: SparkSession, table: str, readings: Input, folder: str
 
 
 def merge_minute_temperature(
-    spark: SparkSession, readings: Input, meters: Input, weather: Input, output: str
+    spark: SparkSession,
+    readings: Input,
+    meters: Input,
+    weather: Input,
+    output: str,
+    *,
+    compressed: bool = False,
 ) -> DataFrame:
-    """Write the hourly ``temperatures``, and the minute ``readings`` with theirs, sorted."""
-    readings = minute_input(spark, readings, _BY_METER_AND_TIME)
+    """Write the hourly ``temperatures``, and the minute ``readings`` with theirs, sorted.
+
+    As text the readings take many times their stored size; ``compressed`` writes gzip parts.
+    """
+    minutes = minute_input(spark, readings, _BY_METER_AND_TIME)
     weather = weather_input(spark, weather)
     meters = parquet_input(spark, meters, "meters")
-    merged = materialize(with_hourly_temperature(readings, meters, weather))
+    merged = with_hourly_temperature(minutes, meters, weather)
+    if not isinstance(readings, DataFrame):
+        # Files are parsed once. A table is read again, which costs less than a copy of it.
+        merged = materialize(merged)
     write_csv(hourly_temperatures(weather), f"{output}/temperatures")
-    export = merged.drop("weather_hour")
-    write_csv(export, f"{output}/readings", sep=";", sort_by=_BY_METER_AND_TIME)
+    export, path = merged.drop("weather_hour"), f"{output}/readings"
+    write_csv(export, path, sep=";", sort_by=_BY_METER_AND_TIME, compressed=compressed)
     return merged
 
 

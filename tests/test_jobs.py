@@ -1,5 +1,6 @@
 """The jobs from files to files, started from the command line as an operator would."""
 
+import gzip
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from loadloom import cli
 from loadloom.forecasting.peak_model import ForecastSettings
 from loadloom.functions.numbers import without_nans
-from loadloom.jobs import forecasts, reports
+from loadloom.jobs import forecasts, preparation, reports
 from loadloom.operators.segments import NoUsableSegmentWarning
 from loadloom.queries.parameters import BASE_URL, EXPORTED_UNIT_NAMES
 from loadloom.schemas import HOURLY_COLUMNS, MINUTE_COLUMNS, MissingColumnsError
@@ -135,6 +136,21 @@ def test_merged_minute_readings_feed_the_studies(run, assert_export, files, tiny
         assert len(csv_lines(out / study / "errors")) == 3
 
 
+def test_a_compressed_merge_holds_the_same_lines_and_copies_no_table(spark, tiny_folder, out):
+    names = "minute_readings", "meters", "weather_readings"
+    tables = [read_table(spark, tiny_folder, name) for name in names]
+    preparation.merge_minute_temperature(spark, *tables, str(out / "plain"))
+    merged = preparation.merge_minute_temperature(spark, *tables, str(out), compressed=True)
+    packed = [part.read_bytes() for part in sorted(out.glob("readings/part-*.csv.gz"))]
+    lines = [line for part in packed for line in gzip.decompress(part).decode().splitlines()[1:]]
+    plain = csv_lines(out / "plain/readings")[1:]
+    assert sorted(lines) == sorted(plain)
+    assert [line.split(";")[:2] for line in lines] == [line.split(";")[:2] for line in plain]
+    assert sum(map(len, packed)) < sum(map(len, plain)) / 3
+    assert minute_input(spark, str(out / "readings")).count() == len(plain)
+    assert "ExistingRDD" not in physical_plan(merged).split("Scan parquet")[0]
+
+
 def test_merged_hourly_readings_feed_the_forecasts(run, assert_export, files, tiny_folder, out):
     meters = table_path(tiny_folder, "meters")
     run("merge-hourly-temperature", files / "hourly", meters, files / "weather", out)
