@@ -7,14 +7,14 @@ failed also finds nothing, and says why in ``error``.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import nan_to_null
 from loadloom.functions.text import parse_instant
-from loadloom.functions.times import shifted
+from loadloom.functions.times import MINUTE, shifted, slot_of, slot_start
 from loadloom.operators.live import FRESH_FOR
-from loadloom.plans.ordered import with_max_before
+from loadloom.plans.skew import lookup_join
 from loadloom.plans.workspace import materialize
 from loadloom.schemas import MEASURE_NAMES, POLL_MEASURES
 from loadloom.sources.chunks import CHUNK, Source
@@ -61,23 +61,36 @@ def service_polls(source: Source) -> PollSource:
 def stored_polls(readings: DataFrame) -> PollSource:
     """Answer from minute readings, as the service did; at one time, the greatest values count.
 
-    Polls and readings are merged into one timeline, so a meter may report as densely as it likes.
+    The stretch in which a reading is the answer follows from the readings alone. The polls, which
+    are far more, only look up the stretches of their meter and minute.
     """
     time = F.col("timestamp_utc")
     measures = [nan_to_null(MEASURE_NAMES[name]).alias(name) for name in POLL_MEASURES]
-    reading = F.struct(time.alias("reading_time"), *measures).alias("reading")
+    finding = time.alias("reading_time"), *measures
 
     def answer(polls: DataFrame) -> DataFrame:
-        asked = materialize(polls.select(*POLL, F.lit(True).alias("is_poll")))
-        ends = shifted(F.min("polled_at"), -FRESH_FOR), F.max("polled_at")
-        bounds = asked.agg(*map(F.unix_micros, ends)).first()
+        at = F.col("polled_at")
+        ends = shifted(F.min(at), -FRESH_FOR), F.max(at)
+        bounds = polls.agg(*map(F.unix_micros, ends)).first()
         in_reach = time.between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in bounds])
-        offers = readings.where(in_reach).select("meter_id", time.alias("polled_at"), reading)
-        timeline = asked.unionByName(offers, allowMissingColumns=True)
-        readings_first = ["polled_at", "is_poll"]
-        carried = with_max_before(timeline, ["meter_id"], readings_first, "reading", "last")
-        is_fresh = F.col("polled_at") <= shifted("last.reading_time", FRESH_FOR)
-        found = carried.where("is_poll").withColumn("last", F.when(is_fresh, F.col("last")))
-        return found.select(*POLL, "last.*", F.lit(None).cast("string").alias("error"))
+        offers = _by_minute(readings.where(in_reach).select("meter_id", *finding))
+        asked = polls.select(*POLL, slot_of(at, MINUTE).alias("minute"))
+        is_answer = (F.col("reading_time") <= at) & (F.unix_micros(at) <= F.col("last_micro"))
+        found = lookup_join(asked, offers, ["meter_id", "minute"], where=is_answer)
+        return found.select(*POLL, *FINDING, F.lit(None).cast("string").alias("error"))
 
     return answer
+
+
+def _by_minute(findings: DataFrame) -> DataFrame:
+    """Repeat a reading for each ``minute`` in which it is fresh and latest, to ``last_micro``."""
+    expiry = shifted("reading_time", FRESH_FOR)
+    minutes = F.sequence(slot_of("reading_time", MINUTE), slot_of(expiry, MINUTE))
+    in_order = Window.partitionBy("meter_id", "minute").orderBy(*FINDING)
+    replaced = F.unix_micros(F.lead("reading_time").over(in_order))
+    first_micro = F.unix_micros(F.greatest("reading_time", slot_start("minute", MINUTE)))
+    return (
+        findings.withColumn("minute", F.explode(minutes))
+        .withColumn("last_micro", F.least(F.unix_micros(expiry), replaced - 1))
+        .where(first_micro <= F.col("last_micro"))
+    )

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.times import (
@@ -27,6 +27,7 @@ _RUN_SCHEMA = (
     "meter_id string, first_poll timestamp, last_poll timestamp, poll_count bigint, "
     + _FINDING_SCHEMA
 )
+_WORD_BITS = 64
 
 
 def past_clock(spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
@@ -107,10 +108,38 @@ class MeterPoller(StreamJob):
         return range(0) if last is None else range(start, last + 1)
 
 
+def _short_runs(polls: DataFrame, period: timedelta) -> DataFrame:
+    """Find the runs within each stretch of 64 periods, without sorting or shuffling the polls.
+
+    A stretch's polls with one finding are the bits of a word, which tasks fold as they read.
+    """
+    slot, word = slot_of("polled_at", period), F.col("word")
+    place = F.pmod(slot, F.lit(_WORD_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    words = polls.groupBy("meter_id", (slot - place).alias("origin"), *FINDING).agg(
+        F.bit_or(bit).alias("word"), F.min(place).alias("lowest"), F.max(place).alias("highest")
+    )
+
+    def edges(neighbours: Column, only: str) -> Column:
+        marks = word.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.sequence(F.col("lowest"), F.col("highest"))
+        several = F.filter(places, lambda at: F.getbit(marks, at.cast("int")) == 1)
+        return F.when(F.bit_count(marks) == 1, F.array(only)).otherwise(several)
+
+    opening = edges(F.shiftleft(word, 1), "lowest").alias("first")
+    closing = edges(F.shiftrightunsigned(word, 1), "highest").alias("last")
+    return words.select("*", F.inline(F.arrays_zip(opening, closing))).select(
+        "meter_id",
+        slot_start(F.col("origin") + F.col("first"), period).alias("first_poll"),
+        slot_start(F.col("origin") + F.col("last"), period).alias("last_poll"),
+        (F.col("last") - F.col("first") + 1).alias("poll_count"),
+        *FINDING,
+    )
+
+
 def _extended(runs: DataFrame, polls: DataFrame, period: timedelta) -> DataFrame:
     """Join runs and later polls into maximal runs. All meters have equally many polls."""
-    at = F.col("polled_at")
-    pieces = runs.union(polls.select("meter_id", at, at, F.lit(1), *FINDING))
+    pieces = runs.union(_short_runs(polls, period))
     in_time = Window.partitionBy("meter_id").orderBy("first_poll")
     expected = F.lag(F.struct(shifted("last_poll", period).alias("first_poll"), *FINDING))
     opens = ~expected.over(in_time).eqNullSafe(F.struct("first_poll", *FINDING))

@@ -123,6 +123,16 @@ class TestPoller:
         ]
         assert job.live_polls().dtypes == frame(spark, "live_polls", []).dtypes
 
+    def test_dense_readings_answer_without_a_broadcast_too(self, cramped, tmp_path):
+        readings = [(step / 4, step) for step in range(520)] + [(70, 1000)]
+        stored = [("m", self.START + second * SECOND, power) for second, power in readings]
+        source = stored_polls(frame(cramped, "minute_readings", stored))
+        job = MeterPoller(cramped, str(tmp_path), frame(cramped, "meters", [("m",)]), source)
+        assert self.runs(replay(job, [self.ticks(cramped, 0, 200)])) == [
+            *[("m", at, at, 1, 1000 if at == 70 else 4 * at) for at in range(130)],
+            ("m", 130, 200, 71, 519),
+        ]
+
     def test_failed_polls_are_recorded_and_a_repeated_batch_asks_no_more(
         self, spark, tmp_path, monkeypatch
     ):
