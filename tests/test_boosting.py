@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -48,3 +49,24 @@ def test_a_small_set_needs_no_job_per_tree_and_its_model_can_be_saved(spark, tmp
     assert 0 < len(context.statusTracker().getJobIdsForGroup("small fit")) <= 5
     model.save(str(tmp_path / "model"))
     assert model.getNumTrees == 50 and BoostedTrees.load(str(tmp_path / "model")) == model
+
+
+def test_most_trees_neither_sum_all_rows_nor_rewrite_the_cache(spark, monkeypatch):
+    rows, settings = examples(spark, 900), {"maxIter": 11, "maxDepth": 2, "seed": 42}
+    wanted = predictions(HistogramBooster(**settings).fit(rows), rows)
+    caches, persist, roots, grow = [], RDD.persist, [], boosting._Growth._tree
+
+    def caching(rdd, level):
+        caches.append(level)
+        return persist(rdd, level)
+
+    def growing(growth, number, root, histograms):
+        roots.append(root)
+        return grow(growth, number, root, histograms)
+
+    monkeypatch.setattr(boosting, "TASK_ROWS", 500)
+    monkeypatch.setattr(RDD, "persist", caching)
+    monkeypatch.setattr(boosting._Growth, "_tree", growing)
+    found = predictions(HistogramBooster(**settings).fit(rows), rows)
+    np.testing.assert_allclose(found, wanted, rtol=0, atol=1e-9)
+    assert len(caches) == 3 and sum(root is None for root in roots) == 1
