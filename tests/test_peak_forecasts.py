@@ -1,6 +1,8 @@
 """The peak forecaster and its rules, on a fleet whose peaks are planted and thus known."""
 
+import re
 from dataclasses import replace
+from datetime import date
 from random import Random
 
 import numpy as np
@@ -9,14 +11,23 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from loadloom import HOURLY_LOAD
-from loadloom.forecasting import features, rules
+from loadloom.forecasting import backtest, features, rules
 from loadloom.forecasting.peak_model import ForecastSettings, PeakModel
 from loadloom.forecasting.peaks import NotFittedError, PeakForecaster
 from loadloom.functions.times import HOUR
 from loadloom.operators.intervals import intervals_with_thresholds
 from loadloom.plans.ordered import winning_rows
 from loadloom.plans.workspace import materialize
-from tests.support import as_pandas, assert_same_rows, frame, series_frame, spaced, tuples, utc
+from tests.support import (
+    as_pandas,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    series_frame,
+    spaced,
+    tuples,
+    utc,
+)
 
 QUICK = ForecastSettings(trees=8)
 HISTORY = "meter_id string, start_time timestamp, energy_import double, air_temperature double"
@@ -221,3 +232,9 @@ def test_an_alert_is_due_thirty_to_forty_five_minutes_ahead_on_the_same_date(spa
         frame(spark, "meter_id string, predicted_hour double", hours),
     )
     assert tuples(alerts, "peak_time", "minutes_ahead") == [(utc("10:30"), 30), (utc("10:45"), 45)]
+
+
+def test_all_pairs_of_models_score_in_one_pass(history):
+    pooled = PeakForecaster(replace(QUICK, pooled=True)).fit(history)
+    assert len(pooled.model.regressors) > 2
+    assert physical_plan(pooled.training_fit()).count("ArrowEvalPython") == 1
