@@ -234,6 +234,19 @@ def test_an_alert_is_due_thirty_to_forty_five_minutes_ahead_on_the_same_date(spa
     assert tuples(alerts, "peak_time", "minutes_ahead") == [(utc("10:30"), 30), (utc("10:45"), 45)]
 
 
+def test_features_take_one_shuffle_and_equal_those_of_crowded_meters(spark, cramped):
+    planted = planted_rows()
+    rows = [*planted, *planted[::7], *[(m, at, None, air) for m, at, _, air in planted[::9]]]
+
+    def table(session):
+        history = frame(session, HISTORY, rows)
+        return features.interval_features(history, intervals_with_thresholds(history), QUICK.lags)
+
+    whole = table(spark)
+    assert re.findall(r"\bExchange\b|Join", physical_plan(whole)) == ["Exchange"]
+    assert_same_rows(whole.drop("place"), table(cramped).drop("place"))
+
+
 def test_all_pairs_of_models_score_in_one_pass(history):
     pooled = PeakForecaster(replace(QUICK, pooled=True)).fit(history)
     assert len(pooled.model.regressors) > 2
