@@ -251,3 +251,11 @@ def test_all_pairs_of_models_score_in_one_pass(history):
     pooled = PeakForecaster(replace(QUICK, pooled=True)).fit(history)
     assert len(pooled.model.regressors) > 2
     assert physical_plan(pooled.training_fit()).count("ArrowEvalPython") == 1
+
+
+def test_lagged_rows_get_their_peak_hour_without_a_join(history, forecaster):
+    lagged, intervals = features.with_lags(history, QUICK.lags), forecaster.model.intervals
+    table = features.features_of_lagged(lagged, intervals, QUICK.lags)
+    assert re.findall(r"\bExchange\b|Join", physical_plan(table)) == ["Exchange"]
+    planted = {(meter, hour) for meter, hours in PEAK_HOURS.items() for hour in hours}
+    assert set(tuples(table, "meter_id", "peak_hour")) == planted
