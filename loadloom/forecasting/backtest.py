@@ -26,7 +26,8 @@ def warning_backtest(
     A forecast rests on the interval's last feature row up to then, that of ``feature_time``.
     ``actual_peak`` and ``actual_hour`` tell what came in that interval on the same date.
     """
-    history = materialize(history)
+    temperature = ["air_temperature"] if "air_temperature" in history.columns else []
+    history = materialize(HOURLY_LOAD.points(history, *temperature))
     is_held_out = F.col("start_time") >= instant(held_out_from)
     forecaster = PeakForecaster(settings).fit(history.where(~is_held_out))
     loads = HOURLY_LOAD.points(history.where(is_held_out)).withColumnRenamed("start_time", "as_of")

@@ -259,3 +259,8 @@ def test_lagged_rows_get_their_peak_hour_without_a_join(history, forecaster):
     assert re.findall(r"\bExchange\b|Join", physical_plan(table)) == ["Exchange"]
     planted = {(meter, hour) for meter, hours in PEAK_HOURS.items() for hour in hours}
     assert set(tuples(table, "meter_id", "peak_hour")) == planted
+
+
+def test_a_backtest_reads_only_the_columns_it_needs(history):
+    wide = history.withColumn("note", F.raise_error("an unused column was read").cast("string"))
+    assert not backtest.warning_backtest(wide, date(2025, 4, 10), QUICK).isEmpty()
