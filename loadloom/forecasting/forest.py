@@ -1,17 +1,20 @@
-"""Random forests that are fitted, saved and applied a batch of trees at a time.
+"""Random forests that stay on the executors, or are fitted and saved a batch of trees at a time.
 
 MLlib keeps a whole model on the driver and sends it to every task that applies it, and deep trees
-grow with their training rows. A forest is the mean of independent trees, so it can be put together
-from smaller forests, each of which learns from all rows and is let go once it has had its say.
+grow with their training rows. Trees are therefore grown where they vote, unless they are to be
+saved. A forest is the mean of independent trees, so a saved one is put together from smaller MLlib
+forests, each of which learns from all rows and is let go once it has had its say.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.forecasting.bagging import with_bagged_predictions
 from loadloom.forecasting.training import fit_once
 from loadloom.plans.threads import side_by_side
 from loadloom.plans.workspace import materialize
@@ -55,8 +58,14 @@ def with_forest_predictions(
     ``rows`` needs the vector ``features``. With a folder ``fits`` every batch is saved there, and a
     later call on the same training set fits only the batches that are missing.
     """
-
-    def with_batch(scored: DataFrame, number: int, trees: int) -> DataFrame:
+    sizes = settings.batches(training.count())
+    seeds = [seed + number * _SEED_STRIDE for number in range(len(sizes))]
+    if fits is None:
+        numbers = [range(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
+        shape = settings.depth, settings.min_leaf_rows
+        return with_bagged_predictions(rows, training, targets, dict(zip(seeds, numbers)), *shape)
+
+    def with_batch(scored: DataFrame, batch_seed: int, trees: int) -> DataFrame:
         def fit(label: str) -> RandomForestRegressionModel:
             estimator = RandomForestRegressor(
                 labelCol=label,
@@ -65,7 +74,7 @@ def with_forest_predictions(
                 maxDepth=settings.depth,
                 minInstancesPerNode=settings.min_leaf_rows,
                 featureSubsetStrategy="all",
-                seed=seed + number * _SEED_STRIDE,
+                seed=batch_seed,
             )
             return fit_once(estimator, training, RandomForestRegressionModel, fits)
 
@@ -75,6 +84,6 @@ def with_forest_predictions(
         return materialize(scored)
 
     predicted = rows.withColumns(dict.fromkeys(targets.values(), F.lit(0.0)))
-    for batch in enumerate(settings.batches(training.count())):
+    for batch in zip(seeds, sizes):
         predicted = with_batch(predicted, *batch)
     return predicted

@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from loadloom.forecasting import bagging
 from loadloom.forecasting.forest import DEEP_FOREST, ForestSettings, with_forest_predictions
-from loadloom.forecasting.training import training_set
+from loadloom.forecasting.training import feature_vector, training_set
 from tests.support import as_pandas
 
 SMALL = ForestSettings(trees=10, depth=4, max_batch_nodes=4 * 31)
@@ -51,3 +52,28 @@ def test_the_prediction_is_the_mean_of_all_trees_also_after_a_stop(spark, tmp_pa
         assert len(set(votes)) == 10 and row.guess == pytest.approx(np.mean(votes))
     found = as_pandas(scored.drop("features"))
     assert (found.guess - found.y).abs().max() < 5
+
+
+def noisy_days(spark, count):
+    """Rows to predict, and a training set of four fifths of them."""
+    columns = {"a": F.randn(1), "b": F.greatest(F.randn(2), F.lit(0)), "c": F.col("id") % 7}
+    labels = {"size": F.sin("a") * F.col("c") + F.randn(3), "hour": F.floor(F.rand(4) * 24)}
+    days = spark.range(count, numPartitions=3).withColumns(columns).withColumns(labels)
+    training = training_set(days.where("id % 5 < 4"), list(columns), list(labels), count)
+    return days.select("id", feature_vector(columns).alias("features")), training
+
+
+def guesses(rows, training, settings, fits=None):
+    targets = {"size": "size_guess", "hour": "hour_guess"}
+    scored = with_forest_predictions(rows, training, targets, settings, 7, fits)
+    return as_pandas(scored.drop("features")).sort_values("id").to_numpy()
+
+
+@pytest.mark.parametrize(("count", "depth"), [(1, 16), (600, 16), (13_000, 5)])
+def test_unsaved_trees_vote_like_mllibs_without_a_model_on_the_driver(
+    spark, tmp_path, monkeypatch, count, depth
+):
+    days, settings = noisy_days(spark, count), ForestSettings(5, depth, max_batch_nodes=4000)
+    wanted = guesses(*days, settings, str(tmp_path))
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("trees collected"))
+    np.testing.assert_allclose(guesses(*days, settings), wanted, rtol=0, atol=1e-9)
