@@ -77,3 +77,10 @@ def test_unsaved_trees_vote_like_mllibs_without_a_model_on_the_driver(
     wanted = guesses(*days, settings, str(tmp_path))
     monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("trees collected"))
     np.testing.assert_allclose(guesses(*days, settings), wanted, rtol=0, atol=1e-9)
+
+
+def test_nodes_too_large_for_a_task_are_split_across_tasks_first(spark, monkeypatch):
+    days, settings = noisy_days(spark, 900), ForestSettings(3, 3, min_leaf_rows=20)
+    wanted = guesses(*days, settings)
+    monkeypatch.setattr(bagging, "NODE_ROWS", 300)
+    np.testing.assert_allclose(guesses(*days, settings), wanted, rtol=0, atol=1e-9)
