@@ -70,3 +70,10 @@ def test_most_trees_neither_sum_all_rows_nor_rewrite_the_cache(spark, monkeypatc
     found = predictions(HistogramBooster(**settings).fit(rows), rows)
     np.testing.assert_allclose(found, wanted, rtol=0, atol=1e-9)
     assert len(caches) == 3 and sum(root is None for root in roots) == 1
+
+
+def test_a_packed_set_is_not_read_row_by_row_again(spark):
+    rows, booster = examples(spark, 400), HistogramBooster(**SETTINGS)
+    wanted = booster.fit(rows)
+    booster.packed = booster._pack(rows)
+    assert booster.fit(rows.where(F.raise_error("the rows were read").cast("boolean"))) == wanted
