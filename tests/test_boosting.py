@@ -1,5 +1,7 @@
 """Boosting on packed blocks gives MLlib's trees, in far fewer Spark jobs or row visits."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -77,3 +79,14 @@ def test_a_packed_set_is_not_read_row_by_row_again(spark):
     wanted = booster.fit(rows)
     booster.packed = booster._pack(rows)
     assert booster.fit(rows.where(F.raise_error("the rows were read").cast("boolean"))) == wanted
+
+
+def test_a_worker_does_not_walk_its_modules_after_every_pass(spark):
+    growth = boosting._Growth(trees=1, depth=1, rate=0.1, min_leaf_rows=1, width=2)
+    block = boosting._Block(np.zeros((2, 3), np.uint8), np.ones(3))
+
+    def is_walked(block):
+        growth._histograms([], [], 0, True, block)
+        return any(tracked is np for tracked in gc.get_objects())
+
+    assert spark.sparkContext.parallelize([block], 1).map(is_walked).collect() == [False]
