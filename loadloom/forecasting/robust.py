@@ -13,7 +13,7 @@ from loadloom.operators.intervals import base_thresholds
 from loadloom.operators.profiles import historical_peak_hour
 from loadloom.operators.segments import find_segments, readings_in_segments, usable_segments
 from loadloom.plans.skew import lookup_join
-from loadloom.plans.workspace import materialize
+from loadloom.plans.workspace import materialize, materialize_columns
 from loadloom.schemas import HOURLY_LOAD
 
 # The ``interval_index`` of a forecast that is for the day as a whole.
@@ -45,7 +45,7 @@ def usable_history(history: DataFrame) -> UsableHistory:
     temperature = ["air_temperature"] if "air_temperature" in history.columns else []
     points = HOURLY_LOAD.points(history, *temperature)
     readings = readings_in_segments(points, segments).select(*points.columns)
-    return UsableHistory(segments, materialize(readings))
+    return UsableHistory(segments, materialize_columns(readings))
 
 
 def robust_forecast(
