@@ -8,15 +8,15 @@ not calendar days, so the windows hold one row per meter and date.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
-from math import ceil
+from math import ceil, nan
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.forecasting.forest import DEEP_FOREST, ForestSettings, with_forest_predictions
 from loadloom.forecasting.training import feature_vector, training_set
-from loadloom.functions.numbers import clamp, time_of_peak
+from loadloom.functions.numbers import clamp
 from loadloom.functions.times import HOUR, QUARTER_HOUR
 from loadloom.operators.coverage import COMPLETE_DAY_ROWS
 from loadloom.operators.daily_shapes import complete_profiles, decompose, gather_days, normalize
@@ -82,15 +82,20 @@ def day_ahead_features(hours: DataFrame) -> DataFrame:
 
 def multiscale_features(quarter_hours: DataFrame) -> DataFrame:
     """Give each complete day's branch maxima ``c0`` to ``c5``, its peak time and temperature."""
-    days = (
-        morphological_modes(quarter_hours)
-        .groupBy(*_DAY)
-        .agg(
-            *[F.max(branch).alias(f"c{i}") for i, branch in enumerate(_BRANCHES)],
-            F.sum(_BRANCHES[-1]).alias("base_sum"),
-            (time_of_peak("slot_power", "slot_index") * (QUARTER_HOUR / HOUR)).alias("peak_hr"),
-            F.avg("air_temperature").alias("mean_temp"),
-        )
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    peak = F.coalesce(F.array_max(F.array_remove("slot_power", nan)), F.lit(nan))
+    peak_slot = F.element_at("slot_index", F.array_position("slot_power", peak).cast("int"))
+    degrees = F.col("air_temperature")
+    modes = morphological_modes(quarter_hours, per_day=True)
+    days = modes.withColumn("air_temperature", F.array_compact(degrees)).select(
+        *_DAY,
+        *[F.array_max(branch).alias(f"c{i}") for i, branch in enumerate(_BRANCHES)],
+        total(F.col(_BRANCHES[-1])).alias("base_sum"),
+        (peak_slot * (QUARTER_HOUR / HOUR)).alias("peak_hr"),
+        F.try_divide(total(degrees), F.size(degrees)).alias("mean_temp"),
     )
     return _with_lags(days, "c0", "c0")
 

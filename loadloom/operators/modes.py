@@ -1,42 +1,57 @@
 """Morphological decomposition of a day's quarter-hour load into fast and slow oscillations."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import positive_part
 from loadloom.functions.times import DAY, QUARTER_HOUR, slot_of_day, utc_date
+from loadloom.plans.blocks import map_sorted_groups, run_starts
+from loadloom.plans.workspace import materialize
 from loadloom.schemas import MINUTE_POWER
 
 SLOTS_PER_DAY = DAY // QUARTER_HOUR
 MODE_COUNT = 3
 ENVELOPE_SLOTS = 8
 
+_DAY = ["meter_id", "reading_date"]
+
 
 def morphological_modes(
-    slots: DataFrame, modes: int = MODE_COUNT, envelope_slots: int = ENVELOPE_SLOTS
+    slots: DataFrame,
+    modes: int = MODE_COUNT,
+    envelope_slots: int = ENVELOPE_SLOTS,
+    *,
+    per_day: bool = False,
 ) -> DataFrame:
     """Decompose the days that have a power in all quarter-hour :func:`slot_means`.
 
     Each pass smooths the signal to the midline between its moving maximum and minimum; what it
     takes away is a mode. ``mode1``, ``mode2`` … and the ``residual`` add up to ``slot_power``.
     ``pos1`` … and ``neg1`` … are the modes' two branches. Other columns are carried along.
+
+    With ``per_day`` a day is one row, whose columns are arrays in the order of its slots. That
+    needs no window per pass, and suits a caller who sums each day up.
     """
-    day = Window.partitionBy("meter_id", "reading_date")
+    day = Window.partitionBy(*_DAY)
     behind = envelope_slots // 2
     envelope = day.orderBy("slot_index").rowsBetween(-behind, envelope_slots - behind - 1)
     midline = (F.max("_signal").over(envelope) + F.min("_signal").over(envelope)) / 2
     carried = slots.drop("meter_id", "slot_start", "reading_count", MINUTE_POWER.value).columns
-    days = (
-        slots.select(
-            "meter_id",
-            utc_date("slot_start").alias("reading_date"),
-            slot_of_day("slot_start", QUARTER_HOUR).alias("slot_index"),
-            F.col(MINUTE_POWER.value).alias("slot_power"),
-            *carried,
-        )
-        .withColumns({"_filled": F.count("slot_power").over(day), "_signal": F.col("slot_power")})
-        .where(F.col("_filled") == SLOTS_PER_DAY)
+    dated = (materialize(slots) if per_day else slots).select(
+        "meter_id",
+        utc_date("slot_start").alias("reading_date"),
+        slot_of_day("slot_start", QUARTER_HOUR).alias("slot_index"),
+        F.col(MINUTE_POWER.value).alias("slot_power"),
+        *carried,
     )
+    if per_day:
+        return _modes_per_day(dated, modes, range(-behind, envelope_slots - behind))
+    start = {"_filled": F.count("slot_power").over(day), "_signal": F.col("slot_power")}
+    days = dated.withColumns(start).where(F.col("_filled") == SLOTS_PER_DAY)
     numbers = range(1, modes + 1)
     for number in numbers:
         days = days.withColumns({f"mode{number}": F.col("_signal") - midline, "_signal": midline})
@@ -46,3 +61,43 @@ def morphological_modes(
         .withColumns({f"neg{n}": positive_part(-F.col(f"mode{n}")) for n in numbers})
         .drop("_filled", "_signal")
     )
+
+
+def _modes_per_day(dated: DataFrame, modes: int, envelope: range) -> DataFrame:
+    numbers = range(1, modes + 1)
+    added = [f"mode{n}" for n in numbers] + ["residual"]
+    added += [f"{branch}{n}" for branch in ("pos", "neg") for n in numbers]
+    slots = dated.withColumns(dict.fromkeys(added, F.lit(None).cast("double")))
+    arrays = [F.array(name, F.lit(None)).alias(name) for name in slots.drop(*_DAY).columns]
+    decomposed = partial(_decomposed, modes, envelope, slots.columns)
+    schema = slots.select(*_DAY, *arrays).schema
+    return map_sorted_groups(dated, _DAY, ["slot_index"], dated.count(), decomposed, schema)
+
+
+@np.errstate(invalid="ignore", over="ignore")
+def _decomposed(
+    modes: int, envelope: range, names: list[str], rows: pa.RecordBatch
+) -> pa.RecordBatch:
+    """Turn the sorted slots of whole days into a row for each complete day."""
+    day = run_starts(rows, _DAY).cumsum() - 1
+    is_complete = np.bincount(day, np.asarray(rows["slot_power"].is_valid())) == SLOTS_PER_DAY
+    rows, sizes = rows.filter(is_complete[day]), np.bincount(day)[is_complete]
+    bounds = np.append(0, sizes.cumsum())
+    around = np.add.outer(envelope, np.arange(len(rows)))
+    around = around.clip(bounds[:-1].repeat(sizes), bounds[1:].repeat(sizes) - 1)
+
+    signal, known = np.asarray(rows["slot_power"], float), np.asarray(rows["slot_power"].is_valid())
+    found, positive, negative = [], [], []
+    for _ in range(modes):
+        high = np.where(known, signal, -np.inf)[around].max(axis=0)
+        low = np.where(known, signal, np.inf)[around].min(axis=0)
+        midline = (high + low) / 2
+        mode = signal - midline
+        found.append(pa.array(mode, mask=~known))
+        positive.append(np.where(~known | (mode <= 0), 0.0, mode))
+        negative.append(np.where(~known | (mode >= 0), 0.0, -mode))
+        signal, known = midline, known[around].any(axis=0)
+    added = [*found, pa.array(signal, mask=~known), *positive, *negative]
+    columns = [*rows.drop_columns(_DAY).columns, *added]
+    arrays = [pa.ListArray.from_arrays(bounds.astype(np.int32), column) for column in columns]
+    return pa.record_batch([*rows.select(_DAY).take(bounds[:-1]).columns, *arrays], names=names)
